@@ -9,7 +9,7 @@ from datetime import date
 from pathlib import Path
 
 from rosterspark.catalog import QUERIES, STREAMS
-from rosterspark.jobs import ingest, monthly, publishing
+from rosterspark.jobs import intake, monthly, publishing
 from rosterspark.operators.rendering import HTML
 from rosterspark.session import build_session
 from rosterspark.sources.folders import read_schedule_folder
@@ -52,7 +52,7 @@ def publish(args: argparse.Namespace) -> None:
     if args.site:
         publishing.export_site(store, args.site)
     publishing.manifest(store).select("team_id", "title", "n_chars_text").show(truncate=False)
-    broken = store.read(ingest.REJECTED_SAVES).join(saves, "save_id", "left_semi")
+    broken = store.read(intake.REJECTED_SAVES).join(saves, "save_id", "left_semi")
     if n_broken := broken.count():
         broken.select("source_file", "error_code").show(truncate=False)
         raise ValueError(f"{n_broken} broken file(s) withheld")

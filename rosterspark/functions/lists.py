@@ -1,5 +1,7 @@
 """Lists, where a null list has no elements."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +23,17 @@ def record(**fields: Column) -> Column:
     return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
+def runs(ascending: Column | str, adjacent: Callable[[Column, Column], Column]) -> Column:
+    """The ``(first, last)`` element of every longest stretch of ``adjacent`` elements."""
+
+    def apart(before: Column, after: Column) -> Column:
+        return ~adjacent(before, after).eqNullSafe(True)
+
+    firsts = F.filter(ascending, lambda item, i: apart(F.get(ascending, i - 1), item))
+    lasts = F.filter(ascending, lambda item, i: apart(item, F.get(ascending, i + 1)))
+    return F.zip_with(firsts, lasts, lambda first, last: record(first=first, last=last))
+
+
 def all_that_apply(**conditions: Column) -> Column:
     """The names of the conditions that hold, in the order given."""
     return F.array_compact(F.array(*(F.when(test, name) for name, test in conditions.items())))

@@ -13,8 +13,8 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
-# A bare integer reads as its digits in a text field. Beyond 64 bits it is held as a decimal.
-_TEXT_KINDS = ("STRING", "BIGINT", *(f"DECIMAL({digits},0)" for digits in range(19, 39)))
+# What a bare integer parses as. Beyond 64 bits it is a decimal of 19 or more digits.
+_INTEGER_KINDS = r"^(BIGINT|DECIMAL\((19|[23]\d),0\))$"
 
 
 def keep_last_repeated_key(spark: SparkSession) -> None:
@@ -58,27 +58,35 @@ def conforms(value: Column, data_type: DataType, optional: Collection[str] = ())
     Fields not named in ``optional`` must be present and not null, and so must records in a list.
     Map values and the elements of a list of plain values may be null.
     """
-
-    def null_or_conforms(inner: Column, inner_type: DataType) -> Column:
-        return inner.isNull() | F.is_variant_null(inner) | conforms(inner, inner_type, optional)
-
     if isinstance(data_type, StructType):
         checks = (
-            null_or_conforms(value[field.name], field.dataType)
+            _is_null_or(value[field.name], field.dataType)
             if field.name in optional
             else conforms(value[field.name], field.dataType, optional)
             for field in data_type
         )
         return reduce(operator.and_, checks)
+    if isinstance(data_type, ArrayType) and isinstance(data_type.elementType, StructType):
+        return F.forall(value, lambda element: conforms(element, data_type.elementType, optional))
     if isinstance(data_type, MapType):
-        return F.forall(F.map_values(value), lambda v: null_or_conforms(v, data_type.valueType))
+        return F.forall(F.map_values(value), lambda entry: _is_null_or(entry, data_type.valueType))
+    return _is(value, data_type)
+
+
+def _is_null_or(variant: Column, data_type: DataType) -> Column:
+    return variant.isNull() | _is(variant, data_type, "VOID")
+
+
+def _is(variant: Column, data_type: DataType, *other_kinds: str) -> Column:
+    """Whether a variant reads as a text, an integer or a list; the usual case is tried first."""
+    kind = F.schema_of_variant(variant)
     if isinstance(data_type, ArrayType):
-        element = data_type.elementType
-        if isinstance(element, StructType):
-            return F.forall(value, lambda v: conforms(v, element, optional))
-        return F.forall(value.try_cast("array<variant>"), lambda v: null_or_conforms(v, element))
-    kind = F.schema_of_variant(value)
-    if isinstance(data_type, StringType):
-        return F.array_contains(F.split(F.lit(" ".join(_TEXT_KINDS)), " "), kind)
-    quoted_digits = (kind == "STRING") & value.try_cast("string").rlike(r"\A[0-9]+\z")
-    return (kind == "BIGINT") | (quoted_digits & value.try_cast("bigint").isNotNull())
+        usual = data_type.simpleString().upper()
+        items = variant.try_cast("array<variant>")
+        unusual = F.forall(items, lambda item: _is_null_or(item, data_type.elementType))
+    elif isinstance(data_type, StringType):
+        usual, unusual = "STRING", kind.rlike(_INTEGER_KINDS)
+    else:
+        digits = (kind == "STRING") & variant.try_cast("string").rlike(r"\A[0-9]+\z")
+        usual, unusual = "BIGINT", digits & variant.try_cast("bigint").isNotNull()
+    return kind.isin(usual, *other_kinds) | unusual

@@ -39,13 +39,14 @@ def lower_case(text: Column) -> Column:
 def fold(name: Column | str) -> Column:
     """A name without its accents, case and outer spaces, for telling spellings apart from people.
 
-    Spark has no Unicode normalisation, so this runs in Arrow's kernels.
+    Spark has no Unicode normalisation, so this runs in Python, on Arrow batches.
     """
 
     @F.arrow_udf("string")
     def folded(names: pa.Array) -> pa.Array:
         bare = pc.replace_substring_regex(pc.utf8_normalize(names, "NFKD"), r"\p{M}", "")
-        return pc.utf8_trim(pc.utf8_lower(bare), " ")
+        lowered = [text and text.lower().strip(" ") for text in bare.to_pylist()]
+        return pa.array(lowered, pa.string())
 
     return folded(name)
 

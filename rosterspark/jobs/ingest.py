@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterspark.functions.lists import count_of, first_that_applies
+from rosterspark.jobs.intake import REJECTED_SAVES, newer_documents, parse_for_loading, quarantine
 from rosterspark.model import ROLES, SAVE_ORDER, SECTIONS, TEAM_MONTH, Role
 from rosterspark.operators import flatten, validation
-from rosterspark.operators.keyed import join_on, latest, per_key, stack
-from rosterspark.operators.parsing import current_saves, parse_saves, rejected_saves, valid_saves
-from rosterspark.session import cached
-from rosterspark.sources.store import Change, Store, Table
+from rosterspark.operators.keyed import latest, per_key, stack
+from rosterspark.operators.parsing import valid_saves, with_sections
+from rosterspark.session import checkpoint
+from rosterspark.sources.store import Store, Table
 from rosterspark.sources.tables import Tables
 
 SCHEDULES = Table("schedules", ["save_id"], month="period")
-REJECTED_SAVES = Table("rejected_saves", ["save_id"])
 ARCHIVE = Table("archive", TEAM_MONTH, month="period")
 
 SOUND_DOCUMENTS = Table("sound_documents", month="period")
@@ -28,32 +28,12 @@ PERIODS, SERVICES, SLOTS, STANDBY, NOTES, LOADS = (
 )
 
 
-def parse_for_loading(saves: DataFrame) -> DataFrame:
-    """``parse_saves``, keeping only the bodies that the quarantine will need."""
-    return parse_saves(saves).withColumn("body", F.expr("if(error_code IS NULL, NULL, body)"))
-
-
-def quarantine(parsed: DataFrame, store: Store) -> Change:
-    """The change that sets aside the invalid saves not set aside before."""
-    return REJECTED_SAVES.append(store.unseen(REJECTED_SAVES, rejected_saves(parsed)))
-
-
-def newer_than_stored(current: DataFrame, stored: DataFrame, *kept: str) -> DataFrame:
-    """The current saves that come after the one stored for their team and month, if any.
-
-    The struct ``stored`` is added, with that row's ``saved_at``, ``save_id`` and ``kept`` columns.
-    """
-    before = stored.select(*TEAM_MONTH, F.struct(*SAVE_ORDER, *kept).alias("stored"))
-    return join_on(current, before, TEAM_MONTH, "left").where(
-        "stored.save_id IS NULL OR (saved_at, save_id) > (stored.saved_at, stored.save_id)"
-    )
-
-
 def load_saves(saves: DataFrame, store: Store) -> None:
     """Add each new save to ``schedules`` if it is valid, and to ``rejected_saves`` if not."""
-    with cached(parse_for_loading(saves)) as parsed:
-        typed = latest(valid_saves(parsed).drop("body", "error_code"), ["save_id"], ["saved_at"])
-        store.commit(SCHEDULES.append(store.unseen(SCHEDULES, typed)), quarantine(parsed, store))
+    parsed = checkpoint(parse_for_loading(saves))
+    new = store.unseen(SCHEDULES, valid_saves(parsed).drop("body", "error_code"))
+    typed = with_sections(new.dropDuplicates(["save_id"]))
+    store.commit(SCHEDULES.append(typed), quarantine(parsed, store))
 
 
 def read_schedules(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -77,22 +57,21 @@ def flatten_saves(saves: DataFrame, store: Store, roles: Sequence[Role] = ROLES)
 
     The month's old rows go from all six at once, also from those where it has no rows any more.
     """
-    with cached(parse_for_loading(saves)) as parsed:
-        current = current_saves(parsed)
-        changed = newer_than_stored(current, store.read_near(PERIODS, current)).drop("stored")
-        with cached(changed) as documents:
-            tables = {
-                PERIODS: flatten.period_headers(documents),
-                SERVICES: flatten.service_days(documents),
-                SLOTS: flatten.role_slots(documents, roles),
-                STANDBY: flatten.standby_lists(documents),
-                NOTES: flatten.period_notes(documents),
-                LOADS: flatten.declared_loads(documents),
-            }
-            store.commit(
-                *(table.upsert(rows, clear=documents) for table, rows in tables.items()),
-                quarantine(parsed, store),
-            )
+    parsed = checkpoint(parse_for_loading(saves))
+    changed = newer_documents(parsed, store, PERIODS).drop("old_saved_at", "old_save_id")
+    documents = checkpoint(changed)
+    tables = {
+        PERIODS: flatten.period_headers(documents),
+        SERVICES: flatten.service_days(documents),
+        SLOTS: flatten.role_slots(documents, roles),
+        STANDBY: flatten.standby_lists(documents),
+        NOTES: flatten.period_notes(documents),
+        LOADS: flatten.declared_loads(documents),
+    }
+    store.commit(
+        *(table.upsert(rows, clear=documents) for table, rows in tables.items()),
+        quarantine(parsed, store),
+    )
 
 
 def load_flat_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -127,12 +106,12 @@ def seed_archive(archive: DataFrame, store: Store) -> None:
 
 
 def archive_saves(saves: DataFrame, store: Store) -> None:
-    """Let each current save replace the archived document of its team and month, or join it."""
-    with cached(parse_for_loading(saves)) as parsed:
-        current = current_saves(parsed).withColumn("doc_id", F.lit(None).cast("bigint"))
-        changed = newer_than_stored(current, store.read_near(ARCHIVE, current), "doc_id")
-        documents = changed.withColumn("doc_id", F.col("stored.doc_id")).drop("stored")
-        store.commit(ARCHIVE.upsert(documents), quarantine(parsed, store))
+    """Upsert each team and month's current save into an archive begun by ``seed_archive``."""
+    parsed = checkpoint(parse_for_loading(saves))
+    documents = newer_documents(parsed, store, ARCHIVE, "doc_id").selectExpr(
+        *TEAM_MONTH, *SAVE_ORDER, *SECTIONS, "old_doc_id AS doc_id"
+    )
+    store.commit(ARCHIVE.upsert(documents), quarantine(parsed, store))
 
 
 def merge_schedule_archive(
@@ -157,12 +136,12 @@ def merge_schedule_archive(
 
 def screen_documents(documents: DataFrame, store: Store, roles: Sequence[Role] = ROLES) -> None:
     """Store all findings, the documents that have an error, and those that may go on."""
-    with cached(validation.with_errors(documents)) as checked:
-        store.commit(
-            DOCUMENT_FINDINGS.replace(validation.findings(checked, roles)),
-            REJECTED_DOCUMENTS.replace(checked.where("size(errors) > 0")),
-            SOUND_DOCUMENTS.replace(checked.where("size(errors) = 0").drop("errors")),
-        )
+    checked = checkpoint(validation.with_errors(documents))
+    store.commit(
+        DOCUMENT_FINDINGS.replace(validation.findings(checked, roles)),
+        REJECTED_DOCUMENTS.replace(checked.where("size(errors) > 0")),
+        SOUND_DOCUMENTS.replace(checked.where("size(errors) = 0").drop("errors")),
+    )
 
 
 def validate_schedules(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from rosterspark.functions.lists import all_that_apply
 from rosterspark.model import HEADER_TEXTS, ROLES, SECTIONS, TEAM_MONTH, Role
 from rosterspark.operators import flatten, nesting, rules
 from rosterspark.operators.rendering import HTML, Layout, page
-from rosterspark.session import cached
+from rosterspark.session import checkpoint
 from rosterspark.sources.folders import team_folder, write_files
 from rosterspark.sources.store import Store, Table
 from rosterspark.sources.tables import Tables
@@ -48,30 +48,30 @@ def update_drafts(
     Breaches of the staffing rules are listed but do not stop a draft. One whose header lacks a
     text is withheld: it gets totals and loads, but no document and no report.
     """
-    with cached(nesting.staffed_services(services, entries, roles)) as staffed:
-        shifts = staffed.join(drafts, "draft_id", "left_semi").select(
-            "draft_id", "service_id", F.inline("crew")
-        )
-        headers = drafts.withColumn("missing", _missing_header_texts())
-        with cached(nesting.nest_drafts(headers, staffed, roles)) as documents:
-            complete = F.size("missing") == 0
-            published = documents.where(complete).drop("missing")
-            totals = flatten.period_headers(
-                documents.withColumns(
-                    {"top_person": F.get("turnos_por_persona.nombre", 0), "published": complete}
-                ).drop("missing")
-            )
-            outputs = {
-                BREACHES: rules.breaches(shifts, restrictions, commitments, answers),
-                DRAFT_TOTALS: totals,
-                DRAFT_LOADS: flatten.declared_loads(documents.drop("missing")),
-                PUBLISHED_DOCUMENTS: published,
-                DRAFT_REPORTS: published.select(
-                    *DRAFT, title().alias("title"), page(roles, layout).alias("html")
-                ),
-                WITHHELD: documents.select(*DRAFT, F.explode("missing").alias("missing_field")),
-            }
-            store.commit(*(table.upsert(rows, clear=drafts) for table, rows in outputs.items()))
+    staffed = checkpoint(nesting.staffed_services(services, entries, roles))
+    shifts = staffed.join(drafts, "draft_id", "left_semi").select(
+        "draft_id", "service_id", F.inline("crew")
+    )
+    headers = drafts.withColumn("missing", _missing_header_texts())
+    documents = checkpoint(nesting.nest_drafts(headers, staffed, roles))
+    complete = F.size("missing") == 0
+    published = documents.where(complete).drop("missing")
+    totals = flatten.period_headers(
+        documents.withColumns(
+            {"top_person": F.get("turnos_por_persona.nombre", 0), "published": complete}
+        ).drop("missing")
+    )
+    outputs = {
+        BREACHES: rules.breaches(shifts, restrictions, commitments, answers),
+        DRAFT_TOTALS: totals,
+        DRAFT_LOADS: flatten.declared_loads(documents.drop("missing")),
+        PUBLISHED_DOCUMENTS: published,
+        DRAFT_REPORTS: published.select(
+            *DRAFT, title().alias("title"), page(roles, layout).alias("html")
+        ),
+        WITHHELD: documents.select(*DRAFT, F.explode("missing").alias("missing_field")),
+    }
+    store.commit(*(table.upsert(rows, clear=drafts) for table, rows in outputs.items()))
 
 
 def monthly_update(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -7,11 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterspark.functions.documents import shift_holders, title
-from rosterspark.jobs.ingest import newer_than_stored, parse_for_loading, quarantine
+from rosterspark.jobs.intake import (
+    SECOND_RUN_FROM,
+    newer_documents,
+    parse_for_loading,
+    quarantine,
+    split_by_arrival,
+)
 from rosterspark.model import ROLES, SAVE_ORDER, TEAM_MONTH, Role
-from rosterspark.operators.parsing import current_saves
 from rosterspark.operators.rendering import HTML, Layout, page, with_sizes
-from rosterspark.session import cached
+from rosterspark.session import checkpoint
 from rosterspark.sources.folders import team_folder, write_files
 from rosterspark.sources.store import Change, Store, Table
 from rosterspark.sources.tables import Tables
@@ -27,8 +32,7 @@ def report_changes(
     Only the reports that change are rendered. Each notes the commit it is ``written_by`` and the
     save whose report it replaces.
     """
-    current = current_saves(parsed)
-    reports = newer_than_stored(current, store.read_near(REPORTS, current)).select(
+    reports = newer_documents(parsed, store, REPORTS).select(
         *TEAM_MONTH,
         *SAVE_ORDER,
         title().alias("title"),
@@ -38,7 +42,7 @@ def report_changes(
         F.size("turnos_por_persona").alias("n_loads"),
         page(roles, layout).alias("html"),
         F.lit(store.version + 1).alias("written_by"),
-        F.col("stored.save_id").alias("replaced_save_id"),
+        F.col("old_save_id").alias("replaced_save_id"),
     )
     return [REPORTS.upsert(reports), quarantine(parsed, store)]
 
@@ -47,14 +51,14 @@ def publish(
     saves: DataFrame, store: Store, roles: Sequence[Role] = ROLES, layout: Layout = HTML
 ) -> None:
     """Bring the stored reports up to date. A broken or outdated save never replaces a report."""
-    with cached(parse_for_loading(saves)) as parsed:
-        store.commit(*report_changes(parsed, store, roles, layout))
+    parsed = checkpoint(parse_for_loading(saves))
+    store.commit(*report_changes(parsed, store, roles, layout))
 
 
 def manifest(store: Store) -> DataFrame:
     """Every stored report with its month, the size of its sections and its length."""
-    sections = ("n_services", "n_notes", "n_loads")
-    return with_sizes(store.read(REPORTS).select(*TEAM_MONTH, "save_id", "title", *sections, "html"))
+    columns = (*TEAM_MONTH, "save_id", "title", "n_services", "n_notes", "n_loads", "html")
+    return with_sizes(store.read(REPORTS).select(*columns))
 
 
 def export_site(store: Store, folder: str) -> int:
@@ -74,16 +78,12 @@ def publish_monthly_reports(
 
 
 def write_reports(
-    spark: SparkSession,
-    data_dir: str,
-    output: str | None = None,
-    second_run_from: date = date(2025, 12, 29),
+    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: date = SECOND_RUN_FROM
 ) -> DataFrame:
-    """Publish in two runs, split by day of arrival, and show which run wrote each report."""
-    saves, store = Tables(spark, data_dir).saves(), Store(spark, output)
-    early = F.col("received_at") < F.lit(second_run_from).cast("timestamp_ntz")
-    publish(saves.where(early), store)
-    publish(saves.where(~early), store)
+    """Publish in two runs, split by arrival, and show which run wrote each report."""
+    store = Store(spark, output)
+    for saves in split_by_arrival(Tables(spark, data_dir).saves(), cutoff):
+        publish(saves, store)
     return store.read(REPORTS).select(
         *TEAM_MONTH, "save_id", "title", "written_by", "replaced_save_id"
     )

@@ -7,23 +7,33 @@ from pyspark.sql import functions as F
 
 from rosterspark.jobs.ingest import quarantine
 from rosterspark.model import ROLES, TEAM_MONTH, Role
-from rosterspark.operators.history import gate_facts, release_outcomes, with_digest
-from rosterspark.operators.keyed import having, join_on, latest
-from rosterspark.operators.parsing import parse_saves, valid_saves
+from rosterspark.operators.history import GATE_FACTS, release_outcomes, with_digest
+from rosterspark.operators.keyed import having, join_on, latest, stack
+from rosterspark.operators.parsing import parse_saves, with_sections
 from rosterspark.operators.rendering import HTML, Layout, page
-from rosterspark.session import cached
+from rosterspark.session import checkpoint
 from rosterspark.sources.store import Store, Table
 from rosterspark.sources.tables import Tables
 
 OUTCOMES = Table("release_outcomes", ["save_id"], month="period")
 RELEASES = Table("releases", ["save_id"], month="period")
 
+# Saves that agree in these columns have the same document and report.
+_VERSION = (*TEAM_MONTH, "digest")
+
 
 def _judge(parsed: DataFrame, store: Store) -> DataFrame:
-    """The outcomes of the new saves and of all earlier ones of the same team and month."""
-    facts = store.unseen(OUTCOMES, gate_facts(parsed))
-    earlier = having(store.read_near(OUTCOMES, facts), facts, TEAM_MONTH)
-    return release_outcomes(facts.union(earlier.select(facts.columns)))
+    """The outcomes of the new saves and of all stored ones of the same team and month."""
+    new = store.unseen(OUTCOMES, parsed.select(*GATE_FACTS))
+    stored = having(store.read_near(OUTCOMES, new), new, TEAM_MONTH)
+    return release_outcomes(stack(new, stored))
+
+
+def _repeated_releases(due: DataFrame, store: Store) -> DataFrame:
+    """Releases whose document and report are taken from a stored release of the same body."""
+    stored = having(store.read_near(RELEASES, due), due, _VERSION)
+    contents = latest(stored, _VERSION, ["save_id"]).drop("save_id", "message")
+    return join_on(due, contents, _VERSION)
 
 
 def release(
@@ -31,25 +41,21 @@ def release(
 ) -> None:
     """Judge the saves, and append each new release with its message, document and report.
 
-    A save that arrives late is judged in its place in time. That can turn a later save from
-    ``unchanged`` into a release, whose content is then taken from the release it had repeated.
+    A save that arrives late is judged in its place in time. That can renumber the releases after
+    it, and turn a save of an earlier run from ``unchanged`` into a release.
     """
-    version = [*TEAM_MONTH, "digest"]
-    with cached(parse_saves(saves)) as parsed, cached(_judge(parsed, store)) as outcomes:
-        published = outcomes.where("outcome = 'published'").select("save_id", *version, "message")
-        due = store.unseen(RELEASES, published)
-        sources = having(valid_saves(with_digest(parsed)), due, version)
-        contents = latest(sources, version, ["save_id"]).select(
-            *version, F.col("body").alias("document"), page(roles, layout).alias("html")
-        )
-        if RELEASES in store:
-            repeated = having(store.read_near(RELEASES, due), due, version).select(contents.columns)
-            contents = latest(contents.union(repeated), version, ["html"])
-        store.commit(
-            OUTCOMES.upsert(outcomes),
-            RELEASES.append(join_on(due, contents, version)),
-            quarantine(parsed, store),
-        )
+    parsed = checkpoint(with_digest(parse_saves(saves)))
+    outcomes = checkpoint(_judge(parsed, store))
+    published = outcomes.where("outcome = 'published'").select("save_id", *_VERSION, "message")
+    due = store.unseen(RELEASES, published)
+    at_hand = parsed.dropDuplicates(["save_id"]).join(due, "save_id", "left_semi")
+    releases = with_sections(at_hand).select(
+        *due.columns, F.col("body").alias("document"), page(roles, layout).alias("html")
+    )
+    if RELEASES in store:
+        earlier = due.join(parsed.select("save_id"), "save_id", "left_anti")
+        releases = releases.unionByName(_repeated_releases(earlier, store))
+    store.commit(OUTCOMES.upsert(outcomes), RELEASES.append(releases), quarantine(parsed, store))
 
 
 def release_history(store: Store) -> DataFrame:

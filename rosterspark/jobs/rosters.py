@@ -1,18 +1,19 @@
 """Stored state of staffing: audit findings, current availability and the roster after dropouts."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterspark.functions.dates import month_of
 from rosterspark.functions.lists import first_that_applies
 from rosterspark.functions.text import is_named
-from rosterspark.jobs.ingest import parse_for_loading, quarantine
+from rosterspark.jobs.intake import SECOND_RUN_FROM, parse_for_loading, quarantine, split_by_arrival
 from rosterspark.model import NOTICE_ORDER, PERSON_DAY, TEAM_DAY, TEAM_MONTH
 from rosterspark.operators import flatten, rules
 from rosterspark.operators.keyed import having, join_on, lacking, per_key
-from rosterspark.operators.parsing import current_saves
+from rosterspark.operators.parsing import current_saves, with_sections
 from rosterspark.operators.replacements import latest_notices, names_a_replacement
-from rosterspark.session import cached
+from rosterspark.session import checkpoint
 from rosterspark.sources.store import Store, Table
 from rosterspark.sources.tables import Tables
 
@@ -26,11 +27,6 @@ ROSTER = Table("roster", ["entry_id"], month="month")
 UNMATCHED_NOTICES = Table("unmatched_notices", ["notice_id"])
 
 
-def with_month(rows: DataFrame) -> DataFrame:
-    """Add the ``month`` of the service date, by which dated tables are stored."""
-    return rows.withColumn("month", month_of("service_date"))
-
-
 def audit_saves(
     saves: DataFrame,
     restrictions: DataFrame,
@@ -41,12 +37,12 @@ def audit_saves(
     store: Store,
 ) -> None:
     """Replace the stored findings by those of each team and month's current save."""
-    with cached(parse_for_loading(saves).drop("meta", "notas", "turnos_por_persona")) as parsed:
-        shifts = flatten.shifts(current_saves(parsed, "dias"))
-        findings = rules.staffing_findings(
-            shifts, restrictions, commitments, answers, absences, conditional
-        ).select(*TEAM_MONTH, "service_pos", "role", "rule", "service_date", "person")
-        store.commit(FINDINGS.replace(findings), quarantine(parsed, store))
+    parsed = checkpoint(parse_for_loading(saves))
+    shifts = flatten.shifts(with_sections(current_saves(parsed)))
+    findings = rules.staffing_findings(
+        shifts, restrictions, commitments, answers, absences, conditional
+    ).select(*TEAM_MONTH, "service_pos", "role", "rule", "service_date", "person")
+    store.commit(FINDINGS.replace(findings), quarantine(parsed, store))
 
 
 def staffing_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -64,6 +60,24 @@ def staffing_audit(spark: SparkSession, data_dir: str, output: str | None = None
     return store.read(FINDINGS)
 
 
+def _merged_availability(fresh: DataFrame, store: Store) -> DataFrame:
+    """The availability of the people and dates that answers not counted before are about."""
+    key, fresh = AVAILABILITY.address, fresh.withColumn("n_answers", F.lit(1))
+    added = per_key(rules.ranked_answers(fresh), key, new=F.max("answer"), n_new=F.count("*"))
+    stored = rules.ranked_answers(store.read_near(AVAILABILITY, fresh))
+    return (
+        join_on(added, stored.select(*key, "answer", "n_answers"), key, "left")
+        .withColumn("answer", F.greatest("answer", "new"))
+        .selectExpr(
+            *key,
+            "answer.answered_at",
+            "answer.answer_id",
+            "answer.available IS TRUE AS available",
+            "coalesce(n_answers, 0) + n_new AS n_answers",
+        )
+    )
+
+
 def load_answers(answers: DataFrame, store: Store) -> None:
     """Merge a load of answers into the stored availability; the latest answer per date wins.
 
@@ -72,40 +86,23 @@ def load_answers(answers: DataFrame, store: Store) -> None:
     """
     reason = first_that_applies(no_person=~is_named("person"), no_date=F.isnull("service_date"))
     rejected = answers.withColumn("reason", reason).where("reason IS NOT NULL").distinct()
-    accepted = with_month(rules.dated(answers)).drop("received_at").distinct()
-    with cached(store.unseen(COUNTED_ANSWERS, accepted)) as fresh:
-        key = AVAILABILITY.address
-        added = per_key(rules.ranked_answers(fresh), key, answer=F.max("answer"), n_answers=F.count("*"))
-        stored = store.read_near(AVAILABILITY, added).selectExpr(
-            *key, "answer AS stored_answer", "n_answers AS n_stored"
-        )
-        merged = join_on(added, stored, key, "left").selectExpr(
-            *key,
-            "greatest(answer, stored_answer) AS answer",
-            "n_answers + coalesce(n_stored, 0) AS n_answers",
-        )
-        store.commit(
-            AVAILABILITY.upsert(merged),
-            COUNTED_ANSWERS.append(fresh.select(COUNTED_ANSWERS.address)),
-            REJECTED_ANSWERS.append(store.unseen(REJECTED_ANSWERS, rejected)),
-        )
+    accepted = rules.with_month(rules.dated(answers)).drop("received_at").distinct()
+    fresh = checkpoint(store.unseen(COUNTED_ANSWERS, accepted))
+    store.commit(
+        AVAILABILITY.upsert(_merged_availability(fresh, store)),
+        COUNTED_ANSWERS.append(fresh.select(COUNTED_ANSWERS.address)),
+        REJECTED_ANSWERS.append(store.unseen(REJECTED_ANSWERS, rejected)),
+    )
 
 
 def import_survey_answers(
-    spark: SparkSession, data_dir: str, output: str | None = None, n_loads: int = 2
+    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: date = SECOND_RUN_FROM
 ) -> DataFrame:
-    """Merge the raw answers into a current availability table, in loads of equal arrival spans."""
-    answers, store = Tables(spark, data_dir)["survey_answers"], Store(spark, output)
-    first, last = answers.selectExpr("min(received_at)", "max(received_at)").first()
-    for load in range(1, n_loads if first else 1):
-        end = first + (last - first) * load / n_loads
-        arrived = F.col("received_at") < F.lit(end.isoformat()).cast("timestamp_ntz")
-        load_answers(answers.where(arrived), store)
-        answers = answers.where(~arrived)
-    load_answers(answers, store)
-    return store.read(AVAILABILITY).selectExpr(
-        *PERSON_DAY, "answer.answer_id", "answer.available IS TRUE AS available", "n_answers"
-    )
+    """Merge the raw answers into a current availability table, in two loads split by arrival."""
+    store = Store(spark, output)
+    for load in split_by_arrival(Tables(spark, data_dir)["survey_answers"], cutoff):
+        load_answers(load, store)
+    return store.read(AVAILABILITY).drop("month", "answered_at")
 
 
 def load_roster(entries: DataFrame, store: Store) -> None:
@@ -120,7 +117,7 @@ def load_roster(entries: DataFrame, store: Store) -> None:
         "person",
         "CAST(NULL AS TIMESTAMP_NTZ) AS reported_at",
     )
-    store.commit(ROSTER.append(store.unseen(ROSTER, with_month(shifts))))
+    store.commit(ROSTER.append(store.unseen(ROSTER, rules.with_month(shifts))))
 
 
 def merge_notices(dropouts: DataFrame, store: Store) -> None:
@@ -131,7 +128,7 @@ def merge_notices(dropouts: DataFrame, store: Store) -> None:
     """
     waiting = store.read_near(UNMATCHED_NOTICES, dropouts)
     notices = dropouts.unionByName(waiting)
-    roster = store.read_near(ROSTER, with_month(notices))
+    roster = store.read_near(ROSTER, rules.with_month(notices))
     planned = roster.select(
         "entry_id",
         *TEAM_DAY,

@@ -26,7 +26,8 @@ def _with_track_record(shifts: DataFrame, cutoff: date) -> DataFrame:
     stage = F.when(F.col("upcoming"), cutoff).otherwise(month_of("service_date"))
     staged = shifts.withColumn("stage", stage)
     earlier = window_by(PERSON).orderBy("stage").rowsBetween(Window.unboundedPreceding, -1)
-    record = per_key(staged, [*PERSON, "stage"], n=F.count("*"), drops=F.count_if("dropped")).select(
+    counts = per_key(staged, [*PERSON, "stage"], n=F.count("*"), drops=F.count_if("dropped"))
+    record = counts.select(
         *PERSON,
         "stage",
         F.zeroifnull(F.sum("n").over(earlier)).alias("past_shifts"),
@@ -67,7 +68,8 @@ def dropout_risk(
         .groupBy("past_shifts", "past_drops", "answered", "available", "on_sunday", "dropped")
         .count()
     )
-    n_shifts, n_drops = cases.selectExpr("sum(count)", "sum(int(dropped) * count)").fillna(0).first()
+    totals = cases.selectExpr("sum(count)", "sum(count) FILTER (WHERE dropped)")
+    n_shifts, n_drops = totals.fillna(0).first()
     base_rate = (n_drops + 0.5) / (n_shifts + 1)
     upcoming, risk = shifts.where("upcoming"), F.lit(base_rate)
     if 0 < n_drops < n_shifts:

@@ -33,7 +33,7 @@ def _affinity(profiles: DataFrame, n_roles: int) -> np.ndarray:
 def role_recommendations(
     entries: DataFrame, restrictions: DataFrame, cutoff: date, roles: Sequence[Role] = ROLES
 ) -> DataFrame:
-    """A ``score`` and ``role_rank`` for every role that a person who served before ``cutoff`` may take.
+    """For those who served before ``cutoff``, a ``score`` and rank for each role they may take.
 
     The score estimates the share of the person's next shifts that the role would have. It blends
     their own recent mix of roles with the roles that, over all teams, go together with that mix,
@@ -61,7 +61,9 @@ def role_recommendations(
         score = (evidence * share[index] + PRIOR_SHIFTS * expected) / (evidence + PRIOR_SHIFTS)
         options.append(record(rank=-F.round(score, 9), position=F.lit(index), role=F.lit(key)))
     barred = per_key(restrictions.where(listed), PERSON, barred=F.collect_set("role"))
-    allowed = F.filter(F.array(*options), lambda o: ~F.array_contains(elements("barred"), o["role"]))
+    allowed = F.filter(
+        F.array(*options), lambda option: ~F.array_contains(elements("barred"), option["role"])
+    )
     return (
         join_on(profiles, barred, PERSON, "left")
         .select(*PERSON, F.posexplode(F.sort_array(allowed)).alias("place", "option"))

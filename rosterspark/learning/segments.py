@@ -18,8 +18,10 @@ _SEEDS = (1, 2, 3)
 
 def _centres(people: DataFrame, n_segments: int) -> list[tuple[float, ...]]:
     """Cluster the distinct pairs of rates, each weighted by its people, in a fixed row order."""
-    pairs = people.groupBy(*_RATES).count().orderBy(*_RATES)
-    points = checkpoint(VectorAssembler(inputCols=list(_RATES), outputCol="features").transform(pairs))
+    pairs = checkpoint(people.groupBy(*_RATES).count().orderBy(*_RATES))
+    if len(few := pairs.select(*_RATES).take(n_segments + 1)) <= n_segments:
+        return [tuple(pair) for pair in few] or [(0.0, 0.0)]
+    points = VectorAssembler(inputCols=list(_RATES), outputCol="features").transform(pairs)
 
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=n_segments, seed=seed, weightCol="count", tol=1e-3).fit(points)
@@ -44,8 +46,6 @@ def volunteer_segments(answers: DataFrame, n_segments: int = 4, min_answers: int
         n_answers=F.least(*map(F.count, on_day.values())),
     )
     people = checkpoint(people.where(F.col("n_answers") >= min_answers).drop("n_answers"))
-    if people.isEmpty():
-        return people.withColumn("segment", F.lit(0))
     distances = F.array(
         *(
             F.hypot(F.col("sunday_rate") - sunday, F.col("thursday_rate") - thursday)

@@ -8,7 +8,7 @@ from rosterspark.functions.lists import elements, first_that_applies
 from rosterspark.model import PERSON, PERSON_DAY
 from rosterspark.operators import ordered
 from rosterspark.operators.keyed import join_on, per_key
-from rosterspark.operators.rules import dated, day_facts, named, ranked_answers
+from rosterspark.operators.rules import dated, day_facts, named, ranked_answers, with_month
 
 # 2^14 registers give a standard error below 1%.
 _SKETCH_BITS = 14
@@ -21,7 +21,7 @@ def availability_use(answers: DataFrame, entries: DataFrame) -> DataFrame:
     """Per person and month, the dates offered, the dates served and the share of offers used."""
     days = day_facts(answers, served=entries).where("available OR served")
     months = per_key(
-        days.withColumn("month", month_of("service_date")),
+        with_month(days),
         ("team_id", "month", "person"),
         n_offered=F.count_if("available"),
         n_served=F.count_if("served"),
@@ -43,7 +43,7 @@ def survey_nonresponders(members: DataFrame, drafts: DataFrame, answers: DataFra
     )
     due = per_key(memberships, PERSON, due=F.collect_set("month"))
     replies = dated(answers).where("available IS NOT NULL")
-    replies = per_key(replies.withColumn("month", month_of("service_date")), [*PERSON, "month"])
+    replies = per_key(with_month(replies), [*PERSON, "month"])
     answered = per_key(replies, PERSON, answered=F.collect_list("month"))
     return (
         join_on(due, answered, PERSON, "left")
@@ -81,7 +81,10 @@ def availability_at_assignment(entries: DataFrame, answers: DataFrame) -> DataFr
     )
     was_yes, is_yes = F.col("known.available"), F.col("final.available")
     status = first_that_applies(
-        confirmed=was_yes & is_yes, withdrawn=was_yes, confirmed_later=is_yes, otherwise="unconfirmed"
+        confirmed=was_yes & is_yes,
+        withdrawn=was_yes,
+        confirmed_later=is_yes,
+        otherwise="unconfirmed",
     )
     return measured.where("entry_id IS NOT NULL").select(
         "entry_id",
@@ -98,7 +101,7 @@ def approx_active_volunteers(answers: DataFrame) -> DataFrame:
     Each month gets one HyperLogLog sketch, and the longer spans are unions of those, in a window
     over one row per month. Teams are counted exactly.
     """
-    active = dated(answers).withColumn("month", month_of("service_date"))
+    active = with_month(dated(answers))
     teams = active.groupBy("month").agg(F.count_distinct("team_id").alias("n_teams"))
     sketches = active.groupBy("month").agg(
         F.hll_sketch_agg(F.xxhash64(*PERSON), _SKETCH_BITS).alias("sketch")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rosterspark.functions.dates import day_text, day_type_for, falls_on_sunday, service_dates
 from rosterspark.functions.documents import day_label
-from rosterspark.functions.lists import all_that_apply, elements
+from rosterspark.functions.lists import all_that_apply, elements, record
 from rosterspark.model import TEAM_MONTH
 
 
@@ -32,31 +32,28 @@ def calendar_gaps(drafts: DataFrame, services: DataFrame) -> DataFrame:
 
     A date is ``missing``, ``off_calendar``, ``repeated`` or has a service of the ``wrong_type``.
     """
+    mistyped = ~F.col("day_type").eqNullSafe(day_type_for("service_date"))
     planned = (
         services.where("service_date IS NOT NULL")
+        .groupBy("draft_id", "service_date")
+        .agg(record(n=F.count("*"), mistyped=F.bool_or(mistyped)).alias("day"))
         .groupBy("draft_id")
-        .agg(F.collect_list(F.struct("service_date", "day_type")).alias("planned"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("service_date", "day"))).alias("planned"))
     )
-    dates = F.array_union("calendar", elements("planned.service_date"))
-    that_day = F.filter(elements("planned"), lambda s: s["service_date"] == F.col("service_date"))
-    expected, n_services = F.array_contains("calendar", F.col("service_date")), F.size("day_types")
-    mistyped = F.exists("day_types", lambda typed: ~typed.eqNullSafe(day_type_for("service_date")))
+    dates = F.array_union("calendar", elements(F.map_keys("planned")))
+    expected = F.array_contains("calendar", F.col("service_date"))
+    n_services = F.zeroifnull("day.n")
     issues = all_that_apply(
         missing=n_services == 0,
         off_calendar=~expected,
         repeated=n_services > 1,
-        wrong_type=expected & mistyped,
+        wrong_type=expected & F.col("day.mistyped"),
     )
     return (
         drafts.join(planned, "draft_id", "left")
         .withColumn("calendar", service_dates("period"))
         .withColumn("service_date", F.explode(dates))
-        .withColumn("day_types", that_day["day_type"])
-        .select(
-            "draft_id",
-            "team_id",
-            "service_date",
-            F.explode(issues).alias("issue"),
-            n_services.cast("bigint").alias("n_services"),
-        )
+        .withColumn("day", F.try_element_at("planned", "service_date"))
+        .withColumn("issue", F.explode(issues))
+        .select("draft_id", "team_id", "service_date", "issue", n_services.alias("n_services"))
     )

@@ -44,7 +44,7 @@ def standby_pool(
         rules.blocking(commitments, departments).select(*PERSON_DAY)
     )
     free = rules.day_facts(answers, busy=busy).where("available AND NOT busy")
-    present = rules.with_person_facts(free, absences).where("NOT absent")
+    present = rules.with_spells(free, absences).where(~rules.is_away(F.col("service_date")))
     pool = having(present.select(*TEAM_DAY, "person"), services, TEAM_DAY)
     blocks = ordered.split_large_groups(pool, TEAM_DAY, ["person"])
     numbered = ordered.with_measures(blocks, TEAM_DAY, ["person"], standby_pos=ordered.position())
@@ -59,7 +59,7 @@ def standby_list_audit(
     absences: DataFrame,
     departments: Sequence[str] = BLOCKING_DEPARTMENTS,
 ) -> DataFrame:
-    """The names that do not belong on a dated service's standby list, with the first ``problem``."""
+    """Names that do not belong on a dated service's standby list, with the first ``problem``."""
     listed = (
         services.where("service_date IS NOT NULL")
         .selectExpr("*", "posexplode(standby) AS (standby_pos, person)")
@@ -78,12 +78,12 @@ def standby_list_audit(
         blank=~is_named("person"),
         repeated=F.col("repeated"),
         assigned=F.col("assigned"),
-        absent=F.col("absent"),
+        absent=rules.is_away(F.col("service_date")),
         committed=F.col("committed"),
         unavailable=~F.col("available"),
     )
     return (
-        rules.with_person_facts(known, absences)
+        rules.with_spells(known, absences)
         .select("service_id", "standby_pos", *TEAM_DAY, "person", problem.alias("problem"))
         .where("problem IS NOT NULL")
     )

@@ -1,6 +1,6 @@
 """Graph algorithms as joins: chains, connected components and PageRank.
 
-Every step is checkpointed, so plans stay short and a lost executor costs one step at most.
+Every step is written out, so plans stay short and a lost executor costs one step at most.
 """
 
 import math
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterspark.operators.keyed import having, join_on, lacking, per_key
-from rosterspark.session import checkpoint
+from rosterspark.session import staged
 
 # PageRank solves a graph within one task up to this many edges, and by joins beyond.
 TASK_EDGES = 250_000
@@ -29,7 +29,7 @@ def _circles(links: DataFrame) -> DataFrame:
     while True:
         target = live.selectExpr("node AS ahead", "ahead AS further", "lowest AS lowest_ahead")
         looked_at = live.join(live.selectExpr("ahead AS node"), "node", "left_semi")
-        live = checkpoint(
+        live = staged(
             looked_at.join(target, "ahead").selectExpr(
                 "node",
                 "further AS ahead",
@@ -51,13 +51,13 @@ def follow_chains(links: DataFrame) -> DataFrame:
     circle, and how many other nodes it has ``reached``. By pointer doubling, the number of steps
     is the logarithm of the longest chain.
     """
-    links = checkpoint(links)
+    links = staged(links)
     circles = _circles(links)
     tails = links.join(circles, "node", "left_anti")
     tails = tails.selectExpr("node", "next AS last", "1L AS reached")
     while True:
         target = tails.selectExpr("node AS last", "last AS further", "reached AS reached_further")
-        tails = checkpoint(
+        tails = staged(
             tails.join(target, "last", "left").selectExpr(
                 "node",
                 "coalesce(further, last) AS last",
@@ -84,14 +84,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     chain, by a constant share (randomised contraction; Bögeholz, Brand and Todor, 2020).
     """
     moves = []
-    edges = checkpoint(edges)
+    edges = staged(edges)
     for step in count():
         ends = edges.selectExpr("a", "b", "explode(array(a, b)) AS node")
         options = ends.selectExpr("node", "explode(array(a, b)) AS option")
         rank = F.xxhash64("option", F.lit(step)) if step % 2 else F.col("option")
-        move = checkpoint(per_key(options, ["node"], component=F.min_by("option", rank)))
+        move = staged(per_key(options, ["node"], component=F.min_by("option", rank)))
         moves.append(move)
-        edges = checkpoint(
+        edges = staged(
             edges.join(move.toDF("a", "new_a"), "a")
             .join(move.toDF("b", "new_b"), "b")
             .where("new_a != new_b")
@@ -117,19 +117,22 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     Small graphs are shuffled once and iterated in memory, many to a task. Only those with more
     than ``TASK_EDGES`` edges pay for a join in every iteration.
     """
-    edges = checkpoint(edges)
+    edges = staged(edges)
     sizes = per_key(edges, ["graph"], n_edges=F.count("*"))
     n_edges, largest = sizes.agg(F.sum("n_edges"), F.max("n_edges")).fillna(0).first()
-    n_tasks = max(math.ceil(n_edges / TASK_EDGES), edges.sparkSession.sparkContext.defaultParallelism)
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(math.ceil(n_edges / TASK_EDGES), cores)
     if largest <= TASK_EDGES:
         return _pagerank_in_tasks(edges, n_tasks, iterations, damping)
     large = sizes.where(F.col("n_edges") > TASK_EDGES)
-    return _pagerank_in_tasks(
-        lacking(edges, large, ["graph"]), n_tasks, iterations, damping
-    ).unionByName(_pagerank_by_joins(having(edges, large, ["graph"]), iterations, damping))
+    in_tasks = _pagerank_in_tasks(lacking(edges, large, ["graph"]), n_tasks, iterations, damping)
+    by_joins = _pagerank_by_joins(having(edges, large, ["graph"]), iterations, damping)
+    return in_tasks.unionByName(by_joins)
 
 
-def _pagerank_in_tasks(edges: DataFrame, n_tasks: int, iterations: int, damping: float) -> DataFrame:
+def _pagerank_in_tasks(
+    edges: DataFrame, n_tasks: int, iterations: int, damping: float
+) -> DataFrame:
     def solve(batch: pd.DataFrame) -> pd.DataFrame:
         ends = [np.tile(batch["graph"], 2), np.concatenate([batch["source"], batch["target"]])]
         codes, nodes = pd.MultiIndex.from_arrays(ends).factorize()
@@ -159,8 +162,8 @@ def _pagerank_by_joins(edges: DataFrame, iterations: int, damping: float) -> Dat
     ends = edges.selectExpr("graph", "source AS node", "0L AS weight_in", "weight AS weight_out")
     ends = ends.union(edges.selectExpr("graph", "target", "weight", "0L"))
     nodes = per_key(ends, node, weight_in=F.sum("weight_in"), weight_out=F.sum("weight_out"))
-    nodes = checkpoint(join_on(nodes, per_key(nodes, ["graph"], n_nodes=F.count("*")), ["graph"]))
-    shares = checkpoint(
+    nodes = staged(join_on(nodes, per_key(nodes, ["graph"], n_nodes=F.count("*")), ["graph"]))
+    shares = staged(
         join_on(edges.withColumnRenamed("source", "node"), nodes, node).selectExpr(
             *node, "target", "weight / weight_out AS share"
         )
@@ -169,9 +172,9 @@ def _pagerank_by_joins(edges: DataFrame, iterations: int, damping: float) -> Dat
     score = (1 - damping) / F.col("n_nodes") + damping * received
     scores = nodes.withColumn("score", 1 / F.col("n_nodes"))
     for _ in range(iterations):
-        flows = join_on(shares, scores, node).selectExpr("graph", "target AS node", "score", "share")
+        flows = join_on(shares, scores, node).withColumn("node", F.col("target"))
         inflow = per_key(flows, node, inflow=F.expr("sum(score * share)"))
         stranded = per_key(scores, ["graph"], stranded=F.expr("sum(if(weight_out = 0, score, 0))"))
         gathered = join_on(join_on(nodes, inflow, node, "left"), stranded, ["graph"])
-        scores = checkpoint(gathered.select(*nodes.columns, score.alias("score")))
+        scores = staged(gathered.select(*nodes.columns, score.alias("score")))
     return scores.drop("n_nodes")

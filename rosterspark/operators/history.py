@@ -7,28 +7,26 @@ from pyspark.sql import functions as F
 
 from rosterspark.functions.dates import month_of, months_apart
 from rosterspark.functions.documents import role_keys, slot_names
-from rosterspark.functions.lists import elements, first_that_applies, record
+from rosterspark.functions.lists import elements, first_that_applies, record, runs
 from rosterspark.functions.text import is_named, name_or_null
 from rosterspark.model import ROLES, SAVE_ORDER, TEAM_MONTH, Role
 from rosterspark.operators import flatten, ordered
 from rosterspark.operators.keyed import having, join_on, per_key
-from rosterspark.operators.parsing import current_saves, valid_saves
+from rosterspark.operators.parsing import current_saves, valid_saves, with_sections
 from rosterspark.operators.rules import dated
 from rosterspark.session import checkpoint
 
+# What the release gate looks at. An invalid save has no period.
+GATE_FACTS = (*SAVE_ORDER, *TEAM_MONTH, "message", "digest")
+
 
 def with_digest(saves: DataFrame) -> DataFrame:
     """Add a ``digest`` that stands in for the body wherever bodies are compared."""
     return saves.withColumn("digest", F.sha2("body", 256))
 
 
-def gate_facts(parsed: DataFrame) -> DataFrame:
-    """Each distinct save reduced to what the release gate looks at; an invalid one has no period."""
-    return with_digest(parsed).select(*SAVE_ORDER, *TEAM_MONTH, "message", "digest").distinct()
-
-
-def release_outcomes(facts: DataFrame) -> DataFrame:
-    """Add each save's ``outcome``, ``release_no`` and ``live_save_id`` to its ``gate_facts``.
+def release_outcomes(saves: DataFrame) -> DataFrame:
+    """Each distinct save's ``GATE_FACTS``, ``outcome``, ``release_no`` and ``live_save_id``.
 
     A save has ``failed`` if it is invalid, is refused for ``no_message``, is ``unchanged`` if its
     body is that of the month's last release, and is otherwise ``published``.
@@ -36,32 +34,33 @@ def release_outcomes(facts: DataFrame) -> DataFrame:
     A save with a message either becomes the last release or equals it. So it is enough to compare
     each with the one before it, and no save has to wait for the outcome of another.
     """
-    has_message, published = is_named("message"), F.col("outcome") == "published"
-    facts = checkpoint(facts)
-    valid = ordered.split_large_groups(facts.where("period IS NOT NULL"), TEAM_MONTH, SAVE_ORDER)
-    judged = ordered.with_measures(
-        valid, TEAM_MONTH, SAVE_ORDER, _live=ordered.last_before(F.when(has_message, F.col("digest")))
-    ).withColumn(
-        "outcome",
-        first_that_applies(
-            no_message=~has_message, unchanged=F.expr("digest = _live"), otherwise="published"
-        ),
+    compared = ordered.with_measures(
+        ordered.split_large_groups(saves.select(*GATE_FACTS).distinct(), TEAM_MONTH, SAVE_ORDER),
+        TEAM_MONTH,
+        SAVE_ORDER,
+        live_digest=ordered.last_before(F.when(is_named("message"), F.col("digest"))),
     )
+    outcome = first_that_applies(
+        failed=F.isnull("period"),
+        no_message=~is_named("message"),
+        unchanged=F.expr("digest = live_digest"),
+        otherwise="published",
+    )
+    published = F.col("outcome") == "published"
     release_id = F.when(published, F.col("save_id"))
     numbered = ordered.with_measures(
-        judged,
+        compared.withColumn("outcome", outcome),
         TEAM_MONTH,
         SAVE_ORDER,
-        _releases=ordered.sum_before(published.cast("int")),
-        _live_id=ordered.last_before(release_id),
-    ).select(
-        *facts.columns,
+        n_releases=ordered.sum_before(published.cast("int")),
+        last_release=ordered.last_before(release_id),
+    )
+    return numbered.select(
+        *GATE_FACTS,
         "outcome",
-        F.when(published, F.col("_releases") + 1).cast("int").alias("release_no"),
-        F.coalesce(release_id, "_live_id").alias("live_save_id"),
+        F.when(published, F.col("n_releases") + 1).cast("int").alias("release_no"),
+        F.coalesce(release_id, "last_release").alias("live_save_id"),
     )
-    failed = facts.where("period IS NULL").withColumn("outcome", F.lit("failed"))
-    return numbered.unionByName(failed, allowMissingColumns=True)
 
 
 def slot_history(parsed: DataFrame, roles: Sequence[Role] = ROLES) -> DataFrame:
@@ -71,7 +70,7 @@ def slot_history(parsed: DataFrame, roles: Sequence[Role] = ROLES) -> DataFrame:
     rows. A change opens a run and closes the slot's previous one; a run still open has no end.
     """
     holders = F.transform(slot_names(roles), name_or_null).alias("holders")
-    saves = valid_saves(parsed).select(*SAVE_ORDER, *TEAM_MONTH, holders).distinct()
+    saves = with_sections(valid_saves(parsed)).select(*SAVE_ORDER, *TEAM_MONTH, holders).distinct()
     saves = ordered.with_measures(
         ordered.split_large_groups(saves, TEAM_MONTH, SAVE_ORDER),
         TEAM_MONTH,
@@ -86,10 +85,10 @@ def slot_history(parsed: DataFrame, roles: Sequence[Role] = ROLES) -> DataFrame:
     changes = saves.select(
         *TEAM_MONTH, *SAVE_ORDER, ordered.BLOCK, changed.alias("slot", "change")
     ).where("change IS NOT NULL")
-    runs = ordered.with_measures(
+    held = ordered.with_measures(
         changes, [*TEAM_MONTH, "slot"], SAVE_ORDER, end=ordered.following(F.struct(*SAVE_ORDER))
     )
-    return runs.where("change.person IS NOT NULL").select(
+    return held.where("change.person IS NOT NULL").select(
         *TEAM_MONTH,
         F.floor(F.col("slot") / len(roles)).cast("int").alias("service_pos"),
         F.get(F.lit(role_keys(roles)), F.col("slot") % len(roles)).alias("role"),
@@ -106,10 +105,10 @@ def draft_publication_drift(
 ) -> DataFrame:
     """Dated shifts found only in a month's current save, or only on its planning sheet."""
     shift = (*TEAM_MONTH, "service_date", "role", "person")
-    current = checkpoint(current_saves(parsed, "dias"))
-    saved = dated(flatten.shifts(current, roles)).selectExpr(*shift, "true AS saved")
+    current = checkpoint(current_saves(parsed))
+    saved = dated(flatten.shifts(with_sections(current), roles))
     drafted = dated(entries).where(F.col("role").isin(role_keys(roles)))
-    both = saved.union(drafted.selectExpr(*shift, "false AS saved"))
+    both = saved.selectExpr(*shift, "true AS saved").union(drafted.selectExpr(*shift, "false"))
     sides = per_key(both, shift, saved=F.bool_or("saved"), drafted=F.expr("bool_or(NOT saved)"))
     return having(sides.where("saved != drafted"), current, TEAM_MONTH).selectExpr(
         *shift, "if(saved, 'document_only', 'draft_only') AS side"
@@ -143,18 +142,10 @@ def carried_notes(drafts: DataFrame) -> DataFrame:
         note,
         months=F.sort_array(F.collect_set("month")),
     )
-
-    def without_neighbour(step: int) -> Column:
-        return F.filter("months", lambda m: ~F.array_contains("months", F.add_months(m, step)))
-
-    runs = F.zip_with(
-        without_neighbour(-1),
-        without_neighbour(1),
-        lambda first, last: record(first_period=first, last_period=last),
-    )
+    stretches = runs("months", lambda month, later: F.add_months(month, 1) == later)
     return (
         seen.where("size(months) > 1")
-        .select(*note, F.inline(runs))
+        .select(*note, F.inline(stretches).alias("first_period", "last_period"))
         .where("first_period < last_period")
         .withColumn("n_months", months_apart("first_period", "last_period") + 1)
     )

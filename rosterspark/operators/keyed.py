@@ -1,8 +1,8 @@
 """Aggregates and joins that stay fast on text keys and survive a key with most of the rows.
 
-Both put a 64-bit hash of the key in front of the key. Spark sorts by comparing a short prefix of
-the first column, which for a team id is the same across a whole team; a hash settles nearly every
-comparison at once. The key itself is still compared, so collisions do no harm.
+Both put a hash of the key in front of the key. Spark sorts by comparing a short prefix of the first
+column, which for a team id is the same across a whole team; a hash settles nearly every comparison
+at once. The key itself is still compared, so collisions do no harm.
 
 A join computes the hash afresh and so shuffles both sides itself. That matters under skew: adaptive
 execution splits an oversized join partition only when both sides come straight from a shuffle, and
@@ -19,7 +19,7 @@ _HASH = "_key_hash"
 
 
 def key_hash(keys: Sequence[str]) -> Column:
-    return F.expr(f"xxhash64({', '.join(f'`{key}`' for key in keys)})")
+    return F.expr(f"hash({', '.join(f'`{key}`' for key in keys)})")
 
 
 def per_key(rows: DataFrame, keys: Sequence[str], /, **aggregates: Column) -> DataFrame:
@@ -38,7 +38,9 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     return last.select([name if name in keys else f"_last.{name}" for name in rows.columns])
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """An equi-join on columns of the same name and type. The left side's columns stay first."""
     hashed = key_hash(keys)
     joined = left.withColumn(_HASH, hashed).join(

@@ -136,7 +136,8 @@ def with_measures(
 ) -> DataFrame:
     """Add the named measures to rows that come from ``split_large_groups``.
 
-    ``order`` is ascending. ``group`` may be finer than the one that the rows were split by.
+    ``order`` is ascending. ``group`` may be finer than the one that the rows were split by. Nothing
+    is carried from block to block in a group whose key has a null.
     """
     place = F.struct(*order)
     across = Window.partitionBy(*group).orderBy(BLOCK)
@@ -157,4 +158,5 @@ def with_measures(
     local = blocks.withColumns({name: m.over(m.value, within) for name, m in measures.items()})
     carry = F.col("_carried")
     merged = {name: m.merge(F.col(name), carry[name]) for name, m in measures.items()}
-    return local.join(carried, block_key, "left").withColumns(merged).drop("_block_hash", "_carried")
+    joined = local.join(carried, block_key, "left")
+    return joined.withColumns(merged).drop("_block_hash", "_carried")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rosterspark.functions import strict_json
 from rosterspark.functions.dates import period_of
 from rosterspark.functions.lists import first_that_applies
-from rosterspark.model import DOCUMENT, OPTIONAL_FIELDS, SAVE_ORDER, SECTIONS, TEAM_MONTH
+from rosterspark.model import DOCUMENT, OPTIONAL_FIELDS, SAVE_ORDER, TEAM_MONTH
 from rosterspark.operators.keyed import latest
 
 
@@ -40,7 +40,7 @@ def _steps() -> dict[str, Column]:
 
 
 def parse_saves(saves: DataFrame) -> DataFrame:
-    """Add ``error_code``, ``period`` and the four sections to rows that have a JSON ``body``.
+    """Add ``error_code``, ``period`` and the parsed ``document`` to rows that have a JSON ``body``.
 
     ``error_code`` is the first that applies, and leaves the other new columns null:
 
@@ -55,14 +55,25 @@ def parse_saves(saves: DataFrame) -> DataFrame:
     parsed = saves
     for name, step in _steps().items():
         parsed = parsed.withColumn(name, step)
-    valid = F.col("error_code").isNull()
-    fields = {"period": F.col("_period")} | {
-        field.name: F.try_variant_get("_document", f"$.{field.name}", field.dataType.simpleString())
-        for field in DOCUMENT
-    }
-    return parsed.select(
-        *saves.columns, "error_code", *(F.when(valid, v).alias(name) for name, v in fields.items())
+    return parsed.selectExpr(
+        *saves.columns,
+        "error_code",
+        "if(error_code IS NULL, _period, NULL) AS period",
+        "if(error_code IS NULL, _document, NULL) AS document",
+    )
+
+
+def with_sections(parsed: DataFrame) -> DataFrame:
+    """Replace ``document`` by its four sections, cast to the declared schema.
+
+    Until then it is one compact binary value, cheap to cache and shuffle. So this comes last, after
+    the superseded saves have been dropped.
+    """
+    sections = (
+        f"variant_get(document, '$.{f.name}', '{f.dataType.simpleString()}') AS {f.name}"
+        for f in DOCUMENT
     )
+    return parsed.selectExpr("* EXCEPT (document)", *sections)
 
 
 def valid_saves(parsed: DataFrame) -> DataFrame:
@@ -77,7 +88,7 @@ def rejected_saves(parsed: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def current_saves(parsed: DataFrame, *columns: Column | str) -> DataFrame:
-    """The latest valid save of each team and month, with ``columns`` or else all four sections."""
-    saves = valid_saves(parsed).select(*TEAM_MONTH, *SAVE_ORDER, *(columns or SECTIONS))
+def current_saves(parsed: DataFrame) -> DataFrame:
+    """The latest valid save of each team and month, with its ``document``."""
+    saves = valid_saves(parsed).select(*TEAM_MONTH, *SAVE_ORDER, "document")
     return latest(saves, TEAM_MONTH, SAVE_ORDER)

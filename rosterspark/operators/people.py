@@ -17,8 +17,8 @@ MIN_PHONE_DIGITS = 8
 def _with_probes(names: DataFrame, text: str) -> DataFrame:
     """One row per hash of the text itself and of the text with any one character left out."""
     shortened = f"concat(left({text}, i), substring({text}, i + 2))"
-    probes = f"transform(sequence(0, length({text})), i -> xxhash64({shortened}))"
-    return names.selectExpr("*", f"explode(if({text} != '', array_distinct({probes}), NULL)) AS probe")
+    probes = f"array_distinct(transform(sequence(0, length({text})), i -> xxhash64({shortened})))"
+    return names.selectExpr("*", f"explode(if({text} != '', {probes}, NULL)) AS probe")
 
 
 def name_variants(entries: DataFrame, answers: DataFrame, members: DataFrame) -> DataFrame:
@@ -37,13 +37,15 @@ def name_variants(entries: DataFrame, answers: DataFrame, members: DataFrame) ->
         ["team_id", "spelling"],
         member=F.expr("min(struct(member_id, person AS member_name))"),
     )
+    # Spark's estimate does not see that probes outnumber names, so rule out a broadcast.
     near = join_on(
         _with_probes(strangers.withColumn("typed", fold("person")), "typed"),
-        _with_probes(spellings, "spelling"),
+        _with_probes(spellings, "spelling").hint("merge"),
         ["team_id", "probe"],
     ).selectExpr(*PERSON, "levenshtein(typed, spelling) AS distance", "member")
     best = per_key(near.where("distance <= 1"), PERSON, best=F.min(F.struct("distance", "member")))
-    return join_on(strangers, best, PERSON, "left").select(*PERSON, "best.member.*", "best.distance")
+    matches = best.select(*PERSON, "best.member.*", "best.distance")
+    return join_on(strangers, matches, PERSON, "left")
 
 
 def member_identities(members: DataFrame) -> DataFrame:

@@ -7,18 +7,17 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterspark.functions.dates import month_of
 from rosterspark.functions.documents import role_keys
 from rosterspark.functions.lists import first_that_applies, record
-from rosterspark.model import BLOCKING_DEPARTMENTS, PERSON, PERSON_DAY, ROLES, Role
-from rosterspark.operators import rules, seating
-from rosterspark.operators.keyed import having, join_on, per_key, stack
+from rosterspark.model import BLOCKING_DEPARTMENTS, PERSON, ROLES, TEAM_DAY, Role
+from rosterspark.operators import ordered, rules, seating
+from rosterspark.operators.keyed import having, join_on, lacking, per_key, stack
 from rosterspark.session import checkpoint
 
 # Tasks carry the seating code with them, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(seating)
 
-# A team's month with more people or services than this is planned in several cells.
+# A team's month with more people than this is planned in several cells.
 CELL_SIZE = 4_000
 
 _MONTH = ("team_id", "month")
@@ -37,55 +36,97 @@ def _volunteers(
     clashes = rules.blocking(commitments, departments).union(
         having(commitments, conditional, [*PERSON, "department"])
     )
-    free = rules.day_facts(answers, busy=clashes).where("available AND NOT busy").select(*PERSON_DAY)
-    free = rules.with_person_facts(free, absences, restrictions, conditional, roles)
+    free = rules.day_facts(answers, busy=clashes).where("available AND NOT busy")
     months = per_key(
-        free.where("NOT absent").withColumn("month", month_of("service_date")),
-        [*_MONTH, "person"],
-        days=F.collect_list(F.day("service_date")),
-        barred=F.any_value("barred"),
-        conditional=F.any_value("conditional"),
+        rules.with_month(free), [*_MONTH, "person"], dates=F.collect_list("service_date")
     ).withColumn("lot", F.xxhash64("person", "month"))
+    days = F.transform(F.filter("dates", lambda day: ~rules.is_away(day)), F.day)
     allowed = F.array_except(F.lit(role_keys(roles)), "barred")
     by_lot = F.transform(allowed, lambda role: record(lot=F.xxhash64("lot", role), role=role))
-    return months.withColumn("roles", F.sort_array(by_lot)["role"]).drop("barred")
+    return (
+        rules.with_person_facts(months, absences, restrictions, conditional, roles)
+        .withColumns({"days": days, "roles": F.sort_array(by_lot)["role"]})
+        .drop("dates", "spells", "barred")
+    )
 
 
-def _cells(services: DataFrame, volunteers: DataFrame) -> DataFrame:
-    """One row per cell, with its ``services`` and ``volunteers`` in a reproducible order."""
-    members = stack(
-        services.withColumn("month", month_of("service_date")).selectExpr(
-            *_MONTH, "struct(service_id, period, service_date) AS service"
-        ),
-        volunteers.selectExpr(
-            *_MONTH, "struct(lot, struct(person, conditional) AS who, days, roles) AS volunteer"
-        ),
+def _deal(volunteers: DataFrame) -> DataFrame:
+    """Add each person's ``cell``, drawn by lot among the ``n_cells`` that their month needs."""
+    sizes = per_key(volunteers, _MONTH, n_cells=F.ceil(F.count("*") / CELL_SIZE))
+    return join_on(volunteers, sizes, _MONTH).withColumn("cell", F.pmod("lot", "n_cells"))
+
+
+def _quotas(services: DataFrame, volunteers: DataFrame, keys: list[str]) -> DataFrame:
+    """Which of a date's seats each cell fills: per role, the ``first`` and how many ``seats``."""
+
+    @F.udf("array<struct<cell: bigint, first: array<int>, seats: array<int>>>", useArrow=True)
+    def shared_out(supply: list, seats: int) -> list[dict]:
+        return seating.share_seats([(c, frozenset(kind), n) for c, kind, n in supply], keys, seats)
+
+    day = (*_MONTH, "day")
+    dates = per_key(services.where("day IS NOT NULL"), day, n_seats=F.count("*").cast("int"))
+    offers = volunteers.where("n_cells > 1").selectExpr(
+        *_MONTH, "cell", "sort_array(roles) AS kind", "explode(days) AS day"
+    )
+    supply = per_key(
+        per_key(offers, offers.columns, n=F.count("*")),
+        day,
+        supply=F.sort_array(F.collect_list(F.struct("cell", "kind", "n"))),
     )
-    n_cells = F.ceil(F.greatest(F.count("service"), F.count("volunteer")) / CELL_SIZE)
-    lot = F.coalesce("volunteer.lot", F.xxhash64("service.service_id"))
-    sized = join_on(members, per_key(members, _MONTH, n_cells=n_cells), _MONTH)
-    return per_key(
-        sized.withColumn("cell", F.pmod(lot, "n_cells")),
-        [*_MONTH, "cell"],
-        services=F.sort_array(F.collect_list("service")),
-        volunteers=F.sort_array(F.collect_list("volunteer")),
-    ).where("size(services) > 0")
-
-
-def _picks(keys: list[str]) -> Column:
-    """For each service of a cell and each role, an index into the cell's volunteers."""
-
-    @F.arrow_udf("array<array<int>>")
-    def staff(days: pa.Array, free: pa.Array, allowed: pa.Array, conditional: pa.Array) -> pa.Array:
-        cells = zip(*(column.to_pylist() for column in (days, free, allowed, conditional)))
+    divided = join_on(dates, supply, day).select(*day, F.inline(shared_out("supply", "n_seats")))
+    undivided = lacking(dates, offers, _MONTH).selectExpr(
+        *day,
+        "0L AS cell",
+        f"array_repeat(0, {len(keys)}) AS first",
+        f"array_repeat(n_seats, {len(keys)}) AS seats",
+    )
+    return divided.union(undivided)
+
+
+def _seated(volunteers: DataFrame, quotas: DataFrame, keys: list[str]) -> DataFrame:
+    """Staff each cell. One row per team, month, day, ``seat`` and ``role`` that somebody takes."""
+
+    @F.arrow_udf("array<array<array<int>>>")
+    def staff(*columns: pa.Array) -> pa.Array:
         picks = [
-            seating.staff_services(service_days, list(map(seating.Volunteer, *people)), keys)
-            for service_days, *people in cells
+            seating.staff_month(
+                {day: dict(zip(keys, per_role)) for day, per_role in zip(days, seats)},
+                list(map(seating.Volunteer, *people)),
+            )
+            for days, seats, *people in zip(*(column.to_pylist() for column in columns))
         ]
-        return pa.array(picks, pa.list_(pa.list_(pa.int32())))
+        return pa.array(picks, pa.list_(pa.list_(pa.list_(pa.int32()))))
 
-    days = F.transform("services.service_date", F.day)
-    return staff(days, "volunteers.days", "volunteers.roles", "volunteers.who.conditional")
+    cell = (*_MONTH, "cell")
+    cells = per_key(
+        stack(
+            quotas.selectExpr(*cell, "struct(day, first, seats) AS quota"),
+            volunteers.selectExpr(*cell, "struct(lot, person, days, roles, conditional) AS who"),
+        ),
+        cell,
+        quotas=F.sort_array(F.collect_list("quota")),
+        people=F.sort_array(F.collect_list("who")),
+    )
+    picks = staff("quotas.day", "quotas.seats", "people.days", "people.roles", "people.conditional")
+
+    def of_day(quota: Column, crews: Column) -> Column:
+        def of_role(crew: Column, role: Column) -> Column:
+            return F.transform(
+                crew,
+                lambda pick, place: record(
+                    day=quota["day"],
+                    seat=quota["first"][role] + place,
+                    role=F.lit(keys)[role],
+                    person=F.col("people")[pick]["person"],
+                    conditional=F.col("people")[pick]["conditional"],
+                ),
+            )
+
+        return F.flatten(F.transform(crews, of_role))
+
+    return cells.withColumn("picks", picks).select(
+        *_MONTH, F.inline(F.flatten(F.zip_with("quotas", "picks", of_day)))
+    )
 
 
 def balanced_roster_proposal(
@@ -106,34 +147,32 @@ def balanced_roster_proposal(
     rested longest, in the role they have held least. The status is ``proposed``, ``to_confirm``
     with another department, ``unfilled``, or ``undated`` for a service without a date.
 
-    Spark works out who is free; a cell of at most about ``CELL_SIZE`` people and services is then
-    staffed in memory. An ordinary team's month is one cell. A larger one is dealt evenly into as
-    many as it takes, each person and service into exactly one, so nobody is booked twice.
+    Spark works out who is free, and a cell of about ``CELL_SIZE`` people at most is then staffed
+    in memory. An ordinary team's month is one cell. A larger team is dealt into several, and each
+    date's seats are shared among them so that no seat stays empty because of the split.
     """
     keys = role_keys(roles)
-    volunteers = _volunteers(
+    free = _volunteers(
         answers, restrictions, commitments, absences, conditional, roles, departments
     )
-    cells = _cells(services.where("service_date IS NOT NULL"), checkpoint(volunteers))
-
-    def staffed(service: Column, picks: Column) -> Column:
-        crew = F.transform(picks, lambda pick: F.get("volunteers", pick)["who"])
-        return record(service=service, crew=F.map_from_arrays(F.lit(keys), crew))
-
-    status = first_that_applies(
-        unfilled=F.isnull("who"), to_confirm=F.col("who.conditional"), otherwise="proposed"
+    volunteers = _deal(checkpoint(free))
+    planned = rules.with_month(services).selectExpr(
+        "service_id", *TEAM_DAY, "period", "month", "day(service_date) AS day"
     )
-    proposed = (
-        cells.withColumn("picks", _picks(keys))
-        .select("team_id", F.inline(F.zip_with("services", "picks", staffed)))
-        .selectExpr("team_id", "service.*", "explode(crew) AS (role, who)")
-        .withColumns({"person": F.col("who.person"), "status": status})
+    planned = ordered.split_large_groups(planned, TEAM_DAY, ["service_id"])
+    seats = ordered.with_measures(planned, TEAM_DAY, ["service_id"], seat=ordered.position())
+    slots = join_on(
+        seats.withColumn("role", F.explode(F.lit(keys))),
+        _seated(volunteers, _quotas(planned, volunteers, keys), keys),
+        [*_MONTH, "day", "seat", "role"],
+        "left",
     )
-    undated = (
-        services.where("service_date IS NULL")
-        .withColumn("role", F.explode(F.lit(keys)))
-        .withColumn("status", F.lit("undated"))
+    status = first_that_applies(
+        undated=F.isnull("day"),
+        unfilled=F.isnull("person"),
+        to_confirm=F.col("conditional"),
+        otherwise="proposed",
     )
-    return stack(proposed, undated).select(
-        "service_id", "team_id", "period", "service_date", "role", "person", "status"
+    return slots.select(
+        "service_id", "team_id", "period", "service_date", "role", "person", status.alias("status")
     )

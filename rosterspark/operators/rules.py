@@ -6,11 +6,12 @@ join, so repeated rules never multiply shifts.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterspark.functions.dates import month_of
 from rosterspark.functions.documents import role_keys
-from rosterspark.functions.lists import all_that_apply, first_that_applies
+from rosterspark.functions.lists import all_that_apply, elements, first_that_applies
 from rosterspark.model import BLOCKING_DEPARTMENTS, PERSON, PERSON_DAY, PERSON_ROLE, ROLES, Role
 from rosterspark.operators.intervals import absence_spells
 from rosterspark.operators.keyed import flagged, having, join_on, per_key, stack
@@ -28,7 +29,14 @@ def dated(rows: DataFrame) -> DataFrame:
     return rows.where("person != '' AND service_date IS NOT NULL")
 
 
-def blocking(commitments: DataFrame, departments: Sequence[str] = BLOCKING_DEPARTMENTS) -> DataFrame:
+def with_month(rows: DataFrame) -> DataFrame:
+    """Add ``month``, the first day of the service date's month."""
+    return rows.withColumn("month", month_of("service_date"))
+
+
+def blocking(
+    commitments: DataFrame, departments: Sequence[str] = BLOCKING_DEPARTMENTS
+) -> DataFrame:
     """The commitments that rule out a shift on their day."""
     return dated(commitments).where(F.col("department").isin(list(departments)))
 
@@ -63,43 +71,59 @@ def day_facts(answers: DataFrame, **markers: DataFrame) -> DataFrame:
     )
 
 
+def _look_up_day(rows: DataFrame, by_person_day: DataFrame) -> DataFrame:
+    """Answers compress so well that their file size would tempt Spark into broadcasting them."""
+    return join_on(rows, by_person_day.hint("merge"), PERSON_DAY, "left")
+
+
 def with_day_facts(rows: DataFrame, answers: DataFrame, **markers: DataFrame) -> DataFrame:
     """Add the ``day_facts`` of each row's person and date, false where nothing is known."""
-    joined = join_on(rows, day_facts(answers, **markers), PERSON_DAY, "left")
+    joined = _look_up_day(rows, day_facts(answers, **markers))
     return joined.fillna(False, ["answered", "available", *markers])
 
 
+def _spells(absences: DataFrame) -> DataFrame:
+    return absence_spells(absences).selectExpr(*PERSON, "struct(from_date, to_date) AS spell")
+
+
+def with_spells(rows: DataFrame, absences: DataFrame) -> DataFrame:
+    """Add each person's ``spells`` away. They are disjoint, so the calendar bounds the list."""
+    spells = per_key(_spells(absences), PERSON, spells=F.collect_list("spell"))
+    return join_on(rows, spells, PERSON, "left")
+
+
 def with_person_facts(
     rows: DataFrame,
     absences: DataFrame,
-    restrictions: DataFrame | None = None,
-    conditional: DataFrame | None = None,
+    restrictions: DataFrame,
+    conditional: DataFrame,
     roles: Sequence[Role] = ROLES,
 ) -> DataFrame:
-    """Add what is known about each row's person, from up to three tables in one join.
+    """``with_spells`` and, in the same join, two more facts about each row's person.
 
-    * ``absent``: whether the row's date lies in one of their absences.
-    * ``barred``, given ``restrictions``: those of ``roles`` that they may not take.
-    * ``conditional``, given that table: whether another department must confirm their shifts.
-
-    Spells are disjoint and roles are listed, so a person's lists are short however many rows the
-    rule tables hold about them.
+    ``barred`` lists those of ``roles`` that they may not take, and ``conditional`` tells whether
+    another department must confirm their shifts.
     """
-    parts = [absence_spells(absences).selectExpr(*PERSON, "struct(from_date, to_date) AS spell")]
-    gathered = {"absent": F.collect_list("spell")}
-    facts = {"absent": "exists(absent, s -> service_date BETWEEN s.from_date AND s.to_date) IS TRUE"}
-    if restrictions is not None:
-        listed = restrictions.where(F.col("role").isin(role_keys(roles)))
-        parts.append(listed.select(*PERSON_ROLE))
-        gathered["barred"] = F.collect_set("role")
-        facts["barred"] = "coalesce(barred, array())"
-    if conditional is not None:
-        parts.append(conditional.select(*PERSON, "department"))
-        gathered["conditional"] = F.count("department") > 0
-        facts["conditional"] = "conditional IS TRUE"
-    people = per_key(stack(*parts), PERSON, **gathered)
-    joined = join_on(rows, people, PERSON, "left")
-    return joined.withColumns({name: F.expr(fact) for name, fact in facts.items()})
+    facts = stack(
+        _spells(absences),
+        restrictions.where(F.col("role").isin(role_keys(roles))).select(*PERSON_ROLE),
+        conditional.select(*PERSON, "department"),
+    )
+    people = per_key(
+        facts,
+        PERSON,
+        spells=F.collect_list("spell"),
+        barred=F.collect_set("role"),
+        conditional=F.count("department") > 0,
+    )
+    return join_on(rows, people, PERSON, "left").withColumns(
+        {"barred": elements("barred"), "conditional": F.expr("conditional IS TRUE")}
+    )
+
+
+def is_away(day: Column) -> Column:
+    """Whether a date lies in one of the row's ``spells``."""
+    return F.exists(elements("spells"), lambda s: day.between(s["from_date"], s["to_date"]))
 
 
 def ineligible_assignments(entries: DataFrame, restrictions: DataFrame) -> DataFrame:
@@ -115,14 +139,14 @@ def commitment_conflicts(
 
 
 def unavailable_assignments(entries: DataFrame, answers: DataFrame) -> DataFrame:
-    """Shifts whose person's latest answer is not a yes: ``no_answer``, ``blank`` or ``declined``."""
+    """Shifts whose latest answer is not a yes: ``no_answer``, ``blank`` or ``declined``."""
     reason = first_that_applies(
         no_answer=F.col("answer_id").isNull(),
         blank=F.col("available").isNull(),
         otherwise="declined",
     )
     return (
-        join_on(dated(entries), latest_answers(answers), PERSON_DAY, "left")
+        _look_up_day(dated(entries), latest_answers(answers))
         .where("available IS NOT TRUE")
         .select(*SHIFT, reason.alias("reason"))
     )
@@ -181,7 +205,7 @@ def staffing_findings(
         ineligible=F.array_contains("barred", F.col("role")),
         commitment=F.col("committed"),
         unavailable=is_dated & ~F.col("available"),
-        absent=F.col("absent"),
+        absent=is_away(F.col("service_date")),
         conditional=is_dated & F.col("conditional"),
     )
     return known.select(*shifts.columns, F.explode(tripped).alias("rule"))

@@ -1,7 +1,54 @@
-"""Staffing one cell of a month's roster in memory; ``proposal`` deals the cells out to tasks."""
+"""The two small in-memory steps of a roster proposal. ``proposal`` runs them inside its tasks."""
 
 from collections import Counter, defaultdict
 from dataclasses import dataclass, field
+from itertools import accumulate, combinations, pairwise, product
+
+# A set of roles stands for the kind of person who may take exactly those.
+Kind = frozenset[str]
+
+
+def _best_split(people: Counter[Kind], roles: list[str], seats: int) -> Counter[tuple[Kind, str]]:
+    """How many people of each kind take each role, so that as many seats as possible are filled.
+
+    That number is the smallest, over all sets of roles, of the seats in the set plus the people
+    who can serve outside it. Each kind and role in turn gets all it can without lowering it.
+    """
+    people, room, split = Counter(people), dict.fromkeys(roles, seats), Counter()
+    cuts = [Kind(cut) for size in range(len(roles) + 1) for cut in combinations(roles, size)]
+    for kind, role in product(people, roles):
+        if role in kind:
+            limit = {
+                cut: sum(room[r] for r in cut) + sum(n for k, n in people.items() if k - cut)
+                for cut in cuts
+            }
+            slack = [limit[cut] - min(limit.values()) for cut in cuts if role in cut and kind - cut]
+            split[kind, role] = min(people[kind], room[role], *slack)
+            people[kind] -= split[kind, role]
+            room[role] -= split[kind, role]
+    return split
+
+
+def share_seats(supply: list[tuple[int, Kind, int]], roles: list[str], seats: int) -> list[dict]:
+    """Divide one date's ``seats`` per role among cells, given ``(cell, kind, free people)``.
+
+    Each cell gets a ``first`` seat and a number of ``seats`` per role that its own people can fill,
+    in proportion to them. Together the cells fill as many as the undivided team could.
+    """
+    people = Counter()
+    for _, kind, free in supply:
+        people[kind] += free
+    split, quotas = _best_split(people, roles, seats), defaultdict(Counter)
+    for cell, kind, free in supply:
+        due = accumulate((split[kind, role] for role in roles), initial=0)
+        for role, (low, high) in zip(roles, pairwise([n * free // people[kind] for n in due])):
+            quotas[cell][role] += high - low
+            split[kind, role] -= high - low
+        people[kind] -= free
+    return [
+        {"cell": cell, "first": [before[r] for r in roles], "seats": [quota[r] for r in roles]}
+        for (cell, quota), before in zip(quotas.items(), accumulate([Counter(), *quotas.values()]))
+    ]
 
 
 @dataclass(eq=False)
@@ -18,17 +65,18 @@ class Volunteer:
         rest = min([abs(day - other) for other in self.duties], default=31)
         return len(self.duties), self.conditional, -rest, len(self.days)
 
-    def preferences(self) -> list[str]:
-        """The roles they may take, least held this month first."""
-        return sorted(self.roles, key=list(self.duties.values()).count)
+    def times_in(self, role: str) -> int:
+        return list(self.duties.values()).count(role)
+
 
+Crews = dict[str, list[Volunteer]]
 
-def _seat(volunteer: Volunteer, crews: dict[str, list], seats: int, searched: set[str]) -> bool:
-    """Give a volunteer a role, moving others to another role of theirs if that makes room."""
-    for role in volunteer.preferences():
-        if len(crews[role]) < seats:
-            crews[role].append(volunteer)
-            return True
+
+def _seat(volunteer: Volunteer, crews: Crews, seats: dict[str, int], searched: set[str]) -> bool:
+    """Give a volunteer their least held free role, or move others about to make room."""
+    if open_roles := [role for role in volunteer.roles if len(crews[role]) < seats[role]]:
+        crews[min(open_roles, key=volunteer.times_in)].append(volunteer)
+        return True
     for role in volunteer.roles:
         if role not in searched:
             searched.add(role)
@@ -39,34 +87,44 @@ def _seat(volunteer: Volunteer, crews: dict[str, list], seats: int, searched: se
     return False
 
 
-def _staff_day(day: int, free: list[Volunteer], roles: list[str], seats: int) -> dict[str, list]:
-    """Fill as many of a day's slots as can be filled, with those who have the best claim."""
+def _vary_roles(crews: Crews) -> None:
+    """Let two people of one service swap roles wherever that makes for fewer repeats."""
+    for a, b in combinations(crews, 2):
+        for place, (x, y) in enumerate(zip(crews[a], crews[b])):
+            repeats = x.times_in(a) + y.times_in(b)
+            trained = b in x.roles and a in y.roles
+            if repeats and trained and x.times_in(b) + y.times_in(a) < repeats:
+                crews[a][place], crews[b][place] = y, x
+
+
+def _staff_day(day: int, free: list[Volunteer], seats: dict[str, int]) -> Crews:
+    """Fill as many of a day's seats as can be filled, with those who have the best claim."""
     for volunteer in free:
         volunteer.duties.pop(day, None)
-    crews, exhausted = {role: [] for role in roles}, set()
+    crews, exhausted = {role: [] for role in seats}, set()
     for volunteer in sorted(free, key=lambda v: v.claim(day)):
         if not exhausted.issuperset(volunteer.roles):
             searched = set(exhausted)
             if not _seat(volunteer, crews, seats, searched):
                 exhausted = searched
+    _vary_roles(crews)
     for role, crew in crews.items():
         for volunteer in crew:
             volunteer.duties[day] = role
     return crews
 
 
-def staff_services(
-    days: list[int], volunteers: list[Volunteer], roles: list[str]
-) -> list[list[int | None]]:
-    """For the service on each of ``days`` and each role, the index of its volunteer or ``None``.
+def staff_month(
+    seats: dict[int, dict[str, int]], volunteers: list[Volunteer]
+) -> list[list[list[int]]]:
+    """For each day and role of ``seats``, the indexes of the volunteers who take them.
 
     The month is gone through twice, so that early days are settled knowing the later ones.
     """
-    free, crews = defaultdict(list), {}
+    free = defaultdict(list)
     for volunteer in volunteers:
         for day in volunteer.days:
             free[day].append(volunteer)
-    for day, n_services in sorted(Counter(days).items()) * 2:
-        crews[day] = _staff_day(day, free[day], roles, n_services)
+    crews = {day: _staff_day(day, free[day], seats[day]) for day in sorted(seats) * 2}
     index = {volunteer: number for number, volunteer in enumerate(volunteers)}
-    return [[index[crew.pop()] if crew else None for crew in crews[day].values()] for day in days]
+    return [[[index[v] for v in crew] for crew in crews[day].values()] for day in seats]

@@ -71,13 +71,13 @@ def load_tiers(documents: DataFrame) -> DataFrame:
 
 
 def recount(documents: DataFrame, roles: Sequence[Role] = ROLES) -> DataFrame:
-    """The documents with their totals and their loads, tiers included, counted from the services."""
+    """The documents with totals, loads and tiers counted from their services."""
     holders, tally = F.col("_holders"), F.col("_tally")
     most, fewest = (F.try_element_at(tally, F.lit(end))["shifts"] for end in (1, -1))
 
     def load(counted: Column) -> Column:
-        shifts = counted["shifts"]
-        return record(nombre=counted["person"], turnos=shifts, estilo=doc.tier(shifts, fewest, most))
+        tier = doc.tier(counted["shifts"], fewest, most)
+        return record(nombre=counted["person"], turnos=counted["shifts"], estilo=tier)
 
     stats = {TOTALS[name]: total for name, total in doc.counted_totals(holders, roles).items()}
     return (

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rosterspark.functions.dates import month_of, months_apart
 from rosterspark.functions.documents import role_keys, tier
+from rosterspark.functions.lists import runs
 from rosterspark.model import PERSON, PERSON_DAY, ROLES, TEAM_DAY, TEAM_MONTH, Role
 from rosterspark.operators import ordered
 from rosterspark.operators.keyed import join_on, per_key, window_by
@@ -78,6 +79,7 @@ def workload_fairness(entries: DataFrame) -> DataFrame:
     def load_at(position: str) -> Column:
         return F.expr(f"min(shifts) FILTER (WHERE busier_people <= {position})")
 
+    median = (load_at("(n_people - 1) DIV 2") + load_at("n_people DIV 2")) / 2
     surplus = "CAST(people * shifts AS DOUBLE) * (n_people - people - 2 * busier_people)"
     return (
         _load_histogram(entries, TEAM_MONTH)
@@ -85,7 +87,7 @@ def workload_fairness(entries: DataFrame) -> DataFrame:
         .agg(
             F.min("shifts").alias("min_load"),
             F.max("shifts").alias("max_load"),
-            ((load_at("(n_people - 1) DIV 2") + load_at("n_people DIV 2")) / 2).alias("median_load"),
+            median.alias("median_load"),
             F.expr(f"sum({surplus}) / (CAST(n_people AS DOUBLE) * n_shifts) AS gini"),
         )
     )
@@ -108,28 +110,27 @@ def key_person_risk(entries: DataFrame) -> DataFrame:
 def service_streaks(entries: DataFrame, shortest: int = 3) -> DataFrame:
     """Runs of at least ``shortest`` consecutive service dates of a team that one person serves.
 
-    Both windows run over distinct dates, so the calendar bounds them.
+    A team's dates and a person's are each gathered into one list, which the calendar bounds.
     """
-    team_dates = per_key(entries.where("service_date IS NOT NULL"), TEAM_DAY).withColumn(
-        "date_no", F.row_number().over(window_by(["team_id"]).orderBy("service_date"))
-    )
-    duty_no = F.row_number().over(Window.partitionBy(*PERSON).orderBy("date_no"))
+    dates = F.sort_array(F.collect_set("service_date"))
+    calendars = per_key(per_key(entries, TEAM_DAY), ["team_id"], calendar=dates)
+    served = F.transform("dates", lambda day: F.array_position("calendar", day))
     return (
-        join_on(per_key(dated(entries), PERSON_DAY), team_dates, TEAM_DAY)
-        .withColumn("dates_missed", F.col("date_no") - duty_no)
-        .groupBy(*PERSON, "dates_missed")
-        .agg(
-            F.min("service_date").alias("first_date"),
-            F.max("service_date").alias("last_date"),
-            F.count("*").alias("n_dates"),
+        join_on(per_key(dated(entries), PERSON, dates=dates), calendars, ["team_id"])
+        .withColumn("served", served)
+        .select(*PERSON, "calendar", F.inline(runs("served", lambda a, b: a + 1 == b)))
+        .selectExpr(
+            *PERSON,
+            "calendar[first - 1] AS first_date",
+            "calendar[last - 1] AS last_date",
+            "last - first + 1 AS n_dates",
         )
         .where(F.col("n_dates") >= shortest)
-        .drop("dates_missed")
     )
 
 
 def rolling_workload(entries: DataFrame) -> DataFrame:
-    """On each date that a person serves: shifts that day, in four weeks and ever, and days rested."""
+    """On each date a person serves: shifts that day, in four weeks and ever, and days rested."""
     by_day = window_by(PERSON).orderBy("day")
     shifts = F.sum("shifts")
     return (
@@ -146,7 +147,7 @@ def rolling_workload(entries: DataFrame) -> DataFrame:
 
 
 def role_rotation(entries: DataFrame, roles: Sequence[Role] = ROLES) -> DataFrame:
-    """Each person's shifts in every listed role, and the role they get most; ties go to the first."""
+    """Each person's shifts in every listed role, and the first of the roles they get most."""
     keys = role_keys(roles)
     counts = {f"n_{key}": F.count_if(F.col("role") == key) for key in keys}
     in_order = F.array(*counts)

@@ -2,7 +2,8 @@ WITH compared AS (
     SELECT entry_id, team_id, person, service_date,
         first({'id': answer_id, 'yes': available} ORDER BY answered_at DESC, answer_id DESC)
             FILTER (received_at <= entered_at) AS known,
-        first({'id': answer_id, 'yes': available} ORDER BY answered_at DESC, answer_id DESC) AS final
+        first({'id': answer_id, 'yes': available} ORDER BY answered_at DESC, answer_id DESC)
+            AS final
     FROM shift_entries LEFT JOIN survey_answers USING (team_id, person, service_date)
     WHERE person <> '' AND service_date IS NOT NULL GROUP BY ALL
 )

@@ -1,7 +1,8 @@
 -- uses: service_calendar
 WITH dates AS (
     SELECT draft_id, service_date, count(service_id) AS n_services,
-        count(c.day_type) > 0 AS expected, bool_or(s.day_type IS DISTINCT FROM c.day_type) AS mistyped
+        count(c.day_type) > 0 AS expected,
+        bool_or(s.day_type IS DISTINCT FROM c.day_type) AS mistyped
     FROM service_calendar c FULL JOIN draft_services s USING (draft_id, service_date)
     WHERE service_date IS NOT NULL GROUP BY ALL
 ), issues AS (

@@ -5,6 +5,7 @@ WITH loads AS (
     FROM shift_entries WHERE person <> '' GROUP BY team_id, role, person
 )
 SELECT team_id, role, sum(shifts)::BIGINT AS n_shifts, count(*) AS n_people,
-    first(person ORDER BY shifts DESC, person) AS top_person, max(shifts) / sum(shifts) AS top_share,
+    first(person ORDER BY shifts DESC, person) AS top_person,
+    max(shifts) / sum(shifts) AS top_share,
     count(*) FILTER (2 * so_far < total) + 1 AS people_for_half
 FROM loads GROUP BY ALL

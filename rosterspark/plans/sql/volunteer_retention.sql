@@ -6,7 +6,8 @@ WITH active AS (
     SELECT cohort, count(*) AS cohort_size, (SELECT max(month) FROM active) AS last_month
     FROM active WHERE month = cohort GROUP BY cohort
 ), grid AS (
-    SELECT *, unnest(generate_series(0, date_diff('month', cohort, last_month)))::INT AS months_since
+    SELECT *,
+        unnest(generate_series(0, date_diff('month', cohort, last_month)))::INT AS months_since
     FROM cohorts
 )
 SELECT grid.cohort, months_since, cohort_size, count(person) AS n_active,

@@ -59,6 +59,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def staged(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but through a Parquet table, whose true size Spark then knows.
+
+    Loops need this: a checkpoint keeps its plan's size estimate, and estimates multiply at every
+    self-join until merely computing them stalls the planner.
+    """
+    spark = rows.sparkSession
+    folder = f"{scratch_folder(spark)}/rows"
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def side_by_side(spark: SparkSession, action: Callable, arguments: Sequence) -> list:
     """Run a Spark action once per argument, all at the same time, and return the results."""
     with ThreadPoolExecutor(len(arguments)) as pool:
@@ -66,15 +78,6 @@ def side_by_side(spark: SparkSession, action: Callable, arguments: Sequence) ->
     return [run.result() for run in runs]
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors while several outputs are written from them."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 @contextmanager
 def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the length of a block."""

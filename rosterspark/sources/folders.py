@@ -1,8 +1,7 @@
 """Folders with one file per document or page, the form that people edit and browse."""
 
 from collections.abc import Iterator
-from pathlib import Path, PurePosixPath
-from urllib.parse import urlparse
+from pathlib import PurePosixPath
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rosterspark.sources.location import Location
 
-_TEAM_FOLDER = r".*/team_id=([^/]+)/"
+_TEAM_FOLDER = r".*/team_id=([^/]*)/"
 
 
 def team_folder(team_id: Column) -> Column:
@@ -75,7 +74,7 @@ def write_files(rows: DataFrame, folder: str, path: Column, text: Column) -> int
     target = Location(rows.sparkSession, folder)
     if target.exists():
         raise FileExistsError(target.path)
-    uri = target.path if urlparse(target.path).scheme else Path(target.path).absolute().as_uri()
+    uri = target.uri.replace("s3a://", "s3://", 1)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(uri)

@@ -3,38 +3,53 @@
 Files are only ever added. Every write goes to a new segment folder, and a commit makes its
 segments visible by publishing one small manifest::
 
-    <store>/<table>/rows/segment=00000002-5f3a9c1e/[period=2026-05-01/]part-*.parquet
-    <store>/<table>/cleared/segment=00000002-5f3a9c1e/part-*.parquet
+    <store>/<table>/segment=00000002-5f3a9c1e-rows/[period=2026-05-01/]part-*.parquet
     <store>/_commits/00000002.json
 
 So a run that stops midway leaves the previous state intact, and a run writes only what it changes.
-A store has one writer at a time; a commit fails if another one was published in the meantime.
+A store has one writer at a time; a commit fails if it finds that another was published first.
 """
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from rosterspark.operators.keyed import join_on, per_key, stack
+from rosterspark.operators.keyed import join_on, per_key
 from rosterspark.session import scratch_folder, side_by_side
 from rosterspark.sources.location import Location
 
-# A table is rewritten as one segment once it has more than this many.
-MAX_SEGMENTS = 64
+# A month's rows are rewritten into one folder once they are spread over more than this many.
+MAX_PIECES = 32
 
-_SEGMENT = "segment"
+# How Spark names the partition of the rows without a month.
+_NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
+
+
+class _Piece(NamedTuple):
+    """One folder of files: what a segment holds of one month, or all of it if unpartitioned."""
+
+    segment: str
+    partition: str
+    # Whether its keys take the place of equal keys in earlier pieces.
+    supersedes: bool
+
+    @property
+    def has_rows(self) -> bool:
+        return self.segment.endswith("-rows")
 
 
 @dataclass(frozen=True, eq=False)
 class Table:
     """A stored table. Rows that share ``key`` are replaced together.
 
-    ``month`` names a month column to partition the files by; the key must determine its value.
+    ``month`` names a column to partition the files by. The key must determine its value.
     """
 
     name: str
@@ -42,32 +57,33 @@ class Table:
     month: str | None = None
     format: str = "parquet"
 
+    @property
+    def address(self) -> list[str]:
+        """The key together with the month."""
+        extra = [self.month] if self.month and self.month not in self.key else []
+        return [*self.key, *extra]
+
     def append(self, rows: DataFrame) -> "Change":
         """Add rows whose keys are not stored yet."""
-        return Change(self, "append", rows)
+        return Change(self, rows)
 
     def upsert(self, rows: DataFrame, clear: DataFrame | None = None) -> "Change":
         """Replace the stored rows of every key found in ``rows`` or ``clear`` by ``rows``."""
-        return Change(self, "upsert", rows, clear)
+        return Change(self, rows, supersedes=True, clear=clear)
 
     def replace(self, rows: DataFrame) -> "Change":
         """Make ``rows`` the whole content of the table."""
-        return Change(self, "replace", rows)
-
-    @property
-    def address(self) -> list[str]:
-        """The key together with the month, which lets a filter on the month prune every read."""
-        return list(dict.fromkeys([*self.key, *filter(None, [self.month])]))
+        return Change(self, rows, retires=lambda piece: True)
 
 
-@dataclass(frozen=True)
-class Change:
+class Change(NamedTuple):
     """What one commit does to one table."""
 
     table: Table
-    mode: str
     rows: DataFrame
+    supersedes: bool = False
     clear: DataFrame | None = None
+    retires: Callable[[_Piece], bool] = lambda piece: False
 
 
 class Store:
@@ -103,26 +119,12 @@ class Store:
         return batch_id <= self._manifest["batches"].get(stream, -1)
 
     def folders(self, table: Table) -> list[str]:
-        """The folders that hold the table's rows, oldest first."""
-        return [self._folder(table, "rows", s["name"]) for s in self._segments(table) if s["rows"]]
+        """The folders that the table is now read from. Its other folders are no longer needed."""
+        return [self._folder(table, piece) for piece in self._pieces(table)]
 
     def read(self, table: Table) -> DataFrame:
         """The current rows of a table."""
-        segments = self._segments(table)
-        rows = self._load(table, "rows", [s for s in segments if s["rows"]])
-        upserts = [s for s in segments[1:] if s["mode"] == "upsert"]
-        if not upserts:
-            return rows.drop(_SEGMENT)
-        touched = [
-            self._load(table, part, [s for s in upserts if s[part]]).select(*table.address, _SEGMENT)
-            for part in ("rows", "cleared")
-        ]
-        newest = per_key(stack(*touched), table.address, _newest=F.max(_SEGMENT))
-        return (
-            join_on(rows, newest, table.address, "left")
-            .where(f"_newest IS NULL OR {_SEGMENT} >= _newest")
-            .drop(_SEGMENT, "_newest")
-        )
+        return self._current(table, self._pieces(table))
 
     def read_near(self, table: Table, rows: DataFrame) -> DataFrame:
         """The stored rows that could share a key with ``rows``: those of the same months.
@@ -133,12 +135,14 @@ class Store:
             return rows.limit(0)
         if table.month is None:
             return self.read(table)
-        months = [row[0] for row in rows.select(table.month).distinct().collect()]
-        month = F.col(table.month)
-        return self.read(table).where(month.isin(months) | month.isNull())
+        months = rows.select(F.col(table.month).cast("string")).distinct().collect()
+        wanted = {f"{table.month}={month or _NO_MONTH}" for (month,) in months}
+        return self._current(table, [p for p in self._pieces(table) if p.partition in wanted])
 
     def unseen(self, table: Table, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose key is not stored yet."""
+        if table not in self:
+            return rows
         return join_on(rows, self.read_near(table, rows), table.key, "left_anti")
 
     def commit(self, *changes: Change, batch: tuple[str, int] | None = None) -> None:
@@ -146,67 +150,97 @@ class Store:
 
         ``batch`` records the stream and micro-batch that they come from, in the same step.
         """
-        segment = f"{self.version + 1:08d}-{uuid.uuid4().hex[:8]}"
-        written = side_by_side(self.spark, lambda c: (c.table.name, self._apply(c, segment)), changes)
+        name = f"{self.version + 1:08d}-{uuid.uuid4().hex[:8]}"
+        states = side_by_side(self.spark, lambda change: self._apply(change, name), changes)
         manifest = {
             "version": self.version,
-            "tables": self._manifest["tables"] | dict(written),
+            "tables": self._manifest["tables"] | dict(states),
             "batches": self._manifest["batches"] | dict([batch] if batch else []),
         }
         if manifest != self._manifest:
-            self._publish(manifest | {"version": self.version + 1}, segment)
+            self._publish(manifest | {"version": self.version + 1}, name)
         for change in changes:
-            if len(self._segments(change.table)) > MAX_SEGMENTS:
-                self.compact(change.table)
-
-    def compact(self, table: Table) -> None:
-        """Rewrite a table as one segment, so that reading it is a plain scan again."""
-        if len(self._segments(table)) > 1:
-            self.commit(table.replace(self.read(table)))
-
-    def _apply(self, change: Change, name: str) -> dict:
-        """Write one change and return its table's entry for the next manifest."""
+            self.compact(change.table, MAX_PIECES)
+
+    def compact(self, table: Table, tolerated: int = 1) -> None:
+        """Rewrite the months that lie in more than ``tolerated`` folders into one folder each."""
+        pieces = self._pieces(table)
+        spread = Counter(piece.partition for piece in pieces)
+        if crowded := [piece for piece in pieces if spread[piece.partition] > tolerated]:
+            rows = self._current(table, crowded)
+            self.commit(Change(table, rows, retires=lambda piece: piece in crowded))
+
+    def _apply(self, change: Change, commit: str) -> tuple[str, dict]:
+        """Write one change, and return its table's name and entry for the next manifest."""
         table = change.table
-        segments = [] if change.mode == "replace" else self._segments(table)
-        segment = {"name": name, "mode": change.mode, "cleared": False}
-        segment["rows"] = self._write(table, "rows", name, change.rows)
-        if change.clear is not None and segments:
-            keys = change.clear.select(table.address)
-            segment["cleared"] = self._write(table, "cleared", name, keys)
-        return {
+        pieces = [piece for piece in self._pieces(table) if not change.retires(piece)]
+        occupied = {piece.partition for piece in pieces} if change.supersedes else set()
+        if change.clear is not None and occupied:
+            segment = f"{commit}-cleared"
+            partitions = self._write(table, segment, change.clear.select(table.address))
+            pieces += [_Piece(segment, p, True) for p in partitions if p in occupied]
+        segment = f"{commit}-rows"
+        partitions = self._write(table, segment, change.rows)
+        pieces += [_Piece(segment, p, p in occupied) for p in partitions]
+        return table.name, {
             "key": list(table.key),
             "month": table.month,
             "format": table.format,
             "schema": change.rows.schema.toNullable().jsonValue(),
-            "segments": [*segments, segment] if segment["rows"] or segment["cleared"] else segments,
+            "pieces": [list(piece) for piece in pieces],
         }
 
-    def _write(self, table: Table, part: str, segment: str, rows: DataFrame) -> bool:
-        """Write a new folder and tell whether any row went into it."""
-        folder = self._folder(table, part, segment)
-        rows.write.save(folder, table.format, partitionBy=table.month)
-        return not self.spark.read.load(folder, table.format, rows.schema).isEmpty()
-
-    def _publish(self, manifest: dict, segment: str) -> None:
-        pending = self._commits / f"{segment}.pending"
+    def _write(self, table: Table, segment: str, rows: DataFrame) -> list[str]:
+        """Write a new segment and return the partitions that got any rows."""
+        folder = f"{self.root}/{table.name}/segment={segment}"
+        if table.month is None:
+            rows.write.save(folder, table.format)
+            return [] if self.spark.read.load(folder, table.format, rows.schema).isEmpty() else [""]
+        # Files of a good size: neither one per task and month, nor a single one for a huge month.
+        by_month = rows.hint("rebalance", table.month)
+        by_month.write.save(folder, table.format, partitionBy=table.month)
+        return sorted(name for name in Location(self.spark, folder).names() if "=" in name)
+
+    def _publish(self, manifest: dict, commit: str) -> None:
+        pending = self._commits / f"{commit}.pending"
         pending.create(json.dumps(manifest))
         pending.rename(self._commits / f"{manifest['version']:08d}.json")
         self._manifest = manifest
 
-    def _load(self, table: Table, part: str, segments: list[dict]) -> DataFrame:
-        schema = StructType.fromJson(self._state(table.name)["schema"])
-        schema.add(_SEGMENT, StringType())
-        folders = [self._folder(table, part, segment["name"]) for segment in segments]
-        options = {"basePath": f"{self.root}/{table.name}/{part}"} if folders else {}
-        return self.spark.read.load(folders, table.format, schema, **options).select(schema.names)
+    def _current(self, table: Table, pieces: list[_Piece]) -> DataFrame:
+        """The rows of ``pieces`` that no later one supersedes. Segment names sort by age.
+
+        Only a piece that is followed by an upsert in its own month goes through a join.
+        """
+        upserts = [piece for piece in pieces if piece.supersedes]
+        last_upsert = {piece.partition: piece.segment for piece in upserts}
+        settled, contested = [], []
+        for piece in pieces:
+            if piece.has_rows:
+                outdated = piece.segment < last_upsert.get(piece.partition, "")
+                (contested if outdated else settled).append(piece)
+        rows = self._load(table, settled)
+        if contested:
+            newest = per_key(self._load(table, upserts), table.key, _newest=F.max("segment"))
+            compared = join_on(self._load(table, contested), newest, table.key, "left")
+            rows = rows.union(compared.where("(_newest > segment) IS NOT TRUE").drop("_newest"))
+        return rows.drop("segment")
+
+    def _load(self, table: Table, pieces: list[_Piece]) -> DataFrame:
+        schema = StructType.fromJson(self._state(table.name)["schema"]).add("segment", StringType())
+        folders = [self._folder(table, piece) for piece in pieces]
+        options = {"basePath": f"{self.root}/{table.name}"} if folders else {}
+        rows = self.spark.read.load(folders, table.format, schema, **options)
+        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
     def _state(self, name: str) -> dict:
         if name not in self._manifest["tables"]:
             raise LookupError(f"{self.root} holds no table {name}")
         return self._manifest["tables"][name]
 
-    def _segments(self, table: Table) -> list[dict]:
-        return self._state(table.name)["segments"] if table in self else []
+    def _pieces(self, table: Table) -> list[_Piece]:
+        listed = self._state(table.name)["pieces"] if table in self else []
+        return [_Piece(*piece) for piece in listed]
 
-    def _folder(self, table: Table, part: str, segment: str) -> str:
-        return f"{self.root}/{table.name}/{part}/{_SEGMENT}={segment}"
+    def _folder(self, table: Table, piece: _Piece) -> str:
+        return f"{self.root}/{table.name}/segment={piece.segment}/{piece.partition}"

@@ -76,4 +76,4 @@ class Tables:
         saves = self["schedule_files"]
         cores = self.spark.sparkContext.defaultParallelism
         size = Location(self.spark, self.path("schedule_files")).size()
-        return saves.repartition(cores, "save_id") if size < cores * _SMALLEST_SPLIT_BYTES else saves
+        return saves.repartition(cores) if size < cores * _SMALLEST_SPLIT_BYTES else saves

@@ -15,7 +15,7 @@ ALERTS = Table("dropout_alerts")
 ESCALATIONS = Table("escalations", PERSON_DAY)
 CONFLICTS = Table("commitment_conflicts", ["entry_id"])
 
-ESCALATE_AFTER_HOURS = 24
+ESCALATE_AFTER = "INTERVAL 24 HOURS"
 
 
 def _notices(feed: Feed) -> DataFrame:
@@ -46,7 +46,7 @@ def follow_escalations(feed: Feed, store: Store) -> StreamingQuery:
     A case is listed from its first notice on, and withdrawn as soon as a notice, however late it
     arrives, shows that it was resolved in time. ``opened_at`` tells when its day runs out.
     """
-    in_time = f"resolved_at <= opened_at + INTERVAL {ESCALATE_AFTER_HOURS} HOURS"
+    in_time = f"resolved_at <= opened_at + {ESCALATE_AFTER}"
 
     def changes(cases: DataFrame) -> list[Change]:
         overdue = cases.where(f"({in_time}) IS NOT TRUE")
@@ -90,7 +90,8 @@ def follow_commitment_conflicts(feed: Feed, store: Store) -> StreamingQuery:
 
     shifts = dated(feed.stream("shift_entries")).select(*shift, "entered_at")
     postings = blocking(feed.stream("commitments")).select(*PERSON_DAY, "posted_at").distinct()
-    return feed.start("commitment_conflicts", shifts.join(postings, list(PERSON_DAY)), store, changes)
+    clashes = shifts.join(postings, list(PERSON_DAY))
+    return feed.start("commitment_conflicts", clashes, store, changes)
 
 
 def stream_commitment_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

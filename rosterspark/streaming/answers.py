@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rosterspark.jobs.rosters import with_month
 from rosterspark.model import PERSON_DAY, ROLES, TEAM_DAY
 from rosterspark.operators.keyed import join_on, per_key
-from rosterspark.operators.rules import ranked_answers
+from rosterspark.operators.rules import ranked_answers, with_month
 from rosterspark.session import checkpoint
 from rosterspark.sources.store import Change, Store, Table
 from rosterspark.streaming.counters import add_counts
@@ -19,7 +18,7 @@ HEADCOUNTS = Table("headcounts", TEAM_DAY)
 PROGRESS = Table("answer_progress", ("team_id", "answer_day"))
 LATE_ANSWERS = Table("late_answers")
 
-LATE_AFTER_HOURS = 48
+LATE_AFTER = "INTERVAL 48 HOURS"
 
 # Each headcount and the value of ``available`` that it counts.
 _HEADCOUNTS = {"n_yes": "TRUE", "n_no": "FALSE", "n_blank": "NULL"}
@@ -36,7 +35,8 @@ def follow_headcounts(feed: Feed, store: Store) -> StreamingQuery:
         key = STANDING_ANSWERS.address
         arrived = per_key(answers, key, answer=F.max("answer"))
         stored = store.read_near(STANDING_ANSWERS, arrived).withColumnRenamed("answer", "old")
-        moved = checkpoint(join_on(arrived, stored, key, "left").where("old IS NULL OR answer > old"))
+        compared = join_on(arrived, stored, key, "left")
+        moved = checkpoint(compared.where("old IS NULL OR answer > old"))
         shifts = {
             name: F.count_if(F.expr(f"answer.available IS {value}"))
             - F.count_if(F.expr(f"old IS NOT NULL AND old.available IS {value}"))
@@ -79,7 +79,7 @@ def follow_answer_progress(feed: Feed, store: Store) -> StreamingQuery:
         feed.stream("survey_answers")
         .dropDuplicates(["answer_id"])
         .withColumn("answer_day", F.col("answered_at").cast("date"))
-        .withColumn("late", F.expr(f"received_at > answered_at + INTERVAL {LATE_AFTER_HOURS} HOURS"))
+        .withColumn("late", F.expr(f"received_at > answered_at + {LATE_AFTER}"))
     )
     return feed.start("answer_progress", answers, store, changes)
 

@@ -7,25 +7,37 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from rosterspark.session import cached, scratch_folder, with_settings
+from rosterspark.session import checkpoint, scratch_folder, with_settings
+from rosterspark.sources.location import Location
 from rosterspark.sources.store import Change, Store
 from rosterspark.sources.tables import SCHEMAS, Tables
 
-Follower = Callable[["Feed", Store], StreamingQuery]
+_CLASSES = "org.apache.spark.sql.execution.streaming"
 
+# State lives on the executors' disks, and a batch uploads only what it changed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": f"{_CLASSES}.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
 
-def _default_settings(spark: SparkSession) -> dict[str, str]:
-    """What a stream starts with, except where the session has a setting of its own."""
-    state = "spark.sql.streaming.stateStore"
-    defaults = {
-        f"{state}.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        f"{state}.rocksdb.changelogCheckpointing.enabled": "true",
-        f"{state}.rocksdb.trackTotalNumberOfRows": "false",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-    }
-    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+# On a local disk Hadoop already checksums files, and Spark's default way of renaming them starts
+# several processes per file.
+_LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_CLASSES}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
+
+def _stream_settings(store: Store) -> dict[str, str]:
+    """Unless the session says otherwise, state gets one partition per core."""
+    spark, partitions = store.spark, "spark.sql.shuffle.partitions"
+    count = spark.conf.get(partitions, None) or str(spark.sparkContext.defaultParallelism)
+    local = _LOCAL_DISK_SETTINGS if Location(spark, store.root).uri.startswith("file:") else {}
+    return {**_STATE_SETTINGS, **local, partitions: count}
 
 
 @dataclass(frozen=True)
@@ -62,14 +74,16 @@ class Feed:
         """
 
         def commit(batch: DataFrame, batch_id: int) -> None:
-            with cached(batch) as rows:
-                rows.count()
-                if not store.has_batch(name, batch_id):
-                    store.commit(*changes(rows), batch=(name, batch_id))
+            rows = checkpoint(batch)
+            if store.has_batch(name, batch_id):
+                return
+            # Spark turns adaptive execution off for a stateful stream, but that part is done.
+            with with_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+                store.commit(*changes(rows), batch=(name, batch_id))
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(commit).outputMode(output_mode).trigger(**trigger)
-        with with_settings(store.spark, _default_settings(store.spark)):
+        with with_settings(store.spark, _stream_settings(store)):
             return writer.start(checkpointLocation=f"{store.root}/_checkpoints/{name}")
 
 
@@ -91,7 +105,9 @@ class Replay(Feed):
         return self._watch(name, folder, math.ceil(n_files / self.n_batches))
 
 
-def replay(spark: SparkSession, data_dir: str, follow: Follower) -> Store:
+def replay(
+    spark: SparkSession, data_dir: str, follow: Callable[[Feed, Store], StreamingQuery]
+) -> Store:
     """Run a streaming job over finished tables, and return the scratch store that it filled."""
     store = Store(spark)
     follow(Replay(Tables(spark, data_dir)), store).awaitTermination()

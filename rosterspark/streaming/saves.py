@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rosterspark.jobs.ingest import parse_for_loading
+from rosterspark.jobs.intake import parse_for_loading
 from rosterspark.jobs.publishing import REPORTS, report_changes
 from rosterspark.model import SAVE_ORDER, TEAM_MONTH
 from rosterspark.operators.intervals import EDITED_FILE, editing_sessions, save_bursts
@@ -29,13 +29,17 @@ def follow_reports(feed: Feed, store: Store) -> StreamingQuery:
     return feed.start("reports", parse_for_loading(saves), store, changes)
 
 
-def stream_publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep every report current as saves arrive; no broken or outdated file replaces a page."""
-    store = replay(spark, data_dir, follow_reports)
+def report_summaries(store: Store) -> DataFrame:
+    """Each stored report's save, title and shifts, and how many valid saves its month has had."""
     reports = store.read(REPORTS).select(*TEAM_MONTH, "save_id", "title", "n_shifts")
     return join_on(reports, store.read(SAVE_COUNTS), TEAM_MONTH)
 
 
+def stream_publish_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep every report current as saves arrive; no broken or outdated file replaces a page."""
+    return report_summaries(replay(spark, data_dir, follow_reports))
+
+
 def follow_editing_sessions(feed: Feed, store: Store) -> StreamingQuery:
     """Merge each batch's saves into the stored sessions of the files that they touch.
 

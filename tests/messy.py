@@ -16,7 +16,8 @@ ROLES = [*ROLE_KEYS, *ROLE_KEYS, "obs", "OBS", "standby", ""]
 DEPARTMENTS = ["children", "children", "music", "Children", "", None]
 DAY_TYPES = ["domingo", "domingo", "jueves", "jueves", "Domingo", "sabado", None]
 TEXTS = ["10:00 hs", "50% {title} \\", "a|b\nc", "&amp; <i>", "año 😀", "", None]
-PERIODS = [date(2025, 12, 1), date(2026, 1, 1), date(2026, 3, 1), date(2026, 3, 9), date(2026, 4, 1)]
+EMAILS = ["a{}@x.test", " A{}@X.test", "Ñ{}@x.test", "ñ{}@x.test"]
+PERIODS = [date(2025, 12, 1), *(date(2026, *day) for day in [(1, 1), (3, 1), (3, 9), (4, 1)])]
 DATES = [
     *(date(2025, 12, day) for day in (25, 28)),
     date(2026, 1, 1),
@@ -87,11 +88,11 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         }
         return {name: mostly(section, odds=holes) for name, section in sections.items()}
 
-    bodies = [json.dumps(document(holes=0.005), ensure_ascii=pick([True, False])) for _ in range(24)]
+    bodies = [json.dumps(document(0.005), ensure_ascii=pick([True, False])) for _ in range(24)]
 
     def body() -> str:
         text = pick(bodies[: pick([3, len(bodies)])])
-        damaged = ["", text[:-1], f"{text} x", f"﻿{text}", f"[{text}]", text[:-1] + ",}"]
+        damaged = ["", text[:-1], f"{text} x", f"\ufeff{text}", f"[{text}]", text[:-1] + ",}"]
         return mostly(text, pick(damaged))
 
     def note() -> dict | None:
@@ -166,9 +167,8 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
             30,
             "member_id",
             person=[*NAMES, "Anna", "Edu", "Bet", "z"],
-            full_name=["Cora P", "DANI ", "Dany", "́", "", None],
-            email=lambda: mostly(pick(["a{}@x.test", " A{}@X.test", "Ñ{}@x.test", "ñ{}@x.test"]), "no")
-            .format(rng.randint(0, 15)),
+            full_name=["Cora P", "DANI ", "Dany", "\u0301", "", None],
+            email=lambda: mostly(pick(EMAILS), "no").format(rng.randint(0, 15)),
             phone=lambda: pick([f"+999 000-{rng.randint(10, 25)}", "999 0001", "0", "", None]),
             joined_on=DATES,
             left_on=[*DATES, None, None, None],

@@ -1,6 +1,8 @@
 """Building small tables and comparing results."""
 
+import json
 from collections import Counter
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
@@ -10,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from rosterspark.sources.store import Store
 from rosterspark.sources.tables import SCHEMAS
 from rosterspark.statements import statement
 
@@ -65,3 +68,48 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def stored_contents(store: Store) -> dict[str, list[str]]:
+    """Everything in a store, as seen by a new reader, in a form that can be compared."""
+    reader = Store(store.spark, store.root)
+    return {
+        name: sorted(map(str, reader.read(reader.table(name)).toArrow().to_pylist()))
+        for name in reader.table_names
+    }
+
+
+def document(**changes) -> dict:
+    """A small valid document with made-up names. ``changes`` replace sections or header fields."""
+    meta = {
+        "mes": "Mayo",
+        "anio": 2026,
+        "horario_domingo": "11:00",
+        "horario_jueves": "19:30",
+        "verso": "Ánimo",
+        "ubicacion": "Salón",
+        "stats": {"cultos": 1, "servidores": 2, "roles": 5, "turnos": 2},
+    }
+    crew = {"obs": "Ana", "cam1": "Beto"}
+    sections = {
+        "meta": meta | {key: value for key, value in changes.items() if key in meta},
+        "dias": [{"tipo": "domingo", "fecha": "03", "asignados": crew, "disponibles": ["Cora"]}],
+        "notas": [{"label": "Llaves", "texto": "En el armario"}],
+        "turnos_por_persona": [{"nombre": "Ana", "turnos": 1, "estilo": "high"}],
+    }
+    return sections | {key: value for key, value in changes.items() if key not in meta}
+
+
+def save(save_id: int, body: dict | str, **columns) -> dict:
+    """A row of ``schedule_files``, saved ``save_id`` minutes into a day."""
+    moment = datetime(2026, 4, 20) + timedelta(minutes=save_id)
+    return {
+        "save_id": save_id,
+        "team_id": "team",
+        "source_file": "month.json",
+        "saved_at": moment,
+        "received_at": moment,
+        "message": f"save {save_id}",
+        "body": body if isinstance(body, str) else json.dumps(body),
+        **columns,
+    }
