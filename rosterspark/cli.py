@@ -3,13 +3,15 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
+from pyspark.sql import DataFrame
+
 from rosterspark.catalog import QUERIES, STREAMS
-from rosterspark.jobs import intake, monthly, publishing
+from rosterspark.jobs import ingest, intake, monthly, publishing
 from rosterspark.operators.rendering import HTML
 from rosterspark.session import build_session
 from rosterspark.sources.folders import read_schedule_folder
@@ -42,8 +44,23 @@ def run(args: argparse.Namespace) -> None:
     result.show()
 
 
+def _fail_on_broken_files(saves: DataFrame, store: Store) -> None:
+    broken = store.read(intake.REJECTED_SAVES).join(saves, "save_id", "left_semi")
+    if n_broken := broken.count():
+        broken.select("source_file", "error_code").show(truncate=False)
+        raise ValueError(f"{n_broken} broken file(s) withheld")
+
+
+def load(args: argparse.Namespace) -> None:
+    """Load JSON documents into a typed table. Fails, after loading the rest, if one is broken."""
+    spark = build_session()
+    saves, store = read_schedule_folder(spark, args.input, args.team), Store(spark, args.output)
+    ingest.load_saves(saves, store)
+    _fail_on_broken_files(saves, store)
+
+
 def publish(args: argparse.Namespace) -> None:
-    """Publish a folder of JSON documents. Fails, after publishing the rest, if one is broken."""
+    """Publish JSON documents as reports. Fails, after publishing the rest, if one is broken."""
     spark, layout = build_session(), HTML
     if args.template:
         layout = replace(HTML, page=Path(args.template).read_text(encoding="utf-8"))
@@ -52,10 +69,7 @@ def publish(args: argparse.Namespace) -> None:
     if args.site:
         publishing.export_site(store, args.site)
     publishing.manifest(store).select("team_id", "title", "n_chars_text").show(truncate=False)
-    broken = store.read(intake.REJECTED_SAVES).join(saves, "save_id", "left_semi")
-    if n_broken := broken.count():
-        broken.select("source_file", "error_code").show(truncate=False)
-        raise ValueError(f"{n_broken} broken file(s) withheld")
+    _fail_on_broken_files(saves, store)
 
 
 def follow(args: argparse.Namespace) -> None:
@@ -76,7 +90,7 @@ def export(args: argparse.Namespace) -> None:
 
 
 def compact(args: argparse.Namespace) -> None:
-    """Rewrite each table of a store as one folder, which makes it faster to read."""
+    """Merge each table's updates, and print the folders that any Parquet reader can then use."""
     store = Store(build_session(), args.store)
     for table in map(store.table, store.table_names):
         store.compact(table)
@@ -88,23 +102,31 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--verbose", action="store_true", help="show the traceback of a failure")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, action) -> argparse.ArgumentParser:
+    def command(name: str, action: Callable) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         added.set_defaults(action=action)
         return added
 
+    def document_command(name: str, action: Callable) -> argparse.ArgumentParser:
+        added = command(name, action)
+        added.add_argument("--input", required=True, help="a JSON document or a folder of them")
+        added.add_argument("--output", required=True, help="store to write to")
+        added.add_argument("--team", help="team of all files; default: their team_id= directory")
+        return added
+
     command("list", list_names)
 
     options = command("run", run)
     options.add_argument("name", choices=QUERIES, metavar="NAME")
     options.add_argument("--input", required=True, help="folder of input tables")
     options.add_argument("--output", help="store to write to; without it nothing is kept")
-    options.add_argument("--cutoff", type=date.fromisoformat, help="first date to predict")
+    options.add_argument(
+        "--cutoff", type=date.fromisoformat, help="first date to predict, or of a job's second run"
+    )
 
-    options = command("publish", publish)
-    options.add_argument("--input", required=True, help="a JSON document or a folder of them")
-    options.add_argument("--output", required=True, help="store to write to")
-    options.add_argument("--team", help="team of all files; default: their team_id= directory")
+    document_command("load", load)
+
+    options = document_command("publish", publish)
     options.add_argument("--template", help="local file with a page template")
     options.add_argument("--site", help="new folder to write the pages to as HTML files")
 

@@ -59,7 +59,7 @@ def shift_holders(roles: Sequence[Role]) -> Column:
 
 def counted_totals(holders: Column, roles: Sequence[Role]) -> dict[str, Column]:
     """The four headline totals, from the services and their ``shift_holders``."""
-    services = count_of("dias")
+    services = count_of("dias.asignados")
     totals = {
         "n_services": services,
         "n_people": F.array_size(F.array_distinct(holders)),

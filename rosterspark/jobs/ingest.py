@@ -29,7 +29,10 @@ PERIODS, SERVICES, SLOTS, STANDBY, NOTES, LOADS = (
 
 
 def load_saves(saves: DataFrame, store: Store) -> None:
-    """Add each new save to ``schedules`` if it is valid, and to ``rejected_saves`` if not."""
+    """Add each new save to ``schedules`` if it is valid, and to ``rejected_saves`` if not.
+
+    Here, as in every job, ``saves`` is the ``schedule_files`` table or a ``read_schedule_folder``.
+    """
     parsed = checkpoint(parse_for_loading(saves))
     new = store.unseen(SCHEDULES, valid_saves(parsed).drop("body", "error_code"))
     typed = with_sections(new.dropDuplicates(["save_id"]))

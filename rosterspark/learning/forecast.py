@@ -18,7 +18,8 @@ def _weekday_priors(habits: DataFrame) -> tuple[Column, Column]:
     """The imaginary yeses and answers that everybody starts with on the row's weekday.
 
     They are the parameters of a beta-binomial model, fitted by moments: the more often two answers
-    of one person agree, the less the crowd's rate counts against their own.
+    of one person agree, the less the crowd's rate counts against their own. Spark sums the
+    moments, so only one row per weekday is collected.
     """
     moments = habits.groupBy("weekday").agg(
         F.expr("(sum(n_yes) + 0.5) / (sum(n) + 1)").cast("double"),

@@ -15,8 +15,10 @@ from rosterspark.functions.lists import record
 from rosterspark.model import HEADER_TEXTS, ROLES, TOTALS, VACANT, Role
 
 
-def _services(documents: DataFrame) -> DataFrame:
-    return documents.selectExpr("*", "posexplode(dias) AS (service_pos, service)")
+def _services(documents: DataFrame, *fields: str) -> DataFrame:
+    """One row per service, as a struct of only ``fields``, so that the scan reads no others."""
+    services = F.arrays_zip(*(F.col(f"dias.{field}").alias(field) for field in fields))
+    return documents.select("*", F.posexplode(services).alias("service_pos", "service"))
 
 
 def period_headers(documents: DataFrame) -> DataFrame:
@@ -33,7 +35,7 @@ def service_days(documents: DataFrame) -> DataFrame:
     """One row per service. The typed day type, not the real weekday, picks label and time."""
     service = F.col("service")
     sunday = doc.is_sunday(service)
-    return _services(documents).select(
+    return _services(documents, "tipo", "fecha").select(
         *doc.identifiers(documents),
         "service_pos",
         day_in_month("period", service["fecha"]).alias("service_date"),
@@ -57,7 +59,7 @@ def role_slots(documents: DataFrame, roles: Sequence[Role] = ROLES) -> DataFrame
         for position, role in enumerate(roles)
     )
     return (
-        _services(documents)
+        _services(documents, "asignados")
         .select(*doc.identifiers(documents), "service_pos", "service", F.inline(F.array(*listed)))
         .withColumn("person", doc.holder(F.col("service"), F.col("role")))
         .withColumn("display_name", F.coalesce("person", F.lit(VACANT)))
@@ -68,7 +70,7 @@ def role_slots(documents: DataFrame, roles: Sequence[Role] = ROLES) -> DataFrame
 def shifts(documents: DataFrame, roles: Sequence[Role] = ROLES) -> DataFrame:
     """One row per filled slot, with its service's date, or null if the typed day is no good."""
     return (
-        _services(documents)
+        _services(documents, "fecha", "asignados")
         .withColumn("service_date", day_in_month("period", F.col("service.fecha")))
         .withColumn("role", F.explode(F.lit(doc.role_keys(roles))))
         .withColumn("person", doc.holder(F.col("service"), F.col("role")))
@@ -79,10 +81,11 @@ def shifts(documents: DataFrame, roles: Sequence[Role] = ROLES) -> DataFrame:
 
 def standby_lists(documents: DataFrame) -> DataFrame:
     """One row per element of each service's standby list, repeats and blanks included."""
-    carried = doc.identifiers(documents)
-    return documents.selectExpr(
-        *carried, "posexplode(dias.disponibles) AS (service_pos, standby)"
-    ).selectExpr(*carried, "service_pos", "posexplode(standby) AS (standby_pos, person)")
+    return _services(documents, "disponibles").select(
+        *doc.identifiers(documents),
+        "service_pos",
+        F.posexplode("service.disponibles").alias("standby_pos", "person"),
+    )
 
 
 def period_notes(documents: DataFrame) -> DataFrame:

@@ -34,8 +34,9 @@ def release_outcomes(saves: DataFrame) -> DataFrame:
     A save with a message either becomes the last release or equals it. So it is enough to compare
     each with the one before it, and no save has to wait for the outcome of another.
     """
+    facts = checkpoint(saves.select(*GATE_FACTS).distinct())
     compared = ordered.with_measures(
-        ordered.split_large_groups(saves.select(*GATE_FACTS).distinct(), TEAM_MONTH, SAVE_ORDER),
+        ordered.split_large_groups(facts, TEAM_MONTH, SAVE_ORDER),
         TEAM_MONTH,
         SAVE_ORDER,
         live_digest=ordered.last_before(F.when(is_named("message"), F.col("digest"))),
@@ -70,9 +71,9 @@ def slot_history(parsed: DataFrame, roles: Sequence[Role] = ROLES) -> DataFrame:
     rows. A change opens a run and closes the slot's previous one; a run still open has no end.
     """
     holders = F.transform(slot_names(roles), name_or_null).alias("holders")
-    saves = with_sections(valid_saves(parsed)).select(*SAVE_ORDER, *TEAM_MONTH, holders).distinct()
+    saves = with_sections(valid_saves(parsed)).select(*SAVE_ORDER, *TEAM_MONTH, holders)
     saves = ordered.with_measures(
-        ordered.split_large_groups(saves, TEAM_MONTH, SAVE_ORDER),
+        ordered.split_large_groups(checkpoint(saves.distinct()), TEAM_MONTH, SAVE_ORDER),
         TEAM_MONTH,
         SAVE_ORDER,
         earlier=ordered.last_before(F.col("holders")),

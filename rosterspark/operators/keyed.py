@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 _HASH = "_key_hash"
 
+# The most keys that are ever broadcast, at eight bytes each.
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 def key_hash(keys: Sequence[str]) -> Column:
     return F.expr(f"hash({', '.join(f'`{key}`' for key in keys)})")
@@ -66,6 +69,18 @@ def flagged(rows: DataFrame, others: DataFrame, keys: Sequence[str], name: str)
     return join_on(rows, present, keys, "left").fillna({name: False})
 
 
+def narrowed(large: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Spare a later join with ``batch`` the shuffle of all of ``large``, if the batch is small.
+
+    The batch is counted first. Up to ``MAX_BROADCAST_KEYS`` rows, the hashes of its keys are
+    broadcast to filter the scan of ``large``; beyond that, ``large`` is returned as it is.
+    """
+    if batch.count() > MAX_BROADCAST_KEYS:
+        return large
+    wanted = F.broadcast(batch.select(F.xxhash64(*keys).alias(_HASH)))
+    return large.join(wanted, F.xxhash64(*keys) == F.col(_HASH), "left_semi")
+
+
 def stack(*parts: DataFrame) -> DataFrame:
     """All rows of all parts, with nulls in the columns that a part does not have."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)

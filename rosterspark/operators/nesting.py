@@ -1,4 +1,4 @@
-"""From the flat planning sheet to nested monthly documents."""
+"""From flat tables to nested monthly documents. No list gathered here outgrows one document."""
 
 from collections.abc import Sequence
 
@@ -9,8 +9,8 @@ from rosterspark.functions.dates import day_text, day_type_for, month_name, mont
 from rosterspark.functions.documents import role_keys
 from rosterspark.functions.lists import elements, record
 from rosterspark.functions.text import is_named, or_empty
-from rosterspark.model import DOCUMENT, HEADER_TEXTS, ROLES, TEAM_MONTH, Role
-from rosterspark.operators.keyed import latest
+from rosterspark.model import DOCUMENT, HEADER_TEXTS, ROLES, TEAM_MONTH, TOTALS, Role
+from rosterspark.operators.keyed import join_on, latest, per_key, stack
 from rosterspark.operators.totals import recount
 
 
@@ -95,3 +95,50 @@ def next_month_documents(drafts: DataFrame, roles: Sequence[Role] = ROLES) -> Da
         F.array().cast(DOCUMENT["notas"].dataType).alias("notas"),
     )
     return recount(documents, roles)
+
+
+def _in_order(position: str, element: Column) -> Column:
+    """The aggregate that lists ``element`` by ``position``, over the rows that have one."""
+    listed = F.when(F.isnotnull(position), record(position=F.col(position), element=element))
+    ordered = F.array_sort(F.collect_list(listed), lambda a, b: a["position"] - b["position"])
+    return ordered["element"]
+
+
+def nest_flat_tables(
+    periods: DataFrame,
+    services: DataFrame,
+    slots: DataFrame,
+    standby: DataFrame,
+    notes: DataFrame,
+    loads: DataFrame,
+    key: Sequence[str] = TEAM_MONTH,
+) -> DataFrame:
+    """Undo ``flatten``: one document per row of ``periods``, whose identity is ``key``.
+
+    Typed totals and loads are kept as they are, and vacant roles are left out.
+    """
+    slot = F.when(F.expr("role IS NOT NULL AND person IS NOT NULL"), F.struct("role", "person"))
+    days = per_key(
+        stack(services, slots, standby),
+        [*key, "service_pos"],
+        service=record(
+            tipo=F.max("day_type"),
+            fecha=F.max("day_text"),
+            asignados=F.map_from_entries(F.array_compact(_in_order("role_pos", slot))),
+            disponibles=_in_order("standby_pos", F.col("person")),
+        ),
+    )
+    load = record(nombre=F.col("person"), turnos=F.col("shifts"), estilo=F.col("tier"))
+    lists = per_key(
+        stack(days, notes, loads),
+        key,
+        dias=_in_order("service_pos", F.col("service")),
+        notas=_in_order("note_pos", record(label=F.col("label"), texto=F.col("text"))),
+        turnos_por_persona=_in_order("load_pos", load),
+    )
+    stats = record(**{field: F.col(name) for name, field in TOTALS.items()})
+    return join_on(periods, lists, key, "left").select(
+        *key,
+        _meta().withField("stats", stats).alias("meta"),
+        *(elements(section).alias(section) for section in lists.drop(*key).columns),
+    )

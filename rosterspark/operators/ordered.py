@@ -6,7 +6,7 @@ block, carries the results across the cuts. The outcome is that of the plain win
 cuts fall, and when no group is large the plan is the plain window.
 """
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from rosterspark.operators.keyed import key_hash
-from rosterspark.session import checkpoint
 
 # The block that a row lies in; null where its group is left whole.
 BLOCK = "_block"
@@ -25,27 +24,34 @@ BLOCK_ROWS = 20_000
 MAX_CUTS = 10_000
 
 
+def _choose_cuts(places: DataFrame) -> dict[int, list[str]]:
+    """Places to cut at, as JSON, by hash of the group. At most ``MAX_CUTS`` are collected.
+
+    One place in ``BLOCK_ROWS`` is drawn, and a group counts as large if it is drawn repeatedly.
+    """
+    drawn = places.where(F.pmod(F.hash("place"), F.lit(BLOCK_ROWS)) == 0).distinct()
+    sample = drawn.orderBy(F.xxhash64("place")).limit(MAX_CUTS)
+    cuts = defaultdict(list)
+    for group_hash, place in sample.select("place._group", F.to_json("place")).collect():
+        cuts[group_hash].append(place)
+    return {group_hash: found for group_hash, found in cuts.items() if len(found) > 1}
+
+
 def split_large_groups(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Checkpoint ``rows`` and add ``BLOCK``, which never decreases along a group's ``order``."""
-    rows = checkpoint(rows)
+    """Add ``BLOCK``, which never decreases along a group's ``order``. All rows are kept.
+
+    This reads ``rows`` once to choose the cuts, so checkpoint them first if they are costly.
+    """
     group_hash = key_hash(group)
     place = F.struct(group_hash.alias("_group"), *order)
-    draw = key_hash([*group, *order])
-    places = rows.where(F.pmod(draw, F.lit(BLOCK_ROWS)) == 0).select(place.alias("place"))
-    sample = (
-        places.distinct()
-        .orderBy(F.xxhash64("place"))
-        .limit(MAX_CUTS)
-        .select("place._group", F.to_json("place"))
-        .collect()
-    )
-    large = {key for key, hits in Counter(key for key, _ in sample).items() if hits > 1}
+    places = rows.select(place.alias("place"))
+    large = _choose_cuts(places)
     if not large:
         return rows.withColumn(BLOCK, F.lit(None).cast("int"))
-    cuts = [cut for key, cut in sample if key in large]
+    cuts = [cut for found in large.values() for cut in found]
     literal = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(places.schema["place"].dataType))
     block = _bisect(F.sort_array(literal), len(cuts), place)
-    return rows.withColumn(BLOCK, F.when(group_hash.isin(large), block))
+    return rows.withColumn(BLOCK, F.when(group_hash.isin(list(large)), block))
 
 
 def _bisect(ascending: Column, length: int, value: Column) -> Column:

@@ -11,8 +11,8 @@ from rosterspark.functions.documents import role_keys
 from rosterspark.functions.lists import first_that_applies, record
 from rosterspark.model import BLOCKING_DEPARTMENTS, PERSON, ROLES, TEAM_DAY, Role
 from rosterspark.operators import ordered, rules, seating
-from rosterspark.operators.keyed import having, join_on, lacking, per_key, stack
-from rosterspark.session import checkpoint
+from rosterspark.operators.keyed import having, join_on, per_key, stack
+from rosterspark.session import checkpoint, staged
 
 # Tasks carry the seating code with them, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(seating)
@@ -50,18 +50,30 @@ def _volunteers(
     )
 
 
-def _deal(volunteers: DataFrame) -> DataFrame:
-    """Add each person's ``cell``, drawn by lot among the ``n_cells`` that their month needs."""
+def _large_months(volunteers: DataFrame) -> DataFrame:
+    """The teams and months with too many people for one cell, and their ``n_cells``."""
     sizes = per_key(volunteers, _MONTH, n_cells=F.ceil(F.count("*") / CELL_SIZE))
-    return join_on(volunteers, sizes, _MONTH).withColumn("cell", F.pmod("lot", "n_cells"))
+    return sizes.where("n_cells > 1")
 
 
-def _quotas(services: DataFrame, volunteers: DataFrame, keys: list[str]) -> DataFrame:
-    """Which of a date's seats each cell fills: per role, the ``first`` and how many ``seats``."""
+def _quotas(
+    services: DataFrame, volunteers: DataFrame, large: DataFrame, keys: list[str]
+) -> DataFrame:
+    """Which of a date's seats each cell fills: per role, the ``first`` and how many ``seats``.
+
+    The only cell of an ordinary team fills them all. In a ``large`` one they are shared out by
+    how many people each cell has free for each set of roles.
+    """
+    per_role = pa.list_(pa.int32())
+    quotas_type = pa.list_(pa.struct({"cell": pa.int64(), "first": per_role, "seats": per_role}))
 
-    @F.udf("array<struct<cell: bigint, first: array<int>, seats: array<int>>>", useArrow=True)
-    def shared_out(supply: list, seats: int) -> list[dict]:
-        return seating.share_seats([(c, frozenset(kind), n) for c, kind, n in supply], keys, seats)
+    @F.arrow_udf("array<struct<cell: bigint, first: array<int>, seats: array<int>>>")
+    def shared_out(supplies: pa.Array, n_seats: pa.Array) -> pa.Array:
+        quotas = []
+        for supply, seats in zip(supplies.to_pylist(), n_seats.to_pylist()):
+            kinds = [(row["cell"], frozenset(row["kind"]), row["n"]) for row in supply]
+            quotas.append(seating.share_seats(kinds, keys, seats))
+        return pa.array(quotas, quotas_type)
 
     day = (*_MONTH, "day")
     dates = per_key(services.where("day IS NOT NULL"), day, n_seats=F.count("*").cast("int"))
@@ -74,7 +86,7 @@ def _quotas(services: DataFrame, volunteers: DataFrame, keys: list[str]) -> Data
         supply=F.sort_array(F.collect_list(F.struct("cell", "kind", "n"))),
     )
     divided = join_on(dates, supply, day).select(*day, F.inline(shared_out("supply", "n_seats")))
-    undivided = lacking(dates, offers, _MONTH).selectExpr(
+    undivided = join_on(dates, large, _MONTH, "left_anti").selectExpr(
         *day,
         "0L AS cell",
         f"array_repeat(0, {len(keys)}) AS first",
@@ -152,10 +164,13 @@ def balanced_roster_proposal(
     date's seats are shared among them so that no seat stays empty because of the split.
     """
     keys = role_keys(roles)
-    free = _volunteers(
-        answers, restrictions, commitments, absences, conditional, roles, departments
+    free = checkpoint(
+        _volunteers(answers, restrictions, commitments, absences, conditional, roles, departments)
+    )
+    large = staged(_large_months(free))
+    volunteers = join_on(free, large, _MONTH, "left").withColumn(
+        "cell", F.zeroifnull(F.pmod("lot", "n_cells"))
     )
-    volunteers = _deal(checkpoint(free))
     planned = rules.with_month(services).selectExpr(
         "service_id", *TEAM_DAY, "period", "month", "day(service_date) AS day"
     )
@@ -163,7 +178,7 @@ def balanced_roster_proposal(
     seats = ordered.with_measures(planned, TEAM_DAY, ["service_id"], seat=ordered.position())
     slots = join_on(
         seats.withColumn("role", F.explode(F.lit(keys))),
-        _seated(volunteers, _quotas(planned, volunteers, keys), keys),
+        _seated(volunteers, _quotas(planned, volunteers, large, keys), keys),
         [*_MONTH, "day", "seat", "role"],
         "left",
     )

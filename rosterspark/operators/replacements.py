@@ -94,7 +94,7 @@ def replacement_audit(
     The ``verdict`` is the first of ``no_shift``, ``no_replacement``, ``already_assigned``,
     ``ineligible`` and ``not_on_standby`` that applies to any of their shifts, or else ``ok``.
     """
-    notices = latest_notices(dropouts)
+    notices = checkpoint(latest_notices(dropouts))
     shifts = join_on(notices, entries.select("service_id", *PERSON_DAY, "role"), PERSON_DAY)
     shifts = flagged(
         _with_standby(shifts, services),
@@ -108,12 +108,9 @@ def replacement_audit(
         barred=F.bool_or("barred"),
         unlisted=F.expr("bool_or(array_contains(standby, replacement) IS NOT TRUE)"),
     )
-    cases = flagged(
-        join_on(notices, objections, PERSON_DAY, "left"),
-        _about(dated(entries), "replacement"),
-        [*TEAM_DAY, "replacement"],
-        "busy",
-    )
+    named_day = [*TEAM_DAY, "replacement"]
+    busy = having(_about(entries, "replacement"), notices, named_day)
+    cases = flagged(join_on(notices, objections, PERSON_DAY, "left"), busy, named_day, "busy")
     verdict = first_that_applies(
         no_shift=F.col("barred").isNull(),
         no_replacement=~names_a_replacement(),

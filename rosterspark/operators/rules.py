@@ -175,7 +175,9 @@ def pending_confirmations(
 
 def double_bookings(entries: DataFrame) -> DataFrame:
     """People who hold two or more distinct slots on one day."""
-    by_service = per_key(dated(entries), [*PERSON_DAY, "service_id"], roles=F.collect_set("role"))
+    repeated = per_key(dated(entries), PERSON_DAY, n=F.count("*")).where("n > 1")
+    suspects = join_on(entries, repeated, PERSON_DAY, "left_semi")
+    by_service = per_key(suspects, [*PERSON_DAY, "service_id"], roles=F.collect_set("role"))
     by_day = per_key(
         by_service,
         ("team_id", "service_date", "person"),

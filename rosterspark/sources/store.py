@@ -21,13 +21,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from rosterspark.operators.keyed import join_on, per_key
+from rosterspark.operators.keyed import join_on, narrowed, per_key
 from rosterspark.session import scratch_folder, side_by_side
 from rosterspark.sources.location import Location
 
 # A month's rows are rewritten into one folder once they are spread over more than this many.
 MAX_PIECES = 32
 
+# Up to this size, stored rows are simply joined with a batch, without filtering them first.
+SMALL_BYTES = 64 << 20
+
 # How Spark names the partition of the rows without a month.
 _NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
 
@@ -39,6 +42,7 @@ class _Piece(NamedTuple):
     partition: str
     # Whether its keys take the place of equal keys in earlier pieces.
     supersedes: bool
+    n_bytes: int
 
     @property
     def has_rows(self) -> bool:
@@ -127,17 +131,22 @@ class Store:
         return self._current(table, self._pieces(table))
 
     def read_near(self, table: Table, rows: DataFrame) -> DataFrame:
-        """The stored rows that could share a key with ``rows``: those of the same months.
+        """The stored rows that share a key with ``rows``, and maybe others of the same months.
 
         Before the table's first write this is an empty frame with the columns of ``rows``.
         """
         if table not in self:
             return rows.limit(0)
-        if table.month is None:
-            return self.read(table)
-        months = rows.select(F.col(table.month).cast("string")).distinct().collect()
-        wanted = {f"{table.month}={month or _NO_MONTH}" for (month,) in months}
-        return self._current(table, [p for p in self._pieces(table) if p.partition in wanted])
+        pieces = self._pieces(table)
+        if table.month:
+            # One row per distinct month, however large the batch.
+            months = rows.select(F.col(table.month).cast("string")).distinct().collect()
+            wanted = {f"{table.month}={month or _NO_MONTH}" for (month,) in months}
+            pieces = [piece for piece in pieces if piece.partition in wanted]
+        stored = self._current(table, pieces)
+        if sum(piece.n_bytes for piece in pieces) <= SMALL_BYTES:
+            return stored
+        return narrowed(stored, rows, table.key)
 
     def unseen(self, table: Table, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose key is not stored yet."""
@@ -176,12 +185,10 @@ class Store:
         pieces = [piece for piece in self._pieces(table) if not change.retires(piece)]
         occupied = {piece.partition for piece in pieces} if change.supersedes else set()
         if change.clear is not None and occupied:
-            segment = f"{commit}-cleared"
-            partitions = self._write(table, segment, change.clear.select(table.address))
-            pieces += [_Piece(segment, p, True) for p in partitions if p in occupied]
-        segment = f"{commit}-rows"
-        partitions = self._write(table, segment, change.rows)
-        pieces += [_Piece(segment, p, p in occupied) for p in partitions]
+            keys = change.clear.select(table.address)
+            cleared = self._write(table, f"{commit}-cleared", keys, occupied)
+            pieces += [piece for piece in cleared if piece.supersedes]
+        pieces += self._write(table, f"{commit}-rows", change.rows, occupied)
         return table.name, {
             "key": list(table.key),
             "month": table.month,
@@ -190,16 +197,21 @@ class Store:
             "pieces": [list(piece) for piece in pieces],
         }
 
-    def _write(self, table: Table, segment: str, rows: DataFrame) -> list[str]:
-        """Write a new segment and return the partitions that got any rows."""
-        folder = f"{self.root}/{table.name}/segment={segment}"
-        if table.month is None:
-            rows.write.save(folder, table.format)
-            return [] if self.spark.read.load(folder, table.format, rows.schema).isEmpty() else [""]
-        # Files of a good size: neither one per task and month, nor a single one for a huge month.
-        by_month = rows.hint("rebalance", table.month)
-        by_month.write.save(folder, table.format, partitionBy=table.month)
-        return sorted(name for name in Location(self.spark, folder).names() if "=" in name)
+    def _write(
+        self, table: Table, segment: str, rows: DataFrame, superseded: set[str]
+    ) -> list[_Piece]:
+        """Write a new segment and return those of its pieces that got any rows."""
+        folder = Location(self.spark, f"{self.root}/{table.name}/segment={segment}")
+        if table.month:
+            # Files of a good size: neither one per task and month, nor one for a whole huge month.
+            by_month = rows.hint("rebalance", table.month)
+            by_month.write.save(folder.path, table.format, partitionBy=table.month)
+            partitions = sorted(name for name in folder.names() if "=" in name)
+        else:
+            rows.write.save(folder.path, table.format)
+            written = self.spark.read.load(folder.path, table.format, rows.schema)
+            partitions = [] if written.isEmpty() else [""]
+        return [_Piece(segment, p, p in superseded, (folder / p).size()) for p in partitions]
 
     def _publish(self, manifest: dict, commit: str) -> None:
         pending = self._commits / f"{commit}.pending"

@@ -3,6 +3,7 @@
 Each comes as ``follow_*(feed, store)``, which starts the stream, and as ``stream_*(spark,
 data_dir)``, which replays the input tables through it and returns the final stored table.
 
-None uses a watermark: a row that arrives weeks late must still count. State is therefore kept on
-disk, in RocksDB or in the store.
+None uses a watermark, because a row that arrives weeks late must still count. So state is kept on
+disk: in RocksDB for saves and notices, which are few, and in tables of the store, partitioned by
+month, for answers and shifts.
 """

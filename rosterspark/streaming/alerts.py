@@ -5,14 +5,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterspark.model import PERSON_DAY
-from rosterspark.operators.keyed import per_key
+from rosterspark.operators.keyed import having, join_on, narrowed, per_key, stack
 from rosterspark.operators.replacements import dropout_alerts, names_a_replacement
-from rosterspark.operators.rules import blocking, dated
+from rosterspark.operators.rules import blocking, dated, with_month
+from rosterspark.session import checkpoint
 from rosterspark.sources.store import Change, Store, Table
 from rosterspark.streaming.feed import Feed, replay
 
 ALERTS = Table("dropout_alerts")
 ESCALATIONS = Table("escalations", PERSON_DAY)
+
+SHIFTS = Table("seen_shifts", PERSON_DAY, month="month")
+POSTINGS = Table("earliest_postings", PERSON_DAY, month="month")
 CONFLICTS = Table("commitment_conflicts", ["entry_id"])
 
 ESCALATE_AFTER = "INTERVAL 24 HOURS"
@@ -27,10 +31,10 @@ def follow_dropout_alerts(feed: Feed, store: Store) -> StreamingQuery:
     tables = feed.tables
 
     def changes(notices: DataFrame) -> list[Change]:
-        alerts = dropout_alerts(
-            notices, tables["shift_entries"], tables["draft_services"], tables["restrictions"]
-        )
-        return [ALERTS.append(alerts)]
+        entries = narrowed(tables["shift_entries"], notices, PERSON_DAY)
+        entries = checkpoint(having(entries, notices, PERSON_DAY))
+        services = narrowed(tables["draft_services"], entries, ["service_id"])
+        return [ALERTS.append(dropout_alerts(notices, entries, services, tables["restrictions"]))]
 
     return feed.start("dropout_alerts", _notices(feed), store, changes)
 
@@ -70,28 +74,36 @@ def stream_unresolved_dropouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def follow_commitment_conflicts(feed: Feed, store: Store) -> StreamingQuery:
-    """Keep one row per shift that clashes with a blocking commitment, whichever arrives first."""
-    shift = ("entry_id", *PERSON_DAY, "role")
-
-    def changes(matches: DataFrame) -> list[Change]:
-        found = per_key(matches, [*shift, "entered_at"], posted_at=F.min("posted_at"))
-        stored = store.read_near(CONFLICTS, found).selectExpr("entry_id", "posted_at AS known")
-        conflicts = (
-            found.join(stored, "entry_id", "left")
-            .where("known IS NULL OR posted_at < known")
-            .selectExpr(
-                *shift,
-                "posted_at",
-                "greatest(posted_at, entered_at) AS arose_at",
-                "if(posted_at > entered_at, 'commitment', 'assignment') AS caused_by",
-            )
+    """Keep one row per shift that clashes with a blocking commitment, whichever arrives first.
+
+    Spark's stream-to-stream join would pair each shift with every repeat of a commitment. Here
+    the shifts are stored beside only the earliest posting per person and date, and a batch looks
+    up its own people and dates in both.
+    """
+    shift, key = ("entry_id", *PERSON_DAY, "role"), POSTINGS.address
+
+    def with_stored(table: Table, new: DataFrame, touched: DataFrame) -> DataFrame:
+        stored = having(store.read_near(table, touched), touched, key)
+        return new.union(stored.select(new.columns))
+
+    def changes(rows: DataFrame) -> list[Change]:
+        entered = rows.where("entry_id IS NOT NULL").drop("posted_at")
+        posted = rows.where("entry_id IS NULL")
+        postings = with_stored(POSTINGS, posted.select(*key, "posted_at"), touched=rows)
+        earliest = checkpoint(per_key(postings, key, posted_at=F.min("posted_at")))
+        conflicts = join_on(with_stored(SHIFTS, entered, touched=posted), earliest, key).selectExpr(
+            *shift,
+            "posted_at",
+            "greatest(posted_at, entered_at) AS arose_at",
+            "if(posted_at > entered_at, 'commitment', 'assignment') AS caused_by",
         )
-        return [CONFLICTS.upsert(conflicts)]
+        return [SHIFTS.append(entered), POSTINGS.upsert(earliest), CONFLICTS.upsert(conflicts)]
 
-    shifts = dated(feed.stream("shift_entries")).select(*shift, "entered_at")
-    postings = blocking(feed.stream("commitments")).select(*PERSON_DAY, "posted_at").distinct()
-    clashes = shifts.join(postings, list(PERSON_DAY))
-    return feed.start("commitment_conflicts", clashes, store, changes)
+    both = stack(
+        dated(feed.stream("shift_entries")).select(*shift, "entered_at"),
+        blocking(feed.stream("commitments")).select(*PERSON_DAY, "posted_at"),
+    )
+    return feed.start("commitment_conflicts", with_month(both), store, changes)
 
 
 def stream_commitment_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

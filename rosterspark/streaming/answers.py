@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rosterspark.functions.dates import month_of
 from rosterspark.model import PERSON_DAY, ROLES, TEAM_DAY
 from rosterspark.operators.keyed import join_on, per_key
 from rosterspark.operators.rules import ranked_answers, with_month
@@ -16,6 +17,7 @@ STANDING_ANSWERS = Table("standing_answers", PERSON_DAY, month="month")
 HEADCOUNTS = Table("headcounts", TEAM_DAY)
 
 PROGRESS = Table("answer_progress", ("team_id", "answer_day"))
+SEEN_ANSWERS = Table("seen_answers", ["answer_id"], month="month")
 LATE_ANSWERS = Table("late_answers")
 
 LATE_AFTER = "INTERVAL 48 HOURS"
@@ -37,14 +39,14 @@ def follow_headcounts(feed: Feed, store: Store) -> StreamingQuery:
         stored = store.read_near(STANDING_ANSWERS, arrived).withColumnRenamed("answer", "old")
         compared = join_on(arrived, stored, key, "left")
         moved = checkpoint(compared.where("old IS NULL OR answer > old"))
-        shifts = {
+        deltas = {
             name: F.count_if(F.expr(f"answer.available IS {value}"))
             - F.count_if(F.expr(f"old IS NOT NULL AND old.available IS {value}"))
             for name, value in _HEADCOUNTS.items()
         }
         return [
             STANDING_ANSWERS.upsert(moved.drop("old")),
-            add_counts(store, HEADCOUNTS, moved, **shifts),
+            add_counts(store, HEADCOUNTS, moved, **deltas),
         ]
 
     answers = with_month(ranked_answers(feed.stream("survey_answers")))
@@ -62,25 +64,27 @@ def stream_available_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def follow_answer_progress(feed: Feed, store: Store) -> StreamingQuery:
-    """Count each team's distinct answers by the day they were given, and set late ones aside."""
+    """Count each team's distinct answers by the day they were given, and set late ones aside.
+
+    Answers are too many to keep every id in the stream's state. The ids go to the store instead,
+    by month, and a batch looks for redeliveries only in the months that it is about.
+    """
 
     def changes(answers: DataFrame) -> list[Change]:
+        fresh = checkpoint(store.unseen(SEEN_ANSWERS, answers.distinct()))
+        late = F.expr(f"received_at > answered_at + {LATE_AFTER}")
         counted = add_counts(
             store,
             PROGRESS,
-            answers,
-            n_answers=F.expr("count_if(NOT late)"),
-            n_yes=F.expr("count_if(NOT late AND available)"),
-            n_late=F.count_if("late"),
+            fresh.withColumn("answer_day", F.col("answered_at").cast("date")),
+            n_answers=F.count_if(~late),
+            n_yes=F.count_if(~late & F.col("available")),
+            n_late=F.count_if(late),
         )
-        return [counted, LATE_ANSWERS.append(answers.where("late").drop("late"))]
-
-    answers = (
-        feed.stream("survey_answers")
-        .dropDuplicates(["answer_id"])
-        .withColumn("answer_day", F.col("answered_at").cast("date"))
-        .withColumn("late", F.expr(f"received_at > answered_at + {LATE_AFTER}"))
-    )
+        seen = SEEN_ANSWERS.append(fresh.select(SEEN_ANSWERS.address))
+        return [counted, seen, LATE_ANSWERS.append(fresh.where(late).drop("month"))]
+
+    answers = feed.stream("survey_answers").withColumn("month", month_of("answered_at"))
     return feed.start("answer_progress", answers, store, changes)
 
 

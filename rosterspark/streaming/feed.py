@@ -19,7 +19,6 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": f"{_CLASSES}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 # On a local disk Hadoop already checksums files, and Spark's default way of renaming them starts
@@ -72,6 +71,9 @@ class Feed:
         A batch's number is committed with its changes. If Spark hands the batch over again after
         a stop, it is only run through, to rebuild the stream's state, and not applied twice.
         """
+        progress = Location(store.spark, f"{store.root}/_checkpoints/{name}")
+        if store.has_batch(name, 0) and not progress.exists():
+            raise FileNotFoundError(f"{progress.path} is gone, so the stream cannot resume")
 
         def commit(batch: DataFrame, batch_id: int) -> None:
             rows = checkpoint(batch)
@@ -84,7 +86,7 @@ class Feed:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(commit).outputMode(output_mode).trigger(**trigger)
         with with_settings(store.spark, _stream_settings(store)):
-            return writer.start(checkpointLocation=f"{store.root}/_checkpoints/{name}")
+            return writer.start(checkpointLocation=progress.path)
 
 
 @dataclass(frozen=True)

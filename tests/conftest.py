@@ -14,6 +14,9 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
+        # Hundreds of tiny queries: let them share generated code.
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.artifact.isolation.enabled": "false",
         # Clocks change here at midnight, which shows up any dependence on the session's zone.
         "spark.sql.session.timeZone": "America/Santiago",
     }

@@ -51,8 +51,10 @@ def test_opened_months_can_be_exported_and_published(spark, messy_dir, tmp_path)
     root, files = tmp_path / "store", tmp_path / "files"
     assert cli("run", "open_next_month", "--input", messy_dir, "--output", root) == 0
     assert cli("export", "next_documents", "--input", root, "--output", files) == 0
-    assert cli("publish", "--input", files, "--output", root) == 0
-    assert stored(spark, root, "reports").count() == stored(spark, root, "next_documents").count()
+    n_teams = stored(spark, root, "next_documents").count()
+    for command, table in (("load", "schedules"), ("publish", "reports")):
+        assert cli(command, "--input", files, "--output", root) == 0
+        assert stored(spark, root, table).count() == n_teams
 
 
 def test_follow_and_compact(spark, messy_dir, tmp_path):

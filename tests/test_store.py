@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from rosterspark.operators import keyed
 from rosterspark.sources import store as store_module
 from rosterspark.sources.store import Store, Table
 from tests.support import bag, physical_plan, stored_contents
@@ -79,6 +80,14 @@ def test_only_the_months_in_question_are_read_or_merged(store, items):
     assert bag(near, "value") == {(2,): 1, (3,): 1}
 
 
+def test_a_large_table_is_filtered_by_a_batch_only_if_that_is_small(store, items, monkeypatch):
+    store.commit(ITEMS.upsert(items(("a", MAY, 1), ("b", MAY, 2), ("c", MAY, 3))))
+    monkeypatch.setattr(store_module, "SMALL_BYTES", 0)
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_KEYS", 1)
+    assert bag(store.read_near(ITEMS, items(("a", MAY, 0))), "value") == {(1,): 1}
+    assert store.read_near(ITEMS, items(("a", MAY, 0), ("b", MAY, 0))).count() == 3
+
+
 def test_crowded_months_are_compacted_and_no_file_is_removed(store, items, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_PIECES", 2)
     files = set()

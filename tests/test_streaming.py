@@ -67,3 +67,9 @@ def test_a_replay_takes_several_batches_and_sets_late_answers_aside(spark, messy
     assert spark.conf.getAll == settings
     late = messy["survey_answers"].where("received_at > answered_at + INTERVAL 2 DAYS").distinct()
     assert_same_rows(store.read(answers.LATE_ANSWERS), late.toArrow())
+
+
+def test_a_stream_that_lost_its_checkpoint_refuses_to_start(messy, store):
+    store.commit(alerts.ALERTS.append(messy["dropouts"]), batch=("dropout_alerts", 0))
+    with pytest.raises(FileNotFoundError, match="cannot resume"):
+        alerts.follow_dropout_alerts(Replay(messy), store)
