@@ -1,50 +1,79 @@
-"""Which upcoming shifts are likely to be dropped."""
+"""Which upcoming shifts are likely to be dropped.
+
+A notice drops all of a person's shifts on a date, so the unit of learning is a duty: one person
+on one date.
+"""
 
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterspark.functions.dates import falls_on_sunday, month_of
 from rosterspark.model import PERSON, PERSON_DAY
-from rosterspark.operators.keyed import join_on, per_key, window_by
-from rosterspark.operators.rules import dated, with_day_facts
+from rosterspark.operators.keyed import join_on, window_by
+from rosterspark.operators.rules import day_facts
 from rosterspark.session import checkpoint
 
-# A person's own record outweighs the overall dropout rate after this many shifts.
-PRIOR_SHIFTS = 10
+# A person's own record outweighs the overall dropout rate after this many duties.
+PRIOR_DUTIES = 10
+
+_FLAGS = ("said_no", "silent", "on_sunday", "double_booked")
 
 
-def _with_track_record(shifts: DataFrame, cutoff: date) -> DataFrame:
-    """Add each person's ``past_shifts`` and ``past_drops`` in earlier months, before the cutoff.
+def _duties(entries: DataFrame, dropouts: DataFrame, answers: DataFrame, cutoff: date) -> DataFrame:
+    """Each duty with its outcome and with what was known before it.
 
-    A training shift never sees its own outcome, just as an upcoming one cannot.
+    A person's record covers the earlier months, up to the cutoff. So a training duty never sees
+    its own outcome, just as an upcoming one cannot. The window has one row per date at most.
     """
-    stage = F.when(F.col("upcoming"), cutoff).otherwise(month_of("service_date"))
-    staged = shifts.withColumn("stage", stage)
-    earlier = window_by(PERSON).orderBy("stage").rowsBetween(Window.unboundedPreceding, -1)
-    counts = per_key(staged, [*PERSON, "stage"], n=F.count("*"), drops=F.count_if("dropped"))
-    record = counts.select(
-        *PERSON,
-        "stage",
-        F.zeroifnull(F.sum("n").over(earlier)).alias("past_shifts"),
-        F.zeroifnull(F.sum("drops").over(earlier)).alias("past_drops"),
+    in_time = answers.where("CAST(received_at AS DATE) < service_date")
+    known_until = F.when(F.col("service_date") < cutoff, month_of("service_date")).otherwise(cutoff)
+    by_month = window_by(PERSON).orderBy(F.unix_date(known_until))
+    earlier = by_month.rangeBetween(Window.unboundedPreceding, -1)
+    return (
+        day_facts(in_time, shifts=entries, dropped=dropouts)
+        .where("shifts")
+        .select(
+            *PERSON_DAY,
+            "dropped",
+            F.count("*").over(earlier).alias("past_duties"),
+            F.count_if("dropped").over(earlier).alias("past_drops"),
+            F.expr("answered AND NOT available AS said_no"),
+            F.expr("NOT answered AS silent"),
+            falls_on_sunday("service_date").alias("on_sunday"),
+            F.expr("n_shifts > 1 AS double_booked"),
+        )
     )
-    return join_on(staged, record, [*PERSON, "stage"])
 
 
-def _features(base_rate: float) -> dict[str, Column]:
-    drops = F.col("past_drops") + PRIOR_SHIFTS * base_rate
-    kept = F.expr("past_shifts - past_drops") + PRIOR_SHIFTS * (1 - base_rate)
-    return {
-        "own_log_odds": F.log(drops / kept),
-        "said_no": F.expr("answered AND NOT available"),
-        "silent": ~F.col("answered"),
-        "on_sunday": F.col("on_sunday"),
-    }
+def _fit(training: DataFrame) -> Column:
+    """A logistic regression, as an expression for the probability that a duty is dropped.
+
+    Duties that look alike are counted first, so the fit iterates over a small weighted table.
+    Without both outcomes to learn from, everybody gets the overall rate.
+    """
+    cases = checkpoint(training.groupBy("past_duties", "past_drops", *_FLAGS, "dropped").count())
+    totals = cases.selectExpr("sum(count)", "sum(count) FILTER (WHERE dropped)")
+    n_duties, n_drops = totals.fillna(0).first()
+    base_rate = (n_drops + 0.5) / (n_duties + 1)
+    if n_drops in (0, n_duties):
+        return F.lit(base_rate)
+
+    dropped = F.col("past_drops") + PRIOR_DUTIES * base_rate
+    kept = F.expr("past_duties - past_drops") + PRIOR_DUTIES * (1 - base_rate)
+    features = {"own_log_odds": F.log(dropped / kept)}
+    features |= {flag: F.col(flag).cast("double") for flag in _FLAGS}
+    examples = VectorAssembler(inputCols=list(features), outputCol="features").transform(
+        cases.withColumns({**features, "label": F.col("dropped").cast("double")})
+    )
+    model = LogisticRegression(weightCol="count", regParam=1 / n_duties).fit(examples)
+    # Rounded, so that the order in which partitions were summed leaves no trace in the result.
+    intercept, *weights = (round(float(w), 6) for w in (model.intercept, *model.coefficients))
+    log_odds = sum((w * feature for w, feature in zip(weights, features.values())), intercept)
+    return 1 / (1 + F.exp(-log_odds))
 
 
 def dropout_risk(
@@ -52,32 +81,14 @@ def dropout_risk(
 ) -> DataFrame:
     """The ``risk`` of each shift from ``cutoff`` on, beside whether it was in fact ``dropped``.
 
-    A logistic regression on the earlier shifts weighs the person's smoothed record of dropping
-    out, the weekday, and their last answer received before the day of the service. Shifts with
-    equal features are counted first, so the fit iterates over a small weighted table.
+    The model weighs the person's smoothed record of dropping out, the weekday, whether they have
+    several shifts that day, and their last answer received before the day of the service.
     """
-    in_time = answers.where("CAST(received_at AS DATE) < service_date")
-    shifts = with_day_facts(
-        dated(entries).select("entry_id", *PERSON_DAY), in_time, dropped=dropouts
-    ).withColumns(
-        {"upcoming": F.col("service_date") >= cutoff, "on_sunday": falls_on_sunday("service_date")}
+    upcoming = F.col("service_date") >= cutoff
+    duties = checkpoint(_duties(entries, dropouts, answers, cutoff))
+    risk = _fit(duties.where(~upcoming)).alias("risk")
+    return join_on(
+        entries.where(upcoming).select("entry_id", *PERSON_DAY),
+        duties.where(upcoming).select(*PERSON_DAY, "dropped", risk),
+        PERSON_DAY,
     )
-    shifts = _with_track_record(checkpoint(shifts), cutoff)
-    cases = checkpoint(
-        shifts.where("NOT upcoming")
-        .groupBy("past_shifts", "past_drops", "answered", "available", "on_sunday", "dropped")
-        .count()
-    )
-    totals = cases.selectExpr("sum(count)", "sum(count) FILTER (WHERE dropped)")
-    n_shifts, n_drops = totals.fillna(0).first()
-    base_rate = (n_drops + 0.5) / (n_shifts + 1)
-    upcoming, risk = shifts.where("upcoming"), F.lit(base_rate)
-    if 0 < n_drops < n_shifts:
-        features = _features(base_rate)
-        assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-        training = cases.withColumns(features).withColumn("label", F.col("dropped").cast("double"))
-        learner = LogisticRegression(weightCol="count", regParam=1 / n_shifts, tol=1e-5)
-        model = learner.fit(assembler.transform(training))
-        upcoming = model.transform(assembler.transform(upcoming.withColumns(features)))
-        risk = vector_to_array(F.col("probability"))[1]
-    return upcoming.select("entry_id", *PERSON_DAY, "dropped", F.round(risk, 6).alias("risk"))

@@ -55,19 +55,21 @@ def latest_answers(answers: DataFrame) -> DataFrame:
 def day_facts(answers: DataFrame, **markers: DataFrame) -> DataFrame:
     """What is known about each person and date, gathered from several tables in one shuffle.
 
-    ``answered`` is true if there is an answer and ``available`` if the latest is a yes. Each of
-    ``markers`` adds a column of its name, true if that table has a row for the person and date.
+    ``answered`` is true if there is an answer and ``available`` if the latest is a yes. A marker
+    such as ``served=entries`` adds ``n_served``, that table's rows for the person and date, and
+    ``served``, whether there are any.
     """
-    rows = stack(
+    facts = stack(
         ranked_answers(answers).select(*PERSON_DAY, "answer"),
         *(dated(rows).selectExpr(*PERSON_DAY, f"true AS {name}") for name, rows in markers.items()),
     )
     return per_key(
-        rows,
+        facts,
         PERSON_DAY,
         answered=F.expr("max(answer) IS NOT NULL"),
         available=F.expr("max(answer).available IS TRUE"),
-        **{name: F.expr(f"bool_or({name}) IS TRUE") for name in markers},
+        **{f"n_{name}": F.count(name) for name in markers},
+        **{name: F.count(name) > 0 for name in markers},
     )
 
 
@@ -77,9 +79,10 @@ def _look_up_day(rows: DataFrame, by_person_day: DataFrame) -> DataFrame:
 
 
 def with_day_facts(rows: DataFrame, answers: DataFrame, **markers: DataFrame) -> DataFrame:
-    """Add the ``day_facts`` of each row's person and date, false where nothing is known."""
-    joined = _look_up_day(rows, day_facts(answers, **markers))
-    return joined.fillna(False, ["answered", "available", *markers])
+    """Add ``available`` and the markers of ``day_facts``, false where nothing is known."""
+    flags = ["available", *markers]
+    facts = day_facts(answers, **markers).select(*PERSON_DAY, *flags)
+    return _look_up_day(rows, facts).fillna(False, flags)
 
 
 def _spells(absences: DataFrame) -> DataFrame:
