@@ -33,6 +33,8 @@ def run(args: argparse.Namespace) -> None:
     """Run a job or query over a folder of tables, store its output and show the first rows."""
     spark, query = build_session(), QUERIES[args.name]
     accepted = inspect.signature(query).parameters
+    if args.cutoff and "cutoff" not in accepted:
+        raise ValueError(f"{args.name} takes no --cutoff")
     options = {"cutoff": args.cutoff} if args.cutoff else {}
     if "output" in accepted:
         options["output"] = args.output
@@ -65,7 +67,7 @@ def publish(args: argparse.Namespace) -> None:
     if args.template:
         layout = replace(HTML, page=Path(args.template).read_text(encoding="utf-8"))
     saves, store = read_schedule_folder(spark, args.input, args.team), Store(spark, args.output)
-    publishing.publish(saves, store, layout=layout)
+    publishing.publish(saves, store, layout=layout, rebuild=args.rebuild)
     if args.site:
         publishing.export_site(store, args.site)
     publishing.manifest(store).select("team_id", "title", "n_chars_text").show(truncate=False)
@@ -80,10 +82,12 @@ def follow(args: argparse.Namespace) -> None:
 
 
 def export(args: argparse.Namespace) -> None:
-    """Write the stored reports as HTML files, or a stored table of documents as JSON files."""
+    """Write 'reports' as HTML files, or 'flat_tables' or a table of documents as JSON files."""
     store = Store(build_session(), args.input)
     if args.table == publishing.REPORTS.name:
         written = publishing.export_site(store, args.output)
+    elif args.table == "flat_tables":
+        written = monthly.export_documents(ingest.flat_documents(store), args.output)
     else:
         written = monthly.export_documents(store.read(store.table(args.table)), args.output)
     print(f"{written:,} files written to {args.output}")
@@ -128,6 +132,7 @@ def _parser() -> argparse.ArgumentParser:
 
     options = document_command("publish", publish)
     options.add_argument("--template", help="local file with a page template")
+    options.add_argument("--rebuild", action="store_true", help="render unchanged files again")
     options.add_argument("--site", help="new folder to write the pages to as HTML files")
 
     options = command("follow", follow)

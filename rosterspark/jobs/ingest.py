@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterspark.functions.lists import count_of, first_that_applies
 from rosterspark.jobs.intake import REJECTED_SAVES, newer_documents, parse_for_loading, quarantine
 from rosterspark.model import ROLES, SAVE_ORDER, SECTIONS, TEAM_MONTH, Role
-from rosterspark.operators import flatten, validation
+from rosterspark.operators import flatten, nesting, validation
 from rosterspark.operators.keyed import latest, per_key, stack
 from rosterspark.operators.parsing import valid_saves, with_sections
 from rosterspark.session import checkpoint
@@ -77,23 +77,31 @@ def flatten_saves(saves: DataFrame, store: Store, roles: Sequence[Role] = ROLES)
     )
 
 
+def flat_documents(store: Store) -> DataFrame:
+    """The stored flat tables put together again, as one document per team and month."""
+    flat_tables = (PERIODS, SERVICES, SLOTS, STANDBY, NOTES, LOADS)
+    return nesting.nest_flat_tables(*map(store.read, flat_tables))
+
+
 def load_flat_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split each team and month's current document into flat tables, and count what they hold."""
     store = Store(spark, output)
     flatten_saves(Tables(spark, data_dir).saves(), store)
-    counted = {
-        SERVICES: {"n_services": "count(*)", "n_undated": "count_if(service_date IS NULL)"},
-        SLOTS: {"n_slots": "count(*)", "n_assignments": "count(person)"},
-        STANDBY: {"n_standby": "count(*)"},
-        NOTES: {"n_notes": "count(*)"},
-        LOADS: {"n_loads": "count(*)"},
-    }
-    summary = store.read(PERIODS).select(*TEAM_MONTH, "save_id")
-    for table, counts in counted.items():
-        aggregates = {name: F.expr(count) for name, count in counts.items()}
-        summary = stack(summary, per_key(store.read(table), TEAM_MONTH, **aggregates))
-    figures = summary.drop(*TEAM_MONTH).columns
-    return per_key(summary, TEAM_MONTH, **{name: F.zeroifnull(F.max(name)) for name in figures})
+
+    def counted(table: Table, **counts: Column) -> DataFrame:
+        return per_key(store.read(table), TEAM_MONTH, **counts)
+
+    rows = F.count("*")
+    figures = stack(
+        store.read(PERIODS).select(*TEAM_MONTH, "save_id"),
+        counted(SERVICES, n_services=rows, n_undated=rows - F.count("service_date")),
+        counted(SLOTS, n_slots=rows, n_assignments=F.count("person")),
+        counted(STANDBY, n_standby=rows),
+        counted(NOTES, n_notes=rows),
+        counted(LOADS, n_loads=rows),
+    )
+    names = figures.drop(*TEAM_MONTH).columns
+    return per_key(figures, TEAM_MONTH, **{name: F.zeroifnull(F.max(name)) for name in names})
 
 
 def seed_archive(archive: DataFrame, store: Store) -> None:
@@ -111,7 +119,7 @@ def seed_archive(archive: DataFrame, store: Store) -> None:
 def archive_saves(saves: DataFrame, store: Store) -> None:
     """Upsert each team and month's current save into an archive begun by ``seed_archive``."""
     parsed = checkpoint(parse_for_loading(saves))
-    documents = newer_documents(parsed, store, ARCHIVE, "doc_id").selectExpr(
+    documents = newer_documents(parsed, store, ARCHIVE, kept=["doc_id"]).selectExpr(
         *TEAM_MONTH, *SAVE_ORDER, *SECTIONS, "old_doc_id AS doc_id"
     )
     store.commit(ARCHIVE.upsert(documents), quarantine(parsed, store))

@@ -1,5 +1,6 @@
 """Steps shared by the jobs that take in saves or other arriving rows."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -38,14 +39,18 @@ def quarantine(parsed: DataFrame, store: Store) -> Change:
     return REJECTED_SAVES.append(store.unseen(REJECTED_SAVES, rejected_saves(parsed)))
 
 
-def newer_documents(parsed: DataFrame, store: Store, table: Table, *kept: str) -> DataFrame:
+def newer_documents(
+    parsed: DataFrame, store: Store, table: Table, kept: Sequence[str] = (), or_same: bool = False
+) -> DataFrame:
     """The documents of the current saves that are later than what ``table`` holds of their month.
 
-    The superseded row's ``saved_at``, ``save_id`` and ``kept`` columns are added as ``old_*``.
+    With ``or_same``, the stored save itself counts too. The superseded row's ``saved_at``,
+    ``save_id`` and ``kept`` columns are added as ``old_*``.
     """
     stored = store.read_near(table, valid_saves(parsed).select(*TEAM_MONTH, *SAVE_ORDER))
     before = stored.selectExpr(*TEAM_MONTH, *(f"{c} AS old_{c}" for c in (*SAVE_ORDER, *kept)))
+    later = ">=" if or_same else ">"
     newer = join_on(current_saves(parsed), before, TEAM_MONTH, "left").where(
-        "old_save_id IS NULL OR (saved_at, save_id) > (old_saved_at, old_save_id)"
+        f"old_save_id IS NULL OR (saved_at, save_id) {later} (old_saved_at, old_save_id)"
     )
     return with_sections(newer)

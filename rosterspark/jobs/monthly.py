@@ -135,9 +135,9 @@ def open_next_month(spark: SparkSession, data_dir: str, output: str | None = Non
 def export_documents(documents: DataFrame, folder: str) -> int:
     """Write documents as indented files for editing, under ``team_id=<team>/`` in a new folder.
 
-    A file is named after the document's other identifying columns, such as its draft and month.
+    A file is named after its month and the document's other ids, such as that of its draft.
     """
-    names = (F.col(name).cast("string") for name in documents.drop("team_id", *SECTIONS).columns)
-    file_name = F.concat(F.url_encode(F.concat_ws("_", *names)), F.lit(".json"))
+    ids = [name for name in documents.drop("team_id").columns if name.endswith("_id")]
+    file_name = F.concat(F.concat_ws("_", "period", *ids), F.lit(".json"))
     path = F.concat_ws("/", team_folder(F.col("team_id")), file_name)
     return write_files(documents, folder, path, F.to_json(F.struct(*SECTIONS), {"pretty": "true"}))

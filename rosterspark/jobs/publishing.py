@@ -25,14 +25,18 @@ REPORTS = Table("reports", TEAM_MONTH, month="period")
 
 
 def report_changes(
-    parsed: DataFrame, store: Store, roles: Sequence[Role] = ROLES, layout: Layout = HTML
+    parsed: DataFrame,
+    store: Store,
+    roles: Sequence[Role] = ROLES,
+    layout: Layout = HTML,
+    rebuild: bool = False,
 ) -> list[Change]:
     """The changes that parsed saves bring: newer reports, and invalid saves for the quarantine.
 
     Only the reports that change are rendered. Each notes the commit it is ``written_by`` and the
     save whose report it replaces.
     """
-    reports = newer_documents(parsed, store, REPORTS).select(
+    reports = newer_documents(parsed, store, REPORTS, or_same=rebuild).select(
         *TEAM_MONTH,
         *SAVE_ORDER,
         title().alias("title"),
@@ -48,11 +52,18 @@ def report_changes(
 
 
 def publish(
-    saves: DataFrame, store: Store, roles: Sequence[Role] = ROLES, layout: Layout = HTML
+    saves: DataFrame,
+    store: Store,
+    roles: Sequence[Role] = ROLES,
+    layout: Layout = HTML,
+    rebuild: bool = False,
 ) -> None:
-    """Bring the stored reports up to date. A broken or outdated save never replaces a report."""
+    """Bring the stored reports up to date. A broken or outdated save never replaces a report.
+
+    With ``rebuild``, as after a change of design, saves that are already shown are rendered again.
+    """
     parsed = checkpoint(parse_for_loading(saves))
-    store.commit(*report_changes(parsed, store, roles, layout))
+    store.commit(*report_changes(parsed, store, roles, layout, rebuild))
 
 
 def manifest(store: Store) -> DataFrame:

@@ -19,7 +19,7 @@ from rosterspark.model import (
 )
 from rosterspark.operators import ordered, rules
 from rosterspark.operators.keyed import having, join_on, per_key
-from rosterspark.session import checkpoint
+from rosterspark.session import staged
 
 # The levels of the coverage overview and the columns that each is grouped by.
 COVERAGE_LEVELS = {
@@ -46,7 +46,7 @@ def standby_pool(
     )
     free = rules.day_facts(answers, busy=busy).where("available AND NOT busy")
     present = rules.with_spells(free, absences).where(~rules.is_away(F.col("service_date")))
-    pool = checkpoint(having(present.select(*TEAM_DAY, "person"), services, TEAM_DAY))
+    pool = staged(having(present.select(*TEAM_DAY, "person"), services, TEAM_DAY))
     blocks = ordered.split_large_groups(pool, TEAM_DAY, ["person"])
     numbered = ordered.with_measures(blocks, TEAM_DAY, ["person"], standby_pos=ordered.position())
     return numbered.select(*TEAM_DAY, "person", "standby_pos")

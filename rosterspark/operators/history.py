@@ -14,7 +14,7 @@ from rosterspark.operators import flatten, ordered
 from rosterspark.operators.keyed import having, join_on, per_key
 from rosterspark.operators.parsing import current_saves, valid_saves, with_sections
 from rosterspark.operators.rules import dated
-from rosterspark.session import checkpoint
+from rosterspark.session import checkpoint, staged
 
 # What the release gate looks at. An invalid save has no period.
 GATE_FACTS = (*SAVE_ORDER, *TEAM_MONTH, "message", "digest")
@@ -34,7 +34,7 @@ def release_outcomes(saves: DataFrame) -> DataFrame:
     A save with a message either becomes the last release or equals it. So it is enough to compare
     each with the one before it, and no save has to wait for the outcome of another.
     """
-    facts = checkpoint(saves.select(*GATE_FACTS).distinct())
+    facts = staged(saves.select(*GATE_FACTS).distinct())
     compared = ordered.with_measures(
         ordered.split_large_groups(facts, TEAM_MONTH, SAVE_ORDER),
         TEAM_MONTH,
@@ -73,7 +73,7 @@ def slot_history(parsed: DataFrame, roles: Sequence[Role] = ROLES) -> DataFrame:
     holders = F.transform(slot_names(roles), name_or_null).alias("holders")
     saves = with_sections(valid_saves(parsed)).select(*SAVE_ORDER, *TEAM_MONTH, holders)
     saves = ordered.with_measures(
-        ordered.split_large_groups(checkpoint(saves.distinct()), TEAM_MONTH, SAVE_ORDER),
+        ordered.split_large_groups(staged(saves.distinct()), TEAM_MONTH, SAVE_ORDER),
         TEAM_MONTH,
         SAVE_ORDER,
         earlier=ordered.last_before(F.col("holders")),
@@ -84,7 +84,7 @@ def slot_history(parsed: DataFrame, roles: Sequence[Role] = ROLES) -> DataFrame:
 
     changed = F.posexplode(F.zip_with("holders", elements("earlier"), change))
     changes = saves.select(
-        *TEAM_MONTH, *SAVE_ORDER, ordered.BLOCK, changed.alias("slot", "change")
+        *TEAM_MONTH, *SAVE_ORDER, *ordered.BLOCK, changed.alias("slot", "change")
     ).where("change IS NOT NULL")
     held = ordered.with_measures(
         changes, [*TEAM_MONTH, "slot"], SAVE_ORDER, end=ordered.following(F.struct(*SAVE_ORDER))

@@ -6,63 +6,49 @@ block, carries the results across the cuts. The outcome is that of the plain win
 cuts fall, and when no group is large the plan is the plain window.
 """
 
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from rosterspark.operators.keyed import key_hash
+from rosterspark.session import staged
 
-# The block that a row lies in; null where its group is left whole.
-BLOCK = "_block"
+# Two columns: whether a row's group was cut, and the block that the row lies in.
+BLOCK = ("_is_cut", "_block")
 
-# The mean size of a block, until the table is so large that MAX_CUTS makes blocks longer.
-BLOCK_ROWS = 20_000
-MAX_CUTS = 10_000
+# The size of a block, until the table is so large that MAX_BLOCKS makes blocks longer.
+BLOCK_ROWS = 50_000
+MAX_BLOCKS = 20_000
 
 
-def _choose_cuts(places: DataFrame) -> dict[int, list[str]]:
-    """Places to cut at, as JSON, by hash of the group. At most ``MAX_CUTS`` are collected.
+def _blocks_needed(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> dict[int, int]:
+    """The hashes of the groups that need several blocks, and about how many.
 
-    One place in ``BLOCK_ROWS`` is drawn, and a group counts as large if it is drawn repeatedly.
+    Sizes are estimated from one row in ``BLOCK_ROWS``; at most ``MAX_BLOCKS`` hashes are collected.
     """
-    drawn = places.where(F.pmod(F.hash("place"), F.lit(BLOCK_ROWS)) == 0).distinct()
-    sample = drawn.orderBy(F.xxhash64("place")).limit(MAX_CUTS)
-    cuts = defaultdict(list)
-    for group_hash, place in sample.select("place._group", F.to_json("place")).collect():
-        cuts[group_hash].append(place)
-    return {group_hash: found for group_hash, found in cuts.items() if len(found) > 1}
+    lot = F.xxhash64(*group, *order)
+    drawn = rows.where(lot % BLOCK_ROWS == 0).orderBy(lot).limit(MAX_BLOCKS)
+    hits = Counter(group_hash for (group_hash,) in drawn.select(key_hash(group)).collect())
+    return {group_hash: n for group_hash, n in hits.items() if n > 1}
 
 
 def split_large_groups(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``BLOCK``, which never decreases along a group's ``order``. All rows are kept.
+    """Add the ``BLOCK`` columns. Blocks follow each other in ``order``, and all rows are kept.
 
-    This reads ``rows`` once to choose the cuts, so checkpoint them first if they are costly.
+    This reads ``rows`` several times, so stage them first if they are costly. The rows of large
+    groups are range partitioned and written out, which fixes their blocks against any retry.
     """
-    group_hash = key_hash(group)
-    place = F.struct(group_hash.alias("_group"), *order)
-    places = rows.select(place.alias("place"))
-    large = _choose_cuts(places)
-    if not large:
-        return rows.withColumn(BLOCK, F.lit(None).cast("int"))
-    cuts = [cut for found in large.values() for cut in found]
-    literal = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(places.schema["place"].dataType))
-    block = _bisect(F.sort_array(literal), len(cuts), place)
-    return rows.withColumn(BLOCK, F.when(group_hash.isin(list(large)), block))
-
-
-def _bisect(ascending: Column, length: int, value: Column) -> Column:
-    """How many elements of a sorted array are at most ``value``, by binary search."""
-
-    def advance(passed: Column, stride: Column) -> Column:
-        probe = passed + stride
-        return F.when(F.try_element_at(ascending, probe) <= value, probe).otherwise(passed)
-
-    strides = [1 << bit for bit in reversed(range(length.bit_length()))]
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
+    whole = rows.selectExpr("*", "false AS _is_cut", "0 AS _block")
+    needed = _blocks_needed(rows, group, order)
+    if not needed:
+        return whole
+    is_large = key_hash(group).isin(list(needed))
+    ranges = rows.where(is_large).repartitionByRange(sum(needed.values()), *group, *order)
+    cut = staged(ranges.selectExpr("*", "true AS _is_cut", "spark_partition_id() AS _block"))
+    return whole.where(~is_large).union(cut)
 
 
 class Measure(NamedTuple):
@@ -146,11 +132,11 @@ def with_measures(
     is carried from block to block in a group whose key has a null.
     """
     place = F.struct(*order)
-    across = Window.partitionBy(*group).orderBy(BLOCK)
-    block_key = ["_block_hash", *group, BLOCK]
-    blocks = blocks.withColumn("_block_hash", key_hash([*group, BLOCK]))
+    across = Window.partitionBy(*group).orderBy("_block")
+    block_key = ["_block_hash", *group, "_block"]
+    blocks = blocks.withColumn("_block_hash", key_hash([*group, "_block"]))
     carried = (
-        blocks.where(F.col(BLOCK).isNotNull())
+        blocks.where("_is_cut")
         .groupBy(block_key)
         .agg(*(m.summary(m.value, place).alias(name) for name, m in measures.items()))
         .select(

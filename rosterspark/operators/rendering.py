@@ -25,13 +25,13 @@ class Layout:
     page: str = files(__package__).joinpath("page.html").read_text(encoding="utf-8")
     service: str = (
         '<article class="service{style}">'
-        "<h3><span>{day}</span> <small>{time}</small> <b>{date}</b></h3>"
+        "<h3><span>{day}</span> <small>{time}</small> <strong>{date}</strong></h3>"
         '<dl>{slots}</dl><ul class="standby">{standby}</ul></article>'
     )
     slot: str = '<div class="slot{style}"><dt>{label}</dt><dd>{person}</dd></div>'
     standby: str = "<li>{person}</li>"
     note: str = '<section class="remark"><h3>{label}</h3><p>{text}</p></section>'
-    load: str = '<li class="load"><span>{person}</span> <b class="count{style}">{shifts}</b></li>'
+    load: str = '<div class="load"><dt>{person}</dt><dd class="count{style}">{shifts}</dd></div>'
     style: str = " {name}"
     between_services: str = "\n\n"
     between_items: str = "\n"

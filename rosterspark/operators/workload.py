@@ -16,7 +16,7 @@ from rosterspark.model import PERSON, PERSON_DAY, ROLES, TEAM_DAY, TEAM_MONTH, R
 from rosterspark.operators import ordered
 from rosterspark.operators.keyed import join_on, per_key, window_by
 from rosterspark.operators.rules import dated, named
-from rosterspark.session import checkpoint
+from rosterspark.session import staged
 
 
 def _shifts_per_person(entries: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -31,7 +31,7 @@ def person_loads(entries: DataFrame) -> DataFrame:
 def ranked_loads(loads: DataFrame) -> DataFrame:
     """Add ``load_pos`` (busiest first, then by name) and ``tier`` to ``person_loads``."""
     shifts, order = F.col("shifts"), ("_rank", "person")
-    ranked = checkpoint(loads).withColumn("_rank", -shifts)
+    ranked = staged(loads).withColumn("_rank", -shifts)
     measured = ordered.with_measures(
         ordered.split_large_groups(ranked, TEAM_MONTH, order),
         TEAM_MONTH,

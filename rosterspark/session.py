@@ -58,10 +58,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def staged(rows: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, but through a Parquet table, whose true size Spark then knows.
+    """Like ``checkpoint``, but through a Parquet table: dearer to write, cheaper to read often.
 
-    Loops need this: a checkpoint keeps its plan's size estimate, and estimates multiply at every
-    self-join until merely computing them stalls the planner.
+    Spark also knows its true size, which loops need. A checkpoint keeps its plan's estimate, and
+    estimates multiply at every self-join until merely computing them stalls the planner.
     """
     spark = rows.sparkSession
     folder = f"{scratch_folder(spark)}/rows"

@@ -73,7 +73,7 @@ def write_files(rows: DataFrame, folder: str, path: Column, text: Column) -> int
     """
     target = Location(rows.sparkSession, folder)
     if target.exists():
-        raise FileExistsError(target.path)
+        raise FileExistsError(f"{target.path} exists; exports go to a new folder")
     uri = target.uri.replace("s3a://", "s3://", 1)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -47,6 +47,16 @@ def test_publish_writes_pages_and_keeps_them_when_a_file_breaks(spark, tmp_path,
     assert stored(spark, root, "reports").first().html == page
 
 
+def test_a_new_template_reaches_published_pages_on_rebuild(spark, tmp_path):
+    file, template, root = tmp_path / "month.json", tmp_path / "page.html", tmp_path / "store"
+    file.write_text(json.dumps(document()))
+    publish = ["publish", "--input", file, "--team", "media", "--output", root]
+    for page, flags in (("old {title}", []), ("new {title}", ["--rebuild"])):
+        template.write_text(page)
+        assert cli(*publish, "--template", template, *flags) == 0
+    assert stored(spark, root, "reports").first().html == "new Mayo 2026"
+
+
 def test_opened_months_can_be_exported_and_published(spark, messy_dir, tmp_path):
     root, files = tmp_path / "store", tmp_path / "files"
     assert cli("run", "open_next_month", "--input", messy_dir, "--output", root) == 0

@@ -56,6 +56,8 @@ def test_reloading_a_month_clears_the_sections_that_it_no_longer_has(store, save
         assert set(bag(store.read(stored), "save_id")) == {(2,)}
     for stored in (ingest.PERIODS, ingest.LOADS):
         assert bag(store.read(stored), "save_id") == {(2,): 1, (3,): 1}
+    nested = ingest.flat_documents(store).where("team_id = 'other'").drop("team_id", "period")
+    assert nested.first().asDict(recursive=True) == document()
 
 
 def test_a_late_save_takes_its_place_in_the_release_history(store, saves):
@@ -149,7 +151,7 @@ def test_the_monthly_update_stores_matching_documents_reports_and_lists(spark, m
     reports = store.read(monthly.DRAFT_REPORTS)
     assert bag(reports, "draft_id") == bag(published, "draft_id")
     shown = reports.join(summary, "draft_id").collect()
-    assert all(f"<b>{row.n_shifts}</b> turnos" in row.html for row in shown)
+    assert all(f"<strong>{row.n_shifts}</strong> turnos" in row.html for row in shown)
     withheld = set(bag(store.read(monthly.WITHHELD), "draft_id"))
     assert withheld == set(bag(summary.where("NOT published"), "draft_id"))
 

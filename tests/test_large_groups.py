@@ -23,7 +23,7 @@ def skewed(spark):
 def test_measures_across_blocks_equal_a_plain_window(skewed, monkeypatch):
     monkeypatch.setattr(ordered, "BLOCK_ROWS", 100)
     blocks = ordered.split_large_groups(skewed, ["team"], ["name"])
-    assert max(bag(blocks, "team", ordered.BLOCK).values()) < 1_000
+    assert max(bag(blocks, "team", *ordered.BLOCK).values()) < 1_000
     value = F.col("value")
     measured = ordered.with_measures(
         blocks,
@@ -49,7 +49,7 @@ def test_measures_across_blocks_equal_a_plain_window(skewed, monkeypatch):
         F.max(value).over(team),
         F.min(value).over(team),
     )
-    assert bag(measured.drop(ordered.BLOCK)) == bag(plain)
+    assert bag(measured.drop(*ordered.BLOCK)) == bag(plain)
 
 
 def test_without_large_groups_the_plan_is_one_window(skewed):
