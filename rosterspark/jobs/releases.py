@@ -22,16 +22,16 @@ RELEASES = Table("releases", ["save_id"], month="period")
 _VERSION = (*TEAM_MONTH, "digest")
 
 
-def _judge(parsed: DataFrame, store: Store) -> DataFrame:
+def _outcomes(parsed: DataFrame, store: Store) -> DataFrame:
     """The outcomes of the new saves and of all stored ones of the same team and month."""
     new = store.unseen(OUTCOMES, parsed.select(*GATE_FACTS))
-    stored = having(store.read_near(OUTCOMES, new), new, TEAM_MONTH)
+    stored = having(store.read_near(OUTCOMES, new, by=TEAM_MONTH), new, TEAM_MONTH)
     return release_outcomes(stack(new, stored))
 
 
 def _repeated_releases(due: DataFrame, store: Store) -> DataFrame:
     """Releases whose document and report are taken from a stored release of the same body."""
-    stored = having(store.read_near(RELEASES, due), due, _VERSION)
+    stored = having(store.read_near(RELEASES, due, by=_VERSION), due, _VERSION)
     contents = latest(stored, _VERSION, ["save_id"]).drop("save_id", "message")
     return join_on(due, contents, _VERSION)
 
@@ -39,13 +39,13 @@ def _repeated_releases(due: DataFrame, store: Store) -> DataFrame:
 def release(
     saves: DataFrame, store: Store, roles: Sequence[Role] = ROLES, layout: Layout = HTML
 ) -> None:
-    """Judge the saves, and append each new release with its message, document and report.
+    """Gate the saves, and append each new release with its message, document and report.
 
-    A save that arrives late is judged in its place in time. That can renumber the releases after
+    A save that arrives late takes its place in time. That can renumber the releases after
     it, and turn a save of an earlier run from ``unchanged`` into a release.
     """
     parsed = checkpoint(with_digest(parse_saves(saves)))
-    outcomes = checkpoint(_judge(parsed, store))
+    outcomes = checkpoint(_outcomes(parsed, store))
     published = outcomes.where("outcome = 'published'").select("save_id", *_VERSION, "message")
     due = store.unseen(RELEASES, published)
     at_hand = parsed.dropDuplicates(["save_id"]).join(due, "save_id", "left_semi")

@@ -126,9 +126,9 @@ def merge_notices(dropouts: DataFrame, store: Store) -> None:
     A shift is ``replaced`` by the person named, or else ``vacated``. Notices that match no shift
     are set aside, and tried again by every later merge in case the shift has been loaded since.
     """
-    waiting = store.read_near(UNMATCHED_NOTICES, dropouts)
+    waiting = store.read(UNMATCHED_NOTICES) if UNMATCHED_NOTICES in store else dropouts.limit(0)
     notices = dropouts.unionByName(waiting)
-    roster = store.read_near(ROSTER, rules.with_month(notices))
+    roster = store.read_near(ROSTER, rules.with_month(notices), by=TEAM_DAY)
     planned = roster.select(
         "entry_id",
         *TEAM_DAY,

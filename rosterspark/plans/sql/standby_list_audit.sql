@@ -1,5 +1,5 @@
 -- uses: standby_names, latest_answers
-WITH judged AS (
+WITH checked AS (
     SELECT service_id, standby_pos, team_id, service_date, person, CASE
         WHEN coalesce(person, '') = '' THEN 'blank'
         WHEN standby_pos > min(standby_pos) OVER (PARTITION BY service_id, person) THEN 'repeated'
@@ -14,4 +14,4 @@ WITH judged AS (
     FROM standby_names n LEFT JOIN latest_answers USING (team_id, person, service_date)
     WHERE service_date IS NOT NULL
 )
-SELECT * FROM judged WHERE problem IS NOT NULL
+SELECT * FROM checked WHERE problem IS NOT NULL

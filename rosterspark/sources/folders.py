@@ -58,7 +58,10 @@ def read_schedule_folder(
 
 
 def _empty_files(files: DataFrame) -> DataFrame:
-    """Paths that Spark lists for a scan but gives no row for, because they hold no bytes."""
+    """Paths that Spark lists for a scan but gives no row for, because they hold no bytes.
+
+    The listing is the one that Spark already holds in memory to plan the scan.
+    """
     listing = pa.table({"uri": pa.array(files.inputFiles(), pa.string())})
     path = F.regexp_replace(_percent_decoded(F.col("uri")), "^([^:/]+):///", "$1:/")
     listed = files.sparkSession.createDataFrame(listing).select(path.alias("path"))

@@ -130,9 +130,10 @@ class Store:
         """The current rows of a table."""
         return self._current(table, self._pieces(table))
 
-    def read_near(self, table: Table, rows: DataFrame) -> DataFrame:
-        """The stored rows that share a key with ``rows``, and maybe others of the same months.
+    def read_near(self, table: Table, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """The stored rows that match one of ``rows`` in month and key, and maybe some others.
 
+        ``by`` names columns to match on in place of the table's key.
         Before the table's first write this is an empty frame with the columns of ``rows``.
         """
         if table not in self:
@@ -146,7 +147,7 @@ class Store:
         stored = self._current(table, pieces)
         if sum(piece.n_bytes for piece in pieces) <= SMALL_BYTES:
             return stored
-        return narrowed(stored, rows, table.key)
+        return narrowed(stored, rows, by or table.key)
 
     def unseen(self, table: Table, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose key is not stored yet."""

@@ -48,6 +48,12 @@ def messy(spark, messy_dir):
     return Tables(spark, messy_dir)
 
 
+@pytest.fixture
+def as_if_large(monkeypatch):
+    """Filter stored rows by each batch's keys, as otherwise happens only in large stores."""
+    monkeypatch.setattr("rosterspark.sources.store.SMALL_BYTES", 0)
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, tmp_path / "store")

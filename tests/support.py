@@ -59,7 +59,7 @@ def bag(rows: DataFrame | pa.Table, *columns: str) -> Counter:
     )
 
 
-def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Compare on the columns of ``expected``."""
     found, wanted = bag(actual, *expected.column_names), bag(expected)
     surplus, lacking = list(found - wanted), list(wanted - found)

@@ -12,6 +12,8 @@ from rosterspark.operators.parsing import parse_saves, with_sections
 from rosterspark.sources.store import Store
 from tests.support import assert_same_rows, bag, document, save, stated, stored_contents, table
 
+pytestmark = pytest.mark.usefixtures("as_if_large")
+
 
 @pytest.fixture
 def saves(spark):

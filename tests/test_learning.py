@@ -1,6 +1,6 @@
 """The models: accuracy on held-out dates, no look at the future, and too little data."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -14,7 +14,8 @@ from rosterspark.operators.rules import dated
 from rosterspark.plans import predictions
 from rosterspark.plans.predictions import CUTOFF
 from rosterspark.sources.tables import Tables
-from tests.support import bag, stated
+from rosterspark.statements import statement
+from tests.support import assert_same_rows, bag, run_sql, stated, table
 
 
 @pytest.fixture
@@ -79,6 +80,67 @@ def test_segments_are_compact_and_everybody_is_near_their_own(spark, tables):
     assert (distances.argmin(axis=1) == people.segment).mean() >= 0.98
 
 
+# The rows and labels that each model must cover, whatever it predicts for them.
+ANSWERED = f"SELECT * FROM ({statement('latest_answers')}) WHERE available IS NOT NULL"
+COVERED = {
+    predictions.dropout_risk: f"""
+        SELECT entry_id, count(notice_id) > 0 AS dropped
+        FROM shift_entries LEFT JOIN dropouts USING (team_id, person, service_date)
+        WHERE person <> '' AND service_date >= '{CUTOFF}' GROUP BY ALL""",
+    predictions.availability_forecast: f"""
+        SELECT team_id, person, service_date, available FROM ({ANSWERED})
+        WHERE service_date >= '{CUTOFF}'""",
+    predictions.role_recommendations: f"""
+        WITH listed AS ({statement("roles")})
+        SELECT team_id, person, listed.role FROM shift_entries e, listed
+        WHERE person <> '' AND service_date < '{CUTOFF}' AND e.role IN (SELECT role FROM listed)
+        EXCEPT FROM restrictions""",
+}
+
+
+@pytest.mark.parametrize("query", COVERED)
+def test_every_case_of_messy_tables_gets_a_share_between_0_and_1(spark, messy_dir, query):
+    result = query(spark, messy_dir).toArrow()
+    assert_same_rows(result, run_sql(messy_dir, COVERED[query]))
+    assert result.to_pandas().select_dtypes(float).squeeze().between(0, 1).all()
+
+
+def test_segments_rest_on_each_persons_latest_answers(messy):
+    rates = f"""
+        SELECT team_id, person,
+            avg(available::INT) FILTER (isodow(service_date) = 7) AS sunday_rate,
+            avg(available::INT) FILTER (isodow(service_date) = 4) AS thursday_rate
+        FROM ({ANSWERED}) GROUP BY ALL
+        HAVING least(count_if(isodow(service_date) = 7), count_if(isodow(service_date) = 4)) >= 3"""
+    people = volunteer_segments(messy["survey_answers"], min_answers=3).toArrow()
+    assert_same_rows(people, run_sql(messy.data_dir, rates))
+    pairs = ("sunday_rate", "thursday_rate")
+    assert len(bag(people, *pairs, "segment")) == len(bag(people, *pairs))
+
+
+def test_planted_habits_are_learned_and_newcomers_fall_between(spark):
+    sundays = [date(2026, 4, 5) - timedelta(weeks=week) for week in range(20)]
+    days = [(person, day) for person in ("Ana", "Beto") for day in sundays] + [("Cora", sundays[0])]
+    rows = [
+        {"team_id": "team", "person": person, "service_date": day, "entry_id": n, "answer_id": n}
+        | {"available": person == "Ana", "role": "cam2" if person == "Ana" else "proy1"}
+        for n, (person, day) in enumerate(days)
+    ]
+    entries, answers = table(spark, "shift_entries", rows), table(spark, "survey_answers", rows)
+    notices = table(spark, "dropouts", [row for row in rows[1::2] if row["person"] == "Beto"])
+
+    def people_by(rows, column):
+        return [row.person for row in rows.orderBy(column).collect()]
+
+    risks = dropout_risk(entries, notices, answers, CUTOFF)
+    assert people_by(risks, "risk") == ["Ana", "Cora", "Beto"]
+    chances = availability_forecast(answers, CUTOFF)
+    assert people_by(chances, "p_available") == ["Beto", "Cora", "Ana"]
+    ranked = role_recommendations(entries, table(spark, "restrictions", []), CUTOFF)
+    best = bag(ranked.where("role_rank = 1"), "person", "role")
+    assert best == {("Ana", "cam2"): 1, ("Beto", "proy1"): 1}
+
+
 def test_models_fall_back_when_there_is_nothing_to_learn_from(messy):
     entries, answers, start = messy["shift_entries"], messy["survey_answers"], date(2000, 1, 1)
     assert set(bag(dropout_risk(entries, messy["dropouts"], answers, start), "risk")) == {(0.5,)}

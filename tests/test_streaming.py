@@ -10,6 +10,8 @@ from rosterspark.streaming import alerts, answers, saves
 from rosterspark.streaming.feed import Feed, Replay
 from tests.support import assert_same_rows, read_rows, stated, write_table
 
+pytestmark = pytest.mark.usefixtures("as_if_large")
+
 
 def reader(table):
     return lambda store: store.read(table)
