@@ -9,7 +9,7 @@ from rosterspark.functions.lists import first_that_applies
 from rosterspark.functions.text import is_named
 from rosterspark.jobs.intake import SECOND_RUN_FROM, parse_for_loading, quarantine, split_by_arrival
 from rosterspark.model import NOTICE_ORDER, PERSON_DAY, TEAM_DAY, TEAM_MONTH
-from rosterspark.operators import flatten, rules
+from rosterspark.operators import facts, flatten, rules
 from rosterspark.operators.keyed import having, join_on, lacking, per_key
 from rosterspark.operators.parsing import current_saves, with_sections
 from rosterspark.operators.replacements import latest_notices, names_a_replacement
@@ -63,8 +63,8 @@ def staffing_audit(spark: SparkSession, data_dir: str, output: str | None = None
 def _merged_availability(fresh: DataFrame, store: Store) -> DataFrame:
     """The availability of the people and dates that answers not counted before are about."""
     key, fresh = AVAILABILITY.address, fresh.withColumn("n_answers", F.lit(1))
-    added = per_key(rules.ranked_answers(fresh), key, new=F.max("answer"), n_new=F.count("*"))
-    stored = rules.ranked_answers(store.read_near(AVAILABILITY, fresh))
+    added = per_key(facts.ranked_answers(fresh), key, new=F.max("answer"), n_new=F.count("*"))
+    stored = facts.ranked_answers(store.read_near(AVAILABILITY, fresh))
     return (
         join_on(added, stored.select(*key, "answer", "n_answers"), key, "left")
         .withColumn("answer", F.greatest("answer", "new"))
@@ -86,7 +86,7 @@ def load_answers(answers: DataFrame, store: Store) -> None:
     """
     reason = first_that_applies(no_person=~is_named("person"), no_date=F.isnull("service_date"))
     rejected = answers.withColumn("reason", reason).where("reason IS NOT NULL").distinct()
-    accepted = rules.with_month(rules.dated(answers)).drop("received_at").distinct()
+    accepted = facts.with_month(facts.dated(answers)).drop("received_at").distinct()
     fresh = checkpoint(store.unseen(COUNTED_ANSWERS, accepted))
     store.commit(
         AVAILABILITY.upsert(_merged_availability(fresh, store)),
@@ -107,7 +107,7 @@ def import_survey_answers(
 
 def load_roster(entries: DataFrame, store: Store) -> None:
     """Add the shifts that the stored roster does not hold yet, as planned."""
-    shifts = rules.named(entries).selectExpr(
+    shifts = facts.named(entries).selectExpr(
         "entry_id",
         *TEAM_DAY,
         "role",
@@ -117,7 +117,7 @@ def load_roster(entries: DataFrame, store: Store) -> None:
         "person",
         "CAST(NULL AS TIMESTAMP_NTZ) AS reported_at",
     )
-    store.commit(ROSTER.append(store.unseen(ROSTER, rules.with_month(shifts))))
+    store.commit(ROSTER.append(store.unseen(ROSTER, facts.with_month(shifts))))
 
 
 def merge_notices(dropouts: DataFrame, store: Store) -> None:
@@ -128,7 +128,7 @@ def merge_notices(dropouts: DataFrame, store: Store) -> None:
     """
     waiting = store.read(UNMATCHED_NOTICES) if UNMATCHED_NOTICES in store else dropouts.limit(0)
     notices = dropouts.unionByName(waiting)
-    roster = store.read_near(ROSTER, rules.with_month(notices), by=TEAM_DAY)
+    roster = store.read_near(ROSTER, facts.with_month(notices), by=TEAM_DAY)
     planned = roster.select(
         "entry_id",
         *TEAM_DAY,

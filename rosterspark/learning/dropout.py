@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from rosterspark.functions.dates import falls_on_sunday, month_of
 from rosterspark.model import PERSON, PERSON_DAY
+from rosterspark.operators.facts import day_facts
 from rosterspark.operators.keyed import join_on, window_by
-from rosterspark.operators.rules import day_facts
 from rosterspark.session import checkpoint
 
 # A person's own record outweighs the overall dropout rate after this many duties.

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterspark.model import PERSON, PERSON_DAY
+from rosterspark.operators.facts import latest_answers
 from rosterspark.operators.keyed import join_on, per_key
-from rosterspark.operators.rules import latest_answers
 from rosterspark.session import checkpoint
 
 # Limits on the share of the variation in answers that is put down to lasting habits.

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from rosterspark.functions.documents import role_keys
 from rosterspark.functions.lists import elements, record
 from rosterspark.model import PERSON, ROLES, Role
+from rosterspark.operators.facts import dated
 from rosterspark.operators.keyed import join_on, per_key
-from rosterspark.operators.rules import dated
 from rosterspark.session import checkpoint
 
 # A shift this many days old counts half.

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterspark.model import PERSON, SUNDAY, THURSDAY
+from rosterspark.operators.facts import latest_answers
 from rosterspark.operators.keyed import per_key
-from rosterspark.operators.rules import latest_answers
 from rosterspark.session import checkpoint, side_by_side
 
 _RATES = {"sunday_rate": SUNDAY.weekday, "thursday_rate": THURSDAY.weekday}

@@ -7,8 +7,8 @@ from rosterspark.functions.dates import month_of
 from rosterspark.functions.lists import elements, first_that_applies
 from rosterspark.model import PERSON, PERSON_DAY
 from rosterspark.operators import ordered
+from rosterspark.operators.facts import dated, day_facts, named, ranked_answers, with_month
 from rosterspark.operators.keyed import join_on, per_key
-from rosterspark.operators.rules import dated, day_facts, named, ranked_answers, with_month
 
 # 2^14 registers give a standard error below 1%.
 _SKETCH_BITS = 14

@@ -17,7 +17,7 @@ from rosterspark.model import (
     TEAM_MONTH,
     Role,
 )
-from rosterspark.operators import ordered, rules
+from rosterspark.operators import facts, ordered
 from rosterspark.operators.keyed import having, join_on, per_key
 from rosterspark.session import staged
 
@@ -42,10 +42,10 @@ def standby_pool(
 ) -> DataFrame:
     """Who is available, unassigned, not blocked and not away on each service date, by name."""
     busy = entries.select(*PERSON_DAY).union(
-        rules.blocking(commitments, departments).select(*PERSON_DAY)
+        facts.blocking(commitments, departments).select(*PERSON_DAY)
     )
-    free = rules.day_facts(answers, busy=busy).where("available AND NOT busy")
-    present = rules.with_spells(free, absences).where(~rules.is_away(F.col("service_date")))
+    free = facts.day_facts(answers, busy=busy).where("available AND NOT busy")
+    present = facts.with_spells(free, absences).where(~facts.is_away(F.col("service_date")))
     pool = staged(having(present.select(*TEAM_DAY, "person"), services, TEAM_DAY))
     blocks = ordered.split_large_groups(pool, TEAM_DAY, ["person"])
     numbered = ordered.with_measures(blocks, TEAM_DAY, ["person"], standby_pos=ordered.position())
@@ -72,19 +72,19 @@ def standby_list_audit(
             "array_position(standby, person) <= standby_pos AS repeated",
         )
     )
-    known = rules.with_day_facts(
-        listed, answers, assigned=entries, committed=rules.blocking(commitments, departments)
+    known = facts.with_day_facts(
+        listed, answers, assigned=entries, committed=facts.blocking(commitments, departments)
     )
     problem = first_that_applies(
         blank=~is_named("person"),
         repeated=F.col("repeated"),
         assigned=F.col("assigned"),
-        absent=rules.is_away(F.col("service_date")),
+        absent=facts.is_away(F.col("service_date")),
         committed=F.col("committed"),
         unavailable=~F.col("available"),
     )
     return (
-        rules.with_spells(known, absences)
+        facts.with_spells(known, absences)
         .select("service_id", "standby_pos", *TEAM_DAY, "person", problem.alias("problem"))
         .where("problem IS NOT NULL")
     )
@@ -96,7 +96,7 @@ def _with_openings(services: DataFrame, entries: DataFrame, keys: list[str]) ->
     A service is part of one draft, so its crew and its standby list are short in any team.
     """
     crews = (
-        rules.named(entries)
+        facts.named(entries)
         .groupBy("service_id")
         .agg(F.collect_set("role").alias("filled"), F.collect_set("person").alias("crew"))
     )
@@ -202,7 +202,7 @@ def coverage_rollup(
     """
     keys, dimensions = role_keys(roles), (*TEAM_MONTH, "role")
     crews = (
-        rules.named(entries)
+        facts.named(entries)
         .groupBy("service_id")
         .agg(F.array(*(F.bool_or(F.col("role") == key) for key in keys)).alias("filled"))
     )

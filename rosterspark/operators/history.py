@@ -11,9 +11,9 @@ from rosterspark.functions.lists import elements, first_that_applies, record, ru
 from rosterspark.functions.text import is_named, name_or_null
 from rosterspark.model import ROLES, SAVE_ORDER, TEAM_MONTH, Role
 from rosterspark.operators import flatten, ordered
+from rosterspark.operators.facts import dated
 from rosterspark.operators.keyed import having, join_on, per_key
 from rosterspark.operators.parsing import current_saves, valid_saves, with_sections
-from rosterspark.operators.rules import dated
 from rosterspark.session import checkpoint, staged
 
 # What the release gate looks at. An invalid save has no period.

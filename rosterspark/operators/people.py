@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from rosterspark.functions.text import fold, lower_case
 from rosterspark.model import PERSON
 from rosterspark.operators import graphs
+from rosterspark.operators.facts import named
 from rosterspark.operators.keyed import join_on, lacking, per_key
-from rosterspark.operators.rules import named
 from rosterspark.session import checkpoint
 
 # Anything shorter is a placeholder rather than a phone number.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rosterspark.functions.documents import role_keys
 from rosterspark.functions.lists import first_that_applies, record
 from rosterspark.model import BLOCKING_DEPARTMENTS, PERSON, ROLES, TEAM_DAY, Role
-from rosterspark.operators import ordered, rules, seating
+from rosterspark.operators import facts, ordered, seating
 from rosterspark.operators.keyed import having, join_on, per_key, stack
 from rosterspark.session import checkpoint, staged
 
@@ -33,18 +33,18 @@ def _volunteers(
     departments: Sequence[str],
 ) -> DataFrame:
     """Per person and month: the ``days`` they are free, their ``roles`` and a ``lot`` for ties."""
-    clashes = rules.blocking(commitments, departments).union(
+    clashes = facts.blocking(commitments, departments).union(
         having(commitments, conditional, [*PERSON, "department"])
     )
-    free = rules.day_facts(answers, busy=clashes).where("available AND NOT busy")
+    free = facts.day_facts(answers, busy=clashes).where("available AND NOT busy")
     months = per_key(
-        rules.with_month(free), [*_MONTH, "person"], dates=F.collect_list("service_date")
+        facts.with_month(free), [*_MONTH, "person"], dates=F.collect_list("service_date")
     ).withColumn("lot", F.xxhash64("person", "month"))
-    days = F.transform(F.filter("dates", lambda day: ~rules.is_away(day)), F.day)
+    days = F.transform(F.filter("dates", lambda day: ~facts.is_away(day)), F.day)
     allowed = F.array_except(F.lit(role_keys(roles)), "barred")
     by_lot = F.transform(allowed, lambda role: record(lot=F.xxhash64("lot", role), role=role))
     return (
-        rules.with_person_facts(months, absences, restrictions, conditional, roles)
+        facts.with_person_facts(months, absences, restrictions, conditional, roles)
         .withColumns({"days": days, "roles": F.sort_array(by_lot)["role"]})
         .drop("dates", "spells", "barred")
     )
@@ -171,7 +171,7 @@ def balanced_roster_proposal(
     volunteers = join_on(free, large, _MONTH, "left").withColumn(
         "cell", F.zeroifnull(F.pmod("lot", "n_cells"))
     )
-    planned = rules.with_month(services).selectExpr(
+    planned = facts.with_month(services).selectExpr(
         "service_id", *TEAM_DAY, "period", "month", "day(service_date) AS day"
     )
     planned = ordered.split_large_groups(planned, TEAM_DAY, ["service_id"])

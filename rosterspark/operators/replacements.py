@@ -7,8 +7,9 @@ from rosterspark.functions.lists import first_that_applies
 from rosterspark.functions.text import is_named
 from rosterspark.model import NOTICE_ORDER, PERSON_DAY, PERSON_ROLE, TEAM_DAY
 from rosterspark.operators import graphs
+from rosterspark.operators.facts import dated
 from rosterspark.operators.keyed import flagged, having, join_on, lacking, per_key
-from rosterspark.operators.rules import SHIFT, dated
+from rosterspark.operators.rules import SHIFT
 from rosterspark.session import checkpoint
 
 

@@ -14,8 +14,8 @@ from rosterspark.functions.documents import role_keys, tier
 from rosterspark.functions.lists import runs
 from rosterspark.model import PERSON, PERSON_DAY, ROLES, TEAM_DAY, TEAM_MONTH, Role
 from rosterspark.operators import ordered
+from rosterspark.operators.facts import dated, named
 from rosterspark.operators.keyed import join_on, per_key, window_by
-from rosterspark.operators.rules import dated, named
 from rosterspark.session import staged
 
 

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterspark.model import PERSON_DAY
+from rosterspark.operators.facts import blocking, dated, with_month
 from rosterspark.operators.keyed import having, join_on, narrowed, per_key, stack
 from rosterspark.operators.replacements import dropout_alerts, names_a_replacement
-from rosterspark.operators.rules import blocking, dated, with_month
 from rosterspark.session import checkpoint
 from rosterspark.sources.store import Change, Store, Table
 from rosterspark.streaming.feed import Feed, replay
@@ -36,7 +36,7 @@ def follow_dropout_alerts(feed: Feed, store: Store) -> StreamingQuery:
         services = narrowed(tables["draft_services"], entries, ["service_id"])
         return [ALERTS.append(dropout_alerts(notices, entries, services, tables["restrictions"]))]
 
-    return feed.start("dropout_alerts", _notices(feed), store, changes)
+    return feed.start("dropout_alerts", _notices(feed), store, changes, stateful=True)
 
 
 def stream_dropout_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ def follow_escalations(feed: Feed, store: Store) -> StreamingQuery:
             F.count("*").alias("n_notices"),
         )
     )
-    return feed.start("escalations", cases, store, changes, output_mode="update")
+    return feed.start("escalations", cases, store, changes, stateful=True, output_mode="update")
 
 
 def stream_unresolved_dropouts(spark: SparkSession, data_dir: str) -> DataFrame:

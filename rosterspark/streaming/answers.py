@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rosterspark.functions.dates import month_of
 from rosterspark.model import PERSON_DAY, ROLES, TEAM_DAY
+from rosterspark.operators.facts import ranked_answers, with_month
 from rosterspark.operators.keyed import join_on, per_key
-from rosterspark.operators.rules import ranked_answers, with_month
 from rosterspark.session import checkpoint
 from rosterspark.sources.store import Change, Store, Table
 from rosterspark.streaming.counters import add_counts

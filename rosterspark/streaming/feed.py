@@ -30,6 +30,9 @@ _LOCAL_DISK_SETTINGS = {
     ),
 }
 
+# The longest file that a replay cuts, so that a large batch is read by several tasks.
+_REPLAY_FILE_ROWS = 40_000
+
 
 def _stream_settings(store: Store) -> dict[str, str]:
     """Unless the session says otherwise, state gets one partition per core."""
@@ -64,19 +67,21 @@ class Feed:
         stream: DataFrame,
         store: Store,
         changes: Callable[[DataFrame], Sequence[Change]],
+        stateful: bool = False,
         output_mode: str = "append",
     ) -> StreamingQuery:
         """Start a stream that commits the ``changes`` of each batch to the store.
 
         A batch's number is committed with its changes. If Spark hands the batch over again after
-        a stop, it is only run through, to rebuild the stream's state, and not applied twice.
+        a stop, it is not applied twice. The batch of a ``stateful`` stream is checkpointed first,
+        even then, because it must pass through the state exactly once.
         """
         progress = Location(store.spark, f"{store.root}/_checkpoints/{name}")
         if store.has_batch(name, 0) and not progress.exists():
             raise FileNotFoundError(f"{progress.path} is gone, so the stream cannot resume")
 
         def commit(batch: DataFrame, batch_id: int) -> None:
-            rows = checkpoint(batch)
+            rows = checkpoint(batch) if stateful else batch
             if store.has_batch(name, batch_id):
                 return
             # Spark turns adaptive execution off for a stateful stream, but that part is done.
@@ -101,7 +106,8 @@ class Replay(Feed):
         if n_files < max(self.n_batches, 2):
             # A batch is made of whole files, so a table with too few is first cut into more.
             folder = f"{scratch_folder(rows.sparkSession)}/{name}"
-            per_file = math.ceil(rows.count() / self.n_batches)
+            per_batch = max(rows.count(), 1) / self.n_batches
+            per_file = math.ceil(per_batch / math.ceil(per_batch / _REPLAY_FILE_ROWS))
             rows.write.option("maxRecordsPerFile", per_file).parquet(folder)
             n_files = len(rows.sparkSession.read.schema(rows.schema).parquet(folder).inputFiles())
         return self._watch(name, folder, math.ceil(n_files / self.n_batches))

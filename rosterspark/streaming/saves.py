@@ -26,7 +26,7 @@ def follow_reports(feed: Feed, store: Store) -> StreamingQuery:
         return [*report_changes(parsed, store), counted]
 
     saves = feed.stream("schedule_files").dropDuplicates(["save_id"])
-    return feed.start("reports", parse_for_loading(saves), store, changes)
+    return feed.start("reports", parse_for_loading(saves), store, changes, stateful=True)
 
 
 def report_summaries(store: Store) -> DataFrame:
@@ -53,7 +53,8 @@ def follow_editing_sessions(feed: Feed, store: Store) -> StreamingQuery:
         return [SESSIONS.upsert(editing_sessions(bursts.unionByName(earlier)))]
 
     saves = feed.stream("schedule_files").select(*EDITED_FILE, *SAVE_ORDER)
-    return feed.start("editing_sessions", saves.dropDuplicates(["save_id"]), store, changes)
+    distinct = saves.dropDuplicates(["save_id"])
+    return feed.start("editing_sessions", distinct, store, changes, stateful=True)
 
 
 def stream_editing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from rosterspark.learning.dropout import dropout_risk
 from rosterspark.learning.forecast import availability_forecast
 from rosterspark.learning.role_fit import role_recommendations
 from rosterspark.learning.segments import volunteer_segments
-from rosterspark.operators.rules import dated
+from rosterspark.operators.facts import dated
 from rosterspark.plans import predictions
 from rosterspark.plans.predictions import CUTOFF
 from rosterspark.sources.tables import Tables
