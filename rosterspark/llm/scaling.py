@@ -1,6 +1,7 @@
 """Ways to keep disk use and hot keys in check."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +17,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def released_shuffles(spark: SparkSession) -> AbstractContextManager:
+    """Within this block, Spark releases a query's shuffle files as soon as the query has run."""
+    return with_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 def settled(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared folder and have Spark release the shuffles that led to them."""
-    release = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-    with with_settings(rows.sparkSession, release):
+    """Write ``rows`` to the shared folder, and release the shuffles that led to them."""
+    with released_shuffles(rows.sparkSession):
         return staged(rows)
 
 
