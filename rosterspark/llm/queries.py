@@ -1,12 +1,27 @@
 """Each operator applied to its whole table in a corpus folder, with the default settings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterspark.llm.decontamination import contamination, find_leaks
+from rosterspark.llm.html_text import extract_main_text
 from rosterspark.llm.jaccard_join import JaccardJoin
+from rosterspark.llm.licenses import scan_licenses
+from rosterspark.llm.mixing import MixSettings, SourceMix, cyclic_weights
+from rosterspark.llm.pii import RECOGNIZERS, find_personal_data
+from rosterspark.llm.quality_rules import QualityRules
+from rosterspark.llm.site_quality import classify_quality, fit_text_models
 from rosterspark.llm.substring_dedup import remove_repeats
 from rosterspark.llm.tables import read_table
 
+# The standard recipe: sources weigh 3, 1 and 2 in turn, and fill one and a half times the corpus.
+WEIGHT_CYCLE = (3.0, 1.0, 2.0)
+MIX = MixSettings(volume=1.5, max_epochs=2)
+
+
+def standard_mix(docs: DataFrame) -> SourceMix:
+    return SourceMix(docs, cyclic_weights(docs, WEIGHT_CYCLE), MIX)
+
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near copies, and how many documents it is directly similar to."""
@@ -24,3 +39,62 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.coalesce(kept_words, F.lit("")), 256).alias("kept_sha256"),
         F.size("repeats").cast("long").alias("n_repeats"),
     )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good, with its source as host and its language as path."""
+    docs = read_table(spark, data_dir, "documents")
+    models = fit_text_models(docs, read_table(spark, data_dir, "labels"))
+    return classify_quality(docs, models, host=F.col("source"), path=F.col("lang"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts and probabilities, and whether the quality rules keep it."""
+    docs = read_table(spark, data_dir, "documents")
+    return QualityRules.fit(docs, read_table(spark, data_dir, "labels")).judge(docs)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, and which, as a comma-joined list."""
+    docs = read_table(spark, data_dir, "documents")
+    found = contamination(docs, find_leaks(docs, read_table(spark, data_dir, "benchmark")))
+    return found.withColumn("item_ids", F.array_join(F.col("item_ids").cast("array<string>"), ","))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of the certain kinds."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        each = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(each, ",")
+
+    certain = [recognizer.kind for recognizer in RECOGNIZERS if recognizer.certain]
+    return find_personal_data(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in certain),
+        F.sha2(listed(of_kinds(*certain)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        F.array_max("spans.score").alias("max_score"),
+    )
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's most restrictive licence, and all its licences as a comma-joined list."""
+    return scan_licenses(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "license", "category", F.array_join("licenses", ",").alias("licenses"), "sentences"
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words the standard mix takes, beside its source's target."""
+    return standard_mix(read_table(spark, data_dir, "documents")).taken()
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    return extract_main_text(read_table(spark, data_dir, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )
