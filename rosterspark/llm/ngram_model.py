@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterspark.llm.scaling import settled
-from rosterspark.llm.words import GOLDEN, Words, chunk_slices
+from rosterspark.llm.words import GOLDEN, LOW_BYTES, Words, chunk_slices, mix
 
 FEATURE_BITS = 20
-CHARACTER_NGRAMS = (3, 5)
+# Lengths in bytes of the n-grams that are taken everywhere, and at the start of each word.
+CHARACTER_NGRAMS, WORD_OPENINGS = (3, 5), (5, 6, 7, 8)
 
 _N_FEATURES = 1 << FEATURE_BITS
 _NO_FEATURE, _DOUBLED_WORD = 0, 1
@@ -45,8 +46,8 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
 def hashed_ngrams(words: Words) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each family of n-grams: the feature at every position, and where each text begins.
 
-    The families are words and word pairs as written, and lower-case runs of UTF-8 bytes. All pairs
-    of a word with itself share one feature.
+    The families are words and word pairs as written, and lower-case runs of UTF-8 bytes, with longer
+    ones where a word begins. All pairs of a word with itself share one feature.
     """
 
     def feature(hashes: np.ndarray) -> np.ndarray:
@@ -59,17 +60,20 @@ def hashed_ngrams(words: Words) -> list[tuple[np.ndarray, np.ndarray]]:
     lowered = words.data.tobytes().lower() + bytes(8)
     eight_bytes_at = np.ndarray(len(words.data), "<u8", lowered, strides=(1,))
     for n in CHARACTER_NGRAMS:
-        ngrams = feature((eight_bytes_at & ((1 << 8 * n) - 1)) * GOLDEN)
+        ngrams = feature((eight_bytes_at & LOW_BYTES[n]) * GOLDEN)
         running_over = words.text_bounds[1:, None] - np.arange(1, n)
         ngrams[np.maximum(running_over, 0)] = _NO_FEATURE
         families.append((ngrams, words.text_bounds))
+    openings = eight_bytes_at[words.starts] & LOW_BYTES[np.minimum(words.ends - words.starts, 8)]
+    families += [(feature(mix(openings & LOW_BYTES[n])), words.offsets) for n in WORD_OPENINGS]
     return families
 
 
 def _design(counts: np.ndarray, n_words: np.ndarray) -> np.ndarray:
-    """A constant, whether each feature occurs at all, and how densely."""
-    density = np.sqrt(counts / np.maximum(n_words, 1)[:, None])
-    return np.hstack([np.ones((len(counts), 1)), counts > 0, density])
+    """A constant, the text's length, and how often and how densely each feature occurs in it."""
+    hundreds = np.maximum(n_words, 1)[:, None] / 100
+    terms = np.ones_like(hundreds), np.log(hundreds), np.log1p(counts), np.sqrt(counts / hundreds)
+    return np.hstack(terms)
 
 
 def _fit_logistic(x: np.ndarray, y: np.ndarray, prior: np.ndarray) -> np.ndarray:
@@ -102,7 +106,7 @@ class NgramModel:
 
     @classmethod
     def constant(cls, answer: bool) -> "NgramModel":
-        log_odds = np.array([_CERTAIN_LOG_ODDS if answer else -_CERTAIN_LOG_ODDS])
+        log_odds = np.array([_CERTAIN_LOG_ODDS if answer else -_CERTAIN_LOG_ODDS, 0.0])
         return cls(np.zeros(0, np.int64), log_odds, float(sigmoid(log_odds)[0]))
 
     @cached_property
@@ -233,12 +237,17 @@ def fit_models(
     defaults: Mapping[str, bool],
     bounds: SampleBounds = SampleBounds(),
 ) -> dict[str, NgramModel]:
-    """One model per label column in ``defaults``, which also gives its answer if nothing is labelled."""
+    """One model per label column in ``defaults``.
+
+    If a column's labels are not of two kinds, there is nothing to learn, and its model always gives
+    the default.
+    """
     table = labelled_sample(docs, labels, list(defaults), bounds)
     sample = _SampleCounts(table["text"].combine_chunks())
-    return {
-        name: NgramModel.constant(default)
-        if table[name].null_count == len(table)
-        else _fit(sample, table[name].to_numpy())
-        for name, default in defaults.items()
-    }
+
+    def model(name: str) -> NgramModel:
+        if len(table[name].drop_null().unique()) < 2:
+            return NgramModel.constant(defaults[name])
+        return _fit(sample, table[name].to_numpy())
+
+    return {name: model(name) for name in defaults}

@@ -87,7 +87,7 @@ class QualityRules:
         thresholds: Thresholds = Thresholds(),
         bounds: SampleBounds = SampleBounds(),
     ) -> "QualityRules":
-        """Learn from ``(doc_id, quality, toxic)``. A model with no labels rejects nothing."""
+        """Learn from ``(doc_id, quality, toxic)``. A model without both labels rejects nothing."""
         models = fit_models(docs, labels, {"quality": True, "toxic": False}, bounds)
         return cls(models["quality"], models["toxic"], thresholds)
 

@@ -15,7 +15,9 @@ CHUNK_ROWS = 1024
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIX_FIRST, _MIX_SECOND = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
-_LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+# Masks that keep the first n bytes of a little-endian integer.
+LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+
 _SPACE = ord(" ")
 _BLANK_PUNCTUATION = bytes(b if b > 127 or chr(b).isalnum() else _SPACE for b in range(256))
 
@@ -124,7 +126,7 @@ class Words:
 
         def hash_pieces(at: np.ndarray, ends: np.ndarray) -> np.ndarray:
             left = ends - at
-            piece = eight_bytes_at[at] & _LOW_BYTES[np.minimum(left, 8)]
+            piece = eight_bytes_at[at] & LOW_BYTES[np.minimum(left, 8)]
             return mix(piece + left.view(np.uint64) * GOLDEN)
 
         hashes = hash_pieces(self.starts, self.ends)
