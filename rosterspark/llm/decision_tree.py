@@ -55,7 +55,7 @@ def _grow(features: Mapping[str, np.ndarray], labels: np.ndarray, depth: int) ->
     return low if low == high else Split(name, threshold, low, high)
 
 
-def fit_tree(table: DataFrame, label: str, max_depth: int = 8, max_rows: int = 100_000) -> Split | bool:
+def fit_tree(table: DataFrame, label: str, max_depth: int = 10, max_rows: int = 100_000) -> Split | bool:
     """Grow a tree on at most ``max_rows`` complete rows. Every other column is a numeric feature."""
     rows = table.dropna().orderBy(F.xxhash64(*table.columns)).limit(max_rows).toArrow()
     features = {name: rows[name].to_numpy() for name in table.columns if name != label}

@@ -23,6 +23,7 @@ _BLOCK_TAGS = frozenset(
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section summary
     table td th tr ul""".split()
 )
+_CONTAINER_TAGS = frozenset("article aside body div footer form header main nav section".split())
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _CLOSED_BY_SIBLING = frozenset("dd dt li td th tr".split())
 _UNREAD_TAGS = frozenset("audio button canvas object select svg template video".split())
@@ -39,7 +40,10 @@ _CONTENT_NAMES = frozenset("article content entry main post story".split())
 
 
 class Block(NamedTuple):
-    """``depth`` is 2 in an ``article`` element, 1 in another main column, and 0 elsewhere."""
+    """``depth`` is 2 in an ``article`` element, 1 in another main column, and 0 elsewhere.
+
+    ``n_words_around`` counts the unlinked words of all blocks that stand in the same container.
+    """
 
     text: str
     n_words: int
@@ -47,6 +51,7 @@ class Block(NamedTuple):
     depth: int
     is_furniture: bool
     is_heading: bool
+    n_words_around: int
 
 
 class _Element(NamedTuple):
@@ -81,12 +86,17 @@ class _Page:
     """The open elements of a page that is being read, forgiving of missing end tags."""
 
     def __init__(self):
-        self.blocks, self._pieces = [], []
+        self._blocks, self._pieces = [], []
         self._open, self._n_open = [_Element()], Counter()
+        # For each open container, the number of unlinked words in its blocks so far.
+        self._containers = [{"words": 0}]
+
+    def blocks(self) -> list[Block]:
+        return [Block(*block, container["words"]) for *block, container in self._blocks]
 
     def add_text(self, raw: str) -> None:
         if raw and not self._open[-1].is_unread:
-            decoded = unescape(_OVERLONG_REFERENCE.sub("�", raw)) if "&" in raw else raw
+            decoded = unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", raw)) if "&" in raw else raw
             self._pieces.append((decoded, self._open[-1]))
 
     def end_block(self) -> None:
@@ -96,7 +106,8 @@ class _Page:
             _, around = max(pieces, key=lambda piece: len(piece[0].strip()))
             shape = (len(words), min(n_linked / len(words), 1.0))
             place = (around.depth, around.is_furniture, around.block_tag in _HEADINGS)
-            self.blocks.append(Block(" ".join(words), *shape, *place))
+            self._containers[-1]["words"] += max(len(words) - n_linked, 0)
+            self._blocks.append((" ".join(words), *shape, *place, self._containers[-1]))
 
     def open(self, tag: str, attributes: str) -> None:
         if tag in _VOID_TAGS or (tag == "svg" and attributes.endswith("/")):
@@ -107,11 +118,16 @@ class _Page:
             self.close(tag)
         self._open.append(_child(self._open[-1], tag, attributes))
         self._n_open[tag] += 1
+        if tag in _CONTAINER_TAGS:
+            self._containers.append({"words": 0})
 
     def close(self, tag: str) -> None:
         n_before = self._n_open.get(tag, 0)
         while n_before and self._n_open[tag] == n_before:
-            self._n_open[self._open.pop().tag] -= 1
+            closed = self._open.pop().tag
+            self._n_open[closed] -= 1
+            if closed in _CONTAINER_TAGS:
+                self._containers.pop()
 
 
 def text_blocks(html: str) -> list[Block]:
@@ -129,4 +145,4 @@ def text_blocks(html: str) -> list[Block]:
                 page.open(tag, markup["attributes"])
     page.add_text(html[read_to:])
     page.end_block()
-    return page.blocks
+    return page.blocks()

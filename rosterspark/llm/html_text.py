@@ -5,36 +5,30 @@ those of the blocks before and after it, and by the kind of element that it stan
 the blocks. Features, tree and joining are Spark expressions within the page's row, so nothing is shuffled.
 """
 
-from importlib.resources import files
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from rosterspark.functions.lists import record
 from rosterspark.llm.decision_tree import Split, decide, fit_tree
 from rosterspark.llm.expressions import let
 from rosterspark.llm.html_blocks import Block, text_blocks
+from rosterspark.llm.page_examples import CONTENT_MARK, example_pages
 from rosterspark.llm.words import chunk_slices
 
-# In labelled pages, each block of main text begins with this mark.
-CONTENT_MARK = "¶"
-
-_BLOCKS = """ARRAY<STRUCT<
-    text: STRING, n_words: INT, link_density: DOUBLE, depth: INT, is_furniture: BOOLEAN,
-    is_heading: BOOLEAN>>"""
-_BLOCK_TYPES = (pa.string(), pa.int32(), pa.float64(), pa.int32(), pa.bool_(), pa.bool_())
+_ARROW_TYPES = {str: pa.string(), int: pa.int32(), float: pa.float64(), bool: pa.bool_()}
+_BLOCKS = pa.list_(pa.struct({name: _ARROW_TYPES[t] for name, t in Block.__annotations__.items()}))
 
 
 def _cut_pages(pages: pa.Array) -> pa.Array:
-    kind = pa.list_(pa.struct(zip(Block._fields, _BLOCK_TYPES)))
     chunks = (pages[rows].fill_null("").to_pylist() for rows in chunk_slices(pages))
-    return pa.concat_arrays([pa.array(list(map(text_blocks, chunk)), kind) for chunk in chunks])
+    return pa.concat_arrays([pa.array(list(map(text_blocks, chunk)), _BLOCKS) for chunk in chunks])
 
 
 def page_blocks(html: Column | str) -> Column:
     """A page's text blocks in order."""
-    return F.arrow_udf(_cut_pages, _BLOCKS)(html)
+    return F.arrow_udf(_cut_pages, from_arrow_type(_BLOCKS))(html)
 
 
 def _main_depth(blocks: Column) -> Column:
@@ -51,6 +45,7 @@ def _features(blocks: Column, i: Column, main_depth: Column) -> dict[str, Column
         "in_main_column": (block["depth"] == main_depth) & (main_depth > 0),
         "beside_main_column": block["depth"] < main_depth,
         "is_heading": block["is_heading"],
+        "n_words_around": block["n_words_around"],
         **{
             prefix + name: F.coalesce(neighbour[name], F.lit(0))
             for prefix, neighbour in neighbours.items()
@@ -62,8 +57,7 @@ def _features(blocks: Column, i: Column, main_depth: Column) -> dict[str, Column
 
 def labelled_pages(spark: SparkSession) -> DataFrame:
     """The made-up pages that come with the library, their main text marked by hand."""
-    pages = files(__package__).joinpath("labelled_pages.html").read_text(encoding="utf-8")
-    return spark.createDataFrame(pa.table({"html": pages.split("\n\n")}))
+    return spark.createDataFrame(pa.table({"html": example_pages()}))
 
 
 def labelled_blocks(pages: DataFrame) -> DataFrame:
