@@ -15,7 +15,7 @@ from rosterspark.operators.parsing import (
     valid_saves,
     with_sections,
 )
-from rosterspark.sources.store import Change, Store, Table
+from rosterspark.sources.store import Change, Extent, Store, Table
 
 REJECTED_SAVES = Table("rejected_saves", ["save_id"])
 
@@ -40,14 +40,20 @@ def quarantine(parsed: DataFrame, store: Store) -> Change:
 
 
 def newer_documents(
-    parsed: DataFrame, store: Store, table: Table, kept: Sequence[str] = (), or_same: bool = False
+    parsed: DataFrame,
+    store: Store,
+    table: Table,
+    kept: Sequence[str] = (),
+    or_same: bool = False,
+    extent: Extent | None = None,
 ) -> DataFrame:
     """The documents of the current saves that are later than what ``table`` holds of their month.
 
     With ``or_same``, the stored save itself counts too. The superseded row's ``saved_at``,
     ``save_id`` and ``kept`` columns are added as ``old_*``.
     """
-    stored = store.read_near(table, valid_saves(parsed).select(*TEAM_MONTH, *SAVE_ORDER))
+    arrived = valid_saves(parsed).select(*TEAM_MONTH, *SAVE_ORDER)
+    stored = store.read_near(table, arrived, extent=extent)
     before = stored.selectExpr(*TEAM_MONTH, *(f"{c} AS old_{c}" for c in (*SAVE_ORDER, *kept)))
     later = ">=" if or_same else ">"
     newer = join_on(current_saves(parsed), before, TEAM_MONTH, "left").where(

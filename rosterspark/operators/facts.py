@@ -14,7 +14,7 @@ from rosterspark.functions.documents import role_keys
 from rosterspark.functions.lists import elements
 from rosterspark.model import BLOCKING_DEPARTMENTS, PERSON, PERSON_DAY, PERSON_ROLE, ROLES, Role
 from rosterspark.operators.intervals import absence_spells
-from rosterspark.operators.keyed import join_on, per_key, stack
+from rosterspark.operators.keyed import join_on, look_up, lookup_table, per_key, stack
 
 
 def named(rows: DataFrame) -> DataFrame:
@@ -50,18 +50,18 @@ def latest_answers(answers: DataFrame) -> DataFrame:
     return last.select(*PERSON_DAY, "answer.*")
 
 
-def day_facts(answers: DataFrame, **markers: DataFrame) -> DataFrame:
-    """What is known about each person and date, gathered from several tables in one shuffle.
+def with_latest_answer(rows: DataFrame, answers: DataFrame) -> DataFrame:
+    """Add the ``answer`` that stands for each row's person and date, or null."""
+    last = lookup_table(ranked_answers(answers), PERSON_DAY, answer=F.max("answer"))
+    return _look_up_day(rows, last)
 
-    ``answered`` is true if there is an answer and ``available`` if the latest is a yes. A marker
-    such as ``served=entries`` adds ``n_served``, that table's rows for the person and date, and
-    ``served``, whether there are any.
-    """
+
+def _day_table(answers: DataFrame, markers: dict[str, DataFrame]) -> DataFrame:
     parts = stack(
         ranked_answers(answers).select(*PERSON_DAY, "answer"),
         *(dated(rows).selectExpr(*PERSON_DAY, f"true AS {name}") for name, rows in markers.items()),
     )
-    return per_key(
+    return lookup_table(
         parts,
         PERSON_DAY,
         answered=F.expr("max(answer) IS NOT NULL"),
@@ -71,19 +71,30 @@ def day_facts(answers: DataFrame, **markers: DataFrame) -> DataFrame:
     )
 
 
-def look_up_day(rows: DataFrame, by_person_day: DataFrame) -> DataFrame:
-    """Left join to a table made from the answers, which is never broadcast.
+def day_facts(answers: DataFrame, **markers: DataFrame) -> DataFrame:
+    """What is known about each person and date, gathered from several tables in one shuffle.
+
+    ``answered`` is true if there is an answer and ``available`` if the latest is a yes. A marker
+    such as ``served=entries`` adds ``n_served``, that table's rows for the person and date, and
+    ``served``, whether there are any.
+    """
+    counts = (f"n_{name}" for name in markers)
+    return _day_table(answers, markers).select(*PERSON_DAY, "answered", "available", *counts, *markers)
+
+
+def _look_up_day(rows: DataFrame, by_person_day: DataFrame) -> DataFrame:
+    """Left join to a table made from the answers, which is never broadcast nor shuffled again.
 
     Answers compress so well that their file size would make them look small enough.
     """
-    return join_on(rows, by_person_day.hint("merge"), PERSON_DAY, "left")
+    return look_up(rows, by_person_day.hint("merge"), PERSON_DAY)
 
 
 def with_day_facts(rows: DataFrame, answers: DataFrame, **markers: DataFrame) -> DataFrame:
     """Add ``available`` and the markers of ``day_facts``, false where nothing is known."""
     flags = ["available", *markers]
-    facts = day_facts(answers, **markers).select(*PERSON_DAY, *flags)
-    return look_up_day(rows, facts).fillna(False, flags)
+    known = _look_up_day(rows, _day_table(answers, markers))
+    return known.select(*rows.columns, *flags).fillna(False, flags)
 
 
 def _spells(absences: DataFrame) -> DataFrame:

@@ -25,13 +25,23 @@ def key_hash(keys: Sequence[str]) -> Column:
     return F.expr(f"hash({', '.join(f'`{key}`' for key in keys)})")
 
 
+def lookup_table(rows: DataFrame, keys: Sequence[str], /, **aggregates: Column) -> DataFrame:
+    """``per_key`` for use in ``look_up``. It keeps the hash that its rows are partitioned by."""
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return rows.withColumn(_HASH, key_hash(keys)).groupBy(_HASH, *keys).agg(*named)
+
+
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left join to a ``lookup_table`` where it lies. Not for keys that can hold many of ``rows``."""
+    joined = rows.withColumn(_HASH, key_hash(keys)).join(table, [_HASH, *keys], "left")
+    return joined.select(*rows.columns, *table.drop(_HASH, *keys).columns)
+
+
 def per_key(rows: DataFrame, keys: Sequence[str], /, **aggregates: Column) -> DataFrame:
     """One row per key with the named aggregates, combined on the map side before the shuffle."""
-    hashed = rows.withColumn(_HASH, key_hash(keys))
     if not aggregates:
-        return hashed.select(_HASH, *keys).distinct().drop(_HASH)
-    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
-    return hashed.groupBy(_HASH, *keys).agg(*named).drop(_HASH)
+        return rows.select(key_hash(keys).alias(_HASH), *keys).distinct().drop(_HASH)
+    return lookup_table(rows, keys, **aggregates).drop(_HASH)
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -69,13 +79,16 @@ def flagged(rows: DataFrame, others: DataFrame, keys: Sequence[str], name: str)
     return join_on(rows, present, keys, "left").fillna({name: False})
 
 
-def narrowed(large: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+def narrowed(
+    large: DataFrame, batch: DataFrame, keys: Sequence[str], n_rows: int | None = None
+) -> DataFrame:
     """Spare a later join with ``batch`` the shuffle of all of ``large``, if the batch is small.
 
-    The batch is counted first. Up to ``MAX_BROADCAST_KEYS`` rows, the hashes of its keys are
-    broadcast to filter the scan of ``large``; beyond that, ``large`` is returned as it is.
+    The batch is counted first, unless it is known to have at most ``n_rows``. Up to
+    ``MAX_BROADCAST_KEYS`` rows, the hashes of its keys are broadcast to filter the scan of
+    ``large``; beyond that, ``large`` is returned as it is.
     """
-    if batch.count() > MAX_BROADCAST_KEYS:
+    if (batch.count() if n_rows is None else n_rows) > MAX_BROADCAST_KEYS:
         return large
     wanted = F.broadcast(batch.select(F.xxhash64(*keys).alias(_HASH)))
     return large.join(wanted, F.xxhash64(*keys) == F.col(_HASH), "left_semi")

@@ -11,10 +11,9 @@ from rosterspark.operators.facts import (
     blocking,
     dated,
     is_away,
-    latest_answers,
-    look_up_day,
     named,
     with_day_facts,
+    with_latest_answer,
     with_person_facts,
 )
 from rosterspark.operators.intervals import absence_spells
@@ -38,13 +37,13 @@ def commitment_conflicts(
 def unavailable_assignments(entries: DataFrame, answers: DataFrame) -> DataFrame:
     """Shifts whose latest answer is not a yes: ``no_answer``, ``blank`` or ``declined``."""
     reason = first_that_applies(
-        no_answer=F.col("answer_id").isNull(),
-        blank=F.col("available").isNull(),
+        no_answer=F.col("answer").isNull(),
+        blank=F.col("answer.available").isNull(),
         otherwise="declined",
     )
     return (
-        look_up_day(dated(entries), latest_answers(answers))
-        .where("available IS NOT TRUE")
+        with_latest_answer(dated(entries), answers)
+        .where("answer.available IS NOT TRUE")
         .select(*SHIFT, reason.alias("reason"))
     )
 

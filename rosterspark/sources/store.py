@@ -12,9 +12,10 @@ A store has one writer at a time; a commit fails if it finds that another was pu
 
 import json
 import uuid
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,7 @@ from rosterspark.operators.keyed import join_on, narrowed, per_key
 from rosterspark.session import scratch_folder, side_by_side
 from rosterspark.sources.location import Location
 
-# A month's rows are rewritten into one folder once they are spread over more than this many.
+# A month's small recent folders are merged once it is spread over more than this many.
 MAX_PIECES = 32
 
 # Up to this size, stored rows are simply joined with a batch, without filtering them first.
@@ -90,6 +91,38 @@ class Change(NamedTuple):
     retires: Callable[[_Piece], bool] = lambda piece: False
 
 
+@dataclass(frozen=True)
+class Extent:
+    """The months and size of a batch. They are found in one pass, when a lookup first needs them."""
+
+    batch: DataFrame
+    month: str | None
+
+    @cached_property
+    def _rows_per_month(self) -> dict[str, int]:
+        month = F.col(self.month).cast("string") if self.month else F.lit("")
+        return {name or _NO_MONTH: n for name, n in self.batch.groupBy(month).count().collect()}
+
+    @property
+    def n_rows(self) -> int:
+        return sum(self._rows_per_month.values())
+
+    def touches(self, piece: _Piece) -> bool:
+        return not piece.partition or piece.partition.partition("=")[2] in self._rows_per_month
+
+
+def _worth_merging(pieces: list[_Piece]) -> list[_Piece]:
+    """The newer half of a month's pieces, and older ones for as long as they are small beside them.
+
+    A large piece is only rewritten once as much again has arrived twice over, so a row is rewritten
+    a logarithmic number of times.
+    """
+    first = (len(pieces) - 1) // 2
+    while first and 2 * pieces[first - 1].n_bytes <= sum(p.n_bytes for p in pieces[first:]):
+        first -= 1
+    return pieces[first:]
+
+
 class Store:
     """The tables under ``root`` as of the latest commit; a scratch store without ``root``."""
 
@@ -97,9 +130,14 @@ class Store:
         self.spark = spark
         self.root = str(root or scratch_folder(spark)).rstrip("/")
         self._commits = Location(spark, f"{self.root}/_commits")
-        self._manifest = {"version": 0, "tables": {}, "batches": {}}
+        self._manifest = {"identity": uuid.uuid4().hex, "version": 0, "tables": {}, "batches": {}}
         if published := [name for name in self._commits.names() if name.endswith(".json")]:
-            self._manifest = json.loads((self._commits / max(published)).read_text())
+            self._manifest |= json.loads((self._commits / max(published)).read_text())
+
+    @property
+    def identity(self) -> str:
+        """Tells this store from any other, also from a later one in the same place."""
+        return self._manifest["identity"]
 
     @property
     def version(self) -> int:
@@ -130,55 +168,84 @@ class Store:
         """The current rows of a table."""
         return self._current(table, self._pieces(table))
 
-    def read_near(self, table: Table, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    def read_near(
+        self, table: Table, rows: DataFrame, by: Sequence[str] = (), extent: Extent | None = None
+    ) -> DataFrame:
         """The stored rows that match one of ``rows`` in month and key, and maybe some others.
 
-        ``by`` names columns to match on in place of the table's key.
-        Before the table's first write this is an empty frame with the columns of ``rows``.
+        Only the months in question are read, and their scans are filtered by the keys before any
+        updates are merged. ``by`` names columns to match on in place of the table's key. Lookups can
+        share the ``extent`` of a batch that their ``rows`` are drawn from. Before the table's first
+        write the result is an empty frame with the columns of ``rows``.
         """
         if table not in self:
             return rows.limit(0)
-        pieces = self._pieces(table)
-        if table.month:
-            # One row per distinct month, however large the batch.
-            months = rows.select(F.col(table.month).cast("string")).distinct().collect()
-            wanted = {f"{table.month}={month or _NO_MONTH}" for (month,) in months}
-            pieces = [piece for piece in pieces if piece.partition in wanted]
-        stored = self._current(table, pieces)
+        extent = extent or Extent(rows, table.month)
+        pieces = list(filter(extent.touches, self._pieces(table)))
         if sum(piece.n_bytes for piece in pieces) <= SMALL_BYTES:
-            return stored
-        return narrowed(stored, rows, by or table.key)
+            return self._current(table, pieces)
+
+        def near_batch(scan: DataFrame) -> DataFrame:
+            return narrowed(scan, rows, by or table.key, extent.n_rows)
 
-    def unseen(self, table: Table, rows: DataFrame) -> DataFrame:
+        def near_older(upserts: DataFrame, older: DataFrame) -> DataFrame:
+            # A cleared key has no other columns, so then the older rows say which keys matter.
+            if set(by) <= set(table.address):
+                return near_batch(upserts)
+            return narrowed(upserts, older, table.key)
+
+        return self._current(table, pieces, near_batch, near_older)
+
+    def unseen(self, table: Table, rows: DataFrame, extent: Extent | None = None) -> DataFrame:
         """Those of ``rows`` whose key is not stored yet."""
         if table not in self:
             return rows
-        return join_on(rows, self.read_near(table, rows), table.key, "left_anti")
+        return join_on(rows, self.read_near(table, rows, extent=extent), table.key, "left_anti")
 
     def commit(self, *changes: Change, batch: tuple[str, int] | None = None) -> None:
         """Write the changes, at most one per table, and make them visible all at once.
 
         ``batch`` records the stream and micro-batch that they come from, in the same step.
         """
+        self._commit(changes, batch)
+        for change in changes:
+            crowded = (own for own in self._months(change.table) if len(own) > MAX_PIECES)
+            self._merge(change.table, [piece for own in crowded for piece in _worth_merging(own)])
+
+    def compact(self, table: Table) -> None:
+        """Rewrite every month that lies in several folders into one."""
+        self._merge(table, [piece for own in self._months(table) if len(own) > 1 for piece in own])
+
+    def _months(self, table: Table) -> list[list[_Piece]]:
+        """Each month's pieces, oldest first."""
+        months = defaultdict(list)
+        for piece in self._pieces(table):
+            months[piece.partition].append(piece)
+        return list(months.values())
+
+    def _merge(self, table: Table, newest: list[_Piece]) -> None:
+        """Replace the newest pieces of some months by their rows and the keys that they clear."""
+        if not newest:
+            return
+        cleared = [piece for piece in newest if not piece.has_rows]
+        change = Change(
+            table,
+            self._current(table, newest),
+            supersedes=any(piece.supersedes for piece in newest),
+            clear=per_key(self._load(table, cleared), table.address) if cleared else None,
+            retires=set(newest).__contains__,
+        )
+        self._commit([change], batch=None)
+
+    def _commit(self, changes: Sequence[Change], batch: tuple[str, int] | None) -> None:
         name = f"{self.version + 1:08d}-{uuid.uuid4().hex[:8]}"
         states = side_by_side(self.spark, lambda change: self._apply(change, name), changes)
-        manifest = {
-            "version": self.version,
+        manifest = self._manifest | {
             "tables": self._manifest["tables"] | dict(states),
             "batches": self._manifest["batches"] | dict([batch] if batch else []),
         }
         if manifest != self._manifest:
             self._publish(manifest | {"version": self.version + 1}, name)
-        for change in changes:
-            self.compact(change.table, MAX_PIECES)
-
-    def compact(self, table: Table, tolerated: int = 1) -> None:
-        """Rewrite the months that lie in more than ``tolerated`` folders into one folder each."""
-        pieces = self._pieces(table)
-        spread = Counter(piece.partition for piece in pieces)
-        if crowded := [piece for piece in pieces if spread[piece.partition] > tolerated]:
-            rows = self._current(table, crowded)
-            self.commit(Change(table, rows, retires=lambda piece: piece in crowded))
 
     def _apply(self, change: Change, commit: str) -> tuple[str, dict]:
         """Write one change, and return its table's name and entry for the next manifest."""
@@ -220,10 +287,17 @@ class Store:
         pending.rename(self._commits / f"{manifest['version']:08d}.json")
         self._manifest = manifest
 
-    def _current(self, table: Table, pieces: list[_Piece]) -> DataFrame:
+    def _current(
+        self,
+        table: Table,
+        pieces: list[_Piece],
+        narrow: Callable[[DataFrame], DataFrame] = lambda scan: scan,
+        narrow_upserts: Callable[[DataFrame, DataFrame], DataFrame] = lambda scan, older: scan,
+    ) -> DataFrame:
         """The rows of ``pieces`` that no later one supersedes. Segment names sort by age.
 
-        Only a piece that is followed by an upsert in its own month goes through a join.
+        Only a piece that is followed by an upsert in its own month goes through a join. The two
+        functions filter the scans of rows and of upserted keys before that.
         """
         upserts = [piece for piece in pieces if piece.supersedes]
         last_upsert = {piece.partition: piece.segment for piece in upserts}
@@ -232,10 +306,12 @@ class Store:
             if piece.has_rows:
                 outdated = piece.segment < last_upsert.get(piece.partition, "")
                 (contested if outdated else settled).append(piece)
-        rows = self._load(table, settled)
+        rows = narrow(self._load(table, settled))
         if contested:
-            newest = per_key(self._load(table, upserts), table.key, _newest=F.max("segment"))
-            compared = join_on(self._load(table, contested), newest, table.key, "left")
+            older = narrow(self._load(table, contested))
+            upserted = narrow_upserts(self._load(table, upserts), older)
+            newest = per_key(upserted, table.key, _newest=F.max("segment"))
+            compared = join_on(older, newest, table.key, "left")
             rows = rows.union(compared.where("(_newest > segment) IS NOT TRUE").drop("_newest"))
         return rows.drop("segment")
 

@@ -48,6 +48,10 @@ SCHEMAS = {
     "team_members": """
         member_id BIGINT, team_id STRING, person STRING, full_name STRING, email STRING,
         phone STRING, joined_on DATE, left_on DATE""",
+    # For teams with many sites: the site that each draft plans, and where each person serves.
+    # A person's highest listing counts. Whatever is not listed belongs to its team's unnamed site.
+    "draft_sites": "draft_id BIGINT, team_id STRING, site_id BIGINT",
+    "member_sites": "listing_id BIGINT, team_id STRING, person STRING, site_id BIGINT",
 }
 
 # Spark does not split a scan into pieces smaller than this.

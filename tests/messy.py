@@ -173,4 +173,6 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
             joined_on=DATES,
             left_on=[*DATES, None, None, None],
         ),
+        "draft_sites": rows(14, "draft_id", site_id=[1, 1, 2]),
+        "member_sites": rows(24, "listing_id", person=NAMES, site_id=[1, 1, 2, 3]),
     }

@@ -70,6 +70,12 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def file_times(folder: Path) -> dict[str, int]:
+    """When each file below a folder was last written."""
+    files = (path for path in folder.rglob("*") if path.is_file())
+    return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in files}
+
+
 def stored_contents(store: Store) -> dict[str, list[str]]:
     """Everything in a store, as seen by a new reader, in a form that can be compared."""
     reader = Store(store.spark, store.root)

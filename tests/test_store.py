@@ -1,4 +1,6 @@
+import re
 from datetime import date
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
@@ -88,6 +90,47 @@ def test_a_large_table_is_filtered_by_a_batch_only_if_that_is_small(store, items
     assert store.read_near(ITEMS, items(("a", MAY, 0), ("b", MAY, 0))).count() == 3
 
 
+def test_a_lookup_filters_each_scan_before_updates_are_merged(store, items, as_if_large):
+    for value in (1, 2):
+        store.commit(ITEMS.upsert(items(("a", MAY, value), ("b", MAY, 10 * value))))
+    near = store.read_near(ITEMS, items(("a", MAY, 0)))
+    plan = near._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    steps = [line for line in plan if re.search("Join|Aggregate|Relation.*parquet", line)]
+    above_scans = [above for above, step in pairwise(steps) if "Relation" in step]
+    assert len(above_scans) == 3 and all("Join LeftSemi" in step for step in above_scans)
+    assert bag(near, "value") == {(2,): 1}
+
+
+def test_a_lookup_by_other_columns_sees_updated_and_cleared_keys(store, items, as_if_large):
+    store.commit(ITEMS.upsert(items(("a", MAY, 1), ("b", MAY, 1), ("c", MAY, 1))))
+    store.commit(ITEMS.upsert(items(("a", MAY, 2)), clear=items(("b", MAY, 0))))
+    assert bag(store.read_near(ITEMS, items(("x", MAY, 1)), by=["value"]), "key") == {("c",): 1}
+
+
+def test_small_commits_leave_a_large_piece_and_other_months_alone(spark, store, items, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PIECES", 3)
+    many = spark.range(20_000).select(F.md5(F.col("id").cast("string")), F.lit(MAY), F.lit(0))
+    store.commit(ITEMS.upsert(items(("a", MAY, 1), ("b", MAY, 2), ("j", JUNE, 3)).union(many)))
+    first = set(store.folders(ITEMS))
+    store.commit(ITEMS.upsert(items(("a", MAY, 4)), clear=items(("b", MAY, 0))))
+    store.commit(ITEMS.append(items(("c", MAY, 5))))
+    assert first < set(store.folders(ITEMS)) and len(store.folders(ITEMS)) == 4
+    assert sorted(bag(store.read(ITEMS).where("value > 0"), "value")) == [(3,), (4,), (5,)]
+
+
+def test_rows_are_rewritten_only_a_few_times_however_many_commits_follow():
+    pieces, written, n_commits = [], 0, 10_000
+    for _ in range(n_commits):
+        pieces.append(store_module._Piece("rows", "", False, 1))
+        written += 1
+        if len(pieces) > store_module.MAX_PIECES:
+            merged = store_module._worth_merging(pieces)
+            n_bytes = sum(piece.n_bytes for piece in merged)
+            pieces[-len(merged) :] = [merged[0]._replace(n_bytes=n_bytes)]
+            written += n_bytes
+    assert written < 8 * n_commits
+
+
 def test_crowded_months_are_compacted_and_no_file_is_removed(store, items, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_PIECES", 2)
     files = set()
