@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from rosterspark.functions.documents import title
 from rosterspark.functions.lists import all_that_apply
-from rosterspark.model import HEADER_TEXTS, ROLES, SECTIONS, TEAM_MONTH, Role
+from rosterspark.model import HEADER_TEXTS, PERSON, PERSON_DAY, ROLES, SECTIONS, TEAM_MONTH, Role
 from rosterspark.operators import flatten, nesting, rules
+from rosterspark.operators.keyed import narrowed
 from rosterspark.operators.rendering import HTML, Layout, page
 from rosterspark.session import checkpoint
-from rosterspark.sources.folders import team_folder, write_files
+from rosterspark.sources.folders import team_folder, write_new_folder
 from rosterspark.sources.store import Store, Table
 from rosterspark.sources.tables import Tables
 
@@ -23,7 +24,7 @@ NEXT_DOCUMENTS = Table("next_documents", format="json")
 PUBLISHED_DOCUMENTS = Table("published_documents", ["draft_id"], format="json")
 
 BREACHES, DRAFT_LOADS, DRAFT_REPORTS, DRAFT_TOTALS, WITHHELD = (
-    Table(name, ["draft_id"])
+    Table(name, ["draft_id"], month="period")
     for name in ("breaches", "draft_loads", "draft_reports", "draft_totals", "withheld_drafts")
 )
 
@@ -32,6 +33,14 @@ def _missing_header_texts() -> Column:
     return all_that_apply(**{name: F.col(name).isNull() for name in HEADER_TEXTS})
 
 
+def staffed_drafts(
+    drafts: DataFrame, services: DataFrame, entries: DataFrame, roles: Sequence[Role]
+) -> DataFrame:
+    """The ``staffed_services`` of the given drafts. No other services or entries are aggregated."""
+    own = narrowed(services, drafts, ["draft_id"]).join(drafts, "draft_id", "left_semi")
+    return checkpoint(nesting.staffed_services(own, narrowed(entries, own, ["service_id"]), roles))
+
+
 def update_drafts(
     drafts: DataFrame,
     services: DataFrame,
@@ -48,9 +57,14 @@ def update_drafts(
     Breaches of the staffing rules are listed but do not stop a draft. One whose header lacks a
     text is withheld: it gets totals and loads, but no document and no report.
     """
-    staffed = checkpoint(nesting.staffed_services(services, entries, roles))
-    shifts = staffed.join(drafts, "draft_id", "left_semi").select(
-        "draft_id", "service_id", F.inline("crew")
+    staffed = staffed_drafts(drafts, services, entries, roles)
+    shifts = staffed.select("draft_id", "service_id", F.inline("crew"))
+    n_shifts = shifts.count()
+    breaches = rules.breaches(
+        shifts,
+        narrowed(restrictions, shifts, PERSON, n_shifts),
+        narrowed(commitments, shifts, PERSON_DAY, n_shifts),
+        narrowed(answers, shifts, PERSON_DAY, n_shifts),
     )
     headers = drafts.withColumn("missing", _missing_header_texts())
     documents = checkpoint(nesting.nest_drafts(headers, staffed, roles))
@@ -62,7 +76,7 @@ def update_drafts(
         ).drop("missing")
     )
     outputs = {
-        BREACHES: rules.breaches(shifts, restrictions, commitments, answers),
+        BREACHES: breaches.join(drafts.select("draft_id", "period"), "draft_id"),
         DRAFT_TOTALS: totals,
         DRAFT_LOADS: flatten.declared_loads(documents.drop("missing")),
         PUBLISHED_DOCUMENTS: published,
@@ -140,4 +154,5 @@ def export_documents(documents: DataFrame, folder: str) -> int:
     ids = [name for name in documents.drop("team_id").columns if name.endswith("_id")]
     file_name = F.concat(F.concat_ws("_", "period", *ids), F.lit(".json"))
     path = F.concat_ws("/", team_folder(F.col("team_id")), file_name)
-    return write_files(documents, folder, path, F.to_json(F.struct(*SECTIONS), {"pretty": "true"}))
+    text = F.to_json(F.struct(*SECTIONS), {"pretty": "true"})
+    return write_new_folder(documents, folder, path, text)

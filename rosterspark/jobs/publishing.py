@@ -1,5 +1,6 @@
 """Keeping one stored report per team and month, showing its latest valid save."""
 
+import json
 from collections.abc import Sequence
 from datetime import date
 
@@ -17,12 +18,16 @@ from rosterspark.jobs.intake import (
 from rosterspark.model import ROLES, SAVE_ORDER, TEAM_MONTH, Role
 from rosterspark.operators.rendering import HTML, Layout, page, with_sizes
 from rosterspark.session import checkpoint
-from rosterspark.sources.folders import team_folder, write_files
-from rosterspark.sources.store import Change, Store, Table
+from rosterspark.sources.files import Folder
+from rosterspark.sources.folders import month_file
+from rosterspark.sources.store import Change, Extent, Store, Table
 from rosterspark.sources.tables import Tables
 
 REPORTS = Table("reports", TEAM_MONTH, month="period")
 
+# A file in a site that names the store, and the version of it, that the site was last brought up to.
+_EXPORT_MARK = ".exported.json"
+
 
 def report_changes(
     parsed: DataFrame,
@@ -30,13 +35,14 @@ def report_changes(
     roles: Sequence[Role] = ROLES,
     layout: Layout = HTML,
     rebuild: bool = False,
+    extent: Extent | None = None,
 ) -> list[Change]:
     """The changes that parsed saves bring: newer reports, and invalid saves for the quarantine.
 
     Only the reports that change are rendered. Each notes the commit it is ``written_by`` and the
     save whose report it replaces.
     """
-    reports = newer_documents(parsed, store, REPORTS, or_same=rebuild).select(
+    reports = newer_documents(parsed, store, REPORTS, or_same=rebuild, extent=extent).select(
         *TEAM_MONTH,
         *SAVE_ORDER,
         title().alias("title"),
@@ -72,11 +78,22 @@ def manifest(store: Store) -> DataFrame:
     return with_sizes(store.read(REPORTS).select(*columns))
 
 
-def export_site(store: Store, folder: str) -> int:
-    """Write every report to ``team_id=<team>/<year>-<month>/index.html`` in a new folder."""
-    month = F.substring(F.col("period").cast("string"), 1, 7)
-    path = F.concat_ws("/", team_folder(F.col("team_id")), month, F.lit("index.html"))
-    return write_files(store.read(REPORTS), folder, path, F.col("html"))
+def export_site(store: Store, folder: str, everything: bool = False) -> int:
+    """Bring a folder's ``team_id=<team>/<year>-<month>/index.html`` pages up to date.
+
+    Only the reports written since the folder's last export are looked at, unless ``everything`` is
+    asked for. Pages that are already right and all other files stay untouched. Returns the number of
+    pages written.
+    """
+    site = Folder(store.spark, folder)
+    mark, reports = site.location / _EXPORT_MARK, store.read(REPORTS)
+    exported = json.loads(mark.read_text()) if mark.exists() and not everything else {}
+    if exported.get("store") == store.identity:
+        reports = reports.where(F.col("written_by") > exported["version"])
+    n_pages = site.write(reports, month_file("index.html"), F.col("html"))
+    now = json.dumps({"store": store.identity, "version": store.version})
+    site.write(store.spark.range(1, numPartitions=1), F.lit(_EXPORT_MARK), F.lit(now))
+    return n_pages
 
 
 def publish_monthly_reports(

@@ -13,7 +13,7 @@ from rosterspark.operators.keyed import latest
 
 
 @cache
-def _steps() -> dict[str, Column]:
+def _steps(with_team: bool) -> dict[str, Column]:
     """The stages of reading a body, each built on the ones before it."""
     body, document = F.col("body"), F.col("_document")
     well_typed = strict_json.conforms(F.col("_outline"), DOCUMENT, OPTIONAL_FIELDS)
@@ -30,6 +30,7 @@ def _steps() -> dict[str, Column]:
         "error_code": F.explode(
             F.array(
                 first_that_applies(
+                    no_team=F.isnull("team_id") if with_team else F.lit(False),
                     malformed_json=document.isNull(),
                     required_field=~well_typed.eqNullSafe(True),
                     invalid_period=F.col("_period").isNull(),
@@ -44,6 +45,7 @@ def parse_saves(saves: DataFrame) -> DataFrame:
 
     ``error_code`` is the first that applies, and leaves the other new columns null:
 
+    * ``no_team``: there is a ``team_id`` column and it is null, as for a file outside any team's folder.
     * ``malformed_json``: the body is not exactly one strict JSON object.
     * ``required_field``: a required field is missing or null, or a known field has a wrong type.
     * ``invalid_period``: the month name is unknown or the year implausible.
@@ -53,7 +55,7 @@ def parse_saves(saves: DataFrame) -> DataFrame:
     """
     strict_json.keep_last_repeated_key(saves.sparkSession)
     parsed = saves
-    for name, step in _steps().items():
+    for name, step in _steps("team_id" in saves.columns).items():
         parsed = parsed.withColumn(name, step)
     return parsed.selectExpr(
         *saves.columns,

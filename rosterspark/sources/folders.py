@@ -1,14 +1,20 @@
 """Folders with one file per document or page, the form that people edit and browse."""
 
-from collections.abc import Iterator
-from pathlib import PurePosixPath
+import re
+from collections.abc import Sequence
+from urllib.parse import unquote
 
-import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterspark.sources.location import Location
+from rosterspark.session import checkpoint
+from rosterspark.sources.files import Folder
+
+# What exports leave beside their documents. Every other file in a folder is taken for a document.
+BOOKKEEPING_FILES = ("_SUCCESS", ".*.crc", ".*.pending")
+
+# A larger file is no schedule. It is rejected without being read.
+MAX_DOCUMENT_BYTES = 16 << 20
 
 _TEAM_FOLDER = r".*/team_id=([^/]*)/"
 
@@ -18,78 +24,70 @@ def team_folder(team_id: Column) -> Column:
     return F.concat(F.lit("team_id="), F.replace(F.url_encode(team_id), F.lit("+"), F.lit("%20")))
 
 
+def month_file(name: str) -> Column:
+    """The path ``team_id=<team>/<year>-<month>/<name>`` for a row's team and period."""
+    month = F.substring(F.col("period").cast("string"), 1, 7)
+    return F.concat_ws("/", team_folder(F.col("team_id")), month, F.lit(name))
+
+
 def _percent_decoded(text: Column) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
 
+def _has_part_like(path: Column, patterns: Sequence[str]) -> Column:
+    names = "|".join("[^/]*".join(map(re.escape, pattern.split("*"))) for pattern in patterns)
+    return path.rlike(f"(^|/)({names})(/|$)")
+
+
 def read_schedule_folder(
-    spark: SparkSession, folder: str, team_id: str | None = None, pattern: str = "*.json"
+    spark: SparkSession,
+    folder: str,
+    team_id: str | None = None,
+    message: str | None = None,
+    ignore: Sequence[str] = (),
 ) -> DataFrame:
-    """Every matching file below ``folder`` as a save, with the columns of ``schedule_files``.
+    """Every file below ``folder``, whatever its name, as a row of ``schedule_files``.
 
-    The team is ``team_id``, or else the nearest ``team_id=`` directory above the file. A file is
-    saved when it was last modified, and its ``save_id`` is a hash of its path, time and content.
-    Empty files and files that are not UTF-8 are kept, with a body that parsing will reject.
+    Only files and directories named like ``ignore`` or ``BOOKKEEPING_FILES`` are left out; ``*`` is a
+    wildcard. The team is ``team_id``, or else the nearest ``team_id=`` directory above the file, or
+    else null. A file is saved when it was last modified, and its ``save_id`` is a hash of its path,
+    time and content. Files that are empty, unreadable, huge or not UTF-8 get a body that parsing
+    rejects. The files are read once, now, so later edits do not change the result.
     """
-    files = spark.read.load(
-        str(folder), "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern
+    source = Folder(spark, folder)
+    files = source.files().where(~_has_part_like(F.col("path"), [*BOOKKEEPING_FILES, *ignore]))
+    files = source.dealt_out(files).select(
+        "modified_micros",
+        F.concat_ws("/", F.lit(unquote(source.location.uri)), F.nullif("path", F.lit(""))).alias("uri"),
+        source.content(F.when(F.col("n_bytes") <= MAX_DOCUMENT_BYTES, F.col("path"))).alias("content"),
     )
-    files = files.unionByName(_empty_files(files), allowMissingColumns=True)
-    if team_id is None:
-        team = F.when(
-            F.col("path").rlike(_TEAM_FOLDER),
-            _percent_decoded(F.regexp_extract("path", _TEAM_FOLDER, 1)),
-        ).otherwise(F.raise_error(F.concat(F.lit("No team_id= directory above "), "path")))
-    else:
-        team = F.lit(team_id)
+    named_team = _percent_decoded(F.regexp_extract("uri", _TEAM_FOLDER, 1))
+    team = F.coalesce(F.lit(team_id), F.when(F.col("uri").rlike(_TEAM_FOLDER), named_team))
     text = F.coalesce(F.col("content").cast("string"), F.lit(""))
     garbled = F.concat(F.lit("\N{REPLACEMENT CHARACTER}"), F.make_valid_utf8(text))
-    modified = F.coalesce(F.unix_micros("modificationTime"), F.lit(0))
-    saved_at = F.timestamp_add("MICROSECOND", modified, F.expr("TIMESTAMP_NTZ '1970-01-01'"))
-    return files.select(
-        F.xxhash64("path", "modificationTime", "content").alias("save_id"),
-        team.alias("team_id"),
-        F.col("path").alias("source_file"),
-        saved_at.alias("saved_at"),
-        saved_at.alias("received_at"),
-        F.lit(None).cast("string").alias("message"),
-        F.when(F.is_valid_utf8(text), text).otherwise(garbled).alias("body"),
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01'")
+    saved_at = F.timestamp_add("MICROSECOND", "modified_micros", epoch)
+    return checkpoint(
+        files.select(
+            F.xxhash64("uri", "modified_micros", "content", team).alias("save_id"),
+            team.alias("team_id"),
+            F.col("uri").alias("source_file"),
+            saved_at.alias("saved_at"),
+            saved_at.alias("received_at"),
+            F.lit(message).cast("string").alias("message"),
+            F.when(F.is_valid_utf8(text), text).otherwise(garbled).alias("body"),
+        )
     )
 
 
-def _empty_files(files: DataFrame) -> DataFrame:
-    """Paths that Spark lists for a scan but gives no row for, because they hold no bytes.
-
-    The listing is the one that Spark already holds in memory to plan the scan.
-    """
-    listing = pa.table({"uri": pa.array(files.inputFiles(), pa.string())})
-    path = F.regexp_replace(_percent_decoded(F.col("uri")), "^([^:/]+):///", "$1:/")
-    listed = files.sparkSession.createDataFrame(listing).select(path.alias("path"))
-    return listed.join(files.select("path"), "path", "left_anti")
-
-
-def write_files(rows: DataFrame, folder: str, path: Column, text: Column) -> int:
-    """Write one UTF-8 file per row into a new folder, from the executors, and count them.
+def write_new_folder(rows: DataFrame, folder: str, path: Column, text: Column) -> int:
+    """Write one file per row into a folder that must not exist yet, so that no edits are lost.
 
-    ``path`` is relative to the folder and must be unique. A retried task writes the same files
-    again, and ``_SUCCESS`` marks the folder as complete.
+    ``_SUCCESS`` marks the folder as complete. Returns the number of files.
     """
-    target = Location(rows.sparkSession, folder)
-    if target.exists():
-        raise FileExistsError(f"{target.path} exists; exports go to a new folder")
-    uri = target.uri.replace("s3a://", "s3://", 1)
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = FileSystem.from_uri(uri)
-        for batch in batches:
-            for row in batch.to_pylist():
-                file = PurePosixPath(root, row["path"])
-                file_system.create_dir(str(file.parent))
-                with file_system.open_output_stream(str(file), compression=None) as stream:
-                    stream.write(row["text"].encode())
-            yield pa.record_batch({"files": [batch.num_rows]})
-
-    written = rows.select(path.alias("path"), text.alias("text")).mapInArrow(write, "files BIGINT")
-    count = written.agg(F.sum("files")).first()[0] or 0
-    (target / "_SUCCESS").create("")
+    target = Folder(rows.sparkSession, folder)
+    if target.location.exists():
+        raise FileExistsError(f"{target.location.path} exists; exports go to a new folder")
+    count = target.write(rows, path, text)
+    (target.location / "_SUCCESS").create("")
     return count

@@ -9,15 +9,16 @@ from rosterspark.operators.facts import blocking, dated, with_month
 from rosterspark.operators.keyed import having, join_on, narrowed, per_key, stack
 from rosterspark.operators.replacements import dropout_alerts, names_a_replacement
 from rosterspark.session import checkpoint
-from rosterspark.sources.store import Change, Store, Table
+from rosterspark.sources.store import Change, Extent, Store, Table
+from rosterspark.sources.tables import Tables
 from rosterspark.streaming.feed import Feed, replay
 
-ALERTS = Table("dropout_alerts")
-ESCALATIONS = Table("escalations", PERSON_DAY)
+ALERTS = Table("dropout_alerts", month="month")
+ESCALATIONS = Table("escalations", PERSON_DAY, month="month")
 
 SHIFTS = Table("seen_shifts", PERSON_DAY, month="month")
 POSTINGS = Table("earliest_postings", PERSON_DAY, month="month")
-CONFLICTS = Table("commitment_conflicts", ["entry_id"])
+CONFLICTS = Table("live_conflicts", ["entry_id"], month="month")
 
 ESCALATE_AFTER = "INTERVAL 24 HOURS"
 
@@ -26,22 +27,39 @@ def _notices(feed: Feed) -> DataFrame:
     return dated(feed.stream("dropouts")).drop("reason").dropDuplicates(["notice_id"])
 
 
+def affected_shifts(entries: DataFrame, notices: DataFrame) -> DataFrame:
+    """The entries that a batch of notices is about. Its dates are pushed into the scan."""
+    # One row per distinct date, however large the batch.
+    per_date = dict(notices.groupBy("service_date").count().collect())
+    on_those_dates = entries.where(F.col("service_date").isin(list(per_date)))
+    near = narrowed(on_those_dates, notices, PERSON_DAY, sum(per_date.values()))
+    return having(near, notices, PERSON_DAY).select("entry_id", "service_id", *PERSON_DAY, "role")
+
+
+def _alerts(notices: DataFrame, tables: Tables) -> DataFrame:
+    shifts = checkpoint(affected_shifts(tables["shift_entries"], notices))
+    n_shifts, low, high = shifts.selectExpr("count(*)", "min(service_id)", "max(service_id)").first()
+    services = tables["draft_services"].where(F.col("service_id").between(low, high))
+    return dropout_alerts(
+        notices,
+        shifts,
+        narrowed(services, shifts, ["service_id"], n_shifts),
+        narrowed(tables["restrictions"], shifts, ["team_id", "role"], n_shifts),
+    )
+
+
 def follow_dropout_alerts(feed: Feed, store: Store) -> StreamingQuery:
     """Append the alerts of each new notice, against the roster as it stands when it arrives."""
-    tables = feed.tables
 
     def changes(notices: DataFrame) -> list[Change]:
-        entries = narrowed(tables["shift_entries"], notices, PERSON_DAY)
-        entries = checkpoint(having(entries, notices, PERSON_DAY))
-        services = narrowed(tables["draft_services"], entries, ["service_id"])
-        return [ALERTS.append(dropout_alerts(notices, entries, services, tables["restrictions"]))]
+        return [ALERTS.append(with_month(_alerts(notices, feed.tables)))]
 
     return feed.start("dropout_alerts", _notices(feed), store, changes, stateful=True)
 
 
 def stream_dropout_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert the leader to each dropout, with the shift and the first standby who could take it."""
-    return replay(spark, data_dir, follow_dropout_alerts).read(ALERTS)
+    return replay(spark, data_dir, follow_dropout_alerts).read(ALERTS).drop("month")
 
 
 def follow_escalations(feed: Feed, store: Store) -> StreamingQuery:
@@ -53,6 +71,7 @@ def follow_escalations(feed: Feed, store: Store) -> StreamingQuery:
     in_time = f"resolved_at <= opened_at + {ESCALATE_AFTER}"
 
     def changes(cases: DataFrame) -> list[Change]:
+        cases = with_month(cases)
         overdue = cases.where(f"({in_time}) IS NOT TRUE")
         return [ESCALATIONS.upsert(overdue, clear=cases.where(in_time))]
 
@@ -70,7 +89,7 @@ def follow_escalations(feed: Feed, store: Store) -> StreamingQuery:
 
 def stream_unresolved_dropouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Escalate the dropouts that had no replacement a day after their first notice."""
-    return replay(spark, data_dir, follow_escalations).read(ESCALATIONS)
+    return replay(spark, data_dir, follow_escalations).read(ESCALATIONS).drop("month")
 
 
 def follow_commitment_conflicts(feed: Feed, store: Store) -> StreamingQuery:
@@ -82,17 +101,20 @@ def follow_commitment_conflicts(feed: Feed, store: Store) -> StreamingQuery:
     """
     shift, key = ("entry_id", *PERSON_DAY, "role"), POSTINGS.address
 
-    def with_stored(table: Table, new: DataFrame, touched: DataFrame) -> DataFrame:
-        stored = having(store.read_near(table, touched), touched, key)
-        return new.union(stored.select(new.columns))
-
     def changes(rows: DataFrame) -> list[Change]:
+        extent = Extent(rows, "month")
+
+        def with_stored(table: Table, new: DataFrame, touched: DataFrame) -> DataFrame:
+            stored = having(store.read_near(table, touched, extent=extent), touched, key)
+            return new.union(stored.select(new.columns))
+
         entered = rows.where("entry_id IS NOT NULL").drop("posted_at")
         posted = rows.where("entry_id IS NULL")
         postings = with_stored(POSTINGS, posted.select(*key, "posted_at"), touched=rows)
         earliest = checkpoint(per_key(postings, key, posted_at=F.min("posted_at")))
         conflicts = join_on(with_stored(SHIFTS, entered, touched=posted), earliest, key).selectExpr(
             *shift,
+            "month",
             "posted_at",
             "greatest(posted_at, entered_at) AS arose_at",
             "if(posted_at > entered_at, 'commitment', 'assignment') AS caused_by",
@@ -108,4 +130,4 @@ def follow_commitment_conflicts(feed: Feed, store: Store) -> StreamingQuery:
 
 def stream_commitment_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch clashes with the children's department, and say which roster changed second."""
-    return replay(spark, data_dir, follow_commitment_conflicts).read(CONFLICTS)
+    return replay(spark, data_dir, follow_commitment_conflicts).read(CONFLICTS).drop("month")

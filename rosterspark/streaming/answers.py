@@ -9,16 +9,16 @@ from rosterspark.model import PERSON_DAY, ROLES, TEAM_DAY
 from rosterspark.operators.facts import ranked_answers, with_month
 from rosterspark.operators.keyed import join_on, per_key
 from rosterspark.session import checkpoint
-from rosterspark.sources.store import Change, Store, Table
+from rosterspark.sources.store import Change, Extent, Store, Table
 from rosterspark.streaming.counters import add_counts
 from rosterspark.streaming.feed import Feed, replay
 
 STANDING_ANSWERS = Table("standing_answers", PERSON_DAY, month="month")
-HEADCOUNTS = Table("headcounts", TEAM_DAY)
+HEADCOUNTS = Table("headcounts", TEAM_DAY, month="month")
 
-PROGRESS = Table("answer_progress", ("team_id", "answer_day"))
+PROGRESS = Table("answer_progress", ("team_id", "answer_day"), month="month")
 SEEN_ANSWERS = Table("seen_answers", ["answer_id"], month="month")
-LATE_ANSWERS = Table("late_answers")
+LATE_ANSWERS = Table("late_answers", month="month")
 
 LATE_AFTER = "INTERVAL 48 HOURS"
 
@@ -34,10 +34,10 @@ def follow_headcounts(feed: Feed, store: Store) -> StreamingQuery:
     """
 
     def changes(answers: DataFrame) -> list[Change]:
-        key = STANDING_ANSWERS.address
+        key, extent = STANDING_ANSWERS.address, Extent(answers, "month")
         arrived = per_key(answers, key, answer=F.max("answer"))
-        stored = store.read_near(STANDING_ANSWERS, arrived).withColumnRenamed("answer", "old")
-        compared = join_on(arrived, stored, key, "left")
+        stored = store.read_near(STANDING_ANSWERS, answers, extent=extent)
+        compared = join_on(arrived, stored.withColumnRenamed("answer", "old"), key, "left")
         moved = checkpoint(compared.where("old IS NULL OR answer > old"))
         deltas = {
             name: F.count_if(F.expr(f"answer.available IS {value}"))
@@ -46,7 +46,7 @@ def follow_headcounts(feed: Feed, store: Store) -> StreamingQuery:
         }
         return [
             STANDING_ANSWERS.upsert(moved.drop("old")),
-            add_counts(store, HEADCOUNTS, moved, **deltas),
+            add_counts(store, HEADCOUNTS, moved, extent, **deltas),
         ]
 
     answers = with_month(ranked_answers(feed.stream("survey_answers")))
@@ -55,7 +55,7 @@ def follow_headcounts(feed: Feed, store: Store) -> StreamingQuery:
 
 def headcounts(store: Store, needed: int = len(ROLES)) -> DataFrame:
     """The stored headcounts; a date is ``short_handed`` with fewer yeses than ``needed``."""
-    return store.read(HEADCOUNTS).withColumn("short_handed", F.col("n_yes") < needed)
+    return store.read(HEADCOUNTS).drop("month").withColumn("short_handed", F.col("n_yes") < needed)
 
 
 def stream_available_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,18 +71,20 @@ def follow_answer_progress(feed: Feed, store: Store) -> StreamingQuery:
     """
 
     def changes(answers: DataFrame) -> list[Change]:
-        fresh = checkpoint(store.unseen(SEEN_ANSWERS, answers.distinct()))
+        extent = Extent(answers, "month")
+        fresh = checkpoint(store.unseen(SEEN_ANSWERS, answers.distinct(), extent))
         late = F.expr(f"received_at > answered_at + {LATE_AFTER}")
         counted = add_counts(
             store,
             PROGRESS,
             fresh.withColumn("answer_day", F.col("answered_at").cast("date")),
+            extent,
             n_answers=F.count_if(~late),
             n_yes=F.count_if(~late & F.col("available")),
             n_late=F.count_if(late),
         )
         seen = SEEN_ANSWERS.append(fresh.select(SEEN_ANSWERS.address))
-        return [counted, seen, LATE_ANSWERS.append(fresh.where(late).drop("month"))]
+        return [counted, seen, LATE_ANSWERS.append(fresh.where(late))]
 
     answers = feed.stream("survey_answers").withColumn("month", month_of("answered_at"))
     return feed.start("answer_progress", answers, store, changes)
@@ -90,4 +92,4 @@ def follow_answer_progress(feed: Feed, store: Store) -> StreamingQuery:
 
 def stream_survey_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count incoming answers per team and day, without redeliveries and with late ones apart."""
-    return replay(spark, data_dir, follow_answer_progress).read(PROGRESS)
+    return replay(spark, data_dir, follow_answer_progress).read(PROGRESS).drop("month")

@@ -4,13 +4,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterspark.operators.keyed import join_on, per_key
-from rosterspark.sources.store import Change, Store, Table
+from rosterspark.sources.store import Change, Extent, Store, Table
 
 
-def add_counts(store: Store, table: Table, rows: DataFrame, **counts: Column) -> Change:
+def add_counts(
+    store: Store, table: Table, rows: DataFrame, extent: Extent, **counts: Column
+) -> Change:
     """The change that adds a batch's ``counts`` to the stored ones of the keys it touches."""
     key = table.address
     added = per_key(rows, key, **counts)
-    stored = store.read_near(table, added).select(*key, F.struct(*counts).alias("stored"))
+    stored = store.read_near(table, added, extent=extent)
+    stored = stored.select(*key, F.struct(*counts).alias("stored"))
     totals = (f"{name} + coalesce(stored.{name}, 0) AS {name}" for name in counts)
     return table.upsert(join_on(added, stored, key, "left").selectExpr(*key, *totals))

@@ -34,12 +34,10 @@ _LOCAL_DISK_SETTINGS = {
 _REPLAY_FILE_ROWS = 40_000
 
 
-def _stream_settings(store: Store) -> dict[str, str]:
-    """Unless the session says otherwise, state gets one partition per core."""
-    spark, partitions = store.spark, "spark.sql.shuffle.partitions"
-    count = spark.conf.get(partitions, None) or str(spark.sparkContext.defaultParallelism)
-    local = _LOCAL_DISK_SETTINGS if Location(spark, store.root).uri.startswith("file:") else {}
-    return {**_STATE_SETTINGS, **local, partitions: count}
+def _stream_settings(store: Store, partitions: int | None) -> dict[str, str]:
+    is_local = Location(store.spark, store.root).uri.startswith("file:")
+    chosen = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
+    return {**_STATE_SETTINGS, **(_LOCAL_DISK_SETTINGS if is_local else {}), **chosen}
 
 
 @dataclass(frozen=True)
@@ -48,11 +46,15 @@ class Feed:
 
     With an interval ``every``, such as ``"1 minute"``, a job runs until it is stopped. Without one
     it works off the files that are there and ends, and its next start goes on from that point.
+
+    ``partitions`` is the number of shuffle and state partitions, by default the session's. A stream
+    keeps the number that it first started with, so choose it for the largest load to come.
     """
 
     tables: Tables
     every: str | None = None
     files_per_batch: int = 1_000
+    partitions: int | None = None
 
     def stream(self, name: str) -> DataFrame:
         return self._watch(name, self.tables.path(name), self.files_per_batch)
@@ -73,24 +75,26 @@ class Feed:
         """Start a stream that commits the ``changes`` of each batch to the store.
 
         A batch's number is committed with its changes. If Spark hands the batch over again after
-        a stop, it is not applied twice. The batch of a ``stateful`` stream is checkpointed first,
-        even then, because it must pass through the state exactly once.
+        a stop, it is not applied twice. Every batch is read once: it is cached for the commit, or,
+        in a ``stateful`` stream, checkpointed, because it must not pass through the state again.
         """
         progress = Location(store.spark, f"{store.root}/_checkpoints/{name}")
         if store.has_batch(name, 0) and not progress.exists():
             raise FileNotFoundError(f"{progress.path} is gone, so the stream cannot resume")
 
         def commit(batch: DataFrame, batch_id: int) -> None:
-            rows = checkpoint(batch) if stateful else batch
-            if store.has_batch(name, batch_id):
-                return
-            # Spark turns adaptive execution off for a stateful stream, but that part is done.
-            with with_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-                store.commit(*changes(rows), batch=(name, batch_id))
+            rows = checkpoint(batch) if stateful else batch.persist()
+            try:
+                if not store.has_batch(name, batch_id):
+                    # Spark turns adaptive execution off for a stateful stream; that part is done.
+                    with with_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+                        store.commit(*changes(rows), batch=(name, batch_id))
+            finally:
+                rows.unpersist()
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(commit).outputMode(output_mode).trigger(**trigger)
-        with with_settings(store.spark, _stream_settings(store)):
+        with with_settings(store.spark, _stream_settings(store, self.partitions)):
             return writer.start(checkpointLocation=progress.path)
 
 
@@ -118,5 +122,8 @@ def replay(
 ) -> Store:
     """Run a streaming job over finished tables, and return the scratch store that it filled."""
     store = Store(spark)
-    follow(Replay(Tables(spark, data_dir)), store).awaitTermination()
+    # Nothing resumes a replay, so its state may as well have one partition per core of today.
+    partitions = spark.conf.get("spark.sql.shuffle.partitions", None)
+    partitions = int(partitions or spark.sparkContext.defaultParallelism)
+    follow(Replay(Tables(spark, data_dir), partitions=partitions), store).awaitTermination()
     return store

@@ -10,11 +10,11 @@ from rosterspark.model import SAVE_ORDER, TEAM_MONTH
 from rosterspark.operators.intervals import EDITED_FILE, editing_sessions, save_bursts
 from rosterspark.operators.keyed import having, join_on
 from rosterspark.operators.parsing import valid_saves
-from rosterspark.sources.store import Change, Store, Table
+from rosterspark.sources.store import Change, Extent, Store, Table
 from rosterspark.streaming.counters import add_counts
 from rosterspark.streaming.feed import Feed, replay
 
-SAVE_COUNTS = Table("save_counts", TEAM_MONTH)
+SAVE_COUNTS = Table("save_counts", TEAM_MONTH, month="period")
 SESSIONS = Table("editing_sessions", EDITED_FILE)
 
 
@@ -22,8 +22,9 @@ def follow_reports(feed: Feed, store: Store) -> StreamingQuery:
     """Publish saves as they arrive, and count the distinct valid ones of each team and month."""
 
     def changes(parsed: DataFrame) -> list[Change]:
-        counted = add_counts(store, SAVE_COUNTS, valid_saves(parsed), n_saves=F.count("*"))
-        return [*report_changes(parsed, store), counted]
+        extent = Extent(parsed, "period")
+        counted = add_counts(store, SAVE_COUNTS, valid_saves(parsed), extent, n_saves=F.count("*"))
+        return [*report_changes(parsed, store, extent=extent), counted]
 
     saves = feed.stream("schedule_files").dropDuplicates(["save_id"])
     return feed.start("reports", parse_for_loading(saves), store, changes, stateful=True)

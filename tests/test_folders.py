@@ -5,7 +5,6 @@ import os
 from datetime import datetime
 
 import pytest
-from pyspark.errors import SparkRuntimeException
 
 from rosterspark.jobs.monthly import export_documents
 from rosterspark.model import SECTIONS
@@ -24,18 +23,28 @@ def test_every_file_becomes_a_save_of_its_team(spark, tmp_path):
         "team_id=a%2Fb c+/latin.json": GOOD.encode("latin-1"),
         "team_id=a%2Fb c+/marked.json": GOOD.encode("utf-8-sig"),
         "team_id=007/notes.txt": b"not a schedule",
+        "team_id=007/MAYO.JSON": GOOD.encode(),
+        "team_id=007/_drafts/_mayo.json": GOOD.encode(),
+        "team_id=007/.mayo": GOOD.encode(),
+        "team_id=007/.git/config": b"left out on request",
+        "stray.json": GOOD.encode(),
     }
     for name, content in files.items():
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_bytes(content)
-    saves = parse_saves(read_schedule_folder(spark, tmp_path)).collect()
-    assert sorted((s.team_id, s.source_file.split("/")[-1], s.error_code) for s in saves) == [
-        ("007", "empty año+%.json", "malformed_json"),
-        ("007", "good.json", None),
-        ("a/b c+", "latin.json", "malformed_json"),
-        ("a/b c+", "marked.json", "malformed_json"),
+    saves = parse_saves(read_schedule_folder(spark, tmp_path, ignore=[".g*t"])).collect()
+    assert sorted((s.source_file.split("/")[-1], s.team_id, s.error_code) for s in saves) == [
+        (".mayo", "007", None),
+        ("MAYO.JSON", "007", None),
+        ("_mayo.json", "007", None),
+        ("empty año+%.json", "007", "malformed_json"),
+        ("good.json", "007", None),
+        ("latin.json", "a/b c+", "malformed_json"),
+        ("marked.json", "a/b c+", "malformed_json"),
+        ("notes.txt", "007", "malformed_json"),
+        ("stray.json", None, "no_team"),
     ]
-    assert len({s.save_id for s in saves}) == 4
+    assert len({s.save_id for s in saves}) == 9
 
 
 def test_the_team_may_be_given_instead(spark, tmp_path):
@@ -44,8 +53,8 @@ def test_the_team_may_be_given_instead(spark, tmp_path):
     os.utime(file, (0, 86_400))
     [save] = read_schedule_folder(spark, file, team_id="media").collect()
     assert (save.team_id, save.body, save.saved_at) == ("media", GOOD, datetime(1970, 1, 2))
-    with pytest.raises(SparkRuntimeException, match="No team_id= directory"):
-        read_schedule_folder(spark, tmp_path).collect()
+    with pytest.raises(FileNotFoundError):
+        read_schedule_folder(spark, tmp_path / "nowhere")
 
 
 def drafted(tables):

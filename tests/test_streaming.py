@@ -4,11 +4,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rosterspark.catalog import STREAMS
+from rosterspark.operators.facts import with_month
+from rosterspark.session import with_settings
 from rosterspark.sources.store import Store
 from rosterspark.sources.tables import SCHEMAS, Tables
 from rosterspark.streaming import alerts, answers, saves
 from rosterspark.streaming.feed import Feed, Replay
-from tests.support import assert_same_rows, read_rows, stated, write_table
+from tests.support import assert_same_rows, physical_plan, read_rows, stated, write_table
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -66,12 +68,27 @@ def test_a_replay_takes_several_batches_and_sets_late_answers_aside(spark, messy
     stream = answers.follow_answer_progress(Replay(messy, n_batches=4), store)
     stream.awaitTermination()
     assert len(stream.recentProgress) == 4
+    assert sum(batch.numInputRows for batch in stream.recentProgress) == messy["survey_answers"].count()
     assert spark.conf.getAll == settings
     late = messy["survey_answers"].where("received_at > answered_at + INTERVAL 2 DAYS").distinct()
     assert_same_rows(store.read(answers.LATE_ANSWERS), late.toArrow())
 
 
+def test_a_batch_with_many_lookups_is_still_read_once(messy, store):
+    stream = alerts.follow_commitment_conflicts(Replay(messy, n_batches=2), store)
+    stream.awaitTermination()
+    n_rows = messy["shift_entries"].count() + messy["commitments"].count()
+    assert sum(batch.numInputRows for batch in stream.recentProgress) == n_rows
+
+
+def test_the_dates_of_a_batch_of_notices_reach_the_scan_of_the_shifts(spark, messy):
+    notices = messy["dropouts"].where("service_date IN ('2026-03-01', '2026-04-05')")
+    shifts = alerts.affected_shifts(messy["shift_entries"], spark.createDataFrame(notices.toArrow()))
+    with with_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        assert "In(service_date, [2026-0" in physical_plan(shifts)
+
+
 def test_a_stream_that_lost_its_checkpoint_refuses_to_start(messy, store):
-    store.commit(alerts.ALERTS.append(messy["dropouts"]), batch=("dropout_alerts", 0))
+    store.commit(alerts.ALERTS.append(with_month(messy["dropouts"])), batch=("dropout_alerts", 0))
     with pytest.raises(FileNotFoundError, match="cannot resume"):
         alerts.follow_dropout_alerts(Replay(messy), store)
