@@ -1,26 +1,30 @@
 """Proposing a month's whole roster from availability and the staffing rules."""
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from itertools import groupby, zip_longest
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterspark.functions.documents import role_keys
 from rosterspark.functions.lists import first_that_applies, record
-from rosterspark.model import BLOCKING_DEPARTMENTS, PERSON, ROLES, TEAM_DAY, Role
-from rosterspark.operators import facts, ordered, seating
-from rosterspark.operators.keyed import having, join_on, per_key, stack
-from rosterspark.session import checkpoint, staged
+from rosterspark.model import BLOCKING_DEPARTMENTS, PERSON, ROLES, Role
+from rosterspark.operators import facts, seating
+from rosterspark.operators.keyed import having, per_key
+from rosterspark.operators.sites import with_person_site, with_service_site
 
 # Tasks carry the seating code with them, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(seating)
 
-# A team's month with more people than this is planned in several cells.
-CELL_SIZE = 4_000
-
-_MONTH = ("team_id", "month")
+_SERVICE = ("service_id", "team_id", "period", "service_date")
+_SITE = ("team_id", "site")
+_STAFFED = """
+    service_id BIGINT, team_id STRING, period DATE, service_date DATE,
+    crew ARRAY<STRUCT<person: STRING, conditional: BOOLEAN>>"""
 
 
 def _volunteers(
@@ -38,9 +42,9 @@ def _volunteers(
     )
     free = facts.day_facts(answers, busy=clashes).where("available AND NOT busy")
     months = per_key(
-        facts.with_month(free), [*_MONTH, "person"], dates=F.collect_list("service_date")
+        facts.with_month(free), [*PERSON, "month"], dates=F.collect_list("service_date")
     ).withColumn("lot", F.xxhash64("person", "month"))
-    days = F.transform(F.filter("dates", lambda day: ~facts.is_away(day)), F.day)
+    days = F.transform(F.filter("dates", lambda day: ~facts.is_away(day)), F.unix_date)
     allowed = F.array_except(F.lit(role_keys(roles)), "barred")
     by_lot = F.transform(allowed, lambda role: record(lot=F.xxhash64("lot", role), role=role))
     return (
@@ -50,95 +54,35 @@ def _volunteers(
     )
 
 
-def _large_months(volunteers: DataFrame) -> DataFrame:
-    """The teams and months with too many people for one cell, and their ``n_cells``."""
-    sizes = per_key(volunteers, _MONTH, n_cells=F.ceil(F.count("*") / CELL_SIZE))
-    return sizes.where("n_cells > 1")
-
-
-def _quotas(
-    services: DataFrame, volunteers: DataFrame, large: DataFrame, keys: list[str]
-) -> DataFrame:
-    """Which of a date's seats each cell fills: per role, the ``first`` and how many ``seats``.
-
-    The only cell of an ordinary team fills them all. In a ``large`` one they are shared out by
-    how many people each cell has free for each set of roles.
-    """
-    per_role = pa.list_(pa.int32())
-    quotas_type = pa.list_(pa.struct({"cell": pa.int64(), "first": per_role, "seats": per_role}))
-
-    @F.arrow_udf("array<struct<cell: bigint, first: array<int>, seats: array<int>>>")
-    def shared_out(supplies: pa.Array, n_seats: pa.Array) -> pa.Array:
-        quotas = []
-        for supply, seats in zip(supplies.to_pylist(), n_seats.to_pylist()):
-            kinds = [(row["cell"], frozenset(row["kind"]), row["n"]) for row in supply]
-            quotas.append(seating.share_seats(kinds, keys, seats))
-        return pa.array(quotas, quotas_type)
-
-    day = (*_MONTH, "day")
-    dates = per_key(services.where("day IS NOT NULL"), day, n_seats=F.count("*").cast("int"))
-    offers = volunteers.where("n_cells > 1").selectExpr(
-        *_MONTH, "cell", "sort_array(roles) AS kind", "explode(days) AS day"
-    )
-    supply = per_key(
-        per_key(offers, offers.columns, n=F.count("*")),
-        day,
-        supply=F.sort_array(F.collect_list(F.struct("cell", "kind", "n"))),
-    )
-    divided = join_on(dates, supply, day).select(*day, F.inline(shared_out("supply", "n_seats")))
-    undivided = join_on(dates, large, _MONTH, "left_anti").selectExpr(
-        *day,
-        "0L AS cell",
-        f"array_repeat(0, {len(keys)}) AS first",
-        f"array_repeat(n_seats, {len(keys)}) AS seats",
-    )
-    return divided.union(undivided)
+def _staff_sites(services: DataFrame, volunteers: DataFrame, keys: list[str]) -> DataFrame:
+    """Each dated service with its ``crew`` in role order. A task staffs a site month by month."""
+    crew_type = pa.list_(pa.struct({"person": pa.string(), "conditional": pa.bool_()}))
 
-
-def _seated(volunteers: DataFrame, quotas: DataFrame, keys: list[str]) -> DataFrame:
-    """Staff each cell. One row per team, month, day, ``seat`` and ``role`` that somebody takes."""
-
-    @F.arrow_udf("array<array<array<int>>>")
-    def staff(*columns: pa.Array) -> pa.Array:
-        picks = [
-            seating.staff_month(
-                {day: dict(zip(keys, per_role)) for day, per_role in zip(days, seats)},
-                list(map(seating.Volunteer, *people)),
-            )
-            for days, seats, *people in zip(*(column.to_pylist() for column in columns))
+    def staff_month(days: list[int], offers: list[dict], last_duty: dict) -> Iterator[list]:
+        n_services = {day: len(list(same)) for day, same in groupby(days)}
+        people = [
+            seating.Volunteer(o["days"], o["roles"], o["conditional"], last_duty[o["person"]])
+            for o in offers
         ]
-        return pa.array(picks, pa.list_(pa.list_(pa.list_(pa.int32()))))
-
-    cell = (*_MONTH, "cell")
-    cells = per_key(
-        stack(
-            quotas.selectExpr(*cell, "struct(day, first, seats) AS quota"),
-            volunteers.selectExpr(*cell, "struct(lot, person, days, roles, conditional) AS who"),
-        ),
-        cell,
-        quotas=F.sort_array(F.collect_list("quota")),
-        people=F.sort_array(F.collect_list("who")),
-    )
-    picks = staff("quotas.day", "quotas.seats", "people.days", "people.roles", "people.conditional")
-
-    def of_day(quota: Column, crews: Column) -> Column:
-        def of_role(crew: Column, role: Column) -> Column:
-            return F.transform(
-                crew,
-                lambda pick, place: record(
-                    day=quota["day"],
-                    seat=quota["first"][role] + place,
-                    role=F.lit(keys)[role],
-                    person=F.col("people")[pick]["person"],
-                    conditional=F.col("people")[pick]["conditional"],
-                ),
-            )
-
-        return F.flatten(F.transform(crews, of_role))
-
-    return cells.withColumn("picks", picks).select(
-        *_MONTH, F.inline(F.flatten(F.zip_with("quotas", "picks", of_day)))
-    )
+        seats = {day: dict.fromkeys(keys, n) for day, n in n_services.items()}
+        for n, picks in zip(n_services.values(), seating.staff_month(seats, people)):
+            for _, *crew in zip_longest(range(n), *picks):
+                yield [None if pick is None else offers[pick] for pick in crew]
+        last_duty |= {o["person"]: max(who.duties) for o, who in zip(offers, people) if who.duties}
+
+    def staff_site(own_services: pa.Table, own_offers: pa.Table) -> pa.Table:
+        own_services = own_services.sort_by([("day", "ascending"), ("service_id", "ascending")])
+        own_offers = own_offers.sort_by([("lot", "ascending"), ("person", "ascending")])
+        described = own_offers.select(["person", "days", "roles", "conditional"])
+        crews, last_duty = [], defaultdict(lambda: seating.NEVER)
+        for month in own_services["month"].unique():
+            days = own_services["day"].filter(pc.equal(own_services["month"], month))
+            offers = described.filter(pc.equal(own_offers["month"], month))
+            crews += staff_month(days.to_pylist(), offers.to_pylist(), last_duty)
+        return own_services.select(_SERVICE).append_column("crew", pa.array(crews, crew_type))
+
+    by_site = services.groupBy(*_SITE).cogroup(volunteers.groupBy(*_SITE))
+    return by_site.applyInArrow(staff_site, _STAFFED)
 
 
 def balanced_roster_proposal(
@@ -148,46 +92,42 @@ def balanced_roster_proposal(
     commitments: DataFrame,
     absences: DataFrame,
     conditional: DataFrame,
+    draft_sites: DataFrame,
+    member_sites: DataFrame,
     roles: Sequence[Role] = ROLES,
     departments: Sequence[str] = BLOCKING_DEPARTMENTS,
 ) -> DataFrame:
     """One row per service and role, with the proposed ``person`` and a ``status``.
 
-    A person is proposed only if their latest answer is a yes, they are trained for the role, they
-    are not away, and no department that blocks or must confirm their shifts has them that day.
-    Nobody gets two slots on one date. Within that, shifts go to those who have fewest and have
-    rested longest, in the role they have held least. The status is ``proposed``, ``to_confirm``
+    A person is proposed only at their own site, and only if their latest answer is a yes, they are
+    trained for the role, they are not away, and no department that blocks or must confirm their
+    shifts has them that day. Nobody gets two slots on one date. Within that, as many slots are filled
+    as can be, and shifts go to those who have fewest in the month and have rested longest, also
+    across month ends, in the role they have held least. The status is ``proposed``, ``to_confirm``
     with another department, ``unfilled``, or ``undated`` for a service without a date.
 
-    Spark works out who is free, and a cell of about ``CELL_SIZE`` people at most is then staffed
-    in memory. An ordinary team's month is one cell. A larger team is dealt into several, and each
-    date's seats are shared among them so that no seat stays empty because of the split.
+    Spark works out who is free, and each site, which is small, is then staffed in memory. A team
+    with many sites is thus spread over many tasks, and planned in the same way as any other.
     """
     keys = role_keys(roles)
-    free = checkpoint(
-        _volunteers(answers, restrictions, commitments, absences, conditional, roles, departments)
-    )
-    large = staged(_large_months(free))
-    volunteers = join_on(free, large, _MONTH, "left").withColumn(
-        "cell", F.zeroifnull(F.pmod("lot", "n_cells"))
-    )
-    planned = facts.with_month(services).selectExpr(
-        "service_id", *TEAM_DAY, "period", "month", "day(service_date) AS day"
-    )
-    planned = ordered.split_large_groups(planned, TEAM_DAY, ["service_id"])
-    seats = ordered.with_measures(planned, TEAM_DAY, ["service_id"], seat=ordered.position())
-    slots = join_on(
-        seats.withColumn("role", F.explode(F.lit(keys))),
-        _seated(volunteers, _quotas(planned, volunteers, large, keys), keys),
-        [*_MONTH, "day", "seat", "role"],
-        "left",
+    site = F.coalesce(F.col("site_id").cast("string"), F.lit("")).alias("site")
+    planned = facts.with_month(with_service_site(services, draft_sites))
+    planned = planned.select(*_SERVICE, "month", F.unix_date("service_date").alias("day"), site)
+    dated = planned.where("day IS NOT NULL")
+    free = _volunteers(answers, restrictions, commitments, absences, conditional, roles, departments)
+    needed = having(with_person_site(free, member_sites).select("*", site), dated, [*_SITE, "month"])
+
+    undated = services.where("service_date IS NULL").select(*_SERVICE)
+    slots = (
+        _staff_sites(dated, needed, keys)
+        .unionByName(undated, allowMissingColumns=True)
+        .select("*", F.posexplode(F.lit(keys)).alias("role_pos", "role"))
+        .withColumn("holder", F.get("crew", "role_pos"))
     )
     status = first_that_applies(
-        undated=F.isnull("day"),
-        unfilled=F.isnull("person"),
-        to_confirm=F.col("conditional"),
+        undated=F.isnull("service_date"),
+        unfilled=F.isnull("holder"),
+        to_confirm=F.col("holder.conditional"),
         otherwise="proposed",
     )
-    return slots.select(
-        "service_id", "team_id", "period", "service_date", "role", "person", status.alias("status")
-    )
+    return slots.select(*_SERVICE, "role", "holder.person", status.alias("status"))

@@ -1,68 +1,31 @@
-"""The two small in-memory steps of a roster proposal. ``proposal`` runs them inside its tasks."""
+"""Staffing one site's month in memory. ``proposal`` runs this inside its tasks."""
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from dataclasses import dataclass, field
-from itertools import accumulate, combinations, pairwise, product
+from itertools import combinations
 
-# A set of roles stands for the kind of person who may take exactly those.
-Kind = frozenset[str]
+# More days of rest than this make no difference.
+FULL_REST = 31
 
-
-def _best_split(people: Counter[Kind], roles: list[str], seats: int) -> Counter[tuple[Kind, str]]:
-    """How many people of each kind take each role, so that as many seats as possible are filled.
-
-    That number is the smallest, over all sets of roles, of the seats in the set plus the people
-    who can serve outside it. Each kind and role in turn gets all it can without lowering it.
-    """
-    people, room, split = Counter(people), dict.fromkeys(roles, seats), Counter()
-    cuts = [Kind(cut) for size in range(len(roles) + 1) for cut in combinations(roles, size)]
-    for kind, role in product(people, roles):
-        if role in kind:
-            limit = {
-                cut: sum(room[r] for r in cut) + sum(n for k, n in people.items() if k - cut)
-                for cut in cuts
-            }
-            slack = [limit[cut] - min(limit.values()) for cut in cuts if role in cut and kind - cut]
-            split[kind, role] = min(people[kind], room[role], *slack)
-            people[kind] -= split[kind, role]
-            room[role] -= split[kind, role]
-    return split
-
-
-def share_seats(supply: list[tuple[int, Kind, int]], roles: list[str], seats: int) -> list[dict]:
-    """Divide one date's ``seats`` per role among cells, given ``(cell, kind, free people)``.
-
-    Each cell gets a ``first`` seat and a number of ``seats`` per role that its own people can fill,
-    in proportion to them. Together the cells fill as many as the undivided team could.
-    """
-    people = Counter()
-    for _, kind, free in supply:
-        people[kind] += free
-    split, quotas = _best_split(people, roles, seats), defaultdict(Counter)
-    for cell, kind, free in supply:
-        due = accumulate((split[kind, role] for role in roles), initial=0)
-        for role, (low, high) in zip(roles, pairwise([n * free // people[kind] for n in due])):
-            quotas[cell][role] += high - low
-            split[kind, role] -= high - low
-        people[kind] -= free
-    return [
-        {"cell": cell, "first": [before[r] for r in roles], "seats": [quota[r] for r in roles]}
-        for (cell, quota), before in zip(quotas.items(), accumulate([Counter(), *quotas.values()]))
-    ]
+NEVER = float("-inf")
 
 
 @dataclass(eq=False)
 class Volunteer:
-    """A person with the days of the month they are free and the roles they may take."""
+    """A person with the days they are free, their roles, and their last duty before the month.
+
+    Days are numbered through from month to month.
+    """
 
     days: list[int]
     roles: list[str]
     conditional: bool
+    last_duty: float = NEVER
     duties: dict[int, str] = field(default_factory=dict)
 
     def claim(self, day: int) -> tuple:
         """Lower goes first: fewest shifts, no confirmation needed, most rest, fewest offers."""
-        rest = min([abs(day - other) for other in self.duties], default=31)
+        rest = min(FULL_REST, day - self.last_duty, *[abs(day - other) for other in self.duties])
         return len(self.duties), self.conditional, -rest, len(self.days)
 
     def times_in(self, role: str) -> int:

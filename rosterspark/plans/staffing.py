@@ -69,4 +69,6 @@ def balanced_roster_proposal(spark: SparkSession, data_dir: str) -> DataFrame:
         tables["commitments"],
         tables["absences"],
         tables["conditional_members"],
+        tables["draft_sites"],
+        tables["member_sites"],
     )

@@ -2,14 +2,14 @@
 
 import json
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, pairwise
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from rosterspark.operators import proposal, workload
-from rosterspark.operators.seating import Volunteer, share_seats, staff_month
+from rosterspark.operators import workload
+from rosterspark.operators.seating import Volunteer, staff_month
 from rosterspark.plans import staffing, substitutes
 from rosterspark.session import with_settings
 from rosterspark.sources.tables import Tables
@@ -50,19 +50,24 @@ def checked_proposal(spark, data_dir) -> tuple[int, int]:
     assert Counter((row.service_id, row.role) for row in rows) == slots
 
     allowed = {tuple(slot): conditional for *slot, conditional in bag(run_sql(data_dir, ALLOWED))}
+    draft_site = {row["draft_id"]: row["site_id"] for row in read_rows(data_dir, "draft_sites")}
+    service_site = {row["service_id"]: draft_site.get(row["draft_id"]) for row in services}
+    listings = sorted(read_rows(data_dir, "member_sites"), key=lambda row: row["listing_id"])
+    person_site = {(row["team_id"], row["person"]): row["site_id"] for row in listings}
     for row in rows:
         if row.person is None:
             assert row.status == ("unfilled" if row.service_date else "undated")
         else:
             conditional = allowed[row.team_id, row.service_date, row.person, row.role]
             assert row.status == ("to_confirm" if conditional else "proposed")
+            assert person_site.get((row.team_id, row.person)) == service_site[row.service_id]
     duties = Counter((row.team_id, row.service_date, row.person) for row in rows if row.person)
     assert max(duties.values()) == 1
 
     free = defaultdict(lambda: defaultdict(list))
     for team, day, person, role in allowed:
-        free[team, day][person].append(role)
-    seats = Counter((service["team_id"], service["service_date"]) for service in services)
+        free[team, person_site.get((team, person)), day][person].append(role)
+    seats = Counter((s["team_id"], service_site[s["service_id"]], s["service_date"]) for s in services)
     return len(duties), sum(most_fillable(list(free[day].values()), n) for day, n in seats.items())
 
 
@@ -72,10 +77,17 @@ def test_the_proposal_keeps_the_rules_and_fills_all_it_can(spark, messy_dir, med
         assert filled == fillable
 
 
-def test_dealing_a_team_into_cells_loses_no_slot(spark, medium_dir, monkeypatch):
-    monkeypatch.setattr(proposal, "CELL_SIZE", 8)
-    filled, fillable = checked_proposal(spark, medium_dir)
-    assert filled == fillable
+def test_month_ends_get_no_more_back_to_back_duties_than_other_dates(spark, medium_dir):
+    crews = defaultdict(lambda: defaultdict(set))
+    for row in staffing.balanced_roster_proposal(spark, medium_dir).dropna().collect():
+        crews[row.team_id][row.service_date].add(row.person)
+    shifts, back_to_back = Counter(), Counter()
+    for days in crews.values():
+        for before, day in pairwise(sorted(days)):
+            if (day - before).days <= 4:
+                shifts[day.month != before.month] += len(days[day])
+                back_to_back[day.month != before.month] += len(days[day] & days[before])
+    assert back_to_back[True] / shifts[True] <= back_to_back[False] / shifts[False]
 
 
 def test_the_proposal_is_fairer_than_the_typed_roster_and_reproducible(spark, small_dir):
@@ -99,23 +111,17 @@ def test_equal_volunteers_get_equal_shifts_with_rest_and_changing_roles():
         assert all(later - day >= 7 for day, later in zip(served, served[1:]))
 
 
-PEOPLE = st.lists(st.lists(st.sampled_from(ROLE_KEYS), unique=True), max_size=8)
+PEOPLE = st.lists(st.lists(st.sampled_from(ROLE_KEYS), unique=True), max_size=32)
 
 
 @settings(database=None, deadline=None, max_examples=500)
-@given(cells=st.lists(PEOPLE, max_size=4), n_services=st.integers(1, 4))
-def test_cells_fill_their_quotas_and_together_a_maximum_matching(cells, n_services):
-    kinds = Counter((cell, frozenset(roles)) for cell, own in enumerate(cells) for roles in own)
-    taken = []
-    for quota in share_seats([(*kind, n) for kind, n in kinds.items()], ROLE_KEYS, n_services):
-        people = cells[quota["cell"]]
-        volunteers = [Volunteer([1], roles, False) for roles in people]
-        [crews] = staff_month({1: dict(zip(ROLE_KEYS, quota["seats"]))}, volunteers)
-        assert len(set().union(*crews)) == sum(map(len, crews)) == sum(quota["seats"])
-        for role, first, crew in zip(ROLE_KEYS, quota["first"], crews):
-            assert all(role in people[pick] for pick in crew) and first + len(crew) <= n_services
-            taken += [(role, first + place) for place in range(len(crew))]
-    assert len(taken) == len(set(taken)) == most_fillable(sum(cells, []), n_services)
+@given(people=PEOPLE, n_services=st.integers(1, 4))
+def test_a_day_is_staffed_with_a_maximum_matching(people, n_services):
+    volunteers = [Volunteer([1], roles, False) for roles in people]
+    [crews] = staff_month({1: dict.fromkeys(ROLE_KEYS, n_services)}, volunteers)
+    assert len(set().union(*crews)) == sum(map(len, crews)) == most_fillable(people, n_services)
+    for role, crew in zip(ROLE_KEYS, crews):
+        assert all(role in people[pick] for pick in crew) and len(crew) <= n_services
 
 
 def test_vacancies_go_to_distinct_spare_people_who_may_take_them(spark, messy_dir):
