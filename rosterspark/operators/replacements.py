@@ -7,7 +7,7 @@ from rosterspark.functions.lists import first_that_applies
 from rosterspark.functions.text import is_named
 from rosterspark.model import NOTICE_ORDER, PERSON_DAY, PERSON_ROLE, TEAM_DAY
 from rosterspark.operators import graphs
-from rosterspark.operators.facts import dated
+from rosterspark.operators.facts import dated, named
 from rosterspark.operators.keyed import flagged, having, join_on, lacking, per_key
 from rosterspark.operators.rules import SHIFT
 from rosterspark.session import checkpoint
@@ -38,6 +38,10 @@ def _with_standby(shifts: DataFrame, services: DataFrame) -> DataFrame:
     return shifts.join(services.select("service_id", "standby"), "service_id", "left")
 
 
+def _trained(candidates: DataFrame, restrictions: DataFrame) -> DataFrame:
+    return lacking(candidates, _about(restrictions, "candidate"), ["team_id", "candidate", "role"])
+
+
 def replacement_candidates(
     entries: DataFrame,
     services: DataFrame,
@@ -57,7 +61,25 @@ def replacement_candidates(
     )
     if dropouts is not None:
         candidates = lacking(candidates, _about(dropouts, "candidate"), [*TEAM_DAY, "candidate"])
-    return lacking(candidates, _about(restrictions, "candidate"), ["team_id", "candidate", "role"])
+    return _trained(candidates, restrictions)
+
+
+def cover_options(entries: DataFrame, services: DataFrame, restrictions: DataFrame) -> DataFrame:
+    """For every dated shift, whom on its service's standby list the holder could ask.
+
+    They must be trained for the role, and have no shift in that service or in the team that day,
+    which rules out the holder too. A name that is listed twice keeps its first position.
+    """
+    crews = named(entries).groupBy("service_id").agg(F.collect_set("person").alias("crew"))
+    candidates = (
+        _with_standby(dated(entries), services)
+        .join(crews, "service_id")
+        .withColumn("candidate", F.explode(F.array_except("standby", "crew")))
+        .where("candidate != ''")
+        .selectExpr(*SHIFT, "int(array_position(standby, candidate) - 1) AS standby_pos", "candidate")
+    )
+    free = lacking(candidates, _about(entries, "candidate"), [*TEAM_DAY, "candidate"])
+    return _trained(free, restrictions)
 
 
 def dropout_alerts(
@@ -129,8 +151,8 @@ def replacement_audit(
     )
 
 
-def replacement_chains(entries: DataFrame, dropouts: DataFrame) -> DataFrame:
-    """Where each dropped shift ends up when replacements drop out in turn, however often.
+def chain_endings(dropouts: DataFrame) -> DataFrame:
+    """For each person and date with a notice, where their shifts end up as replacements drop out too.
 
     The ``outcome`` is ``covered`` by the ``final_person``, ``vacant`` or a ``cycle``, and ``hops``
     counts the other people that the shift passed to.
@@ -150,17 +172,21 @@ def replacement_chains(entries: DataFrame, dropouts: DataFrame) -> DataFrame:
     )
     covered = F.col("final_person").isNotNull()
     outcome = first_that_applies(cycle=F.col("is_cycle"), covered=covered, otherwise="vacant")
-    return join_on(dated(entries), endings, PERSON_DAY).select(
-        "entry_id",
-        *TEAM_DAY,
-        "role",
-        "person",
+    return endings.select(
+        *PERSON_DAY,
         outcome.alias("outcome"),
         "final_person",
         (F.zeroifnull("reached") + covered.cast("int")).cast("int").alias("hops"),
     )
 
 
+def replacement_chains(entries: DataFrame, dropouts: DataFrame) -> DataFrame:
+    """Each dropped shift with its ``chain_endings``, however often it was handed on."""
+    return join_on(dated(entries), chain_endings(dropouts), PERSON_DAY).select(
+        "entry_id", *TEAM_DAY, "role", "person", "outcome", "final_person", "hops"
+    )
+
+
 def cover_reliance_rank(dropouts: DataFrame) -> DataFrame:
     """Each person's PageRank in their team's graph of who hands shifts to whom."""
     handovers = latest_notices(dropouts).where(names_a_replacement())

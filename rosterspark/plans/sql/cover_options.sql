@@ -1,6 +1,8 @@
--- uses: standby_names
-SELECT entry_id, e.team_id, e.period, e.service_date, e.role, e.person, standby_pos,
-    n.person AS candidate
-FROM shift_entries e JOIN standby_names n USING (service_id)
-ANTI JOIN restrictions r ON r.team_id = e.team_id AND r.person = n.person AND r.role = e.role
-WHERE e.person <> '' AND e.service_date IS NOT NULL AND n.person <> ''
+-- uses: trained_standby
+SELECT t.entry_id, t.team_id, t.period, t.service_date, t.role, t.person,
+    min(standby_pos) AS standby_pos, candidate
+FROM trained_standby t JOIN shift_entries own USING (entry_id)
+ANTI JOIN shift_entries crew ON crew.service_id = own.service_id AND crew.person = candidate
+ANTI JOIN shift_entries busy ON busy.team_id = t.team_id AND busy.service_date = t.service_date
+    AND busy.person = candidate
+GROUP BY ALL

@@ -66,7 +66,7 @@ def replacement_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def cover_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every shift, whom its holder could ask if they had to drop out."""
     tables = Tables(spark, data_dir)
-    return replacements.replacement_candidates(
+    return replacements.cover_options(
         tables["shift_entries"], tables["draft_services"], tables["restrictions"]
     )
 
