@@ -8,11 +8,11 @@ from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from rosterspark.catalog import QUERIES, STREAMS
-from rosterspark.jobs import ingest, intake, monthly, publishing
-from rosterspark.operators.rendering import HTML
+from rosterspark.jobs import ingest, intake, monthly, publishing, review, site
+from rosterspark.operators.rendering import HTML, Layout
 from rosterspark.session import build_session
 from rosterspark.sources.folders import read_schedule_folder
 from rosterspark.sources.store import Store, Table
@@ -21,6 +21,9 @@ from rosterspark.streaming.feed import Feed
 
 log = logging.getLogger("rosterspark")
 
+# The most files or findings that a command prints. A store holds them all.
+SHOWN_ROWS = 200
+
 
 def list_names(_: argparse.Namespace) -> None:
     """List what 'run' and 'follow' can start."""
@@ -41,43 +44,77 @@ def run(args: argparse.Namespace) -> None:
     result = query(spark, args.input, **options)
     if args.output and "output" not in accepted:
         store, table = Store(spark, args.output), Table(args.name)
+        if table in store and store.table(args.name).address:
+            raise ValueError(f"{args.output} has a table {args.name} that a job or stream maintains")
         store.commit(table.replace(result))
         result = store.read(table)
     result.show()
 
 
-def _fail_on_broken_files(saves: DataFrame, store: Store) -> None:
-    broken = store.read(intake.REJECTED_SAVES).join(saves, "save_id", "left_semi")
-    if n_broken := broken.count():
-        broken.select("source_file", "error_code").show(truncate=False)
-        raise ValueError(f"{n_broken} broken file(s) withheld")
+def _saves(spark: SparkSession, args: argparse.Namespace, message: str | None = None) -> DataFrame:
+    return read_schedule_folder(spark, args.input, args.team, message, args.ignore)
+
+
+def _layout(args: argparse.Namespace) -> Layout:
+    if not args.template:
+        return HTML
+    return replace(HTML, page=Path(args.template).read_text(encoding="utf-8"))
+
+
+def _fail_on_withheld(saves: DataFrame, withheld: DataFrame, reason: str = "error_code") -> None:
+    own = withheld.join(saves, "save_id", "left_semi")
+    if n_withheld := own.count():
+        own.select("source_file", reason).show(SHOWN_ROWS, truncate=False)
+        raise ValueError(f"{n_withheld} file(s) withheld")
 
 
 def load(args: argparse.Namespace) -> None:
     """Load JSON documents into a typed table. Fails, after loading the rest, if one is broken."""
     spark = build_session()
-    saves, store = read_schedule_folder(spark, args.input, args.team), Store(spark, args.output)
+    saves, store = _saves(spark, args), Store(spark, args.output)
     ingest.load_saves(saves, store)
-    _fail_on_broken_files(saves, store)
+    _fail_on_withheld(saves, store.read(intake.REJECTED_SAVES))
+
+
+def check(args: argparse.Namespace) -> None:
+    """Show what is wrong with JSON documents, without publishing. Fails if any is blocked."""
+    spark = build_session()
+    store, rule_tables = Store(spark, args.output), Tables(spark, args.rules) if args.rules else None
+    review.review_saves(_saves(spark, args), rule_tables, store)
+    findings = store.read(review.REVIEW_FINDINGS).select("source_file", "kind", "path", "code", "detail")
+    findings.orderBy(findings.columns).show(SHOWN_ROWS, truncate=False)
+    verdicts = store.read(review.REVIEW_VERDICTS).drop("save_id")
+    verdicts.orderBy("verdict", "source_file").show(SHOWN_ROWS, truncate=False)
+    if n_blocked := verdicts.where("verdict = 'blocked'").count():
+        raise ValueError(f"{n_blocked} file(s) blocked")
 
 
 def publish(args: argparse.Namespace) -> None:
     """Publish JSON documents as reports. Fails, after publishing the rest, if one is broken."""
-    spark, layout = build_session(), HTML
-    if args.template:
-        layout = replace(HTML, page=Path(args.template).read_text(encoding="utf-8"))
-    saves, store = read_schedule_folder(spark, args.input, args.team), Store(spark, args.output)
-    publishing.publish(saves, store, layout=layout, rebuild=args.rebuild)
+    spark = build_session()
+    saves, store = _saves(spark, args), Store(spark, args.output)
+    publishing.publish(saves, store, layout=_layout(args), rebuild=args.rebuild)
     if args.site:
-        publishing.export_site(store, args.site)
+        print(f"{publishing.export_site(store, args.site):,} pages written to {args.site}")
     publishing.manifest(store).select("team_id", "title", "n_chars_text").show(truncate=False)
-    _fail_on_broken_files(saves, store)
+    _fail_on_withheld(saves, store.read(intake.REJECTED_SAVES))
+
+
+def release(args: argparse.Namespace) -> None:
+    """Release JSON documents to a site with a message. Fails, after the rest, if one is broken."""
+    if not args.message:
+        raise ValueError("A release needs a message")
+    spark = build_session()
+    saves, store = _saves(spark, args, args.message), Store(spark, args.output)
+    n_files = site.release_to_site(saves, store, args.site, layout=_layout(args))
+    print(f"{n_files:,} files written to {args.site}")
+    _fail_on_withheld(saves, store.read(site.REFUSED_SAVES), "reason")
 
 
 def follow(args: argparse.Namespace) -> None:
     """Run a streaming job on the files arriving in a folder of tables."""
     spark = build_session()
-    feed = Feed(Tables(spark, args.input), args.every, args.files_per_batch)
+    feed = Feed(Tables(spark, args.input), args.every, args.files_per_batch, args.partitions)
     STREAMS[args.name](feed, Store(spark, args.output)).awaitTermination()
 
 
@@ -85,7 +122,7 @@ def export(args: argparse.Namespace) -> None:
     """Write 'reports' as HTML files, or 'flat_tables' or a table of documents as JSON files."""
     store = Store(build_session(), args.input)
     if args.table == publishing.REPORTS.name:
-        written = publishing.export_site(store, args.output)
+        written = publishing.export_site(store, args.output, everything=True)
     elif args.table == "flat_tables":
         written = monthly.export_documents(ingest.flat_documents(store), args.output)
     else:
@@ -111,11 +148,14 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    def document_command(name: str, action: Callable) -> argparse.ArgumentParser:
+    def document_command(name: str, action: Callable, stores: bool = True) -> argparse.ArgumentParser:
         added = command(name, action)
         added.add_argument("--input", required=True, help="a JSON document or a folder of them")
-        added.add_argument("--output", required=True, help="store to write to")
+        added.add_argument("--output", required=stores, help="store to write to")
         added.add_argument("--team", help="team of all files; default: their team_id= directory")
+        added.add_argument(
+            "--ignore", action="append", default=[], help="name of files to leave out, such as '*.txt'"
+        )
         return added
 
     command("list", list_names)
@@ -130,10 +170,18 @@ def _parser() -> argparse.ArgumentParser:
 
     document_command("load", load)
 
+    options = document_command("check", check, stores=False)
+    options.add_argument("--rules", help="folder of input tables to check the staffing against")
+
     options = document_command("publish", publish)
     options.add_argument("--template", help="local file with a page template")
     options.add_argument("--rebuild", action="store_true", help="render unchanged files again")
-    options.add_argument("--site", help="new folder to write the pages to as HTML files")
+    options.add_argument("--site", help="folder in which to keep the pages as HTML files")
+
+    options = document_command("release", release)
+    options.add_argument("--message", required=True, help="what this release changes")
+    options.add_argument("--site", required=True, help="folder of documents and pages to update")
+    options.add_argument("--template", help="local file with a page template")
 
     options = command("follow", follow)
     options.add_argument("name", choices=STREAMS, metavar="NAME")
@@ -141,11 +189,12 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--output", required=True, help="store to write to")
     options.add_argument("--every", help="keep running, with a batch every '1 minute' or so")
     options.add_argument("--files-per-batch", type=int, default=Feed.files_per_batch)
+    options.add_argument("--partitions", type=int, help="state partitions; fixed at the first start")
 
     options = command("export", export)
     options.add_argument("table", metavar="TABLE")
     options.add_argument("--input", required=True, help="store to read")
-    options.add_argument("--output", required=True, help="new folder to write the files to")
+    options.add_argument("--output", required=True, help="folder to write to; a new one for JSON")
 
     command("compact", compact).add_argument("store", metavar="STORE")
     return parser

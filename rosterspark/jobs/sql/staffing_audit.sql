@@ -1,21 +1,3 @@
--- uses: current_saves, saved_shifts, latest_answers
-WITH shifts AS (
-    SELECT * FROM saved_shifts SEMI JOIN current_saves USING (save_id)
-), dated AS (
-    SELECT * FROM shifts WHERE service_date IS NOT NULL
-), found AS (
-    SELECT *, 'ineligible' AS rule FROM shifts SEMI JOIN restrictions USING (team_id, person, role)
-    UNION ALL
-    SELECT *, 'commitment' FROM dated
-    SEMI JOIN (FROM commitments WHERE department = 'children') USING (team_id, person, service_date)
-    UNION ALL
-    SELECT *, 'unavailable' FROM dated
-    ANTI JOIN (FROM latest_answers WHERE available) USING (team_id, person, service_date)
-    UNION ALL
-    SELECT *, 'absent' FROM dated d SEMI JOIN absences a ON a.team_id = d.team_id
-        AND a.person = d.person AND service_date BETWEEN from_date AND to_date
-    UNION ALL
-    SELECT *, 'conditional' FROM dated
-    SEMI JOIN (FROM conditional_members WHERE department IS NOT NULL) USING (team_id, person)
-)
-SELECT team_id, period, service_pos, role, rule, service_date, person FROM found
+-- uses: current_saves, saved_findings
+SELECT team_id, period, service_pos, role, rule, service_date, person
+FROM saved_findings SEMI JOIN current_saves USING (save_id)

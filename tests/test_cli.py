@@ -8,8 +8,8 @@ from pathlib import Path
 import rosterspark
 from rosterspark.catalog import QUERIES, STREAMS
 from rosterspark.cli import main
-from rosterspark.sources.store import Store
-from tests.support import assert_same_rows, document, read_rows, stated, write_table
+from rosterspark.sources.store import Store, Table
+from tests.support import assert_same_rows, document, file_times, read_rows, stated, write_table
 
 
 def cli(*arguments) -> int:
@@ -47,6 +47,57 @@ def test_publish_writes_pages_and_keeps_them_when_a_file_breaks(spark, tmp_path,
     assert stored(spark, root, "reports").first().html == page
 
 
+def team_files(folder, **contents):
+    """A folder with the given documents of one team."""
+    (folder / "team_id=media").mkdir(parents=True, exist_ok=True)
+    for name, content in contents.items():
+        (folder / f"team_id=media/{name}.json").write_text(json.dumps(content))
+    return folder
+
+
+def test_run_does_not_replace_a_table_that_a_stream_maintains(messy, messy_dir, store):
+    store.commit(Table("person_loads", ["person"]).append(messy["restrictions"]))
+    assert cli("run", "person_loads", "--input", messy_dir, "--output", store.root) == 1
+    assert Store(store.spark, store.root).version == 1
+
+
+def test_publishing_again_updates_only_the_changed_pages(spark, tmp_path):
+    files = team_files(tmp_path / "files", may=document(), june=document(mes="Junio"))
+    site = tmp_path / "site"
+    publish = ["publish", "--input", files, "--output", tmp_path / "store", "--site", site]
+    assert cli(*publish) == 0
+    (site / "logo.svg").write_text("<svg/>")
+    before = file_times(site)
+    team_files(files, may=document(verso="Otro"))
+    assert cli(*publish) == 0
+    changed = {name for name, time in file_times(site).items() if time != before[name]}
+    assert changed == {"team_id=media/2026-05/index.html", ".exported.json"}
+    assert "Otro" in (site / "team_id=media/2026-05/index.html").read_text(encoding="utf-8")
+
+
+def test_release_needs_a_message_and_goes_on_past_a_stray_file(spark, tmp_path, capsys):
+    files, root, site = team_files(tmp_path / "in", may=document()), tmp_path / "db", tmp_path / "www"
+    (files / "stray.json").write_text(json.dumps(document()))
+    release = ["release", "--input", files, "--output", root, "--site", site, "--message"]
+    assert cli(*release, "") == 1
+    assert not site.exists() and not root.exists()
+    assert cli(*release, "Mayo listo") == 1
+    assert "no_team" in capsys.readouterr().out
+    assert "Mayo 2026" in (site / "team_id=media/index.html").read_text(encoding="utf-8")
+    assert [row.message for row in stored(spark, root, "site_releases").collect()] == ["Mayo listo"]
+
+
+def test_check_shows_findings_and_fails_only_on_blocked_files(spark, messy_dir, tmp_path, capsys):
+    saturday = {"tipo": "sabado", "fecha": "02", "asignados": {"obs": "Ana"}}
+    files = team_files(tmp_path, may=document(dias=[saturday]))
+    assert cli("check", "--input", files, "--rules", messy_dir) == 0
+    shown = capsys.readouterr().out
+    assert all(text in shown for text in ("dias[0].tipo", "typed 2, counted 1", "unavailable"))
+    (files / "team_id=media/_empty").touch()
+    assert cli("check", "--input", files) == 1
+    assert "_empty" in capsys.readouterr().out
+
+
 def test_a_new_template_reaches_published_pages_on_rebuild(spark, tmp_path):
     file, template, root = tmp_path / "month.json", tmp_path / "page.html", tmp_path / "store"
     file.write_text(json.dumps(document()))
@@ -71,7 +122,7 @@ def test_follow_and_compact(spark, messy_dir, tmp_path):
     root, notices = tmp_path / "store", read_rows(messy_dir, "dropouts")
     for part in range(2):
         write_table(tmp_path / f"dropouts.parquet/{part}.parquet", "dropouts", notices[part::2])
-    options = ["--input", tmp_path, "--output", root, "--files-per-batch", 1]
+    options = ["--input", tmp_path, "--output", root, "--files-per-batch", 1, "--partitions", 2]
     assert cli("follow", "escalations", *options) == 0
     assert cli("compact", root) == 0
     expected = stated(messy_dir, "stream_unresolved_dropouts")

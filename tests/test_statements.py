@@ -9,6 +9,7 @@ from tests.support import assert_same_rows, stated
 # Queries with a column of free form, and the statement of all their other columns.
 PARTLY_STATED = {
     "publish_monthly_reports": "published_report_values",
+    "release_site": "release_site_values",
     "nest_schedules": "nested_schedule_lists",
     "service_cards": "service_card_values",
     "note_blocks": "note_block_values",
