@@ -1,13 +1,13 @@
 """Calibrated logistic regression on hashed word and character n-grams.
 
 A model is fitted on a bounded sample of labelled documents, and then scores whole texts in Arrow
-batches. Of the million hashed features it keeps those that explain its remaining errors best, a few
+batches. Of four million hashed features it keeps those that explain its remaining errors best, a few
 at a time (grafting; Perkins et al., 2003). So one insult in a long text is not drowned by the summed
 noise of its other words.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
@@ -18,14 +18,14 @@ from pyspark.sql import functions as F
 from rosterspark.llm.scaling import settled
 from rosterspark.llm.words import GOLDEN, LOW_BYTES, Words, chunk_slices, mix
 
-FEATURE_BITS = 20
+FEATURE_BITS = 22
 # Lengths in bytes of the n-grams that are taken everywhere, and at the start of each word.
 CHARACTER_NGRAMS, WORD_OPENINGS = (3, 5), (5, 6, 7, 8)
 
 _N_FEATURES = 1 << FEATURE_BITS
 _NO_FEATURE, _DOUBLED_WORD = 0, 1
-_GRAFTING_STEPS, _FEATURES_PER_STEP, _SHORTLIST = 4, 16, 256
-_MIN_GAIN, _MAX_LIKENESS = 10.0, 0.6
+_GRAFTING_STEPS, _FEATURES_PER_STEP, _SHORTLIST = 4, 30, 256
+_MIN_TEXTS, _MIN_GAIN, _MAX_LIKENESS = 3, 10.0, 0.6
 _RIDGE = 0.3
 _CALIBRATION_EVERY = 5
 _CERTAIN_LOG_ODDS = 12.0
@@ -47,25 +47,26 @@ def hashed_ngrams(words: Words) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each family of n-grams: the feature at every position, and where each text begins.
 
     The families are words and word pairs as written, and lower-case runs of UTF-8 bytes, with longer
-    ones where a word begins. All pairs of a word with itself share one feature.
+    ones where a word begins. Each kind hashes into its own quarter of the features, so that the
+    countless rare pairs collide with nothing else. All pairs of a word with itself share one feature.
     """
 
-    def feature(hashes: np.ndarray) -> np.ndarray:
-        return (hashes >> (64 - FEATURE_BITS)).view(np.int64)
+    def feature(hashes: np.ndarray, quarter: int) -> np.ndarray:
+        return (hashes >> (66 - FEATURE_BITS)).view(np.int64) + quarter * _N_FEATURES // 4
 
-    pairs = feature(words.ngrams(2))
+    pairs = feature(words.ngrams(2), 0)
     pairs[(words.hashes == np.roll(words.hashes, -1)) & (words.remaining > 1)] = _DOUBLED_WORD
-    families = [(feature(words.hashes), words.offsets), (pairs, words.offsets)]
+    families = [(feature(words.hashes, 1), words.offsets), (pairs, words.offsets)]
 
     lowered = words.data.tobytes().lower() + bytes(8)
     eight_bytes_at = np.ndarray(len(words.data), "<u8", lowered, strides=(1,))
     for n in CHARACTER_NGRAMS:
-        ngrams = feature((eight_bytes_at & LOW_BYTES[n]) * GOLDEN)
+        ngrams = feature((eight_bytes_at & LOW_BYTES[n]) * GOLDEN, 2)
         running_over = words.text_bounds[1:, None] - np.arange(1, n)
         ngrams[np.maximum(running_over, 0)] = _NO_FEATURE
         families.append((ngrams, words.text_bounds))
     openings = eight_bytes_at[words.starts] & LOW_BYTES[np.minimum(words.ends - words.starts, 8)]
-    families += [(feature(mix(openings & LOW_BYTES[n])), words.offsets) for n in WORD_OPENINGS]
+    families += [(feature(mix(openings & LOW_BYTES[n]), 3), words.offsets) for n in WORD_OPENINGS]
     return families
 
 
@@ -126,54 +127,70 @@ class NgramModel:
 
 
 def _column_table(features: np.ndarray) -> np.ndarray:
-    table = np.full(_N_FEATURES, -1, np.int16)
+    table = np.full(_N_FEATURES, -1, np.min_scalar_type(-1 - len(features)))
     table[features] = np.arange(len(features))
     return table
 
 
 class _SampleCounts:
-    """The sparse matrix of all feature counts of a sample, packed by chunk."""
+    """How often each feature occurs in each text of a sample: a sparse matrix, packed by chunk.
+
+    Only the ``features`` that several texts have are kept, and columns are numbered among those.
+    """
 
     def __init__(self, texts: pa.Array):
         self.n_words, self._chunks = np.zeros(len(texts)), []
+        n_texts_with = np.zeros(_N_FEATURES, np.int32)
         for rows in chunk_slices(texts):
             words = Words.of(texts[rows])
             first_cells = np.arange(len(words.counts)) << FEATURE_BITS
             cells = [np.repeat(first_cells, np.diff(at)) + f for f, at in hashed_ngrams(words)]
             cell, count = np.unique(np.concatenate(cells).astype(np.uint32), return_counts=True)
+            np.add.at(n_texts_with, cell % _N_FEATURES, np.int32(1))
             self.n_words[rows] = words.counts
-            self._chunks.append((rows.start, cell, count.astype(np.min_scalar_type(count.max()))))
-
-    def _entries(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        for first_row, cell, count in self._chunks:
-            yield first_row + (cell >> FEATURE_BITS), cell & (_N_FEATURES - 1), count
-
-    def columns(self, features: np.ndarray) -> np.ndarray:
-        counts, column_of = np.zeros((len(self.n_words), len(features))), _column_table(features)
-        for row, feature, count in self._entries():
-            kept = np.flatnonzero(column_of.take(feature) >= 0)
-            counts[row[kept], column_of[feature[kept]]] = count[kept]
+            self._chunks.append((rows, cell, count.astype(np.min_scalar_type(count.max()))))
+
+        n_texts_with[_NO_FEATURE] = 0
+        self.features = np.flatnonzero(n_texts_with >= _MIN_TEXTS)
+        column_of = _column_table(self.features)
+        for number, (rows, cell, count) in enumerate(self._chunks):
+            column = column_of[cell % _N_FEATURES]
+            kept = column >= 0
+            per_row = np.bincount(cell[kept] >> FEATURE_BITS, minlength=rows.stop - rows.start)
+            self._chunks[number] = rows, per_row, column[kept], count[kept]
+
+    def columns(self, wanted: np.ndarray) -> np.ndarray:
+        counts, place_of = np.zeros((len(self.n_words), len(wanted))), _column_table(wanted)
+        for rows, per_row, column, count in self._chunks:
+            found = np.flatnonzero(place_of.take(column) >= 0)
+            row = rows.start + np.searchsorted(np.cumsum(per_row), found, "right")
+            counts[row, place_of[column[found]]] = count[found]
         return counts
 
     def gains(self, error: np.ndarray, curvature: np.ndarray) -> np.ndarray:
-        """The score test of every feature's presence against a model's remaining errors."""
-        pull, stiffness = np.zeros(_N_FEATURES), np.ones(_N_FEATURES)
-        for row, feature, _ in self._entries():
-            pull += np.bincount(feature, error.take(row), _N_FEATURES)
-            stiffness += np.bincount(feature, curvature.take(row), _N_FEATURES)
-        pull[_NO_FEATURE] = 0
-        return pull**2 / stiffness
+        """The score test of every column's log counts against a model's remaining errors."""
+        pull, total, squares = sums = np.zeros((3, len(self.features)))
+        for rows, per_row, column, count in self._chunks:
+            value, column = np.log1p(count, dtype=np.float32), column.astype(np.intp)
+            weighted = np.repeat(curvature[rows], per_row) * value
+            terms = np.repeat(error[rows], per_row) * value, weighted, weighted * value
+            sums += [np.bincount(column, term, len(self.features)) for term in terms]
+        return pull**2 / (1 + squares - total**2 / curvature.sum())
 
 
 def _best_unlike(sample: _SampleCounts, gains: np.ndarray) -> np.ndarray:
-    """The features with the highest gains, skipping those found in much the same texts as a better one."""
+    """The features with the highest gains, but only two of any that are found in the same texts.
+
+    Two, so that one stray hash collision cannot decide a text. Of features that gain alike, the most
+    frequent are taken, being the least likely to be missing from a new text.
+    """
     useful = np.flatnonzero(gains > max(_MIN_GAIN, gains.max() / 4))
     shortlist = useful[np.argsort(-gains[useful], kind="stable")[:_SHORTLIST]]
-    present = sample.columns(shortlist) > 0
-    present = present / np.sqrt(present.sum(axis=0))
+    counts = sample.columns(shortlist)
+    present = (counts > 0) / np.sqrt((counts > 0).sum(axis=0))
     likeness, chosen = present.T @ present, []
-    for candidate in range(len(shortlist)):
-        if (likeness[candidate, chosen] < _MAX_LIKENESS).all():
+    for candidate in np.lexsort((-counts.sum(axis=0), -gains[shortlist])):
+        if (likeness[candidate, chosen] >= _MAX_LIKENESS).sum() < 2:
             chosen.append(candidate)
     return shortlist[chosen[:_FEATURES_PER_STEP]]
 
@@ -183,25 +200,25 @@ def _fit(sample: _SampleCounts, label: np.ndarray) -> NgramModel:
     known = ~np.isnan(label)
     held_out = known & (np.cumsum(known) % _CALIBRATION_EVERY == 0)
     fitted = known & ~held_out
-    features = np.zeros(0, np.int64)
+    chosen = np.zeros(0, np.int64)
     for step in range(_GRAFTING_STEPS + 1):
-        x = _design(sample.columns(features), sample.n_words)
+        x = _design(sample.columns(chosen), sample.n_words)
         weights = _fit_logistic(x[fitted], label[fitted], np.zeros(x.shape[1]))
-        model = NgramModel(features, weights, float((label[known].sum() + 1) / (known.sum() + 2)))
         if step == _GRAFTING_STEPS:
             break
         p = sigmoid(x @ weights)
         gains = sample.gains(np.where(fitted, label - p, 0), fitted * p * (1 - p))
-        gains[features] = 0
-        if gains.max() <= _MIN_GAIN:
+        gains[chosen] = 0
+        if gains.max(initial=0) <= _MIN_GAIN:
             break
-        features = np.concatenate([features, _best_unlike(sample, gains)])
+        chosen = np.concatenate([chosen, _best_unlike(sample, gains)])
 
     margins = np.column_stack([np.ones(held_out.sum()), x[held_out] @ weights])
     offset, slope = _fit_logistic(margins, label[held_out], prior=np.array([0.0, 1.0]))
     calibrated = slope * weights
     calibrated[0] += offset
-    return replace(model, weights=calibrated)
+    base_rate = float((label[known].sum() + 1) / (known.sum() + 2))
+    return NgramModel(sample.features[chosen], calibrated, base_rate)
 
 
 def labelled_sample(
