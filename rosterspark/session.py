@@ -1,10 +1,14 @@
 """Session set-up, and the shared folder that holds checkpoints and scratch output."""
 
+import io
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
+from weakref import WeakSet
+from zipfile import ZipFile
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +24,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_contexts_with_library = WeakSet()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -51,6 +57,24 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder.path
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let Python tasks import this library on executors where it is not installed.
+
+    If it is itself running from an archive, that archive is taken to be among the job's files.
+    """
+    package = Path(__file__).parent
+    if spark.sparkContext in _contexts_with_library or not package.is_dir():
+        return
+    content = io.BytesIO()
+    with ZipFile(content, "w", strict_timestamps=False) as archive:
+        for source in package.rglob("*.py"):
+            archive.write(source, source.relative_to(package.parent))
+    target = Location(spark, scratch_folder(spark)) / f"{package.name}.zip"
+    target.create(content.getvalue())
+    spark.sparkContext.addPyFile(target.uri)
+    _contexts_with_library.add(spark.sparkContext)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and cut their lineage, in a way that survives the loss of executors."""
     shared_folder(rows.sparkSession)
