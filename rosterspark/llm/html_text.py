@@ -16,6 +16,7 @@ from rosterspark.llm.expressions import let
 from rosterspark.llm.html_blocks import Block, text_blocks
 from rosterspark.llm.page_examples import CONTENT_MARK, example_pages
 from rosterspark.llm.words import chunk_slices
+from rosterspark.session import ship_library
 
 _ARROW_TYPES = {str: pa.string(), int: pa.int32(), float: pa.float64(), bool: pa.bool_()}
 _BLOCKS = pa.list_(pa.struct({name: _ARROW_TYPES[t] for name, t in Block.__annotations__.items()}))
@@ -26,9 +27,10 @@ def _cut_pages(pages: pa.Array) -> pa.Array:
     return pa.concat_arrays([pa.array(list(map(text_blocks, chunk)), _BLOCKS) for chunk in chunks])
 
 
-def page_blocks(html: Column | str) -> Column:
-    """A page's text blocks in order."""
-    return F.arrow_udf(_cut_pages, from_arrow_type(_BLOCKS))(html)
+def page_blocks(pages: DataFrame) -> Column:
+    """The text blocks of each page's ``html``, in order."""
+    ship_library(pages.sparkSession)
+    return F.arrow_udf(_cut_pages, from_arrow_type(_BLOCKS))(pages["html"])
 
 
 def _main_depth(blocks: Column) -> Column:
@@ -71,7 +73,7 @@ def labelled_blocks(pages: DataFrame) -> DataFrame:
 
         return F.transform(blocks, row)
 
-    cut = pages.select(page_blocks("html").alias("blocks"))
+    cut = pages.select(page_blocks(pages).alias("blocks"))
     return cut.select(F.inline(let(_main_depth(blocks), rows)))
 
 
@@ -96,4 +98,5 @@ def extract_main_text(pages: DataFrame, tree: Split | bool | None = None) -> Dat
 
         return F.array_join(let(_main_depth(blocks), accepted)["text"], "\n")
 
-    return pages.withColumn("text", page_blocks("html")).withColumn("text", main_text(F.col("text")))
+    cut = pages.withColumn("text", page_blocks(pages))
+    return cut.withColumn("text", main_text(F.col("text")))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rosterspark.llm.ngram_model import NgramModel, SampleBounds, fit_models, hashed_ngrams, sigmoid
 from rosterspark.llm.words import Words, chunk_slices, mix, run_starts
+from rosterspark.session import ship_library
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 5
@@ -97,17 +98,18 @@ class QualityRules:
         ``base_failed`` tells whether a rule on counts failed, ``reason`` names the first rule that
         failed, and ``kept`` is true if none did.
         """
-        return docs.select("doc_id", self._verdict().alias("verdict")).select("doc_id", "verdict.*")
+        return docs.select("doc_id", self._verdict(docs).alias("verdict")).select("doc_id", "verdict.*")
 
     def keep(self, docs: DataFrame) -> DataFrame:
         """The rows that pass every rule, with all their columns as they were."""
-        return docs.where(self._verdict()["kept"])
+        return docs.where(self._verdict(docs)["kept"])
 
-    def _verdict(self) -> Column:
+    def _verdict(self, docs: DataFrame) -> Column:
         def judge_batch(texts: pa.Array) -> pa.Array:
             return pa.concat_arrays([self._judge(texts[rows]) for rows in chunk_slices(texts)])
 
-        return F.arrow_udf(judge_batch, _VERDICT)("text")
+        ship_library(docs.sparkSession)
+        return F.arrow_udf(judge_batch, _VERDICT)(docs["text"])
 
     def _judge(self, texts: pa.Array) -> pa.StructArray:
         words, limits = Words.of(texts), self.thresholds

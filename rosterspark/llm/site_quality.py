@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from rosterspark.llm.ngram_model import NgramModel, SampleBounds, fit_models, hashed_ngrams
 from rosterspark.llm.scaling import join_groups, settled
 from rosterspark.llm.words import Words, chunk_slices
+from rosterspark.session import ship_library
 
 # The weight of a prior, in documents, stays within these bounds.
 MIN_STRENGTH, MAX_STRENGTH = 2.0, 10_000.0
@@ -123,6 +124,7 @@ def classify_quality(
     def score(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([score_chunk(texts[rows]) for rows in chunk_slices(texts)])
 
+    ship_library(docs.sparkSession)
     base_rate = models["quality"].base_rate
     log_odds = F.arrow_udf(score, "quality DOUBLE, toxic DOUBLE")("text")
     scored = docs.select("doc_id", host.alias("host"), path.alias("path"), log_odds.alias("log_odds"))

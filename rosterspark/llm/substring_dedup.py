@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from rosterspark.llm.scaling import settled, shuffle_partitions
 from rosterspark.llm.suffix_tree import fold_copies, later_repeats
 from rosterspark.llm.words import Words, chunk_slices, chunks, mix, offsets_of, run_starts
+from rosterspark.session import ship_library
 
 _LEAVES = "group BIGINT, doc_id BIGINT, start INT, n_words INT, anchor INT, words BINARY"
 _STRETCH = ["doc_id", "start", "n_words"]
@@ -107,6 +108,7 @@ def _count_prefixes(
 
 def plan_prefixes(texts: DataFrame, window: int, seed: int, layout: TreeLayout) -> PrefixPlan:
     """Find the prefixes that too many suffixes share, and the number of groups to pack the rest in."""
+    ship_library(texts.sparkSession)
     limit = layout.group_size / _PREFIXES_PER_GROUP
     counter = partial(_count_prefixes, window=window, seed=seed, step=math.ceil(limit / _COUNT_STEPS))
     counts = texts.mapInArrow(counter, "length BIGINT, prefix BIGINT, count BIGINT")
