@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from rosterspark.functions.lists import record
 from rosterspark.llm.expressions import WORD, all_matches, let, text_or_empty
-from rosterspark.llm.scaling import settled
+from rosterspark.llm.scaling import settled, shuffle_partitions
 
 _SHUFFLE_STEPS = 48
 
@@ -156,6 +156,7 @@ class SourceMix:
         )
 
     def _slots(self) -> DataFrame:
+        """The slots. Spark takes them for as small as their counts, so it is told not to broadcast."""
         length, seed = self._settings.block_tokens, F.lit(self._settings.seed)
         in_source = Window.partitionBy("source_key").orderBy("shard")
         in_shard = Window.partitionBy("shard")
@@ -165,6 +166,7 @@ class SourceMix:
             .withColumn("first_draw", _sum_before("count", in_source))
             .withColumn("first_slot", _sum_before("count", in_shard.orderBy("source_key")))
             .withColumn("shard_size", F.sum("count").over(in_shard))
+            .repartition(shuffle_partitions(self._spark))
             .withColumn("nth", F.expr("explode(sequence(0, count - 1))"))
             .withColumn("epoch", F.expr("(first_draw + nth) DIV n_blocks"))
             .withColumn("turn", F.expr("(first_draw + nth) % n_blocks"))
@@ -181,7 +183,7 @@ class SourceMix:
             "epoch",
             F.when(turn < n_full, shuffled).otherwise(turn).alias("block"),
             F.least(left, F.lit(length)).alias("n_tokens"),
-        )
+        ).hint("merge")
 
     def slots(self) -> DataFrame:
         """``(shard, slot, source, epoch, block, n_tokens)``: which block fills each slot.
@@ -209,7 +211,7 @@ class SourceMix:
         in_bucket = Window.partitionBy("source_key", "bucket").orderBy("place", "doc_id", "size")
         return (
             rows.select("*", self._bucket)
-            .join(buckets.drop("n", "shelf"), ["source_key", "bucket"])
+            .join(buckets.drop("n", "shelf").hint("merge"), ["source_key", "bucket"])
             .withColumn("offset", F.col("offset") + _sum_before("size", in_bucket))
             .withColumn("rank", F.row_number().over(in_bucket))
         )
