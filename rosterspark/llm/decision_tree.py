@@ -1,12 +1,15 @@
 """A small classification tree that is applied as a Spark expression, so that it works inside lists."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A split must sort out about two stray rows or more.
+MIN_GAIN = 3.0
+
 
 @dataclass(frozen=True)
 class Split:
@@ -27,36 +30,50 @@ def decide(tree: Split | bool, features: Mapping[str, Column]) -> Column:
 
 
 def _best_cut(values: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """The lowest Gini impurity that one threshold on these values leaves, and that threshold."""
+    """By how many rows' worth one threshold on these values lowers the Gini impurity, and which."""
     levels, level = np.unique(values, return_inverse=True)
     if len(levels) < 2:
-        return np.inf, 0.0
-    n_low, true_low = np.cumsum(np.bincount(level))[:-1], np.cumsum(np.bincount(level, labels))[:-1]
+        return -np.inf, 0.0
+    n_low, true_low = (np.cumsum(np.bincount(level, weights))[:-1] for weights in (None, labels))
     n_high, true_high = len(labels) - n_low, labels.sum() - true_low
-    impurity = true_low * (1 - true_low / n_low) + true_high * (1 - true_high / n_high)
-    best = impurity.argmin()
-    return impurity[best], float(levels[best] + levels[best + 1]) / 2
+    gain = 2 * (true_low**2 / n_low + true_high**2 / n_high - labels.sum() ** 2 / len(labels))
+    best = gain.argmax()
+    return gain[best], float(levels[best] + levels[best + 1]) / 2
 
 
-def _grow(features: Mapping[str, np.ndarray], labels: np.ndarray, depth: int) -> Split | bool:
+def _grow(
+    features: Mapping[str, np.ndarray], labels: np.ndarray, depth: int, ask_first: Sequence[str]
+) -> Split | bool:
     majority = bool(2 * labels.sum() >= len(labels))
     if depth == 0 or labels.all() or not labels.any():
         return majority
     cuts = {name: _best_cut(values, labels) for name, values in features.items()}
-    name = min(cuts, key=lambda candidate: cuts[candidate][0])
-    impurity, threshold = cuts[name]
-    if impurity == np.inf:
+    unasked = [name for name in ask_first if cuts[name][0] > -np.inf]
+    name = max(unasked or cuts, key=lambda candidate: cuts[candidate][0])
+    gain, threshold = cuts[name]
+    if gain < MIN_GAIN and not unasked:
         return majority
-    goes_low = features[name] <= threshold
-    low, high = (
-        _grow({key: values[side] for key, values in features.items()}, labels[side], depth - 1)
-        for side in (goes_low, ~goes_low)
-    )
+
+    def branch(rows: np.ndarray) -> Split | bool:
+        own = {key: values[rows] for key, values in features.items()}
+        return _grow(own, labels[rows], depth - 1, ask_first)
+
+    low, high = branch(features[name] <= threshold), branch(features[name] > threshold)
     return low if low == high else Split(name, threshold, low, high)
 
 
-def fit_tree(table: DataFrame, label: str, max_depth: int = 10, max_rows: int = 100_000) -> Split | bool:
-    """Grow a tree on at most ``max_rows`` complete rows. Every other column is a numeric feature."""
+def fit_tree(
+    table: DataFrame,
+    label: str,
+    ask_first: Sequence[str] = (),
+    max_depth: int = 8,
+    max_rows: int = 100_000,
+) -> Split | bool:
+    """Grow a tree on at most ``max_rows`` complete rows, whose other columns are numeric features.
+
+    The tree splits on the features in ``ask_first`` before any others, so that noise in one kind of
+    row cannot shape the answer for another kind.
+    """
     rows = table.dropna().orderBy(F.xxhash64(*table.columns)).limit(max_rows).toArrow()
     features = {name: rows[name].to_numpy() for name in table.columns if name != label}
-    return _grow(features, rows[label].to_numpy().astype(bool), max_depth)
+    return _grow(features, rows[label].to_numpy().astype(bool), max_depth, ask_first)

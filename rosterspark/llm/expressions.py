@@ -15,6 +15,15 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def fenced(value: Column) -> Column:
+    """A top-level column that the optimizer cannot copy into whatever uses it later.
+
+    Otherwise a later filter would compute it again, and a Python function would fail on it, because
+    Spark cannot plan one whose argument holds nested lambdas.
+    """
+    return F.explode(F.array(value))
+
+
 def text_or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 

@@ -23,7 +23,7 @@ _BLOCK_TAGS = frozenset(
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section summary
     table td th tr ul""".split()
 )
-_CONTAINER_TAGS = frozenset("article aside body div footer form header main nav section".split())
+_CONTAINER_TAGS = frozenset("article aside div footer form header main nav".split())
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _CLOSED_BY_SIBLING = frozenset("dd dt li td th tr".split())
 _UNREAD_TAGS = frozenset("audio button canvas object select svg template video".split())
@@ -42,7 +42,7 @@ _CONTENT_NAMES = frozenset("article content entry main post story".split())
 class Block(NamedTuple):
     """``depth`` is 2 in an ``article`` element, 1 in another main column, and 0 elsewhere.
 
-    ``n_words_around`` counts the unlinked words of all blocks that stand in the same container.
+    A block ``is_loose`` if it stands in no container at all. ``n_words_around`` counts the unlinked words of the block and its siblings, furniture aside.
     """
 
     text: str
@@ -51,6 +51,7 @@ class Block(NamedTuple):
     depth: int
     is_furniture: bool
     is_heading: bool
+    is_loose: bool
     n_words_around: int
 
 
@@ -96,7 +97,7 @@ class _Page:
 
     def add_text(self, raw: str) -> None:
         if raw and not self._open[-1].is_unread:
-            decoded = unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", raw)) if "&" in raw else raw
+            decoded = unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", raw))
             self._pieces.append((decoded, self._open[-1]))
 
     def end_block(self) -> None:
@@ -106,8 +107,10 @@ class _Page:
             _, around = max(pieces, key=lambda piece: len(piece[0].strip()))
             shape = (len(words), min(n_linked / len(words), 1.0))
             place = (around.depth, around.is_furniture, around.block_tag in _HEADINGS)
-            self._containers[-1]["words"] += max(len(words) - n_linked, 0)
-            self._blocks.append((" ".join(words), *shape, *place, self._containers[-1]))
+            # A container with bare text serves as a paragraph of the one around it.
+            container = self._containers[-2:][0 if around.block_tag == "div" else -1]
+            container["words"] += 0 if around.is_furniture else max(len(words) - n_linked, 0)
+            self._blocks.append((" ".join(words), *shape, *place, container is self._containers[0], container))
 
     def open(self, tag: str, attributes: str) -> None:
         if tag in _VOID_TAGS or (tag == "svg" and attributes.endswith("/")):

@@ -1,8 +1,9 @@
-"""Extract the main text of web pages from shallow features of their blocks (Kohlschütter et al., 2010).
+"""Extract the main text of web pages from shallow features (Kohlschütter et al., 2010).
 
-A page is cut into flat text blocks. A decision tree judges each by its word count and link density, by
-those of the blocks before and after it, and by the kind of element that it stands in. Python only cuts
-the blocks. Features, tree and joining are Spark expressions within the page's row, so nothing is shuffled.
+A page is cut into flat text blocks. A decision tree judges each by its word count and link density,
+by those of its neighbours and siblings, and by the kind of element that it stands in. Python only
+cuts the blocks. Features, tree and joining are Spark expressions within the page's row, so nothing
+is shuffled.
 """
 
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from rosterspark.functions.lists import record
 from rosterspark.llm.decision_tree import Split, decide, fit_tree
-from rosterspark.llm.expressions import let
+from rosterspark.llm.expressions import fenced, let
 from rosterspark.llm.html_blocks import Block, text_blocks
 from rosterspark.llm.page_examples import CONTENT_MARK, example_pages
 from rosterspark.llm.words import chunk_slices
@@ -21,6 +22,9 @@ from rosterspark.session import ship_library
 _ARROW_TYPES = {str: pa.string(), int: pa.int32(), float: pa.float64(), bool: pa.bool_()}
 _BLOCKS = pa.list_(pa.struct({name: _ARROW_TYPES[t] for name, t in Block.__annotations__.items()}))
 
+# The features that say where a block stands. The tree asks about these first.
+_PLACES = ("is_furniture", "in_main_column", "beside_main_column", "in_largest_container", "is_loose")
+
 
 def _cut_pages(pages: pa.Array) -> pa.Array:
     chunks = (pages[rows].fill_null("").to_pylist() for rows in chunk_slices(pages))
@@ -30,24 +34,25 @@ def _cut_pages(pages: pa.Array) -> pa.Array:
 def page_blocks(pages: DataFrame) -> Column:
     """The text blocks of each page's ``html``, in order."""
     ship_library(pages.sparkSession)
-    return F.arrow_udf(_cut_pages, from_arrow_type(_BLOCKS))(pages["html"])
+    return fenced(F.arrow_udf(_cut_pages, from_arrow_type(_BLOCKS))(pages["html"]))
 
 
-def _main_depth(blocks: Column) -> Column:
-    """The depth of the most clearly marked main column that a page has; 0 if it marks none."""
-    depths = F.transform(blocks, lambda b: F.when(b["is_furniture"], 0).otherwise(b["depth"]))
-    return F.array_max(depths)
+def _page_facts(blocks: Column) -> Column:
+    """The ``depth`` of a page's most clearly marked column, and its largest ``n_words_around``."""
+    text = F.filter(blocks, lambda block: ~block["is_furniture"])
+    return record(**{n: F.coalesce(F.array_max(text[n]), F.lit(0)) for n in ("depth", "n_words_around")})
 
 
-def _features(blocks: Column, i: Column, main_depth: Column) -> dict[str, Column]:
+def _features(blocks: Column, i: Column, page: Column) -> dict[str, Column]:
     block = F.get(blocks, i)
     neighbours = {"": block, "previous_": F.get(blocks, i - 1), "next_": F.get(blocks, i + 1)}
     features = {
         "is_furniture": block["is_furniture"],
-        "in_main_column": (block["depth"] == main_depth) & (main_depth > 0),
-        "beside_main_column": block["depth"] < main_depth,
+        "in_main_column": (block["depth"] == page["depth"]) & (page["depth"] > 0),
+        "beside_main_column": block["depth"] < page["depth"],
+        "is_loose": block["is_loose"],
         "is_heading": block["is_heading"],
-        "n_words_around": block["n_words_around"],
+        "in_largest_container": block["n_words_around"] == page["n_words_around"],
         **{
             prefix + name: F.coalesce(neighbour[name], F.lit(0))
             for prefix, neighbour in neighbours.items()
@@ -66,20 +71,20 @@ def labelled_blocks(pages: DataFrame) -> DataFrame:
     """The features of each block of marked pages, and whether it ``is_content``."""
     blocks = F.col("blocks")
 
-    def rows(main_depth: Column) -> Column:
+    def rows(page: Column) -> Column:
         def row(block: Column, i: Column) -> Column:
             is_content = block["text"].startswith(CONTENT_MARK)
-            return record(**_features(blocks, i, main_depth), is_content=is_content)
+            return record(**_features(blocks, i, page), is_content=is_content)
 
         return F.transform(blocks, row)
 
     cut = pages.select(page_blocks(pages).alias("blocks"))
-    return cut.select(F.inline(let(_main_depth(blocks), rows)))
+    return cut.select(F.inline(let(_page_facts(blocks), rows)))
 
 
 def fit_block_tree(pages: DataFrame, max_blocks: int = 100_000) -> Split | bool:
     """Learn which blocks are main text from at most ``max_blocks`` blocks of marked pages."""
-    return fit_tree(labelled_blocks(pages), "is_content", max_rows=max_blocks)
+    return fit_tree(labelled_blocks(pages), "is_content", _PLACES, max_rows=max_blocks)
 
 
 def extract_main_text(pages: DataFrame, tree: Split | bool | None = None) -> DataFrame:
@@ -93,10 +98,10 @@ def extract_main_text(pages: DataFrame, tree: Split | bool | None = None) -> Dat
         tree = fit_block_tree(labelled_pages(pages.sparkSession))
 
     def main_text(blocks: Column) -> Column:
-        def accepted(main_depth: Column) -> Column:
-            return F.filter(blocks, lambda _, i: decide(tree, _features(blocks, i, main_depth)))
+        def accepted(page: Column) -> Column:
+            return F.filter(blocks, lambda _, i: decide(tree, _features(blocks, i, page)))
 
-        return F.array_join(let(_main_depth(blocks), accepted)["text"], "\n")
+        return F.array_join(let(_page_facts(blocks), accepted)["text"], "\n")
 
     cut = pages.withColumn("text", page_blocks(pages))
-    return cut.withColumn("text", main_text(F.col("text")))
+    return cut.withColumn("text", fenced(main_text(F.col("text"))))

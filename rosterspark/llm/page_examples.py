@@ -32,11 +32,14 @@ _ARTICLES = (
     <p>¶Take water.<p>¶There is no shelter at all on the top, and the wind can be fierce.</section>
     {inset}<section><h2>¶The way down</h2><p>¶From the cairn, follow the wall to the east until it
     meets the farm track.<p>¶Allow four hours.</section>""",
-    """<div><h1>¶Minutes</h1></div><div>¶Eleven members were present. The treasurer reported that the
+    """<h1>¶Minutes</h1><div>¶Eleven members were present. The treasurer reported that the
     water bill had doubled, most likely because of a leak near the lower gate.</div><div>¶Noted.</div>
     <div>¶It was agreed to ask the parish council to share the cost of the repair, and to raise the
-    rent if they refuse.</div><div><h2>¶Other business</h2></div><div>¶The shed needs a new lock, and
+    rent if they refuse.</div><h2>¶Other business</h2><div>¶The shed needs a new lock, and
     members are again asked not to light bonfires while washing hangs next door.</div>{inset}""",
+    """<p>¶The first frost came early this year and took the last of the beans with it, along with all
+    the dahlias.<p>¶Typical.<p>¶Next autumn I will have the fleece ready by the middle of September
+    instead of trusting the forecast.</p>{inset}""",
     """<h1>¶Closed on Friday</h1><p>¶The pool is closed on Friday for its yearly cleaning.</p>{inset}""",
     """<p>¶The kettle is in the cupboard under the stairs, and the key to the cupboard is with the
     neighbour at number nine, who is home after six.</p>{inset}""",
@@ -86,7 +89,18 @@ _SURROUNDINGS = (
     """<div><h3><a href=m>Members</a></h3></div><div>Imprint</div>""",
 )
 
-# Prose that nothing but its place beside a marked main column tells from an article.
+# Short lines that stand around the text of a page without any containers.
+_LOOSE_LINES = (
+    "<p><a href=i>Index</a><p>You are not logged in<p><a href=l>Log in</a></p>",
+    "<p>Menu<p><a href=t>Tools</a><p><a href=s>Seeds and bulbs</a></p>",
+    "<p><a href=p>Previous</a><p>Page 2 of 9<p><a href=n>Next</a></p>",
+    "<p><a href=t>Back to the top</a><p>Powered by coffee<p>Since 1998<p><a href=m>Mail me</a></p>",
+    "<h3>Archive</h3><p><a href=a>April</a> <a href=m>May</a><p>Search<p><a href=f>Feed</a></p>",
+    "<p><a href=h>Home</a> | <a href=s>Site map</a> | <a href=g>Guest book</a></p>",
+    "<p><a href=e>English</a><p>Print this page<p>Text size<p><a href=d>Deutsch</a></p>",
+)
+
+# Prose that only its place beside a marked or much longer column tells from an article.
 _SIDE_PROSE = (
     """<div>Our spring baking course still has a few free places, so book before the end of the month
     and bring a friend at half the usual price.</div>""",
@@ -98,21 +112,27 @@ _SIDE_PROSE = (
     never weigh flour again.<p>That promise lasted until the first winter. These days we bake for the
     school fair, for the lifeboat crew and for anyone who knocks, and we write down what we have
     learnt so that it is not lost when our knees give out at last.<p>Do say hello.</div>""",
+    """<div><div><b>Walker</b><p>We did this one last autumn with two children and a dog, and it took
+    us nearer five hours.</div><div><b>Anon</b><p>Is there parking?</div></div>""",
 )
 
 _MARKED_COLUMNS = ("<article>{}</article>", "<main>{}</main>", "<div class=post>{}</div>")
 _PLAIN_COLUMNS = ("<div>{}</div>", "{}")
 
 
-def example_pages(variants: int = 5) -> list[str]:
+def example_pages(variants: int = 4) -> list[str]:
     """Each article in each kind of column, several times, among parts drawn with a fixed seed."""
-    rng, pages, common_parts = random.Random(0), [], _FURNITURE + _SURROUNDINGS
+    rng, pages, short_parts = random.Random(0), [], _FURNITURE + _SURROUNDINGS
+    long_articles = ["".join(rng.sample(_ARTICLES, n)) for n in (5, 5, 6, 6, 7, 8)]
     for articles, columns, parts in (
-        (_ARTICLES + _STUBS, _MARKED_COLUMNS, common_parts + _SIDE_PROSE),
-        (_ARTICLES, _PLAIN_COLUMNS, common_parts),
+        (_ARTICLES + _STUBS, _MARKED_COLUMNS, short_parts + _SIDE_PROSE),
+        (_ARTICLES, _PLAIN_COLUMNS, short_parts),
+        (long_articles, _PLAIN_COLUMNS[:1], _SURROUNDINGS + _SIDE_PROSE),
+        (_ARTICLES * 2, _PLAIN_COLUMNS[1:], _LOOSE_LINES),
     ):
         for article, column, _ in product(articles, columns, range(variants)):
-            before, after = ("".join(rng.sample(parts, rng.randint(0, 4))) for _ in range(2))
+            around, n_before = rng.sample(parts, rng.randint(0, 7)), rng.randint(0, 4)
             inset = "".join(rng.sample(_FURNITURE, rng.randint(0, 2)))
-            pages.append(before + column.format(article.format(inset=inset)) + after)
+            around.insert(n_before, column.format(article.format(inset=inset)))
+            pages.append("".join(around))
     return pages

@@ -26,8 +26,11 @@ FURNITURE = [
     "<section class='comments'><div><p>{}</p></div></section>",
     "<ul><li><a href='/a'>{}</a><li><a href='/b'>more</a></ul>",
     "<script>if (a < b) write('<p>{}</p>')</script>",
+    "<div class='x7'>{}</div>",
+    "<div><div><b>reader</b><p>{}</p></div></div>",
     "<!-- <p>{}</p> -->",
 ]
+LONG = prose(random.Random(17), 30)
 COLUMNS = ["<article>{}</article>", "<main>{}</main>", "<div class='entry-content'>{}</div>", "<div>{}</div>"]
 
 
@@ -50,7 +53,7 @@ def test_held_out_layouts_give_their_article(extract, column):
         return "".join(part.format(prose(rng, rng.randint(1, 40))) for part in rng.sample(FURNITURE, 4))
 
     for _ in range(100):
-        sizes = [5, 40, *(rng.choice([1, 3, 12, 60]) for _ in range(5))]
+        sizes = [5, 120, *(rng.choice([1, 3, 12, 60]) for _ in range(5))]
         title, *paragraphs = (prose(rng, size) for size in sizes)
         body = f"<h1>{title}</h1>" + "".join(f"<p>{text}" + rng.choice(["</p>", ""]) for text in paragraphs)
         pages.append(f"<html><head><title>Site</title></head><body>{furniture()}{column.format(body)}{furniture()}")
@@ -76,6 +79,9 @@ def test_references_white_space_and_odd_pages(extract):
         "<ARTICLE><P>un<B>bro</B>ken <a title='a>b' href=x>link</a> here<br>next": "unbroken link here\nnext",
         "<article><p>1 < 2 <span hidden>no</span>yes<style>p{}</style></div></i><p>cut <a hre": "1 < 2 yes\ncut",
         "<article>" + "<p>word" * 30_000: "\n".join(["word"] * 30_000),
+        f"<a href=/>Shop</a><p>Basket is empty<p><a href=/>Pay</a><p>{LONG}<p>Short.<p>{LONG}": (
+            f"{LONG}\nShort.\n{LONG}"
+        ),
         "<nav>only a menu</nav>": "",
         "": "",
         None: "",
