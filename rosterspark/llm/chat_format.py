@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rosterspark.functions.lists import record
 from rosterspark.llm.chat_layouts import LAYOUTS, Layout, canonical_turns
-from rosterspark.llm.expressions import let, running_sums, substrings
+from rosterspark.llm.expressions import fenced, let, running_sums, substrings
 
 
 @dataclass(frozen=True)
@@ -107,7 +107,7 @@ def format_conversations(
             F.count_if(F.isnull("layout")).alias("n_unread_records"),
         )
     )
-    written = conversations.withColumn("written", template.write(F.col("turns")))
+    written = conversations.withColumn("written", fenced(template.write(F.col("turns"))))
     return written.select("conv_id", "written.*", "n_unread_records")
 
 

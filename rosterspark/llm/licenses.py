@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterspark.functions.lists import elements, record
-from rosterspark.llm.expressions import all_matches, let
+from rosterspark.llm.expressions import all_matches, fenced, let
 from rosterspark.llm.license_rules import CATEGORIES, RULES, SENTENCES, Rule
 
 # A line break may end a sentence or merely wrap it, so a sentence is a run of fragments.
@@ -145,6 +145,7 @@ def scan_licenses(
         first = F.get(matched, 0)
         return record(license=first["license"], category=first["category"], licenses=matched["license"])
 
-    scanned = docs.withColumn("sentences", sentence_sequence(F.col("text"), sentences))
-    named = scanned.withColumn("licenses", let(_matched_rules(F.col("sentences"), rules), summary))
+    scanned = docs.withColumn("sentences", fenced(sentence_sequence(F.col("text"), sentences)))
+    matched_rules = _matched_rules(F.col("sentences"), rules)
+    named = scanned.withColumn("licenses", fenced(let(matched_rules, summary)))
     return named.withColumns({n: F.col("licenses")[n] for n in ("licenses", "license", "category")})

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterspark.functions.lists import record
-from rosterspark.llm.expressions import all_matches, let, running_sums, substrings
+from rosterspark.llm.expressions import all_matches, fenced, let, running_sums, substrings
 
 CONTEXT_BEFORE, CONTEXT_AFTER = 40, 20
 CONTEXT_WEIGHT = 0.3
@@ -248,12 +248,12 @@ def find_personal_data(
     docs: DataFrame, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = 0.5
 ) -> DataFrame:
     """``docs`` with the ``spans`` of each ``text``."""
-    return docs.withColumn("spans", personal_spans(F.col("text"), recognizers, min_score))
+    return docs.withColumn("spans", fenced(personal_spans(F.col("text"), recognizers, min_score)))
 
 
 def redact_personal_data(
     docs: DataFrame, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = 0.5
 ) -> DataFrame:
     """``docs`` with placeholders for the personal data in each ``text``."""
-    text = F.col("text")
-    return docs.withColumn("text", redacted(text, personal_spans(text, recognizers, min_score)))
+    spans = personal_spans(F.col("text"), recognizers, min_score)
+    return docs.withColumn("text", fenced(redacted(F.col("text"), spans)))

@@ -3,9 +3,14 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from rosterspark.llm import queries
+from rosterspark.llm.html_text import extract_main_text
+from rosterspark.llm.ngram_model import NgramModel
+from rosterspark.llm.pii import redact_personal_data
+from rosterspark.llm.quality_rules import QualityRules
 from rosterspark.llm.scaling import settled
 from tests.llm.support import corpus_folder, edited, prose, table
 from tests.support import physical_plan
@@ -43,6 +48,13 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert sum(len(block.text.split()) for block in blocks) == pytest.approx(1.5 * n_words, abs=2)
 
 
+def test_operators_chain_without_being_stored_in_between(spark):
+    rules = QualityRules(NgramModel.constant(True), NgramModel.constant(False))
+    page = "<article><p>one two three four five six seven eight nine someone@mail.test"
+    docs = extract_main_text(table(spark, "pages", [(1, None, page)])).withColumn("doc_id", F.lit(1))
+    assert rules.judge(redact_personal_data(rules.keep(docs))).first().word_chars == 43
+
+
 @pytest.mark.parametrize(
     "query",
     [
