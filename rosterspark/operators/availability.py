@@ -98,18 +98,18 @@ def availability_at_assignment(entries: DataFrame, answers: DataFrame) -> DataFr
 def approx_active_volunteers(answers: DataFrame) -> DataFrame:
     """Distinct people who answered for each month, for three months up to it, and up to it at all.
 
-    Each month gets one HyperLogLog sketch, and the longer spans are unions of those, in a window
-    over one row per month. Teams are counted exactly.
+    Each team and month gets one HyperLogLog sketch, in one scan. Months and longer spans are unions
+    of those, the latter in a window over one row per month. Teams are counted exactly.
     """
-    active = with_month(dated(answers))
-    teams = active.groupBy("month").agg(F.count_distinct("team_id").alias("n_teams"))
-    sketches = active.groupBy("month").agg(
-        F.hll_sketch_agg(F.xxhash64(*PERSON), _SKETCH_BITS).alias("sketch")
+    people = F.hll_sketch_agg(F.xxhash64(*PERSON), _SKETCH_BITS)
+    teams = per_key(with_month(dated(answers)), ["month", "team_id"], sketch=people)
+    months = teams.groupBy("month").agg(
+        F.count("*").alias("n_teams"), F.hll_union_agg("sketch").alias("sketch")
     )
     in_order = Window.orderBy(F.expr("year(month) * 12 + month(month)"))
     spans = {"n_month": 0, "n_3_months": -2, "n_to_date": Window.unboundedPreceding}
     merged = F.hll_union_agg("sketch")
-    return teams.join(sketches, "month").select(
+    return months.select(
         "month",
         "n_teams",
         *(
