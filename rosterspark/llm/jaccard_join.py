@@ -1,36 +1,39 @@
 """Join documents on the Jaccard similarity of their word n-grams, by MinHash banding.
 
-1. Documents with the same n-gram set are folded into one representative, so copies cost nothing more.
+1. Documents with the same n-gram set are folded into one representative, so copies cost no more.
 2. Representatives are shuffled on their band hashes, without their texts, to find shared buckets.
-3. The members of shared buckets are compared on their full n-gram sets. A large bucket is cut into
-   blocks, and each pair of blocks is a tile of its own, so no task holds a whole bucket. A pair is
-   judged only in the first band that it shares, and so counts once.
-4. To form classes, a tile reports link counts and a spanning forest rather than its pairs.
-
-A text of fewer than ``n`` words is a single n-gram. Null and blank texts, and rows without ``doc_id``,
-are similar to nothing. Rows with one ``doc_id`` are one document, whose text is the one with the lowest
-hash. Other columns play no part, and an empty table gives an empty result.
+3. Buckets with the same lowest member form one circle, so that near copies, which meet in most
+   bands, travel only a few times. A pair is due in the circle of the first bucket that it shares.
+4. Due pairs are verified on their full n-gram sets. A large circle is cut into blocks, and each
+   pair of blocks is a tile of its own, so no task holds a whole circle. To form classes, a tile
+   reports link counts and a spanning forest rather than its pairs.
+
+A text of fewer than ``n`` words is a single n-gram. Null and blank texts, and rows without
+``doc_id``, are similar to nothing. Rows with one ``doc_id`` are one document, whose text is the one
+with the lowest hash. Other columns play no part, and an empty table gives an empty result.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from hashlib import blake2b
 from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterspark.llm.minhash import Banding, jaccard_matrix, ngram_sets
 from rosterspark.llm.scaling import join_groups, settled
 from rosterspark.llm.words import chunks
 from rosterspark.operators.graphs import connected_components
+from rosterspark.session import ship_library
 
 _SIGNATURES = "doc_id BIGINT, text_hash BIGINT, digest BINARY, n_ngrams BIGINT, bands ARRAY<BIGINT>"
-_TILE = ("bucket", "band", "low_block", "high_block")
+_FOREST = "doc_id BIGINT, root BIGINT, n_links BIGINT"
+_TILE = ("circle", "low_block", "high_block")
 _OUTPUT_ROWS = 10_000
 
 
@@ -39,15 +42,15 @@ class JaccardSettings:
     """Documents are linked if their sets of ``n``-grams have a similarity of ``threshold`` or more.
 
     A pair exactly at the threshold is found with probability ``recall``, and closer pairs more
-    surely still. A block holds about ``block_docs`` documents or ``block_ngrams`` n-grams, whichever
-    is less; these two do not change the result.
+    surely still. A block holds about ``block_docs`` documents or ``block_ngrams`` n-grams,
+    whichever is less; these two do not change the result.
     """
 
     n: int = 5
     threshold: float = 0.8
     recall: float = 0.9999
     max_hashes: int = 192
-    block_docs: int = 256
+    block_docs: int = 512
     block_ngrams: int = 500_000
 
     @property
@@ -60,6 +63,7 @@ class _Member(NamedTuple):
     doc_id: int
     block: int
     copies: int
+    due_bands: list[int]
     bands: np.ndarray
     ngrams: np.ndarray
 
@@ -93,17 +97,21 @@ def _sign(batches: Iterator[pa.RecordBatch], n: int, banding: Banding) -> Iterat
 def _members(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[_Member]:
     for chunk in chunks(batches):
         tiles = zip(*(chunk[name].to_pylist() for name in _TILE))
-        values = (chunk[name].to_pylist() for name in ("doc_id", "block", "copies"))
+        values = (chunk[name].to_pylist() for name in ("doc_id", "block", "copies", "due_bands"))
         bands = chunk["bands"].flatten().to_numpy().reshape(len(chunk), -1).copy()
         yield from map(_Member, tiles, *values, bands, ngram_sets(chunk["text"], n))
 
 
 def _verify_tile(members: list[_Member], threshold: float) -> _Links | None:
-    _, band, low_block, high_block = members[0].tile
-    _, *columns, ngrams = zip(*members)
-    doc_id, block, copies, bands = map(np.array, columns)
+    _, low_block, high_block = members[0].tile
+    _, *columns, due_bands, bands, ngrams = zip(*members)
+    doc_id, block, copies, bands = map(np.array, (*columns, bands))
+    is_due_band = np.zeros(bands.shape, bool)
+    for flags, own in zip(is_due_band, due_bands):
+        flags[own] = True
     left, right = np.flatnonzero(block == low_block), np.flatnonzero(block == high_block)
-    due = (bands[left, None, :band] != bands[None, right, :band]).all(axis=2)
+    shared = bands[left, None, :] == bands[None, right, :]
+    due = shared.any(axis=2) & is_due_band[left[:, None], shared.argmax(axis=2)]
     if low_block == high_block:
         due &= left[:, None] < right
     if not due.any():
@@ -145,10 +153,22 @@ def _verify(
         yield pa.concat_batches(pending)
 
 
+def _named_classes(edges: DataFrame) -> DataFrame:
+    """``(doc_id, class_id)`` for both ends of ``(doc_id, root)`` edges: the lowest id connected."""
+    distinct = edges.where("doc_id != root").selectExpr("root AS a", "doc_id AS b").distinct()
+    nodes = settled(connected_components(distinct))
+    components = nodes.groupBy("component").agg(
+        F.min("node").alias("class_id"), F.count("*").alias("n_nodes")
+    )
+    named = join_groups(nodes, components, ["component"], "n_nodes", "node")
+    return named.selectExpr("node AS doc_id", "class_id")
+
+
 class JaccardJoin:
     """The similarity self-join of a table with ``doc_id`` and ``text``. Signs the table at once."""
 
     def __init__(self, docs: DataFrame, settings: JaccardSettings = JaccardSettings()):
+        ship_library(docs.sparkSession)
         self._docs, self._settings = docs, settings
         self._texts = docs.select(
             F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text"
@@ -170,77 +190,117 @@ class JaccardJoin:
 
     def pairs(self) -> DataFrame:
         """``(left_id, right_id, jaccard)`` for every two linked representatives, lower id first."""
-        return self._verified(_as_pairs, "left_id BIGINT, right_id BIGINT, jaccard DOUBLE")
+        schema = "left_id BIGINT, right_id BIGINT, jaccard DOUBLE"
+        return self._verified(self._seats, _as_pairs, schema)
 
-    def classes(self) -> DataFrame:
+    def links(self) -> DataFrame:
         """``(doc_id, class_id, n_links)`` for every input row.
 
         ``class_id`` is the lowest id that a chain of links leads to, and ``n_links`` the number of
-        other documents that are directly similar, copies included.
+        other documents that are directly similar, copies included. To count them, all due pairs of
+        different texts are verified, so a large group of near copies takes quadratic time.
         """
-        forest = settled(self._verified(_as_forest, "doc_id BIGINT, root BIGINT, n_links BIGINT"))
-        edges = forest.where("doc_id != root").selectExpr("root AS a", "doc_id AS b").distinct()
-        nodes = settled(connected_components(edges))
-        components = nodes.groupBy("component").agg(
-            F.min("node").alias("class_id"), F.count("*").alias("n_nodes")
-        )
-        named = join_groups(nodes, components, ["component"], "n_nodes", "node")
-        links = forest.groupBy(F.col("doc_id").alias("node")).agg(F.sum("n_links").alias("n_near"))
-        linked = named.join(links, "node").selectExpr("node AS representative", "class_id", "n_near")
+        forest = settled(self._verified(self._seats, _as_forest, _FOREST))
+        counts = forest.groupBy("doc_id").agg(F.sum("n_links").alias("n_near"))
+        found = self._for_every_row(_named_classes(forest).join(counts, "doc_id"))
+        n_links = F.expr("coalesce(n_near, 0) + coalesce(copies - 1, 0)")
+        return found.select("doc_id", "class_id", n_links.alias("n_links"))
+
+    def classes(self) -> DataFrame:
+        """``(doc_id, class_id)`` as in ``links``, without verifying pairs that can change no class.
+
+        A large circle's blocks are first compared with just one of them, which connects a group of
+        near copies in linear time. Only the members that are then outside the circle's largest
+        class are compared with all the others.
+        """
+        first_tiles = self._seats.withColumn("n_open_blocks", F.lit(1))
+        classes = settled(_named_classes(self._verified(first_tiles, _as_forest, _FOREST)))
+        unfinished = self._seats.where("n_blocks > 1").drop("block", "n_blocks", "n_open_blocks")
+        if not unfinished.isEmpty():
+            second_tiles = self._dealt(self._with_outsiders_open(unfinished, classes))
+            later = self._verified(second_tiles, _as_forest, _FOREST).select("doc_id", "root")
+            classes = _named_classes(later.union(classes))
+        return self._for_every_row(classes).select("doc_id", "class_id")
+
+    def _for_every_row(self, classes: DataFrame) -> DataFrame:
+        linked = classes.withColumnRenamed("doc_id", "representative")
         found = self.membership().join(linked, "representative", "left")
-        return (
-            self._docs.select("doc_id")
-            .join(found, "doc_id", "left")
-            .selectExpr(
-                "doc_id",
-                "coalesce(class_id, representative, doc_id) AS class_id",
-                "coalesce(n_near, 0) + coalesce(copies - 1, 0) AS n_links",
-            )
-        )
+        rows = self._docs.select("doc_id").join(found, "doc_id", "left")
+        return rows.withColumn("class_id", F.coalesce("class_id", "representative", "doc_id"))
 
-    def _shared_buckets(self, entries: DataFrame) -> DataFrame:
-        """Buckets of two or more. Of several with the same members, only the first band's is kept."""
-        buckets = entries.groupBy("bucket", "band").agg(
-            F.count("*").alias("size"),
-            F.sum("n_ngrams").alias("n_ngrams"),
-            F.bit_xor(F.xxhash64("doc_id")).alias("members"),
+    def _representatives(self) -> DataFrame:
+        sets = self._sets.selectExpr("representative AS doc_id", "copies")
+        return self._signed.drop("digest").join(sets, "doc_id")
+
+    @cached_property
+    def _seats(self) -> DataFrame:
+        """One row per representative and circle, with the bands whose buckets put it there."""
+        bands = F.posexplode("bands").alias("band", "bucket")
+        entries = self._representatives().select("doc_id", "n_ngrams", bands)
+        buckets = entries.groupBy("bucket").agg(
+            F.min("doc_id").alias("circle"), F.count("*").alias("size")
         )
-        first = (
-            buckets.where("size > 1")
-            .groupBy("members", "size", "n_ngrams")
-            .agg(F.min_by("bucket", "band").alias("bucket"), F.min("band").alias("band"))
+        seats = (
+            join_groups(entries, settled(buckets.where("size > 1")), ["bucket"], "size", "doc_id")
+            .groupBy("doc_id", "n_ngrams", "circle")
+            .agg(F.collect_list("band").alias("due_bands"))
         )
-        fill = F.greatest(
-            F.col("size") / self._settings.block_docs,
-            F.col("n_ngrams") / self._settings.block_ngrams,
+        return settled(self._dealt(seats.withColumn("is_open", F.lit(True))))
+
+    @staticmethod
+    def _with_outsiders_open(seats: DataFrame, classes: DataFrame) -> DataFrame:
+        known = seats.join(classes, "doc_id", "left")
+        known = settled(known.withColumn("class_id", F.coalesce("class_id", "doc_id")))
+        largest = F.max(F.struct("count", "class_id"))["class_id"].alias("largest")
+        sizes = known.groupBy("circle", "class_id").count()
+        circles = sizes.groupBy("circle").agg(largest, F.sum("count").alias("size"))
+        compared = join_groups(known, circles, ["circle"], "size", "doc_id")
+        return compared.select(*seats.columns, F.expr("class_id != largest AS is_open"))
+
+    def _dealt(self, seats: DataFrame) -> DataFrame:
+        """Deal each circle into blocks, those of its open seats first. Closed ones never meet."""
+
+        def n_blocks_of(chosen: Column) -> Column:
+            n_docs, n_ngrams = F.count_if(chosen), F.sum(F.when(chosen, F.col("n_ngrams")))
+            limits = self._settings
+            fill = F.greatest(n_docs / limits.block_docs, n_ngrams / limits.block_ngrams)
+            return F.least(F.ceil(fill), n_docs)
+
+        seats, is_open = settled(seats), F.col("is_open")
+        circles = seats.groupBy("circle").agg(
+            F.count("*").alias("size"),
+            n_blocks_of(is_open).alias("n_open_blocks"),
+            (n_blocks_of(is_open) + n_blocks_of(~is_open)).alias("n_blocks"),
         )
-        n_blocks = F.least(F.ceil(fill), "size")
-        return settled(first.select("bucket", "band", "size", n_blocks.alias("n_blocks")))
-
-    def _verified(self, report: Callable, schema: str) -> DataFrame:
-        sets = self._sets.selectExpr("representative AS doc_id", "copies")
-        distinct = self._signed.drop("digest").join(sets, "doc_id")
-        entries = distinct.select("doc_id", "n_ngrams", F.posexplode("bands").alias("band", "bucket"))
-        seats = (
-            join_groups(entries, self._shared_buckets(entries), ["bucket", "band"], "size", "doc_id")
-            .groupBy("doc_id")
-            .agg(F.collect_list(F.struct("bucket", "band", "n_blocks")).alias("seats"))
+        block = F.expr(
+            """if(is_open, pmod(xxhash64(doc_id), n_open_blocks),
+                  n_open_blocks + pmod(xxhash64(doc_id), n_blocks - n_open_blocks))"""
+        )
+        sized = join_groups(seats, circles, ["circle"], "size", "doc_id")
+        return sized.where("n_open_blocks > 0").withColumn("block", block).drop("size", "is_open")
+
+    def _verified(self, seats: DataFrame, report: Callable, schema: str) -> DataFrame:
+        """Send each seat's text to its block's tiles that have an open side, and verify them."""
+        n_tiles = F.expr("if(block < n_open_blocks, n_blocks, n_open_blocks) AS n_tiles")
+        listed = seats.groupBy("doc_id").agg(
+            F.collect_list(F.struct("circle", "due_bands", "block", n_tiles)).alias("seats")
         )
-        candidates = settled(distinct.join(seats, "doc_id"))
         tiles = (
-            candidates.join(self._texts, ["doc_id", "text_hash"])
+            settled(self._representatives().join(listed, "doc_id"))
+            .join(self._texts, ["doc_id", "text_hash"])
             .selectExpr("doc_id", "copies", "bands", "text", "inline(seats)")
-            .withColumn("block", F.pmod(F.xxhash64("doc_id"), "n_blocks"))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+            .withColumn("other", F.expr("explode(sequence(0, n_tiles - 1))"))
             .withColumn("low_block", F.least("block", "other"))
             .withColumn("high_block", F.greatest("block", "other"))
-            .drop("other", "n_blocks")
+            .drop("other", "n_tiles")
         )
         verify = partial(_verify, settings=self._settings, report=report)
         return tiles.repartition(*_TILE).sortWithinPartitions(*_TILE).mapInArrow(verify, schema)
 
 
-def drop_near_duplicates(docs: DataFrame, settings: JaccardSettings = JaccardSettings()) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, settings: JaccardSettings = JaccardSettings()
+) -> DataFrame:
     """Keep one row of the lowest ``doc_id`` of each class, and every row without ``doc_id``."""
     later = JaccardJoin(docs, settings).classes().where("doc_id != class_id").select("doc_id")
     rows = docs.where("doc_id IS NOT NULL").select("doc_id", F.struct("*").alias("row"))

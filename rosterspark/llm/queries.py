@@ -10,7 +10,7 @@ from rosterspark.llm.licenses import scan_licenses
 from rosterspark.llm.mixing import MixSettings, SourceMix, cyclic_weights
 from rosterspark.llm.pii import RECOGNIZERS, find_personal_data
 from rosterspark.llm.quality_rules import QualityRules
-from rosterspark.llm.site_quality import classify_quality, fit_text_models
+from rosterspark.llm.site_quality import classify_quality, fit_text_models, site_of
 from rosterspark.llm.substring_dedup import remove_repeats
 from rosterspark.llm.tables import read_table
 
@@ -25,7 +25,7 @@ def standard_mix(docs: DataFrame) -> SourceMix:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near copies, and how many documents it is directly similar to."""
-    return JaccardJoin(read_table(spark, data_dir, "documents")).classes()
+    return JaccardJoin(read_table(spark, data_dir, "documents")).links()
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,6 +48,14 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify_quality(docs, models, host=F.col("source"), path=F.col("lang"))
 
 
+def page_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same for the main text of each web page, with the host and path of its URL."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    texts = page_texts(spark, data_dir).withColumnRenamed("page_id", "doc_id")
+    scores = classify_quality(texts, fit_text_models(docs, labels), *site_of("url"))
+    return scores.withColumnRenamed("doc_id", "page_id")
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts and probabilities, and whether the quality rules keep it."""
     docs = read_table(spark, data_dir, "documents")
@@ -84,7 +92,11 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's most restrictive licence, and all its licences as a comma-joined list."""
     return scan_licenses(read_table(spark, data_dir, "documents")).select(
-        "doc_id", "license", "category", F.array_join("licenses", ",").alias("licenses"), "sentences"
+        "doc_id",
+        "license",
+        "category",
+        F.array_join("licenses", ",").alias("licenses"),
+        "sentences",
     )
 
 

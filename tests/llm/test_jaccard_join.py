@@ -13,7 +13,9 @@ def brute_force_links(rows: list[tuple]) -> dict[tuple[int, int], float]:
         return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))}
 
     sets = {doc_id: ngrams(words_of(text)) for doc_id, text in sorted(rows) if words_of(text)}
-    pairs = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b in combinations(sets, 2)}
+    pairs = {
+        (a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b in combinations(sets, 2)
+    }
     return {pair: jaccard for pair, jaccard in pairs.items() if jaccard >= 0.8}
 
 
@@ -44,10 +46,14 @@ def test_classes_links_and_pairs_equal_brute_force_also_across_blocks(spark):
         for a, b in links:
             class_of[a] = class_of[b] = min(class_of[a], class_of[b])
 
-    join = JaccardJoin(table(spark, "documents", rows), JaccardSettings(block_docs=8, block_ngrams=5000))
-    assert sorted(map(tuple, join.classes().collect())) == [
-        (doc_id, class_of[doc_id], sum(doc_id in pair for pair in links)) for doc_id in sorted(class_of)
+    join = JaccardJoin(
+        table(spark, "documents", rows), JaccardSettings(block_docs=8, block_ngrams=5000)
+    )
+    assert sorted(map(tuple, join.links().collect())) == [
+        (doc_id, class_of[doc_id], sum(doc_id in pair for pair in links))
+        for doc_id in sorted(class_of)
     ]
+    assert dict(join.classes().collect()) == class_of
     representatives = {row.representative for row in join.membership().collect()}
     assert sorted(map(tuple, join.pairs().collect())) == [
         (*pair, jaccard) for pair, jaccard in links.items() if representatives.issuperset(pair)
@@ -63,11 +69,15 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     assert sorted((row.doc_id for row in kept.collect()), key=str) == [4, 6, 7, None]
 
 
-@pytest.mark.parametrize("threshold, recall", [(0.8, 0.9999), (0.5, 0.99), (0.95, 0.9), (1.0, 0.999)])
+@pytest.mark.parametrize(
+    "threshold, recall", [(0.8, 0.9999), (0.5, 0.99), (0.95, 0.9), (1.0, 0.999)]
+)
 def test_the_banding_reaches_the_target_recall_within_its_hashes(threshold, recall):
     banding = Banding.for_recall(threshold, recall, max_hashes=192)
     assert banding.bands * banding.rows <= 192
-    assert banding.recall(threshold) >= recall > Banding(banding.bands - 1, banding.rows).recall(threshold)
+    assert banding.recall(threshold) >= recall > Banding(
+        banding.bands - 1, banding.rows
+    ).recall(threshold)
 
 
 def test_an_unreachable_recall_is_refused():

@@ -1,4 +1,4 @@
-"""Quality rules and the site-level classifier. The junk and the insults are made up for the tests."""
+"""Quality rules and the site-level classifier. Junk and insults are made up for the tests."""
 
 import random
 from collections import Counter
@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rosterspark.llm import site_quality
+from rosterspark.llm import queries, site_quality
 from rosterspark.llm.ngram_model import NgramModel, SampleBounds, labelled_sample
 from rosterspark.llm.quality_rules import QualityRules
 from rosterspark.llm.tables import read_table
@@ -23,7 +23,9 @@ def plain_counts(text: str | None) -> tuple:
     repeated = {at + k for at, window in enumerate(windows) if times[window] > 1 for k in range(5)}
     failed = len(words) < 10 or 100 * len(repeated) > 20 * len(words)
     n_symbols = sum(character in "#*$%&|<>" for character in text or "")
-    counts = len(words), sum(map(len, words)), n_symbols, len(lines) - len(set(lines)), len(repeated)
+    counts = (
+        len(words), sum(map(len, words)), n_symbols, len(lines) - len(set(lines)), len(repeated)
+    )
     return *counts, failed, not failed
 
 
@@ -32,9 +34,13 @@ def labelled(spark):
     """Documents with their true labels, of which the models may see the even ids."""
     rng, rows, labels = random.Random(7), [], []
     for doc_id in range(1200):
-        words, good, toxic = prose(rng, rng.randint(20, 400)).split(), rng.random() < 0.8, rng.random() < 0.15
+        words, good, toxic = (
+            prose(rng, rng.randint(20, 400)).split(), rng.random() < 0.8, rng.random() < 0.15
+        )
         if toxic:
-            words.insert(rng.randrange(len(words)), "grumbl" + rng.choice(["er", "ing", "ish", "o", "y"]))
+            words.insert(
+                rng.randrange(len(words)), "grumbl" + rng.choice(["er", "ing", "ish", "o", "y"])
+            )
         glue = " " if good else rng.choice([" | ", "$$$ "])
         rows.append((doc_id, glue.join(words), "en", f"site{doc_id % 7}"))
         labels.append((doc_id, int(good), int(toxic)))
@@ -48,10 +54,21 @@ def test_counts_equal_plain_python_on_odd_texts(spark):
     texts = [
         *("".join(rng.choices(pieces, k=rng.randint(0, 200))) for _ in range(200)),
         *(f"{five} {' '.join(map(str, range(n)))} {five}" for n in (39, 40)),
-        *[prose(rng, 9), prose(rng, 10), prose(rng, 300_000), "x" * 100_000, "la " * 6, "", None, None],
+        *[
+            prose(rng, 9),
+            prose(rng, 10),
+            prose(rng, 300_000),
+            "x" * 100_000,
+            "la " * 6,
+            "",
+            None,
+            None,
+        ],
     ]
     docs = table(spark, "documents", list(enumerate(texts)))
-    assert [tuple(row[1:8]) for row in sorted(LENIENT.judge(docs).collect())] == list(map(plain_counts, texts))
+    assert [tuple(row[1:8]) for row in sorted(LENIENT.judge(docs).collect())] == list(
+        map(plain_counts, texts)
+    )
     assert LENIENT.keep(docs).columns == docs.columns
     assert LENIENT.keep(docs).count() == sum(plain_counts(text)[-1] for text in texts)
 
@@ -59,7 +76,9 @@ def test_counts_equal_plain_python_on_odd_texts(spark):
 def test_held_out_documents_get_right_and_calibrated_probabilities(labelled):
     docs, seen, held_out = labelled
     verdicts = {row.doc_id: row for row in QualityRules.fit(docs, seen).judge(docs).collect()}
-    assert np.mean([verdicts[n].kept == (good and not toxic) for n, good, toxic in held_out]) >= 0.98
+    assert (
+        np.mean([verdicts[n].kept == (good and not toxic) for n, good, toxic in held_out]) >= 0.98
+    )
     for name, column in (("p_quality", 1), ("p_toxic", 2)):
         errors = np.array([verdicts[label[0]][name] - label[column] for label in held_out])
         assert abs(errors.mean()) < 0.02 and (errors**2).mean() < 0.02
@@ -85,7 +104,9 @@ def test_the_sample_keeps_its_bounds_and_whole_texts(spark, labelled):
 def test_null_repeated_and_missing_labels_reject_nothing(spark):
     text = prose(random.Random(9), 30)
     docs = table(spark, "documents", [(1, text), (1, text), (None, text), (2, None)])
-    labels = table(spark, "labels", [(1, 1, None), (1, 1, None), (2, None, None), (None, 0, 1), (9, 0, 1)])
+    labels = table(
+        spark, "labels", [(1, 1, None), (1, 1, None), (2, None, None), (None, 0, 1), (9, 0, 1)]
+    )
     verdicts = QualityRules.fit(docs, labels).judge(docs).collect()
     assert Counter(row.reason for row in verdicts) == {None: 3, "too_short": 1}
 
@@ -104,16 +125,21 @@ def test_sites_decide_doubtful_documents_and_sparse_ones_are_shrunk(spark):
         *site(None, None, 0, 0),
     ]
     scored = spark.createDataFrame(
-        [(n, *row) for n, row in enumerate(rows)], "doc_id INT, host STRING, path STRING, evidence DOUBLE"
+        [(n, *row) for n, row in enumerate(rows)],
+        "doc_id INT, host STRING, path STRING, evidence DOUBLE",
     )
     result = site_quality.site_posteriors(scored, base_rate=0.5).collect()
     assert len(result) == len(rows)
     doubtful = {(row.host, row.path): row.p_quality for row in result if row.evidence == 0}
     assert doubtful["spam", "a"] < 0.1
-    # Sites differ so much that a prior weighs two documents: one bad one takes a third on each level.
+    # Sites differ so much that a prior weighs two documents: one bad one takes a third on each
+    # level.
     assert doubtful["sparse", "a"] == pytest.approx(0.5 * (2 / 3) ** 2, abs=0.01)
     assert doubtful["", ""] == pytest.approx(0.5, abs=0.02)
-    assert doubtful["mixed", "ads"] < 0.1 and min(doubtful["mixed", "news"], doubtful["good", "new"]) > 0.9
+    assert (
+        doubtful["mixed", "ads"] < 0.1
+        and min(doubtful["mixed", "news"], doubtful["good", "new"]) > 0.9
+    )
     assert all((row.p_quality > 0.5) == (row.evidence > 0) for row in result if row.evidence)
 
 
@@ -128,14 +154,25 @@ def test_the_prior_strength_is_recovered_from_simulated_sites(spark):
 
 def test_the_classifier_is_accurate_on_held_out_documents_and_takes_odd_rows(spark, labelled):
     docs, seen, held_out = labelled
-    odd = table(spark, "documents", [(None, "", None, None), (-1, None), (-1, None), (-2, "long " * 99_999)])
+    odd = table(
+        spark, "documents", [(None, "", None, None), (-1, None), (-1, None), (-2, "long " * 99_999)]
+    )
     models = site_quality.fit_text_models(docs, seen)
-    result = site_quality.classify_quality(docs.union(odd), models, F.col("source"), F.col("lang")).collect()
+    result = site_quality.classify_quality(
+        docs.union(odd), models, F.col("source"), F.col("lang")
+    ).collect()
     assert len(result) == 1204 and all(0 <= row.p_quality <= 1 for row in result)
     kept = {row.doc_id: row.kept for row in result}
     assert np.mean([kept[n] == (good and not toxic) for n, good, toxic in held_out]) >= 0.98
 
 
+def test_pages_are_scored_by_the_sites_of_their_urls(spark, small_dir):
+    urls = {row.page_id: row.url for row in read_table(spark, small_dir, "pages").collect()}
+    for row in queries.page_quality_scores(spark, small_dir).collect():
+        assert f"{row.host}/{row.path}/" in urls.pop(row.page_id) and 0 <= row.p_quality <= 1
+    assert not urls
+
+
 def test_hosts_and_paths_of_urls(spark):
     sites = {
         "https://user@WWW.Example.test:8080/news/a.html?x=/y/": ("example.test", "news"),
@@ -144,4 +181,7 @@ def test_hosts_and_paths_of_urls(spark):
         None: (None, None),
     }
     urls = spark.createDataFrame([(url,) for url in sites], "url STRING")
-    assert {row[0]: row[1:] for row in urls.select("url", *site_quality.site_of("url")).collect()} == sites
+    assert (
+        {row[0]: row[1:] for row in urls.select("url", *site_quality.site_of("url")).collect()}
+        == sites
+    )
