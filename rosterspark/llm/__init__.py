@@ -1,6 +1,6 @@
 """Operators that prepare a text corpus for training language models.
 
 Nothing else in the library imports this package. Unless an operator says otherwise, a word is a run
-of characters other than ASCII white space, a null text counts as empty, and a result column replaces
-an input column of the same name.
+of characters other than ASCII white space, a null text counts as empty, and a result column
+replaces an input column of the same name.
 """

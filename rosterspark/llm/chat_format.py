@@ -26,8 +26,12 @@ class ChatTemplate:
     loss_roles: tuple[str, ...] = ("assistant",)
 
     def __post_init__(self):
-        if len(set(self.markers)) < 3 or any(len(m) < 2 or set(m) & {"\\", "\n"} for m in self.markers):
-            raise ValueError("Markers must differ, have two characters, and no backslash or line break")
+        if len(set(self.markers)) < 3 or any(
+            len(m) < 2 or set(m) & {"\\", "\n"} for m in self.markers
+        ):
+            raise ValueError(
+                "Markers must differ, have two characters, and no backslash or line break"
+            )
         tails = [marker[cut:] for marker in self.markers for cut in range(1, len(marker))]
         if any(m.startswith(tail) or tail.startswith(m) for m in self.markers for tail in tails):
             raise ValueError("No marker may begin inside a marker")
@@ -46,7 +50,7 @@ class ChatTemplate:
         return F.regexp_replace(escaped, r"(?s)\\(.)", "$1")
 
     def write(self, turns: Column) -> Column:
-        """``(text, loss_spans)`` for a list of turns. The spans cover just the texts to be learnt."""
+        """``(text, loss_spans)`` for a list of turns. The spans cover the texts to learn."""
         ending = self.closing + "\n"
 
         def written(turn: Column) -> Column:
@@ -59,7 +63,9 @@ class ChatTemplate:
             return F.when(part["learnt"], record(start=end - F.length(part["body"]), end=end))
 
         def join(parts: Column) -> Column:
-            texts = F.transform(parts, lambda part: F.concat(part["head"], part["body"], F.lit(ending)))
+            texts = F.transform(
+                parts, lambda part: F.concat(part["head"], part["body"], F.lit(ending))
+            )
             ends = running_sums(F.transform(texts, lambda text: F.length(text)))
             spans = F.array_compact(F.zip_with(parts, ends, loss_span))
             return record(text=F.array_join(texts, ""), loss_spans=spans)
@@ -70,7 +76,9 @@ class ChatTemplate:
         """The ``(role, text)`` turns that a formatted text was written from."""
 
         def turn(part: Column) -> Column:
-            role = F.substr(F.substring_index(part, self.separator, 1), F.lit(len(self.opening) + 1))
+            role = F.substr(
+                F.substring_index(part, self.separator, 1), F.lit(len(self.opening) + 1)
+            )
             body = F.substring_index(part, self.separator, -1)
             return record(role=self.unescape(role), text=self.unescape(body))
 
@@ -84,7 +92,9 @@ class ChatTemplate:
 
 def turn_records(rows: DataFrame) -> DataFrame:
     """A table with one ``(conv_id, turn, role, text)`` row per turn, as records."""
-    return rows.select("conv_id", F.to_variant_object(F.struct("turn", "role", "text")).alias("record"))
+    return rows.select(
+        "conv_id", F.to_variant_object(F.struct("turn", "role", "text")).alias("record")
+    )
 
 
 def format_conversations(
@@ -92,11 +102,11 @@ def format_conversations(
 ) -> DataFrame:
     """One ``(conv_id, text, loss_spans, n_unread_records)`` row per conversation.
 
-    ``records`` has ``conv_id`` and ``record``; other columns are ignored. Records are ordered by their
-    position, nulls last, and then by role and text; repeated ones are all kept. Null roles and texts
-    are empty. Records of no known layout are counted as unread. Rows without ``conv_id`` form one
-    conversation, and an empty table gives no rows. A conversation's text is one value, so each
-    conversation must fit in a task's memory.
+    ``records`` has ``conv_id`` and ``record``; other columns are ignored. Records are ordered by
+    their position, nulls last, and then by role and text; repeated ones are all kept. Null roles
+    and texts are empty. Records of no known layout are counted as unread. Rows without ``conv_id``
+    form one conversation, and an empty table gives no rows. A conversation's text is one value, so
+    each conversation must fit in a task's memory.
     """
     in_order = F.struct(F.isnull("position"), "position", "turns")
     conversations = (
@@ -112,14 +122,16 @@ def format_conversations(
 
 
 def read_back_digests(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Counts and SHA-256 digests of the turns and the loss text, taken from the formatted output."""
+    """Counts and SHA-256 digests of the turns and the loss text, taken from the output."""
     read = formatted.select(
         "conv_id",
         template.read(F.col("text")).alias("turns"),
         template.read_loss_text(F.col("text"), F.col("loss_spans")).alias("loss"),
         F.length("text").cast("long").alias("formatted_chars"),
     )
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    lines = F.transform(
+        "turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit(""))
+    )
     return read.select(
         "conv_id",
         F.size("turns").cast("long").alias("n_turns"),

@@ -1,8 +1,9 @@
 """Turn prompt, instruction and message records of mixed layouts into canonical turns.
 
-A record's nested field paths are hashed into a fingerprint, which selects the declarative mapping that
-reads it. Only paths that some layout knows go into the hash, so metadata fields make no difference.
-Records are ``VARIANT`` values: use ``try_parse_json`` on JSON text or ``to_variant_object`` on columns.
+A record's nested field paths are hashed into a fingerprint, which selects the declarative mapping
+that reads it. Only paths that some layout knows go into the hash, so metadata fields make no
+difference. Records are ``VARIANT`` values: use ``try_parse_json`` on JSON text or
+``to_variant_object`` on columns.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -22,9 +23,9 @@ class Turns:
     """Where turns stand in a record. In a path, ``a.b`` is a field of ``a`` and ``a[]`` a list.
 
     There is one turn per object at ``each``, or else one for the record itself. Its text comes from
-    the first of the ``text`` paths that has any, followed by that at ``appendix`` after a blank line.
-    Its role is fixed, or read from ``role_at`` and renamed by ``aliases``. An ``optional`` turn is
-    left out if it has no text.
+    the first of the ``text`` paths that has any, followed by that at ``appendix`` after a blank
+    line. Its role is fixed, or read from ``role_at`` and renamed by ``aliases``. An ``optional``
+    turn is left out if it has no text.
     """
 
     text: tuple[str, ...]
@@ -76,7 +77,9 @@ LAYOUTS = (
         name="speaker_list",
         required=("conversations[].from", "conversations[].value"),
         optional=("system",),
-        turns=(_SYSTEM, Turns(("value",), role_at="from", each="conversations[]", aliases=_SPEAKERS)),
+        turns=(
+            _SYSTEM, Turns(("value",), role_at="from", each="conversations[]", aliases=_SPEAKERS)
+        ),
     ),
     Layout(
         name="content_parts",
@@ -147,12 +150,16 @@ def _values(node: Column, path: str, kind: str) -> Column:
     if not is_list:
         return F.array_compact(F.array(F.try_variant_get(node, f"$.{head}", kind)))
     items = elements(F.try_variant_get(node, f"$.{head}", "array<variant>"))
-    return F.flatten(F.transform(items, lambda item: _values(item, rest[1:], kind))) if rest else items
+    return (
+        F.flatten(F.transform(items, lambda item: _values(item, rest[1:], kind))) if rest else items
+    )
 
 
 def _text_at(node: Column, path: str) -> Column:
     """The strings at a path, one per line, or null if there are none."""
-    return let(_values(node, path, "string"), lambda v: F.when(F.size(v) > 0, F.array_join(v, "\n")))
+    return let(
+        _values(node, path, "string"), lambda v: F.when(F.size(v) > 0, F.array_join(v, "\n"))
+    )
 
 
 def _read_turns(root: Column, source: Turns) -> Column:
@@ -167,7 +174,9 @@ def _read_turns(root: Column, source: Turns) -> Column:
     def renamed(role: Column) -> Column:
         return F.coalesce(*(F.when(role == old, new) for old, new in source.aliases.items()), role)
 
-    turns = F.transform(_values(root, source.each, "variant") if source.each else F.array(root), turn)
+    turns = F.transform(
+        _values(root, source.each, "variant") if source.each else F.array(root), turn
+    )
     return F.filter(turns, lambda one: one["text"] != "") if source.optional else turns
 
 
@@ -178,7 +187,9 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     one that fits no layout, has a null ``layout`` and no turns. If two layouts fit, the first wins.
     """
     root, chosen = F.col("record"), F.col("layout")
-    selection = (F.when(F.col("fingerprint").isin(*one.fingerprints()), one.name) for one in layouts)
+    selection = (
+        F.when(F.col("fingerprint").isin(*one.fingerprints()), one.name) for one in layouts
+    )
     turns = (
         F.when(chosen == one.name, F.concat(*(_read_turns(root, source) for source in one.turns)))
         for one in layouts

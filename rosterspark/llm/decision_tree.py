@@ -1,4 +1,4 @@
-"""A small classification tree that is applied as a Spark expression, so that it works inside lists."""
+"""A small classification tree that is applied as a Spark expression, and so works inside lists."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass

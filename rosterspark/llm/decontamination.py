@@ -45,8 +45,9 @@ class LeakSettings:
 
     A candidate needs a latent cosine of ``min_cosine`` and ``min_overlap`` of the item passage's
     squared term weights. A leak needs ``min_lcs`` of the item's words in order; or else its answer,
-    ``min_lcs_with_answer`` of its words and no fewer than ``min_words_with_answer``. An item without
-    an answer has its last ``closing_words`` for one. A block holds about ``block_chars`` of items.
+    ``min_lcs_with_answer`` of its words and no fewer than ``min_words_with_answer``. An item
+    without an answer has its last ``closing_words`` for one. A block holds about ``block_chars`` of
+    items.
     """
 
     min_cosine: float = 0.4
@@ -60,7 +61,7 @@ class LeakSettings:
 
 
 def lcs_length(first: list, second: list) -> int:
-    """The length of the longest common subsequence, a table row per step (Crochemore et al., 2001)."""
+    """The length of the longest common subsequence, on bit vectors (Crochemore et al., 2001)."""
     places = {}
     for position, word in enumerate(first):
         places[word] = places.get(word, 0) | 1 << position
@@ -82,11 +83,16 @@ def _word_lists(words: Words) -> list[list[int]]:
 class _ItemIndex:
     """One block of benchmark items, ready to be searched for in chunks of documents."""
 
-    def __init__(self, items: pa.Table, sample: DataFrame, weights: np.ndarray, settings: LeakSettings):
+    def __init__(
+        self, items: pa.Table, sample: DataFrame, weights: np.ndarray, settings: LeakSettings
+    ):
         words = Words.normalised(items["text"].combine_chunks())
         given_answers = _word_lists(Words.normalised(items["answer"].combine_chunks()))
-        self.settings, self.ids, self.items = settings, items["item_id"].to_pylist(), _word_lists(words)
-        self.answers = [a or w[-settings.closing_words :] for a, w in zip(given_answers, self.items)]
+        self.settings = settings
+        self.ids, self.items = items["item_id"].to_pylist(), _word_lists(words)
+        self.answers = [
+            a or w[-settings.closing_words :] for a, w in zip(given_answers, self.items)
+        ]
         self.passages = Passages(words, settings.latent)
         self.terms = distinct_terms(self.passages.terms())
         squares = weights[self.terms] ** 2
@@ -108,7 +114,7 @@ class _ItemIndex:
                 yield from zip(first + row[kept], query[kept], cosines[pairs[kept]].tolist())
 
     def _align(self, document: np.ndarray, position: int, item: int) -> tuple[float, bool] | None:
-        """The share of an item found in order near ``position`` and whether its answer is, if leaked."""
+        """If an item leaked near ``position``: its share found in order, and if its answer is."""
         wanted, answer, limits = self.items[item], self.answers[item], self.settings
         slack = 2 * limits.latent.stride + len(wanted) // 4
         end = max(position + len(wanted) + len(answer) + slack, 0)
@@ -137,9 +143,11 @@ class _ItemIndex:
 
 
 def _item_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[pa.Table]:
-    """The distinct items that have a word, dealt by hash into blocks that are collected one by one."""
+    """The distinct items that have a word, dealt by hash into blocks and collected one by one."""
     answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
-    items = benchmark.select(F.col("item_id").cast("long"), "text", answer.cast("string").alias("answer"))
+    items = benchmark.select(
+        F.col("item_id").cast("long"), "text", answer.cast("string").alias("answer")
+    )
     items = items.where(F.col("text").rlike(r"[\p{L}\p{N}&&[^\x80-\xBF]]"))
     n_chars = items.agg(F.sum(F.length(F.concat_ws("", "text", "answer")))).first()[0] or 0
     n_blocks = math.ceil(n_chars / block_chars)
@@ -164,12 +172,14 @@ def _search(texts: DataFrame, index: _ItemIndex) -> DataFrame:
     return found
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()) -> DataFrame:
+def find_leaks(
+    docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()
+) -> DataFrame:
     """One row per row of ``docs`` and item of ``benchmark`` that it holds.
 
     ``benchmark`` has ``item_id``, ``text`` and optionally ``answer``. The result has both ids, the
-    approximate word ``position`` of the item, the ``cosine`` that found it, the ``lcs_share`` of its
-    words that appear in order, and ``answer_found``. Texts that are null or have no word match
+    approximate word ``position`` of the item, the ``cosine`` that found it, the ``lcs_share`` of
+    its words that appear in order, and ``answer_found``. Texts that are null or have no word match
     nothing, repeated items count once, null ids are passed on, other columns are ignored, and an
     empty table on either side gives no rows.
     """
@@ -188,7 +198,8 @@ def contamination(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     Rows with one ``doc_id``, null included, are one document and share their verdict.
     """
     per_document = leaks.groupBy(F.col("doc_id").alias("leaking_id")).agg(
-        F.array_sort(F.collect_set("item_id")).alias("item_ids"), F.max("lcs_share").alias("lcs_share")
+        F.array_sort(F.collect_set("item_id")).alias("item_ids"),
+        F.max("lcs_share").alias("lcs_share"),
     )
     joined = docs.select("doc_id").join(per_document, F.expr("doc_id <=> leaking_id"), "left")
     return joined.selectExpr(

@@ -20,8 +20,8 @@ _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 _BLOCK_TAGS = frozenset(
     """address article aside blockquote body br caption center dd details dialog div dl dt fieldset
-    figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section summary
-    table td th tr ul""".split()
+    figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr li main menu nav ol p pre section
+    summary table td th tr ul""".split()
 )
 _CONTAINER_TAGS = frozenset("article aside div footer form header main nav".split())
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -31,10 +31,10 @@ _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 # Parts of class names, ids and roles that mark page furniture, and those that mark the main column.
 _FURNITURE_NAMES = frozenset(
-    """ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary
-    consent contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter
-    notice pagination popup promo related replies reply share sidebar social sponsor sponsored
-    subscribe widget""".split()
+    """ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies footer masthead menu modal nav navbar
+    navigation newsletter notice pagination popup promo related replies reply share sidebar social
+    sponsor sponsored subscribe widget""".split()
 )
 _CONTENT_NAMES = frozenset("article content entry main post story".split())
 
@@ -42,7 +42,8 @@ _CONTENT_NAMES = frozenset("article content entry main post story".split())
 class Block(NamedTuple):
     """``depth`` is 2 in an ``article`` element, 1 in another main column, and 0 elsewhere.
 
-    A block ``is_loose`` if it stands in no container at all. ``n_words_around`` counts the unlinked words of the block and its siblings, furniture aside.
+    A block ``is_loose`` if it stands in no container at all. ``n_words_around`` counts the unlinked
+    words of the block and its siblings, furniture aside.
     """
 
     text: str
@@ -110,7 +111,9 @@ class _Page:
             # A container with bare text serves as a paragraph of the one around it.
             container = self._containers[-2:][0 if around.block_tag == "div" else -1]
             container["words"] += 0 if around.is_furniture else max(len(words) - n_linked, 0)
-            self._blocks.append((" ".join(words), *shape, *place, container is self._containers[0], container))
+            self._blocks.append(
+                (" ".join(words), *shape, *place, container is self._containers[0], container)
+            )
 
     def open(self, tag: str, attributes: str) -> None:
         if tag in _VOID_TAGS or (tag == "svg" and attributes.endswith("/")):

@@ -23,7 +23,9 @@ _ARROW_TYPES = {str: pa.string(), int: pa.int32(), float: pa.float64(), bool: pa
 _BLOCKS = pa.list_(pa.struct({name: _ARROW_TYPES[t] for name, t in Block.__annotations__.items()}))
 
 # The features that say where a block stands. The tree asks about these first.
-_PLACES = ("is_furniture", "in_main_column", "beside_main_column", "in_largest_container", "is_loose")
+_PLACES = (
+    "is_furniture", "in_main_column", "beside_main_column", "in_largest_container", "is_loose"
+)
 
 
 def _cut_pages(pages: pa.Array) -> pa.Array:
@@ -40,7 +42,9 @@ def page_blocks(pages: DataFrame) -> Column:
 def _page_facts(blocks: Column) -> Column:
     """The ``depth`` of a page's most clearly marked column, and its largest ``n_words_around``."""
     text = F.filter(blocks, lambda block: ~block["is_furniture"])
-    return record(**{n: F.coalesce(F.array_max(text[n]), F.lit(0)) for n in ("depth", "n_words_around")})
+    return record(
+        **{n: F.coalesce(F.array_max(text[n]), F.lit(0)) for n in ("depth", "n_words_around")}
+    )
 
 
 def _features(blocks: Column, i: Column, page: Column) -> dict[str, Column]:

@@ -3,11 +3,13 @@
 from typing import NamedTuple
 
 # From the most restrictive to the least.
-CATEGORIES = ("proprietary", "non_commercial", "no_derivatives", "copyleft", "permissive", "public_domain")
+CATEGORIES = (
+    "proprietary", "non_commercial", "no_derivatives", "copyleft", "permissive", "public_domain"
+)
 
 
 class Rule(NamedTuple):
-    """A licence is present if these sentences follow each other. One ending in ``?`` may be missing."""
+    """A licence is present if these sentences follow each other. A ``?`` marks an optional one."""
 
     license: str
     category: str
@@ -71,10 +73,10 @@ SENTENCES = {
     ),
     "mit_grant": (
         """Permission is hereby granted, free of charge, to any person obtaining a copy of this
-        software and associated documentation files (the "Software"), to deal in the Software without
-        restriction, including without limitation the rights to use, copy, modify, merge, publish,
-        distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the
-        Software is furnished to do so, subject to the following conditions:""",
+        software and associated documentation files (the "Software"), to deal in the Software
+        without restriction, including without limitation the rights to use, copy, modify, merge,
+        publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons
+        to whom the Software is furnished to do so, subject to the following conditions:""",
     ),
     "mit_condition": (
         """The above copyright notice and this permission notice shall be included in all copies or
@@ -113,8 +115,8 @@ SENTENCES = {
     "free_software": ("This program is free software:", "This library is free software;"),
     **{
         f"{short}-{version}_grant": tuple(
-            f"""you can redistribute it and/or modify it under the terms of the {long} as published by
-            the Free Software Foundation, {choice}."""
+            f"""you can redistribute it and/or modify it under the terms of the {long} as published
+            by the Free Software Foundation, {choice}."""
             for choice in (
                 f"either version {version} of the License, or (at your option) any later version",
                 f"version {version} of the License",
@@ -130,7 +132,7 @@ SENTENCES = {
     },
 }
 
-# Where rules compete for a sentence the earlier one takes it, so longer rules come before their parts.
+# Where rules compete for a sentence the earlier one takes it, so longer rules come first.
 RULES = (
     Rule("BSD-3-Clause", "permissive", "reserved? bsd_grant bsd_source bsd_binary bsd_endorsement"),
     Rule("BSD-2-Clause", "permissive", "reserved? bsd_grant bsd_source bsd_binary"),

@@ -1,8 +1,8 @@
 """Recognise licences by their sentences (German, Manabe and Inoue, 2010).
 
-A text is cut into normalised sentences, each known one is replaced by its identifier, and the sequence
-of identifiers is matched against ordered rules. A text that merely talks about a licence has none of
-its sentences, and so no licence. All of this is one Spark expression within a row.
+A text is cut into normalised sentences, each known one is replaced by its identifier, and the
+sequence of identifiers is matched against ordered rules. A text that merely talks about a licence
+has none of its sentences, and so no licence. All of this is one Spark expression within a row.
 """
 
 import re
@@ -35,8 +35,8 @@ _WORD_RULES = (
 # Applied in order to whole sentences: one opening for all notices, and no names of holders.
 _SENTENCE_RULES = (
     (
-        "^(?:(?:[a-z]+ ){1,3}(?:is|are) )?(?:licensed|released|distributed|published|available) under"
-        "(?: terms of)? |^spdx license identifier |^license ",
+        "^(?:(?:[a-z]+ ){1,3}(?:is|are) )?(?:licensed|released|distributed|published|available)"
+        " under(?: terms of)? |^spdx license identifier |^license ",
         "licensed under ",
     ),
     (" license(?![^ ])", ""),
@@ -71,7 +71,9 @@ def _cues(wordings: Sequence[str]) -> list[str]:
 def _known_sentences(fragments: Column, identifiers: Mapping[str, str]) -> Column:
     """``(last, first, id)`` of the longest known sentence that begins at each fragment, if any."""
     openings = sorted({" ".join(wording.split()[:2]) for wording in identifiers})
-    table = F.str_to_map(F.lit(",".join(f"{wording}:{name}" for wording, name in identifiers.items())))
+    table = F.str_to_map(
+        F.lit(",".join(f"{wording}:{name}" for wording, name in identifiers.items()))
+    )
 
     def sentence(first: Column, length: Column | int) -> Column:
         return _rewritten(F.array_join(F.slice(fragments, first + 1, length), " "), _SENTENCE_RULES)
@@ -83,14 +85,18 @@ def _known_sentences(fragments: Column, identifiers: Mapping[str, str]) -> Colum
 
         lengths = F.sequence(F.lit(1), F.least(F.lit(MAX_FRAGMENTS), F.size(fragments) - first))
         known = F.filter(F.transform(lengths, attempt), lambda tried: tried["id"].isNotNull())
-        return F.when(F.substring_index(sentence(first, 3), " ", 2).isin(openings), F.array_max(known))
+        return F.when(
+            F.substring_index(sentence(first, 3), " ", 2).isin(openings), F.array_max(known)
+        )
 
     return F.array_compact(F.transform(fragments, longest_from))
 
 
 def sentence_sequence(text: Column, sentences: Mapping[str, Sequence[str]] = SENTENCES) -> Column:
     """A text's known sentences as ``<id><id> <id>``, with a space where much lies between two."""
-    identifiers = {normalise_wording(w): name for name, wordings in sentences.items() for w in wordings}
+    identifiers = {
+        normalise_wording(w): name for name, wordings in sentences.items() for w in wordings
+    }
 
     def spell(known: Column) -> Column:
         def token(found: Column, i: Column) -> Column:
@@ -101,7 +107,9 @@ def sentence_sequence(text: Column, sentences: Mapping[str, Sequence[str]] = SEN
         return F.array_join(F.transform(known, token), "")
 
     def scan(lowered: Column) -> Column:
-        cut = F.transform(F.split(lowered, _FRAGMENT_END), lambda part: _rewritten(part, _WORD_RULES))
+        cut = F.transform(
+            F.split(lowered, _FRAGMENT_END), lambda part: _rewritten(part, _WORD_RULES)
+        )
         known = let(F.array_remove(cut, ""), lambda parts: _known_sentences(parts, identifiers))
         has_cue = F.exists(F.lit(_cues(list(identifiers))), lambda cue: lowered.contains(cue))
         return F.when(has_cue, let(known, spell)).otherwise("")
@@ -118,7 +126,9 @@ def _matched_rules(sequence: Column, rules: Sequence[Rule]) -> Column:
     """``(rank, license, category)`` for each licence in a sequence, most restrictive first."""
 
     def name(match: Column) -> Column:
-        number = F.coalesce(*(F.when(match.rlike(f"^{_pattern(r)}$"), i) for i, r in enumerate(rules)))
+        number = F.coalesce(
+            *(F.when(match.rlike(f"^{_pattern(r)}$"), i) for i, r in enumerate(rules))
+        )
         category = F.lit([rule.category for rule in rules])[number]
         return record(
             rank=F.array_position(F.lit(list(CATEGORIES)), category),
@@ -131,19 +141,23 @@ def _matched_rules(sequence: Column, rules: Sequence[Rule]) -> Column:
 
 
 def scan_licenses(
-    docs: DataFrame, sentences: Mapping[str, Sequence[str]] = SENTENCES, rules: Sequence[Rule] = RULES
+    docs: DataFrame,
+    sentences: Mapping[str, Sequence[str]] = SENTENCES,
+    rules: Sequence[Rule] = RULES,
 ) -> DataFrame:
     """``docs`` with the ``licenses`` of each whole ``text``, most restrictive first.
 
     ``license`` and ``category`` are those of the first, and ``sentences`` shows the known sentences
     that were found. A null or empty text has no licences, and nulls in those two columns. Rows are
-    independent, so repeated rows get the same result, other columns pass through, null or not, and an
-    empty table stays empty.
+    independent, so repeated rows get the same result, other columns pass through, null or not, and
+    an empty table stays empty.
     """
 
     def summary(matched: Column) -> Column:
         first = F.get(matched, 0)
-        return record(license=first["license"], category=first["category"], licenses=matched["license"])
+        return record(
+            license=first["license"], category=first["category"], licenses=matched["license"]
+        )
 
     scanned = docs.withColumn("sentences", fenced(sentence_sequence(F.col("text"), sentences)))
     matched_rules = _matched_rules(F.col("sentences"), rules)

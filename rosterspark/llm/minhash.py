@@ -61,7 +61,7 @@ def ngram_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
 
 
 def jaccard_matrix(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The Jaccard similarity of each of the sets numbered ``left`` to each of those in ``right``."""
+    """The Jaccard similarity of each set numbered in ``left`` to each one numbered in ``right``."""
     sizes = np.array([len(members) for members in sets])
     members = np.concatenate(sets)
     order = np.argsort(members)

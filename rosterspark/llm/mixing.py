@@ -1,14 +1,17 @@
 """Mix sources to target weights, as shards of fixed-length token blocks.
 
 1. Each source's documents are laid end to end in hashed order and cut into blocks of equal length.
-2. Every output shard draws its number of blocks from each source. The multinomial draws are conditioned
-   on the sources' totals, like draws from an urn, so shards vary but no source misses its target.
-3. A source's n-th draw is mapped to a block by a pseudorandom permutation, a new one for each epoch.
+2. Every output shard draws its number of blocks from each source. The multinomial draws are
+   conditioned on the sources' totals, like draws from an urn, so shards vary but no source misses
+   its target.
+3. A source's n-th draw is mapped to a block by a pseudorandom permutation, a new one for each
+   epoch.
 4. Slots and blocks are joined on source and block index.
 
-The mix is planned on sizes alone, and texts move only if the blocks themselves are asked for. Nothing
-is random but by hash, so reruns and retried tasks agree. A source's documents are never in one window:
-running totals go over buckets, and within them. Only the table of sources is ranked as a whole.
+The mix is planned on sizes alone, and texts move only if the blocks themselves are asked for.
+Nothing is random but by hash, so reruns and retried tasks agree. A source's documents are never in
+one window: running totals go over buckets, and within them. Only the table of sources is ranked as
+a whole.
 """
 
 import math
@@ -27,7 +30,7 @@ _SHUFFLE_STEPS = 48
 
 @dataclass(frozen=True)
 class MixSettings:
-    """The mix holds ``volume`` times the corpus's tokens, and no source more than ``max_epochs`` times.
+    """The mix holds ``volume`` times the corpus, and no source more than ``max_epochs`` times.
 
     A token is a match of ``token_pattern``, a block has ``block_tokens`` of them, and a shard has
     ``shard_blocks`` blocks.
@@ -49,7 +52,9 @@ def permuted(index: Column, size: Column, *key: Column) -> Column:
             partner = F.pmod(F.pmod(F.xxhash64(seed, step), size) - x, size)
             return F.when(F.xxhash64(seed, step, F.greatest(x, partner)) < 0, partner).otherwise(x)
 
-        return F.aggregate(F.sequence(F.lit(1), F.lit(_SHUFFLE_STEPS)), index.cast("long"), swap_or_not)
+        return F.aggregate(
+            F.sequence(F.lit(1), F.lit(_SHUFFLE_STEPS)), index.cast("long"), swap_or_not
+        )
 
     return let(F.xxhash64(*key), shuffle)
 
@@ -70,10 +75,10 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
 
 
 def _with_targets(sources: DataFrame, settings: MixSettings) -> DataFrame:
-    """Share the volume by weight, and what exceeds a source's cap among the others, again by weight.
+    """Share the volume by weight, and what exceeds a source's cap likewise among the others.
 
-    With the sources in the order in which they fill up, each row tries the level at which just those
-    before it are full. The highest of these levels is the one that uses up the volume.
+    With the sources in the order in which they fill up, each row tries the level at which just
+    those before it are full. The highest of these levels is the one that uses up the volume.
     """
     filling = Window.orderBy(F.asc_nulls_last(F.try_divide("cap", "weight")), "source_key")
     whole = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -91,10 +96,10 @@ def _with_targets(sources: DataFrame, settings: MixSettings) -> DataFrame:
 class SourceMix:
     """A mix of ``docs`` (``doc_id``, ``text``, ``source``) by ``weights`` (``source``, ``weight``).
 
-    Null is a source like any other. A source without a positive weight gives nothing, and one listed
-    twice has its higher weight. A null or blank text has size 0. Every row is a document of its own,
-    also if it is repeated or has no ``doc_id``, and a long one spans many blocks. Other columns are
-    ignored, and an empty table gives an empty mix.
+    Null is a source like any other. A source without a positive weight gives nothing, and one
+    listed twice has its higher weight. A null or blank text has size 0. Every row is a document of
+    its own, also if it is repeated or has no ``doc_id``, and a long one spans many blocks. Other
+    columns are ignored, and an empty table gives an empty mix.
     """
 
     def __init__(self, docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSettings()):
@@ -107,14 +112,15 @@ class SourceMix:
             F.size(self._tokens()).cast("long").alias("size"),
         )
         self._sizes = settled(self._rows.drop("text"))
-        self._bucket = F.pmod("place", F.lit(4 * math.isqrt(self._sizes.count()) + 1)).alias("bucket")
+        n_buckets = 4 * math.isqrt(self._sizes.count()) + 1
+        self._bucket = F.pmod("place", F.lit(n_buckets)).alias("bucket")
         self._sources = settled(self._plan_sources(weights))
 
     def _tokens(self) -> Column:
         return all_matches(text_or_empty("text"), self._settings.token_pattern)
 
     def _plan_sources(self, weights: DataFrame) -> DataFrame:
-        """Per source: its target, and its ``quota`` of slots, which own the tickets from ``first_ticket``."""
+        """Per source: its target, and a ``quota`` of slots, with tickets from ``first_ticket``."""
         length = self._settings.block_tokens
         weight = F.greatest(F.max("weight").cast("double"), F.lit(0.0)).alias("weight")
         sources = (
@@ -134,18 +140,22 @@ class SourceMix:
         )
 
     def _shard_counts(self) -> DataFrame:
-        """``(shard, source_key, count)``: each slot draws a ticket, and the tickets name the sources."""
+        """``(shard, source_key, count)``: each slot draws a ticket, and a ticket names a source.
+
+        Runs of tickets are bound into books, which turns the range lookup into an equi-join.
+        """
         n_slots = self._sources.agg(F.sum("quota")).first()[0] or 0
         book = math.isqrt(n_slots) // 4 + 1
         draws = self._spark.range(n_slots).select(
             F.expr(f"id DIV {self._settings.shard_blocks}").alias("shard"),
             permuted(F.col("id"), F.lit(n_slots), F.lit(self._settings.seed)).alias("ticket"),
         )
+        own_books = f"first_ticket DIV {book}, (first_ticket + quota - 1) DIV {book}"
         owners = self._sources.where("quota > 0").selectExpr(
             "source_key",
             "first_ticket",
             "quota",
-            f"explode(sequence(first_ticket DIV {book}, (first_ticket + quota - 1) DIV {book})) AS book",
+            f"explode(sequence({own_books})) AS book",
         )
         return (
             draws.withColumn("book", F.expr(f"ticket DIV {book}"))
@@ -156,7 +166,7 @@ class SourceMix:
         )
 
     def _slots(self) -> DataFrame:
-        """The slots. Spark takes them for as small as their counts, so it is told not to broadcast."""
+        """The slots. Spark takes them for as few as their counts, so broadcasts are ruled out."""
         length, seed = self._settings.block_tokens, F.lit(self._settings.seed)
         in_source = Window.partitionBy("source_key").orderBy("shard")
         in_shard = Window.partitionBy("shard")
@@ -193,7 +203,10 @@ class SourceMix:
         return self._slots().drop("source_key")
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with their source's plan, and the ``offset`` of their first token in the source."""
+        """``rows`` with their source's plan, and the ``offset`` of their first token in it.
+
+        Sizes are summed over a source's shelves, a shelf's buckets, and a bucket's documents.
+        """
         buckets = (
             self._sizes.groupBy("source_key", self._bucket)
             .agg(F.sum("size").alias("n"))
@@ -202,8 +215,12 @@ class SourceMix:
         shelves = (
             buckets.groupBy("source_key", "shelf")
             .agg(F.sum("n").alias("n"))
-            .join(self._sources.select("source_key", "source", "source_size", "target"), "source_key")
-            .withColumn("offset", _sum_before("n", Window.partitionBy("source_key").orderBy("shelf")))
+            .join(
+                self._sources.select("source_key", "source", "source_size", "target"), "source_key"
+            )
+            .withColumn(
+                "offset", _sum_before("n", Window.partitionBy("source_key").orderBy("shelf"))
+            )
         )
         on_shelf = Window.partitionBy("source_key", "shelf").orderBy("bucket")
         buckets = buckets.join(shelves.drop("n"), ["source_key", "shelf"])
@@ -229,8 +246,10 @@ class SourceMix:
         return F.transform(F.expr(blocks), piece)
 
     def taken(self) -> DataFrame:
-        """Per document: its ``size``, its source's size and ``target``, and the tokens ``taken``."""
-        document = ("source_key", "bucket", "rank", "doc_id", "size", "source_size", "target", "source")
+        """Per document: its ``size``, its source's size and ``target``, and what is ``taken``."""
+        document = (
+            "source_key", "bucket", "rank", "doc_id", "size", "source_size", "target", "source"
+        )
         pieces = self._laid_out(self._sizes).select(*document, F.inline(self._pieces()))
         slots = self._slots().select("source_key", "block", "n_tokens")
         return (
@@ -261,7 +280,9 @@ class SourceMix:
             .where("n > 0")
             .repartition("source_key", "block")
             .groupBy("source_key", "block")
-            .agg(F.sort_array(F.collect_list(F.struct("at", "n", "doc_id", "text"))).alias("pieces"))
+            .agg(
+                F.sort_array(F.collect_list(F.struct("at", "n", "doc_id", "text"))).alias("pieces")
+            )
         )
         used = F.filter("pieces", lambda piece: piece["at"] < F.col("n_tokens"))
         return (

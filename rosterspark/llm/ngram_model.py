@@ -1,12 +1,12 @@
 """Calibrated logistic regression on hashed word and character n-grams.
 
 A model is fitted on a bounded sample of labelled documents, and then scores whole texts in Arrow
-batches. Of four million hashed features it keeps those that explain its remaining errors best, a few
-at a time (grafting; Perkins et al., 2003). So one insult in a long text is not drowned by the summed
-noise of its other words.
+batches. Of four million hashed features it keeps those that explain its remaining errors best, a
+few at a time (grafting; Perkins et al., 2003). So one insult in a long text is not drowned by the
+summed noise of its other words.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -46,9 +46,10 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
 def hashed_ngrams(words: Words) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each family of n-grams: the feature at every position, and where each text begins.
 
-    The families are words and word pairs as written, and lower-case runs of UTF-8 bytes, with longer
-    ones where a word begins. Each kind hashes into its own quarter of the features, so that the
-    countless rare pairs collide with nothing else. All pairs of a word with itself share one feature.
+    The families are words and word pairs as written, and lower-case runs of UTF-8 bytes, with
+    longer ones where a word begins. Each kind hashes into its own quarter of the features, so that
+    the countless rare pairs collide with nothing else. All pairs of a word with itself share one
+    feature.
     """
 
     def feature(hashes: np.ndarray, quarter: int) -> np.ndarray:
@@ -78,7 +79,7 @@ def _design(counts: np.ndarray, n_words: np.ndarray) -> np.ndarray:
 
 
 def _fit_logistic(x: np.ndarray, y: np.ndarray, prior: np.ndarray) -> np.ndarray:
-    """Damped Newton steps on the log loss, with a ridge that pulls the weights towards ``prior``."""
+    """Damped Newton steps on the log loss, with a ridge that pulls the weights to ``prior``."""
 
     def loss(weights: np.ndarray) -> float:
         margin = x @ weights
@@ -181,8 +182,8 @@ class _SampleCounts:
 def _best_unlike(sample: _SampleCounts, gains: np.ndarray) -> np.ndarray:
     """The features with the highest gains, but only two of any that are found in the same texts.
 
-    Two, so that one stray hash collision cannot decide a text. Of features that gain alike, the most
-    frequent are taken, being the least likely to be missing from a new text.
+    Two, so that one stray hash collision cannot decide a text. Of features that gain alike, the
+    most frequent are taken, being the least likely to be missing from a new text.
     """
     useful = np.flatnonzero(gains > max(_MIN_GAIN, gains.max() / 4))
     shortlist = useful[np.argsort(-gains[useful], kind="stable")[:_SHORTLIST]]

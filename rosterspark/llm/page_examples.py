@@ -1,4 +1,4 @@
-"""Made-up parts of web pages, labelled by hand, and the training pages that are put together from them."""
+"""Made-up parts of web pages, labelled by hand, and training pages made from them."""
 
 import random
 from itertools import product
@@ -12,35 +12,37 @@ _ARTICLES = (
     bearings.<p>¶Finally.<p>¶So said one passenger.</p>{inset}<p>¶The <a href=t>winter timetable</a>
     stays in force until the end of March.<p>¶Fares are unchanged.</p>""",
     """<h1>¶Flatbread</h1><p>¶Serves four.</p>{inset}<h2>¶Ingredients</h2><ul><li>¶Flour<li>¶Warm
-    water<li>¶Salt<li>¶A spoon of <a href=o>olive oil</a></ul><h2>¶Method</h2><p>¶Knead everything for
-    ten minutes, let the dough rest under a cloth for half an hour, then roll it thin and bake it in a
-    dry pan.<p>¶See <a href=p>our guide to pans</a> first.<p>¶Enjoy!</p>""",
-    """<h2><a href=s>¶Sharpening a plane</a></h2><p>¶A blunt blade tears the grain instead of cutting
-    it, and no amount of sanding will give you the surface that a sharp one leaves.</p>
+    water<li>¶Salt<li>¶A spoon of <a href=o>olive oil</a></ul><h2>¶Method</h2><p>¶Knead everything
+    for ten minutes, let the dough rest under a cloth for half an hour, then roll it thin and bake
+    it in a dry pan.<p>¶See <a href=p>our guide to pans</a> first.<p>¶Enjoy!</p>""",
+    """<h2><a href=s>¶Sharpening a plane</a></h2><p>¶A blunt blade tears the grain instead of
+    cutting it, and no amount of sanding will give you the surface that a sharp one leaves.</p>
     <blockquote>¶Little and often.</blockquote><pre>¶angle = 25</pre><table><tr><th>¶Stone<th>¶Grit
-    <tr><td>¶Fine<td>¶6000</table><h3><a href=s>¶Stropping</a></h3><p>¶Ten strokes will do.</p>{inset}""",
+    <tr><td>¶Fine<td>¶6000</table><h3><a href=s>¶Stropping</a></h3><p>¶Ten strokes will
+    do.</p>{inset}""",
     """<h1>¶Pluie</h1><p>¶Il pleut.<br>¶Encore.<br>¶Sur les toits, sur les quais, sur le dos des
     chevaux.<p>¶Et puis<p>¶rien.</p>{inset}""",
     """<h1>¶Die Bibliothek zieht in das alte Rathaus am Markt und bleibt dafür drei Wochen
-    geschlossen</h1>{inset}<p>¶Ab Montag werden rund vierzigtausend Bücher verpackt und über den Platz
-    getragen. Wer helfen möchte, meldet sich an der Ausleihe oder kommt einfach vorbei. Leihfristen,
-    die in dieser Zeit enden, verlängern sich von selbst, und Mahngebühren fallen nicht an. Der
-    Lesesaal öffnet erst im Herbst wieder, weil dort noch der Boden erneuert wird.<p>¶Ja.<p>¶Auch
-    samstags.<p>¶<a href=p>Der Plan</a> hängt aus.<p>¶Ende</p>""",
+    geschlossen</h1>{inset}<p>¶Ab Montag werden rund vierzigtausend Bücher verpackt und über den
+    Platz getragen. Wer helfen möchte, meldet sich an der Ausleihe oder kommt einfach vorbei.
+    Leihfristen, die in dieser Zeit enden, verlängern sich von selbst, und Mahngebühren fallen nicht
+    an. Der Lesesaal öffnet erst im Herbst wieder, weil dort noch der Boden erneuert
+    wird.<p>¶Ja.<p>¶Auch samstags.<p>¶<a href=p>Der Plan</a> hängt aus.<p>¶Ende</p>""",
     """<section><h2>¶The ridge path</h2><p>¶The walk begins behind the old mill and climbs steadily
     through beech woods for about an hour before the trees thin out and the valley opens below.
     <p>¶Take water.<p>¶There is no shelter at all on the top, and the wind can be fierce.</section>
     {inset}<section><h2>¶The way down</h2><p>¶From the cairn, follow the wall to the east until it
     meets the farm track.<p>¶Allow four hours.</section>""",
-    """<h1>¶Minutes</h1><div>¶Eleven members were present. The treasurer reported that the
-    water bill had doubled, most likely because of a leak near the lower gate.</div><div>¶Noted.</div>
+    """<h1>¶Minutes</h1><div>¶Eleven members were present. The treasurer reported that the water
+    bill had doubled, most likely because of a leak near the lower gate.</div><div>¶Noted.</div>
     <div>¶It was agreed to ask the parish council to share the cost of the repair, and to raise the
-    rent if they refuse.</div><h2>¶Other business</h2><div>¶The shed needs a new lock, and
-    members are again asked not to light bonfires while washing hangs next door.</div>{inset}""",
-    """<p>¶The first frost came early this year and took the last of the beans with it, along with all
-    the dahlias.<p>¶Typical.<p>¶Next autumn I will have the fleece ready by the middle of September
-    instead of trusting the forecast.</p>{inset}""",
-    """<h1>¶Closed on Friday</h1><p>¶The pool is closed on Friday for its yearly cleaning.</p>{inset}""",
+    rent if they refuse.</div><h2>¶Other business</h2><div>¶The shed needs a new lock, and members
+    are again asked not to light bonfires while washing hangs next door.</div>{inset}""",
+    """<p>¶The first frost came early this year and took the last of the beans with it, along with
+    all the dahlias.<p>¶Typical.<p>¶Next autumn I will have the fleece ready by the middle of
+    September instead of trusting the forecast.</p>{inset}""",
+    """<h1>¶Closed on Friday</h1><p>¶The pool is closed on Friday for its yearly
+    cleaning.</p>{inset}""",
     """<p>¶The kettle is in the cupboard under the stairs, and the key to the cupboard is with the
     neighbour at number nine, who is home after six.</p>{inset}""",
 )
@@ -63,10 +65,10 @@ _FURNITURE = (
     reading on you agree to this, and you can change your mind at any time.</div>""",
     """<div class=ad>Sleep better tonight on a mattress that is made to measure</div>""",
     """<div class=promo>Offres</div>""",
-    """<section id=comments><h2>3 comments</h2><article><p>I take this boat every day and I have never
-    understood why the repairs cannot be done in the summer holidays, when the second vessel is free
-    and half of the island is away in any case, but then nobody ever asks the people who depend on
-    it.</article><article><p>About time!</article></section>""",
+    """<section id=comments><h2>3 comments</h2><article><p>I take this boat every day and I have
+    never understood why the repairs cannot be done in the summer holidays, when the second vessel
+    is free and half of the island is away in any case, but then nobody ever asks the people who
+    depend on it.</article><article><p>About time!</article></section>""",
     """<footer><p>No part of this site may be copied or stored without the written consent of the
     publisher.<p>Contact</footer>""",
     """<form><p>Get a new recipe in your inbox every week. We never pass on your address and you can
@@ -74,8 +76,9 @@ _FURNITURE = (
     """<aside><h3>About me</h3><p>I have been making chairs in a shed at the bottom of my garden for
     twenty years.<ul><li><a href=y>2020</a> (14)</ul></aside>""",
     """<div class=related><h3>Mehr zum Thema</h3><a href=r>Das Rathaus wird saniert</a></div>""",
-    """<ul><li><a href=n>Naan with garlic</a><li><a href=p>Pita</a><li><a href=a>All of our recipes for
-    bread that needs no oven at all, from the quickest to the ones that take a whole weekend</a></ul>""",
+    """<ul><li><a href=n>Naan with garlic</a><li><a href=p>Pita</a><li><a href=a>All of our recipes
+    for bread that needs no oven at all, from the quickest to the ones that take a whole
+    weekend</a></ul>""",
     """<p><a href=o>Older posts</a></p>""",
 )
 
@@ -102,18 +105,19 @@ _LOOSE_LINES = (
 
 # Prose that only its place beside a marked or much longer column tells from an article.
 _SIDE_PROSE = (
-    """<div>Our spring baking course still has a few free places, so book before the end of the month
-    and bring a friend at half the usual price.</div>""",
-    """<div><h2>En ce moment</h2><p>Le festival ouvre ses portes vendredi soir avec un concert gratuit
-    sur la place du marché, suivi d'un feu d'artifice au bord du lac.<p>Publicité</div>""",
-    """<div><h3>Who we are</h3><p>Crumbs is written by two retired bakers who test every recipe three
-    times in an ordinary kitchen before it is put on this site. We ran a shop on the high street for
-    thirty years, got up at three on six mornings out of seven, and promised each other that we would
-    never weigh flour again.<p>That promise lasted until the first winter. These days we bake for the
-    school fair, for the lifeboat crew and for anyone who knocks, and we write down what we have
-    learnt so that it is not lost when our knees give out at last.<p>Do say hello.</div>""",
-    """<div><div><b>Walker</b><p>We did this one last autumn with two children and a dog, and it took
-    us nearer five hours.</div><div><b>Anon</b><p>Is there parking?</div></div>""",
+    """<div>Our spring baking course still has a few free places, so book before the end of the
+    month and bring a friend at half the usual price.</div>""",
+    """<div><h2>En ce moment</h2><p>Le festival ouvre ses portes vendredi soir avec un concert
+    gratuit sur la place du marché, suivi d'un feu d'artifice au bord du lac.<p>Publicité</div>""",
+    """<div><h3>Who we are</h3><p>Crumbs is written by two retired bakers who test every recipe
+    three times in an ordinary kitchen before it is put on this site. We ran a shop on the high
+    street for thirty years, got up at three on six mornings out of seven, and promised each other
+    that we would never weigh flour again.<p>That promise lasted until the first winter. These days
+    we bake for the school fair, for the lifeboat crew and for anyone who knocks, and we write down
+    what we have learnt so that it is not lost when our knees give out at last.<p>Do say
+    hello.</div>""",
+    """<div><div><b>Walker</b><p>We did this one last autumn with two children and a dog, and it
+    took us nearer five hours.</div><div><b>Anon</b><p>Is there parking?</div></div>""",
 )
 
 _MARKED_COLUMNS = ("<article>{}</article>", "<main>{}</main>", "<div class=post>{}</div>")

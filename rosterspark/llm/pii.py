@@ -1,9 +1,9 @@
-"""Find and redact personal data: patterns propose, validators confirm, and context adjusts the score.
+"""Find and redact personal data: patterns propose, validators confirm, and context scores.
 
-Everything here is a Spark expression within a row, so nothing is shuffled and no Python runs. Rows are
-independent: repeated rows get the same spans, null ids and other columns pass through, and an empty
-table stays empty. A null text has no spans and stays null. Positions count code points from 0 and
-exclude the end. No pattern backtracks over a run, so very long texts take linear time.
+Everything here is a Spark expression within a row, so nothing is shuffled and no Python runs. Rows
+are independent: repeated rows get the same spans, null ids and other columns pass through, and an
+empty table stays empty. A null text has no spans and stays null. Positions count code points from 0
+and exclude the end. No pattern backtracks over a run, so very long texts take linear time.
 """
 
 from collections.abc import Callable, Sequence
@@ -79,12 +79,13 @@ class Recognizer:
     certain: bool = False
 
 
+_MAILBOX = "[A-Za-z0-9._%+-]"
 _PHONE_WORDS = "phone|telephone|tel|call|mobile|cell|fax|téléphone|telefon|teléfono"
 
 RECOGNIZERS = (
     Recognizer(
         kind="email",
-        pattern=r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
+        pattern=rf"(?:\G|(?<!{_MAILBOX})){_MAILBOX}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
         hint="@",
         score=0.7,
         supporting="e-?mail|contact|write|courriel|correo",
@@ -161,7 +162,7 @@ RECOGNIZERS = (
 
 
 def _confirmed(text: Column, recognizer: Recognizer) -> Column:
-    """``(start, end)`` of the confirmed matches, from their lengths and those of the gaps between."""
+    """``(start, end)`` of the confirmed matches, from their lengths and those of the gaps."""
 
     def place(matches: Column) -> Column:
         gaps = F.slice(F.split(text, recognizer.pattern), 1, F.size(matches))
@@ -188,7 +189,9 @@ def _scored(text: Column, recognizer: Recognizer, min_score: float) -> Column:
         )
         score = F.round(recognizer.score + CONTEXT_WEIGHT * (supported - contradicted), 2)
         score = F.greatest(F.least(score, F.lit(1.0)), F.lit(0.0))
-        return record(kind=F.lit(recognizer.kind), start=span["start"], end=span["end"], score=score)
+        return record(
+            kind=F.lit(recognizer.kind), start=span["start"], end=span["end"], score=score
+        )
 
     def score_all(spans: Column) -> Column:
         contexts = substrings(text, F.transform(spans, surroundings))
@@ -204,14 +207,16 @@ def personal_spans(
     """The ``(kind, start, end, score)`` spans of a text, by recognizer and then by start."""
 
     def search(bound: Column) -> Column:
-        found = [F.when(bound.rlike(f"[{r.hint}]"), _scored(bound, r, min_score)) for r in recognizers]
+        found = [
+            F.when(bound.rlike(f"[{r.hint}]"), _scored(bound, r, min_score)) for r in recognizers
+        ]
         return F.flatten(F.array_compact(F.array(*found)))
 
     return let(text, search).cast(_SPANS)
 
 
 def redacted(text: Column, spans: Column) -> Column:
-    """The text with ``[KIND]`` for each span. Overlapping spans go as one, named after the first."""
+    """The text with ``[KIND]`` for each span. Overlapping spans go as one, named as the first."""
 
     def edges(span: Column) -> Column:
         longest_first = span["start"] - span["end"]
@@ -234,7 +239,9 @@ def redacted(text: Column, spans: Column) -> Column:
         return F.array_compact(F.transform(depths, before_edge))
 
     def rejoin(clear: Column) -> Column:
-        parts = F.zip_with(substrings(text, clear), clear["then"], lambda a, b: F.concat_ws("", a, b))
+        parts = F.zip_with(
+            substrings(text, clear), clear["then"], lambda a, b: F.concat_ws("", a, b)
+        )
         return F.array_join(parts, "")
 
     def redact(found: Column) -> Column:

@@ -98,7 +98,9 @@ class QualityRules:
         ``base_failed`` tells whether a rule on counts failed, ``reason`` names the first rule that
         failed, and ``kept`` is true if none did.
         """
-        return docs.select("doc_id", self._verdict(docs).alias("verdict")).select("doc_id", "verdict.*")
+        return docs.select("doc_id", self._verdict(docs).alias("verdict")).select(
+            "doc_id", "verdict.*"
+        )
 
     def keep(self, docs: DataFrame) -> DataFrame:
         """The rows that pass every rule, with all their columns as they were."""

@@ -70,7 +70,9 @@ def site_posteriors(scored: DataFrame, base_rate: float) -> DataFrame:
         scored.groupBy("host", "path").agg(F.count("*").alias("n"), F.sum("p_text").alias("good"))
     )
     hosts = paths.groupBy("host").agg(
-        F.sum("n").alias("parent_n"), F.sum("good").alias("parent_good"), F.count("*").alias("n_paths")
+        F.sum("n").alias("parent_n"),
+        F.sum("good").alias("parent_good"),
+        F.count("*").alias("n_paths"),
     )
     n_docs, n_good = paths.agg(F.sum("n"), F.sum("good")).fillna(1).first()
     sites = settled(join_groups(paths, hosts, ["host"], "n_paths", "path"))
@@ -81,7 +83,9 @@ def site_posteriors(scored: DataFrame, base_rate: float) -> DataFrame:
     def posterior(n: str, good: str, prior: Column, strength: float) -> Column:
         return (F.col(good) - F.col("p_text") + strength * prior) / (F.col(n) - 1 + strength)
 
-    host_rate = posterior("_site.parent_n", "_site.parent_good", F.lit(n_good / n_docs), host_strength)
+    host_rate = posterior(
+        "_site.parent_n", "_site.parent_good", F.lit(n_good / n_docs), host_strength
+    )
     path_rate = posterior("_site.n", "_site.good", host_rate, path_strength)
     p_quality = _sigmoid(F.zeroifnull("evidence") + _logit(path_rate))
     packed = sites.select("host", "path", F.struct("*").alias("_site"))
@@ -96,7 +100,7 @@ def site_posteriors(scored: DataFrame, base_rate: float) -> DataFrame:
 def fit_text_models(
     docs: DataFrame, labels: DataFrame, bounds: SampleBounds = SampleBounds()
 ) -> dict[str, NgramModel]:
-    """The ``quality`` and ``toxic`` classifiers. Without labels, every text is good and harmless."""
+    """The ``quality`` and ``toxic`` classifiers. Without labels, they reject nothing."""
     return fit_models(docs, labels, {"quality": True, "toxic": False}, bounds)
 
 
@@ -127,7 +131,9 @@ def classify_quality(
     ship_library(docs.sparkSession)
     base_rate = models["quality"].base_rate
     log_odds = F.arrow_udf(score, "quality DOUBLE, toxic DOUBLE")("text")
-    scored = docs.select("doc_id", host.alias("host"), path.alias("path"), log_odds.alias("log_odds"))
+    scored = docs.select(
+        "doc_id", host.alias("host"), path.alias("path"), log_odds.alias("log_odds")
+    )
     scored = scored.withColumns(
         {
             "p_toxic": _sigmoid(F.col("log_odds.toxic")),

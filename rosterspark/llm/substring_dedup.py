@@ -2,15 +2,16 @@
 
 The suffix tree of a corpus fits no machine, so it is built as many subtrees (Mansour et al., 2011):
 
-1. Prefixes of the suffixes are counted, and a prefix that too many suffixes share is lengthened word
-   by word. The resulting prefixes, of varying length, are packed into memory-sized groups.
+1. Prefixes of the suffixes are counted, and a prefix that too many suffixes share is lengthened
+   word by word. The resulting prefixes, of varying length, are packed into memory-sized groups.
 2. Suffixes are shuffled to their group, which builds its subtree from the words themselves.
 3. The deep internal nodes of each subtree give repeats. Per document, they join up to maximal ones.
 
-The trees are sparse. Each window of words is represented by the suffix that begins at its lowest-hashed
-run of ``seed`` words (Roberts et al., 2004). Equal windows choose alike, so no repeat is missed, and
-neighbouring windows mostly share a suffix, so the text travels about three times, not ``window`` times.
-Hashes and counts only decide where a suffix goes: the result is exact under any settings.
+The trees are sparse. Each window of words is represented by the suffix that begins at its
+lowest-hashed run of ``seed`` words (Roberts et al., 2004). Equal windows choose alike, so no repeat
+is missed, and neighbouring windows mostly share a suffix, so the text travels about three times,
+not ``window`` times. Hashes and counts only decide where a suffix goes: the result is exact under
+any settings.
 """
 
 import math
@@ -66,7 +67,7 @@ class PrefixPlan:
         return np.searchsorted(listed, prefixes, "right") > np.searchsorted(listed, prefixes)
 
     def shortest_prefixes(self, words: Words, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each suffix's shortest uncrowded prefix, and the suffixes that have none in their seed."""
+        """Each suffix's shortest uncrowded prefix, and those that have none in their seed."""
         prefix, open_suffixes = np.zeros(len(at), np.uint64), np.arange(len(at))
         for length in range(1, len(self.crowded) + 1):
             prefix[open_suffixes] = words.ngrams(length, at[open_suffixes])
@@ -107,10 +108,12 @@ def _count_prefixes(
 
 
 def plan_prefixes(texts: DataFrame, window: int, seed: int, layout: TreeLayout) -> PrefixPlan:
-    """Find the prefixes that too many suffixes share, and the number of groups to pack the rest in."""
+    """Find the prefixes that too many suffixes share, and the number of groups."""
     ship_library(texts.sparkSession)
     limit = layout.group_size / _PREFIXES_PER_GROUP
-    counter = partial(_count_prefixes, window=window, seed=seed, step=math.ceil(limit / _COUNT_STEPS))
+    counter = partial(
+        _count_prefixes, window=window, seed=seed, step=math.ceil(limit / _COUNT_STEPS)
+    )
     counts = texts.mapInArrow(counter, "length BIGINT, prefix BIGINT, count BIGINT")
     counts = settled(counts.groupBy("length", "prefix").agg(F.sum("count").alias("count")))
     n_suffixes = counts.groupBy("length").agg(F.sum("count").alias("n")).agg(F.max("n")).first()[0]
@@ -226,8 +229,10 @@ def _cut(texts: pa.Array, stretches: pa.Array) -> pa.Array:
     return pa.concat_arrays([_cut_chunk(texts[r], stretches[r]) for r in chunk_slices(texts)])
 
 
-def remove_repeats(docs: DataFrame, window: int = 20, layout: TreeLayout = TreeLayout()) -> DataFrame:
-    """Cut every word that lies in a run of ``window`` words which also starts earlier in the corpus.
+def remove_repeats(
+    docs: DataFrame, window: int = 20, layout: TreeLayout = TreeLayout()
+) -> DataFrame:
+    """Cut every word that lies in a run of ``window`` words which also starts earlier.
 
     Earlier means in a smaller ``doc_id``, or further up in the same document, and is judged on the
     input. Returns a row per input row: ``doc_id``, the ``text`` without those words and the white
@@ -235,8 +240,8 @@ def remove_repeats(docs: DataFrame, window: int = 20, layout: TreeLayout = TreeL
     half-open ranges of word positions. Other columns are ignored.
 
     A null, empty or short text comes back unchanged, as does a row without ``doc_id``, which has no
-    place in the order. Rows with one ``doc_id`` are one document: they do not repeat each other, and
-    all lose the same positions. An empty table gives an empty result.
+    place in the order. Rows with one ``doc_id`` are one document: they do not repeat each other,
+    and all lose the same positions. An empty table gives an empty result.
     """
     stretches = (
         repeated_stretches(docs, window, layout)

@@ -43,7 +43,7 @@ class SuffixTree:
         return SuffixTree(self.leaves[deep], self.branch_depth[deep])
 
     def nodes_at(self, depth: int) -> np.ndarray:
-        """For each leaf, a number for its highest ancestor that is at least ``depth`` words deep."""
+        """For each leaf, a number for its highest ancestor at least ``depth`` words deep."""
         return np.cumsum(self.branch_depth < depth)
 
 

@@ -72,7 +72,9 @@ def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _terminated_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of the texts with a space after each, and where each text begins."""
     nothing, space = (pa.scalar(value, pa.large_binary()) for value in (b"", b" "))
-    joined = pc.binary_join_element_wise(texts.cast(nothing.type).fill_null(nothing), nothing, space)
+    joined = pc.binary_join_element_wise(
+        texts.cast(nothing.type).fill_null(nothing), nothing, space
+    )
     bounds = offsets_of(pc.binary_length(joined).to_numpy())
     return np.frombuffer(joined.buffers()[2] or b"", np.uint8)[: bounds[-1]], bounds
 

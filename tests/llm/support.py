@@ -20,7 +20,8 @@ COMMON_WORDS = "the of and to a in is it".split()
 # Names that the operators use for their own columns.
 CLASHING = """
     band block bucket count cut doc_ids group host kept layout licenses n_words offset path place
-    position rank row sentences size spans start target turns verdict version weight words _salt""".split()
+    position rank row sentences size spans start target turns verdict version weight words
+    _salt""".split()
 
 
 def words_of(text: str | None) -> list[str]:

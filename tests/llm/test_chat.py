@@ -24,13 +24,41 @@ def test_each_layout_is_told_by_its_fingerprint(spark):
 
     parts = [{"type": "text", "text": "Hi"}, {"type": "text", "text": "there"}]
     cases = [
-        ({"id": 7, "meta": {"tags": [{"a": 1}]}, "messages": listed("role", "content", EXCHANGE)}, "messages", EXCHANGE),
-        ({"messages": listed("role", "content", [("user", parts), ("assistant", None)])}, "messages", [("user", "Hi\nthere"), ("assistant", "")]),
-        ({"conversations": listed("from", "value", [("human", "Hi"), ("gpt", "Hello")])}, "speaker_list", EXCHANGE),
-        ({"contents": listed("role", "parts", [("model", parts)])}, "content_parts", [("assistant", "Hi\nthere")]),
+        (
+            {
+                "id": 7,
+                "meta": {"tags": [{"a": 1}]},
+                "messages": listed("role", "content", EXCHANGE),
+            },
+            "messages",
+            EXCHANGE,
+        ),
+        (
+            {"messages": listed("role", "content", [("user", parts), ("assistant", None)])},
+            "messages",
+            [("user", "Hi\nthere"), ("assistant", "")],
+        ),
+        (
+            {"conversations": listed("from", "value", [("human", "Hi"), ("gpt", "Hello")])},
+            "speaker_list",
+            EXCHANGE,
+        ),
+        (
+            {"contents": listed("role", "parts", [("model", parts)])},
+            "content_parts",
+            [("assistant", "Hi\nthere")],
+        ),
         ({"instruction": "Hi", "input": "", "output": "Hello"}, "instruction", EXCHANGE),
-        ({"output": "3", "input": "1 2", "instruction": "Add"}, "instruction", [("user", "Add\n\n1 2"), ("assistant", "3")]),
-        ({"system": "Be brief", "prompt": "Hi", "completion": "Hello"}, "prompt_completion", [("system", "Be brief"), *EXCHANGE]),
+        (
+            {"output": "3", "input": "1 2", "instruction": "Add"},
+            "instruction",
+            [("user", "Add\n\n1 2"), ("assistant", "3")],
+        ),
+        (
+            {"system": "Be brief", "prompt": "Hi", "completion": "Hello"},
+            "prompt_completion",
+            [("system", "Be brief"), *EXCHANGE],
+        ),
         ({"question": "Hi", "answer": "Hello"}, "question_answer", EXCHANGE),
         ({"prompt": "Hi"}, None, []),
         ([1, 2], None, []),
@@ -45,20 +73,48 @@ def test_each_layout_is_told_by_its_fingerprint(spark):
 @pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate("[role]", "[says]", "[end.]")])
 def test_any_text_survives_the_round_trip_and_only_answers_are_under_the_mask(spark, template):
     rng = random.Random(12)
-    pieces = [*template.markers, "<\\turn>", "### Assistant: ", "\\", "\\\\", "<", "[", "\n", "$1", "ok", "😀"]
+    pieces = [
+        *template.markers,
+        "<\\turn>",
+        "### Assistant: ",
+        "\\",
+        "\\\\",
+        "<",
+        "[",
+        "\n",
+        "$1",
+        "ok",
+        "😀",
+    ]
     roles = ["user", "assistant", "assistant", "system", None, template.closing]
     rows = [
-        (rng.randrange(60), rng.choice([0, 1, 2, 3, None]), rng.choice(roles), "".join(rng.choices(pieces, k=n % 7)))
+        (
+            rng.randrange(60),
+            rng.choice([0, 1, 2, 3, None]),
+            rng.choice(roles),
+            "".join(rng.choices(pieces, k=n % 7)),
+        )
         for n in range(400)
     ]
-    rows += [*rows[:20], (1, 9, "assistant", None), (None, 0, "user", "a"), (99, 0, "assistant", "é\\" * 200_000)]
+    rows += [
+        *rows[:20],
+        (1, 9, "assistant", None),
+        (None, 0, "user", "a"),
+        (99, 0, "assistant", "é\\" * 200_000),
+    ]
     rows += [(98, turn, "assistant", f"turn {turn}") for turn in range(3000)]
-    formatted = format_conversations(turn_records(table(spark, "conversations", rows)), template).cache()
+    formatted = (
+        format_conversations(turn_records(table(spark, "conversations", rows)), template).cache()
+    )
     result = read_back_digests(formatted, template).collect()
 
     assert {row.conv_id for row in result} == {row[0] for row in rows}
     for row in result:
-        own = [(turn is None, turn or 0, role or "", text or "") for c, turn, role, text in rows if c == row.conv_id]
+        own = [
+            (turn is None, turn or 0, role or "", text or "")
+            for c, turn, role, text in rows
+            if c == row.conv_id
+        ]
         turns = [turn[2:] for turn in sorted(own)]
         loss = "".join(text for role, text in turns if role == "assistant")
         lines = "".join(f"{role}\n{text}\n" for role, text in turns)

@@ -29,7 +29,9 @@ def test_the_subsequence_length_equals_the_plain_recursion(first, second):
     def plain(i: int, j: int) -> int:
         if i == len(first) or j == len(second):
             return 0
-        return 1 + plain(i + 1, j + 1) if first[i] == second[j] else max(plain(i + 1, j), plain(i, j + 1))
+        return 1 + plain(i + 1, j + 1) if first[i] == second[j] else max(
+            plain(i + 1, j), plain(i, j + 1)
+        )
 
     assert lcs_length(first, second) == plain(0, 0)
 
@@ -37,16 +39,22 @@ def test_the_subsequence_length_equals_the_plain_recursion(first, second):
 def test_recall_against_brute_force_on_the_sample_corpus_and_its_paraphrases(spark, medium_dir):
     rng, benchmark = random.Random(4), read_table(spark, medium_dir, "benchmark")
     items, rows = benchmark.collect(), read_table(spark, medium_dir, "documents").collect()
-    verbatim = {(row.doc_id, item.item_id) for row in rows for item in items if item.text in row.text}
+    verbatim = {
+        (row.doc_id, item.item_id) for row in rows for item in items if item.text in row.text
+    }
     clean = [row.text for row in rows if not any(item.text in row.text for item in items)]
     paraphrases = {}
     for number in range(200):
         item, host = rng.choice(items), rng.choice(clean).split(" ")
         words = re.findall(r"\w+", item.text)
-        host.insert(rng.randint(0, len(host)), edited(rng, " ".join(words).title(), len(words) // 4))
+        host.insert(
+            rng.randint(0, len(host)), edited(rng, " ".join(words).title(), len(words) // 4)
+        )
         paraphrases[-1 - number, item.item_id] = " ".join(host)
 
-    texts = [row[:2] for row in rows] + [(doc_id, text) for (doc_id, _), text in paraphrases.items()]
+    texts = [row[:2] for row in rows] + [
+        (doc_id, text) for (doc_id, _), text in paraphrases.items()
+    ]
     leaks = find_leaks(table(spark, "documents", texts), benchmark).collect()
     found = {(leak.doc_id, leak.item_id) for leak in leaks}
     assert verbatim and verbatim <= found
@@ -59,7 +67,13 @@ def test_answers_long_texts_odd_rows_and_several_blocks(spark):
     question, essay = prose(rng, 40), prose(rng, 300)
     loose = edited(rng, question, 17)
     benchmark = spark.createDataFrame(
-        [(1, question, "forty two"), (1, question, "forty two"), (2, essay, None), (3, None, "x"), (4, "?!", "")],
+        [
+            (1, question, "forty two"),
+            (1, question, "forty two"),
+            (2, essay, None),
+            (3, None, "x"),
+            (4, "?!", ""),
+        ],
         "item_id BIGINT, text STRING, answer STRING",
     )
     rows = [

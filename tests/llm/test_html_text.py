@@ -31,7 +31,12 @@ FURNITURE = [
     "<!-- <p>{}</p> -->",
 ]
 LONG = prose(random.Random(17), 30)
-COLUMNS = ["<article>{}</article>", "<main>{}</main>", "<div class='entry-content'>{}</div>", "<div>{}</div>"]
+COLUMNS = [
+    "<article>{}</article>",
+    "<main>{}</main>",
+    "<div class='entry-content'>{}</div>",
+    "<div>{}</div>",
+]
 
 
 @pytest.fixture(scope="module")
@@ -39,7 +44,9 @@ def extract(spark):
     tree = fit_block_tree(labelled_pages(spark))
 
     def run(pages: list) -> list[str]:
-        rows = table(spark, "pages", [(None, None, page) for page in pages]).withColumn("text", F.lit(1))
+        rows = table(spark, "pages", [(None, None, page) for page in pages]).withColumn(
+            "text", F.lit(1)
+        )
         return [row.text for row in extract_main_text(rows, tree).collect()]
 
     return run
@@ -50,34 +57,51 @@ def test_held_out_layouts_give_their_article(extract, column):
     rng, pages, articles = random.Random(15), [], []
 
     def furniture() -> str:
-        return "".join(part.format(prose(rng, rng.randint(1, 40))) for part in rng.sample(FURNITURE, 4))
+        return "".join(
+            part.format(prose(rng, rng.randint(1, 40))) for part in rng.sample(FURNITURE, 4)
+        )
 
     for _ in range(100):
         sizes = [5, 120, *(rng.choice([1, 3, 12, 60]) for _ in range(5))]
         title, *paragraphs = (prose(rng, size) for size in sizes)
-        body = f"<h1>{title}</h1>" + "".join(f"<p>{text}" + rng.choice(["</p>", ""]) for text in paragraphs)
-        pages.append(f"<html><head><title>Site</title></head><body>{furniture()}{column.format(body)}{furniture()}")
+        body = f"<h1>{title}</h1>" + "".join(
+            f"<p>{text}" + rng.choice(["</p>", ""]) for text in paragraphs
+        )
+        head = "<html><head><title>Site</title></head><body>"
+        pages.append(head + furniture() + column.format(body) + furniture())
         articles.append("\n".join([title, *paragraphs]))
     assert sum(found == wanted for found, wanted in zip(extract(pages), articles)) >= 98
 
 
 def test_the_sample_pages_give_the_text_of_their_article_element(spark, large_dir):
     def article(page: str) -> str:
-        blocks = re.split("</?p>|</?h1>|<br>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
+        blocks = re.split(
+            "</?p>|</?h1>|<br>", re.search("<article>(.*)</article>", page, re.DOTALL)[1]
+        )
         texts = (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)
         return "\n".join(filter(None, texts))
 
-    wanted = {row.page_id: article(row.html) for row in read_table(spark, large_dir, "pages").collect()}
+    wanted = {
+        row.page_id: article(row.html) for row in read_table(spark, large_dir, "pages").collect()
+    }
     found = queries.page_texts(spark, large_dir).collect()
-    assert [row.page_id for row in found if row.text != wanted.pop(row.page_id)] == [] == list(wanted)
+    assert (
+        [row.page_id for row in found if row.text != wanted.pop(row.page_id)] == [] == list(wanted)
+    )
     assert all(row.n_chars == len(row.text) for row in found)
 
 
 def test_references_white_space_and_odd_pages(extract):
     cases = {
-        "<article><p> a&amp;b &lt;p&gt;\n\t&#233;&#x1F600;&nbsp;&amp </p><p> </p></article>": "a&b <p> é😀 &",
-        "<ARTICLE><P>un<B>bro</B>ken <a title='a>b' href=x>link</a> here<br>next": "unbroken link here\nnext",
-        "<article><p>1 < 2 <span hidden>no</span>yes<style>p{}</style></div></i><p>cut <a hre": "1 < 2 yes\ncut",
+        "<article><p> a&amp;b &lt;p&gt;\n\t&#233;&#x1F600;&nbsp;&amp </p><p> </p></article>": (
+            "a&b <p> é😀 &"
+        ),
+        "<ARTICLE><P>un<B>bro</B>ken <a title='a>b' href=x>link</a> here<br>next": (
+            "unbroken link here\nnext"
+        ),
+        "<article><p>1 < 2 <span hidden>no</span>yes<style>p{}</style></div></i><p>cut <a hre": (
+            "1 < 2 yes\ncut"
+        ),
         "<article>" + "<p>word" * 30_000: "\n".join(["word"] * 30_000),
         f"<a href=/>Shop</a><p>Basket is empty<p><a href=/>Pay</a><p>{LONG}<p>Short.<p>{LONG}": (
             f"{LONG}\nShort.\n{LONG}"

@@ -10,12 +10,17 @@ from tests.llm.support import prose, table
 
 def as_comment(*sentence_ids: str) -> str:
     """Known sentences as numbered, hard-wrapped paragraphs of a source comment."""
-    paragraphs = (f"{n}. " + " ".join(SENTENCES[name][0].split()) for n, name in enumerate(sentence_ids))
+    paragraphs = (
+        f"{n}. " + " ".join(SENTENCES[name][0].split()) for n, name in enumerate(sentence_ids)
+    )
     return "\n *\n".join(textwrap.indent(textwrap.fill(text, 60), " * ") for text in paragraphs)
 
 
 def licenses(spark, texts: list) -> list[list[str]]:
-    return [row.licenses for row in scan_licenses(table(spark, "documents", [(None, t) for t in texts])).collect()]
+    return [
+        row.licenses
+        for row in scan_licenses(table(spark, "documents", [(None, t) for t in texts])).collect()
+    ]
 
 
 def test_every_rule_is_found_from_its_own_sentences(spark):
@@ -24,7 +29,9 @@ def test_every_rule_is_found_from_its_own_sentences(spark):
 
 
 def test_no_wording_stands_for_two_sentences():
-    owners = {(normalise_wording(wording), name) for name, own in SENTENCES.items() for wording in own}
+    owners = {
+        (normalise_wording(wording), name) for name, own in SENTENCES.items() for wording in own
+    }
     assert len(owners) == len(dict(owners))
 
 
@@ -41,7 +48,9 @@ def test_notices_order_gaps_and_near_misses(spark):
         "Licensed under CC BY 4.0. Licensed under CC BY-SA 4.0.": ["CC-BY-SA-4.0", "CC-BY-4.0"],
         "Copyright 2020 Acme Looms. All rights reserved.": ["All-Rights-Reserved"],
         "Tous droits réservés.": ["All-Rights-Reserved"],
-        as_comment(*bsd, "bsd_endorsement").replace("the copyright holder", "Acme Looms"): ["BSD-3-Clause"],
+        as_comment(*bsd, "bsd_endorsement").replace("the copyright holder", "Acme Looms"): [
+            "BSD-3-Clause"
+        ],
         as_comment(*reversed(bsd)): [],
         f"{as_comment('mit_grant')}\n{chatter[:500]}\n{as_comment('mit_condition')}": [],
         "We argued about whether it should be released under the MIT License at all.": [],
@@ -53,6 +62,8 @@ def test_notices_order_gaps_and_near_misses(spark):
 
 
 def test_the_most_restrictive_licence_leads_and_other_columns_pass(spark):
-    docs = table(spark, "documents", [(1, "Released under MIT. Released under AGPL-3.0."), (2, None)])
+    docs = table(
+        spark, "documents", [(1, "Released under MIT. Released under AGPL-3.0."), (2, None)]
+    )
     result = scan_licenses(docs).select("license", "category", "rank").collect()
     assert list(map(tuple, result)) == [("AGPL-3.0", "copyleft", "extra"), (None, None, "extra")]

@@ -16,9 +16,15 @@ SOURCES = ["", "Z", "a", "hot", "tiny", "void", "ｚ", "😀", None]
 def rows() -> list[tuple]:
     """Documents whose every token names its document and position."""
     rng = random.Random(14)
-    sizes = [(rng.choice(["hot", "hot", "hot", "", "Z", "a", "ｚ", "😀", None]), rng.randint(0, 40)) for _ in range(300)]
+    sizes = [
+        (rng.choice(["hot", "hot", "hot", "", "Z", "a", "ｚ", "😀", None]), rng.randint(0, 40))
+        for _ in range(300)
+    ]
     sizes += [("tiny", 3), ("void", 0), ("a", 2000)]
-    made = [(n, "\t".join(f"{n}:{k}" for k in range(size)), None, source) for n, (source, size) in enumerate(sizes)]
+    made = [
+        (n, "\t".join(f"{n}:{k}" for k in range(size)), None, source)
+        for n, (source, size) in enumerate(sizes)
+    ]
     return [*made, (-1, None, None, "a")]
 
 
@@ -38,7 +44,9 @@ def plain_targets(sizes: Counter) -> dict:
     weights, full = {source: [3, 1, 2][n % 3] for n, source in enumerate(SOURCES)}, {}
     while True:
         left = 1.5 * sizes.total() - sum(full.values())
-        shares = {source: left * weight / sum(weights.values()) for source, weight in weights.items()}
+        shares = {
+            source: left * weight / sum(weights.values()) for source, weight in weights.items()
+        }
         above = [source for source in shares if shares[source] > 2 * sizes[source]]
         if not above:
             return shares | full
@@ -52,9 +60,13 @@ def test_every_source_meets_its_target_and_no_document_exceeds_its_epochs(rows,
     for _, text, _, source in rows:
         sizes[source] += len(words_of(text))
     targets = plain_targets(sizes)
-    assert sorted((row.doc_id, row.size) for row in taken) == sorted((r[0], len(words_of(r[1]))) for r in rows)
+    assert sorted((row.doc_id, row.size) for row in taken) == sorted(
+        (r[0], len(words_of(r[1]))) for r in rows
+    )
     for row in taken:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert (row.source_size, row.target) == (
+            sizes[row.source], pytest.approx(targets[row.source])
+        )
         assert 0 <= row.taken <= 2 * row.size
         got[row.source] += row.taken
     assert all(abs(got[source] - target) <= 0.5 + 1e-9 for source, target in targets.items())
@@ -80,18 +92,29 @@ def test_the_blocks_hold_exactly_the_taken_tokens_in_full_shards(mix, taken):
 
 def test_a_rerun_on_other_partitions_agrees(spark, rows, taken):
     docs = table(spark, "documents", rows[::-1]).repartition(7)
-    assert sorted(SourceMix(docs, cyclic_weights(docs, [3, 1, 2]), SETTINGS).taken().collect()) == sorted(taken)
+    assert (
+        sorted(SourceMix(docs, cyclic_weights(docs, [3, 1, 2]), SETTINGS).taken().collect())
+        == sorted(taken)
+    )
 
 
 def test_repeated_rows_null_ids_and_sources_without_weight(spark):
-    rows = [*[(1, "a b", None, "s")] * 2, *[(None, "", None, "s")] * 2, (2, "c d e", None, "unlisted")]
-    weights = spark.createDataFrame([("s", 1.0), ("s", None), ("absent", 5.0)], "source STRING, weight DOUBLE")
+    rows = [
+        *[(1, "a b", None, "s")] * 2, *[(None, "", None, "s")] * 2, (2, "c d e", None, "unlisted")
+    ]
+    weights = spark.createDataFrame(
+        [("s", 1.0), ("s", None), ("absent", 5.0)], "source STRING, weight DOUBLE"
+    )
     result = SourceMix(table(spark, "documents", rows), weights, SETTINGS).taken().collect()
-    assert Counter((row.doc_id, row.taken) for row in result) == {(1, 4): 2, (None, 0): 2, (2, 0): 1}
+    assert Counter((row.doc_id, row.taken) for row in result) == {
+        (1, 4): 2, (None, 0): 2, (2, 0): 1
+    }
 
 
 def test_permutations_are_complete_and_depend_on_their_key(spark):
-    slots = spark.sql("SELECT n, explode(sequence(0, n - 1)) AS i FROM VALUES (1), (2), (7), (1000) AS t(n)")
+    slots = spark.sql(
+        "SELECT n, explode(sequence(0, n - 1)) AS i FROM VALUES (1), (2), (7), (1000) AS t(n)"
+    )
     orders = [permuted(F.col("i"), F.col("n"), F.lit(key)) for key in "ab"]
     result = slots.select("n", "i", *orders).collect()
     assert sorted(row[:2] for row in result) == sorted((row[0], row[2]) for row in result)

@@ -31,18 +31,26 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     }
     kinds, texts = zip(*((kind, text) for kind, own in groups.items() for text in own))
     rows = [(n, text, None, rng.choice(["a", "b", None])) for n, text in enumerate(texts)]
-    labels = [(n, int(kind != "junk"), int(kind == "toxic")) for n, kind in enumerate(kinds) if n % 5]
+    labels = [
+        (n, int(kind != "junk"), int(kind == "toxic")) for n, kind in enumerate(kinds) if n % 5
+    ]
     folder = corpus_folder(tmp_path, labels=labels, benchmark=[(1, item)])
 
     docs = given = table(spark, "documents", [*rows, rows[4]])
     left = set(groups)
-    for (_, stage), removed in zip(corpus_pipeline.STAGES, [{"junk", "toxic", "short"}, {"copy"}, {"leak"}, set()]):
+    for (_, stage), removed in zip(
+        corpus_pipeline.STAGES, [{"junk", "toxic", "short"}, {"copy"}, {"leak"}, set()]
+    ):
         docs, left = settled(stage(spark, docs, folder)), left - removed
         assert docs.columns == given.columns
-        assert {row.doc_id for row in docs.collect()} == {n for n, kind in enumerate(kinds) if kind in left}
+        assert {row.doc_id for row in docs.collect()} == {
+            n for n, kind in enumerate(kinds) if kind in left
+        }
 
     redacted = [clean[0].replace("someone@mail.test", "[EMAIL]"), *clean[1:]]
-    assert [(row.text, row.n_chars) for row in docs.orderBy("doc_id").collect()] == [(t, len(t)) for t in redacted]
+    assert [(row.text, row.n_chars) for row in docs.orderBy("doc_id").collect()] == [
+        (t, len(t)) for t in redacted
+    ]
     blocks = corpus_pipeline.STAGES[-1][1](spark, docs, folder).collect()
     n_words = sum(len(text.split()) for text in redacted)
     assert sum(len(block.text.split()) for block in blocks) == pytest.approx(1.5 * n_words, abs=2)
@@ -51,7 +59,9 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
 def test_operators_chain_without_being_stored_in_between(spark):
     rules = QualityRules(NgramModel.constant(True), NgramModel.constant(False))
     page = "<article><p>one two three four five six seven eight nine someone@mail.test"
-    docs = extract_main_text(table(spark, "pages", [(1, None, page)])).withColumn("doc_id", F.lit(1))
+    docs = extract_main_text(table(spark, "pages", [(1, None, page)])).withColumn(
+        "doc_id", F.lit(1)
+    )
     assert rules.judge(redact_personal_data(rules.keep(docs))).first().word_chars == 43
 
 

@@ -46,7 +46,9 @@ def corpus() -> list[tuple]:
 )
 def test_any_layout_gives_the_brute_force_result(spark, window, layout):
     rows = corpus()
-    result = remove_repeats(table(spark, "documents", rows).repartition(3), window, layout).collect()
+    result = (
+        remove_repeats(table(spark, "documents", rows).repartition(3), window, layout).collect()
+    )
     assert {row.doc_id: words_of(row.text) for row in result} == kept_words(rows, window)
     for row in result:
         assert row.n_removed == sum(repeat.end - repeat.start for repeat in row.repeats)
