@@ -1,8 +1,8 @@
 """From raw documents to a training mix: filter, deduplicate, decontaminate, redact and mix.
 
-Each stage takes a session, the documents that the stage before it kept, and the corpus folder. All but
-the last return the same columns. Null and short texts go in the first stage and repeated rows in the
-second; otherwise odd rows fare as each operator says. An empty table stays empty throughout.
+Each stage takes a session, the documents that the stage before it kept, and the corpus folder. All
+but the last return the same columns. Null and short texts go in the first stage and repeated rows
+in the second; otherwise odd rows fare as each operator says. An empty table stays empty throughout.
 """
 
 from pyspark.sql import DataFrame, SparkSession
