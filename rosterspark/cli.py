@@ -45,7 +45,9 @@ def run(args: argparse.Namespace) -> None:
     if args.output and "output" not in accepted:
         store, table = Store(spark, args.output), Table(args.name)
         if table in store and store.table(args.name).address:
-            raise ValueError(f"{args.output} has a table {args.name} that a job or stream maintains")
+            raise ValueError(
+                f"{args.output} has a table {args.name} that a job or stream maintains"
+            )
         store.commit(table.replace(result))
         result = store.read(table)
     result.show()
@@ -79,9 +81,12 @@ def load(args: argparse.Namespace) -> None:
 def check(args: argparse.Namespace) -> None:
     """Show what is wrong with JSON documents, without publishing. Fails if any is blocked."""
     spark = build_session()
-    store, rule_tables = Store(spark, args.output), Tables(spark, args.rules) if args.rules else None
+    store = Store(spark, args.output)
+    rule_tables = Tables(spark, args.rules) if args.rules else None
     review.review_saves(_saves(spark, args), rule_tables, store)
-    findings = store.read(review.REVIEW_FINDINGS).select("source_file", "kind", "path", "code", "detail")
+    findings = store.read(review.REVIEW_FINDINGS).select(
+        "source_file", "kind", "path", "code", "detail"
+    )
     findings.orderBy(findings.columns).show(SHOWN_ROWS, truncate=False)
     verdicts = store.read(review.REVIEW_VERDICTS).drop("save_id")
     verdicts.orderBy("verdict", "source_file").show(SHOWN_ROWS, truncate=False)
@@ -148,13 +153,15 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    def document_command(name: str, action: Callable, stores: bool = True) -> argparse.ArgumentParser:
+    def document_command(
+        name: str, action: Callable, stores: bool = True
+    ) -> argparse.ArgumentParser:
         added = command(name, action)
         added.add_argument("--input", required=True, help="a JSON document or a folder of them")
         added.add_argument("--output", required=stores, help="store to write to")
         added.add_argument("--team", help="team of all files; default: their team_id= directory")
         added.add_argument(
-            "--ignore", action="append", default=[], help="name of files to leave out, such as '*.txt'"
+            "--ignore", action="append", default=[], help="files to leave out, such as '*.txt'"
         )
         return added
 
@@ -189,7 +196,9 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--output", required=True, help="store to write to")
     options.add_argument("--every", help="keep running, with a batch every '1 minute' or so")
     options.add_argument("--files-per-batch", type=int, default=Feed.files_per_batch)
-    options.add_argument("--partitions", type=int, help="state partitions; fixed at the first start")
+    options.add_argument(
+        "--partitions", type=int, help="state partitions; fixed at the first start"
+    )
 
     options = command("export", export)
     options.add_argument("table", metavar="TABLE")

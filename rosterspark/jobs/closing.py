@@ -21,11 +21,13 @@ FINAL_DOCUMENTS = Table("final_documents", ["draft_id"], format="json")
 
 
 def final_roster(drafts: DataFrame, staffed: DataFrame, dropouts: DataFrame) -> DataFrame:
-    """Each filled slot with its ``planned_person`` and its ``serving_person``, null if nobody came."""
+    """Each filled slot with its ``planned_person`` and ``serving_person``, null if nobody came."""
     slots = (
         staffed.select("draft_id", "service_id", "service_date", "crew")
         .join(drafts.select(*DRAFT), "draft_id")
-        .select(*DRAFT, "service_id", "service_date", F.posexplode("crew").alias("role_pos", "slot"))
+        .select(
+            *DRAFT, "service_id", "service_date", F.posexplode("crew").alias("role_pos", "slot")
+        )
         .select(*DRAFT, "service_id", "service_date", "role_pos", "slot.role", "slot.person")
     )
     return join_on(slots, chain_endings(dropouts), PERSON_DAY, "left").selectExpr(

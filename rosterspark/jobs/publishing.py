@@ -25,7 +25,7 @@ from rosterspark.sources.tables import Tables
 
 REPORTS = Table("reports", TEAM_MONTH, month="period")
 
-# A file in a site that names the store, and the version of it, that the site was last brought up to.
+# A file in a site that names the store and version of its last export.
 _EXPORT_MARK = ".exported.json"
 
 
@@ -82,8 +82,8 @@ def export_site(store: Store, folder: str, everything: bool = False) -> int:
     """Bring a folder's ``team_id=<team>/<year>-<month>/index.html`` pages up to date.
 
     Only the reports written since the folder's last export are looked at, unless ``everything`` is
-    asked for. Pages that are already right and all other files stay untouched. Returns the number of
-    pages written.
+    asked for. Pages that are already right and all other files stay untouched. Returns the number
+    of pages written.
     """
     site = Folder(store.spark, folder)
     mark, reports = site.location / _EXPORT_MARK, store.read(REPORTS)

@@ -1,4 +1,4 @@
-"""Checking edited files before they go out. Nothing is published, and no stored document changes."""
+"""Checking edited files before they go out. Nothing is published or changed."""
 
 from collections.abc import Sequence
 
@@ -67,7 +67,9 @@ def _verdicts(files: DataFrame, findings: DataFrame) -> DataFrame:
         *(F.count_if(F.col("kind") == kind).alias(name) for name, kind in _COUNTS.items())
     )
     is_valid = F.isnull("error_code")
-    verdict = first_that_applies(blocked=~is_valid, ready=F.isnull("n_warnings"), otherwise="review")
+    verdict = first_that_applies(
+        blocked=~is_valid, ready=F.isnull("n_warnings"), otherwise="review"
+    )
     return files.join(counts, "save_id", "left").select(
         *_FILE,
         verdict.alias("verdict"),
@@ -80,8 +82,8 @@ def review_saves(
 ) -> None:
     """Store every finding with its file and ``path`` in the document, and a verdict per save.
 
-    A save is ``blocked`` by an error, ``ready`` without any finding, and otherwise up for ``review``.
-    The staffing rules are checked only if there are ``rule_tables``.
+    A save is ``blocked`` by an error, ``ready`` without any finding, and otherwise up for
+    ``review``. The staffing rules are checked only if there are ``rule_tables``.
     """
     parsed = checkpoint(parse_for_loading(saves).dropDuplicates(["save_id"]))
     documents = with_sections(valid_saves(parsed).select(*_FILE, "document"))

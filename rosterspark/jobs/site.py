@@ -1,4 +1,4 @@
-"""Releasing saves to a site: a folder with each month's document and page, and a home page per team."""
+"""Releasing saves to a site: each month's document and page, and a home page per team."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -58,7 +58,11 @@ def _refresh_home_pages(written: DataFrame, store: Store, site: Folder) -> int:
 
 
 def release_to_site(
-    saves: DataFrame, store: Store, folder: str, roles: Sequence[Role] = ROLES, layout: Layout = HTML
+    saves: DataFrame,
+    store: Store,
+    folder: str,
+    roles: Sequence[Role] = ROLES,
+    layout: Layout = HTML,
 ) -> int:
     """Write each team-month's latest valid save that has a message, and count the changed files.
 
@@ -84,7 +88,9 @@ def release_to_site(
     n_files += _refresh_home_pages(due, store, site)
 
     releases = due.drop("body", "html")
-    refused = parsed.where("reason IS NOT NULL").select("save_id", "team_id", "source_file", "reason")
+    refused = parsed.where("reason IS NOT NULL").select(
+        "save_id", "team_id", "source_file", "reason"
+    )
     store.commit(
         SITE_PAGES.upsert(releases),
         SITE_RELEASES.append(releases),
@@ -101,7 +107,9 @@ def site_contents(store: Store, folder: str, since_version: int = 0) -> DataFram
     site, pages = Folder(store.spark, folder), store.read(SITE_PAGES)
     homes = latest(pages.select("team_id", *SAVE_ORDER), ["team_id"], SAVE_ORDER)
     action = first_that_applies(
-        untouched=F.col("written_by") <= since_version, created=F.col("is_first"), otherwise="updated"
+        untouched=F.col("written_by") <= since_version,
+        created=F.col("is_first"),
+        otherwise="updated",
     )
     return join_on(pages, homes.selectExpr("team_id", "save_id AS home"), ["team_id"]).select(
         *TEAM_MONTH,
@@ -118,7 +126,7 @@ def site_contents(store: Store, folder: str, since_version: int = 0) -> DataFram
 def release_site(
     spark: SparkSession, data_dir: str, output: str | None = None, cutoff: date = SECOND_RUN_FROM
 ) -> DataFrame:
-    """Release the early saves and then all to the store's ``site`` folder, and show what changed."""
+    """Release the early saves and then all to the store's ``site`` folder, and show the changes."""
     store, saves = Store(spark, output), Tables(spark, data_dir).saves()
     folder = f"{store.root}/site"
     release_to_site(split_by_arrival(saves, cutoff)[0], store, folder)

@@ -79,7 +79,9 @@ def day_facts(answers: DataFrame, **markers: DataFrame) -> DataFrame:
     ``served``, whether there are any.
     """
     counts = (f"n_{name}" for name in markers)
-    return _day_table(answers, markers).select(*PERSON_DAY, "answered", "available", *counts, *markers)
+    return _day_table(answers, markers).select(
+        *PERSON_DAY, "answered", "available", *counts, *markers
+    )
 
 
 def _look_up_day(rows: DataFrame, by_person_day: DataFrame) -> DataFrame:

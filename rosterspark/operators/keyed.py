@@ -32,7 +32,7 @@ def lookup_table(rows: DataFrame, keys: Sequence[str], /, **aggregates: Column)
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left join to a ``lookup_table`` where it lies. Not for keys that can hold many of ``rows``."""
+    """Left join to a ``lookup_table`` where it lies. Not for keys that hold many of ``rows``."""
     joined = rows.withColumn(_HASH, key_hash(keys)).join(table, [_HASH, *keys], "left")
     return joined.select(*rows.columns, *table.drop(_HASH, *keys).columns)
 

@@ -45,7 +45,8 @@ def parse_saves(saves: DataFrame) -> DataFrame:
 
     ``error_code`` is the first that applies, and leaves the other new columns null:
 
-    * ``no_team``: there is a ``team_id`` column and it is null, as for a file outside any team's folder.
+    * ``no_team``: there is a ``team_id`` column and it is null, as for a file outside any team's
+      folder.
     * ``malformed_json``: the body is not exactly one strict JSON object.
     * ``required_field``: a required field is missing or null, or a known field has a wrong type.
     * ``invalid_period``: the month name is unknown or the year implausible.

@@ -101,10 +101,11 @@ def balanced_roster_proposal(
 
     A person is proposed only at their own site, and only if their latest answer is a yes, they are
     trained for the role, they are not away, and no department that blocks or must confirm their
-    shifts has them that day. Nobody gets two slots on one date. Within that, as many slots are filled
-    as can be, and shifts go to those who have fewest in the month and have rested longest, also
-    across month ends, in the role they have held least. The status is ``proposed``, ``to_confirm``
-    with another department, ``unfilled``, or ``undated`` for a service without a date.
+    shifts has them that day. Nobody gets two slots on one date. Within that, as many slots are
+    filled as can be, and shifts go to those who have fewest in the month and have rested longest,
+    also across month ends, in the role they have held least. The status is ``proposed``,
+    ``to_confirm`` with another department, ``unfilled``, or ``undated`` for a service without a
+    date.
 
     Spark works out who is free, and each site, which is small, is then staffed in memory. A team
     with many sites is thus spread over many tasks, and planned in the same way as any other.
@@ -114,8 +115,12 @@ def balanced_roster_proposal(
     planned = facts.with_month(with_service_site(services, draft_sites))
     planned = planned.select(*_SERVICE, "month", F.unix_date("service_date").alias("day"), site)
     dated = planned.where("day IS NOT NULL")
-    free = _volunteers(answers, restrictions, commitments, absences, conditional, roles, departments)
-    needed = having(with_person_site(free, member_sites).select("*", site), dated, [*_SITE, "month"])
+    free = _volunteers(
+        answers, restrictions, commitments, absences, conditional, roles, departments
+    )
+    needed = having(
+        with_person_site(free, member_sites).select("*", site), dated, [*_SITE, "month"]
+    )
 
     undated = services.where("service_date IS NULL").select(*_SERVICE)
     slots = (

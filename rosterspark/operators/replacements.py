@@ -76,7 +76,9 @@ def cover_options(entries: DataFrame, services: DataFrame, restrictions: DataFra
         .join(crews, "service_id")
         .withColumn("candidate", F.explode(F.array_except("standby", "crew")))
         .where("candidate != ''")
-        .selectExpr(*SHIFT, "int(array_position(standby, candidate) - 1) AS standby_pos", "candidate")
+        .selectExpr(
+            *SHIFT, "int(array_position(standby, candidate) - 1) AS standby_pos", "candidate"
+        )
     )
     free = lacking(candidates, _about(entries, "candidate"), [*TEAM_DAY, "candidate"])
     return _trained(free, restrictions)
@@ -152,7 +154,7 @@ def replacement_audit(
 
 
 def chain_endings(dropouts: DataFrame) -> DataFrame:
-    """For each person and date with a notice, where their shifts end up as replacements drop out too.
+    """For each person and date with a notice, where their shifts finally end up.
 
     The ``outcome`` is ``covered`` by the ``final_person``, ``vacant`` or a ``cycle``, and ``hops``
     counts the other people that the shift passed to.

@@ -1,4 +1,4 @@
-"""The sites of a team. Whatever is not listed belongs to the unnamed one, whose ``site_id`` is null."""
+"""The sites of a team. Whatever is not listed belongs to the unnamed one, whose id is null."""
 
 from pyspark.sql import DataFrame
 

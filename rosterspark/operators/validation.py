@@ -91,14 +91,18 @@ def with_errors(documents: DataFrame) -> DataFrame:
 def located_errors(rejected: DataFrame) -> DataFrame:
     """``(path, code, severity)`` rows that say where each save with an ``error_code`` is at fault.
 
-    Its ``body`` is read again, leniently, so that a value of the wrong type shows up as missing. The
-    path is ``$``, the whole file, where no single field is to blame.
+    Its ``body`` is read again, leniently, so that a value of the wrong type shows up as missing.
+    The path is ``$``, the whole file, where no single field is to blame.
     """
     sections = {
-        section.name: F.try_variant_get("_lenient", f"$.{section.name}", section.dataType.simpleString())
+        section.name: F.try_variant_get(
+            "_lenient", f"$.{section.name}", section.dataType.simpleString()
+        )
         for section in DOCUMENT
     }
-    in_fields = F.when(F.col("error_code").isin("required_field", "invalid_period"), _field_errors())
+    in_fields = F.when(
+        F.col("error_code").isin("required_field", "invalid_period"), _field_errors()
+    )
     return (
         rejected.withColumn("_lenient", F.try_parse_json("body"))
         .withColumns(sections)

@@ -1,8 +1,8 @@
 """Listing, reading and writing single files from the executors.
 
-Spark's own readers skip empty files and names that begin with ``_`` or ``.``, and its writers choose
-the names of their files. So these tasks reach the file system through Arrow instead. No list of files
-passes through the driver.
+Spark's own readers skip empty files and names that begin with ``_`` or ``.``, and its writers
+choose the names of their files. So these tasks reach the file system through Arrow instead. No list
+of files passes through the driver.
 """
 
 import uuid
@@ -109,7 +109,9 @@ class Folder:
                 return True
 
             for batch in batches:
-                yield pa.record_batch({"files": [sum(map(write_one, batch["path"], batch["text"]))]})
+                yield pa.record_batch(
+                    {"files": [sum(map(write_one, batch["path"], batch["text"]))]}
+                )
 
         files = rows.select(path.alias("path"), text.alias("text"))
         return files.mapInArrow(write_all, "files BIGINT").agg(F.sum("files")).first()[0] or 0

@@ -48,18 +48,22 @@ def read_schedule_folder(
 ) -> DataFrame:
     """Every file below ``folder``, whatever its name, as a row of ``schedule_files``.
 
-    Only files and directories named like ``ignore`` or ``BOOKKEEPING_FILES`` are left out; ``*`` is a
-    wildcard. The team is ``team_id``, or else the nearest ``team_id=`` directory above the file, or
-    else null. A file is saved when it was last modified, and its ``save_id`` is a hash of its path,
-    time and content. Files that are empty, unreadable, huge or not UTF-8 get a body that parsing
-    rejects. The files are read once, now, so later edits do not change the result.
+    Only files and directories named like ``ignore`` or ``BOOKKEEPING_FILES`` are left out; ``*`` is
+    a wildcard. The team is ``team_id``, or else the nearest ``team_id=`` directory above the file,
+    or else null. A file is saved when it was last modified, and its ``save_id`` is a hash of its
+    path, time and content. Files that are empty, unreadable, huge or not UTF-8 get a body that
+    parsing rejects. The files are read once, now, so later edits do not change the result.
     """
     source = Folder(spark, folder)
     files = source.files().where(~_has_part_like(F.col("path"), [*BOOKKEEPING_FILES, *ignore]))
     files = source.dealt_out(files).select(
         "modified_micros",
-        F.concat_ws("/", F.lit(unquote(source.location.uri)), F.nullif("path", F.lit(""))).alias("uri"),
-        source.content(F.when(F.col("n_bytes") <= MAX_DOCUMENT_BYTES, F.col("path"))).alias("content"),
+        F.concat_ws(
+            "/", F.lit(unquote(source.location.uri)), F.nullif("path", F.lit(""))
+        ).alias("uri"),
+        source.content(
+            F.when(F.col("n_bytes") <= MAX_DOCUMENT_BYTES, F.col("path"))
+        ).alias("content"),
     )
     named_team = _percent_decoded(F.regexp_extract("uri", _TEAM_FOLDER, 1))
     team = F.coalesce(F.lit(team_id), F.when(F.col("uri").rlike(_TEAM_FOLDER), named_team))

@@ -93,7 +93,7 @@ class Change(NamedTuple):
 
 @dataclass(frozen=True)
 class Extent:
-    """The months and size of a batch. They are found in one pass, when a lookup first needs them."""
+    """The months and size of a batch. They are found in one pass, when first needed."""
 
     batch: DataFrame
     month: str | None
@@ -174,9 +174,9 @@ class Store:
         """The stored rows that match one of ``rows`` in month and key, and maybe some others.
 
         Only the months in question are read, and their scans are filtered by the keys before any
-        updates are merged. ``by`` names columns to match on in place of the table's key. Lookups can
-        share the ``extent`` of a batch that their ``rows`` are drawn from. Before the table's first
-        write the result is an empty frame with the columns of ``rows``.
+        updates are merged. ``by`` names columns to match on in place of the table's key. Lookups
+        can share the ``extent`` of a batch that their ``rows`` are drawn from. Before the table's
+        first write the result is an empty frame with the columns of ``rows``.
         """
         if table not in self:
             return rows.limit(0)

@@ -38,7 +38,9 @@ def affected_shifts(entries: DataFrame, notices: DataFrame) -> DataFrame:
 
 def _alerts(notices: DataFrame, tables: Tables) -> DataFrame:
     shifts = checkpoint(affected_shifts(tables["shift_entries"], notices))
-    n_shifts, low, high = shifts.selectExpr("count(*)", "min(service_id)", "max(service_id)").first()
+    n_shifts, low, high = (
+        shifts.selectExpr("count(*)", "min(service_id)", "max(service_id)").first()
+    )
     services = tables["draft_services"].where(F.col("service_id").between(low, high))
     return dropout_alerts(
         notices,

@@ -76,7 +76,9 @@ def test_publishing_again_updates_only_the_changed_pages(spark, tmp_path):
 
 
 def test_release_needs_a_message_and_goes_on_past_a_stray_file(spark, tmp_path, capsys):
-    files, root, site = team_files(tmp_path / "in", may=document()), tmp_path / "db", tmp_path / "www"
+    files, root, site = (
+        team_files(tmp_path / "in", may=document()), tmp_path / "db", tmp_path / "www"
+    )
     (files / "stray.json").write_text(json.dumps(document()))
     release = ["release", "--input", files, "--output", root, "--site", site, "--message"]
     assert cli(*release, "") == 1

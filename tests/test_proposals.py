@@ -67,7 +67,9 @@ def checked_proposal(spark, data_dir) -> tuple[int, int]:
     free = defaultdict(lambda: defaultdict(list))
     for team, day, person, role in allowed:
         free[team, person_site.get((team, person)), day][person].append(role)
-    seats = Counter((s["team_id"], service_site[s["service_id"]], s["service_date"]) for s in services)
+    seats = Counter(
+        (s["team_id"], service_site[s["service_id"]], s["service_date"]) for s in services
+    )
     return len(duties), sum(most_fillable(list(free[day].values()), n) for day, n in seats.items())
 
 

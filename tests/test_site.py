@@ -31,7 +31,9 @@ def test_a_release_rewrites_only_what_changed_and_moves_the_home_page(store, sav
     second = saves(*first, edited, save(4, document(mes="junio")), *refused)
     assert site.release_to_site(second, store, folder) == 3
     after = file_times(folder)
-    assert {name for name in after if after[name] != before.get(name)} == {MAY_PAGE, MAY_DOCUMENT, HOME}
+    assert {name for name in after if after[name] != before.get(name)} == {
+        MAY_PAGE, MAY_DOCUMENT, HOME
+    }
     assert (folder / MAY_DOCUMENT).read_bytes() == edited["body"].encode()
     assert (folder / HOME).read_bytes() == (folder / MAY_PAGE).read_bytes()
     assert bag(site.site_contents(store, folder, version), "save_id", "action", "is_home") == {
@@ -87,14 +89,18 @@ def test_findings_name_their_place_in_the_document(store, saves):
 def test_closing_a_draft_again_replaces_its_output_and_no_other(spark, store):
     month, moment = {"team_id": "team", "period": date(2026, 5, 1)}, datetime(2026, 4, 1)
     days = {n: month | {"service_date": date(2026, 5, n), "service_id": n} for n in (3, 7)}
-    services = table(spark, "draft_services", [days[n] | {"draft_id": n, "service_pos": 0} for n in days])
+    services = table(
+        spark, "draft_services", [days[n] | {"draft_id": n, "service_pos": 0} for n in days]
+    )
     shift = {"role": "obs", "person": "Ana", "entered_at": moment}
     entries = table(spark, "shift_entries", [days[n] | shift | {"entry_id": n} for n in days])
     handed_on = {"person": "Ana", "replacement": "Beto", "reported_at": moment}
 
     def close(drafts: list[int], dropped: list[int]) -> None:
         headers = table(spark, "roster_drafts", [month | {"draft_id": n} for n in drafts])
-        notices = table(spark, "dropouts", [days[n] | handed_on | {"notice_id": n} for n in dropped])
+        notices = table(
+            spark, "dropouts", [days[n] | handed_on | {"notice_id": n} for n in dropped]
+        )
         closing.close_drafts(headers, services, entries, notices, store)
 
     close(drafts=[3, 7], dropped=[])

@@ -68,7 +68,10 @@ def test_a_replay_takes_several_batches_and_sets_late_answers_aside(spark, messy
     stream = answers.follow_answer_progress(Replay(messy, n_batches=4), store)
     stream.awaitTermination()
     assert len(stream.recentProgress) == 4
-    assert sum(batch.numInputRows for batch in stream.recentProgress) == messy["survey_answers"].count()
+    assert (
+        sum(batch.numInputRows for batch in stream.recentProgress)
+        == messy["survey_answers"].count()
+    )
     assert spark.conf.getAll == settings
     late = messy["survey_answers"].where("received_at > answered_at + INTERVAL 2 DAYS").distinct()
     assert_same_rows(store.read(answers.LATE_ANSWERS), late.toArrow())
@@ -83,7 +86,9 @@ def test_a_batch_with_many_lookups_is_still_read_once(messy, store):
 
 def test_the_dates_of_a_batch_of_notices_reach_the_scan_of_the_shifts(spark, messy):
     notices = messy["dropouts"].where("service_date IN ('2026-03-01', '2026-04-05')")
-    shifts = alerts.affected_shifts(messy["shift_entries"], spark.createDataFrame(notices.toArrow()))
+    shifts = alerts.affected_shifts(
+        messy["shift_entries"], spark.createDataFrame(notices.toArrow())
+    )
     with with_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         assert "In(service_date, [2026-0" in physical_plan(shifts)
 

@@ -1,6 +1,7 @@
 """Queries against rows worked out by hand, each with near misses and with its limits pinned.
 
-All people and files here are made up. May 2026 has services on Sundays 3 to 31 and Thursdays 7 to 28.
+All people and files here are made up. May 2026 has services on Sundays 3 to 31 and Thursdays 7 to
+28.
 """
 
 from collections import Counter
@@ -45,7 +46,9 @@ def answer(answer_id: int, person: str, day: int, available: bool | None = True,
     return about(person, day, available=available, **usual | columns)
 
 
-def notice(notice_id: int, person: str, day: int, replacement: str | None = None, **columns) -> dict:
+def notice(
+    notice_id: int, person: str, day: int, replacement: str | None = None, **columns
+) -> dict:
     usual = {"notice_id": notice_id, "reported_at": NOON, "received_at": NOON}
     return about(person, day, replacement=replacement, **usual | columns)
 
@@ -204,7 +207,9 @@ def test_drift_is_judged_against_the_latest_save(expect):
         "role person side",
         [("cam1", "Cora", "document_only"), ("cam1", "Beto", "draft_only")],
         schedule_files=[save(1, document()), save(2, crew_document(obs="Ana", cam1="Cora"))],
-        shift_entries=[entry(1, "Ana", 3), entry(2, "Beto", 3, "cam1"), entry(3, "Dani", 3, "audio")],
+        shift_entries=[
+            entry(1, "Ana", 3), entry(2, "Beto", 3, "cam1"), entry(3, "Dani", 3, "audio")
+        ],
     )
 
 
@@ -305,19 +310,25 @@ def test_cover_options_leave_out_the_holder_the_crew_and_repeats(expect):
 
 def test_each_replacement_gets_its_first_objection(expect):
     named = {3: "Cora", 7: "Ana", 10: "Beto", 14: "Dani", 17: "Édu", 21: "Cora"}
-    verdicts = ["ok", "no_replacement", "already_assigned", "ineligible", "not_on_standby", "no_shift"]
+    verdicts = [
+        "ok", "no_replacement", "already_assigned", "ineligible", "not_on_standby", "no_shift"
+    ]
     expect(
         "replacement_audit",
         "notice_days verdict",
         [(day + 10, verdict) for day, verdict in zip(named, verdicts)],
         dropouts=[notice(day, "Ana", day, replacement) for day, replacement in named.items()],
         draft_services=[service(day, "Beto", "Cora", "Dani") for day in named],
-        shift_entries=[entry(1, "Beto", 10, "cam1"), *(entry(d, "Ana", d) for d in list(named)[:5])],
+        shift_entries=[
+            entry(1, "Beto", 10, "cam1"), *(entry(d, "Ana", d) for d in list(named)[:5])
+        ],
         restrictions=[about("Dani", role="obs")],
     )
 
 
-THREE_AND_ONE = [*(entry(day, "Ana", day) for day in (3, 7, 10)), entry(14, "Beto", 14), entry(1, "", 3)]
+THREE_AND_ONE = [
+    *(entry(day, "Ana", day) for day in (3, 7, 10)), entry(14, "Beto", 14), entry(1, "", 3)
+]
 
 
 def test_fairness_of_three_shifts_against_one(expect):
@@ -336,7 +347,9 @@ def test_a_streak_takes_three_dates_and_a_vacant_date_breaks_it(expect):
         "service_streaks",
         "person first_date last_date n_dates",
         [("Ana", may(3), may(10), 3)],
-        shift_entries=[*THREE_AND_ONE, entry(17, "Beto", 17), entry(21, "", 21), entry(24, "Beto", 24)],
+        shift_entries=[
+            *THREE_AND_ONE, entry(17, "Beto", 17), entry(21, "", 21), entry(24, "Beto", 24)
+        ],
     )
 
 
