@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterspark.operators.keyed import having, join_on, lacking, per_key
-from rosterspark.session import staged
+from rosterspark.session import restaged, staged
 
 # PageRank solves a graph within one task up to this many edges, and by joins beyond.
 TASK_EDGES = 250_000
@@ -29,13 +29,14 @@ def _circles(links: DataFrame) -> DataFrame:
     while True:
         target = live.selectExpr("node AS ahead", "ahead AS further", "lowest AS lowest_ahead")
         looked_at = live.join(live.selectExpr("ahead AS node"), "node", "left_semi")
-        live = staged(
+        live = restaged(
+            live,
             looked_at.join(target, "ahead").selectExpr(
                 "node",
                 "further AS ahead",
                 "least(lowest, lowest_ahead) AS lowest",
                 "lowest != lowest_ahead AS unsettled",
-            )
+            ),
         )
         n_before = n_live
         n_live, n_unsettled = live.selectExpr("count(*)", "count_if(unsettled)").first()
@@ -57,13 +58,14 @@ def follow_chains(links: DataFrame) -> DataFrame:
     tails = tails.selectExpr("node", "next AS last", "1L AS reached")
     while True:
         target = tails.selectExpr("node AS last", "last AS further", "reached AS reached_further")
-        tails = staged(
+        tails = restaged(
+            tails,
             tails.join(target, "last", "left").selectExpr(
                 "node",
                 "coalesce(further, last) AS last",
                 "reached + coalesce(reached_further, 0) AS reached",
                 "further IS NOT NULL AS moved",
-            )
+            ),
         )
         if tails.where("moved").isEmpty():
             break
@@ -91,12 +93,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         rank = F.xxhash64("option", F.lit(step)) if step % 2 else F.col("option")
         move = staged(per_key(options, ["node"], component=F.min_by("option", rank)))
         moves.append(move)
-        edges = staged(
+        edges = restaged(
+            edges,
             edges.join(move.toDF("a", "new_a"), "a")
             .join(move.toDF("b", "new_b"), "b")
             .where("new_a != new_b")
             .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
-            .distinct()
+            .distinct(),
         )
         if edges.isEmpty():
             break
@@ -176,5 +179,5 @@ def _pagerank_by_joins(edges: DataFrame, iterations: int, damping: float) -> Dat
         inflow = per_key(flows, node, inflow=F.expr("sum(score * share)"))
         stranded = per_key(scores, ["graph"], stranded=F.expr("sum(if(weight_out = 0, score, 0))"))
         gathered = join_on(join_on(nodes, inflow, node, "left"), stranded, ["graph"])
-        scores = staged(gathered.select(*nodes.columns, score.alias("score")))
+        scores = restaged(scores, gathered.select(*nodes.columns, score.alias("score")))
     return scores.drop("n_nodes")

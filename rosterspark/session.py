@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
-from weakref import WeakSet
+from weakref import WeakKeyDictionary, WeakSet
 from zipfile import ZipFile
 
 from pyspark import inheritable_thread_target
@@ -25,6 +25,8 @@ DEFAULT_SETTINGS = {
 }
 
 _contexts_with_library = WeakSet()
+# The scratch folder that was made for each staged table.
+_staging_folders = WeakKeyDictionary()
 
 
 def build_session(
@@ -88,9 +90,19 @@ def staged(rows: DataFrame) -> DataFrame:
     estimates multiply at every self-join until merely computing them stalls the planner.
     """
     spark = rows.sparkSession
-    folder = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = scratch_folder(spark)
+    rows.write.parquet(f"{folder}/rows")
+    stored = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _staging_folders[stored] = folder
+    return stored
+
+
+def restaged(superseded: DataFrame, rows: DataFrame) -> DataFrame:
+    """Stage a loop's next step, and free the scratch folder of the last one, if that was staged."""
+    stored = staged(rows)
+    if folder := _staging_folders.pop(superseded, None):
+        Location(rows.sparkSession, folder).remove_temporary()
+    return stored
 
 
 def side_by_side(spark: SparkSession, action: Callable, arguments: Sequence) -> list:

@@ -2,7 +2,7 @@
 
 Spark's own readers skip empty files and names that begin with ``_`` or ``.``, and its writers
 choose the names of their files. So these tasks reach the file system through Arrow instead. No list
-of files passes through the driver.
+of files is ever collected.
 """
 
 import uuid

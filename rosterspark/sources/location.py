@@ -59,3 +59,8 @@ class Location:
             raise FileExistsError(self.path)
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
+
+    def remove_temporary(self) -> None:
+        """Remove a folder from ``make_temporary`` early. Any other path is left alone."""
+        if self._fs.cancelDeleteOnExit(self._path):
+            self._fs.delete(self._path, True)

@@ -114,7 +114,7 @@ class Extent:
 def _worth_merging(pieces: list[_Piece]) -> list[_Piece]:
     """The newer half of a month's pieces, and older ones for as long as they are small beside them.
 
-    A large piece is only rewritten once as much again has arrived twice over, so a row is rewritten
+    A large piece is only rewritten once twice its size has arrived after it, so a row is rewritten
     a logarithmic number of times.
     """
     first = (len(pieces) - 1) // 2
@@ -251,6 +251,10 @@ class Store:
         """Write one change, and return its table's name and entry for the next manifest."""
         table = change.table
         pieces = [piece for piece in self._pieces(table) if not change.retires(piece)]
+        if pieces and self.table(table.name).month != table.month:
+            raise ValueError(
+                f"{self.root} holds {table.name} with other partitions than are asked for"
+            )
         occupied = {piece.partition for piece in pieces} if change.supersedes else set()
         if change.clear is not None and occupied:
             keys = change.clear.select(table.address)

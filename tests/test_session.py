@@ -2,7 +2,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from rosterspark.session import scratch_folder, shared_folder, staged, with_settings
+from rosterspark.session import restaged, scratch_folder, shared_folder, staged, with_settings
+from rosterspark.sources.location import Location
 
 
 def unconfigured(master: str) -> SimpleNamespace:
@@ -37,3 +38,14 @@ def test_settings_are_restored_after_a_failure(spark):
     with pytest.raises(ZeroDivisionError), with_settings(spark, changed):
         raise ZeroDivisionError
     assert spark.conf.getAll == before
+
+
+def test_a_loop_frees_only_the_steps_that_it_staged(spark, messy):
+    given = messy["restrictions"]
+    first = restaged(given, given.distinct())
+    files = first.inputFiles()
+    second = restaged(first, first.limit(1))
+    assert second.count() == 1 and not given.isEmpty()
+    assert not any(Location(spark, file).exists() for file in files)
+    Location(spark, messy.path("restrictions")).remove_temporary()
+    assert not messy["restrictions"].isEmpty()
