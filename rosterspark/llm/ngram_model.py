@@ -6,22 +6,25 @@ few at a time (grafting; Perkins et al., 2003). So one insult in a long text is
 summed noise of its other words.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import asdict, dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterspark.llm.scaling import settled
 from rosterspark.llm.words import GOLDEN, LOW_BYTES, Words, chunk_slices, mix
+from rosterspark.session import ship_library
 
 FEATURE_BITS = 22
 # Lengths in bytes of the n-grams that are taken everywhere, and at the start of each word.
 CHARACTER_NGRAMS, WORD_OPENINGS = (3, 5), (5, 6, 7, 8)
+# Every byte of text makes several features, so chunks are smaller here than elsewhere.
+FEATURE_CHUNK_BYTES = 1 << 18
 
+_MODELS = "name STRING, features ARRAY<BIGINT>, weights ARRAY<DOUBLE>, base_rate DOUBLE"
 _N_FEATURES = 1 << FEATURE_BITS
 _NO_FEATURE, _DOUBLED_WORD = 0, 1
 _GRAFTING_STEPS, _FEATURES_PER_STEP, _SHORTLIST = 4, 30, 256
@@ -142,7 +145,7 @@ class _SampleCounts:
     def __init__(self, texts: pa.Array):
         self.n_words, self._chunks = np.zeros(len(texts)), []
         n_texts_with = np.zeros(_N_FEATURES, np.int32)
-        for rows in chunk_slices(texts):
+        for rows in chunk_slices(texts, FEATURE_CHUNK_BYTES):
             words = Words.of(texts[rows])
             first_cells = np.arange(len(words.counts)) << FEATURE_BITS
             cells = [np.repeat(first_cells, np.diff(at)) + f for f, at in hashed_ngrams(words)]
@@ -175,7 +178,8 @@ class _SampleCounts:
             value, column = np.log1p(count, dtype=np.float32), column.astype(np.intp)
             weighted = np.repeat(curvature[rows], per_row) * value
             terms = np.repeat(error[rows], per_row) * value, weighted, weighted * value
-            sums += [np.bincount(column, term, len(self.features)) for term in terms]
+            for accumulated, term in zip(sums, terms):
+                np.add.at(accumulated, column, term)
         return pull**2 / (1 + squares - total**2 / curvature.sum())
 
 
@@ -224,10 +228,11 @@ def _fit(sample: _SampleCounts, label: np.ndarray) -> NgramModel:
 
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, columns: Sequence[str], bounds: SampleBounds
-) -> pa.Table:
+) -> DataFrame:
     """Whole texts with their labels, drawn in the order of their ids' hashes up to the bounds.
 
-    Repeated labels of a document are averaged, and labels without a document are ignored.
+    Repeated labels of a document are averaged. Labels without a document are ignored, and so is a
+    text that would fill more than an eighth of the sample.
     """
     drawn = (
         labels.groupBy("doc_id")
@@ -238,15 +243,17 @@ def labelled_sample(
         .orderBy("draw")
         .limit(bounds.max_rows)
     )
-    texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    rows = settled(texts.groupBy("draw", *columns).agg(F.min("text").alias("text")))
-    chosen, room = [], bounds.max_chars
-    for draw, n_chars in sorted(rows.select("draw", F.zeroifnull(F.length("text"))).collect()):
-        if n_chars <= room:
-            chosen.append(draw)
-            room -= n_chars
-    chosen = docs.sparkSession.createDataFrame(pa.table({"draw": pa.array(chosen, pa.int64())}))
-    return rows.join(F.broadcast(chosen), "draw").toArrow().sort_by("draw")
+    n_chars = F.coalesce(F.length("text"), F.lit(0))
+    return (
+        docs.select("doc_id", "text")
+        .join(F.broadcast(drawn), "doc_id")
+        .groupBy("draw", *columns)
+        .agg(F.min("text").alias("text"))
+        .where(n_chars <= bounds.max_chars // 8)
+        .withColumn("n_chars_so_far", F.sum(n_chars).over(Window.orderBy("draw")))
+        .where(F.col("n_chars_so_far") <= bounds.max_chars)
+        .select("text", *columns)
+    )
 
 
 def fit_models(
@@ -255,17 +262,26 @@ def fit_models(
     defaults: Mapping[str, bool],
     bounds: SampleBounds = SampleBounds(),
 ) -> dict[str, NgramModel]:
-    """One model per label column in ``defaults``.
+    """One model per label column in ``defaults``, fitted by one task on the bounded sample.
 
     If a column's labels are not of two kinds, there is nothing to learn, and its model always gives
     the default.
     """
-    table = labelled_sample(docs, labels, list(defaults), bounds)
-    sample = _SampleCounts(table["text"].combine_chunks())
-
-    def model(name: str) -> NgramModel:
-        if len(table[name].drop_null().unique()) < 2:
-            return NgramModel.constant(defaults[name])
-        return _fit(sample, table[name].to_numpy())
-
-    return {name: model(name) for name in defaults}
+    columns = list(defaults)
+
+    def fit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (batches := list(batches)):
+            return
+        rows = pa.concat_batches(batches)
+        sample = _SampleCounts(rows["text"])
+        for name in columns:
+            if len(rows[name].drop_null().unique()) > 1:
+                model = _fit(sample, rows[name].to_numpy(zero_copy_only=False))
+                yield pa.RecordBatch.from_pylist([{"name": name, **asdict(model)}])
+
+    ship_library(docs.sparkSession)
+    fitted = labelled_sample(docs, labels, columns, bounds).coalesce(1).mapInArrow(fit_all, _MODELS)
+    return {name: NgramModel.constant(default) for name, default in defaults.items()} | {
+        name: NgramModel(np.array(features, np.int64), np.array(weights), base_rate)
+        for name, features, weights, base_rate in fitted.collect()
+    }

@@ -8,7 +8,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterspark.llm.ngram_model import NgramModel, SampleBounds, fit_models, hashed_ngrams, sigmoid
+from rosterspark.llm.ngram_model import (
+    FEATURE_CHUNK_BYTES,
+    NgramModel,
+    SampleBounds,
+    fit_models,
+    hashed_ngrams,
+    sigmoid,
+)
 from rosterspark.llm.words import Words, chunk_slices, mix, run_starts
 from rosterspark.session import ship_library
 
@@ -108,7 +115,8 @@ class QualityRules:
 
     def _verdict(self, docs: DataFrame) -> Column:
         def judge_batch(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([self._judge(texts[rows]) for rows in chunk_slices(texts)])
+            parts = chunk_slices(texts, FEATURE_CHUNK_BYTES)
+            return pa.concat_arrays([self._judge(texts[rows]) for rows in parts])
 
         ship_library(docs.sparkSession)
         return F.arrow_udf(judge_batch, _VERDICT)(docs["text"])

@@ -13,7 +13,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterspark.llm.ngram_model import NgramModel, SampleBounds, fit_models, hashed_ngrams
+from rosterspark.llm.ngram_model import (
+    FEATURE_CHUNK_BYTES,
+    NgramModel,
+    SampleBounds,
+    fit_models,
+    hashed_ngrams,
+)
 from rosterspark.llm.scaling import join_groups, settled
 from rosterspark.llm.words import Words, chunk_slices
 from rosterspark.session import ship_library
@@ -126,7 +132,8 @@ def classify_quality(
         return pa.record_batch(scores).to_struct_array()
 
     def score(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([score_chunk(texts[rows]) for rows in chunk_slices(texts)])
+        parts = chunk_slices(texts, FEATURE_CHUNK_BYTES)
+        return pa.concat_arrays([score_chunk(texts[rows]) for rows in parts])
 
     ship_library(docs.sparkSession)
     base_rate = models["quality"].base_rate

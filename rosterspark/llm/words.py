@@ -51,12 +51,12 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return starts
 
 
-def chunk_slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut a column into runs of whole texts, of about ``CHUNK_BYTES`` each."""
+def chunk_slices(texts: pa.Array, n_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
+    """Cut a column into runs of whole texts, of about ``n_bytes`` each."""
     ends = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())
     start = 0
     while start < len(texts):
-        full = int(np.searchsorted(ends, ends[start] + CHUNK_BYTES))
+        full = int(np.searchsorted(ends, ends[start] + n_bytes))
         stop = min(full, start + CHUNK_ROWS, len(texts))
         yield slice(start, stop)
         start = stop

@@ -96,7 +96,7 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, large_dir):
 def test_the_sample_keeps_its_bounds_and_whole_texts(spark, labelled):
     docs, seen, _ = labelled
     sample = labelled_sample(docs.union(docs), seen, ["quality"], SampleBounds(50, 20_000))
-    texts = sample["text"].to_pylist()
+    texts = [row.text for row in sample.collect()]
     assert 0 < len(texts) <= 50 and sum(map(len, texts)) <= 20_000
     assert set(texts) <= {row.text for row in docs.collect()}
 

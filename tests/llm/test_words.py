@@ -4,7 +4,6 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from rosterspark.llm import words as words_module
 from rosterspark.llm.scaling import join_groups
 from rosterspark.llm.words import Words, chunk_slices
 from tests.llm.support import words_of
@@ -31,10 +30,9 @@ def test_normalised_words_ignore_case_and_punctuation():
     assert np.array_equal(*np.split(words.hashes, 2))
 
 
-def test_chunks_hold_whole_texts_and_cover_all_rows(monkeypatch):
-    monkeypatch.setattr(words_module, "CHUNK_BYTES", 10)
+def test_chunks_hold_whole_texts_and_cover_all_rows():
     texts = pa.array(["x" * 50, None, "abc", "abcdefgh", ""])
-    assert list(chunk_slices(texts)) == [slice(0, 1), slice(1, 4), slice(4, 5)]
+    assert list(chunk_slices(texts, 10)) == [slice(0, 1), slice(1, 4), slice(4, 5)]
 
 
 def test_a_salted_join_matches_every_row_of_a_hot_group_once(spark):
