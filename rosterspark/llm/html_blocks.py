@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
@@ -14,8 +15,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-# Names such as "has-sidebar" describe a wrapper's layout rather than the element itself.
-_NAME_PART = re.compile(r"\b(?:has|with|no)[-_]\S+|([A-Z]?[a-z]+|[A-Z]+)")
+# Names such as "has-sidebar" or "tag-social" do not say what the element itself is.
+_NAME_PART = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+|([A-Z]?[a-z]+|[A-Z]+)")
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 _BLOCK_TAGS = frozenset(
@@ -65,6 +66,12 @@ class _Element(NamedTuple):
     is_unread: bool = False
 
 
+@dataclass
+class _Container:
+    is_page: bool = False
+    n_words: int = 0
+
+
 @lru_cache(maxsize=1024)
 def _child(parent: _Element, tag: str, attributes: str) -> _Element:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
@@ -90,11 +97,10 @@ class _Page:
     def __init__(self):
         self._blocks, self._pieces = [], []
         self._open, self._n_open = [_Element()], Counter()
-        # For each open container, the number of unlinked words in its blocks so far.
-        self._containers = [{"words": 0}]
+        self._containers = [_Container(is_page=True)]
 
     def blocks(self) -> list[Block]:
-        return [Block(*block, container["words"]) for *block, container in self._blocks]
+        return [Block(*block, around.is_page, around.n_words) for *block, around in self._blocks]
 
     def add_text(self, raw: str) -> None:
         if raw and not self._open[-1].is_unread:
@@ -110,10 +116,8 @@ class _Page:
             place = (around.depth, around.is_furniture, around.block_tag in _HEADINGS)
             # A container with bare text serves as a paragraph of the one around it.
             container = self._containers[-2:][0 if around.block_tag == "div" else -1]
-            container["words"] += 0 if around.is_furniture else max(len(words) - n_linked, 0)
-            self._blocks.append(
-                (" ".join(words), *shape, *place, container is self._containers[0], container)
-            )
+            container.n_words += 0 if around.is_furniture else max(len(words) - n_linked, 0)
+            self._blocks.append((" ".join(words), *shape, *place, container))
 
     def open(self, tag: str, attributes: str) -> None:
         if tag in _VOID_TAGS or (tag == "svg" and attributes.endswith("/")):
@@ -125,7 +129,7 @@ class _Page:
         self._open.append(_child(self._open[-1], tag, attributes))
         self._n_open[tag] += 1
         if tag in _CONTAINER_TAGS:
-            self._containers.append({"words": 0})
+            self._containers.append(_Container())
 
     def close(self, tag: str) -> None:
         n_before = self._n_open.get(tag, 0)
