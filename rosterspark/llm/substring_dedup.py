@@ -34,8 +34,10 @@ _LEAVES = "group BIGINT, doc_id BIGINT, start INT, n_words INT, anchor INT, word
 _STRETCH = ["doc_id", "start", "n_words"]
 _CUT = "text STRING, n_words BIGINT, n_removed BIGINT, repeats ARRAY<STRUCT<start: INT, end: INT>>"
 
-# A prefix may fill an eighth of a group, and is counted to a sixteenth of that limit.
-_PREFIXES_PER_GROUP = 8
+# Hashing evens out only many small parts: so many prefixes fill a group, and so many groups a task.
+_PREFIXES_PER_GROUP = 32
+_GROUPS_PER_TASK = 6
+# A prefix is counted in this many steps up to its limit.
 _COUNT_STEPS = 16
 
 
@@ -120,7 +122,7 @@ def plan_prefixes(texts: DataFrame, window: int, seed: int, layout: TreeLayout)
     n_suffixes = n_suffixes or 0
     crowded = counts.where(F.col("count") > max(limit, n_suffixes / layout.max_prefixes)).toArrow()
     length, prefix = crowded["length"].to_numpy(), crowded["prefix"].to_numpy().view(np.uint64)
-    enough_for_all_tasks = 2 * layout.waves * shuffle_partitions(texts.sparkSession)
+    enough_for_all_tasks = _GROUPS_PER_TASK * layout.waves * shuffle_partitions(texts.sparkSession)
     return PrefixPlan(
         crowded=tuple(np.sort(prefix[length == n]) for n in range(1, seed + 1)),
         n_groups=max(math.ceil(n_suffixes / layout.group_size), enough_for_all_tasks),
