@@ -13,6 +13,7 @@ A text of fewer than ``n`` words is a single n-gram. Null and blank texts, and r
 with the lowest hash. Other columns play no part, and an empty table gives an empty result.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -26,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterspark.llm.minhash import Banding, jaccard_matrix, ngram_sets
-from rosterspark.llm.scaling import join_groups, settled
+from rosterspark.llm.scaling import join_groups, settled, shuffle_partitions
 from rosterspark.llm.words import chunks
 from rosterspark.operators.graphs import connected_components
 from rosterspark.session import ship_library
@@ -42,7 +43,7 @@ class JaccardSettings:
     """Documents are linked if their sets of ``n``-grams have a similarity of ``threshold`` or more.
 
     A pair exactly at the threshold is found with probability ``recall``, and closer pairs more
-    surely still. A block holds about ``block_docs`` documents or ``block_ngrams`` n-grams,
+    surely still. A block holds up to ``block_docs`` documents or ``block_ngrams`` n-grams,
     whichever is less; these two do not change the result.
     """
 
@@ -258,13 +259,17 @@ class JaccardJoin:
         return compared.select(*seats.columns, F.expr("class_id != largest AS is_open"))
 
     def _dealt(self, seats: DataFrame) -> DataFrame:
-        """Deal each circle into blocks, those of its open seats first. Closed ones never meet."""
+        """Deal each circle into blocks, those of its open seats first. Closed ones never meet.
+
+        Blocks stay at a quarter of their full size until a circle has a tile for every task.
+        """
+        limits = self._settings
+        enough = math.isqrt(2 * shuffle_partitions(seats.sparkSession))
 
         def n_blocks_of(chosen: Column) -> Column:
             n_docs, n_ngrams = F.count_if(chosen), F.sum(F.when(chosen, F.col("n_ngrams")))
-            limits = self._settings
             fill = F.greatest(n_docs / limits.block_docs, n_ngrams / limits.block_ngrams)
-            return F.least(F.ceil(fill), n_docs)
+            return F.least(F.ceil(F.greatest(fill, F.least(4 * fill, F.lit(enough)))), n_docs)
 
         seats, is_open = settled(seats), F.col("is_open")
         circles = seats.groupBy("circle").agg(
