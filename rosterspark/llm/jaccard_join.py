@@ -186,8 +186,7 @@ class JaccardJoin:
 
     def membership(self) -> DataFrame:
         """``(doc_id, representative, copies)``: the lowest id and count of each n-gram set."""
-        members = self._signed.select("doc_id", "digest")
-        return join_groups(members, self._sets, ["digest"], "copies", "doc_id").drop("digest")
+        return self._for_every_copy(self._sets)
 
     def pairs(self) -> DataFrame:
         """``(left_id, right_id, jaccard)`` for every two linked representatives, lower id first."""
@@ -223,9 +222,13 @@ class JaccardJoin:
             classes = _named_classes(later.union(classes))
         return self._for_every_row(classes).select("doc_id", "class_id")
 
+    def _for_every_copy(self, sets: DataFrame) -> DataFrame:
+        members = self._signed.select("doc_id", "digest")
+        return join_groups(members, sets, ["digest"], "copies", "doc_id").drop("digest")
+
     def _for_every_row(self, classes: DataFrame) -> DataFrame:
         linked = classes.withColumnRenamed("doc_id", "representative")
-        found = self.membership().join(linked, "representative", "left")
+        found = self._for_every_copy(settled(self._sets.join(linked, "representative", "left")))
         rows = self._docs.select("doc_id").join(found, "doc_id", "left")
         return rows.withColumn("class_id", F.coalesce("class_id", "representative", "doc_id"))
 
