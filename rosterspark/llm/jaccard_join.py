@@ -303,7 +303,11 @@ class JaccardJoin:
             .drop("other", "n_tiles")
         )
         verify = partial(_verify, settings=self._settings, report=report)
-        return tiles.repartition(*_TILE).sortWithinPartitions(*_TILE).mapInArrow(verify, schema)
+        # A circle's tiles go to the tasks in turn. Hashing them would pile several on one task.
+        n_tasks = shuffle_partitions(seats.sparkSession)
+        turn = F.expr("hash(circle) + high_block * (high_block + 1) DIV 2 + low_block")
+        dealt = tiles.repartitionById(n_tasks, F.pmod(turn, F.lit(n_tasks)).cast("int"))
+        return dealt.sortWithinPartitions(*_TILE).mapInArrow(verify, schema)
 
 
 def drop_near_duplicates(
