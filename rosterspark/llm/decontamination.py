@@ -6,6 +6,7 @@
    A close pair is a candidate if the two also share enough of the item passage's weighted words.
 3. The whole item is aligned with the document around each candidate. It has leaked if their longest
    common subsequence is long, or if it is fairly long and the item's answer stands there too.
+   Failing that, the candidate passage is aligned on its own, which finds excerpts of long items.
 
 The corpus is never shuffled. Items are searched in blocks of bounded size, one pass for each.
 """
@@ -14,6 +15,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -46,8 +48,9 @@ class LeakSettings:
     A candidate needs a latent cosine of ``min_cosine`` and ``min_overlap`` of the item passage's
     squared term weights. A leak needs ``min_lcs`` of the item's words in order; or else its answer,
     ``min_lcs_with_answer`` of its words and no fewer than ``min_words_with_answer``. An item
-    without an answer has its last ``closing_words`` for one. A block holds about ``block_chars`` of
-    items.
+    without an answer has its last ``closing_words`` for one. However long an item is, it has also
+    leaked if ``min_excerpt_words`` of one passage appear in order, as they do in any excerpt of 30
+    words. A block holds about ``block_chars`` of items.
     """
 
     min_cosine: float = 0.4
@@ -55,6 +58,7 @@ class LeakSettings:
     min_lcs: float = 0.7
     min_lcs_with_answer: float = 0.5
     min_words_with_answer: int = 12
+    min_excerpt_words: int = 23
     closing_words: int = 3
     block_chars: int = 2_000_000
     latent: LatentSettings = LatentSettings()
@@ -76,10 +80,20 @@ def _holds_run(words: list, run: list) -> bool:
     return any(words[at : at + len(run)] == run for at, word in enumerate(words) if word == run[0])
 
 
+def _stretch(document: np.ndarray, start: int, length: int, slack: int) -> list[int]:
+    return document[max(start - slack, 0) : max(start + length + slack, 0)].tolist()
+
+
 def _word_lists(words: Words) -> list[list[int]]:
     return [hashes.tolist() for hashes in np.split(words.hashes, words.offsets[1:-1])]
 
 
+class _Alignment(NamedTuple):
+    lcs_share: float
+    answer_found: bool
+    is_leak: bool
+
+
 class _ItemIndex:
     """One block of benchmark items, ready to be searched for in chunks of documents."""
 
@@ -113,28 +127,38 @@ class _ItemIndex:
                 kept = overlap >= self.settings.min_overlap
                 yield from zip(first + row[kept], query[kept], cosines[pairs[kept]].tolist())
 
-    def _align(self, document: np.ndarray, position: int, item: int) -> tuple[float, bool] | None:
-        """If an item leaked near ``position``: its share found in order, and if its answer is."""
+    def _align(self, document: np.ndarray, position: int, item: int) -> _Alignment:
+        """Compare a whole item with the document's words from about ``position`` on."""
         wanted, answer, limits = self.items[item], self.answers[item], self.settings
         slack = 2 * limits.latent.stride + len(wanted) // 4
-        end = max(position + len(wanted) + len(answer) + slack, 0)
-        around = document[max(position - slack, 0) : end].tolist()
+        around = _stretch(document, position, len(wanted) + len(answer), slack)
         in_order, answer_found = lcs_length(wanted, around), _holds_run(around, answer)
         share = in_order / len(wanted)
         backed = answer_found and in_order >= limits.min_words_with_answer
         needed = limits.min_lcs_with_answer if backed else limits.min_lcs
-        return (share, answer_found) if share >= needed else None
+        return _Alignment(share, answer_found, share >= needed)
+
+    def _is_excerpt(self, document: np.ndarray, position: int, query: int) -> bool:
+        """Whether one item passage stands in the document from about ``position`` on."""
+        stride, start = self.settings.latent.stride, self.passages.start[query]
+        wanted = self.items[self.passages.owner[query]][start : start + 2 * stride]
+        around = _stretch(document, position, len(wanted), stride)
+        return lcs_length(wanted, around) >= self.settings.min_excerpt_words
 
     def search(self, chunk: pa.RecordBatch) -> list[tuple]:
         """The best alignment of each item that leaked into each document of a chunk."""
-        words, best = Words.normalised(chunk["text"]), {}
+        words, aligned, best = Words.normalised(chunk["text"]), {}, {}
         passages = Passages(words, self.settings.latent)
         for passage, query, cosine in self.candidates(passages):
             row, item = passages.owner[passage], self.passages.owner[query]
             position = int(passages.start[passage] - self.passages.start[query])
             document = words.hashes[words.offsets[row] : words.offsets[row + 1]]
-            if found := self._align(document, position, item):
-                match = (*found, cosine, max(position, 0))
+            # The many passages of a long item all point to the same few positions.
+            if (row, item, position) not in aligned:
+                aligned[row, item, position] = self._align(document, position, item)
+            share, answer_found, is_leak = aligned[row, item, position]
+            if is_leak or self._is_excerpt(document, passages.start[passage], query):
+                match = (share, answer_found, cosine, max(position, 0))
                 best[row, item] = max(match, best.get((row, item), match))
         return [
             (chunk["doc_id"][row].as_py(), self.ids[item], position, cosine, share, answer_found)
@@ -175,7 +199,7 @@ def _search(texts: DataFrame, index: _ItemIndex) -> DataFrame:
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()
 ) -> DataFrame:
-    """One row per row of ``docs`` and item of ``benchmark`` that it holds.
+    """One row per row of ``docs`` and item of ``benchmark`` that it holds, whole or as an excerpt.
 
     ``benchmark`` has ``item_id``, ``text`` and optionally ``answer``. The result has both ids, the
     approximate word ``position`` of the item, the ``cosine`` that found it, the ``lcs_share`` of

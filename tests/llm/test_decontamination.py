@@ -29,9 +29,9 @@ def test_the_subsequence_length_equals_the_plain_recursion(first, second):
     def plain(i: int, j: int) -> int:
         if i == len(first) or j == len(second):
             return 0
-        return 1 + plain(i + 1, j + 1) if first[i] == second[j] else max(
-            plain(i + 1, j), plain(i, j + 1)
-        )
+        if first[i] == second[j]:
+            return 1 + plain(i + 1, j + 1)
+        return max(plain(i + 1, j), plain(i, j + 1))
 
     assert lcs_length(first, second) == plain(0, 0)
 
@@ -97,6 +97,23 @@ def test_answers_long_texts_odd_rows_and_several_blocks(spark):
     assert sorted(row.doc_id for row in kept.collect()) == [2, 4, 5, 7, 8]
 
 
+def test_excerpts_of_a_long_item_are_leaks_but_short_phrases_are_not(spark):
+    rng = random.Random(18)
+    essay = prose(rng, 2_000).split()
+
+    def quoting(n_words: int, n_changes: int) -> str:
+        start = rng.randint(0, len(essay) - n_words)
+        quote = edited(rng, " ".join(essay[start : start + n_words]), n_changes)
+        return f"{prose(rng, rng.randint(0, 90))} {quote} {prose(rng, rng.randint(0, 90))}"
+
+    quotes = [(30, 0)] * 50 + [(80, 12)] * 50 + [(len(essay), 0)] + [(10, 0)] * 100
+    docs = table(spark, "documents", [(n, quoting(*quote)) for n, quote in enumerate(quotes)])
+    leaks = find_leaks(docs, table(spark, "benchmark", [(1, " ".join(essay))])).collect()
+    shares = {leak.doc_id: leak.lcs_share for leak in leaks}
+    assert sorted(shares) == list(range(101))
+    assert shares.pop(100) == 1 and max(shares.values()) < 0.1
+
+
 def test_the_randomised_svd_captures_nearly_as_much_as_the_exact_one(spark):
     rng, small = random.Random(6), latent.LatentSettings(n_terms=512, rank=16, passes=3)
     texts = [prose(rng, 32) for _ in range(200)]
