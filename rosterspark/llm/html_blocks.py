@@ -38,6 +38,8 @@ _FURNITURE_NAMES = frozenset(
     sponsor sponsored subscribe widget""".split()
 )
 _CONTENT_NAMES = frozenset("article content entry main post story".split())
+# Elements that may wrap a whole page under a misleading name, if they hold at least so many words.
+_WRAPPER_TAGS, _MIN_WRAPPED_WORDS = frozenset("article div form section".split()), 40
 
 
 class Block(NamedTuple):
@@ -72,6 +74,15 @@ class _Container:
     n_words: int = 0
 
 
+class _Suspect(NamedTuple):
+    """Furniture that may prove a wrapper: its place, and the page's counts as it opened."""
+
+    at: int
+    level: int
+    n_words: int
+    n_headlines: int
+
+
 @lru_cache(maxsize=1024)
 def _child(parent: _Element, tag: str, attributes: str) -> _Element:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
@@ -92,16 +103,28 @@ def _child(parent: _Element, tag: str, attributes: str) -> _Element:
 
 
 class _Page:
-    """The open elements of a page that is being read, forgiving of missing end tags."""
+    """The open elements of a page that is being read, forgiving of missing end tags.
 
-    def __init__(self):
+    The elements that begin at the places in ``wrappers`` are not taken for furniture.
+    """
+
+    def __init__(self, wrappers: frozenset[int]):
         self._blocks, self._pieces = [], []
         self._open, self._n_open = [_Element()], Counter()
         self._containers = [_Container(is_page=True)]
+        self._wrappers, self._suspects, self._headlined = wrappers, [], {}
+        self._n_words, self._n_headlines, self._has_free_headline = 0, 0, False
 
     def blocks(self) -> list[Block]:
         return [Block(*block, around.is_page, around.n_words) for *block, around in self._blocks]
 
+    def wrappers(self) -> frozenset[int]:
+        """Where furniture begins that holds a headline and most of the page's unlinked words."""
+        if self._has_free_headline:
+            return frozenset()
+        needed = max(self._n_words // 2 + 1, _MIN_WRAPPED_WORDS)
+        return frozenset(at for at, n_words in self._headlined.items() if n_words >= needed)
+
     def add_text(self, raw: str) -> None:
         if raw and not self._open[-1].is_unread:
             decoded = unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", raw))
@@ -116,17 +139,27 @@ class _Page:
             place = (around.depth, around.is_furniture, around.block_tag in _HEADINGS)
             # A container with bare text serves as a paragraph of the one around it.
             container = self._containers[-2:][0 if around.block_tag == "div" else -1]
-            container.n_words += 0 if around.is_furniture else max(len(words) - n_linked, 0)
+            n_unlinked = max(len(words) - n_linked, 0)
+            container.n_words += 0 if around.is_furniture else n_unlinked
+            self._n_words += n_unlinked
+            if around.block_tag == "h1":
+                self._n_headlines += 1
+                self._has_free_headline |= not around.is_furniture
             self._blocks.append((" ".join(words), *shape, *place, container))
 
-    def open(self, tag: str, attributes: str) -> None:
+    def open(self, tag: str, attributes: str, at: int) -> None:
         if tag in _VOID_TAGS or (tag == "svg" and attributes.endswith("/")):
             return
         if tag in _BLOCK_TAGS:
             self.close("p")
         if tag == "a" or (tag in _CLOSED_BY_SIBLING and self._open[-1].block_tag == tag):
             self.close(tag)
-        self._open.append(_child(self._open[-1], tag, attributes))
+        element = _child(self._open[-1], tag, attributes)
+        if at in self._wrappers:
+            element = element._replace(is_furniture=self._open[-1].is_furniture)
+        elif element.is_furniture and tag in _WRAPPER_TAGS:
+            self._suspects.append(_Suspect(at, len(self._open), self._n_words, self._n_headlines))
+        self._open.append(element)
         self._n_open[tag] += 1
         if tag in _CONTAINER_TAGS:
             self._containers.append(_Container())
@@ -134,15 +167,26 @@ class _Page:
     def close(self, tag: str) -> None:
         n_before = self._n_open.get(tag, 0)
         while n_before and self._n_open[tag] == n_before:
-            closed = self._open.pop().tag
-            self._n_open[closed] -= 1
-            if closed in _CONTAINER_TAGS:
-                self._containers.pop()
-
-
-def text_blocks(html: str) -> list[Block]:
-    """The visible text between block-level tags, decoded and with its white space collapsed."""
-    page, read_to = _Page(), 0
+            self._close_innermost()
+
+    def end(self) -> None:
+        self.end_block()
+        while self._suspects:
+            self._close_innermost()
+
+    def _close_innermost(self) -> None:
+        closed = self._open.pop().tag
+        self._n_open[closed] -= 1
+        if closed in _CONTAINER_TAGS:
+            self._containers.pop()
+        if self._suspects and self._suspects[-1].level == len(self._open):
+            suspect = self._suspects.pop()
+            if self._n_headlines > suspect.n_headlines:
+                self._headlined[suspect.at] = self._n_words - suspect.n_words
+
+
+def _read(html: str, wrappers: frozenset[int] = frozenset()) -> _Page:
+    page, read_to = _Page(wrappers), 0
     for markup in _MARKUP.finditer(html):
         page.add_text(html[read_to : markup.start()])
         read_to = markup.end()
@@ -152,7 +196,18 @@ def text_blocks(html: str) -> list[Block]:
             if markup["closes"]:
                 page.close(tag)
             else:
-                page.open(tag, markup["attributes"])
+                page.open(tag, markup["attributes"], markup.start())
     page.add_text(html[read_to:])
-    page.end_block()
-    return page.blocks()
+    page.end()
+    return page
+
+
+def text_blocks(html: str) -> list[Block]:
+    """The visible text between block-level tags, decoded and with its white space collapsed.
+
+    A page whose only headlines stand in furniture may be wrapped in a form, or in an element with a
+    name such as "sidebar-layout". It is then read once more, with its wrappers known.
+    """
+    page = _read(html)
+    wrappers = page.wrappers()
+    return (_read(html, wrappers) if wrappers else page).blocks()

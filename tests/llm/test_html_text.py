@@ -113,6 +113,20 @@ def test_references_white_space_and_odd_pages(extract):
     assert extract([*cases, *cases]) == [*cases.values()] * 2
 
 
+def test_an_element_around_the_whole_article_is_no_furniture_whatever_its_name(extract):
+    body = f"<h1>Tides</h1><p>{LONG}<p>{LONG}</p>"
+    advert, note = "<div class=ad>Buy a boat today</div>", f"<div class=comment><p>{LONG}</div>"
+    wrapped = [
+        f"<form id=page><nav>Start</nav><div id=content>{body}</div>{advert}{note}</form>",
+        f"<form><div class=sidebar-layout>{advert}<div>{body}</div><form>Search here",
+        f"<article class='post comments-open'>{body}{advert}{note}</article>",
+        f"<article>{body}</article><section id=comments><h1>Replies</h1>{f'<p>{LONG}' * 5}",
+        f"<div class=modal><h1>Join us</h1><p>{LONG}</div><div>{body}</div>",
+    ]
+    login = "<form><h1>Log in</h1><p>Enter your name and your password to go on.</form>"
+    assert extract([*wrapped, login]) == [f"Tides\n{LONG}\n{LONG}"] * len(wrapped) + [""]
+
+
 @pytest.mark.parametrize("piece", ["<a ", "<!--", "<div>", "</x>", "<script>", "<p a='", "&#9"])
 def test_broken_markup_is_read_in_linear_time(piece):
     assert len(text_blocks("start" + piece * 50_000 + "9" * 5_000)) <= 2
