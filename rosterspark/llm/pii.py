@@ -52,6 +52,11 @@ def _has_byte_parts(match: Column) -> Column:
     return F.forall(F.split(match, r"\."), lambda part: part.try_cast("int") <= 255)
 
 
+def _is_ipv6(match: Column) -> Column:
+    """Whether a match has a digit, and either eight groups or one gap."""
+    return match.rlike(r"^(?=.*[0-9])(?:(?:\w+:){7}\w+|(?:\w+:)+(?::\w+)+)$")
+
+
 def _has_phone_length(match: Column) -> Column:
     return F.length(_digits(match)).between(9, 15)
 
@@ -82,6 +87,32 @@ class Recognizer:
 _MAILBOX = "[A-Za-z0-9._%+-]"
 _PHONE_WORDS = "phone|telephone|tel|call|mobile|cell|fax|téléphone|telefon|teléfono"
 
+# The countries whose international bank account numbers have each length.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|FO|GL|NL",
+    19: "MK|SI",
+    20: "AT|BA|EE|KZ|LT|LU|XK",
+    21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|TL",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "LY|PT|ST",
+    26: "IS|TR",
+    27: "FR|GR|IT|MC|MR|SM",
+    28: "AL|AZ|BY|CY|DO|GT|HU|LB|PL|SV",
+    29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU",
+    31: "MT|SC",
+    32: "LC",
+}
+# A known length keeps a following word or amount out of the match. Other countries go by groups.
+_IBAN_ACCOUNT = "|".join(
+    [f"(?<=(?:{codes})..)(?: ?[A-Z0-9]){{{n - 4}}}" for n, codes in _IBAN_COUNTRIES.items()]
+    + ["(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"]
+)
+
 RECOGNIZERS = (
     Recognizer(
         kind="email",
@@ -122,12 +153,21 @@ RECOGNIZERS = (
     ),
     Recognizer(
         kind="iban",
-        pattern=r"[A-Z](?<!\w\w)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
+        pattern=rf"[A-Z](?<!\w\w)[A-Z][0-9]{{2}}(?:{_IBAN_ACCOUNT})\b",
         hint="0-9",
         score=0.8,
         supporting="iban|account|bank|transfer|compte|konto|cuenta",
         confirm=passes_mod_97,
     ),
+    Recognizer(
+        kind="ipv6",
+        pattern=r"\p{XDigit}(?<![\w:].)\p{XDigit}{0,3}+(?:::?\p{XDigit}{1,4}+){2,7}+(?!:?\w)",
+        hint=":",
+        score=0.6,
+        supporting="ip|ipv6|address|host|server|client|login",
+        contrary="checksum|fingerprint|serial",
+        confirm=_is_ipv6,
+    ),
     Recognizer(
         kind="ssn",
         pattern=r"[0-9](?<![\w-].)[0-9]{2}-[0-9]{2}-[0-9]{4}(?![\w-])",
