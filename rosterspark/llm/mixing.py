@@ -10,8 +10,8 @@
 
 The mix is planned on sizes alone, and texts move only if the blocks themselves are asked for.
 Nothing is random but by hash, so reruns and retried tasks agree. A source's documents are never in
-one window: running totals go over buckets, and within them. Only the table of sources is ranked as
-a whole.
+one window: running totals go over buckets, and within them. The table of sources is ranked in blocks
+too, so every web host may be a source of its own.
 """
 
 import math
@@ -24,8 +24,11 @@ from pyspark.sql import functions as F
 from rosterspark.functions.lists import record
 from rosterspark.llm.expressions import WORD, all_matches, let, text_or_empty
 from rosterspark.llm.scaling import settled, shuffle_partitions
+from rosterspark.operators import ordered
 
 _SHUFFLE_STEPS = 48
+# Weights are summed as decimals, so that the order of adding them makes no difference.
+_EXACT_WEIGHT = "decimal(38, 22)"
 
 
 @dataclass(frozen=True)
@@ -68,10 +71,18 @@ def _source_key() -> Column:
     return F.coalesce(F.concat(F.lit("0"), "source"), F.lit("1")).alias("source_key")
 
 
+def _ranked(sources: DataFrame, order: Sequence[str], **measures: ordered.Measure) -> DataFrame:
+    """Add running measures over all of ``sources``, which are read several times."""
+    blocks = ordered.split_large_groups(sources.withColumn("_all", F.lit(0)), ["_all"], order)
+    return ordered.with_measures(blocks, ["_all"], order, **measures).drop("_all", *ordered.BLOCK)
+
+
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """``(source, weight)``, dealing the weights in turn to the sources by code point, null last."""
-    turn = (F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1) % len(cycle)
-    return docs.select("source").distinct().withColumn("weight", F.lit(list(cycle))[turn])
+    sources = settled(docs.select("source").distinct()).select("source", _source_key())
+    numbered = _ranked(sources, ["source_key"], number=ordered.position())
+    weight = F.lit(list(cycle))[F.col("number") % len(cycle)]
+    return numbered.select("source", weight.alias("weight"))
 
 
 def _with_targets(sources: DataFrame, settings: MixSettings) -> DataFrame:
@@ -80,17 +91,19 @@ def _with_targets(sources: DataFrame, settings: MixSettings) -> DataFrame:
     With the sources in the order in which they fill up, each row tries the level at which just
     those before it are full. The highest of these levels is the one that uses up the volume.
     """
-    filling = Window.orderBy(F.asc_nulls_last(F.try_divide("cap", "weight")), "source_key")
-    whole = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    volume_left = settings.volume * F.sum("source_size").over(whole) - _sum_before("cap", filling)
-    weight_left = F.sum("weight").over(whole) - _sum_before("weight", filling)
     cap = F.when(F.col("weight") > 0, F.col("source_size") * settings.max_epochs).otherwise(0)
-    return (
-        sources.withColumn("cap", cap)
-        .withColumn("level", F.when(F.col("weight") > 0, F.try_divide(volume_left, weight_left)))
-        .withColumn("target", F.least(F.max("level").over(whole) * F.col("weight"), "cap"))
-        .drop("cap", "level")
+    sources, weight = settled(sources.withColumn("cap", cap)), F.col("weight").cast(_EXACT_WEIGHT)
+    corpus_size, total_weight = sources.agg(F.sum("source_size"), F.sum(weight)).first()
+    filling = _ranked(
+        sources.where("weight > 0").withColumn("full_at", F.try_divide("cap", "weight")),
+        ["full_at", "source_key"],
+        cap_before=ordered.sum_before(F.col("cap")),
+        weight_before=ordered.sum_before(weight),
     )
+    volume_left = settings.volume * (corpus_size or 0) - F.col("cap_before")
+    weight_left = (F.lit(total_weight) - F.col("weight_before")).cast("double")
+    level = filling.agg(F.max(F.try_divide(volume_left, weight_left))).first()[0] or 0.0
+    return sources.withColumn("target", F.least(level * F.col("weight"), "cap")).drop("cap")
 
 
 class SourceMix:
@@ -130,14 +143,14 @@ class SourceMix:
             .fillna(0.0, "weight")
         )
         quota = f"wanted DIV source_size * n_blocks + ceil(wanted % source_size / {length})"
-        return (
+        planned = (
             _with_targets(sources, self._settings)
             .withColumn("source", F.expr("if(source_key = '1', NULL, substr(source_key, 2))"))
             .withColumn("wanted", F.round("target").cast("long"))
             .withColumn("n_blocks", F.ceil(F.col("source_size") / length))
             .withColumn("quota", F.expr(f"if(wanted > 0, {quota}, 0)"))
-            .withColumn("first_ticket", _sum_before("quota", Window.orderBy("source_key")))
         )
+        return _ranked(planned, ["source_key"], first_ticket=ordered.sum_before(F.col("quota")))
 
     def _shard_counts(self) -> DataFrame:
         """``(shard, source_key, count)``: each slot draws a ticket, and a ticket names a source.

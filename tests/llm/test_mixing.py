@@ -98,6 +98,21 @@ def test_a_rerun_on_other_partitions_agrees(spark, rows, taken):
     )
 
 
+def test_many_sources_ranked_in_blocks_give_the_same_mix(spark, monkeypatch):
+    rows = [(n, "word " * (n % 37), None, f"host{n % 400}") for n in range(600)]
+    docs = table(spark, "documents", rows)
+
+    def mixed() -> list:
+        weights = cyclic_weights(docs, [0.3, 0.1, 1 / 3])
+        return sorted(SourceMix(docs, weights, SETTINGS).taken().collect())
+
+    in_one_block = mixed()
+    monkeypatch.setattr("rosterspark.operators.ordered.BLOCK_ROWS", 40)
+    assert mixed() == in_one_block
+    targets = {row.source: row.target for row in in_one_block}
+    assert sum(targets.values()) == pytest.approx(1.5 * sum(row.size for row in in_one_block))
+
+
 def test_repeated_rows_null_ids_and_sources_without_weight(spark):
     rows = [
         *[(1, "a b", None, "s")] * 2, *[(None, "", None, "s")] * 2, (2, "c d e", None, "unlisted")
