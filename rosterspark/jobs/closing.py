@@ -65,9 +65,10 @@ def close_drafts(
     dropouts: DataFrame,
     store: Store,
     roles: Sequence[Role] = ROLES,
+    whole_sheet: bool = False,
 ) -> None:
     """Store the final roster, counts and document of the given drafts; others stay as stored."""
-    staffed = staffed_drafts(drafts, services, entries, roles)
+    staffed = staffed_drafts(drafts, services, entries, roles, whole_sheet)
     roster = checkpoint(final_roster(drafts, staffed, dropouts))
     slot = F.struct("role_pos", "role", F.col("serving_person").alias("person"))
     crews = (
@@ -88,5 +89,5 @@ def close_month(spark: SparkSession, data_dir: str, output: str | None = None) -
     """Settle who served in every drafted month, and give each person's count against the plan."""
     tables, store = Tables(spark, data_dir), Store(spark, output)
     names = ("roster_drafts", "draft_services", "shift_entries", "dropouts")
-    close_drafts(*(tables[name] for name in names), store)
+    close_drafts(*(tables[name] for name in names), store, whole_sheet=True)
     return store.read(FINAL_COUNTS)

@@ -34,11 +34,22 @@ def _missing_header_texts() -> Column:
 
 
 def staffed_drafts(
-    drafts: DataFrame, services: DataFrame, entries: DataFrame, roles: Sequence[Role]
+    drafts: DataFrame,
+    services: DataFrame,
+    entries: DataFrame,
+    roles: Sequence[Role],
+    whole_sheet: bool = False,
 ) -> DataFrame:
-    """The ``staffed_services`` of the given drafts. No other services or entries are aggregated."""
-    own = narrowed(services, drafts, ["draft_id"]).join(drafts, "draft_id", "left_semi")
-    return checkpoint(nesting.staffed_services(own, narrowed(entries, own, ["service_id"]), roles))
+    """The ``staffed_services`` of the given drafts.
+
+    The scans are first narrowed to these drafts, which only costs time if they are the
+    ``whole_sheet``. The rows are the same either way.
+    """
+    if not whole_sheet:
+        services = narrowed(services, drafts, ["draft_id"])
+        entries = narrowed(entries, services, ["service_id"])
+    own = services.join(drafts, "draft_id", "left_semi")
+    return checkpoint(nesting.staffed_services(own, entries, roles))
 
 
 def update_drafts(
@@ -51,21 +62,22 @@ def update_drafts(
     store: Store,
     roles: Sequence[Role] = ROLES,
     layout: Layout = HTML,
+    whole_sheet: bool = False,
 ) -> None:
     """Check, count and publish the given drafts in one commit; other drafts stay as stored.
 
     Breaches of the staffing rules are listed but do not stop a draft. One whose header lacks a
-    text is withheld: it gets totals and loads, but no document and no report.
+    text is withheld: it gets totals and loads, but no document and no report. Unless the drafts are
+    the ``whole_sheet``, the other tables are narrowed to their people before they are aggregated.
     """
-    staffed = staffed_drafts(drafts, services, entries, roles)
+    staffed = staffed_drafts(drafts, services, entries, roles, whole_sheet)
     shifts = staffed.select("draft_id", "service_id", F.inline("crew"))
-    n_shifts = shifts.count()
-    breaches = rules.breaches(
-        shifts,
-        narrowed(restrictions, shifts, PERSON, n_shifts),
-        narrowed(commitments, shifts, PERSON_DAY, n_shifts),
-        narrowed(answers, shifts, PERSON_DAY, n_shifts),
-    )
+    if not whole_sheet:
+        n_shifts = shifts.count()
+        restrictions = narrowed(restrictions, shifts, PERSON, n_shifts)
+        commitments = narrowed(commitments, shifts, PERSON_DAY, n_shifts)
+        answers = narrowed(answers, shifts, PERSON_DAY, n_shifts)
+    breaches = rules.breaches(shifts, restrictions, commitments, answers)
     headers = drafts.withColumn("missing", _missing_header_texts())
     documents = checkpoint(nesting.nest_drafts(headers, staffed, roles))
     complete = F.size("missing") == 0
@@ -99,6 +111,7 @@ def monthly_update(spark: SparkSession, data_dir: str, output: str | None = None
         tables["commitments"],
         tables["survey_answers"],
         store,
+        whole_sheet=True,
     )
     breaches = store.read(BREACHES).groupBy("draft_id").count()
     return (

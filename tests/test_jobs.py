@@ -174,3 +174,13 @@ def test_every_stored_line_is_a_valid_document(spark, messy_dir, store, job, sto
     documents = read_back(Store(spark, store.root), stored)
     assert bag(documents, "error_code") == {(None,): n_documents}
     assert totals.reconcile_totals(documents).isEmpty()
+
+
+def test_updating_some_drafts_gives_them_the_rows_of_a_full_run(spark, messy, messy_dir, store):
+    monthly.monthly_update(spark, messy_dir, store.root)
+    full, partial, some = Store(spark, store.root), Store(spark), "draft_id % 2 = 0"
+    others = ("draft_services", "shift_entries", "restrictions", "commitments", "survey_answers")
+    monthly.update_drafts(messy["roster_drafts"].where(some), *(messy[n] for n in others), partial)
+    for stored in (monthly.BREACHES, monthly.DRAFT_LOADS, monthly.DRAFT_REPORTS):
+        found, wanted = partial.read(stored).collect(), full.read(stored).where(some).collect()
+        assert found and sorted(found, key=repr) == sorted(wanted, key=repr)
