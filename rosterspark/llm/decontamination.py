@@ -7,14 +7,18 @@
 3. The whole item is aligned with the document around each candidate. It has leaked if their longest
    common subsequence is long, or if it is fairly long and the item's answer stands there too.
    Failing that, the candidate passage is aligned on its own, which finds excerpts of long items.
+4. In a passage's vector the surrounding words can drown a short item, the more so the more items
+   share the space. So every item is also looked up by its rarest words and aligned with windows
+   that fit its own length. This search is exact and asks for no cosine.
 
 The corpus is never shuffled. Items are searched in blocks of bounded size, one pass for each.
 """
 
+import heapq
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -28,10 +32,12 @@ from rosterspark.llm.latent import (
     Passages,
     distinct_terms,
     fit_space,
+    hashed_terms,
     sample_passages,
     term_weights,
 )
 from rosterspark.llm.scaling import settled
+from rosterspark.llm.word_index import Probe, WordIndex
 from rosterspark.llm.words import Words, chunks
 
 _LEAKS = """
@@ -51,6 +57,11 @@ class LeakSettings:
     without an answer has its last ``closing_words`` for one. However long an item is, it has also
     leaked if ``min_excerpt_words`` of one passage appear in order, as they do in any excerpt of 30
     words. A block holds about ``block_chars`` of items.
+
+    No cosine is needed where the matching words stand within twice the item's length, or within
+    1.25 times its length and one passage if that is less. There ``min_overlap`` is asked only of
+    matches shorter than ``min_words_with_answer``, which common words can make by chance. If so
+    short a match is scattered more widely, it needs ``min_lcs`` of the item's squared weights too.
     """
 
     min_cosine: float = 0.4
@@ -76,6 +87,32 @@ def lcs_length(first: list, second: list) -> int:
     return len(first) - row.bit_count()
 
 
+def _best_window(score: Callable[[list], int], words: list, span: int, needed: int) -> int | None:
+    """Where the first best window of at most ``span`` words ends, if it scores ``needed`` or more.
+
+    More words never score less, so a range of windows is judged as one before it is halved.
+    """
+
+    def judged(first_end: int, last_end: int) -> tuple[int, int, int]:
+        return -score(words[max(first_end - span, 0) : last_end]), first_end, last_end
+
+    ranges = [judged(1, len(words))]
+    while -ranges[0][0] >= needed:
+        _, first_end, last_end = heapq.heappop(ranges)
+        if first_end == last_end:
+            return last_end
+        middle = (first_end + last_end) // 2
+        heapq.heappush(ranges, judged(first_end, middle))
+        heapq.heappush(ranges, judged(middle + 1, last_end))
+    return None
+
+
+def _weight_share(words: list, rarity: np.ndarray, window: list) -> float:
+    """The share of the words' squared weights that a window holds."""
+    squares, present = rarity**2, list(map(set(window).__contains__, words))
+    return squares[present].sum() / squares.sum() if squares.any() else 1.0
+
+
 def _holds_run(words: list, run: list) -> bool:
     return any(words[at : at + len(run)] == run for at, word in enumerate(words) if word == run[0])
 
@@ -92,6 +129,8 @@ class _Alignment(NamedTuple):
     lcs_share: float
     answer_found: bool
     is_leak: bool
+    # Whether the words are too many or too rare to stand in a wide window by chance.
+    is_telling: bool
 
 
 class _ItemIndex:
@@ -113,6 +152,23 @@ class _ItemIndex:
         self.term_shares = squares / squares.sum(axis=1, keepdims=True)
         self.space: LatentSpace = fit_space(sample, self.passages.terms(), weights, settings.latent)
         self.vectors = self.space.embed(self.passages)
+        self.rarities = [weights[self._terms_of(item)] for item in self.items]
+        self.probes = list(map(self._whole, self.items, self.rarities))
+        self.word_index = WordIndex(self.probes)
+
+    def _terms_of(self, words: list[int]) -> np.ndarray:
+        return hashed_terms(np.array(words, np.uint64), self.settings.latent)
+
+    def _slack(self, n_words: int) -> int:
+        return 2 * self.settings.latent.stride + n_words // 4
+
+    def _whole(self, item: list[int], rarity: np.ndarray) -> Probe:
+        """Asks for the fewest of an item's words that can make a leak."""
+        limits, n_words = self.settings, len(item)
+        shares = np.arange(n_words + 1) / max(n_words, 1)
+        alone, backed = np.searchsorted(shares, [limits.min_lcs, limits.min_lcs_with_answer])
+        needed = max(min(alone, max(backed, limits.min_words_with_answer)), 1)
+        return Probe(item, rarity, int(needed), n_words + min(n_words, self._slack(n_words)))
 
     def candidates(self, passages: Passages) -> Iterator[tuple[int, int, float]]:
         """The pairs of a document passage and an item passage that are close, with their cosine."""
@@ -130,13 +186,16 @@ class _ItemIndex:
     def _align(self, document: np.ndarray, position: int, item: int) -> _Alignment:
         """Compare a whole item with the document's words from about ``position`` on."""
         wanted, answer, limits = self.items[item], self.answers[item], self.settings
-        slack = 2 * limits.latent.stride + len(wanted) // 4
-        around = _stretch(document, position, len(wanted) + len(answer), slack)
+        around = _stretch(document, position, len(wanted) + len(answer), self._slack(len(wanted)))
         in_order, answer_found = lcs_length(wanted, around), _holds_run(around, answer)
         share = in_order / len(wanted)
         backed = answer_found and in_order >= limits.min_words_with_answer
         needed = limits.min_lcs_with_answer if backed else limits.min_lcs
-        return _Alignment(share, answer_found, share >= needed)
+        is_telling = (
+            in_order >= limits.min_words_with_answer
+            or _weight_share(wanted, self.rarities[item], around) >= limits.min_lcs
+        )
+        return _Alignment(share, answer_found, share >= needed, is_telling)
 
     def _is_excerpt(self, document: np.ndarray, position: int, query: int) -> bool:
         """Whether one item passage stands in the document from about ``position`` on."""
@@ -145,6 +204,32 @@ class _ItemIndex:
         around = _stretch(document, position, len(wanted), stride)
         return lcs_length(wanted, around) >= self.settings.min_excerpt_words
 
+    def _in_order(self, probe: Probe, window: list[int]) -> int:
+        """How many of a probe's words a window has in order. A few common ones count as none."""
+        in_order, limits = lcs_length(probe.words, window), self.settings
+        is_short = probe.needed <= in_order < limits.min_words_with_answer
+        if is_short and _weight_share(probe.words, probe.rarity, window) < limits.min_overlap:
+            return 0
+        return in_order
+
+    def _looked_up(self, words: Words, best: dict) -> Iterator[tuple[int, int, tuple]]:
+        """The rows, items and matches that the word index finds, unless ``best`` has them whole."""
+        for item, row, start, stop in self.word_index.regions(words):
+            if best.get((row, item), (0,))[0] == 1:
+                continue
+            probe = self.probes[item]
+            document = words.hashes[words.offsets[row] : words.offsets[row + 1]]
+            region = document[start:stop].tolist()
+            end = _best_window(partial(self._in_order, probe), region, probe.span, probe.needed)
+            if end is None:
+                continue
+            position = start + end - len(probe.words)
+            share, answer_found, is_leak, _ = self._align(document, position, item)
+            if is_leak:
+                runs = probe.words, region[:end][-len(probe.words) :]
+                cosine = self.space.cosine(*map(self._terms_of, runs))
+                yield row, item, (share, answer_found, cosine, max(position, 0))
+
     def search(self, chunk: pa.RecordBatch) -> list[tuple]:
         """The best alignment of each item that leaked into each document of a chunk."""
         words, aligned, best = Words.normalised(chunk["text"]), {}, {}
@@ -156,10 +241,13 @@ class _ItemIndex:
             # The many passages of a long item all point to the same few positions.
             if (row, item, position) not in aligned:
                 aligned[row, item, position] = self._align(document, position, item)
-            share, answer_found, is_leak = aligned[row, item, position]
-            if is_leak or self._is_excerpt(document, passages.start[passage], query):
+            share, answer_found, is_leak, is_telling = aligned[row, item, position]
+            if is_leak and is_telling or self._is_excerpt(document, passages.start[passage], query):
                 match = (share, answer_found, cosine, max(position, 0))
                 best[row, item] = max(match, best.get((row, item), match))
+        for row, item, match in self._looked_up(words, best):
+            if match[0] > best.get((row, item), (0,))[0]:
+                best[row, item] = match
         return [
             (chunk["doc_id"][row].as_py(), self.ids[item], position, cosine, share, answer_found)
             for (row, item), (share, answer_found, cosine, position) in best.items()
@@ -202,7 +290,7 @@ def find_leaks(
     """One row per row of ``docs`` and item of ``benchmark`` that it holds, whole or as an excerpt.
 
     ``benchmark`` has ``item_id``, ``text`` and optionally ``answer``. The result has both ids, the
-    approximate word ``position`` of the item, the ``cosine`` that found it, the ``lcs_share`` of
+    approximate word ``position`` of the item, the latent ``cosine`` there, the ``lcs_share`` of
     its words that appear in order, and ``answer_found``. Texts that are null or have no word match
     nothing, repeated items count once, null ids are passed on, other columns are ignored, and an
     empty table on either side gives no rows.

@@ -114,6 +114,30 @@ def test_excerpts_of_a_long_item_are_leaks_but_short_phrases_are_not(spark):
     assert shares.pop(100) == 1 and max(shares.values()) < 0.1
 
 
+def test_short_items_are_found_among_thousands(spark):
+    rng = random.Random(19)
+    items = [prose(rng, n_words) for n_words in (8, 12, 16, 40) * 600]
+
+    def holding(text: str) -> str:
+        return f"{prose(rng, rng.randint(0, 60))} {text} {prose(rng, rng.randint(0, 60))}"
+
+    # The paraphrases are made up for the test: a quarter of each item's words are replaced.
+    paraphrases = [edited(rng, item, len(item.split()) // 4) for item in items[400:800]]
+    docs = table(spark, "documents", list(enumerate(map(holding, items[:400] + paraphrases))))
+    leaks = find_leaks(docs, table(spark, "benchmark", list(enumerate(items)))).collect()
+    found, planted = {leak[:2] for leak in leaks}, {(n, n) for n in range(800)}
+    assert len(planted - found) == 0
+    assert len(found - planted) <= 0.02 * len(found)
+
+
+def test_the_common_words_of_a_short_item_are_no_leak(spark):
+    rng, item = random.Random(20), "it is in the harbour of a lighthouse"
+    quotes = [item, "it is in the garden of a neighbour", *[""] * 50]
+    rows = [(n, f"{prose(rng, 50)} {quote} {prose(rng, 50)}") for n, quote in enumerate(quotes)]
+    leaks = find_leaks(table(spark, "documents", rows), table(spark, "benchmark", [(1, item)]))
+    assert [leak.doc_id for leak in leaks.collect()] == [0]
+
+
 def test_the_randomised_svd_captures_nearly_as_much_as_the_exact_one(spark):
     rng, small = random.Random(6), latent.LatentSettings(n_terms=512, rank=16, passes=3)
     texts = [prose(rng, 32) for _ in range(200)]
