@@ -9,7 +9,8 @@
    Failing that, the candidate passage is aligned on its own, which finds excerpts of long items.
 4. In a passage's vector the surrounding words can drown a short item, the more so the more items
    share the space. So every item is also looked up by its rarest words and aligned with windows
-   that fit its own length. This search is exact and asks for no cosine.
+   that fit its own length, and so is every passage-long stretch of a longer item, wherever it
+   starts. This search is exact and asks for no cosine.
 
 The corpus is never shuffled. Items are searched in blocks of bounded size, one pass for each.
 """
@@ -55,8 +56,8 @@ class LeakSettings:
     squared term weights. A leak needs ``min_lcs`` of the item's words in order; or else its answer,
     ``min_lcs_with_answer`` of its words and no fewer than ``min_words_with_answer``. An item
     without an answer has its last ``closing_words`` for one. However long an item is, it has also
-    leaked if ``min_excerpt_words`` of one passage appear in order, as they do in any excerpt of 30
-    words. A block holds about ``block_chars`` of items.
+    leaked if ``min_excerpt_words`` of any passage-long stretch of it appear in order within twice
+    that length. A block holds about ``block_chars`` of items.
 
     No cosine is needed where the matching words stand within twice the item's length, or within
     1.25 times its length and one passage if that is less. There ``min_overlap`` is asked only of
@@ -133,6 +134,15 @@ class _Alignment(NamedTuple):
     is_telling: bool
 
 
+class _Target(NamedTuple):
+    """A probe for an item's words from ``start`` on."""
+
+    probe: Probe
+    item: int
+    start: int = 0
+    is_excerpt: bool = False
+
+
 class _ItemIndex:
     """One block of benchmark items, ready to be searched for in chunks of documents."""
 
@@ -153,8 +163,8 @@ class _ItemIndex:
         self.space: LatentSpace = fit_space(sample, self.passages.terms(), weights, settings.latent)
         self.vectors = self.space.embed(self.passages)
         self.rarities = [weights[self._terms_of(item)] for item in self.items]
-        self.probes = list(map(self._whole, self.items, self.rarities))
-        self.word_index = WordIndex(self.probes)
+        self.targets = [t for item in range(len(self.items)) for t in self._targets(item)]
+        self.word_index = WordIndex([target.probe for target in self.targets])
 
     def _terms_of(self, words: list[int]) -> np.ndarray:
         return hashed_terms(np.array(words, np.uint64), self.settings.latent)
@@ -170,6 +180,16 @@ class _ItemIndex:
         needed = max(min(alone, max(backed, limits.min_words_with_answer)), 1)
         return Probe(item, rarity, int(needed), n_words + min(n_words, self._slack(n_words)))
 
+    def _targets(self, item: int) -> Iterator[_Target]:
+        """An item as a whole, and runs that between them hold each passage-long stretch of it."""
+        words, stride = self.items[item], self.settings.latent.stride
+        rarity, needed = self.rarities[item], self.settings.min_excerpt_words
+        yield _Target(self._whole(words, rarity), item)
+        if len(words) >= needed:
+            for start in range(0, max(len(words) - 2 * stride, 0) + 1, stride):
+                run = slice(start, start + 3 * stride - 1)
+                yield _Target(Probe(words[run], rarity[run], needed, 4 * stride), item, start, True)
+
     def candidates(self, passages: Passages) -> Iterator[tuple[int, int, float]]:
         """The pairs of a document passage and an item passage that are close, with their cosine."""
         for first in range(0, len(passages), _PASSAGES_AT_ONCE):
@@ -212,23 +232,37 @@ class _ItemIndex:
             return 0
         return in_order
 
+    def _locate(self, target: _Target, region: list[int]) -> tuple[int, int] | None:
+        """Where a match ends among the probe's words and among the region's, if there is one."""
+        probe, length = target.probe, 2 * self.settings.latent.stride
+        end = _best_window(partial(self._in_order, probe), region, probe.span, probe.needed)
+        if end is None:
+            return None
+        if not target.is_excerpt:
+            return len(probe.words), end
+        for stop in range(probe.needed, len(probe.words) + 1):
+            score = partial(lcs_length, probe.words[max(stop - length, 0) : stop])
+            if end := _best_window(score, region, probe.span, probe.needed):
+                return stop, end
+        return None
+
     def _looked_up(self, words: Words, best: dict) -> Iterator[tuple[int, int, tuple]]:
-        """The rows, items and matches that the word index finds, unless ``best`` has them whole."""
-        for item, row, start, stop in self.word_index.regions(words):
-            if best.get((row, item), (0,))[0] == 1:
+        """The rows, items and matches that the word index finds and that may add to ``best``."""
+        for number, row, start, stop in self.word_index.regions(words):
+            target = self.targets[number]
+            if (known := best.get((row, target.item))) and (target.is_excerpt or known[0] == 1):
                 continue
-            probe = self.probes[item]
             document = words.hashes[words.offsets[row] : words.offsets[row + 1]]
             region = document[start:stop].tolist()
-            end = _best_window(partial(self._in_order, probe), region, probe.span, probe.needed)
-            if end is None:
+            if not (ends := self._locate(target, region)):
                 continue
-            position = start + end - len(probe.words)
-            share, answer_found, is_leak, _ = self._align(document, position, item)
-            if is_leak:
-                runs = probe.words, region[:end][-len(probe.words) :]
+            n_words, end = ends
+            position = start + end - n_words - target.start
+            share, answer_found, is_leak, _ = self._align(document, position, target.item)
+            if is_leak or target.is_excerpt:
+                runs = target.probe.words[:n_words], region[:end][-n_words:]
                 cosine = self.space.cosine(*map(self._terms_of, runs))
-                yield row, item, (share, answer_found, cosine, max(position, 0))
+                yield row, target.item, (share, answer_found, cosine, max(position, 0))
 
     def search(self, chunk: pa.RecordBatch) -> list[tuple]:
         """The best alignment of each item that leaked into each document of a chunk."""

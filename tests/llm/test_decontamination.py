@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 from functools import cache
 
 import numpy as np
@@ -138,6 +139,15 @@ def test_the_common_words_of_a_short_item_are_no_leak(spark):
     assert [leak.doc_id for leak in leaks.collect()] == [0]
 
 
+def test_an_excerpt_is_a_leak_wherever_it_starts(spark):
+    rng, item = random.Random(21), [f"word{n}" for n in range(59)]
+    quotes = [item[at : at + n] for n in (22, 23, 28) for at in range(len(item) - n + 1)]
+    texts = [f"{prose(rng, rng.randint(0, 60))} {' '.join(q)} {prose(rng, 40)}" for q in quotes]
+    docs = table(spark, "documents", list(enumerate(texts)))
+    leaks = find_leaks(docs, table(spark, "benchmark", [(1, " ".join(item))])).collect()
+    assert Counter(len(quotes[leak.doc_id]) for leak in leaks) == {23: 37, 28: 32}
+
+
 def test_the_randomised_svd_captures_nearly_as_much_as_the_exact_one(spark):
     rng, small = random.Random(6), latent.LatentSettings(n_terms=512, rank=16, passes=3)
     texts = [prose(rng, 32) for _ in range(200)]
