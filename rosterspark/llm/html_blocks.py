@@ -46,7 +46,8 @@ class Block(NamedTuple):
     """``depth`` is 2 in an ``article`` element, 1 in another main column, and 0 elsewhere.
 
     A block ``is_loose`` if it stands in no container at all. ``n_words_around`` counts the unlinked
-    words of the block and its siblings, furniture aside.
+    words of the block and its siblings, furniture aside. Containers of paragraphs count as one if
+    they and all containers around them have the same tags and names, as an article's parts do.
     """
 
     text: str
@@ -66,12 +67,15 @@ class _Element(NamedTuple):
     is_furniture: bool = False
     is_link: bool = False
     is_unread: bool = False
+    names: frozenset[str] = frozenset()
 
 
 @dataclass
 class _Container:
     is_page: bool = False
+    kind: int = 0
     n_words: int = 0
+    has_paragraphs: bool = False
 
 
 class _Suspect(NamedTuple):
@@ -99,6 +103,7 @@ def _child(parent: _Element, tag: str, attributes: str) -> _Element:
         is_furniture=tag != "main" and (is_furniture or parent.is_furniture),
         is_link=parent.is_link or (tag == "a" and "href" in values),
         is_unread=parent.is_unread or is_hidden or tag in _UNREAD_TAGS,
+        names=frozenset(names),
     )
 
 
@@ -111,12 +116,16 @@ class _Page:
     def __init__(self, wrappers: frozenset[int]):
         self._blocks, self._pieces = [], []
         self._open, self._n_open = [_Element()], Counter()
-        self._containers = [_Container(is_page=True)]
+        self._containers, self._kinds = [_Container(is_page=True)], {}
+        self._n_words_of_kind = Counter()
         self._wrappers, self._suspects, self._headlined = wrappers, [], {}
         self._n_words, self._n_headlines, self._has_free_headline = 0, 0, False
 
     def blocks(self) -> list[Block]:
-        return [Block(*block, around.is_page, around.n_words) for *block, around in self._blocks]
+        def n_words(around: _Container) -> int:
+            return self._n_words_of_kind[around.kind] if around.has_paragraphs else around.n_words
+
+        return [Block(*block, around.is_page, n_words(around)) for *block, around in self._blocks]
 
     def wrappers(self) -> frozenset[int]:
         """Where furniture begins that holds a headline and most of the page's unlinked words."""
@@ -140,7 +149,10 @@ class _Page:
             # A container with bare text serves as a paragraph of the one around it.
             container = self._containers[-2:][0 if around.block_tag == "div" else -1]
             n_unlinked = max(len(words) - n_linked, 0)
-            container.n_words += 0 if around.is_furniture else n_unlinked
+            if not around.is_furniture:
+                container.n_words += n_unlinked
+                container.has_paragraphs |= around.block_tag != "div"
+                self._n_words_of_kind[container.kind] += n_unlinked
             self._n_words += n_unlinked
             if around.block_tag == "h1":
                 self._n_headlines += 1
@@ -162,7 +174,9 @@ class _Page:
         self._open.append(element)
         self._n_open[tag] += 1
         if tag in _CONTAINER_TAGS:
-            self._containers.append(_Container())
+            path = (self._containers[-1].kind, tag, element.names)
+            kind = self._kinds.setdefault(path, len(self._kinds) + 1)
+            self._containers.append(_Container(kind=kind))
 
     def close(self, tag: str) -> None:
         n_before = self._n_open.get(tag, 0)

@@ -23,9 +23,7 @@ _ARROW_TYPES = {str: pa.string(), int: pa.int32(), float: pa.float64(), bool: pa
 _BLOCKS = pa.list_(pa.struct({name: _ARROW_TYPES[t] for name, t in Block.__annotations__.items()}))
 
 # The features that say where a block stands. The tree asks about these first.
-_PLACES = (
-    "is_furniture", "in_main_column", "beside_main_column", "in_largest_container", "is_loose"
-)
+_PLACES = ("is_furniture", "in_main_column", "beside_main_column", "is_loose")
 
 
 def _cut_pages(pages: pa.Array) -> pa.Array:
@@ -56,7 +54,7 @@ def _features(blocks: Column, i: Column, page: Column) -> dict[str, Column]:
         "beside_main_column": block["depth"] < page["depth"],
         "is_loose": block["is_loose"],
         "is_heading": block["is_heading"],
-        "in_largest_container": block["n_words_around"] == page["n_words_around"],
+        "container_share": block["n_words_around"] / F.greatest(page["n_words_around"], F.lit(1)),
         **{
             prefix + name: F.coalesce(neighbour[name], F.lit(0))
             for prefix, neighbour in neighbours.items()

@@ -122,6 +122,20 @@ _SIDE_PROSE = (
 
 _MARKED_COLUMNS = ("<article>{}</article>", "<main>{}</main>", "<div class=post>{}</div>")
 _PLAIN_COLUMNS = ("<div>{}</div>", "{}")
+# Containers whose names say nothing about what they hold.
+_NAMED_COLUMNS = ("<div class=wide>{}</div>", "<div class=row><div class=cell>{}</div></div>")
+
+
+def _split_articles(rng: random.Random) -> list[str]:
+    """Articles in parts: of any length in like containers, or of like length in unlike ones."""
+    columns, articles = _PLAIN_COLUMNS[:1] + _NAMED_COLUMNS, []
+    for column, n_parts in product(columns, (2, 3, 5, 8)):
+        articles.append("".join(map(column.format, rng.sample(_ARTICLES, n_parts))))
+    longer = [article for article in _ARTICLES if len(article.split()) >= 30]
+    for n_parts in (2, 3) * 4:
+        parts = map(str.format, rng.sample(columns, n_parts), rng.sample(longer, n_parts))
+        articles.append("".join(parts))
+    return articles
 
 
 def example_pages(variants: int = 4) -> list[str]:
@@ -131,8 +145,10 @@ def example_pages(variants: int = 4) -> list[str]:
     for articles, columns, parts in (
         (_ARTICLES + _STUBS, _MARKED_COLUMNS, short_parts + _SIDE_PROSE),
         (_ARTICLES, _PLAIN_COLUMNS, short_parts),
-        (long_articles, _PLAIN_COLUMNS[:1], _SURROUNDINGS + _SIDE_PROSE),
+        (long_articles, _NAMED_COLUMNS[:1], _SURROUNDINGS + _SIDE_PROSE),
         (_ARTICLES * 2, _PLAIN_COLUMNS[1:], _LOOSE_LINES),
+        (_split_articles(random.Random(1)), _PLAIN_COLUMNS, short_parts),
+        (long_articles * 4, _NAMED_COLUMNS, short_parts + _LOOSE_LINES + _SIDE_PROSE[:1] * 8),
     ):
         for article, column, _ in product(articles, columns, range(variants)):
             around, n_before = rng.sample(parts, rng.randint(0, 7)), rng.randint(0, 4)

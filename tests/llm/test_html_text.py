@@ -73,6 +73,30 @@ def test_held_out_layouts_give_their_article(extract, column):
     assert sum(found == wanted for found, wanted in zip(extract(pages), articles)) >= 98
 
 
+@pytest.mark.parametrize(
+    "part", ["<div>{}</div>", "<div class=text>{}</div>", "<div class=a><div id=b>{}</div></div>"]
+)
+def test_an_article_spread_over_like_containers_keeps_every_part(extract, part):
+    rng, pages, articles = random.Random(23), [], []
+    for _ in range(100):
+        sizes = [60, *rng.choices([2, 12, 60, 300], k=rng.randint(1, 12))]
+        paragraphs = [prose(rng, size) for size in rng.sample(sizes, len(sizes))]
+        pieces = [part.format(f"<p>{text}</p>") for text in paragraphs]
+        for furniture in rng.sample(FURNITURE, 4):
+            pieces.insert(rng.randint(0, len(pieces)), furniture.format(prose(rng, 10)))
+        pages.append("".join(pieces))
+        articles.append("\n".join(paragraphs))
+    assert sum(found == wanted for found, wanted in zip(extract(pages), articles)) == 100
+
+
+def test_parts_of_like_length_are_kept_whatever_their_containers(extract):
+    pages = [
+        f"<div class=top><p>{LONG}<p>{LONG}</div><div class=rest><p>{LONG} {LONG} {LONG}</div>",
+        "<div><p>part one</p></div><div><p>and part two</p></div>",
+    ]
+    assert extract(pages) == [f"{LONG}\n{LONG}\n{LONG} {LONG} {LONG}", "part one\nand part two"]
+
+
 def test_the_sample_pages_give_the_text_of_their_article_element(spark, large_dir):
     def article(page: str) -> str:
         blocks = re.split(
