@@ -2,8 +2,8 @@
 
 A model is fitted on a bounded sample of labelled documents, and then scores whole texts in Arrow
 batches. Of four million hashed features it keeps those that explain its remaining errors best, a
-few at a time (grafting; Perkins et al., 2003). So one insult in a long text is not drowned by the
-summed noise of its other words.
+few at a time until no other helps (grafting; Perkins et al., 2003). So one insult in a long text is
+not drowned by the summed noise of its other words.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -27,7 +27,7 @@ FEATURE_CHUNK_BYTES = 1 << 18
 _MODELS = "name STRING, features ARRAY<BIGINT>, weights ARRAY<DOUBLE>, base_rate DOUBLE"
 _N_FEATURES = 1 << FEATURE_BITS
 _NO_FEATURE, _DOUBLED_WORD = 0, 1
-_GRAFTING_STEPS, _FEATURES_PER_STEP, _SHORTLIST = 4, 30, 256
+_FEATURES_PER_STEP, _SHORTLIST = 30, 256
 _MIN_TEXTS, _MIN_GAIN, _MAX_LIKENESS = 3, 10.0, 0.6
 _RIDGE = 0.3
 _CALIBRATION_EVERY = 5
@@ -206,11 +206,9 @@ def _fit(sample: _SampleCounts, label: np.ndarray) -> NgramModel:
     held_out = known & (np.cumsum(known) % _CALIBRATION_EVERY == 0)
     fitted = known & ~held_out
     chosen = np.zeros(0, np.int64)
-    for step in range(_GRAFTING_STEPS + 1):
+    while True:
         x = _design(sample.columns(chosen), sample.n_words)
         weights = _fit_logistic(x[fitted], label[fitted], np.zeros(x.shape[1]))
-        if step == _GRAFTING_STEPS:
-            break
         p = sigmoid(x @ weights)
         gains = sample.gains(np.where(fitted, label - p, 0), fitted * p * (1 - p))
         gains[chosen] = 0

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -84,6 +85,19 @@ def test_held_out_documents_get_right_and_calibrated_probabilities(labelled):
         assert abs(errors.mean()) < 0.02 and (errors**2).mean() < 0.02
 
 
+def test_labels_that_rest_on_hundreds_of_unrelated_words_are_learnt(spark):
+    rng = random.Random(22)
+    insults = ["".join(rng.choices(ascii_lowercase, k=8)) for _ in range(200)]
+    marks = insults * 12 + [""] * 2600 + insults + [""] * 200
+    rows = [(n, f"{prose(rng, 20)} {mark or prose(rng, 1)}") for n, mark in enumerate(marks)]
+    labels = [(n, 1, int(bool(mark))) for n, mark in enumerate(marks[:5000])]
+    docs = table(spark, "documents", rows)
+    rules = QualityRules.fit(docs, table(spark, "labels", labels))
+    held_out = rules.judge(docs.where("doc_id >= 5000")).collect()
+    rejected = Counter(bool(marks[row.doc_id]) for row in held_out if not row.kept)
+    assert rejected[True] >= 196 and rejected[False] <= 4, rejected
+
+
 def test_held_out_accuracy_on_the_sample_corpus(spark, large_dir):
     docs, labels = (read_table(spark, large_dir, name) for name in ("documents", "labels"))
     rules = QualityRules.fit(docs, labels.where("doc_id % 4 != 0"))
