@@ -1,12 +1,12 @@
 """Ways to keep disk use and hot keys in check."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterspark.session import staged, with_settings
+from rosterspark.session import scratch_folder, staged, with_settings
 
 # No salted key holds more than one part in this many of all rows.
 _SALT_SHARES = 4096
@@ -28,6 +28,16 @@ def settled(rows: DataFrame) -> DataFrame:
         return staged(rows)
 
 
+def settled_in_turn(parts: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more parts, each written and its shuffles released before the next."""
+    folder = None
+    for number, part in enumerate(parts):
+        folder = folder or scratch_folder(part.sparkSession)
+        with released_shuffles(part.sparkSession):
+            part.write.parquet(f"{folder}/{number}")
+    return part.sparkSession.read.schema(part.schema).parquet(folder, recursiveFileLookup=True)
+
+
 def join_groups(
     rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str, spread: Column | str
 ) -> DataFrame:

@@ -11,6 +11,7 @@ SCHEMAS = {
     # Evaluation items that must stay out of the training data.
     "benchmark": "item_id BIGINT, text STRING",
     "pages": "page_id BIGINT, url STRING, html STRING",
+    "embeddings": "vec_id BIGINT, embedding ARRAY<FLOAT>, label INT",
     # One row per turn.
     "conversations": "conv_id BIGINT, turn BIGINT, role STRING, text STRING",
 }
