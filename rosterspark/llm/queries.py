@@ -4,11 +4,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterspark.llm.decontamination import contamination, find_leaks
+from rosterspark.llm.digests import id_digests
+from rosterspark.llm.expressions import text_or_empty
 from rosterspark.llm.html_text import extract_main_text
 from rosterspark.llm.jaccard_join import JaccardJoin
 from rosterspark.llm.licenses import scan_licenses
+from rosterspark.llm.line_dedup import LineSettings, remove_common_lines
 from rosterspark.llm.mixing import MixSettings, SourceMix, cyclic_weights
 from rosterspark.llm.pii import RECOGNIZERS, find_personal_data
+from rosterspark.llm.prefix_trie import PrefixTrie
 from rosterspark.llm.quality_rules import QualityRules
 from rosterspark.llm.site_quality import classify_quality, fit_text_models, site_of
 from rosterspark.llm.substring_dedup import remove_repeats
@@ -41,6 +45,24 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each document loses to the newest that shares them, and a digest of the rest."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return remove_common_lines(docs, LineSettings(keep="last")).select(
+        "doc_id",
+        "n_lines",
+        F.size("dropped_lines").cast("long").alias("n_dropped"),
+        F.sha2(text_or_empty("text"), 256).alias("kept_sha256"),
+    )
+
+
+def trie_summary(trie: PrefixTrie) -> DataFrame:
+    """The nodes of a trie, each with a digest of the conversations that end there."""
+    ends = id_digests(trie.ends(), "prefix", "conv_id", "ends_sha256")
+    nodes = trie.nodes().join(ends, "prefix", "left").drop("prefix")
+    return nodes.withColumn("ends_sha256", F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)))
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being good, with its source as host and its language as path."""
     docs = read_table(spark, data_dir, "documents")
