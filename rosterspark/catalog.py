@@ -3,7 +3,17 @@
 import inspect
 from collections.abc import Callable
 
-from rosterspark.jobs import closing, ingest, monthly, publishing, releases, review, rosters, site
+from rosterspark.jobs import (
+    closing,
+    ingest,
+    monthly,
+    publishing,
+    redesign,
+    releases,
+    review,
+    rosters,
+    site,
+)
 from rosterspark.plans import (
     archive,
     loads,
@@ -16,7 +26,7 @@ from rosterspark.plans import (
 from rosterspark.streaming import alerts, answers, saves
 
 _MODULES = (
-    *(publishing, releases, site, review, monthly, closing, ingest, rosters),
+    *(publishing, releases, site, redesign, review, monthly, closing, ingest, rosters),
     *(archive, revisions, staffing, substitutes, loads, volunteers, predictions),
     *(saves, answers, alerts),
 )

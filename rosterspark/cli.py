@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterspark.catalog import QUERIES, STREAMS
-from rosterspark.jobs import ingest, intake, monthly, publishing, review, site
+from rosterspark.jobs import ingest, intake, monthly, publishing, redesign, review, site
 from rosterspark.operators.rendering import HTML, Layout
 from rosterspark.session import build_session
 from rosterspark.sources.folders import read_schedule_folder
@@ -57,9 +57,9 @@ def _saves(spark: SparkSession, args: argparse.Namespace, message: str | None =
     return read_schedule_folder(spark, args.input, args.team, message, args.ignore)
 
 
-def _layout(args: argparse.Namespace) -> Layout:
+def _layout(args: argparse.Namespace) -> Layout | None:
     if not args.template:
-        return HTML
+        return None
     return replace(HTML, page=Path(args.template).read_text(encoding="utf-8"))
 
 
@@ -78,6 +78,19 @@ def load(args: argparse.Namespace) -> None:
     _fail_on_withheld(saves, store.read(intake.REJECTED_SAVES))
 
 
+def locate(args: argparse.Namespace) -> None:
+    """Print every error of JSON documents with its file and place. Fails if there is any."""
+    spark = build_session()
+    store = Store(spark, args.output)
+    review.record_errors(_saves(spark, args), store)
+    errors = store.read(review.SAVE_ERRORS)
+    for error in errors.orderBy("source_file", "path").toLocalIterator():
+        place = f"{error.line}:{error.col}" if error.line else error.path
+        print(f"{error.source_file}:{place}: {error.code}: {error.detail}")
+    if n_errors := errors.count():
+        raise ValueError(f"{n_errors} error(s) found")
+
+
 def check(args: argparse.Namespace) -> None:
     """Show what is wrong with JSON documents, without publishing. Fails if any is blocked."""
     spark = build_session()
@@ -85,7 +98,7 @@ def check(args: argparse.Namespace) -> None:
     rule_tables = Tables(spark, args.rules) if args.rules else None
     review.review_saves(_saves(spark, args), rule_tables, store)
     findings = store.read(review.REVIEW_FINDINGS).select(
-        "source_file", "kind", "path", "code", "detail"
+        "source_file", "kind", "path", "line", "col", "code", "detail"
     )
     findings.orderBy(findings.columns).show(SHOWN_ROWS, truncate=False)
     verdicts = store.read(review.REVIEW_VERDICTS).drop("save_id")
@@ -98,7 +111,7 @@ def publish(args: argparse.Namespace) -> None:
     """Publish JSON documents as reports. Fails, after publishing the rest, if one is broken."""
     spark = build_session()
     saves, store = _saves(spark, args), Store(spark, args.output)
-    publishing.publish(saves, store, layout=_layout(args), rebuild=args.rebuild)
+    publishing.publish(saves, store, layout=_layout(args) or HTML, rebuild=args.rebuild)
     if args.site:
         print(f"{publishing.export_site(store, args.site):,} pages written to {args.site}")
     publishing.manifest(store).select("team_id", "title", "n_chars_text").show(truncate=False)
@@ -116,6 +129,17 @@ def release(args: argparse.Namespace) -> None:
     _fail_on_withheld(saves, store.read(site.REFUSED_SAVES), "reason")
 
 
+def release_design(args: argparse.Namespace) -> None:
+    """Rebuild a site's pages in a new design. Fails, after the rest, if a document is broken."""
+    store, template = Store(build_session(), args.output), _layout(args).page
+    n_files = redesign.release_design(template, args.message, store, args.site)
+    print(f"{n_files:,} files written to {args.site}")
+    invalid = store.read(redesign.INVALID_DOCUMENTS)
+    if n_invalid := invalid.count():
+        invalid.select("path", "error_code").show(SHOWN_ROWS, truncate=False)
+        raise ValueError(f"{n_invalid} document(s) kept their old pages")
+
+
 def follow(args: argparse.Namespace) -> None:
     """Run a streaming job on the files arriving in a folder of tables."""
     spark = build_session()
@@ -136,10 +160,10 @@ def export(args: argparse.Namespace) -> None:
 
 
 def compact(args: argparse.Namespace) -> None:
-    """Merge each table's updates, and print the folders that any Parquet reader can then use."""
+    """Rewrite the current rows, and print the folders that any Parquet reader can then use."""
     store = Store(build_session(), args.store)
+    store.compact()
     for table in map(store.table, store.table_names):
-        store.compact(table)
         print(table.name, *store.folders(table))
 
 
@@ -176,6 +200,7 @@ def _parser() -> argparse.ArgumentParser:
     )
 
     document_command("load", load)
+    document_command("locate", locate, stores=False)
 
     options = document_command("check", check, stores=False)
     options.add_argument("--rules", help="folder of input tables to check the staffing against")
@@ -188,7 +213,13 @@ def _parser() -> argparse.ArgumentParser:
     options = document_command("release", release)
     options.add_argument("--message", required=True, help="what this release changes")
     options.add_argument("--site", required=True, help="folder of documents and pages to update")
-    options.add_argument("--template", help="local file with a page template")
+    options.add_argument("--template", help="page template; default: that of the last redesign")
+
+    options = command("redesign", release_design)
+    options.add_argument("--site", required=True, help="folder of documents and pages to rebuild")
+    options.add_argument("--template", required=True, help="local file with the new page template")
+    options.add_argument("--message", required=True, help="what this release changes")
+    options.add_argument("--output", required=True, help="store to record the release in")
 
     options = command("follow", follow)
     options.add_argument("name", choices=STREAMS, metavar="NAME")

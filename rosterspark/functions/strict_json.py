@@ -13,6 +13,8 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
+from rosterspark.functions.lists import record
+
 # What a bare integer parses as. Beyond 64 bits it is a decimal of 19 or more digits.
 _INTEGER_KINDS = r"^(BIGINT|DECIMAL\((19|[23]\d),0\))$"
 
@@ -70,14 +72,14 @@ def conforms(value: Column, data_type: DataType, optional: Collection[str] = ())
         return F.forall(value, lambda element: conforms(element, data_type.elementType, optional))
     if isinstance(data_type, MapType):
         return F.forall(F.map_values(value), lambda entry: _is_null_or(entry, data_type.valueType))
-    return _is(value, data_type)
+    return reads_as(value, data_type)
 
 
 def _is_null_or(variant: Column, data_type: DataType) -> Column:
-    return variant.isNull() | _is(variant, data_type, "VOID")
+    return variant.isNull() | reads_as(variant, data_type, "VOID")
 
 
-def _is(variant: Column, data_type: DataType, *other_kinds: str) -> Column:
+def reads_as(variant: Column, data_type: DataType, *other_kinds: str) -> Column:
     """Whether a variant reads as a text, an integer or a list; the usual case is tried first."""
     kind = F.schema_of_variant(variant)
     if isinstance(data_type, ArrayType):
@@ -90,3 +92,61 @@ def _is(variant: Column, data_type: DataType, *other_kinds: str) -> Column:
         digits = (kind == "STRING") & variant.try_cast("string").rlike(r"\A[0-9]+\z")
         usual, unusual = "BIGINT", digits & variant.try_cast("bigint").isNotNull()
     return kind.isin(usual, *other_kinds) | unusual
+
+
+def field_faults(
+    variant: Column, declared: StructType, optional: Collection[str] = (), prefix: Column | str = ""
+) -> Column:
+    """A ``(path, code, detail)`` for each reason why an object does not pass ``conforms``.
+
+    The code is ``required_field`` or ``wrong_type``. Nothing inside a faulty value is looked at.
+    """
+    return F.concat(
+        *(
+            _faults(
+                F.try_variant_get(variant, f"$.{field.name}", "variant"),
+                field.dataType,
+                optional,
+                F.concat(F.lit(prefix), F.lit(field.name)),
+                is_required=field.name not in optional,
+            )
+            for field in declared
+        )
+    )
+
+
+def _faults(
+    variant: Column, data_type: DataType, optional: Collection[str], path: Column, is_required: bool
+) -> Column:
+    dotted = F.concat(path, F.lit("."))
+
+    def in_item(item: Column, index: Column) -> Column:
+        at, item_type = F.concat(path, F.format_string("[%d]", index)), data_type.elementType
+        return _faults(item, item_type, optional, at, isinstance(item_type, StructType))
+
+    def in_entry(entry: Column) -> Column:
+        at = F.concat(dotted, entry["key"])
+        return _faults(entry["value"], data_type.valueType, optional, at, is_required=False)
+
+    items, entries = variant.try_cast("array<variant>"), variant.try_cast("map<string, variant>")
+    if isinstance(data_type, StructType):
+        fits, wanted = entries.isNotNull(), "an object"
+        inside = field_faults(variant, data_type, optional, dotted)
+    elif isinstance(data_type, MapType):
+        fits, wanted = entries.isNotNull(), "an object"
+        inside = F.flatten(F.transform(F.map_entries(entries), in_entry))
+    elif isinstance(data_type, ArrayType):
+        fits, wanted, inside = items.isNotNull(), "a list", F.flatten(F.transform(items, in_item))
+    else:
+        wanted = "a text" if isinstance(data_type, StringType) else "a whole number"
+        fits, inside = reads_as(variant, data_type), F.array()
+
+    def fault(code: str) -> Column:
+        return F.array(record(path=path, code=F.lit(code), detail=F.lit(f"expected {wanted}")))
+
+    is_absent = variant.isNull() | F.is_variant_null(variant)
+    return (
+        F.when(is_absent, fault("required_field") if is_required else F.array())
+        .when(fits, inside)
+        .otherwise(fault("wrong_type"))
+    )

@@ -57,6 +57,18 @@ def escape_html(text: Column) -> Column:
     return text
 
 
+def unescape_html(text: Column) -> Column:
+    """The inverse of ``escape_html``."""
+    for character, entity in reversed(_ENTITIES.items()):
+        text = F.replace(text, F.lit(entity), F.lit(character))
+    return text
+
+
+def placeholders(template: str) -> list[str]:
+    """The names in a template's braces."""
+    return [name for _, name, _, _ in string.Formatter().parse(template) if name is not None]
+
+
 def fill(template: str, **values: Column) -> Column:
     """Put ``values`` into the ``{name}`` placeholders of a template.
 

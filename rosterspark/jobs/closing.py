@@ -15,9 +15,10 @@ from rosterspark.session import checkpoint
 from rosterspark.sources.store import Store, Table
 from rosterspark.sources.tables import Tables
 
-FINAL_ROSTER = Table("final_roster", ["draft_id"], month="period")
-FINAL_COUNTS = Table("final_counts", ["draft_id"], month="period")
 FINAL_DOCUMENTS = Table("final_documents", ["draft_id"], format="json")
+CLOSED_DRAFTS = Table("closed_drafts", ["draft_id"], month="period")
+FINAL_ROSTER = Table("final_roster", ["draft_id"], month="period", header=CLOSED_DRAFTS.name)
+FINAL_COUNTS = Table("final_counts", ["draft_id"], month="period", header=CLOSED_DRAFTS.name)
 
 
 def final_roster(drafts: DataFrame, staffed: DataFrame, dropouts: DataFrame) -> DataFrame:
@@ -78,11 +79,12 @@ def close_drafts(
     )
     as_served = staffed.drop("crew").join(crews, "service_id", "left")
     outputs = {
+        CLOSED_DRAFTS: drafts.select(*DRAFT),
         FINAL_ROSTER: roster.drop("role_pos"),
         FINAL_COUNTS: final_counts(roster),
         FINAL_DOCUMENTS: nest_drafts(drafts, as_served.withColumn("crew", elements("crew")), roles),
     }
-    store.commit(*(table.upsert(rows, clear=drafts) for table, rows in outputs.items()))
+    store.commit(*(table.upsert(rows) for table, rows in outputs.items()))
 
 
 def close_month(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

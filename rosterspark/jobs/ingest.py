@@ -22,9 +22,10 @@ SOUND_DOCUMENTS = Table("sound_documents", month="period")
 REJECTED_DOCUMENTS = Table("rejected_documents")
 DOCUMENT_FINDINGS = Table("document_findings")
 
-PERIODS, SERVICES, SLOTS, STANDBY, NOTES, LOADS = (
-    Table(name, TEAM_MONTH, month="period")
-    for name in ("periods", "services", "slots", "standby", "notes", "loads")
+PERIODS = Table("periods", TEAM_MONTH, month="period")
+SERVICES, SLOTS, STANDBY, NOTES, LOADS = (
+    Table(name, TEAM_MONTH, month="period", header=PERIODS.name)
+    for name in ("services", "slots", "standby", "notes", "loads")
 )
 
 
@@ -72,7 +73,7 @@ def flatten_saves(saves: DataFrame, store: Store, roles: Sequence[Role] = ROLES)
         LOADS: flatten.declared_loads(documents),
     }
     store.commit(
-        *(table.upsert(rows, clear=documents) for table, rows in tables.items()),
+        *(table.upsert(rows) for table, rows in tables.items()),
         quarantine(parsed, store),
     )
 

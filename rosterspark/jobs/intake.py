@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterspark.functions.dates import month_of
 from rosterspark.model import SAVE_ORDER, TEAM_MONTH
 from rosterspark.operators.keyed import join_on
 from rosterspark.operators.parsing import (
@@ -17,7 +18,7 @@ from rosterspark.operators.parsing import (
 )
 from rosterspark.sources.store import Change, Extent, Store, Table
 
-REJECTED_SAVES = Table("rejected_saves", ["save_id"])
+REJECTED_SAVES = Table("rejected_saves", ["save_id"], month="saved_in")
 
 # Where the jobs that load a table in two runs split it, unless told otherwise.
 SECOND_RUN_FROM = date(2025, 12, 29)
@@ -36,7 +37,9 @@ def parse_for_loading(saves: DataFrame) -> DataFrame:
 
 def quarantine(parsed: DataFrame, store: Store) -> Change:
     """The change that sets aside the invalid saves not set aside before."""
-    return REJECTED_SAVES.append(store.unseen(REJECTED_SAVES, rejected_saves(parsed)))
+    rejected = rejected_saves(parsed).withColumn("saved_in", month_of("saved_at"))
+    extent = Extent(parsed.select(month_of("saved_at").alias("saved_in")), "saved_in")
+    return REJECTED_SAVES.append(store.unseen(REJECTED_SAVES, rejected, extent))
 
 
 def newer_documents(

@@ -21,11 +21,15 @@ DRAFT = ("draft_id", *TEAM_MONTH)
 # Documents are stored as JSON Lines. Each line is a valid document that also names its draft.
 DRAFT_DOCUMENTS = Table("draft_documents", format="json")
 NEXT_DOCUMENTS = Table("next_documents", format="json")
-PUBLISHED_DOCUMENTS = Table("published_documents", ["draft_id"], format="json")
 
-BREACHES, DRAFT_LOADS, DRAFT_REPORTS, DRAFT_TOTALS, WITHHELD = (
-    Table(name, ["draft_id"], month="period")
-    for name in ("breaches", "draft_loads", "draft_reports", "draft_totals", "withheld_drafts")
+# Every updated draft has totals. The other outputs of an update go with those.
+DRAFT_TOTALS = Table("draft_totals", ["draft_id"], month="period")
+PUBLISHED_DOCUMENTS = Table(
+    "published_documents", ["draft_id"], format="json", header=DRAFT_TOTALS.name
+)
+BREACHES, DRAFT_LOADS, DRAFT_REPORTS, WITHHELD = (
+    Table(name, ["draft_id"], month="period", header=DRAFT_TOTALS.name)
+    for name in ("breaches", "draft_loads", "draft_reports", "withheld_drafts")
 )
 
 
@@ -97,7 +101,7 @@ def update_drafts(
         ),
         WITHHELD: documents.select(*DRAFT, F.explode("missing").alias("missing_field")),
     }
-    store.commit(*(table.upsert(rows, clear=drafts) for table, rows in outputs.items()))
+    store.commit(*(table.upsert(rows) for table, rows in outputs.items()))
 
 
 def monthly_update(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

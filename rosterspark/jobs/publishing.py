@@ -90,9 +90,9 @@ def export_site(store: Store, folder: str, everything: bool = False) -> int:
     exported = json.loads(mark.read_text()) if mark.exists() and not everything else {}
     if exported.get("store") == store.identity:
         reports = reports.where(F.col("written_by") > exported["version"])
-    n_pages = site.write(reports, month_file("index.html"), F.col("html"))
+    n_pages = site.write(reports.hint("rebalance"), (month_file("index.html"), F.col("html")))
     now = json.dumps({"store": store.identity, "version": store.version})
-    site.write(store.spark.range(1, numPartitions=1), F.lit(_EXPORT_MARK), F.lit(now))
+    site.write(store.spark.range(1, numPartitions=1), (F.lit(_EXPORT_MARK), F.lit(now)))
     return n_pages
 
 

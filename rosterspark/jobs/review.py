@@ -10,11 +10,13 @@ from rosterspark.jobs.intake import parse_for_loading
 from rosterspark.model import ROLES, TEAM_MONTH, TOTALS, Role
 from rosterspark.operators import flatten, rules, totals, validation
 from rosterspark.operators.keyed import stack
-from rosterspark.operators.parsing import valid_saves, with_sections
+from rosterspark.operators.parsing import parse_saves, rejected_saves, valid_saves, with_sections
+from rosterspark.operators.save_errors import located_errors
 from rosterspark.session import checkpoint
 from rosterspark.sources.store import Store, Table
 from rosterspark.sources.tables import Tables
 
+SAVE_ERRORS = Table("save_errors")
 REVIEW_FINDINGS = Table("review_findings")
 REVIEW_VERDICTS = Table("review_verdicts")
 
@@ -83,15 +85,17 @@ def review_saves(
     """Store every finding with its file and ``path`` in the document, and a verdict per save.
 
     A save is ``blocked`` by an error, ``ready`` without any finding, and otherwise up for
-    ``review``. The staffing rules are checked only if there are ``rule_tables``.
+    ``review``. A syntax error also has its ``line`` and ``col``. The staffing rules are checked only
+    if there are ``rule_tables``.
     """
     parsed = checkpoint(parse_for_loading(saves).dropDuplicates(["save_id"]))
     documents = with_sections(valid_saves(parsed).select(*_FILE, "document"))
-    rejected = parsed.where("error_code IS NOT NULL").select(*_FILE, "error_code", "body")
-    faults = validation.located_errors(rejected).union(validation.warnings(documents, roles))
+    rejected = parsed.where("error_code IS NOT NULL").select(*_FILE, "body")
+    warnings = validation.warnings(documents, roles)
     findings = checkpoint(
         stack(
-            _listed(faults, kind=F.col("severity"), code=F.col("code"), path=F.col("path")),
+            _listed(warnings, kind=F.col("severity"), code=F.col("code"), path=F.col("path")),
+            located_errors(rejected).withColumn("kind", F.lit("error")),
             _wrong_figures(documents, roles),
             *([_staffing(documents, rule_tables, roles)] if rule_tables else []),
         )
@@ -105,3 +109,16 @@ def prerelease_check(spark: SparkSession, data_dir: str, output: str | None = No
     tables, store = Tables(spark, data_dir), Store(spark, output)
     review_saves(tables.saves(), tables, store)
     return store.read(REVIEW_VERDICTS).drop("source_file")
+
+
+def record_errors(saves: DataFrame, store: Store) -> None:
+    """Store every error of the saves with its file and place, instead of those stored before."""
+    rejected = rejected_saves(parse_saves(saves)).drop("saved_at", "error_code")
+    store.commit(SAVE_ERRORS.replace(located_errors(rejected)))
+
+
+def locate_save_errors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Tell where each rejected file is wrong: a line and column, or each faulty field's path."""
+    store = Store(spark, output)
+    record_errors(Tables(spark, data_dir).saves(), store)
+    return store.read(SAVE_ERRORS).drop("detail")

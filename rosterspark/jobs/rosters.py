@@ -24,6 +24,7 @@ COUNTED_ANSWERS = Table("counted_answers", ["answer_id"], month="month")
 REJECTED_ANSWERS = Table("rejected_answers", ["answer_id"])
 
 ROSTER = Table("roster", ["entry_id"], month="month")
+# The notices that matched no shift when they came, and whether each ``is_waiting`` still.
 UNMATCHED_NOTICES = Table("unmatched_notices", ["notice_id"])
 
 
@@ -120,13 +121,18 @@ def load_roster(entries: DataFrame, store: Store) -> None:
     store.commit(ROSTER.append(store.unseen(ROSTER, facts.with_month(shifts))))
 
 
+def waiting_notices(store: Store) -> DataFrame:
+    """The notices that have not matched any shift so far."""
+    return store.read(UNMATCHED_NOTICES).where("is_waiting").drop("is_waiting")
+
+
 def merge_notices(dropouts: DataFrame, store: Store) -> None:
     """Apply each person's latest notice to their stored shifts, unless a later one already is.
 
     A shift is ``replaced`` by the person named, or else ``vacated``. Notices that match no shift
     are set aside, and tried again by every later merge in case the shift has been loaded since.
     """
-    waiting = store.read(UNMATCHED_NOTICES) if UNMATCHED_NOTICES in store else dropouts.limit(0)
+    waiting = waiting_notices(store) if UNMATCHED_NOTICES in store else dropouts.limit(0)
     notices = dropouts.unionByName(waiting)
     roster = store.read_near(ROSTER, facts.with_month(notices), by=TEAM_DAY)
     planned = roster.select(
@@ -149,10 +155,9 @@ def merge_notices(dropouts: DataFrame, store: Store) -> None:
         )
     )
     unmatched = store.unseen(UNMATCHED_NOTICES, lacking(dropouts.distinct(), planned, PERSON_DAY))
-    store.commit(
-        ROSTER.upsert(changed.select(roster.columns)),
-        UNMATCHED_NOTICES.upsert(unmatched, clear=having(waiting, planned, PERSON_DAY)),
-    )
+    matched = having(waiting, planned, PERSON_DAY).withColumn("is_waiting", F.lit(False))
+    set_aside = unmatched.withColumn("is_waiting", F.lit(True)).unionByName(matched)
+    store.commit(ROSTER.upsert(changed.select(roster.columns)), UNMATCHED_NOTICES.upsert(set_aside))
 
 
 def apply_replacements(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -1,60 +1,104 @@
-"""Releasing saves to a site: each month's document and page, and a home page per team."""
+"""Releasing saves to a site: each month's document and page, and a home page per team.
+
+::
+
+    <site>/team_id=media/2026-05/schedule.json   a month's document, as it was saved
+    <site>/team_id=media/2026-05/index.html      its page
+    <site>/team_id=media/index.html              the page of the team's latest save
+    <site>/team_id=media/home.json               which month and save that is
+
+A release opens only the files of its own teams and months, and reads only their months' records.
+"""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterspark.functions.dates import month_of
 from rosterspark.functions.documents import title
 from rosterspark.functions.lists import first_that_applies
 from rosterspark.jobs.intake import SECOND_RUN_FROM, split_by_arrival
 from rosterspark.model import ROLES, SAVE_ORDER, TEAM_MONTH, Role
 from rosterspark.operators.history import with_digest
-from rosterspark.operators.keyed import having, join_on, lacking, latest
+from rosterspark.operators.keyed import having, join_on, lacking, latest, per_key
 from rosterspark.operators.parsing import parse_saves, with_sections
 from rosterspark.operators.rendering import HTML, Layout, page
 from rosterspark.session import checkpoint
-from rosterspark.sources.files import Folder
-from rosterspark.sources.folders import month_file, team_folder
-from rosterspark.sources.store import Store, Table
+from rosterspark.sources.files import Folder, dealt_by_count
+from rosterspark.sources.folders import month_file, team_file
+from rosterspark.sources.store import Extent, Store, Table
 from rosterspark.sources.tables import Tables
 
-PAGE, DOCUMENT = "index.html", "schedule.json"
+PAGE, DOCUMENT, HOME_NOTE = "index.html", "schedule.json", "home.json"
 
 # What the site shows now, every release that was ever written to it, and the saves that were not.
 SITE_PAGES = Table("site_pages", TEAM_MONTH, month="period")
 SITE_RELEASES = Table("site_releases", month="period")
-REFUSED_SAVES = Table("refused_saves", ["save_id"])
+DESIGN_RELEASES = Table("design_releases")
+REFUSED_SAVES = Table("refused_saves", ["save_id"], month="saved_in")
 
 _RELEASE = (*TEAM_MONTH, *SAVE_ORDER, "message", "digest")
 
+# A home note, and the format that keeps its time exact. Later saves compare as greater.
+_HOME = "saved_at TIMESTAMP_NTZ, save_id BIGINT, period DATE"
+_HOME_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+
+def current_design(store: Store) -> Layout:
+    """The layout of the store's last design release, or else the default one."""
+    if DESIGN_RELEASES not in store:
+        return HTML
+    last = store.read(DESIGN_RELEASES).agg(F.max_by("template", "written_by")).first()[0]
+    return replace(HTML, page=last)
+
 
-def _digest_on_site(site: Folder) -> Column:
+def home_on_site(site: Folder) -> Column:
+    """The ``(saved_at, save_id, period)`` that the home page of a row's team shows, if noted."""
+    return F.from_json(site.content(team_file(HOME_NOTE)).cast("string"), _HOME, _HOME_FORMAT)
+
+
+def digest_on_site(site: Folder) -> Column:
+    """The SHA-256 of the document of a row's team and month."""
     return F.sha2(site.content(month_file(DOCUMENT)), 256)
 
 
-def _due(releasable: DataFrame, store: Store, site: Folder) -> DataFrame:
+def _due(releasable: DataFrame, extent: Extent, store: Store, site: Folder) -> DataFrame:
     """Each team-month's latest save, unless its body is both on the site and on record."""
     newest = latest(releasable.select(*_RELEASE, "body", "document"), TEAM_MONTH, SAVE_ORDER)
-    recorded = store.read_near(SITE_PAGES, releasable).selectExpr(*TEAM_MONTH, "digest AS recorded")
+    recorded = store.read_near(SITE_PAGES, releasable, extent=extent)
+    recorded = recorded.selectExpr(*TEAM_MONTH, "digest AS recorded")
     return (
-        join_on(newest, recorded, TEAM_MONTH, "left")
-        .withColumn("on_site", _digest_on_site(site))
+        dealt_by_count(join_on(newest, recorded, TEAM_MONTH, "left"), extent.n_rows)
+        .withColumn("on_site", digest_on_site(site))
         .where("NOT (digest <=> recorded AND digest <=> on_site)")
     )
 
 
-def _refresh_home_pages(written: DataFrame, store: Store, site: Folder) -> int:
-    """For the teams that got a page, copy that of their latest save to the top of their folder."""
-    pages = written.select(*TEAM_MONTH, *SAVE_ORDER)
-    if SITE_PAGES in store:
-        stored = having(store.read(SITE_PAGES).select(pages.columns), written, ["team_id"])
-        pages = pages.union(lacking(stored, written, TEAM_MONTH))
-    homes = site.dealt_out(latest(pages, ["team_id"], SAVE_ORDER))
-    homes = homes.withColumn("html", site.content(month_file(PAGE)).cast("string")).dropna()
-    path = F.concat_ws("/", team_folder(F.col("team_id")), F.lit(PAGE))
-    return site.write(homes, path, F.col("html"))
+def _new_homes(written: DataFrame, n_written: int, store: Store, site: Folder) -> DataFrame:
+    """``(team_id, home)`` for the teams that got a page: the latest save among all their pages.
+
+    That is one of those just written, or the one on their home note. Only where an older save has
+    taken the place of the noted one must the team's other months be looked up.
+    """
+    save = F.struct(*SAVE_ORDER, "period")
+    teams = per_key(written, ["team_id"], home=F.max(save), months=F.collect_set("period"))
+    teams = checkpoint(dealt_by_count(teams, n_written).withColumn("noted", home_on_site(site)))
+    is_undone = F.expr("(noted > home AND array_contains(months, noted.period)) IS TRUE")
+    homes = teams.where(~is_undone).select("team_id", F.greatest("home", "noted").alias("home"))
+    undone = teams.where(is_undone).select("team_id", "home")
+    if SITE_PAGES in store and not undone.isEmpty():
+        others = lacking(having(store.read(SITE_PAGES), undone, ["team_id"]), written, TEAM_MONTH)
+        undone = latest(undone.union(others.select("team_id", save)), ["team_id"], ["home"])
+    return homes.union(undone)
+
+
+def _write_homes(homes: DataFrame, site: Folder) -> int:
+    pages = homes.select("*", "home.period").withColumn("html", site.content(month_file(PAGE)))
+    note = (team_file(HOME_NOTE), F.to_json("home", _HOME_FORMAT))
+    return site.write(pages.dropna(subset="html"), (team_file(PAGE), F.col("html")), note)
 
 
 def release_to_site(
@@ -62,39 +106,42 @@ def release_to_site(
     store: Store,
     folder: str,
     roles: Sequence[Role] = ROLES,
-    layout: Layout = HTML,
+    layout: Layout | None = None,
 ) -> int:
     """Write each team-month's latest valid save that has a message, and count the changed files.
 
     A month whose document is unchanged is left alone. Files are replaced in one step each, and the
     release is recorded only after all of them, so a run that stops can simply be started again.
     Saves that are invalid or have no message are listed in ``refused_saves`` with the reason.
+    Without a ``layout``, pages get the ``current_design``.
     """
-    site = Folder(store.spark, folder)
+    site, html = Folder(store.spark, folder), page(roles, layout or current_design(store))
     reason = F.coalesce("error_code", F.expr("if(message != '', NULL, 'no_message')"))
     parsed = checkpoint(with_digest(parse_saves(saves)).withColumn("reason", reason))
+    releasable = parsed.where("reason IS NULL")
+    extent = Extent(releasable, "period")
     due = checkpoint(
-        with_sections(site.dealt_out(_due(parsed.where("reason IS NULL"), store, site))).select(
+        with_sections(_due(releasable, extent, store, site)).select(
             *_RELEASE,
             title().alias("title"),
             F.lit(store.version + 1).alias("written_by"),
             F.isnull("recorded").alias("is_first"),
             "body",
-            page(roles, layout).alias("html"),
+            html.alias("html"),
         )
     )
-    n_files = site.write(due, month_file(PAGE), F.col("html"))
-    n_files += site.write(due, month_file(DOCUMENT), F.col("body"))
-    n_files += _refresh_home_pages(due, store, site)
+    files = ((month_file(PAGE), F.col("html")), (month_file(DOCUMENT), F.col("body")))
+    n_files = site.write(due, *files)
+    n_files += _write_homes(_new_homes(due, extent.n_rows, store, site), site)
 
     releases = due.drop("body", "html")
     refused = parsed.where("reason IS NOT NULL").select(
-        "save_id", "team_id", "source_file", "reason"
+        "save_id", "team_id", "source_file", "reason", month_of("saved_at").alias("saved_in")
     )
     store.commit(
         SITE_PAGES.upsert(releases),
         SITE_RELEASES.append(releases),
-        REFUSED_SAVES.append(store.unseen(REFUSED_SAVES, refused.distinct())),
+        REFUSED_SAVES.append(store.unseen(REFUSED_SAVES, refused).distinct()),
     )
     return n_files
 
@@ -102,23 +149,23 @@ def release_to_site(
 def site_contents(store: Store, folder: str, since_version: int = 0) -> DataFrame:
     """The site's months, with what has happened to each since a version of the store.
 
-    ``document_sha256`` is taken from the file on the site, and ``path`` leads to the month's page.
+    ``is_home`` and ``document_sha256`` come from the files on the site, and ``path`` leads to the
+    month's page.
     """
     site, pages = Folder(store.spark, folder), store.read(SITE_PAGES)
-    homes = latest(pages.select("team_id", *SAVE_ORDER), ["team_id"], SAVE_ORDER)
     action = first_that_applies(
         untouched=F.col("written_by") <= since_version,
         created=F.col("is_first"),
         otherwise="updated",
     )
-    return join_on(pages, homes.selectExpr("team_id", "save_id AS home"), ["team_id"]).select(
+    return dealt_by_count(pages, pages.count()).select(
         *TEAM_MONTH,
         "save_id",
         "message",
         "title",
         action.alias("action"),
-        (F.col("save_id") == F.col("home")).alias("is_home"),
-        _digest_on_site(site).alias("document_sha256"),
+        F.col("period").eqNullSafe(home_on_site(site)["period"]).alias("is_home"),
+        digest_on_site(site).alias("document_sha256"),
         month_file(PAGE).alias("path"),
     )
 

@@ -1,39 +1,6 @@
 -- Each distinct save with the reason why it is invalid, or with its period and header.
--- uses: saved_values, month_names
-WITH declared AS (
-    SELECT parent, concat_ws('.', nullif(parent, ''), unnest(names)) AS field, expected, required
-    FROM (VALUES
-        ('', ['meta'], 'OBJECT', true),
-        ('', ['dias', 'notas', 'turnos_por_persona'], 'ARRAY', true),
-        (NULL, ['dias[]', 'notas[]', 'turnos_por_persona[]'], 'OBJECT', true),
-        ('meta', ['mes', 'horario_domingo', 'horario_jueves', 'verso', 'ubicacion'], 'text', true),
-        ('meta', ['anio'], 'integer', true),
-        ('meta', ['stats'], 'OBJECT', true),
-        ('meta.stats', ['cultos', 'servidores', 'roles', 'turnos'], 'integer', true),
-        ('dias[]', ['tipo', 'fecha'], 'text', true),
-        ('dias[]', ['asignados'], 'OBJECT', true),
-        ('dias[]', ['disponibles'], 'ARRAY', false),
-        ('dias[]', ['asignados.*', 'disponibles[]'], 'text', false),
-        ('notas[]', ['label', 'texto'], 'text', true),
-        ('turnos_por_persona[]', ['nombre'], 'text', true),
-        ('turnos_por_persona[]', ['turnos'], 'integer', true),
-        ('turnos_por_persona[]', ['estilo'], 'text', false)
-    ) AS fields(parent, names, expected, required)
-), faulty AS (
-    SELECT save_id
-    FROM saved_values JOIN declared USING (field)
-    WHERE CASE WHEN kind = 'NULL' THEN required
-        WHEN expected = 'text' THEN kind NOT IN ('VARCHAR', 'BIGINT')
-        WHEN expected = 'integer'
-            THEN kind <> 'BIGINT' AND NOT (kind = 'VARCHAR' AND regexp_full_match(text, '[0-9]+'))
-        ELSE kind <> expected END
-    UNION
-    SELECT save_id
-    FROM (
-        SELECT save_id, path || '.' || split_part(declared.field, '.', -1) AS path
-        FROM saved_values JOIN declared ON saved_values.field = parent AND required
-    ) ANTI JOIN saved_values USING (save_id, path)
-), headers AS (
+-- uses: saved_values, faulty_fields, month_names
+WITH headers AS (
     SELECT save_id,
         max(text) FILTER (field = 'meta.mes') AS mes,
         try_cast(max(text) FILTER (field = 'meta.anio') AS BIGINT) AS anio,
@@ -47,7 +14,7 @@ WITH declared AS (
 )
 SELECT *, mes || ' ' || anio AS title,
     CASE WHEN n_services IS NULL THEN 'malformed_json'
-        WHEN save_id IN (FROM faulty) THEN 'required_field'
+        WHEN save_id IN (SELECT save_id FROM faulty_fields) THEN 'required_field'
         WHEN month_no IS NULL OR anio NOT BETWEEN 1900 AND 2999 THEN 'invalid_period'
         END AS error_code,
     CASE WHEN anio BETWEEN 1900 AND 2999 THEN make_date(anio, month_no, 1) END AS period

@@ -54,15 +54,17 @@ def absence_spells(absences: DataFrame) -> DataFrame:
     )
 
 
-def save_bursts(saves: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """Distinct saves reduced to one row per file and slice of the clock as long as ``gap``.
+def save_bursts(
+    saves: DataFrame, keys: Sequence[str] = EDITED_FILE, gap: timedelta = SESSION_GAP
+) -> DataFrame:
+    """Distinct saves reduced to one row per key and slice of the clock as long as ``gap``.
 
     Saves in one slice are less than ``gap`` apart, so they always belong to one session.
     """
     clock = F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01'"), "saved_at")
     time_slice = clock - F.pmod(clock, F.lit(gap // timedelta(microseconds=1)))
     return (
-        saves.groupBy(*EDITED_FILE, time_slice.alias("_slice"))
+        saves.groupBy(*keys, time_slice.alias("_slice"))
         .agg(
             F.min("saved_at").alias("started_at"),
             F.max("saved_at").alias("ended_at"),
@@ -73,11 +75,13 @@ def save_bursts(saves: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     )
 
 
-def editing_sessions(bursts: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+def editing_sessions(
+    bursts: DataFrame, keys: Sequence[str] = EDITED_FILE, gap: timedelta = SESSION_GAP
+) -> DataFrame:
     """Merge ``save_bursts``, or earlier sessions, that are at most ``gap`` apart."""
     return merge_intervals(
         bursts,
-        EDITED_FILE,
+        keys,
         ("started_at", "ended_at"),
         F.make_dt_interval(secs=F.lit(gap.total_seconds())),
         n_saves=F.sum("n_saves"),

@@ -31,6 +31,7 @@ def _steps(with_team: bool) -> dict[str, Column]:
             F.array(
                 first_that_applies(
                     no_team=F.isnull("team_id") if with_team else F.lit(False),
+                    unreadable=body.isNull(),
                     malformed_json=document.isNull(),
                     required_field=~well_typed.eqNullSafe(True),
                     invalid_period=F.col("_period").isNull(),
@@ -47,6 +48,7 @@ def parse_saves(saves: DataFrame) -> DataFrame:
 
     * ``no_team``: there is a ``team_id`` column and it is null, as for a file outside any team's
       folder.
+    * ``unreadable``: the body is null, as for a file that could not be opened.
     * ``malformed_json``: the body is not exactly one strict JSON object.
     * ``required_field``: a required field is missing or null, or a known field has a wrong type.
     * ``invalid_period``: the month name is unknown or the year implausible.

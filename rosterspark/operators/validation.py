@@ -88,34 +88,6 @@ def with_errors(documents: DataFrame) -> DataFrame:
     return marked.withColumn("errors", errors).drop("_n_filed")
 
 
-def located_errors(rejected: DataFrame) -> DataFrame:
-    """``(path, code, severity)`` rows that say where each save with an ``error_code`` is at fault.
-
-    Its ``body`` is read again, leniently, so that a value of the wrong type shows up as missing.
-    The path is ``$``, the whole file, where no single field is to blame.
-    """
-    sections = {
-        section.name: F.try_variant_get(
-            "_lenient", f"$.{section.name}", section.dataType.simpleString()
-        )
-        for section in DOCUMENT
-    }
-    in_fields = F.when(
-        F.col("error_code").isin("required_field", "invalid_period"), _field_errors()
-    )
-    return (
-        rejected.withColumn("_lenient", F.try_parse_json("body"))
-        .withColumns(sections)
-        .withColumn("_found", F.explode_outer(in_fields))
-        .select(
-            *rejected.drop("body", "error_code").columns,
-            F.coalesce("_found.path", F.lit("$")).alias("path"),
-            F.coalesce("_found.code", "error_code").alias("code"),
-            F.lit("error").alias("severity"),
-        )
-    )
-
-
 def warnings(documents: DataFrame, roles: Sequence[Role] = ROLES) -> DataFrame:
     """Just the warnings of ``findings``, for documents that are known to have no errors."""
     return documents.select(*identifiers(documents), F.inline(_warnings(roles)))

@@ -3,29 +3,159 @@
 Spark's own readers skip empty files and names that begin with ``_`` or ``.``, and its writers
 choose the names of their files. So these tasks reach the file system through Arrow instead. No list
 of files is ever collected.
+
+A file weighs its bytes plus a fixed cost for opening it. Tasks, and the batches within a task, are
+cut by that weight, so neither many small files nor a few large ones overload them. A task works on
+several files at once, because on an object store most of the time goes by in waiting.
 """
 
+import math
+import os
 import uuid
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
+from itertools import islice
 from pathlib import PurePosixPath
 
+import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterspark.session import checkpoint
+from rosterspark.operators.ordered import sum_before, with_measures
+from rosterspark.session import checkpoint, ship_library
 from rosterspark.sources.location import Location
 
+OPEN_COST_BYTES = 32 << 10
+TASK_BYTES = 128 << 20
+BATCH_BYTES = 16 << 20
+FILES_AT_ONCE = 16
+
+# No value in Spark can be longer than this.
+_LONGEST_VALUE = 2**31 - 16
+
 _ENTRIES = "path STRING, is_folder BOOLEAN, n_bytes BIGINT, modified_micros BIGINT"
-_ENTRY_TYPES = (pa.string(), pa.bool_(), pa.int64(), pa.int64())
+_LISTED_AT_ONCE = 10_000
+
+
+def batches_by_weight(n_bytes: np.ndarray, batch_bytes: int) -> Iterator[slice]:
+    """Cut files into runs that weigh at most ``batch_bytes``. A heavier file is a run of its own."""
+    ends, start = np.cumsum(np.append(0, n_bytes + OPEN_COST_BYTES)), 0
+    while start < len(n_bytes):
+        stop = max(int(np.searchsorted(ends, ends[start] + batch_bytes, "right")) - 1, start + 1)
+        yield slice(start, stop)
+        start = stop
+
+
+class Disk:
+    """One task's access to the files below a folder."""
+
+    def __init__(self, uri: str):
+        self._system, self._root = FileSystem.from_uri(uri)
+
+    def entries(self, path: str) -> Iterator[dict]:
+        """What a folder holds, or the file itself if it is one."""
+        own = self._system.get_file_info(self._address(path))
+        for entry in [own] if own.is_file else self._children(own.path):
+            yield {
+                "path": entry.path.removeprefix(self._root).lstrip("/"),
+                "is_folder": entry.type == FileType.Directory,
+                "n_bytes": entry.size or 0,
+                "modified_micros": (entry.mtime_ns or 0) // 1000,
+            }
+
+    def read(self, path: str) -> bytes | None:
+        try:
+            with self._system.open_input_file(self._address(path)) as stream:
+                return stream.read() if stream.size() <= _LONGEST_VALUE else None
+        except (FileNotFoundError, PermissionError):
+            return None
+
+    def write(self, path: str, content: bytes) -> bool:
+        """Give a file this content, and tell whether it had another."""
+        file = PurePosixPath(self._address(path))
+        found = self._system.get_file_info(str(file))
+        if found.size == len(content) and self.read(path) == content:
+            return False
+        if not found.is_file:
+            self._system.create_dir(str(file.parent))
+        pending = str(file.with_name(f".{uuid.uuid4().hex}.pending"))
+        with self._system.open_output_stream(pending, compression=None) as stream:
+            stream.write(content)
+        self._system.move(pending, str(file))
+        return True
+
+    def _address(self, path: str) -> str:
+        return f"{self._root}/{path}" if path else self._root
+
+    def _children(self, folder: str) -> Iterator[FileInfo]:
+        # Arrow hands over a folder's whole listing at once; a mounted disk can do better.
+        if isinstance(self._system, LocalFileSystem):
+            with os.scandir(folder) as children:
+                yield from (self._system.get_file_info(child.path) for child in children)
+        else:
+            yield from self._system.get_file_info(FileSelector(folder))
+
+
+def overlapped(action: Callable, *arguments: list) -> list:
+    """``map``, with ``FILES_AT_ONCE`` calls under way at a time."""
+    with ThreadPoolExecutor(FILES_AT_ONCE) as pool:
+        return list(pool.map(action, *arguments))
+
+
+def _list(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
+    disk = Disk(uri)
+
+    def entries() -> Iterator[dict]:
+        listings = (disk.entries(path) for batch in batches for path in batch["path"].to_pylist())
+        while some := list(islice(listings, FILES_AT_ONCE)):
+            # It is a listing's first entry that has to wait for the file system.
+            yield from filter(None, overlapped(lambda listing: next(listing, None), some))
+            yield from (entry for listing in some for entry in listing)
+
+    found = entries()
+    while some := list(islice(found, _LISTED_AT_ONCE)):
+        yield pa.RecordBatch.from_pylist(some)
+
+
+def _write(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
+    disk = Disk(uri)
+
+    def write_row(*paths_and_texts: str | bytes) -> int:
+        return sum(map(disk.write, paths_and_texts[::2], paths_and_texts[1::2]))
+
+    for batch in batches:
+        written = overlapped(write_row, *(column.to_pylist() for column in batch.columns))
+        yield pa.record_batch({"files": [sum(written)]})
+
+
+def _n_tasks(spark: SparkSession, weight: int) -> int:
+    return max(math.ceil(weight / TASK_BYTES), spark.sparkContext.defaultParallelism)
+
+
+def dealt_by_count(rows: DataFrame, n_files: int) -> DataFrame:
+    """Rows that stand for so many small files, spread evenly over as many tasks as those need."""
+    return rows.repartition(_n_tasks(rows.sparkSession, n_files * OPEN_COST_BYTES))
+
+
+def dealt_by_size(files: DataFrame) -> DataFrame:
+    """Rows of ``Folder.files`` in tasks of equal weight, give or take one file."""
+    weight = F.col("n_bytes") + OPEN_COST_BYTES
+    total = files.agg(F.sum(weight)).first()[0] or 0
+    n_tasks = _n_tasks(files.sparkSession, total)
+    blocks = files.selectExpr("*", "true AS _is_cut", f"pmod(hash(path), {n_tasks}) AS _block")
+    lined_up = with_measures(blocks, [], ["path"], before=sum_before(weight))
+    task = F.expr(f"int(before DIV {total // n_tasks + 1})")
+    return lined_up.repartitionById(n_tasks, task).select(files.columns)
 
 
 class Folder:
     """A folder whose files are named by relative paths in a column."""
 
     def __init__(self, spark: SparkSession, path: str):
+        ship_library(spark)
         self.spark, self.location = spark, Location(spark, path)
         self._uri = self.location.uri.replace("s3a://", "s3://", 1)
 
@@ -36,82 +166,37 @@ class Folder:
         """
         if not self.location.exists():
             raise FileNotFoundError(self.location.path)
-        uri = self._uri
-
-        def list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            file_system, root = FileSystem.from_uri(uri)
-            for path in (path for batch in batches for path in batch["path"].to_pylist()):
-                own = file_system.get_file_info(str(PurePosixPath(root, path)))
-                found = [own] if own.is_file else file_system.get_file_info(FileSelector(own.path))
-                columns = {
-                    "path": [entry.path.removeprefix(root).lstrip("/") for entry in found],
-                    "is_folder": [entry.type == FileType.Directory for entry in found],
-                    "n_bytes": [entry.size or 0 for entry in found],
-                    "modified_micros": [(entry.mtime_ns or 0) // 1000 for entry in found],
-                }
-                yield pa.record_batch(columns, schema=pa.schema(zip(columns, _ENTRY_TYPES)))
-
-        levels, folders = [], self.spark.sql("SELECT '' AS path")
-        while not folders.isEmpty():
-            levels.append(checkpoint(self.dealt_out(folders).mapInArrow(list_entries, _ENTRIES)))
+        levels, folders, n_folders = [], self.spark.sql("SELECT '' AS path"), 1
+        while n_folders:
+            levels.append(checkpoint(folders.mapInArrow(partial(_list, uri=self._uri), _ENTRIES)))
             folders = levels[-1].where("is_folder").select("path")
+            n_folders = folders.count()
+            folders = dealt_by_count(folders, n_folders)
         return reduce(DataFrame.union, levels).where("NOT is_folder").drop("is_folder")
 
-    def dealt_out(self, paths: DataFrame) -> DataFrame:
-        """Rows spread over all cores. A path is too short for Spark to see the work behind it."""
-        return paths.repartition(self.spark.sparkContext.defaultParallelism)
+    def content(self, path: Column | str, n_bytes: Column | str | None = None) -> Column:
+        """The bytes of the file at each path; null if it cannot be read.
 
-    def content(self, path: Column | str) -> Column:
-        """The bytes of the file at each path; null if the path is null or cannot be read."""
-        uri = self._uri
-
-        def read(paths: pa.Array) -> pa.Array:
-            file_system, root = FileSystem.from_uri(uri)
-
-            def read_one(path: str) -> bytes | None:
-                try:
-                    with file_system.open_input_file(str(PurePosixPath(root, path))) as stream:
-                        return stream.read()
-                except (FileNotFoundError, PermissionError):
-                    return None
+        Given the files' sizes, a task holds no more of them at a time than fill one batch.
+        """
+        uri, batch_bytes = self._uri, BATCH_BYTES
 
-            contents = [None if path is None else read_one(path) for path in paths.to_pylist()]
-            return pa.array(contents, pa.binary())
+        def read(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+            disk = Disk(uri)
+            for paths, sizes in batches:
+                for run in batches_by_weight(sizes.to_numpy(), batch_bytes):
+                    yield pa.array(overlapped(disk.read, paths[run].to_pylist()), pa.binary())
 
-        return F.arrow_udf(read, "binary").asNondeterministic()(path)
+        size = F.lit(0) if n_bytes is None else F.zeroifnull(n_bytes)
+        return F.arrow_udf(read, "binary").asNondeterministic()(path, size.cast("long"))
 
-    def write(self, rows: DataFrame, path: Column, text: Column) -> int:
-        """Give each row's file its UTF-8 text, and count the files that did not hold it already.
+    def write(self, rows: DataFrame, *files: tuple[Column, Column]) -> int:
+        """Write each row's ``(path, text)`` files in turn, and count those that changed.
 
-        Paths must be unique. A file is written under another name and then moved into place, so it
-        is never seen half written, and a task that is retried does no harm.
+        Paths must be unique. A file is written in UTF-8 under another name and then moved into
+        place, so it is never seen half written, and a task that is retried does no harm.
         """
-        uri = self._uri
-
-        def write_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            file_system, root = FileSystem.from_uri(uri)
-
-            def holds(file: str, content: bytes) -> bool:
-                if file_system.get_file_info(file).size != len(content):
-                    return False
-                with file_system.open_input_file(file) as stream:
-                    return stream.read() == content
-
-            def write_one(path: pa.Scalar, text: pa.Scalar) -> bool:
-                file, content = PurePosixPath(root, path.as_py()), text.as_buffer().to_pybytes()
-                if holds(str(file), content):
-                    return False
-                pending = str(file.with_name(f".{uuid.uuid4().hex}.pending"))
-                file_system.create_dir(str(file.parent))
-                with file_system.open_output_stream(pending, compression=None) as stream:
-                    stream.write(content)
-                file_system.move(pending, str(file))
-                return True
-
-            for batch in batches:
-                yield pa.record_batch(
-                    {"files": [sum(map(write_one, batch["path"], batch["text"]))]}
-                )
-
-        files = rows.select(path.alias("path"), text.alias("text"))
-        return files.mapInArrow(write_all, "files BIGINT").agg(F.sum("files")).first()[0] or 0
+        columns = [column for path, text in files for column in (path, text.cast("binary"))]
+        named = rows.select([column.alias(f"column_{n}") for n, column in enumerate(columns)])
+        counts = named.mapInArrow(partial(_write, uri=self._uri), "files BIGINT")
+        return counts.agg(F.sum("files")).first()[0] or 0

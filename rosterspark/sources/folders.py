@@ -8,15 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterspark.session import checkpoint
-from rosterspark.sources.files import Folder
+from rosterspark.sources.files import Folder, dealt_by_size
 
 # What exports leave beside their documents. Every other file in a folder is taken for a document.
 BOOKKEEPING_FILES = ("_SUCCESS", ".*.crc", ".*.pending")
 
-# A larger file is no schedule. It is rejected without being read.
-MAX_DOCUMENT_BYTES = 16 << 20
-
-_TEAM_FOLDER = r".*/team_id=([^/]*)/"
+_TEAM_FOLDER = r"(?:.*/|^)team_id=([^/]*)/"
 
 
 def team_folder(team_id: Column) -> Column:
@@ -24,14 +21,29 @@ def team_folder(team_id: Column) -> Column:
     return F.concat(F.lit("team_id="), F.replace(F.url_encode(team_id), F.lit("+"), F.lit("%20")))
 
 
+def team_file(name: str) -> Column:
+    """The path ``team_id=<team>/<name>`` for a row's team."""
+    return F.concat_ws("/", team_folder(F.col("team_id")), F.lit(name))
+
+
 def month_file(name: str) -> Column:
     """The path ``team_id=<team>/<year>-<month>/<name>`` for a row's team and period."""
     month = F.substring(F.col("period").cast("string"), 1, 7)
     return F.concat_ws("/", team_folder(F.col("team_id")), month, F.lit(name))
 
 
-def _percent_decoded(text: Column) -> Column:
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+def team_of(path: Column) -> Column:
+    """The team of the nearest ``team_folder`` in a path; null if there is none."""
+    name = F.regexp_extract(path, _TEAM_FOLDER, 1)
+    decoded = F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return F.when(path.rlike(_TEAM_FOLDER), F.coalesce(decoded, name))
+
+
+def body_of(content: Column) -> Column:
+    """A file's text. Bytes that are not UTF-8 become a character that JSON allows nowhere."""
+    text = content.cast("string")
+    marks = (F.lit("\N{REPLACEMENT CHARACTER}"), F.lit("\N{SUBSTITUTE}"))
+    return F.when(F.is_valid_utf8(text), text).otherwise(F.replace(F.make_valid_utf8(text), *marks))
 
 
 def _has_part_like(path: Column, patterns: Sequence[str]) -> Column:
@@ -51,24 +63,16 @@ def read_schedule_folder(
     Only files and directories named like ``ignore`` or ``BOOKKEEPING_FILES`` are left out; ``*`` is
     a wildcard. The team is ``team_id``, or else the nearest ``team_id=`` directory above the file,
     or else null. A file is saved when it was last modified, and its ``save_id`` is a hash of its
-    path, time and content. Files that are empty, unreadable, huge or not UTF-8 get a body that
-    parsing rejects. The files are read once, now, so later edits do not change the result.
+    path, time and content. Every file is read whole, whatever its size; only one that cannot be read
+    has a null body. The files are read once, now, so later edits do not change the result.
     """
     source = Folder(spark, folder)
     files = source.files().where(~_has_part_like(F.col("path"), [*BOOKKEEPING_FILES, *ignore]))
-    files = source.dealt_out(files).select(
-        "modified_micros",
-        F.concat_ws(
-            "/", F.lit(unquote(source.location.uri)), F.nullif("path", F.lit(""))
-        ).alias("uri"),
-        source.content(
-            F.when(F.col("n_bytes") <= MAX_DOCUMENT_BYTES, F.col("path"))
-        ).alias("content"),
+    uri = F.concat_ws("/", F.lit(unquote(source.location.uri)), F.nullif("path", F.lit("")))
+    files = dealt_by_size(files).select(
+        "modified_micros", uri.alias("uri"), source.content("path", "n_bytes").alias("content")
     )
-    named_team = _percent_decoded(F.regexp_extract("uri", _TEAM_FOLDER, 1))
-    team = F.coalesce(F.lit(team_id), F.when(F.col("uri").rlike(_TEAM_FOLDER), named_team))
-    text = F.coalesce(F.col("content").cast("string"), F.lit(""))
-    garbled = F.concat(F.lit("\N{REPLACEMENT CHARACTER}"), F.make_valid_utf8(text))
+    team = F.coalesce(F.lit(team_id), team_of(F.col("uri")))
     epoch = F.expr("TIMESTAMP_NTZ '1970-01-01'")
     saved_at = F.timestamp_add("MICROSECOND", "modified_micros", epoch)
     return checkpoint(
@@ -79,7 +83,7 @@ def read_schedule_folder(
             saved_at.alias("saved_at"),
             saved_at.alias("received_at"),
             F.lit(message).cast("string").alias("message"),
-            F.when(F.is_valid_utf8(text), text).otherwise(garbled).alias("body"),
+            body_of(F.col("content")).alias("body"),
         )
     )
 
@@ -92,6 +96,6 @@ def write_new_folder(rows: DataFrame, folder: str, path: Column, text: Column) -
     target = Folder(rows.sparkSession, folder)
     if target.location.exists():
         raise FileExistsError(f"{target.location.path} exists; exports go to a new folder")
-    count = target.write(rows, path, text)
+    count = target.write(rows.hint("rebalance"), (path, text))
     (target.location / "_SUCCESS").create("")
     return count

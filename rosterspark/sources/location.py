@@ -53,11 +53,15 @@ class Location:
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise FileExistsError(target.path)
 
+    def make_folder(self) -> None:
+        """Make the folder, unless it exists."""
+        self._fs.mkdirs(self._path)
+
     def make_temporary(self) -> None:
         """Make a new folder that is removed when the process ends. Fails if it exists."""
         if self.exists():
             raise FileExistsError(self.path)
-        self._fs.mkdirs(self._path)
+        self.make_folder()
         self._fs.deleteOnExit(self._path)
 
     def remove_temporary(self) -> None:

@@ -1,22 +1,21 @@
-"""A folder of output tables that change together, one commit at a time.
+"""A folder of output tables to which runs append plain Parquet or JSON Lines.
 
-Files are only ever added. Every write goes to a new segment folder, and a commit makes its
-segments visible by publishing one small manifest::
+A run writes the rows that it changes to new folders, and then one marker that lists what to read::
 
-    <store>/<table>/segment=00000002-5f3a9c1e-rows/[period=2026-05-01/]part-*.parquet
+    <store>/<table>/run=00000002-5f3a9c1e/[period=2026-05-01/]part-*.parquet
     <store>/_commits/00000002.json
 
-So a run that stops midway leaves the previous state intact, and a run writes only what it changes.
-A store has one writer at a time; a commit fails if it finds that another was published first.
+A table's current rows are those of each key's latest run. Without its marker a run does not count,
+so one that stops midway leaves the tables as they were. A store has one writer at a time; a commit
+fails if it finds that another came first.
 """
 
 import json
 import uuid
-from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,9 +25,6 @@ from rosterspark.operators.keyed import join_on, narrowed, per_key
 from rosterspark.session import scratch_folder, side_by_side
 from rosterspark.sources.location import Location
 
-# A month's small recent folders are merged once it is spread over more than this many.
-MAX_PIECES = 32
-
 # Up to this size, stored rows are simply joined with a batch, without filtering them first.
 SMALL_BYTES = 64 << 20
 
@@ -36,31 +32,25 @@ SMALL_BYTES = 64 << 20
 _NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
 
 
-class _Piece(NamedTuple):
-    """One folder of files: what a segment holds of one month, or all of it if unpartitioned."""
-
-    segment: str
-    partition: str
-    # Whether its keys take the place of equal keys in earlier pieces.
-    supersedes: bool
-    n_bytes: int
-
-    @property
-    def has_rows(self) -> bool:
-        return self.segment.endswith("-rows")
+def _month_in(folder: str) -> str:
+    """The month that a folder holds; empty in a table without partitions."""
+    return folder.partition("/")[2].partition("=")[2]
 
 
 @dataclass(frozen=True, eq=False)
 class Table:
     """A stored table. Rows that share ``key`` are replaced together.
 
-    ``month`` names a column to partition the files by. The key must determine its value.
+    ``month`` names a column to partition the files by. The key must determine its value. A table of
+    details names the table of its ``header``, which has the same key and is written in the same
+    runs. Its rows then go with their header row, also when a later run has none for that key.
     """
 
     name: str
     key: Sequence[str] = ()
     month: str | None = None
     format: str = "parquet"
+    header: str | None = None
 
     @property
     def address(self) -> list[str]:
@@ -70,25 +60,23 @@ class Table:
 
     def append(self, rows: DataFrame) -> "Change":
         """Add rows whose keys are not stored yet."""
-        return Change(self, rows)
+        return Change(self, rows, "append")
 
-    def upsert(self, rows: DataFrame, clear: DataFrame | None = None) -> "Change":
-        """Replace the stored rows of every key found in ``rows`` or ``clear`` by ``rows``."""
-        return Change(self, rows, supersedes=True, clear=clear)
+    def upsert(self, rows: DataFrame) -> "Change":
+        """Add rows in place of the stored ones with the same keys."""
+        return Change(self, rows, "upsert")
 
     def replace(self, rows: DataFrame) -> "Change":
         """Make ``rows`` the whole content of the table."""
-        return Change(self, rows, retires=lambda piece: True)
+        return Change(self, rows, "replace")
 
 
 class Change(NamedTuple):
-    """What one commit does to one table."""
+    """What one run does to one table."""
 
     table: Table
     rows: DataFrame
-    supersedes: bool = False
-    clear: DataFrame | None = None
-    retires: Callable[[_Piece], bool] = lambda piece: False
+    mode: Literal["append", "upsert", "replace"]
 
 
 @dataclass(frozen=True)
@@ -107,20 +95,8 @@ class Extent:
     def n_rows(self) -> int:
         return sum(self._rows_per_month.values())
 
-    def touches(self, piece: _Piece) -> bool:
-        return not piece.partition or piece.partition.partition("=")[2] in self._rows_per_month
-
-
-def _worth_merging(pieces: list[_Piece]) -> list[_Piece]:
-    """The newer half of a month's pieces, and older ones for as long as they are small beside them.
-
-    A large piece is only rewritten once twice its size has arrived after it, so a row is rewritten
-    a logarithmic number of times.
-    """
-    first = (len(pieces) - 1) // 2
-    while first and 2 * pieces[first - 1].n_bytes <= sum(p.n_bytes for p in pieces[first:]):
-        first -= 1
-    return pieces[first:]
+    def touches(self, folder: str) -> bool:
+        return not _month_in(folder) or _month_in(folder) in self._rows_per_month
 
 
 class Store:
@@ -130,71 +106,62 @@ class Store:
         self.spark = spark
         self.root = str(root or scratch_folder(spark)).rstrip("/")
         self._commits = Location(spark, f"{self.root}/_commits")
-        self._manifest = {"identity": uuid.uuid4().hex, "version": 0, "tables": {}, "batches": {}}
+        self._marker = {"identity": uuid.uuid4().hex, "version": 0, "tables": {}, "batches": {}}
         if published := [name for name in self._commits.names() if name.endswith(".json")]:
-            self._manifest |= json.loads((self._commits / max(published)).read_text())
+            self._marker |= json.loads((self._commits / max(published)).read_text())
 
     @property
     def identity(self) -> str:
         """Tells this store from any other, also from a later one in the same place."""
-        return self._manifest["identity"]
+        return self._marker["identity"]
 
     @property
     def version(self) -> int:
-        """How many commits have been published."""
-        return self._manifest["version"]
+        """How many runs have been committed."""
+        return self._marker["version"]
 
     @property
     def table_names(self) -> list[str]:
-        return list(self._manifest["tables"])
+        return list(self._marker["tables"])
 
     def table(self, name: str) -> Table:
         """A stored table by name, for readers that do not have its definition."""
-        state = self._state(name)
-        return Table(name, state["key"], state["month"], state["format"])
+        return Table(name, **self._entry(name)["definition"])
 
     def __contains__(self, table: Table) -> bool:
-        return table.name in self._manifest["tables"]
+        return table.name in self._marker["tables"]
 
     def has_batch(self, stream: str, batch_id: int) -> bool:
         """Whether this micro-batch of a stream has been committed already."""
-        return batch_id <= self._manifest["batches"].get(stream, -1)
+        return batch_id <= self._marker["batches"].get(stream, -1)
 
     def folders(self, table: Table) -> list[str]:
         """The folders that the table is now read from. Its other folders are no longer needed."""
-        return [self._folder(table, piece) for piece in self._pieces(table)]
+        return [f"{self.root}/{table.name}/{name}" for name in self._entry(table.name)["folders"]]
 
     def read(self, table: Table) -> DataFrame:
         """The current rows of a table."""
-        return self._current(table, self._pieces(table))
+        return self._current(table, lambda folder: True, lambda scan: scan)
 
     def read_near(
         self, table: Table, rows: DataFrame, by: Sequence[str] = (), extent: Extent | None = None
     ) -> DataFrame:
         """The stored rows that match one of ``rows`` in month and key, and maybe some others.
 
-        Only the months in question are read, and their scans are filtered by the keys before any
-        updates are merged. ``by`` names columns to match on in place of the table's key. Lookups
-        can share the ``extent`` of a batch that their ``rows`` are drawn from. Before the table's
-        first write the result is an empty frame with the columns of ``rows``.
+        Only the months in question are read, and their scans are filtered by the keys. ``by`` names
+        columns to match on instead, which the key must determine. Lookups can share the ``extent``
+        of a batch that their ``rows`` are drawn from. Before the table's first write the result is
+        an empty frame with the columns of ``rows``.
         """
         if table not in self:
             return rows.limit(0)
-        extent = extent or Extent(rows, table.month)
-        pieces = list(filter(extent.touches, self._pieces(table)))
-        if sum(piece.n_bytes for piece in pieces) <= SMALL_BYTES:
-            return self._current(table, pieces)
+        extent, sizes = extent or Extent(rows, table.month), self._entry(table.name)["folders"]
+        is_small = sum(sizes[folder] for folder in filter(extent.touches, sizes)) <= SMALL_BYTES
 
         def near_batch(scan: DataFrame) -> DataFrame:
-            return narrowed(scan, rows, by or table.key, extent.n_rows)
-
-        def near_older(upserts: DataFrame, older: DataFrame) -> DataFrame:
-            # A cleared key has no other columns, so then the older rows say which keys matter.
-            if set(by) <= set(table.address):
-                return near_batch(upserts)
-            return narrowed(upserts, older, table.key)
+            return scan if is_small else narrowed(scan, rows, by or table.key, extent.n_rows)
 
-        return self._current(table, pieces, near_batch, near_older)
+        return self._current(table, extent.touches, near_batch)
 
     def unseen(self, table: Table, rows: DataFrame, extent: Extent | None = None) -> DataFrame:
         """Those of ``rows`` whose key is not stored yet."""
@@ -207,133 +174,86 @@ class Store:
 
         ``batch`` records the stream and micro-batch that they come from, in the same step.
         """
-        self._commit(changes, batch)
-        for change in changes:
-            crowded = (own for own in self._months(change.table) if len(own) > MAX_PIECES)
-            self._merge(change.table, [piece for own in crowded for piece in _worth_merging(own)])
-
-    def compact(self, table: Table) -> None:
-        """Rewrite every month that lies in several folders into one."""
-        self._merge(table, [piece for own in self._months(table) if len(own) > 1 for piece in own])
-
-    def _months(self, table: Table) -> list[list[_Piece]]:
-        """Each month's pieces, oldest first."""
-        months = defaultdict(list)
-        for piece in self._pieces(table):
-            months[piece.partition].append(piece)
-        return list(months.values())
-
-    def _merge(self, table: Table, newest: list[_Piece]) -> None:
-        """Replace the newest pieces of some months by their rows and the keys that they clear."""
-        if not newest:
-            return
-        cleared = [piece for piece in newest if not piece.has_rows]
-        change = Change(
-            table,
-            self._current(table, newest),
-            supersedes=any(piece.supersedes for piece in newest),
-            clear=per_key(self._load(table, cleared), table.address) if cleared else None,
-            retires=set(newest).__contains__,
-        )
-        self._commit([change], batch=None)
-
-    def _commit(self, changes: Sequence[Change], batch: tuple[str, int] | None) -> None:
-        name = f"{self.version + 1:08d}-{uuid.uuid4().hex[:8]}"
-        states = side_by_side(self.spark, lambda change: self._apply(change, name), changes)
-        manifest = self._manifest | {
-            "tables": self._manifest["tables"] | dict(states),
-            "batches": self._manifest["batches"] | dict([batch] if batch else []),
+        run = f"{self.version + 1:08d}-{uuid.uuid4().hex[:8]}"
+        entries = side_by_side(self.spark, lambda change: self._apply(change, run), changes)
+        marker = self._marker | {
+            "tables": self._marker["tables"] | dict(entries),
+            "batches": self._marker["batches"] | dict([batch] if batch else []),
         }
-        if manifest != self._manifest:
-            self._publish(manifest | {"version": self.version + 1}, name)
-
-    def _apply(self, change: Change, commit: str) -> tuple[str, dict]:
-        """Write one change, and return its table's name and entry for the next manifest."""
-        table = change.table
-        pieces = [piece for piece in self._pieces(table) if not change.retires(piece)]
-        if pieces and self.table(table.name).month != table.month:
-            raise ValueError(
-                f"{self.root} holds {table.name} with other partitions than are asked for"
-            )
-        occupied = {piece.partition for piece in pieces} if change.supersedes else set()
-        if change.clear is not None and occupied:
-            keys = change.clear.select(table.address)
-            cleared = self._write(table, f"{commit}-cleared", keys, occupied)
-            pieces += [piece for piece in cleared if piece.supersedes]
-        pieces += self._write(table, f"{commit}-rows", change.rows, occupied)
+        if marker != self._marker:
+            marker["version"] += 1
+            pending = self._commits / f"{run}.pending"
+            pending.create(json.dumps(marker))
+            pending.rename(self._commits / f"{marker['version']:08d}.json")
+            self._marker = marker
+
+    def compact(self) -> None:
+        """Write the current rows of all tables as one run, so that reading needs no other."""
+        if tables := [self.table(name) for name in self.table_names]:
+            self.commit(*(table.replace(self.read(table)) for table in tables))
+
+    def _apply(self, change: Change, run: str) -> tuple[str, dict]:
+        """Write one change, and return its table's name and entry for the next marker."""
+        table, earlier, revised = change.table, {}, set()
+        if table in self and change.mode != "replace":
+            entry = self._entry(table.name)
+            earlier, revised = entry["folders"], set(entry["revised_months"])
+            if earlier and self.table(table.name).month != table.month:
+                raise ValueError(f"{self.root} holds {table.name} with other partitions")
+        written = self._write(table, f"run={run}", change.rows)
+        if change.mode == "upsert":
+            revised |= set(map(_month_in, earlier)) & set(map(_month_in, written))
+        definition = {name: getattr(table, name) for name in ("month", "format", "header")}
         return table.name, {
-            "key": list(table.key),
-            "month": table.month,
-            "format": table.format,
+            "definition": {"key": list(table.key), **definition},
             "schema": change.rows.schema.toNullable().jsonValue(),
-            "pieces": [list(piece) for piece in pieces],
+            "folders": earlier | written,
+            "revised_months": sorted(revised),
         }
 
-    def _write(
-        self, table: Table, segment: str, rows: DataFrame, superseded: set[str]
-    ) -> list[_Piece]:
-        """Write a new segment and return those of its pieces that got any rows."""
-        folder = Location(self.spark, f"{self.root}/{table.name}/segment={segment}")
+    def _write(self, table: Table, run: str, rows: DataFrame) -> dict[str, int]:
+        """Write a run's rows, and return the folders that got any, with their sizes."""
+        target = Location(self.spark, f"{self.root}/{table.name}/{run}")
         if table.month:
             # Files of a good size: neither one per task and month, nor one for a whole huge month.
             by_month = rows.hint("rebalance", table.month)
-            by_month.write.save(folder.path, table.format, partitionBy=table.month)
-            partitions = sorted(name for name in folder.names() if "=" in name)
+            by_month.write.save(target.path, table.format, partitionBy=table.month)
+            partitions = sorted(name for name in target.names() if "=" in name)
         else:
-            rows.write.save(folder.path, table.format)
-            written = self.spark.read.load(folder.path, table.format, rows.schema)
+            rows.write.save(target.path, table.format)
+            written = self.spark.read.load(target.path, table.format, rows.schema)
             partitions = [] if written.isEmpty() else [""]
-        return [_Piece(segment, p, p in superseded, (folder / p).size()) for p in partitions]
-
-    def _publish(self, manifest: dict, commit: str) -> None:
-        pending = self._commits / f"{commit}.pending"
-        pending.create(json.dumps(manifest))
-        pending.rename(self._commits / f"{manifest['version']:08d}.json")
-        self._manifest = manifest
+        return {f"{run}/{partition}": (target / partition).size() for partition in partitions}
 
     def _current(
-        self,
-        table: Table,
-        pieces: list[_Piece],
-        narrow: Callable[[DataFrame], DataFrame] = lambda scan: scan,
-        narrow_upserts: Callable[[DataFrame, DataFrame], DataFrame] = lambda scan, older: scan,
+        self, table: Table, wanted: Callable[[str], bool], narrow: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
-        """The rows of ``pieces`` that no later one supersedes. Segment names sort by age.
-
-        Only a piece that is followed by an upsert in its own month goes through a join. The two
-        functions filter the scans of rows and of upserted keys before that.
-        """
-        upserts = [piece for piece in pieces if piece.supersedes]
-        last_upsert = {piece.partition: piece.segment for piece in upserts}
-        settled, contested = [], []
-        for piece in pieces:
-            if piece.has_rows:
-                outdated = piece.segment < last_upsert.get(piece.partition, "")
-                (contested if outdated else settled).append(piece)
-        rows = narrow(self._load(table, settled))
-        if contested:
-            older = narrow(self._load(table, contested))
-            upserted = narrow_upserts(self._load(table, upserts), older)
-            newest = per_key(upserted, table.key, _newest=F.max("segment"))
-            compared = join_on(older, newest, table.key, "left")
-            rows = rows.union(compared.where("(_newest > segment) IS NOT TRUE").drop("_newest"))
-        return rows.drop("segment")
-
-    def _load(self, table: Table, pieces: list[_Piece]) -> DataFrame:
-        schema = StructType.fromJson(self._state(table.name)["schema"]).add("segment", StringType())
-        folders = [self._folder(table, piece) for piece in pieces]
-        options = {"basePath": f"{self.root}/{table.name}"} if folders else {}
-        rows = self.spark.read.load(folders, table.format, schema, **options)
+        """The rows of each key's latest run. Only months that were revised go through a join."""
+        header = self.table(table.header or table.name)
+        revised = set(self._entry(header.name)["revised_months"])
+
+        def folders(of: Table, is_revised: bool) -> list[str]:
+            own = filter(wanted, self._entry(of.name)["folders"])
+            if of.month and header.month:
+                return [folder for folder in own if (_month_in(folder) in revised) == is_revised]
+            return list(own) if bool(revised) == is_revised else []
+
+        rows = narrow(self._scan(table, folders(table, is_revised=False)))
+        if contested := folders(table, is_revised=True):
+            runs = narrow(self._scan(header, folders(header, is_revised=True)))
+            latest = per_key(runs, table.key, _latest=F.max("run"))
+            compared = join_on(narrow(self._scan(table, contested)), latest, table.key, "left")
+            rows = rows.union(compared.where("(_latest > run) IS NOT TRUE").drop("_latest"))
+        return rows.drop("run")
+
+    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
+        schema = StructType.fromJson(self._entry(table.name)["schema"]).add("run", StringType())
+        base = f"{self.root}/{table.name}"
+        paths, options = [f"{base}/{f}" for f in folders], {"basePath": base} if folders else {}
+        rows = self.spark.read.load(paths, table.format, schema, **options)
         return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
-    def _state(self, name: str) -> dict:
-        if name not in self._manifest["tables"]:
+    def _entry(self, name: str) -> dict:
+        if name not in self._marker["tables"]:
             raise LookupError(f"{self.root} holds no table {name}")
-        return self._manifest["tables"][name]
-
-    def _pieces(self, table: Table) -> list[_Piece]:
-        listed = self._state(table.name)["pieces"] if table in self else []
-        return [_Piece(*piece) for piece in listed]
-
-    def _folder(self, table: Table, piece: _Piece) -> str:
-        return f"{self.root}/{table.name}/segment={piece.segment}/{piece.partition}"
+        return self._marker["tables"][name]

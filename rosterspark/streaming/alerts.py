@@ -14,7 +14,7 @@ from rosterspark.sources.tables import Tables
 from rosterspark.streaming.feed import Feed, replay
 
 ALERTS = Table("dropout_alerts", month="month")
-ESCALATIONS = Table("escalations", PERSON_DAY, month="month")
+CASES = Table("dropout_cases", PERSON_DAY, month="month")
 
 SHIFTS = Table("seen_shifts", PERSON_DAY, month="month")
 POSTINGS = Table("earliest_postings", PERSON_DAY, month="month")
@@ -65,17 +65,10 @@ def stream_dropout_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def follow_escalations(feed: Feed, store: Store) -> StreamingQuery:
-    """Keep the dropouts for which no replacement was named within a day of the first notice.
-
-    A case is listed from its first notice on, and withdrawn as soon as a notice, however late it
-    arrives, shows that it was resolved in time. ``opened_at`` tells when its day runs out.
-    """
-    in_time = f"resolved_at <= opened_at + {ESCALATE_AFTER}"
+    """Keep when each dropout was first reported, and when a replacement was first named."""
 
     def changes(cases: DataFrame) -> list[Change]:
-        cases = with_month(cases)
-        overdue = cases.where(f"({in_time}) IS NOT TRUE")
-        return [ESCALATIONS.upsert(overdue, clear=cases.where(in_time))]
+        return [CASES.upsert(with_month(cases))]
 
     cases = (
         _notices(feed)
@@ -89,9 +82,19 @@ def follow_escalations(feed: Feed, store: Store) -> StreamingQuery:
     return feed.start("escalations", cases, store, changes, stateful=True, output_mode="update")
 
 
+def escalations(store: Store) -> DataFrame:
+    """The dropouts for which no replacement was named within a day of the first notice.
+
+    A case is listed from its first notice on, and withdrawn as soon as a notice, however late it
+    arrives, shows that it was resolved in time. ``opened_at`` tells when its day runs out.
+    """
+    in_time = f"resolved_at <= opened_at + {ESCALATE_AFTER}"
+    return store.read(CASES).where(f"({in_time}) IS NOT TRUE").drop("month")
+
+
 def stream_unresolved_dropouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Escalate the dropouts that had no replacement a day after their first notice."""
-    return replay(spark, data_dir, follow_escalations).read(ESCALATIONS).drop("month")
+    return escalations(replay(spark, data_dir, follow_escalations))
 
 
 def follow_commitment_conflicts(feed: Feed, store: Store) -> StreamingQuery:

@@ -4,18 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rosterspark.functions.dates import month_of
 from rosterspark.jobs.intake import parse_for_loading
 from rosterspark.jobs.publishing import REPORTS, report_changes
 from rosterspark.model import SAVE_ORDER, TEAM_MONTH
-from rosterspark.operators.intervals import EDITED_FILE, editing_sessions, save_bursts
+from rosterspark.operators.intervals import EDITED_FILE, SESSION_GAP, editing_sessions, save_bursts
 from rosterspark.operators.keyed import having, join_on
 from rosterspark.operators.parsing import valid_saves
+from rosterspark.session import checkpoint
 from rosterspark.sources.store import Change, Extent, Store, Table
 from rosterspark.streaming.counters import add_counts
 from rosterspark.streaming.feed import Feed, replay
 
 SAVE_COUNTS = Table("save_counts", TEAM_MONTH, month="period")
-SESSIONS = Table("editing_sessions", EDITED_FILE)
+# A session that runs over the end of a month is stored as one part in each.
+SESSIONS = Table("editing_sessions", (*EDITED_FILE, "month"), month="month")
 
 
 def follow_reports(feed: Feed, store: Store) -> StreamingQuery:
@@ -45,19 +48,29 @@ def follow_editing_sessions(feed: Feed, store: Store) -> StreamingQuery:
     """Merge each batch's saves into the stored sessions of the files that they touch.
 
     Spark's own session window would need a watermark and drop the saves behind it. Here a save
-    may come any time later, and may join two stored sessions into one.
+    may come any time later, and may join two stored sessions into one. A batch reads only the
+    months in which its own saves were made, however long the history is.
     """
 
     def changes(saves: DataFrame) -> list[Change]:
-        bursts = save_bursts(saves)
-        earlier = having(store.read_near(SESSIONS, bursts), saves, EDITED_FILE)
-        return [SESSIONS.upsert(editing_sessions(bursts.unionByName(earlier)))]
+        saves = saves.withColumn("month", month_of("saved_at"))
+        bursts = checkpoint(save_bursts(saves, SESSIONS.key))
+        earlier = having(store.read_near(SESSIONS, bursts), bursts, SESSIONS.key)
+        return [SESSIONS.upsert(editing_sessions(bursts.unionByName(earlier), SESSIONS.key))]
 
     saves = feed.stream("schedule_files").select(*EDITED_FILE, *SAVE_ORDER)
     distinct = saves.dropDuplicates(["save_id"])
     return feed.start("editing_sessions", distinct, store, changes, stateful=True)
 
 
+def stored_sessions(store: Store) -> DataFrame:
+    """All editing sessions so far. Only those close to the turn of a month need joining up."""
+    parts = store.read(SESSIONS)
+    reach = (F.col("started_at") - SESSION_GAP, F.col("ended_at") + SESSION_GAP)
+    is_whole = month_of(reach[0]) == month_of(reach[1])
+    return parts.where(is_whole).drop("month").unionByName(editing_sessions(parts.where(~is_whole)))
+
+
 def stream_editing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each file's saves into sessions that end after more than 30 quiet minutes."""
-    return replay(spark, data_dir, follow_editing_sessions).read(SESSIONS)
+    return stored_sessions(replay(spark, data_dir, follow_editing_sessions))

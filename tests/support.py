@@ -85,6 +85,19 @@ def stored_contents(store: Store) -> dict[str, list[str]]:
     }
 
 
+class WatchedStore(Store):
+    """Notes the folders that any of its reads would scan."""
+
+    scanned = frozenset()
+
+    def _scan(self, stored, folders):
+        self.scanned |= {Path(self.root, stored.name, folder) for folder in folders}
+        return super()._scan(stored, folders)
+
+    def bytes_scanned(self) -> int:
+        return sum(file.stat().st_size for folder in self.scanned for file in folder.iterdir())
+
+
 def document(**changes) -> dict:
     """A small valid document with made-up names. ``changes`` replace sections or header fields."""
     meta = {

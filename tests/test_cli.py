@@ -9,6 +9,7 @@ import rosterspark
 from rosterspark.catalog import QUERIES, STREAMS
 from rosterspark.cli import main
 from rosterspark.sources.store import Store, Table
+from rosterspark.streaming.alerts import escalations
 from tests.support import assert_same_rows, document, file_times, read_rows, stated, write_table
 
 
@@ -100,6 +101,35 @@ def test_check_shows_findings_and_fails_only_on_blocked_files(spark, messy_dir,
     assert "_empty" in capsys.readouterr().out
 
 
+def test_locate_prints_every_error_with_its_file_and_place(spark, tmp_path, capsys):
+    files = team_files(tmp_path, may=document())
+    assert cli("locate", "--input", files) == 0
+    team_files(files, june=document(mes="Juno", notas=[{"label": 1.5, "texto": ""}]))
+    (files / "team_id=media/empty").touch()
+    (files / "team_id=media/latin.json").write_bytes('{\n "verso": "año"}'.encode("latin-1"))
+    (files / "stray.json").write_text(json.dumps(document()))
+    assert cli("locate", "--input", files) == 1
+    assert [line.split("/")[-1] for line in capsys.readouterr().out.splitlines()] == [
+        "stray.json:$: no_team: in no team's folder",
+        "empty:1:1: malformed_json: expected '{'",
+        "june.json:meta.mes: invalid_period: expected enero to diciembre",
+        "june.json:notas[0].label: wrong_type: expected a text",
+        "latin.json:2:11: malformed_json: expected a value",
+    ]
+
+
+def test_redesign_needs_a_message_and_a_template_that_can_be_filled(spark, tmp_path):
+    files, site, template = team_files(tmp_path / "in", may=document()), tmp_path / "www", tmp_path / "t"
+    places = ["--output", tmp_path / "db", "--site", site]
+    assert cli("release", "--input", files, *places, "--message", "Mayo") == 0
+    home = site / "team_id=media/index.html"
+    for page, message, status in [("{colour}", "m", 1), ("{title}!", "", 1), ("{title}!", "m", 0)]:
+        assert home.read_text(encoding="utf-8").startswith("<!doctype html>")
+        template.write_text(page)
+        assert cli("redesign", *places, "--template", template, "--message", message) == status
+    assert home.read_text() == "Mayo 2026!"
+
+
 def test_a_new_template_reaches_published_pages_on_rebuild(spark, tmp_path):
     file, template, root = tmp_path / "month.json", tmp_path / "page.html", tmp_path / "store"
     file.write_text(json.dumps(document()))
@@ -128,4 +158,4 @@ def test_follow_and_compact(spark, messy_dir, tmp_path):
     assert cli("follow", "escalations", *options) == 0
     assert cli("compact", root) == 0
     expected = stated(messy_dir, "stream_unresolved_dropouts")
-    assert_same_rows(stored(spark, root, "escalations"), expected)
+    assert_same_rows(escalations(Store(spark, root)), expected)

@@ -3,15 +3,20 @@
 import json
 import os
 from datetime import datetime
+from threading import Barrier
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from rosterspark.jobs import ingest, intake
 from rosterspark.jobs.monthly import export_documents
 from rosterspark.model import SECTIONS
 from rosterspark.operators import nesting
 from rosterspark.operators.parsing import parse_saves, with_sections
+from rosterspark.sources import files as file_access
 from rosterspark.sources.folders import read_schedule_folder
-from tests.support import document
+from tests.support import bag, document
 
 GOOD = json.dumps(document(), ensure_ascii=False, indent=2)
 
@@ -57,6 +62,53 @@ def test_the_team_may_be_given_instead(spark, tmp_path):
         read_schedule_folder(spark, tmp_path / "nowhere")
 
 
+def test_files_of_any_size_are_read_whole(spark, store, tmp_path):
+    folder, padding = tmp_path / "team_id=media", " " * (17 << 20)
+    long_note = json.dumps(document(notas=[{"label": "Larga", "texto": "x" * (17 << 20)}]))
+    bodies = {"padded": padding + GOOD, "note": long_note, "broken": GOOD + padding + "x", "small": GOOD}
+    folder.mkdir()
+    for name, body in bodies.items():
+        (folder / name).write_text(body, encoding="utf-8")
+    ingest.load_saves(read_schedule_folder(spark, folder), store)
+    notes = store.read(ingest.SCHEDULES).selectExpr("length(notas[0].texto)")
+    assert bag(notes) == {(13,): 2, (17 << 20,): 1}
+    [rejected] = store.read(intake.REJECTED_SAVES).collect()
+    assert (rejected.error_code, rejected.body == bodies["broken"]) == ("malformed_json", True)
+
+
+def test_a_file_that_cannot_be_read_is_reported_as_such(spark, tmp_path):
+    (tmp_path / "gone.json").symlink_to(tmp_path / "nowhere")
+    [save] = parse_saves(read_schedule_folder(spark, tmp_path, team_id="media")).collect()
+    assert (save.error_code, save.body) == ("unreadable", None)
+
+
+def test_tasks_and_batches_are_cut_by_bytes_and_by_the_number_of_files(spark):
+    size = "if(id % 500 = 0, 60000000L, id % 3000) AS n_bytes"
+    files = spark.range(30_000).selectExpr("string(id) AS path", size)
+    weight = F.sum(F.col("n_bytes") + file_access.OPEN_COST_BYTES)
+    tasks = file_access.dealt_by_size(files).groupBy(F.spark_partition_id()).agg(weight, F.count("*"))
+    _, weights, counts = zip(*tasks.collect())
+    assert sum(counts) == 30_000 and max(weights) < file_access.TASK_BYTES + 61_000_000
+
+    sizes = np.array([0, 0, 0, 0, 10**9, 0, 40_000, 0])
+    runs = file_access.batches_by_weight(sizes, 3 * file_access.OPEN_COST_BYTES)
+    assert [run.stop for run in runs] == [3, 4, 5, 6, 7, 8]
+
+
+def test_contents_stay_with_their_paths_across_many_small_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(file_access, "BATCH_BYTES", 100_000)
+    for n in range(200):
+        (tmp_path / str(n)).write_text(str(n))
+    saves = read_schedule_folder(spark, tmp_path).collect()
+    assert len(saves) == 200 and all(s.source_file.endswith(f"/{s.body}") for s in saves)
+
+
+def test_a_task_waits_for_several_files_at_once():
+    together = Barrier(file_access.FILES_AT_ONCE, timeout=30)
+    arrivals = file_access.overlapped(lambda _: together.wait(), [None] * together.parties)
+    assert sorted(arrivals) == list(range(together.parties))
+
+
 def drafted(tables):
     staffed = nesting.staffed_services(tables["draft_services"], tables["shift_entries"])
     return nesting.nest_drafts(tables["roster_drafts"], staffed)

@@ -126,7 +126,7 @@ def test_a_notice_waits_for_its_shift_and_an_older_one_never_wins(spark, store):
         notice = {"notice_id": notice_id, "person": "Ana", "replacement": replacement, **day}
         notice["reported_at"] = datetime(2026, 5, notice_id)
         rosters.merge_notices(table(spark, "dropouts", [notice]), store)
-        return set(bag(store.read(rosters.UNMATCHED_NOTICES), "notice_id"))
+        return set(bag(rosters.waiting_notices(store), "notice_id"))
 
     load(1, "Beto")
     assert merge(2, "Cora") == {(2,)}

@@ -9,10 +9,10 @@ import pytest
 from rosterspark.jobs import closing, review, site
 from rosterspark.operators import totals
 from rosterspark.sources.store import Store
-from tests.support import bag, document, file_times, save, table
+from tests.support import WatchedStore, bag, document, file_times, save, table
 
 MAY_PAGE, MAY_DOCUMENT = "team_id=team/2026-05/index.html", "team_id=team/2026-05/schedule.json"
-HOME = "team_id=team/index.html"
+HOME, HOME_NOTE = "team_id=team/index.html", "team_id=team/home.json"
 
 
 @pytest.fixture
@@ -23,16 +23,16 @@ def saves(spark):
 def test_a_release_rewrites_only_what_changed_and_moves_the_home_page(store, saves, tmp_path):
     folder = tmp_path / "site"
     first = [save(1, document()), save(2, document(mes="junio"))]
-    assert site.release_to_site(saves(*first), store, folder) == 5
+    assert site.release_to_site(saves(*first), store, folder) == 6
     assert "junio 2026" in (folder / HOME).read_text(encoding="utf-8")
 
     before, version, edited = file_times(folder), store.version, save(3, document(verso="Año 😀"))
     refused = [save(5, "{"), save(6, document(verso="silent"), message="")]
     second = saves(*first, edited, save(4, document(mes="junio")), *refused)
-    assert site.release_to_site(second, store, folder) == 3
+    assert site.release_to_site(second, store, folder) == 4
     after = file_times(folder)
     assert {name for name in after if after[name] != before.get(name)} == {
-        MAY_PAGE, MAY_DOCUMENT, HOME
+        MAY_PAGE, MAY_DOCUMENT, HOME, HOME_NOTE
     }
     assert (folder / MAY_DOCUMENT).read_bytes() == edited["body"].encode()
     assert (folder / HOME).read_bytes() == (folder / MAY_PAGE).read_bytes()
@@ -58,10 +58,34 @@ def test_a_release_that_stopped_before_its_record_can_start_again(spark, saves,
         site.release_to_site(rows, Unreachable(spark, root), folder)
     store = Store(spark, root)
     assert site.release_to_site(rows, store, folder) == 0
-    assert set(file_times(folder)) == {MAY_PAGE, MAY_DOCUMENT, HOME}
+    assert set(file_times(folder)) == {MAY_PAGE, MAY_DOCUMENT, HOME, HOME_NOTE}
     assert bag(site.site_contents(store, folder), "save_id", "action") == {(1, "created"): 1}
 
 
+def test_the_home_page_shows_the_latest_of_the_saves_on_the_site(store, saves, tmp_path):
+    def home_after(*rows: dict) -> str:
+        site.release_to_site(saves(*rows), store, tmp_path / "site")
+        return (tmp_path / "site" / HOME).read_text(encoding="utf-8")
+
+    assert "Mayo 2026" in home_after(save(9, document()), save(5, document(mes="Junio")))
+    assert "Mayo 2026" in home_after(save(3, document(mes="Julio")))
+    assert "Junio 2026" in home_after(save(1, document(verso="An older file, put back")))
+
+
+def test_a_release_reads_no_records_of_other_months(spark, saves, tmp_path):
+    def history(year: int) -> list[dict]:
+        then = {"saved_at": datetime(year, 1, 1)}
+        return [save(year, document(anio=year), **then), save(-year, "{", **then)]
+
+    read = []
+    for years in (range(2025, 2027), range(2007, 2027)):
+        store, folder = WatchedStore(spark), tmp_path / str(len(years))
+        site.release_to_site(saves(*(row for y in years for row in history(y))), store, folder)
+        site.release_to_site(saves(*history(2026), save(1, document(verso="Otro"))), store, folder)
+        read.append(store.bytes_scanned())
+    assert 0 < read[1] < 1.1 * read[0]
+
+
 def test_findings_name_their_place_in_the_document(store, saves):
     odd_day = {"tipo": "domingo", "fecha": "32", "asignados": {"obs": "Ana"}}
     review.review_saves(
@@ -75,10 +99,10 @@ def test_findings_name_their_place_in_the_document(store, saves):
         store,
     )
     assert set(bag(store.read(review.REVIEW_FINDINGS), "save_id", "code", "path", "detail")) == {
-        (1, "malformed_json", "$", None),
-        (2, "required_field", "meta.anio", None),
-        (2, "required_field", "notas[0].texto", None),
-        (3, "invalid_period", "meta.mes", None),
+        (1, "malformed_json", "$", "expected a quoted key or '}'"),
+        (2, "wrong_type", "meta.anio", "expected a whole number"),
+        (2, "required_field", "notas[0].texto", "expected a text"),
+        (3, "invalid_period", "meta.mes", "expected enero to diciembre"),
         (4, "invalid_date", "dias[0].fecha", None),
         (4, "n_people", "meta.stats.servidores", "typed 2, counted 1"),
         (4, "n_shifts", "meta.stats.turnos", "typed 2, counted 1"),
@@ -108,7 +132,7 @@ def test_closing_a_draft_again_replaces_its_output_and_no_other(spark, store):
     roster = bag(store.read(closing.FINAL_ROSTER), "draft_id", "planned_person", "serving_person")
     assert roster == {(3, "Ana", "Ana"): 1, (7, "Ana", "Beto"): 1}
     assert totals.reconcile_totals(store.read(closing.FINAL_DOCUMENTS)).isEmpty()
-    store.compact(closing.FINAL_DOCUMENTS)
+    store.compact()
     [folder] = store.folders(closing.FINAL_DOCUMENTS)
     lines = [line for file in Path(folder).glob("*.json") for line in file.read_text().splitlines()]
     crews = {filed["draft_id"]: filed["dias"][0]["asignados"] for filed in map(json.loads, lines)}

@@ -10,6 +10,8 @@ from tests.support import assert_same_rows, stated
 PARTLY_STATED = {
     "publish_monthly_reports": "published_report_values",
     "release_site": "release_site_values",
+    "release_redesign": "redesigned_page_values",
+    "locate_save_errors": "save_error_paths",
     "nest_schedules": "nested_schedule_lists",
     "service_cards": "service_card_values",
     "note_blocks": "note_block_values",

@@ -32,14 +32,12 @@ def test_upsert_replaces_all_rows_of_its_keys_and_no_others(store, items, table)
     store.commit(table.upsert(items(("a", MAY, 5), ("c", None, 6), ("d", JUNE, 7))))
     assert values(store, table) == [3, 5, 6, 7]
 
-    store.commit(table.upsert(items(("a", MAY, 8)), clear=items(("a", MAY, 0), ("b", MAY, 0))))
-    assert values(store, table) == [6, 7, 8]
+    store.commit(table.upsert(items(("a", MAY, 8))))
+    store.commit(table.append(items(("e", MAY, 9))))
+    assert values(store, table) == [3, 6, 7, 8, 9]
 
-    store.commit(table.append(items(("b", MAY, 9))))
-    assert values(store, table) == [6, 7, 8, 9]
-
-    store.compact(table)
-    assert values(store, table) == [6, 7, 8, 9]
+    store.compact()
+    assert values(store, table) == [3, 6, 7, 8, 9]
     assert "Join" not in physical_plan(store.read(table))
 
     store.commit(table.replace(items()))
@@ -101,44 +99,37 @@ def test_a_lookup_filters_each_scan_before_updates_are_merged(store, items, as_i
     assert bag(near, "value") == {(2,): 1}
 
 
-def test_a_lookup_by_other_columns_sees_updated_and_cleared_keys(store, items, as_if_large):
-    store.commit(ITEMS.upsert(items(("a", MAY, 1), ("b", MAY, 1), ("c", MAY, 1))))
-    store.commit(ITEMS.upsert(items(("a", MAY, 2)), clear=items(("b", MAY, 0))))
-    assert bag(store.read_near(ITEMS, items(("x", MAY, 1)), by=["value"]), "key") == {("c",): 1}
-
-
-def test_small_commits_leave_a_large_piece_and_other_months_alone(spark, store, items, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PIECES", 3)
-    many = spark.range(20_000).select(F.md5(F.col("id").cast("string")), F.lit(MAY), F.lit(0))
-    store.commit(ITEMS.upsert(items(("a", MAY, 1), ("b", MAY, 2), ("j", JUNE, 3)).union(many)))
-    first = set(store.folders(ITEMS))
-    store.commit(ITEMS.upsert(items(("a", MAY, 4)), clear=items(("b", MAY, 0))))
-    store.commit(ITEMS.append(items(("c", MAY, 5))))
-    assert first < set(store.folders(ITEMS)) and len(store.folders(ITEMS)) == 4
-    assert sorted(bag(store.read(ITEMS).where("value > 0"), "value")) == [(3,), (4,), (5,)]
+def test_a_lookup_by_a_column_that_the_key_determines_sees_updates(store, items, as_if_large):
+    for rows in (items(("a", MAY, 1), ("b", MAY, 2), ("c", JUNE, 3)), items(("a", MAY, 4))):
+        store.commit(LAYOUTS[1].upsert(rows))
+    near = store.read_near(LAYOUTS[1], items(("x", MAY, 0)), by=["month"])
+    assert bag(near, "value") == {(2,): 1, (4,): 1}
 
 
-def test_rows_are_rewritten_only_a_few_times_however_many_commits_follow():
-    pieces, written, n_commits = [], 0, 10_000
-    for _ in range(n_commits):
-        pieces.append(store_module._Piece("rows", "", False, 1))
-        written += 1
-        if len(pieces) > store_module.MAX_PIECES:
-            merged = store_module._worth_merging(pieces)
-            n_bytes = sum(piece.n_bytes for piece in merged)
-            pieces[-len(merged) :] = [merged[0]._replace(n_bytes=n_bytes)]
-            written += n_bytes
-    assert written < 8 * n_commits
+@pytest.mark.parametrize("header", LAYOUTS[:2], ids=["header by month", "header unpartitioned"])
+@pytest.mark.parametrize("month", ["month", None])
+def test_details_go_with_their_header_row(store, items, header, month):
+    details = Table("details", ["key"], month, header=header.name)
+    first = items(("a", MAY, 1), ("b", MAY, 2), ("c", MAY, 3), ("d", JUNE, 4))
+    store.commit(header.upsert(first), details.upsert(first))
+    second = items(("a", MAY, 5), ("b", MAY, 6))
+    store.commit(header.upsert(second), details.upsert(second.where("key = 'a'")))
+    assert values(store, details) == [3, 4, 5]
+    store.commit(header.upsert(items(("d", JUNE, 7))), details.upsert(items()))
+    assert values(store, details) == [3, 5]
+    store.compact()
+    assert (values(store, header), values(store, details)) == ([3, 5, 6, 7], [3, 5])
 
 
-def test_crowded_months_are_compacted_and_no_file_is_removed(store, items, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PIECES", 2)
-    files = set()
+def test_runs_only_add_their_own_rows_and_no_file_is_removed(store, items):
     for value in range(3):
         store.commit(ITEMS.upsert(items(("a", MAY, value), (f"k{value}", MAY, 10 + value))))
-        assert files <= (files := set(Path(store.root).rglob("*")))
-    assert len(store.folders(ITEMS)) == 1
-    assert values(store) == [2, 10, 11, 12]
+    assert store.spark.read.parquet(f"{store.root}/items").count() == 6
+    files = set(Path(store.root).rglob("*"))
+    store.compact()
+    assert files < set(Path(store.root).rglob("*"))
+    [folder] = store.folders(ITEMS)
+    assert sorted(bag(store.spark.read.parquet(folder), "value")) == [(2,), (10,), (11,), (12,)]
 
 
 def test_an_unknown_table_is_named_in_the_error(store):

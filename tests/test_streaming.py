@@ -1,5 +1,7 @@
 """Streams that are stopped, fail and start again while files keep arriving."""
 
+from datetime import datetime, timedelta
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -10,7 +12,16 @@ from rosterspark.sources.store import Store
 from rosterspark.sources.tables import SCHEMAS, Tables
 from rosterspark.streaming import alerts, answers, saves
 from rosterspark.streaming.feed import Feed, Replay
-from tests.support import assert_same_rows, physical_plan, read_rows, stated, write_table
+from tests.support import (
+    WatchedStore,
+    assert_same_rows,
+    bag,
+    physical_plan,
+    read_rows,
+    save,
+    stated,
+    write_table,
+)
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -22,11 +33,11 @@ def reader(table):
 # Each stream's streamed tables, the statement of its result, and how to read that from the store.
 CASES = {
     "reports": (["schedule_files"], "stream_publish_reports", saves.report_summaries),
-    "editing_sessions": (["schedule_files"], "stream_editing_sessions", reader(saves.SESSIONS)),
+    "editing_sessions": (["schedule_files"], "stream_editing_sessions", saves.stored_sessions),
     "headcounts": (["survey_answers"], "stream_available_headcount", answers.headcounts),
     "answer_progress": (["survey_answers"], "stream_survey_progress", reader(answers.PROGRESS)),
     "dropout_alerts": (["dropouts"], "stream_dropout_alerts", reader(alerts.ALERTS)),
-    "escalations": (["dropouts"], "stream_unresolved_dropouts", reader(alerts.ESCALATIONS)),
+    "escalations": (["dropouts"], "stream_unresolved_dropouts", alerts.escalations),
     "commitment_conflicts": (
         ["shift_entries", "commitments"],
         "stream_commitment_conflicts",
@@ -97,3 +108,28 @@ def test_a_stream_that_lost_its_checkpoint_refuses_to_start(messy, store):
     store.commit(alerts.ALERTS.append(with_month(messy["dropouts"])), batch=("dropout_alerts", 0))
     with pytest.raises(FileNotFoundError, match="cannot resume"):
         alerts.follow_dropout_alerts(Replay(messy), store)
+
+
+def follow_saves(store: Store, folder, moments: dict[int, datetime]) -> None:
+    """Deliver one more file with a save at each of these moments, and work it off."""
+    rows = [save(save_id, "", saved_at=moment) for save_id, moment in moments.items()]
+    write_table(folder / f"schedule_files.parquet/{min(moments)}.parquet", "schedule_files", rows)
+    saves.follow_editing_sessions(Feed(Tables(store.spark, folder)), store).awaitTermination()
+
+
+def test_a_late_save_joins_two_sessions_across_the_end_of_a_month(store, tmp_path):
+    at = {n: datetime(2026, 5, 31, 23) + timedelta(minutes=n) for n in (0, 20, 50, 80, 110, 141)}
+    follow_saves(store, tmp_path, {n: at[n] for n in at if n != 50})
+    assert set(bag(saves.stored_sessions(store), "last_save_id")) == {(20,), (110,), (141,)}
+    follow_saves(store, tmp_path, {50: at[50]})
+    assert bag(saves.stored_sessions(store), "n_saves", "last_save_id") == {(5, 110): 1, (1, 141): 1}
+
+
+def test_a_batch_of_saves_reads_as_much_of_a_long_history_as_of_a_short_one(spark, tmp_path):
+    read = []
+    for n_years in (2, 20):
+        store, folder = WatchedStore(spark), tmp_path / str(n_years)
+        follow_saves(store, folder, {n: datetime(2026 - n, 5, 9) for n in range(n_years)})
+        follow_saves(store, folder, {99: datetime(2026, 5, 20)})
+        read.append(store.bytes_scanned())
+    assert 0 < read[1] < 1.1 * read[0]
