@@ -1,14 +1,14 @@
-"""A small classification tree that is applied as a Spark expression, and so works inside lists."""
+"""A classification tree that is applied as a SQL expression, and so works inside lists."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A split must sort out about two stray rows or more.
-MIN_GAIN = 3.0
+# Each leaf must earn its place by sorting out this many rows that would otherwise be wrong.
+LEAF_COST = 2.5
 
 
 @dataclass(frozen=True)
@@ -21,59 +21,64 @@ class Split:
     high: "Split | bool"
 
 
-def decide(tree: Split | bool, features: Mapping[str, Column]) -> Column:
-    """The tree's answer as nested conditions on the features."""
+def decide(tree: Split | bool, features: Mapping[str, str]) -> str:
+    """The tree's answer in SQL, given the SQL of each feature."""
     if isinstance(tree, bool):
-        return F.lit(tree)
-    goes_low = features[tree.feature] <= tree.threshold
-    return F.when(goes_low, decide(tree.low, features)).otherwise(decide(tree.high, features))
-
-
-def _best_cut(values: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """By how many rows' worth one threshold on these values lowers the Gini impurity, and which."""
-    levels, level = np.unique(values, return_inverse=True)
-    if len(levels) < 2:
-        return -np.inf, 0.0
-    n_low, true_low = (np.cumsum(np.bincount(level, weights))[:-1] for weights in (None, labels))
-    n_high, true_high = len(labels) - n_low, labels.sum() - true_low
-    gain = 2 * (true_low**2 / n_low + true_high**2 / n_high - labels.sum() ** 2 / len(labels))
-    best = gain.argmax()
-    return gain[best], float(levels[best] + levels[best + 1]) / 2
-
-
-def _grow(
-    features: Mapping[str, np.ndarray], labels: np.ndarray, depth: int, ask_first: Sequence[str]
+        return str(tree)
+    branches = ", ".join(decide(branch, features) for branch in (tree.low, tree.high))
+    return f"if({features[tree.feature]} <= {tree.threshold!r}D, {branches})"
+
+
+def _best_cut(ranks: np.ndarray, labels: np.ndarray, trend: int) -> tuple[float, int, int]:
+    """How pure, by Gini, one cut can leave the rows, and the two ranks between which it falls."""
+    counts = np.bincount(ranks)
+    present = np.flatnonzero(counts)
+    if len(present) < 2:
+        return -np.inf, 0, 0
+    n_low, true_low = (np.cumsum(c[present])[:-1] for c in (counts, np.bincount(ranks, labels)))
+    purity = true_low**2 / n_low + (labels.sum() - true_low) ** 2 / (len(labels) - n_low)
+    purity[trend * (labels.mean() - true_low / n_low) < 0] = -np.inf
+    best = purity.argmax()
+    return purity[best], present[best], present[best + 1]
+
+
+def grow_tree(
+    features: Mapping[str, np.ndarray], labels: np.ndarray, trends: Mapping[str, int], max_depth: int
 ) -> Split | bool:
-    majority = bool(2 * labels.sum() >= len(labels))
-    if depth == 0 or labels.all() or not labels.any():
-        return majority
-    cuts = {name: _best_cut(values, labels) for name, values in features.items()}
-    unasked = [name for name in ask_first if cuts[name][0] > -np.inf]
-    name = max(unasked or cuts, key=lambda candidate: cuts[candidate][0])
-    gain, threshold = cuts[name]
-    if gain < MIN_GAIN and not unasked:
-        return majority
-
-    def branch(rows: np.ndarray) -> Split | bool:
-        own = {key: values[rows] for key, values in features.items()}
-        return _grow(own, labels[rows], depth - 1, ask_first)
-
-    low, high = branch(features[name] <= threshold), branch(features[name] > threshold)
-    return low if low == high else Split(name, threshold, low, high)
+    """Split greedily on whatever helps most, then prune by cost and complexity (Breiman, 1984)."""
+    ranked = {name: np.unique(v.round(2), return_inverse=True) for name, v in features.items()}
+
+    def grow(rows: np.ndarray, depth: int) -> tuple[Split | bool, float]:
+        own = labels[rows]
+        majority = bool(2 * own.sum() >= len(own))
+        as_leaf = majority, (own != majority).sum() + LEAF_COST
+        if depth == max_depth or as_leaf[1] <= 2 * LEAF_COST:
+            return as_leaf
+        cuts = {n: _best_cut(ranks[rows], own, trends.get(n, 0)) for n, (_, ranks) in ranked.items()}
+        name = max(cuts, key=lambda candidate: cuts[candidate][0])
+        (levels, ranks), (purity, below, above) = ranked[name], cuts[name]
+        if purity == -np.inf:
+            return as_leaf
+        sides = (rows[ranks[rows] <= below], rows[ranks[rows] > below])
+        branches, costs = zip(*(grow(side, depth + 1) for side in sides))
+        split = Split(name, float(levels[below] + levels[above]) / 2, *branches)
+        return (split, sum(costs)) if sum(costs) < as_leaf[1] else as_leaf
+
+    return grow(np.arange(len(labels)), 0)[0]
 
 
 def fit_tree(
     table: DataFrame,
     label: str,
-    ask_first: Sequence[str] = (),
-    max_depth: int = 8,
+    trends: Mapping[str, int] | None = None,
+    max_depth: int = 14,
     max_rows: int = 100_000,
 ) -> Split | bool:
     """Grow a tree on at most ``max_rows`` complete rows, whose other columns are numeric features.
 
-    The tree splits on the features in ``ask_first`` before any others, so that noise in one kind of
-    row cannot shape the answer for another kind.
+    ``trends`` may say that more of a feature can only speak for the label (1) or against it (-1).
+    No split then goes the other way, which keeps the tree from learning noise.
     """
     rows = table.dropna().orderBy(F.xxhash64(*table.columns)).limit(max_rows).toArrow()
     features = {name: rows[name].to_numpy() for name in table.columns if name != label}
-    return _grow(features, rows[label].to_numpy().astype(bool), max_depth, ask_first)
+    return grow_tree(features, rows[label].to_numpy().astype(bool), trends or {}, max_depth)

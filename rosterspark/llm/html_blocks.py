@@ -1,4 +1,8 @@
-"""Cut a web page into flat text blocks, noting for each what kind of element surrounds it."""
+"""Cut a web page into flat text blocks, and measure each block and what surrounds it.
+
+Nothing is judged here. What tags and class names claim about an element is only one more measure,
+and it is weighed against the words that the element really holds.
+"""
 
 import re
 from collections import Counter
@@ -15,8 +19,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-# Names such as "has-sidebar" or "tag-social" do not say what the element itself is.
-_NAME_PART = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+|([A-Z]?[a-z]+|[A-Z]+)")
+_NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 _BLOCK_TAGS = frozenset(
@@ -25,182 +28,248 @@ _BLOCK_TAGS = frozenset(
     summary table td th tr ul""".split()
 )
 _CONTAINER_TAGS = frozenset("article aside div footer form header main nav".split())
+_BARE_TAGS = _CONTAINER_TAGS | {"", "body"}
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _CLOSED_BY_SIBLING = frozenset("dd dt li td th tr".split())
 _UNREAD_TAGS = frozenset("audio button canvas object select svg template video".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
-# Parts of class names, ids and roles that mark page furniture, and those that mark the main column.
+_CONTROLS = frozenset("button input select".split())
+# How clearly a tag or a name calls its element furniture. The tree learns what each grade is worth.
+_TAG_CLAIMS = dict.fromkeys("aside dialog footer menu nav".split(), 1.0) | {"form": 0.8}
+_WHOLE_NAME_CLAIM, _PARTIAL_NAME_CLAIM = 0.9, 0.3
+# Parts of class names, ids and roles: those that suggest page furniture, those that suggest the main
+# column, those that go with either, and those that make a name describe something else.
 _FURNITURE_NAMES = frozenset(
     """ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies footer masthead menu modal nav navbar
-    navigation newsletter notice pagination popup promo related replies reply share sidebar social
-    sponsor sponsored subscribe widget""".split()
+    complementary consent contentinfo cookie cookies discussion footer masthead menu modal nav navbar
+    navigation newsletter notice pagination popup promo related replies reply responses share sidebar
+    social sponsor sponsored subscribe widget""".split()
+)
+_COLUMN_NAMES = frozenset("article content entry main post story".split())
+_FILLER_NAMES = _COLUMN_NAMES | frozenset(
+    """area bar block body bottom box container inner item left links list page panel right section
+    site slot text top wrap wrapper""".split()
 )
-_CONTENT_NAMES = frozenset("article content entry main post story".split())
-# Elements that may wrap a whole page under a misleading name, if they hold at least so many words.
-_WRAPPER_TAGS, _MIN_WRAPPED_WORDS = frozenset("article div form section".split()), 40
+_QUALIFIERS = frozenset("category has no tag with".split())
 
 
 class Block(NamedTuple):
-    """``depth`` is 2 in an ``article`` element, 1 in another main column, and 0 elsewhere.
-
-    A block ``is_loose`` if it stands in no container at all. ``n_words_around`` counts the unlinked
-    words of the block and its siblings, furniture aside. Containers of paragraphs count as one if
-    they and all containers around them have the same tags and names, as an article's parts do.
-    """
+    """A block's text and measures. Shares count unlinked words, less as far as they are suspect."""
 
     text: str
     n_words: int
     link_density: float
-    depth: int
-    is_furniture: bool
     is_heading: bool
-    is_loose: bool
-    n_words_around: int
+    # Whether it stands directly in a container, and not in a paragraph, list item or the like.
+    is_bare: bool
+    is_outside_containers: bool
+    # Its siblings are the blocks of its kind in containers that look like its own.
+    sibling_words: float
+    sibling_link_density: float
+    sibling_share: float
+    # The largest such share of the blocks in any container further out.
+    enclosing_share: float
+    # The share of the page that is bare if the block is, or else that is not.
+    likeness: float
+    # 1 if a headline stands directly in its container, and -1 if only in another.
+    container_headline: int
+    # How clearly an element around it is called furniture, from 0 to 1; and the same, but less as
+    # far as that element holds the page's headlines and words.
+    furniture_claim: float
+    suspicion: float
+    controls_per_word: float
+    # The share of the page in elements that are called main column, and of that, in the nearest one.
+    all_columns_share: float
+    column_share: float
+    # 1 if that element holds a headline, and -1 if only another such element does.
+    column_headline: int
 
 
 class _Element(NamedTuple):
+    """What an element inherits, and what its own tag and names say."""
+
     tag: str = ""
     block_tag: str = ""
-    depth: int = 0
-    is_furniture: bool = False
     is_link: bool = False
     is_unread: bool = False
+    in_column: bool = False
+    is_column: bool = False
+    claim: float = 0.0
     names: frozenset[str] = frozenset()
 
 
-@dataclass
-class _Container:
-    is_page: bool = False
+@dataclass(eq=False, slots=True)
+class _Box:
+    """A container or marked element, with the totals of all that it holds."""
+
+    parent: "_Box | None" = None
+    element: _Element = _Element()
+    # Boxes are of one kind if they and all boxes around them have the same tags and names.
     kind: int = 0
     n_words: int = 0
-    has_paragraphs: bool = False
-
+    n_headlines: int = 0
+    n_controls: int = 0
+    trusted_words: float = 0.0
+    claim: float = 0.0
+    suspicion: float = 0.0
+    column: "_Box | None" = None
 
-class _Suspect(NamedTuple):
-    """Furniture that may prove a wrapper: its place, and the page's counts as it opened."""
 
-    at: int
-    level: int
+class _Text(NamedTuple):
+    text: str
     n_words: int
-    n_headlines: int
+    n_linked: int
+    tag: str
+    box: _Box
+
+
+def _claim(name: list[str]) -> float:
+    """A name such as "cookie-bar" is all about furniture, and "social-impact" only in part."""
+    if _FURNITURE_NAMES.isdisjoint(name) or name[0] in _QUALIFIERS:
+        return 0.0
+    is_whole = set(name) - _FILLER_NAMES <= _FURNITURE_NAMES
+    return _WHOLE_NAME_CLAIM if is_whole else _PARTIAL_NAME_CLAIM
 
 
 @lru_cache(maxsize=1024)
 def _child(parent: _Element, tag: str, attributes: str) -> _Element:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    naming = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    names = set() if tag in ("html", "body") else set(map(str.lower, _NAME_PART.findall(naming)))
-    depth = 2 if tag == "article" else int(tag == "main" or bool(names & _CONTENT_NAMES))
-    is_page_header = (tag == "header" or "header" in names) and not max(depth, parent.depth)
-    is_furniture = tag in _FURNITURE_TAGS or is_page_header or bool(names & _FURNITURE_NAMES)
+    naming = [] if tag in ("html", "body") else [values.get(n, "") for n in ("class", "id", "role")]
+    names = [[*map(str.lower, _NAME_PART.findall(name))] for name in " ".join(naming).split()]
+    parts = frozenset(part for name in names for part in name)
+    is_column = tag in ("article", "main") or any(
+        _FILLER_NAMES.issuperset(name) and _COLUMN_NAMES.intersection(name) for name in names
+    )
+    is_page_header = (tag == "header" or "header" in parts) and not (
+        parent.in_column or parts & _COLUMN_NAMES
+    )
     is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     return _Element(
         tag=tag,
         block_tag=tag if tag in _BLOCK_TAGS else parent.block_tag,
-        depth=max(depth, parent.depth),
-        is_furniture=tag != "main" and (is_furniture or parent.is_furniture),
         is_link=parent.is_link or (tag == "a" and "href" in values),
         is_unread=parent.is_unread or is_hidden or tag in _UNREAD_TAGS,
-        names=frozenset(names),
+        in_column=parent.in_column or is_column,
+        is_column=is_column,
+        claim=max(_TAG_CLAIMS.get(tag, 0.0), float(is_page_header), *map(_claim, names)),
+        names=parts,
     )
 
 
 class _Page:
-    """The open elements of a page that is being read, forgiving of missing end tags.
+    """The texts and boxes of a page that is being read, forgiving of missing end tags."""
 
-    The elements that begin at the places in ``wrappers`` are not taken for furniture.
-    """
-
-    def __init__(self, wrappers: frozenset[int]):
-        self._blocks, self._pieces = [], []
-        self._open, self._n_open = [_Element()], Counter()
-        self._containers, self._kinds = [_Container(is_page=True)], {}
-        self._n_words_of_kind = Counter()
-        self._wrappers, self._suspects, self._headlined = wrappers, [], {}
-        self._n_words, self._n_headlines, self._has_free_headline = 0, 0, False
-
-    def blocks(self) -> list[Block]:
-        def n_words(around: _Container) -> int:
-            return self._n_words_of_kind[around.kind] if around.has_paragraphs else around.n_words
-
-        return [Block(*block, around.is_page, n_words(around)) for *block, around in self._blocks]
-
-    def wrappers(self) -> frozenset[int]:
-        """Where furniture begins that holds a headline and most of the page's unlinked words."""
-        if self._has_free_headline:
-            return frozenset()
-        needed = max(self._n_words // 2 + 1, _MIN_WRAPPED_WORDS)
-        return frozenset(at for at, n_words in self._headlined.items() if n_words >= needed)
+    def __init__(self):
+        self.texts, self.boxes = [], [_Box()]
+        self._pieces, self._kinds = [], {}
+        self._open, self._n_open = [(_Element(), self.boxes[0])], Counter()
 
     def add_text(self, raw: str) -> None:
-        if raw and not self._open[-1].is_unread:
+        element, box = self._open[-1]
+        if raw and not element.is_unread:
             decoded = unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", raw))
-            self._pieces.append((decoded, self._open[-1]))
+            self._pieces.append((decoded, element, box))
 
     def end_block(self) -> None:
         pieces, self._pieces = self._pieces, []
-        if pieces and (words := "".join(text for text, _ in pieces).split()):
-            n_linked = sum(len(text.split()) for text, element in pieces if element.is_link)
-            _, around = max(pieces, key=lambda piece: len(piece[0].strip()))
-            shape = (len(words), min(n_linked / len(words), 1.0))
-            place = (around.depth, around.is_furniture, around.block_tag in _HEADINGS)
-            # A container with bare text serves as a paragraph of the one around it.
-            container = self._containers[-2:][0 if around.block_tag == "div" else -1]
-            n_unlinked = max(len(words) - n_linked, 0)
-            if not around.is_furniture:
-                container.n_words += n_unlinked
-                container.has_paragraphs |= around.block_tag != "div"
-                self._n_words_of_kind[container.kind] += n_unlinked
-            self._n_words += n_unlinked
-            if around.block_tag == "h1":
-                self._n_headlines += 1
-                self._has_free_headline |= not around.is_furniture
-            self._blocks.append((" ".join(words), *shape, *place, container))
-
-    def open(self, tag: str, attributes: str, at: int) -> None:
+        if pieces and (words := "".join(piece[0] for piece in pieces).split()):
+            n_linked = sum(len(text.split()) for text, element, _ in pieces if element.is_link)
+            _, around, box = max(pieces, key=lambda piece: len(piece[0].strip()))
+            counts = (len(words), min(n_linked, len(words)))
+            self.texts.append(_Text(" ".join(words), *counts, around.block_tag, box))
+
+    def open(self, tag: str, attributes: str) -> None:
+        if tag in _CONTROLS and "hidden" not in attributes:
+            self._open[-1][1].n_controls += 1
         if tag in _VOID_TAGS or (tag == "svg" and attributes.endswith("/")):
             return
         if tag in _BLOCK_TAGS:
             self.close("p")
-        if tag == "a" or (tag in _CLOSED_BY_SIBLING and self._open[-1].block_tag == tag):
+        if tag == "a" or (tag in _CLOSED_BY_SIBLING and self._open[-1][0].block_tag == tag):
             self.close(tag)
-        element = _child(self._open[-1], tag, attributes)
-        if at in self._wrappers:
-            element = element._replace(is_furniture=self._open[-1].is_furniture)
-        elif element.is_furniture and tag in _WRAPPER_TAGS:
-            self._suspects.append(_Suspect(at, len(self._open), self._n_words, self._n_headlines))
-        self._open.append(element)
+        parent, box = self._open[-1]
+        element = _child(parent, tag, attributes)
+        if tag in _CONTAINER_TAGS or element.claim or element.is_column:
+            kind = self._kinds.setdefault((box.kind, tag, element.names), len(self._kinds) + 1)
+            box = _Box(box, element, kind)
+            self.boxes.append(box)
+        self._open.append((element, box))
         self._n_open[tag] += 1
-        if tag in _CONTAINER_TAGS:
-            path = (self._containers[-1].kind, tag, element.names)
-            kind = self._kinds.setdefault(path, len(self._kinds) + 1)
-            self._containers.append(_Container(kind=kind))
 
     def close(self, tag: str) -> None:
         n_before = self._n_open.get(tag, 0)
         while n_before and self._n_open[tag] == n_before:
-            self._close_innermost()
-
-    def end(self) -> None:
-        self.end_block()
-        while self._suspects:
-            self._close_innermost()
-
-    def _close_innermost(self) -> None:
-        closed = self._open.pop().tag
-        self._n_open[closed] -= 1
-        if closed in _CONTAINER_TAGS:
-            self._containers.pop()
-        if self._suspects and self._suspects[-1].level == len(self._open):
-            suspect = self._suspects.pop()
-            if self._n_headlines > suspect.n_headlines:
-                self._headlined[suspect.at] = self._n_words - suspect.n_words
-
-
-def _read(html: str, wrappers: frozenset[int] = frozenset()) -> _Page:
-    page, read_to = _Page(wrappers), 0
+            self._n_open[self._open.pop()[0].tag] -= 1
+
+
+def _weigh(texts: list[_Text], page: _Box, inner: list[_Box]) -> None:
+    """Work out the boxes' totals from the inside out, and what they inherit from the outside in."""
+    for text in texts:
+        text.box.n_words += text.n_words - text.n_linked
+        text.box.n_headlines += text.tag == "h1"
+    for box in reversed(inner):
+        box.parent.n_words += box.n_words
+        box.parent.n_headlines += box.n_headlines
+    for box in inner:
+        headlines = box.n_headlines / page.n_headlines if page.n_headlines else 1.0
+        held = headlines * box.n_words / max(page.n_words, 1)
+        box.claim = max(box.parent.claim, box.element.claim)
+        box.suspicion = max(box.parent.suspicion, box.element.claim * (1 - held))
+        box.column = box if box.element.is_column else box.parent.column
+    for text in texts:
+        text.box.trusted_words += (text.n_words - text.n_linked) * (1 - text.box.suspicion)
+    for box in reversed(inner):
+        box.parent.trusted_words += box.trusted_words
+
+
+def _measured(texts: list[_Text], boxes: list[_Box]) -> list[Block]:
+    page, *inner = boxes
+    _weigh(texts, page, inner)
+    groups = [(text.box.kind, text.tag in _BARE_TAGS) for text in texts]
+    n_words, n_linked, trusted = Counter(), Counter(), Counter()
+    for text, group in zip(texts, groups):
+        n_words[group] += text.n_words
+        n_linked[group] += text.n_linked
+        trusted[group] += (text.n_words - text.n_linked) * (1 - text.box.suspicion)
+    largest, total = max([*trusted.values(), 1]), max(page.trusted_words, 1)
+    direct, enclosing = Counter(), Counter()
+    for text, group in zip(texts, groups):
+        direct[text.box] = max(direct[text.box], trusted[group])
+    for box in inner:
+        enclosing[box] = max(enclosing[box.parent], direct[box.parent])
+    bare_share = sum(n for (_, is_bare), n in trusted.items() if is_bare) / total
+    columns = [box for box in inner if box.column and not box.parent.column]
+    in_columns = sum(box.trusted_words for box in columns)
+    headlined = {text.box for text in texts if text.tag == "h1" and text.box.suspicion < 0.5}
+    headline_in_column = any(box.n_headlines for box in columns)
+    return [
+        Block(
+            text=text,
+            n_words=length,
+            link_density=linked / length,
+            is_heading=tag in _HEADINGS,
+            is_bare=group[1],
+            is_outside_containers=box is page,
+            sibling_words=trusted[group],
+            sibling_link_density=n_linked[group] / n_words[group],
+            sibling_share=trusted[group] / largest,
+            enclosing_share=enclosing[box] / largest,
+            likeness=bare_share if group[1] else 1 - bare_share,
+            container_headline=1 if box in headlined else -bool(headlined),
+            furniture_claim=box.claim,
+            suspicion=box.suspicion,
+            controls_per_word=box.n_controls / max(box.n_words, 1),
+            column_share=box.column.trusted_words / (in_columns or 1) if box.column else 0.0,
+            all_columns_share=in_columns / total,
+            column_headline=1 if box.column and box.column.n_headlines else -headline_in_column,
+        )
+        for (text, length, linked, tag, box), group in zip(texts, groups)
+    ]
+
+
+def text_blocks(html: str) -> list[Block]:
+    """The visible text between block-level tags, decoded and with its white space collapsed."""
+    page, read_to = _Page(), 0
     for markup in _MARKUP.finditer(html):
         page.add_text(html[read_to : markup.start()])
         read_to = markup.end()
@@ -210,18 +279,7 @@ def _read(html: str, wrappers: frozenset[int] = frozenset()) -> _Page:
             if markup["closes"]:
                 page.close(tag)
             else:
-                page.open(tag, markup["attributes"], markup.start())
+                page.open(tag, markup["attributes"])
     page.add_text(html[read_to:])
-    page.end()
-    return page
-
-
-def text_blocks(html: str) -> list[Block]:
-    """The visible text between block-level tags, decoded and with its white space collapsed.
-
-    A page whose only headlines stand in furniture may be wrapped in a form, or in an element with a
-    name such as "sidebar-layout". It is then read once more, with its wrappers known.
-    """
-    page = _read(html)
-    wrappers = page.wrappers()
-    return (_read(html, wrappers) if wrappers else page).blocks()
+    page.end_block()
+    return _measured(page.texts, page.boxes)

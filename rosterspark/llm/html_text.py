@@ -1,9 +1,10 @@
 """Extract the main text of web pages from shallow features (Kohlschütter et al., 2010).
 
 A page is cut into flat text blocks. A decision tree judges each by its word count and link density,
-by those of its neighbours and siblings, and by the kind of element that it stands in. Python only
-cuts the blocks. Features, tree and joining are Spark expressions within the page's row, so nothing
-is shuffled.
+by those of its neighbours and siblings, and by what the markup around it claims. The tree is learnt
+from labelled pages, on many of which the markup says nothing or misleads. Python only cuts and
+measures the blocks. Neighbours, tree and joining are Spark expressions within the page's row, so
+nothing is shuffled.
 """
 
 import pyarrow as pa
@@ -11,24 +12,37 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from rosterspark.functions.lists import record
 from rosterspark.llm.decision_tree import Split, decide, fit_tree
-from rosterspark.llm.expressions import fenced, let
+from rosterspark.llm.expressions import fenced
 from rosterspark.llm.html_blocks import Block, text_blocks
-from rosterspark.llm.page_examples import CONTENT_MARK, example_pages
+from rosterspark.llm.page_examples import CONTENT_MARK, example_page
 from rosterspark.llm.words import chunk_slices
 from rosterspark.session import ship_library
 
-_ARROW_TYPES = {str: pa.string(), int: pa.int32(), float: pa.float64(), bool: pa.bool_()}
-_BLOCKS = pa.list_(pa.struct({name: _ARROW_TYPES[t] for name, t in Block.__annotations__.items()}))
+_MEASURES = Block._fields[1:]
+_BLOCKS = pa.list_(pa.struct({"text": pa.string(), **dict.fromkeys(_MEASURES, pa.float32())}))
 
-# The features that say where a block stands. The tree asks about these first.
-_PLACES = ("is_furniture", "in_main_column", "beside_main_column", "is_loose")
+# Each feature in SQL, of the ``block`` at index ``i`` in the list ``text``.
+_FEATURES = {name: f"block.{name}" for name in _MEASURES} | {
+    f"{side}_{name}": f"coalesce(get(text, i + {step}).{name}, 0F)"
+    for side, step in (("previous", -1), ("next", 1))
+    for name in ("n_words", "link_density")
+}
+
+# The features of which more can only speak for a block, and those of which more speaks against it.
+_FOR = """n_words sibling_words sibling_share enclosing_share likeness container_headline column_share
+    column_headline"""
+_AGAINST = "link_density sibling_link_density furniture_claim suspicion controls_per_word"
+_TRENDS = dict.fromkeys(_FOR.split(), 1) | dict.fromkeys(_AGAINST.split(), -1)
+
+
+def _cut_chunk(pages: pa.Array) -> pa.Array:
+    cut = map(text_blocks, pages.fill_null("").to_pylist())
+    return pa.array([[(text, *map(float, rest)) for text, *rest in page] for page in cut], _BLOCKS)
 
 
 def _cut_pages(pages: pa.Array) -> pa.Array:
-    chunks = (pages[rows].fill_null("").to_pylist() for rows in chunk_slices(pages))
-    return pa.concat_arrays([pa.array(list(map(text_blocks, chunk)), _BLOCKS) for chunk in chunks])
+    return pa.concat_arrays([_cut_chunk(pages[rows]) for rows in chunk_slices(pages)])
 
 
 def page_blocks(pages: DataFrame) -> Column:
@@ -37,73 +51,39 @@ def page_blocks(pages: DataFrame) -> Column:
     return fenced(F.arrow_udf(_cut_pages, from_arrow_type(_BLOCKS))(pages["html"]))
 
 
-def _page_facts(blocks: Column) -> Column:
-    """The ``depth`` of a page's most clearly marked column, and its largest ``n_words_around``."""
-    text = F.filter(blocks, lambda block: ~block["is_furniture"])
-    return record(
-        **{n: F.coalesce(F.array_max(text[n]), F.lit(0)) for n in ("depth", "n_words_around")}
-    )
+def _example_pages(seeds: pa.Array) -> pa.Array:
+    return pa.array(map(example_page, seeds.to_pylist()), pa.string())
 
 
-def _features(blocks: Column, i: Column, page: Column) -> dict[str, Column]:
-    block = F.get(blocks, i)
-    neighbours = {"": block, "previous_": F.get(blocks, i - 1), "next_": F.get(blocks, i + 1)}
-    features = {
-        "is_furniture": block["is_furniture"],
-        "in_main_column": (block["depth"] == page["depth"]) & (page["depth"] > 0),
-        "beside_main_column": block["depth"] < page["depth"],
-        "is_loose": block["is_loose"],
-        "is_heading": block["is_heading"],
-        "container_share": block["n_words_around"] / F.greatest(page["n_words_around"], F.lit(1)),
-        **{
-            prefix + name: F.coalesce(neighbour[name], F.lit(0))
-            for prefix, neighbour in neighbours.items()
-            for name in ("link_density", "n_words")
-        },
-    }
-    return {name: value.cast("double") for name, value in features.items()}
-
-
-def labelled_pages(spark: SparkSession) -> DataFrame:
-    """The made-up pages that come with the library, their main text marked by hand."""
-    return spark.createDataFrame(pa.table({"html": example_pages()}))
+def labelled_pages(spark: SparkSession, n_pages: int = 7_000) -> DataFrame:
+    """Made-up pages whose main text is marked."""
+    ship_library(spark)
+    return spark.range(n_pages).select(F.arrow_udf(_example_pages, "string")("id").alias("html"))
 
 
 def labelled_blocks(pages: DataFrame) -> DataFrame:
     """The features of each block of marked pages, and whether it ``is_content``."""
-    blocks = F.col("blocks")
-
-    def rows(page: Column) -> Column:
-        def row(block: Column, i: Column) -> Column:
-            is_content = block["text"].startswith(CONTENT_MARK)
-            return record(**_features(blocks, i, page), is_content=is_content)
-
-        return F.transform(blocks, row)
-
-    cut = pages.select(page_blocks(pages).alias("blocks"))
-    return cut.select(F.inline(let(_page_facts(blocks), rows)))
+    fields = [f"{feature} AS {name}" for name, feature in _FEATURES.items()]
+    row = f"struct({', '.join(fields)}, startswith(block.text, '{CONTENT_MARK}') AS is_content)"
+    cut = pages.select(page_blocks(pages).alias("text"))
+    return cut.selectExpr(f"inline(transform(text, (block, i) -> {row}))")
 
 
 def fit_block_tree(pages: DataFrame, max_blocks: int = 100_000) -> Split | bool:
     """Learn which blocks are main text from at most ``max_blocks`` blocks of marked pages."""
-    return fit_tree(labelled_blocks(pages), "is_content", _PLACES, max_rows=max_blocks)
+    return fit_tree(labelled_blocks(pages), "is_content", _TRENDS, max_rows=max_blocks)
 
 
 def extract_main_text(pages: DataFrame, tree: Split | bool | None = None) -> DataFrame:
     """``pages`` with the main ``text`` of each whole ``html``: the accepted blocks, one per line.
 
     Without a ``tree``, one is learnt from ``labelled_pages``. A null or empty page, or one without
-    main text, gives an empty string. Broken markup is read as far as it goes. Rows are independent,
-    so repeated rows get the same text, other columns pass through, and an empty table stays empty.
+    main text, gives an empty string. Broken markup is read as far as it goes, and very long pages
+    take linear time. Rows are independent, so repeated rows get the same text and an empty table
+    stays empty. A column ``text`` is replaced, and all others pass through.
     """
     if tree is None:
         tree = fit_block_tree(labelled_pages(pages.sparkSession))
-
-    def main_text(blocks: Column) -> Column:
-        def accepted(page: Column) -> Column:
-            return F.filter(blocks, lambda _, i: decide(tree, _features(blocks, i, page)))
-
-        return F.array_join(let(_page_facts(blocks), accepted)["text"], "\n")
-
+    accepted = F.expr(f"filter(text, (block, i) -> {decide(tree, _FEATURES)})")
     cut = pages.withColumn("text", page_blocks(pages))
-    return cut.withColumn("text", fenced(main_text(F.col("text"))))
+    return cut.withColumn("text", fenced(F.array_join(accepted["text"], "\n")))

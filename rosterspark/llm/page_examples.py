@@ -1,158 +1,189 @@
-"""Made-up parts of web pages, labelled by hand, and training pages made from them."""
+"""Made-up web pages whose main text is marked, for training.
 
+A page is put together from the labelled parts below, with texts of random length. On some pages
+tags and names tell the truth about the parts, on some they say nothing, and on some they mislead,
+so that a tree cannot get by without word counts and link densities.
+"""
+
+import math
 import random
-from itertools import product
+import re
 
 # Each block of main text begins with this mark.
 CONTENT_MARK = "¶"
 
-_ARTICLES = (
-    """<h1>¶Ferry returns after repairs</h1><p>¶The island ferry sailed again on Monday after six
-    weeks in dry dock, where both of its engines were taken out, cleaned and fitted with new
-    bearings.<p>¶Finally.<p>¶So said one passenger.</p>{inset}<p>¶The <a href=t>winter timetable</a>
-    stays in force until the end of March.<p>¶Fares are unchanged.</p>""",
-    """<h1>¶Flatbread</h1><p>¶Serves four.</p>{inset}<h2>¶Ingredients</h2><ul><li>¶Flour<li>¶Warm
-    water<li>¶Salt<li>¶A spoon of <a href=o>olive oil</a></ul><h2>¶Method</h2><p>¶Knead everything
-    for ten minutes, let the dough rest under a cloth for half an hour, then roll it thin and bake
-    it in a dry pan.<p>¶See <a href=p>our guide to pans</a> first.<p>¶Enjoy!</p>""",
-    """<h2><a href=s>¶Sharpening a plane</a></h2><p>¶A blunt blade tears the grain instead of
-    cutting it, and no amount of sanding will give you the surface that a sharp one leaves.</p>
-    <blockquote>¶Little and often.</blockquote><pre>¶angle = 25</pre><table><tr><th>¶Stone<th>¶Grit
-    <tr><td>¶Fine<td>¶6000</table><h3><a href=s>¶Stropping</a></h3><p>¶Ten strokes will
-    do.</p>{inset}""",
-    """<h1>¶Pluie</h1><p>¶Il pleut.<br>¶Encore.<br>¶Sur les toits, sur les quais, sur le dos des
-    chevaux.<p>¶Et puis<p>¶rien.</p>{inset}""",
-    """<h1>¶Die Bibliothek zieht in das alte Rathaus am Markt und bleibt dafür drei Wochen
-    geschlossen</h1>{inset}<p>¶Ab Montag werden rund vierzigtausend Bücher verpackt und über den
-    Platz getragen. Wer helfen möchte, meldet sich an der Ausleihe oder kommt einfach vorbei.
-    Leihfristen, die in dieser Zeit enden, verlängern sich von selbst, und Mahngebühren fallen nicht
-    an. Der Lesesaal öffnet erst im Herbst wieder, weil dort noch der Boden erneuert
-    wird.<p>¶Ja.<p>¶Auch samstags.<p>¶<a href=p>Der Plan</a> hängt aus.<p>¶Ende</p>""",
-    """<section><h2>¶The ridge path</h2><p>¶The walk begins behind the old mill and climbs steadily
-    through beech woods for about an hour before the trees thin out and the valley opens below.
-    <p>¶Take water.<p>¶There is no shelter at all on the top, and the wind can be fierce.</section>
-    {inset}<section><h2>¶The way down</h2><p>¶From the cairn, follow the wall to the east until it
-    meets the farm track.<p>¶Allow four hours.</section>""",
-    """<h1>¶Minutes</h1><div>¶Eleven members were present. The treasurer reported that the water
-    bill had doubled, most likely because of a leak near the lower gate.</div><div>¶Noted.</div>
-    <div>¶It was agreed to ask the parish council to share the cost of the repair, and to raise the
-    rent if they refuse.</div><h2>¶Other business</h2><div>¶The shed needs a new lock, and members
-    are again asked not to light bonfires while washing hangs next door.</div>{inset}""",
-    """<p>¶The first frost came early this year and took the last of the beans with it, along with
-    all the dahlias.<p>¶Typical.<p>¶Next autumn I will have the fleece ready by the middle of
-    September instead of trusting the forecast.</p>{inset}""",
-    """<h1>¶Closed on Friday</h1><p>¶The pool is closed on Friday for its yearly
-    cleaning.</p>{inset}""",
-    """<p>¶The kettle is in the cupboard under the stairs, and the key to the cupboard is with the
-    neighbour at number nine, who is home after six.</p>{inset}""",
-)
+# The fewest and the most words that a placeholder such as $line stands for.
+_LENGTHS = {"label": (1, 3), "line": (3, 14), "text": (10, 50), "long": (25, 200), "any": (1, 200)}
 
-# Articles so short that only a marked main column gives them away.
-_STUBS = (
-    "<h1>¶Gone</h1>{inset}<p>¶Fishing.</p>",
-    "<p>¶Soon.</p>{inset}",
-    "<h2><a href=p>¶Snow</a></h2><p>¶Lots.</p>{inset}",
-    "<h1>¶Moved to <a href=n>our</a> new address</h1>{inset}",
-    "<div>¶Open all day</div>{inset}<div><p>¶Really.</div><div>¶Come and see for yourself</div>",
-    "<h1>¶Sold</h1><p>¶Thank you all.<p>¶More next year.</p>{inset}",
+# The parts of an article, each as often as it should be drawn.
+_HEADLINES = (
+    *["<h1>¶$line</h1>"] * 5,
+    *["<h1>¶$label</h1>", ""] * 2,
+    "<h2>¶$line</h2>",
+    "<h1><a href=x>¶$line</a></h1>",
 )
-
-# Parts that stand around an article, or are set into it.
-_FURNITURE = (
-    """<nav><ul><li><a href=h>Home</a><li><a href=l>Local</a><li>Weather</ul></nav>""",
-    """<nav>You are here: <a href=s>Start</a> and then the concerts of this season</nav>""",
-    """<div class=cookie-notice>We use cookies to remember your settings and to count visits. By
-    reading on you agree to this, and you can change your mind at any time.</div>""",
-    """<div class=ad>Sleep better tonight on a mattress that is made to measure</div>""",
-    """<div class=promo>Offres</div>""",
-    """<section id=comments><h2>3 comments</h2><article><p>I take this boat every day and I have
-    never understood why the repairs cannot be done in the summer holidays, when the second vessel
-    is free and half of the island is away in any case, but then nobody ever asks the people who
-    depend on it.</article><article><p>About time!</article></section>""",
-    """<footer><p>No part of this site may be copied or stored without the written consent of the
-    publisher.<p>Contact</footer>""",
-    """<form><p>Get a new recipe in your inbox every week. We never pass on your address and you can
-    leave the list with one click.</p><label>Your address</label></form>""",
-    """<aside><h3>About me</h3><p>I have been making chairs in a shed at the bottom of my garden for
-    twenty years.<ul><li><a href=y>2020</a> (14)</ul></aside>""",
-    """<div class=related><h3>Mehr zum Thema</h3><a href=r>Das Rathaus wird saniert</a></div>""",
-    """<ul><li><a href=n>Naan with garlic</a><li><a href=p>Pita</a><li><a href=a>All of our recipes
-    for bread that needs no oven at all, from the quickest to the ones that take a whole
-    weekend</a></ul>""",
-    """<p><a href=o>Older posts</a></p>""",
+_PASSAGES = (
+    *["<p>¶$any</p>", "<p>¶$long</p>"] * 6,
+    "<p>¶$label</p>",
+    "<p>¶$any<br>¶$any</p>",
+    "<p>¶$line <a href=x>$label</a> $any</p>",
+    "<h2>¶$label</h2><p>¶$long</p>",
+    "<section><h2>¶$line</h2><p>¶$text</p><p>¶$any</p></section>",
+    "<ul><li>¶$label<li>¶$line<li>¶$line <a href=x>$label</a></ul>",
+    "<blockquote>¶$text</blockquote>",
+    "<table><tr><th>¶$label<th>¶$label<tr><td>¶$line<td>¶$label</table>",
 )
-
-# Parts that only ever stand around an article.
-_SURROUNDINGS = (
-    """<header><h1>The Harbour Times</h1><p>News from the coast since 1921, written by volunteers
-    and read in every house between the lighthouse and the river</header>""",
-    """<div><a href=c>Crumbs</a> | <a href=b>Bread</a> | <a href=k>Cake</a></div>""",
-    """<div><a href=p>Previous walk</a> or <a href=n>next walk</a></div>""",
-    """<div>Last changed in May</div><div>Visitors: 10412</div>""",
-    """<div><h3><a href=m>Members</a></h3></div><div>Imprint</div>""",
+# Articles so short that only their headline tells them from what stands around them.
+_BRIEFS = ("<h1>¶$line</h1><p>¶$line</p>", "<h1>¶$label</h1><p>¶$any</p>")
+# Parts that belong to an article although they have a container, or a misleading name, of their own.
+_BOXED_PASSAGES = (
+    "<div class=callout><p>¶$text</p></div>",
+    "<div><h3>¶$label</h3><p>¶$text</p><p>¶$any</p></div>",
+    "<div class=quote>¶$long</div>",
+)
+_MISNAMED_PASSAGES = (
+    "<section id=market-share><h2>¶$label</h2><p>¶$long</p><p>¶$any</p></section>",
+    "<section id=related-work><h2>¶$line</h2><p>¶$text</p></section>",
+    "<section class=tasting-menu><p>¶$line $any</p></section>",
 )
 
-# Short lines that stand around the text of a page without any containers.
-_LOOSE_LINES = (
-    "<p><a href=i>Index</a><p>You are not logged in<p><a href=l>Log in</a></p>",
-    "<p>Menu<p><a href=t>Tools</a><p><a href=s>Seeds and bulbs</a></p>",
-    "<p><a href=p>Previous</a><p>Page 2 of 9<p><a href=n>Next</a></p>",
-    "<p><a href=t>Back to the top</a><p>Powered by coffee<p>Since 1998<p><a href=m>Mail me</a></p>",
-    "<h3>Archive</h3><p><a href=a>April</a> <a href=m>May</a><p>Search<p><a href=f>Feed</a></p>",
-    "<p><a href=h>Home</a> | <a href=s>Site map</a> | <a href=g>Guest book</a></p>",
-    "<p><a href=e>English</a><p>Print this page<p>Text size<p><a href=d>Deutsch</a></p>",
+# Each kind of furniture: the start tags that tell the truth about it, and what it may hold.
+_MENU = (
+    ("nav", "div class=menu", "div role=navigation", "div class=related", "div id=nav-primary"),
+    (
+        "<ul>" + "<li><a href=x>$label</a>" * 5 + "</ul>",
+        "<ul><li><a href=x>$label</a><li>$label<li><a href=x>$label</a></ul>",
+        "<h3>$label</h3><ul><li><a href=x>$text</a><li><a href=x>$line</a></ul>",
+        "<a href=x>$label</a> | <a href=x>$label</a> | <a href=x>$line</a>",
+        "<p><a href=x>$label</a><p>$label<p>$label<p><a href=x>$label</a></p>",
+        "<p><a href=x>$line</a></p>",
+        "$label",
+    ),
+)
+_ADVERT = (
+    ("div class=ad", "div class=promo", "aside", "div id=ad-slot", "div class=ad-leaderboard"),
+    ("$label", "$label", "$line", "$line", "<p>$label</p>", "$line <a href=x>$label</a>"),
 )
+_FORM = (
+    ("form", "div class=newsletter"),
+    ("<p>$line</p><input><button>$label</button>", "<label>$label</label><input>"),
+)
+_HEADER = (
+    ("header", "div id=header", "div class=masthead"),
+    ("<h1>$label</h1><p>$line</p>", "<a href=x>$label</a>", "<p>$line</p>", "$line"),
+)
+_NOTICE = (
+    ("footer", "div class=cookie-notice", "dialog", "div class=site-footer", "div id=gdpr-banner"),
+    ("$line", "$text", "<p>$text</p><p><a href=x>$label</a></p>", "$text<button>$label</button>"),
+)
+_SIDEBAR = (
+    ("aside", "div class=sidebar", "div class=widget", "form", "header"),
+    ("<h3>$label</h3><p>$text</p>", "<p>$text</p>", "<p>$line</p><p>$line</p>"),
+)
+_COMMENTS = (
+    ("section id=comments", "div class=comment-list", "div class=replies", "div id=user-comments"),
+    (
+        "<div class=c><b>$label</b><p>$text</p></div>",
+        "<h2>$label</h2>" + "<article><p>$text</p></article>" * 2,
+        "<div class=c><a href=x>$label</a><p>$line</p><a href=x>$label</a></div>" * 3,
+    ),
+)
+_LOGIN = "<form><h1>$label</h1><p>$line</p><input><input><button></button></form>"
+_INSETS = (_MENU, _ADVERT, _ADVERT, _FORM)
+_SURROUNDINGS = (_MENU, _MENU, _ADVERT, _FORM, _HEADER, _NOTICE, _NOTICE, _SIDEBAR, _COMMENTS)
+# Prose that only a truthful mark, or the mark of the article, tells from main text.
+_LONG_FURNITURE = ("$long", "<p>$long</p>" * 3, "<h1>$label</h1><p>$long</p><p>$any</p>")
 
-# Prose that only its place beside a marked or much longer column tells from an article.
-_SIDE_PROSE = (
-    """<div>Our spring baking course still has a few free places, so book before the end of the
-    month and bring a friend at half the usual price.</div>""",
-    """<div><h2>En ce moment</h2><p>Le festival ouvre ses portes vendredi soir avec un concert
-    gratuit sur la place du marché, suivi d'un feu d'artifice au bord du lac.<p>Publicité</div>""",
-    """<div><h3>Who we are</h3><p>Crumbs is written by two retired bakers who test every recipe
-    three times in an ordinary kitchen before it is put on this site. We ran a shop on the high
-    street for thirty years, got up at three on six mornings out of seven, and promised each other
-    that we would never weigh flour again.<p>That promise lasted until the first winter. These days
-    we bake for the school fair, for the lifeboat crew and for anyone who knocks, and we write down
-    what we have learnt so that it is not lost when our knees give out at last.<p>Do say
-    hello.</div>""",
-    """<div><div><b>Walker</b><p>We did this one last autumn with two children and a dog, and it
-    took us nearer five hours.</div><div><b>Anon</b><p>Is there parking?</div></div>""",
+# Furniture that calls itself main text, and elements that wrap a page but are named like furniture.
+_DECOYS = (
+    "<article>$line</article>",
+    "<article><p>$line</p></article>",
+    "<article><h3>$line</h3></article>",
+    "<article><h2><a href=x>$line</a></h2><p>$line</p></article>" * 2,
+    "<a class=main-content href=x>$label</a>",
+    "<div class=content>$line</div>",
+    "<span class=skip>$label</span><br>",
+    "<article><p>$line $line</p></article>",
+    "<section><article><p>$text</p></article></section>",
 )
+_WRAPPERS = ("form", "form", "div class=sidebar-layout", "div class=modal", "div id=comments-open")
+
+_STYLES = (*["whole"] * 6, *["in parts"] * 2, "in halves", "without paragraphs", "nested", "loose")
+_MARKED_COLUMNS = ("article", "article", "main", "div class=post", "div id=content")
+_PLAIN_TAGS = ("div", "div", "div class=wide", "div class=row", "div id=cell", "div class=grey")
+_SIDE_TAGS = ("div", *(f"div class={letter}" for letter in "abcdefg"))
+
+
+def _within(start_tag: str, inner: str) -> str:
+    return f"<{start_tag}>{inner}</{start_tag.split()[0]}>"
+
+
+def _furniture(rng: random.Random, kinds: tuple, honesty: float) -> str:
+    """One part, which is marked as what it is with the probability ``honesty``."""
+    start_tags, contents = rng.choice(kinds)
+    if rng.random() >= honesty:
+        inner = rng.choice(contents)
+        is_loose = inner.startswith("<ul>") and rng.random() < 0.3
+        return inner if is_loose else _within(rng.choice(_SIDE_TAGS), inner)
+    if rng.random() < 0.15:
+        return _within(rng.choice(start_tags[:2]), rng.choice(_LONG_FURNITURE))
+    return _within(rng.choice(start_tags), rng.choice(contents))
+
+
+def _article(rng: random.Random, is_marked: bool, honesty: float, may_be_short: bool) -> str:
+    passages = rng.choices(_PASSAGES, k=rng.choice((0, 1, 2, 4, 8)))
+    sure = rng.choice(("$label", "$line", "$any")) if may_be_short else "$long $long"
+    passages.append(f"<p>¶{sure}</p>")
+    for extras, odds in ((_BOXED_PASSAGES, 0.2 * is_marked), (_MISNAMED_PASSAGES, 0.15)):
+        if rng.random() < odds:
+            passages.append(rng.choice(extras))
+    insets = [_furniture(rng, _INSETS, honesty / 2) for _ in range(rng.choice((0, 0, 1, 4)))]
+    headline, column = rng.choice(_HEADLINES), rng.choice(_PLAIN_TAGS)
+
+    style = rng.choice(_STYLES)
+    if style == "in halves" and not is_marked:
+        halves = rng.sample(_PLAIN_TAGS[2:], 2)
+        return "".join(_within(tag, "<p>¶$text $text</p>" * rng.randint(1, 2)) for tag in halves)
+    if style == "in parts":
+        passages = [_within(column, passage) for passage in passages]
+    elif style == "without paragraphs":
+        passages = [re.sub(r"(</?)p>", r"\1div>", passage) for passage in passages]
+        headline = rng.choice((headline, headline.replace("h1>", "div>")))
+    if rng.random() < 0.1:
+        passages[0] = passages[0].join(_furniture(rng, (_MENU,), honesty) for _ in range(2))
+    body = "".join(rng.sample(passages + insets, len(passages + insets)))
+    if style == "nested":
+        headline, body = _within("div class=title", headline), _within("div class=copy", body)
+    if is_marked:
+        return _within(rng.choice(_MARKED_COLUMNS), headline + body)
+    if style == "loose":
+        return rng.choice(_MENU[1]) + headline + body + rng.choice(_MENU[1])
+    return headline + body if style == "in parts" else _within(column, headline + body)
+
+
+def _page(rng: random.Random) -> str:
+    if rng.random() < 0.04:
+        parts = [_furniture(rng, (_MENU, _ADVERT, _NOTICE), 1) for _ in range(rng.randint(0, 3))]
+        return re.sub("<h1>.*?</h1>", "", "".join(parts)) + rng.choice((_LOGIN, "", ""))
+    honesty, is_marked = rng.choice((1, 1, 0.7, 0, 0)), rng.random() < 0.5
+    has_decoy, is_wrapped = rng.random() < 0.2, rng.random() < 0.15
+    parts = [_furniture(rng, _SURROUNDINGS, honesty) for _ in range(rng.randint(0, 5))]
+    if has_decoy:
+        parts.insert(rng.randint(0, len(parts)), rng.choice(_DECOYS))
+    may_be_short = not has_decoy and (honesty == 1 or is_marked and rng.random() < 0.3)
+    article = _article(rng, is_marked, honesty, may_be_short)
+    if not is_marked and rng.random() < 0.2:
+        article = _within(rng.choice(_PLAIN_TAGS), rng.choice(_BRIEFS))
+    parts.insert(rng.randint(0, len(parts)), article)
+    return _within(rng.choice(_WRAPPERS), "".join(parts)) if is_wrapped else "".join(parts)
+
+
+def example_page(seed: int) -> str:
+    """One marked page; the same for the same seed."""
+    rng = random.Random(seed)
+
+    def words(placeholder: re.Match) -> str:
+        fewest, most = _LENGTHS[placeholder[1]]
+        return "w " * int(math.exp(rng.uniform(math.log(fewest), math.log(most + 1))))
 
-_MARKED_COLUMNS = ("<article>{}</article>", "<main>{}</main>", "<div class=post>{}</div>")
-_PLAIN_COLUMNS = ("<div>{}</div>", "{}")
-# Containers whose names say nothing about what they hold.
-_NAMED_COLUMNS = ("<div class=wide>{}</div>", "<div class=row><div class=cell>{}</div></div>")
-
-
-def _split_articles(rng: random.Random) -> list[str]:
-    """Articles in parts: of any length in like containers, or of like length in unlike ones."""
-    columns, articles = _PLAIN_COLUMNS[:1] + _NAMED_COLUMNS, []
-    for column, n_parts in product(columns, (2, 3, 5, 8)):
-        articles.append("".join(map(column.format, rng.sample(_ARTICLES, n_parts))))
-    longer = [article for article in _ARTICLES if len(article.split()) >= 30]
-    for n_parts in (2, 3) * 4:
-        parts = map(str.format, rng.sample(columns, n_parts), rng.sample(longer, n_parts))
-        articles.append("".join(parts))
-    return articles
-
-
-def example_pages(variants: int = 4) -> list[str]:
-    """Each article in each kind of column, several times, among parts drawn with a fixed seed."""
-    rng, pages, short_parts = random.Random(0), [], _FURNITURE + _SURROUNDINGS
-    long_articles = ["".join(rng.sample(_ARTICLES, n)) for n in (5, 5, 6, 6, 7, 8)]
-    for articles, columns, parts in (
-        (_ARTICLES + _STUBS, _MARKED_COLUMNS, short_parts + _SIDE_PROSE),
-        (_ARTICLES, _PLAIN_COLUMNS, short_parts),
-        (long_articles, _NAMED_COLUMNS[:1], _SURROUNDINGS + _SIDE_PROSE),
-        (_ARTICLES * 2, _PLAIN_COLUMNS[1:], _LOOSE_LINES),
-        (_split_articles(random.Random(1)), _PLAIN_COLUMNS, short_parts),
-        (long_articles * 4, _NAMED_COLUMNS, short_parts + _LOOSE_LINES + _SIDE_PROSE[:1] * 8),
-    ):
-        for article, column, _ in product(articles, columns, range(variants)):
-            around, n_before = rng.sample(parts, rng.randint(0, 7)), rng.randint(0, 4)
-            inset = "".join(rng.sample(_FURNITURE, rng.randint(0, 2)))
-            around.insert(n_before, column.format(article.format(inset=inset)))
-            pages.append("".join(around))
-    return pages
+    return re.sub(r"\$(\w+)", words, _page(rng))

@@ -97,14 +97,57 @@ def test_parts_of_like_length_are_kept_whatever_their_containers(extract):
     assert extract(pages) == [f"{LONG}\n{LONG}\n{LONG} {LONG} {LONG}", "part one\nand part two"]
 
 
-def test_the_sample_pages_give_the_text_of_their_article_element(spark, large_dir):
-    def article(page: str) -> str:
-        blocks = re.split(
-            "</?p>|</?h1>|<br>", re.search("<article>(.*)</article>", page, re.DOTALL)[1]
-        )
-        texts = (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)
-        return "\n".join(filter(None, texts))
+def article(page: str) -> str:
+    """The text of a sample page's article element."""
+    blocks = re.split("</?p>|</?h1>|<br>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
+    texts = (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)
+    return "\n".join(filter(None, texts))
+
+
+def without_hints(page: str) -> str:
+    return re.sub(r"<(/?)(?:article|nav|footer|div)\b[^>]*>", r"<\1div>", page)
+
+
+def misleading_pages(n_words: int) -> list[tuple[str, str]]:
+    """Pages whose markup points away from the article, each with its main text."""
+    rng = random.Random(n_words)
+    first, second, third, remark = (prose(rng, n) for n in (n_words, n_words, n_words, 18))
+    story, text = f"<h1>High tide</h1><p>{first}</p><p>{second}</p>", f"High tide\n{first}\n{second}"
+    section = f"<section id=social-impact><h2>Effects</h2><p>{third}</p></section>"
+    reply = f"<article><p>{remark}</p></article>"
+    return [
+        (f"<main>{story}</main><article>Read our other story</article>", text),
+        (f"<article><p>Read our other story</p></article><main>{story}</main>", text),
+        (f"<div class=post>{story}</div><section id=discussion>{reply}</section>", text),
+        (f"<div class=post>{story}</div><section id=voices>{reply}</section>", text),
+        (f"<a class=skip-to-content href=#s>Skip to content</a><div>{story}</div>", text),
+        (f"<a class=skip-to-content>Skip to content</a><div>{story}</div>", text),
+        (f"<article>{story}{section}</article>", f"{text}\nEffects\n{third}"),
+        (f"<main><div class=k1>Advertisement</div>{story}<div class=k2>Log in</div></main>", text),
+        (f"<form>{story}</form>", text),
+    ]
+
+
+@pytest.mark.parametrize("n_words", [20, 45, 150])
+def test_misleading_markup_loses_no_article_and_adds_nothing(extract, n_words):
+    pages, texts = zip(*misleading_pages(n_words))
+    assert extract(pages) == list(texts)
+
 
+def test_an_article_of_any_length_may_be_wrapped_in_a_form(extract):
+    texts = [prose(random.Random(n), n) for n in (4, 9, 10, 38, 39, 40, 400)]
+    assert extract([f"<form><h1>Tides</h1><p>{text}</p></form>" for text in texts]) == [
+        f"Tides\n{text}" for text in texts
+    ]
+
+
+def test_the_sample_pages_need_no_telling_tags_or_names(spark, extract, large_dir):
+    pages = [row.html for row in read_table(spark, large_dir, "pages").collect()]
+    found = extract(list(map(without_hints, pages)))
+    assert sum(text == article(page) for text, page in zip(found, pages)) >= 0.97 * len(pages)
+
+
+def test_the_sample_pages_give_the_text_of_their_article_element(spark, large_dir):
     wanted = {
         row.page_id: article(row.html) for row in read_table(spark, large_dir, "pages").collect()
     }
@@ -147,7 +190,8 @@ def test_an_element_around_the_whole_article_is_no_furniture_whatever_its_name(e
         f"<article>{body}</article><section id=comments><h1>Replies</h1>{f'<p>{LONG}' * 5}",
         f"<div class=modal><h1>Join us</h1><p>{LONG}</div><div>{body}</div>",
     ]
-    login = "<form><h1>Log in</h1><p>Enter your name and your password to go on.</form>"
+    fields = "<input name=user><input type=password><button>Go</button>"
+    login = f"<form><h1>Log in</h1><p>Enter your name and your password to go on.{fields}</form>"
     assert extract([*wrapped, login]) == [f"Tides\n{LONG}\n{LONG}"] * len(wrapped) + [""]
 
 
@@ -159,5 +203,5 @@ def test_broken_markup_is_read_in_linear_time(piece):
 def test_a_tree_learns_a_rule_of_two_features(spark):
     grid = spark.range(400).selectExpr("double(id % 20) AS a", "double(id DIV 20) AS b")
     rows = grid.withColumn("label", F.expr("a > 4 AND b <= 12"))
-    decided = decide(fit_tree(rows, "label"), {name: F.col(name) for name in grid.columns})
+    decided = F.expr(decide(fit_tree(rows, "label"), {name: name for name in grid.columns}))
     assert rows.where(decided != F.col("label")).isEmpty()
