@@ -7,10 +7,13 @@
 4. Due pairs are verified on their full n-gram sets. A large circle is cut into blocks, and each
    pair of blocks is a tile of its own, so no task holds a whole circle. To form classes, a tile
    reports link counts and a spanning forest rather than its pairs.
+5. To count links, the members of large circles form families. Pairs within a family are left to
+   ``near_copies``, which copies no text, so only a circle's outsiders go through its tiles.
 
-A text of fewer than ``n`` words is a single n-gram. Null and blank texts, and rows without
-``doc_id``, are similar to nothing. Rows with one ``doc_id`` are one document, whose text is the one
-with the lowest hash. Other columns play no part, and an empty table gives an empty result.
+A text of fewer than ``n`` words is a single n-gram, and a very long one is read whole and fills a
+block alone. Null and blank texts, and rows without ``doc_id``, are similar to nothing. Rows with one
+``doc_id`` are one document, whose text is the one with the lowest hash. Other columns play no part,
+and an empty table gives an empty result.
 """
 
 import math
@@ -27,13 +30,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterspark.llm.minhash import Banding, jaccard_matrix, ngram_sets
+from rosterspark.llm.near_copies import FOREST, family_forest
 from rosterspark.llm.scaling import join_groups, settled, shuffle_partitions
 from rosterspark.llm.words import chunks
 from rosterspark.operators.graphs import connected_components
 from rosterspark.session import ship_library
 
 _SIGNATURES = "doc_id BIGINT, text_hash BIGINT, digest BINARY, n_ngrams BIGINT, bands ARRAY<BIGINT>"
-_FOREST = "doc_id BIGINT, root BIGINT, n_links BIGINT"
 _TILE = ("circle", "low_block", "high_block")
 _OUTPUT_ROWS = 10_000
 
@@ -43,8 +46,8 @@ class JaccardSettings:
     """Documents are linked if their sets of ``n``-grams have a similarity of ``threshold`` or more.
 
     A pair exactly at the threshold is found with probability ``recall``, and closer pairs more
-    surely still. A block holds up to ``block_docs`` documents or ``block_ngrams`` n-grams,
-    whichever is less; these two do not change the result.
+    surely still. A block holds up to ``block_ngrams`` n-grams, of at most ``block_docs`` documents or
+    ``block_shapes`` differences from a pivot; these three only divide the work.
     """
 
     n: int = 5
@@ -52,6 +55,7 @@ class JaccardSettings:
     recall: float = 0.9999
     max_hashes: int = 192
     block_docs: int = 512
+    block_shapes: int = 2048
     block_ngrams: int = 500_000
 
     @property
@@ -165,6 +169,32 @@ def _named_classes(edges: DataFrame) -> DataFrame:
     return named.selectExpr("node AS doc_id", "class_id")
 
 
+def _families(seats: DataFrame, large: DataFrame) -> DataFrame:
+    """``(doc_id, class_id)``: one family for each member of the ``large`` circles.
+
+    A member's home is its largest circle, and its family is the commonest home in that circle. So
+    near copies that miss their group's largest circle by chance still join the others. A family is
+    named by its lowest member.
+    """
+    seated = settled(join_groups(seats.drop("due_bands"), large, ["circle"], "count", "doc_id"))
+    homes = seated.groupBy("doc_id").agg(F.max(F.struct("count", "circle"))["circle"].alias("home"))
+    votes = seated.join(homes, "doc_id").groupBy("circle", "home").agg(
+        F.count("*").alias("size"), F.min("doc_id").alias("lowest")
+    )
+    at_home = F.col("circle") == F.col("home")
+    circles = votes.groupBy("circle").agg(
+        F.max(F.struct("size", "home"))["home"].alias("commonest"),
+        *(F.max(F.when(at_home, F.col(name))).alias(name) for name in ("size", "lowest")),
+    )
+    named = circles.dropna().select(
+        F.col("circle").alias("home"),
+        "size",
+        F.min("lowest").over(Window.partitionBy("commonest")).alias("class_id"),
+    )
+    members = join_groups(homes, settled(named), ["home"], "size", "doc_id")
+    return members.select("doc_id", "class_id")
+
+
 class JaccardJoin:
     """The similarity self-join of a table with ``doc_id`` and ``text``. Signs the table at once."""
 
@@ -191,16 +221,15 @@ class JaccardJoin:
     def pairs(self) -> DataFrame:
         """``(left_id, right_id, jaccard)`` for every two linked representatives, lower id first."""
         schema = "left_id BIGINT, right_id BIGINT, jaccard DOUBLE"
-        return self._verified(self._seats, _as_pairs, schema)
+        return self._verified(self._open_seats(), _as_pairs, schema)
 
     def links(self) -> DataFrame:
         """``(doc_id, class_id, n_links)`` for every input row.
 
         ``class_id`` is the lowest id that a chain of links leads to, and ``n_links`` the number of
-        other documents that are directly similar, copies included. To count them, all due pairs of
-        different texts are verified, so a large group of near copies takes quadratic time.
+        other documents that are directly similar, copies included.
         """
-        forest = settled(self._verified(self._seats, _as_forest, _FOREST))
+        forest = settled(self._forest())
         counts = forest.groupBy("doc_id").agg(F.sum("n_links").alias("n_near"))
         found = self._for_every_row(_named_classes(forest).join(counts, "doc_id"))
         n_links = F.expr("coalesce(n_near, 0) + coalesce(copies - 1, 0)")
@@ -213,12 +242,13 @@ class JaccardJoin:
         near copies in linear time. Only the members that are then outside the circle's largest
         class are compared with all the others.
         """
-        first_tiles = self._seats.withColumn("n_open_blocks", F.lit(1))
-        classes = settled(_named_classes(self._verified(first_tiles, _as_forest, _FOREST)))
-        unfinished = self._seats.where("n_blocks > 1").drop("block", "n_blocks", "n_open_blocks")
+        seats = self._open_seats()
+        first_tiles = seats.withColumn("n_open_blocks", F.lit(1))
+        classes = settled(_named_classes(self._verified(first_tiles, _as_forest, FOREST)))
+        unfinished = seats.where("n_blocks > 1").drop("block", "n_blocks", "n_open_blocks")
         if not unfinished.isEmpty():
             second_tiles = self._dealt(self._with_outsiders_open(unfinished, classes))
-            later = self._verified(second_tiles, _as_forest, _FOREST).select("doc_id", "root")
+            later = self._verified(second_tiles, _as_forest, FOREST).select("doc_id", "root")
             classes = _named_classes(later.union(classes))
         return self._for_every_row(classes).select("doc_id", "class_id")
 
@@ -249,7 +279,28 @@ class JaccardJoin:
             .groupBy("doc_id", "n_ngrams", "circle")
             .agg(F.collect_list("band").alias("due_bands"))
         )
-        return settled(self._dealt(seats.withColumn("is_open", F.lit(True))))
+        return settled(seats)
+
+    def _open_seats(self) -> DataFrame:
+        return settled(self._dealt(self._seats.withColumn("is_open", F.lit(True))))
+
+    def _forest(self) -> DataFrame:
+        """``(doc_id, root, n_links)`` rows that connect each class and add up to all links."""
+        limits, seats = self._settings, self._seats
+        large = settled(seats.groupBy("circle").count().where(F.col("count") > limits.block_docs))
+        if large.isEmpty():
+            return self._verified(self._open_seats(), _as_forest, FOREST)
+        families = settled(_families(seats, large))
+        members = (
+            settled(self._representatives().drop("bands").join(families, "doc_id"))
+            .join(self._texts, ["doc_id", "text_hash"])
+            .selectExpr("class_id AS family", "doc_id", "copies", "n_ngrams", "text")
+        )
+        within = family_forest(
+            settled(members), limits.n, limits.threshold, limits.block_shapes, limits.block_ngrams
+        )
+        outsiders = self._dealt(self._with_outsiders_open(seats, families))
+        return within.union(self._verified(outsiders, _as_forest, FOREST))
 
     @staticmethod
     def _with_outsiders_open(seats: DataFrame, classes: DataFrame) -> DataFrame:
@@ -259,7 +310,7 @@ class JaccardJoin:
         sizes = known.groupBy("circle", "class_id").count()
         circles = sizes.groupBy("circle").agg(largest, F.sum("count").alias("size"))
         compared = join_groups(known, circles, ["circle"], "size", "doc_id")
-        return compared.select(*seats.columns, F.expr("class_id != largest AS is_open"))
+        return settled(compared.select(*seats.columns, F.expr("class_id != largest AS is_open")))
 
     def _dealt(self, seats: DataFrame) -> DataFrame:
         """Deal each circle into blocks, those of its open seats first. Closed ones never meet.
@@ -274,7 +325,7 @@ class JaccardJoin:
             fill = F.greatest(n_docs / limits.block_docs, n_ngrams / limits.block_ngrams)
             return F.least(F.ceil(F.greatest(fill, F.least(4 * fill, F.lit(enough)))), n_docs)
 
-        seats, is_open = settled(seats), F.col("is_open")
+        is_open = F.col("is_open")
         circles = seats.groupBy("circle").agg(
             F.count("*").alias("size"),
             n_blocks_of(is_open).alias("n_open_blocks"),
@@ -314,12 +365,17 @@ def drop_near_duplicates(
     docs: DataFrame, settings: JaccardSettings = JaccardSettings()
 ) -> DataFrame:
     """Keep one row of the lowest ``doc_id`` of each class, and every row without ``doc_id``."""
-    later = JaccardJoin(docs, settings).classes().where("doc_id != class_id").select("doc_id")
-    rows = docs.where("doc_id IS NOT NULL").select("doc_id", F.struct("*").alias("row"))
+    per_id = JaccardJoin(docs, settings).classes().dropna().groupBy("doc_id", "class_id").count()
+    unusual = settled(per_id.where("doc_id != class_id OR count > 1"))
+    kept = docs.join(unusual.select("doc_id"), "doc_id", "left_anti").select(docs["*"])
+    repeated = unusual.where("doc_id = class_id").select("doc_id")
+    if repeated.isEmpty():
+        return kept
     by_version = Window.partitionBy("doc_id").orderBy(F.isnull("row.text"), F.xxhash64("row.text"))
-    kept = (
-        rows.join(settled(later), "doc_id", "left_anti")
+    first_versions = (
+        docs.select("doc_id", F.struct("*").alias("row"))
+        .join(repeated, "doc_id", "left_semi")
         .withColumn("version", F.row_number().over(by_version))
         .where("version = 1")
     )
-    return kept.select("row.*").union(docs.where("doc_id IS NULL"))
+    return kept.union(first_versions.select("row.*"))

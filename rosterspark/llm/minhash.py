@@ -60,13 +60,13 @@ def ngram_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
     return sets
 
 
-def jaccard_matrix(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The Jaccard similarity of each set numbered in ``left`` to each one numbered in ``right``."""
+def shared_counts(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many members each set numbered in ``left`` shares with each one numbered in ``right``."""
     sizes = np.array([len(members) for members in sets])
     members = np.concatenate(sets)
     order = np.argsort(members)
     opens = run_starts(members[order])
-    in_several = ~(opens & np.append(opens[1:], True))
+    in_several = ~(opens & np.roll(opens, -1))
     owner = np.repeat(np.arange(len(sets)), sizes)[order[in_several]]
     ngram = np.cumsum(opens[in_several]) - 1
 
@@ -76,4 +76,12 @@ def jaccard_matrix(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray)
         holds = np.zeros((len(sets), ngram[part][-1] - first + 1), np.float32)
         holds[owner[part], ngram[part] - first] = 1
         shared += holds[left] @ holds[right].T
+    in_both, row, column = np.intersect1d(left, right, return_indices=True)
+    shared[row, column] = sizes[in_both]
+    return shared
+
+
+def jaccard_matrix(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The Jaccard similarity of each set numbered in ``left`` to each one numbered in ``right``."""
+    sizes, shared = np.array(list(map(len, sets))), shared_counts(sets, left, right)
     return shared / (sizes[left, None] + sizes[right] - shared)

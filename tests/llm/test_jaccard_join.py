@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -37,14 +38,37 @@ def corpus() -> list[tuple]:
     return list(zip(rng.sample(range(-20, 900), len(texts)), texts))
 
 
-def test_classes_links_and_pairs_equal_brute_force_also_across_blocks(spark):
-    rows = corpus()
-    links = brute_force_links(rows)
-    assert 0.8 in links.values()
+def brute_force_classes(rows: list[tuple], links: dict) -> dict[int, int]:
     class_of = {doc_id: doc_id for doc_id, _ in rows}
     while any(class_of[a] != class_of[b] for a, b in links):
         for a, b in links:
             class_of[a] = class_of[b] = min(class_of[a], class_of[b])
+    return class_of
+
+
+def test_links_of_large_families_of_near_copies_equal_brute_force(spark):
+    rng = random.Random(4)
+    base, form, passage = prose(rng, 160), prose(rng, 90), prose(rng, 60)
+    cousin = edited(rng, base, 3)
+    texts = [edited(rng, base, rng.randint(0, 5)) for _ in range(300)]
+    texts += [edited(rng, cousin, rng.randint(0, 2)) for _ in range(80)]
+    texts += [f"{form} number{n} of kind{n % 3} {prose(rng, n % 14)}" for n in range(150)]
+    texts += [f"{passage} {prose(rng, 20)}" for _ in range(100)]
+    texts += [edited(rng, text, 1) for text in texts[-20:]] + rng.sample(texts, 40)
+    rows = list(zip(rng.sample(range(5000), len(texts)), texts))
+    links = brute_force_links(rows)
+    class_of, n_links = brute_force_classes(rows, links), Counter(n for pair in links for n in pair)
+    join = JaccardJoin(table(spark, "documents", rows), JaccardSettings(block_docs=16, block_shapes=24))
+    assert sorted(map(tuple, join.links().collect())) == [
+        (doc_id, class_of[doc_id], n_links[doc_id]) for doc_id in sorted(class_of)
+    ]
+
+
+def test_classes_links_and_pairs_equal_brute_force_also_across_blocks(spark):
+    rows = corpus()
+    links = brute_force_links(rows)
+    assert 0.8 in links.values()
+    class_of = brute_force_classes(rows, links)
 
     join = JaccardJoin(
         table(spark, "documents", rows), JaccardSettings(block_docs=8, block_ngrams=5000)
