@@ -9,7 +9,10 @@ CATEGORIES = (
 
 
 class Rule(NamedTuple):
-    """A licence is present if these sentences follow each other. A ``?`` marks an optional one."""
+    """A licence is present if these sentences follow each other.
+
+    A ``?`` marks an optional sentence, and ``...`` one that may come any distance after the last.
+    """
 
     license: str
     category: str
@@ -19,12 +22,15 @@ class Rule(NamedTuple):
 # The names that a one-line notice such as "Released under the MIT License" gives each licence.
 _NAMES = {
     ("MIT", "permissive"): ("MIT", "Expat"),
+    ("MIT-0", "permissive"): ("MIT-0", "MIT No Attribution"),
     ("ISC", "permissive"): ("ISC",),
-    ("Apache-2.0", "permissive"): ("Apache 2.0", "Apache Software 2.0"),
+    ("Zlib", "permissive"): ("zlib",),
+    ("BSL-1.0", "permissive"): ("BSL 1.0", "Boost Software"),
+    ("Apache-2.0", "permissive"): ("Apache 2.0", "Apache2", "Apache Software 2.0"),
     ("BSD-3-Clause", "permissive"): ("BSD 3-Clause", "3-Clause BSD", "New BSD", "Modified BSD"),
     ("BSD-2-Clause", "permissive"): ("BSD 2-Clause", "2-Clause BSD", "Simplified BSD"),
-    ("MPL-2.0", "copyleft"): ("MPL 2.0", "Mozilla Public 2.0"),
-    ("EPL-2.0", "copyleft"): ("EPL 2.0", "Eclipse Public 2.0"),
+    **{(f"MPL-{v}", "copyleft"): (f"MPL {v}", f"Mozilla Public {v}") for v in ("1.1", "2.0")},
+    **{(f"EPL-{v}", "copyleft"): (f"EPL {v}", f"Eclipse Public {v}") for v in ("1.0", "2.0")},
     ("CC0-1.0", "public_domain"): ("CC0", "CC0 1.0", "CC0 1.0 Universal"),
     ("Unlicense", "public_domain"): ("Unlicense",),
 }
@@ -32,7 +38,9 @@ _NAMES = {
 _GNU = (
     ("AGPL", "GNU Affero General Public License", ("3.0",)),
     ("LGPL", "GNU Lesser General Public License", ("2.1", "3.0")),
-    ("GPL", "GNU General Public License", ("2.0", "3.0")),
+    ("LGPL", "GNU Library General Public License", ("2.0",)),
+    ("GPL", "GNU General Public License", ("1.0", "2.0", "3.0")),
+    ("GFDL", "GNU Free Documentation License", ("1.2", "1.3")),
 )
 
 _CREATIVE_COMMONS = (
@@ -46,9 +54,7 @@ _CREATIVE_COMMONS = (
 
 _NAMES |= {
     (f"{short}-{version}", "copyleft"): tuple(
-        f"{name} {version} {scope}"
-        for name in (short, f"GNU {short}", long)
-        for scope in ("", "only", "or later")
+        f"{name} {version}" for name in (short, f"GNU {short}", long)
     )
     for short, long, versions in _GNU
     for version in versions
@@ -57,13 +63,12 @@ _NAMES |= {
     (f"CC-{short}-{version}", category): (
         f"CC {short} {version}",
         f"Creative Commons {long} {version}",
-        f"Creative Commons {long} {version} {reach}",
     )
     for short, long, category in _CREATIVE_COMMONS
-    for version, reach in (("3.0", "Unported"), ("4.0", "International"))
+    for version in ("3.0", "4.0")
 }
 
-# Each known sentence's identifier, with its wordings.
+# Each known sentence's identifier, with its wordings. A wording may stop short of the sentence's end.
 SENTENCES = {
     "reserved": (
         "All rights reserved.",
@@ -78,48 +83,74 @@ SENTENCES = {
         publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons
         to whom the Software is furnished to do so, subject to the following conditions:""",
     ),
-    "mit_condition": (
-        """The above copyright notice and this permission notice shall be included in all copies or
-        substantial portions of the Software.""",
+    "mit_condition": ("The above copyright notice and this permission notice",),
+    "isc_grant": tuple(
+        f"""Permission to use, copy, modify, {conjunction} distribute this software for any purpose
+        with or without fee is hereby granted, provided that the above copyright notice and this
+        permission notice appear in all copies."""
+        for conjunction in ("and/or", "and")
     ),
-    "isc_grant": (
-        """Permission to use, copy, modify, and/or distribute this software for any purpose with or
-        without fee is hereby granted, provided that the above copyright notice and this permission
-        notice appear in all copies.""",
+    "zlib_grant": ("Permission is granted to anyone to use this software for any purpose",),
+    "zlib_origin": ("The origin of this software must not be misrepresented",),
+    "boost_grant": (
+        """Permission is hereby granted, free of charge, to any person or organization obtaining a
+        copy of the software and accompanying documentation covered by this license""",
     ),
     "bsd_grant": (
         """Redistribution and use in source and binary forms, with or without modification, are
         permitted provided that the following conditions are met:""",
     ),
-    "bsd_source": (
-        """Redistributions of source code must retain the above copyright notice, this list of
-        conditions and the following disclaimer.""",
-    ),
+    "bsd_source": ("Redistributions of source code must retain the above copyright notice",),
     "bsd_binary": (
         """Redistributions in binary form must reproduce the above copyright notice, this list of
-        conditions and the following disclaimer in the documentation and/or other materials provided
-        with the distribution.""",
+        conditions and the following disclaimer""",
+    ),
+    "bsd_advertising": ("All advertising materials mentioning features or use of this software",),
+    "bsd_endorsement": ("Neither the name", "The name of", "The names of"),
+    "compliance": ("you may not use this file except in compliance with the License.",),
+    "apache_foundation": (
+        """Licensed to the Apache Software Foundation (ASF) under one or more contributor license
+        agreements.""",
     ),
-    "bsd_endorsement": (
-        """Neither the name of the copyright holder nor the names of its contributors may be used to
-        endorse or promote products derived from this software without specific prior written
-        permission.""",
+    "apache_grant": ("The ASF licenses this file to you under the Apache License, Version 2.0",),
+    "apache_title": ("Apache License, Version 2.0, January 2004",),
+    "apache_definition": (
+        """"License" shall mean the terms and conditions for use, reproduction, and distribution as
+        defined by Sections 1 through 9 of this document.""",
     ),
-    "apache_compliance": ("you may not use this file except in compliance with the License.",),
-    "mpl_grant": (
+    "MPL-2.0_grant": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "Mozilla Public License Version 2.0 1. Definitions",
+    ),
+    "MPL-1.1_grant": (
+        "The contents of this file are subject to the Mozilla Public License Version 1.1",
+        "Mozilla Public License Version 1.1 1. Definitions",
+    ),
+    "psf_grant": ("This LICENSE AGREEMENT is between the Python Software Foundation",),
+    "cc0_title": ("CC0 1.0 Universal",),
+    "cc0_purpose": (
+        """The laws of most jurisdictions throughout the world automatically confer exclusive
+        Copyright and Related Rights""",
     ),
     "unlicense_dedication": (
         "This is free and unencumbered software released into the public domain.",
     ),
     "free_software": ("This program is free software:", "This library is free software;"),
+    "verbatim_copies": (
+        "Everyone is permitted to copy and distribute verbatim copies of this license document",
+        "but changing it is not allowed.",
+    ),
+    **{
+        f"{short}-{version}_title": (f"{long}, Version {version}",)
+        for short, long, versions in _GNU
+        for version in versions
+    },
     **{
         f"{short}-{version}_grant": tuple(
-            f"""you can redistribute it and/or modify it under the terms of the {long} as published
-            by the Free Software Foundation, {choice}."""
+            f"you can redistribute it and/or modify it under the terms of the {long} {choice}"
             for choice in (
-                f"either version {version} of the License, or (at your option) any later version",
-                f"version {version} of the License",
+                f"as published by the Free Software Foundation, either version {version}",
+                f"as published by the Free Software Foundation, version {version}",
                 f"version {version}",
             )
         )
@@ -130,21 +161,34 @@ SENTENCES = {
         f"{license}_notice": tuple(f"Licensed under {name}" for name in names)
         for (license, _), names in _NAMES.items()
     },
+    # The operators of an SPDX expression, as the scan spells them out.
+    **{operator: (f"SPDX {operator}",) for operator in ("or", "and", "with")},
 }
 
 # Where rules compete for a sentence the earlier one takes it, so longer rules come first.
 RULES = (
-    Rule("BSD-3-Clause", "permissive", "reserved? bsd_grant bsd_source bsd_binary bsd_endorsement"),
-    Rule("BSD-2-Clause", "permissive", "reserved? bsd_grant bsd_source bsd_binary"),
+    *(
+        Rule(f"BSD-{n}-Clause", "permissive", f"reserved? bsd_grant bsd_source bsd_binary {last}")
+        for n, last in ((4, "bsd_advertising"), (3, "bsd_endorsement"), (2, ""))
+    ),
     Rule("MIT", "permissive", "reserved? mit_grant mit_condition"),
     Rule("ISC", "permissive", "reserved? isc_grant"),
-    Rule("Apache-2.0", "permissive", "reserved? Apache-2.0_notice apache_compliance"),
-    Rule("MPL-2.0", "copyleft", "reserved? mpl_grant"),
+    Rule("Zlib", "permissive", "reserved? zlib_grant zlib_origin"),
+    Rule("BSL-1.0", "permissive", "reserved? boost_grant"),
+    Rule("Apache-2.0", "permissive", "reserved? Apache-2.0_notice compliance"),
+    Rule("Apache-2.0", "permissive", "reserved? apache_foundation? apache_grant"),
+    Rule("Apache-2.0", "permissive", "reserved? apache_title? apache_definition"),
+    Rule("PSF-2.0", "permissive", "reserved? psf_grant" + " ...reserved?" * 3),
+    Rule("MPL-2.0", "copyleft", "reserved? MPL-2.0_grant"),
+    Rule("MPL-1.1", "copyleft", "reserved? MPL-1.1_grant compliance? ...reserved?"),
+    Rule("CC0-1.0", "public_domain", "cc0_title ...cc0_purpose"),
+    Rule("CC0-1.0", "public_domain", "cc0_purpose"),
     Rule("Unlicense", "public_domain", "unlicense_dedication"),
     *(
-        Rule(f"{short}-{version}", "copyleft", f"reserved? free_software? {short}-{version}_grant")
+        Rule(f"{short}-{version}", "copyleft", sentences.format(f"{short}-{version}"))
         for short, _, versions in _GNU
         for version in versions
+        for sentences in ("reserved? free_software? {}_grant", "reserved? {}_title ...verbatim_copies")
     ),
     *(Rule(license, category, f"reserved? {license}_notice") for license, category in _NAMES),
     Rule("All-Rights-Reserved", "proprietary", "reserved"),

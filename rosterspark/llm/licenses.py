@@ -1,12 +1,14 @@
 """Recognise licences by their sentences (German, Manabe and Inoue, 2010).
 
-A text is cut into normalised sentences, each known one is replaced by its identifier, and the
-sequence of identifiers is matched against ordered rules. A text that merely talks about a licence
-has none of its sentences, and so no licence. All of this is one Spark expression within a row.
+A text is normalised, and wherever a sentence may begin, the words that follow are held against the
+known sentences. The longest that they start with gives an identifier, so it does not matter how a
+sentence is wrapped or how it goes on. The sequence of identifiers is then matched against ordered
+rules. A text that merely talks about a licence has none of its sentences, and so no licence. All of
+this is one Spark expression within a row.
 """
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,40 +17,38 @@ from rosterspark.functions.lists import elements, record
 from rosterspark.llm.expressions import all_matches, fenced, let
 from rosterspark.llm.license_rules import CATEGORIES, RULES, SENTENCES, Rule
 
-# A line break may end a sentence or merely wrap it, so a sentence is a run of fragments.
-MAX_FRAGMENTS = 16
-# This many unknown fragments, such as list numbers, may stand between the sentences of a rule.
-MAX_GAP = 2
+# This many unknown words, such as list numbers or a name, may stand between the sentences of a rule.
+MAX_GAP = 25
 
-_FRAGMENT_END = r"[.!?;:]\s|\n"
+_SPDX_TAG = "spdx-license-identifier:"
 
-# Applied in order to lower-case fragments. The patterns mean the same to Java and to Python.
-_WORD_RULES = (
-    ("[^a-z0-9à-öø-ÿ]+", " "),
+# Applied in order to a lower-case text. They leave its words, with a line break wherever a sentence
+# may begin and a space elsewhere. The patterns mean the same to Java and to Python.
+WORD_RULES = (
+    (r"[.!?;:,]\s|\s[-–—]\s|[()]", "\n"),
+    (r"[^a-z0-9à-öø-ÿ \n]+", " "),
     ("licenc", "licens"),
     ("gplv?(?=[0-9])", "gpl "),
-    ("(?<![^ ])(?:the|an?|version|v)(?![^ ])|(?<![^ ])v(?=[0-9])", ""),
-    ("(?<=[0-9]) 0(?![^ ])", ""),
-    (" +", " "),
-    ("^ | $", ""),
+    (r"(?<!\S)(?:(?:the|an?|version|v)(?!\S)|v(?=[0-9]))", ""),
+    ("  +", " "),
+    (r" ?\n\s*", "\n"),
+    (r"(?<=[0-9]) 0(?!\S)", ""),
+    (r" (?=all\srights\sreserved)", "\n"),
 )
-# Applied in order to whole sentences: one opening for all notices, and no names of holders.
-_SENTENCE_RULES = (
-    (
-        "^(?:(?:[a-z]+ ){1,3}(?:is|are) )?(?:licensed|released|distributed|published|available)"
-        " under(?: terms of)? |^spdx license identifier |^license ",
-        "licensed under ",
-    ),
-    (" license(?![^ ])", ""),
-    ("^neither name of .{1,80}? nor names of ", "neither name of holder nor names of "),
+_NOTICE = (
+    "(?:(?:[a-z0-9]+ ){1,5}?(?:is|are) )??(?:dual )?"
+    "(?:licensed|released|distributed|published|available) under(?: terms of)? "
 )
-_NOTICE_CUES = ("under", "licen")
+# Applied in order to the words of a possible sentence, so that all notices open alike.
+SENTENCE_RULES = ((f"^(?:{_NOTICE}|license )", "licensed under "), (" licenses?(?![^ ])", ""))
 
+_CONNECTIVE = "<(?:or|and|with)>"
 
-def normalise_wording(wording: str) -> str:
+
+def normalise_wording(wording: str, rules: Sequence[tuple[str, str]] = SENTENCE_RULES) -> str:
     """A known sentence as it will look once a text that holds it has been normalised."""
     wording = wording.lower()
-    for pattern, replacement in _WORD_RULES + _SENTENCE_RULES:
+    for pattern, replacement in (*WORD_RULES, (r"\n", " "), ("^ | $", ""), *rules):
         wording = re.sub(pattern, replacement, wording)
     return wording
 
@@ -59,85 +59,122 @@ def _rewritten(text: Column, rules: Sequence[tuple[str, str]]) -> Column:
     return text
 
 
-def _cues(wordings: Sequence[str]) -> list[str]:
+def _normalised(lowered: Column) -> Column:
+    """The words of a text. Each operator and operand of an SPDX expression becomes a sentence."""
+    operand = rf"(?:{_SPDX_TAG}|\G(?!\A)[ )]+(or|and|with)\b)[ \t(]*([\w.+-]+)"
+    spelled = F.regexp_replace(lowered, operand, "\nspdx $1\nlicensed under $2\n")
+    words = _rewritten(F.when(lowered.contains(_SPDX_TAG), spelled).otherwise(lowered), WORD_RULES)
+    return F.concat(F.lit("\n"), F.ltrim(words))
+
+
+def _cues(wordings: Collection[str]) -> list[str]:
     """A few strings, one of which stands in any lower-case text that holds any of the wordings."""
-    cues = list(_NOTICE_CUES)
+    cues = ["under", "licen"]
     for wording in wordings:
         if not any(cue in wording for cue in cues):
             cues.append(max(wording.split(), key=len))
     return cues
 
 
-def _known_sentences(fragments: Column, identifiers: Mapping[str, str]) -> Column:
-    """``(last, first, id)`` of the longest known sentence that begins at each fragment, if any."""
-    openings = sorted({" ".join(wording.split()[:2]) for wording in identifiers})
-    table = F.str_to_map(
-        F.lit(",".join(f"{wording}:{name}" for wording, name in identifiers.items()))
-    )
+def _opening(wordings: Collection[str]) -> str:
+    """Matches the line break before each possible known sentence, and captures enough words."""
+    first_words = sorted({" ".join(wording.split()[:2]) for wording in wordings})
+    openings = "|".join([*first_words, _NOTICE, "license "]).replace(" ", r"\s")
+    longest = max(len(wording.split()) for wording in wordings)
+    return rf"\n(?<!\snot\n)(?=((?:{openings})\S*+(?:\s\S++){{0,{longest}}}+))"
 
-    def sentence(first: Column, length: Column | int) -> Column:
-        return _rewritten(F.array_join(F.slice(fragments, first + 1, length), " "), _SENTENCE_RULES)
-
-    def longest_from(_: Column, first: Column) -> Column:
-        def attempt(length: Column) -> Column:
-            name = F.try_element_at(table, sentence(first, length))
-            return record(last=first + length - 1, first=first, id=name)
-
-        lengths = F.sequence(F.lit(1), F.least(F.lit(MAX_FRAGMENTS), F.size(fragments) - first))
-        known = F.filter(F.transform(lengths, attempt), lambda tried: tried["id"].isNotNull())
-        return F.when(
-            F.substring_index(sentence(first, 3), " ", 2).isin(openings), F.array_max(known)
-        )
 
-    return F.array_compact(F.transform(fragments, longest_from))
+def _listed(texts: Sequence[str]) -> Column:
+    """A long literal list, which Spark makes much faster than Python can hand it over."""
+    return F.split(F.lit("|".join(texts)), r"\|")
 
 
 def sentence_sequence(text: Column, sentences: Mapping[str, Sequence[str]] = SENTENCES) -> Column:
     """A text's known sentences as ``<id><id> <id>``, with a space where much lies between two."""
-    identifiers = {
-        normalise_wording(w): name for name, wordings in sentences.items() for w in wordings
-    }
+    named = [(wording, name) for name, wordings in sentences.items() for wording in wordings]
+    as_written = [normalise_wording(wording, rules=()) for wording, _ in named]
+    entries = {f"{normalise_wording(wording)} ": name for wording, name in named}
+    longest_first = sorted(entries, key=len, reverse=True)
+    wordings, names = _listed(longest_first), _listed([entries[w] for w in longest_first])
 
-    def spell(known: Column) -> Column:
+    def n_words(words: Column) -> Column:
+        return F.regexp_count(words, F.lit(r"\S+"))
+
+    def identify(candidate: Column, at: Column) -> Column:
+        def longest_prefix(words: Column) -> Column:
+            return F.get(F.filter(wordings, lambda wording: words.startswith(wording)), 0)
+
+        words = _rewritten(F.translate(candidate, "\n", " "), SENTENCE_RULES)
+        return record(at=at, wording=let(F.concat(words, F.lit(" ")), longest_prefix))
+
+    def spell(known: Column, pieces: Column) -> Column:
         def token(found: Column, i: Column) -> Column:
-            gap = F.coalesce(found["first"] - F.get(known, i - 1)["last"] - 1, F.lit(0))
-            opening = F.when(gap > MAX_GAP, " <").when(gap >= 0, "<")
-            return F.concat(opening, found["id"], F.lit(">"))
+            before = F.get(known, i - 1)
+            since = F.array_join(F.slice(pieces, before["at"] + 2, found["at"] - before["at"]), " ")
+            gap = F.zeroifnull(n_words(since) - n_words(before["wording"]))
+            name = F.element_at(names, F.array_position(wordings, found["wording"]).cast("int"))
+            return F.concat(F.when(gap > MAX_GAP, " <").otherwise("<"), name, F.lit(">"))
 
-        return F.array_join(F.transform(known, token), "")
+        # A notice is found from each place where its subject might begin.
+        return F.regexp_replace(F.array_join(F.transform(known, token), ""), r"(<[^>]+>)\1++", "$1")
 
-    def scan(lowered: Column) -> Column:
-        cut = F.transform(
-            F.split(lowered, _FRAGMENT_END), lambda part: _rewritten(part, _WORD_RULES)
-        )
-        known = let(F.array_remove(cut, ""), lambda parts: _known_sentences(parts, identifiers))
-        has_cue = F.exists(F.lit(_cues(list(identifiers))), lambda cue: lowered.contains(cue))
-        return F.when(has_cue, let(known, spell)).otherwise("")
+    def scan(words: Column) -> Column:
+        opening = _opening(as_written)
+        found = F.transform(F.regexp_extract_all(words, F.lit(opening), 1), identify)
+        known = F.filter(found, lambda one: one["wording"].isNotNull())
+        both = record(known=known, pieces=F.split(words, opening))
+        return let(both, lambda bound: spell(bound["known"], bound["pieces"]))
+
+    def scan_if_cued(lowered: Column) -> Column:
+        has_cue = F.exists(F.lit(_cues(as_written)), lambda cue: lowered.contains(cue))
+        return F.when(has_cue, let(_normalised(lowered), scan)).otherwise("")
 
-    return let(F.lower(text), scan)
+    return let(F.lower(text), scan_if_cued)
 
 
-def _pattern(rule: Rule) -> str:
-    steps = ((step.removesuffix("?"), step.endswith("?")) for step in rule.sentences.split())
-    return "".join(f"(?:<{re.escape(name)}>){'?' * optional}" for name, optional in steps)
+def rule_pattern(rule: Rule) -> str:
+    """A regular expression for the sequences of identifiers that a rule stands for."""
 
+    def step(name: str) -> str:
+        gap, optional = " ?" * name.startswith("..."), "?" * name.endswith("?")
+        return f"(?:{gap}<{re.escape(name.removeprefix('...').removesuffix('?'))}>){optional}"
 
-def _matched_rules(sequence: Column, rules: Sequence[Rule]) -> Column:
-    """``(rank, license, category)`` for each licence in a sequence, most restrictive first."""
+    return "".join(map(step, rule.sentences.split()))
+
+
+def _verdict(sequence: Column, rules: Sequence[Rule]) -> Column:
+    """The ``licenses`` in a sequence, and the ``license`` and ``category`` that bind a user."""
+    any_rule = "|".join(map(rule_pattern, rules))
 
     def name(match: Column) -> Column:
         number = F.coalesce(
-            *(F.when(match.rlike(f"^{_pattern(r)}$"), i) for i, r in enumerate(rules))
+            *(F.when(match.rlike(f"^{rule_pattern(r)}$"), i) for i, r in enumerate(rules))
         )
-        category = F.lit([rule.category for rule in rules])[number]
+        category = _listed([rule.category for rule in rules])[number]
         return record(
             rank=F.array_position(F.lit(list(CATEGORIES)), category),
-            license=F.lit([rule.license for rule in rules])[number],
+            license=_listed([rule.license for rule in rules])[number],
             category=category,
         )
 
-    matches = F.when(sequence != "", all_matches(sequence, "|".join(map(_pattern, rules))))
-    return elements(F.sort_array(F.array_distinct(F.transform(matches, name))))
+    def read_grant(grant: Column) -> Column:
+        is_choice = grant.contains("<or>") & ~grant.contains("<and>")
+        return record(is_choice=is_choice, found=F.transform(all_matches(grant, any_rule), name))
+
+    def binding(grant: Column) -> Column:
+        found = grant["found"]
+        return F.when(grant["is_choice"], F.array_max(found)).otherwise(F.array_min(found))
+
+    def summary(grants: Column) -> Column:
+        strictest = F.array_min(F.transform(grants, binding))
+        found = F.sort_array(F.array_distinct(F.flatten(grants["found"])))
+        return record(
+            license=strictest["license"], category=strictest["category"], licenses=found["license"]
+        )
+
+    expression = f"(?:{any_rule})(?:(?:{_CONNECTIVE})++(?:{any_rule}))*+"
+    grants = F.when(sequence != "", F.transform(all_matches(sequence, expression), read_grant))
+    return let(elements(grants), summary)
 
 
 def scan_licenses(
@@ -147,19 +184,13 @@ def scan_licenses(
 ) -> DataFrame:
     """``docs`` with the ``licenses`` of each whole ``text``, most restrictive first.
 
-    ``license`` and ``category`` are those of the first, and ``sentences`` shows the known sentences
-    that were found. A null or empty text has no licences, and nulls in those two columns. Rows are
-    independent, so repeated rows get the same result, other columns pass through, null or not, and
-    an empty table stays empty.
+    ``license`` and ``category`` are those of the most restrictive one that a user must keep: of an
+    SPDX expression with ``OR`` and no ``AND``, only the mildest counts. ``sentences`` shows the known
+    sentences that were found. A null or empty text has no licences, and nulls in those two columns,
+    and a very long one takes linear time. Rows are independent, so repeated rows get the same result
+    and an empty table stays empty. Columns with one of those four names are replaced, and all others
+    pass through, null or not.
     """
-
-    def summary(matched: Column) -> Column:
-        first = F.get(matched, 0)
-        return record(
-            license=first["license"], category=first["category"], licenses=matched["license"]
-        )
-
     scanned = docs.withColumn("sentences", fenced(sentence_sequence(F.col("text"), sentences)))
-    matched_rules = _matched_rules(F.col("sentences"), rules)
-    named = scanned.withColumn("licenses", fenced(let(matched_rules, summary)))
+    named = scanned.withColumn("licenses", fenced(_verdict(F.col("sentences"), rules)))
     return named.withColumns({n: F.col("licenses")[n] for n in ("licenses", "license", "category")})

@@ -1,12 +1,80 @@
 """The copyright holders here are made up for the tests."""
 
 import random
+import re
 import textwrap
 
 from rosterspark.llm.license_rules import RULES, SENTENCES
-from rosterspark.llm.licenses import normalise_wording, scan_licenses
+from rosterspark.llm.licenses import MAX_GAP, WORD_RULES, normalise_wording, scan_licenses
 from tests.llm.support import prose, table
 
+# The openings of public licences and notices, as they are found in files, and what each is.
+REAL_TEXTS = {
+    """MIT License
+
+    Copyright (c) 2021 Acme Looms
+
+    Permission is hereby granted, free of charge, to any person obtaining a copy
+    of this software and associated documentation files (the "Software"), to deal
+    in the Software without restriction, including without limitation the rights
+    to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+    copies of the Software, and to permit persons to whom the Software is
+    furnished to do so, subject to the following conditions:
+
+    The above copyright notice and this permission notice shall be included in all
+    copies or substantial portions of the Software.""": "MIT",
+    """Apache License
+    Version 2.0, January 2004
+    http://www.apache.org/licenses/
+
+    TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION
+
+    1. Definitions.
+
+    "License" shall mean the terms and conditions for use, reproduction,
+    and distribution as defined by Sections 1 through 9 of this document.""": "Apache-2.0",
+    """# Licensed to the Apache Software Foundation (ASF) under one or more
+    # contributor license agreements.  See the NOTICE file distributed with
+    # this work for additional information regarding copyright ownership.
+    # The ASF licenses this file to You under the Apache License, Version 2.0
+    # (the "License"); you may not use this file except in compliance with
+    # the License.""": "Apache-2.0",
+    """GNU GENERAL PUBLIC LICENSE
+    Version 2, June 1991
+
+    Copyright (C) 1989, 1991 Free Software Foundation, Inc.,
+    51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA
+    Everyone is permitted to copy and distribute verbatim copies
+    of this license document, but changing it is not allowed.""": "GPL-2.0",
+    """GNU LESSER GENERAL PUBLIC LICENSE
+    Version 3, 29 June 2007
+
+    Copyright (C) 2007 Free Software Foundation, Inc. <https://fsf.org/>
+    Everyone is permitted to copy and distribute verbatim copies
+    of this license document, but changing it is not allowed.
+
+    This version of the GNU Lesser General Public License incorporates
+    the terms and conditions of version 3 of the GNU General Public
+    License, supplemented by the additional permissions listed below.""": "LGPL-3.0",
+    """CC0 1.0 Universal
+
+    Statement of Purpose
+
+    The laws of most jurisdictions throughout the world automatically confer
+    exclusive Copyright and Related Rights (defined below) upon the creator""": "CC0-1.0",
+    """The contents of this file are subject to the Mozilla Public License
+    Version 1.1 (the "License"); you may not use this file except in
+    compliance with the License. You may obtain a copy of the License at
+    http://www.mozilla.org/MPL/
+
+    The Initial Developer of the Original Code is Acme Looms. Portions created by
+    Acme Looms and by the weavers who work there are Copyright (C) 1999. All Rights
+    Reserved.""": "MPL-1.1",
+    "This project is licensed under the MIT License - see the LICENSE file for details.": "MIT",
+    "Copyright 2020 Acme, all rights reserved.": "All-Rights-Reserved",
+    "Copyright (c) 2020 Acme All Rights Reserved": "All-Rights-Reserved",
+}
+
 
 def as_comment(*sentence_ids: str) -> str:
     """Known sentences as numbered, hard-wrapped paragraphs of a source comment."""
@@ -24,7 +92,7 @@ def licenses(spark, texts: list) -> list[list[str]]:
 
 
 def test_every_rule_is_found_from_its_own_sentences(spark):
-    texts = [as_comment(*rule.sentences.replace("?", "").split()) for rule in RULES]
+    texts = [as_comment(*rule.sentences.replace("?", "").replace("...", "").split()) for rule in RULES]
     assert licenses(spark, texts) == [[rule.license] for rule in RULES]
 
 
@@ -48,9 +116,7 @@ def test_notices_order_gaps_and_near_misses(spark):
         "Licensed under CC BY 4.0. Licensed under CC BY-SA 4.0.": ["CC-BY-SA-4.0", "CC-BY-4.0"],
         "Copyright 2020 Acme Looms. All rights reserved.": ["All-Rights-Reserved"],
         "Tous droits réservés.": ["All-Rights-Reserved"],
-        as_comment(*bsd, "bsd_endorsement").replace("the copyright holder", "Acme Looms"): [
-            "BSD-3-Clause"
-        ],
+        f"{as_comment(*bsd)}\n3. Neither the name of {'Acme Looms, Inc. ' * 30}": ["BSD-3-Clause"],
         as_comment(*reversed(bsd)): [],
         f"{as_comment('mit_grant')}\n{chatter[:500]}\n{as_comment('mit_condition')}": [],
         "We argued about whether it should be released under the MIT License at all.": [],
@@ -65,5 +131,81 @@ def test_the_most_restrictive_licence_leads_and_other_columns_pass(spark):
     docs = table(
         spark, "documents", [(1, "Released under MIT. Released under AGPL-3.0."), (2, None)]
     )
+    docs = docs.withColumns({"license": docs.doc_id, "category": docs.doc_id})
     result = scan_licenses(docs).select("license", "category", "rank").collect()
     assert list(map(tuple, result)) == [("AGPL-3.0", "copyleft", "extra"), (None, None, "extra")]
+
+
+def wrapped(text: str, width: int) -> str:
+    return textwrap.fill(" ".join(text.split()), width, break_long_words=False)
+
+
+def test_real_texts_are_named_however_they_are_wrapped(spark):
+    layouts = [str, *(lambda text, width=width: wrapped(text, width) for width in (1, 12, 28))]
+    cases = [(text, name) for text, name in REAL_TEXTS.items() for _ in layouts]
+    texts = [
+        "\n\n".join(map(layout, text.split("\n\n"))) for text in REAL_TEXTS for layout in layouts
+    ]
+    assert licenses(spark, texts) == [[name] for _, name in cases]
+
+
+def test_an_spdx_choice_binds_by_its_mildest_licence_and_a_conjunction_by_its_strictest(spark):
+    cases = {
+        "MIT OR Apache-2.0": ("permissive", ["Apache-2.0", "MIT"]),
+        "(GPL-2.0-only OR BSD-3-Clause) */": ("permissive", ["GPL-2.0", "BSD-3-Clause"]),
+        "GPL-2.0+ WITH Classpath-exception-2.0": ("copyleft", ["GPL-2.0"]),
+        "GPL-2.0 WITH Linux-syscall-note OR MIT": ("permissive", ["GPL-2.0", "MIT"]),
+        "(MIT OR ISC) AND LGPL-2.1-or-later": ("copyleft", ["LGPL-2.1", "ISC", "MIT"]),
+        "MIT OR GPL-3.0\nThe images are licensed under CC BY-NC 4.0": (
+            "non_commercial",
+            ["CC-BY-NC-4.0", "GPL-3.0", "MIT"],
+        ),
+        "LicenseRef-Acme": (None, []),
+    }
+    docs = table(spark, "documents", [(1, f"/* SPDX-License-Identifier: {text}") for text in cases])
+    found = scan_licenses(docs).select("category", "licenses").collect()
+    assert list(map(tuple, found)) == list(cases.values())
+
+
+def plain_licenses(text: str, known: dict[tuple, str]) -> set[str]:
+    """Try every wording at every line start, and then every rule at every sentence."""
+    text = text.lower()
+    for pattern, replacement in WORD_RULES:
+        text = re.sub(pattern, replacement, text)
+    words, at, found, ended = text.split(), 0, [], 0
+    for line in filter(str.strip, text.split("\n")):
+        rest = tuple(normalise_wording(" ".join(words[at : at + 90])).split())
+        if n := max((n for n in range(len(rest) + 1) if rest[:n] in known), default=0):
+            name, is_near = known[rest[:n]], at - ended <= MAX_GAP
+            if not (found and is_near and found[-1][0] == name):
+                found.append((name, is_near))
+            ended = at + n
+        at += len(line.split())
+
+    def end_of(rule, first: int) -> int | None:
+        at = first
+        for step in rule.sentences.split():
+            name, is_near = found[at] if at < len(found) else (None, False)
+            if name == step.strip(".?") and (is_near or at == first or step.startswith("...")):
+                at += 1
+            elif not step.endswith("?"):
+                return None
+        return at
+
+    named, first = set(), 0
+    while first < len(found):
+        rule = next((rule for rule in RULES if end_of(rule, first)), None)
+        named |= {rule.license} if rule else set()
+        first = end_of(rule, first) if rule else first + 1
+    return named
+
+
+def test_mixed_and_mangled_texts_agree_with_a_plain_matcher(spark):
+    rng, texts = random.Random(26), []
+    known = {tuple(normalise_wording(w).split()): n for n, own in SENTENCES.items() for w in own}
+    for _ in range(200):
+        paragraphs = "\n\n".join(rng.sample(list(REAL_TEXTS), 3)).split("\n\n")
+        paragraphs[rng.randrange(len(paragraphs))] = prose(rng, 5)
+        paragraphs.insert(rng.randrange(len(paragraphs)), prose(rng, rng.choice([3, 20, 60])))
+        texts.append("\n\n".join(wrapped(part, rng.choice([1, 30, 70])) for part in paragraphs))
+    assert list(map(set, licenses(spark, texts))) == [plain_licenses(text, known) for text in texts]
