@@ -2,24 +2,29 @@
 
 1. Documents and items are cut into overlapping passages of lower-case words and projected into a
    latent space that a randomised SVD fits to their TF-IDF vectors.
-2. Every passage of every document is compared with the items' passages by cosine, where it is read.
-   A close pair is a candidate if the two also share enough of the item passage's weighted words.
+2. The items' passages are clustered into cells. Every passage of every document is compared by cosine
+   with those in its nearest cells, where it is read. A close pair is a candidate if the two also
+   share enough of the item passage's weighted words.
 3. The whole item is aligned with the document around each candidate. It has leaked if their longest
-   common subsequence is long, or if it is fairly long and the item's answer stands there too.
-   Failing that, the candidate passage is aligned on its own, which finds excerpts of long items.
+   common subsequence is long, if it is fairly long and the item's answer stands there too, or if the
+   item's parts stand there in another order. Failing that, the candidate passage is aligned on its
+   own, which finds excerpts of long items.
 4. In a passage's vector the surrounding words can drown a short item, the more so the more items
    share the space. So every item is also looked up by its rarest words and aligned with windows
    that fit its own length, and so is every passage-long stretch of a longer item, wherever it
    starts. This search is exact and asks for no cosine.
 
-The corpus is never shuffled. Items are searched in blocks of bounded size, one pass for each.
+The corpus is never shuffled. Items are indexed in blocks of bounded size, which share one latent
+space and are all searched in the same scan.
 """
 
 import heapq
+import logging
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
+from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -37,14 +42,18 @@ from rosterspark.llm.latent import (
     sample_passages,
     term_weights,
 )
-from rosterspark.llm.scaling import settled
+from rosterspark.llm.scaling import settled, settled_in_turn
+from rosterspark.llm.shared_arrays import SharedArrays
+from rosterspark.llm.vector_cells import Cells, Filing
 from rosterspark.llm.word_index import Probe, WordIndex
 from rosterspark.llm.words import Words, chunks
 
+log = logging.getLogger(__name__)
+
 _LEAKS = """
     doc_id BIGINT, item_id BIGINT, position BIGINT, cosine DOUBLE, lcs_share DOUBLE,
     answer_found BOOLEAN"""
-_PASSAGES_AT_ONCE = 512
+_PASSAGES_AT_ONCE = 16_384
 _PAIRS_AT_ONCE = 8_192
 
 
@@ -57,7 +66,15 @@ class LeakSettings:
     ``min_lcs_with_answer`` of its words and no fewer than ``min_words_with_answer``. An item
     without an answer has its last ``closing_words`` for one. However long an item is, it has also
     leaked if ``min_excerpt_words`` of any passage-long stretch of it appear in order within twice
-    that length. A block holds about ``block_chars`` of items.
+    that length. So has one of ``min_words_with_answer`` or more different word triples, if
+    ``min_lcs`` of those stand close together in any order.
+
+    An item with fewer different words than ``min_words_with_answer`` is too common to look for if
+    their weights add up to less than ``min_information``, and to less than one unseen word's.
+
+    A passage is compared with the items in its ``n_probes`` nearest cells. A block holds about
+    ``block_chars`` of items. One scan searches for up to ``scan_chars``, whose index takes some ten
+    bytes per character on each executor's disk.
 
     No cosine is needed where the matching words stand within twice the item's length, or within
     1.25 times its length and one passage if that is less. There ``min_overlap`` is asked only of
@@ -72,7 +89,10 @@ class LeakSettings:
     min_words_with_answer: int = 12
     min_excerpt_words: int = 23
     closing_words: int = 3
+    min_information: float = 16.0
+    n_probes: int = 24
     block_chars: int = 2_000_000
+    scan_chars: int = 500_000_000
     latent: LatentSettings = LatentSettings()
 
 
@@ -122,8 +142,31 @@ def _stretch(document: np.ndarray, start: int, length: int, slack: int) -> list[
     return document[max(start - slack, 0) : max(start + length + slack, 0)].tolist()
 
 
-def _word_lists(words: Words) -> list[list[int]]:
-    return [hashes.tolist() for hashes in np.split(words.hashes, words.offsets[1:-1])]
+def _triples(words: list[int]) -> set[tuple]:
+    return set(zip(words, words[1:], words[2:]))
+
+
+def _too_common(texts: pa.Array, weights: np.ndarray, settings: LeakSettings) -> np.ndarray:
+    """Mark the items whose words could stand in any text by chance."""
+    words = Words.normalised(texts)
+    terms = hashed_terms(words.hashes, settings.latent).astype(np.int64)
+    item, term = np.divmod(np.unique(words.owner * len(weights) + terms), len(weights))
+    is_short = np.bincount(item, minlength=len(texts)) < settings.min_words_with_answer
+    information = np.bincount(item, weights[term], len(texts))
+    return is_short & (information < min(settings.min_information, weights.max()))
+
+
+class _WordLists:
+    """The word hashes of many texts, kept in one array and handed out as lists."""
+
+    def __init__(self, words: Words):
+        self._hashes, self._offsets = words.hashes, words.offsets
+
+    def part(self, text: int, start: int, length: int) -> list[int]:
+        return self._hashes[self._offsets[text] + start : self._offsets[text + 1]][:length].tolist()
+
+    def __getitem__(self, text: int) -> list[int]:
+        return self._hashes[self._offsets[text] : self._offsets[text + 1]].tolist()
 
 
 class _Alignment(NamedTuple):
@@ -143,69 +186,84 @@ class _Target(NamedTuple):
     is_excerpt: bool = False
 
 
+class _Model(NamedTuple):
+    """What all blocks of items share."""
+
+    space: LatentSpace
+    cells: Cells
+
+
 class _ItemIndex:
     """One block of benchmark items, ready to be searched for in chunks of documents."""
 
-    def __init__(
-        self, items: pa.Table, sample: DataFrame, weights: np.ndarray, settings: LeakSettings
-    ):
+    def __init__(self, items: pa.Table, model: _Model, weights: np.ndarray, settings: LeakSettings):
         words = Words.normalised(items["text"].combine_chunks())
-        given_answers = _word_lists(Words.normalised(items["answer"].combine_chunks()))
-        self.settings = settings
-        self.ids, self.items = items["item_id"].to_pylist(), _word_lists(words)
-        self.answers = [
-            a or w[-settings.closing_words :] for a, w in zip(given_answers, self.items)
-        ]
+        self.settings, self.weights = settings, weights
+        self.ids, self.items = items["item_id"].combine_chunks(), _WordLists(words)
+        self.answers = _WordLists(Words.normalised(items["answer"].combine_chunks()))
         self.passages = Passages(words, settings.latent)
         self.terms = distinct_terms(self.passages.terms())
         squares = weights[self.terms] ** 2
         self.term_shares = squares / squares.sum(axis=1, keepdims=True)
-        self.space: LatentSpace = fit_space(sample, self.passages.terms(), weights, settings.latent)
-        self.vectors = self.space.embed(self.passages)
-        self.rarities = [weights[self._terms_of(item)] for item in self.items]
-        self.targets = [t for item in range(len(self.items)) for t in self._targets(item)]
-        self.word_index = WordIndex([target.probe for target in self.targets])
+        self.filing = model.cells.file(model.space.embed_all(self.passages))
+        self.targets = np.array([t for item in range(len(items)) for t in self._targets(item)])
+        self.word_index = WordIndex([self._target(*t).probe for t in self.targets.tolist()])
 
     def _terms_of(self, words: list[int]) -> np.ndarray:
         return hashed_terms(np.array(words, np.uint64), self.settings.latent)
 
+    def _rarity(self, words: list[int]) -> np.ndarray:
+        return self.weights[self._terms_of(words)]
+
     def _slack(self, n_words: int) -> int:
         return 2 * self.settings.latent.stride + n_words // 4
 
-    def _whole(self, item: list[int], rarity: np.ndarray) -> Probe:
+    def _whole(self, item: list[int]) -> Probe:
         """Asks for the fewest of an item's words that can make a leak."""
         limits, n_words = self.settings, len(item)
         shares = np.arange(n_words + 1) / max(n_words, 1)
         alone, backed = np.searchsorted(shares, [limits.min_lcs, limits.min_lcs_with_answer])
         needed = max(min(alone, max(backed, limits.min_words_with_answer)), 1)
-        return Probe(item, rarity, int(needed), n_words + min(n_words, self._slack(n_words)))
+        span = n_words + min(n_words, self._slack(n_words))
+        return Probe(item, self._rarity(item), int(needed), span)
 
-    def _targets(self, item: int) -> Iterator[_Target]:
+    def _targets(self, item: int) -> Iterator[tuple[int, int, bool]]:
         """An item as a whole, and runs that between them hold each passage-long stretch of it."""
-        words, stride = self.items[item], self.settings.latent.stride
-        rarity, needed = self.rarities[item], self.settings.min_excerpt_words
-        yield _Target(self._whole(words, rarity), item)
-        if len(words) >= needed:
-            for start in range(0, max(len(words) - 2 * stride, 0) + 1, stride):
-                run = slice(start, start + 3 * stride - 1)
-                yield _Target(Probe(words[run], rarity[run], needed, 4 * stride), item, start, True)
-
-    def candidates(self, passages: Passages) -> Iterator[tuple[int, int, float]]:
-        """The pairs of a document passage and an item passage that are close, with their cosine."""
-        for first in range(0, len(passages), _PASSAGES_AT_ONCE):
-            vectors = self.space.embed(passages, slice(first, first + _PASSAGES_AT_ONCE))
-            cosines = (vectors @ self.vectors.T).ravel()
-            close = np.flatnonzero(cosines >= self.settings.min_cosine)
-            for pairs in np.split(close, range(_PAIRS_AT_ONCE, len(close), _PAIRS_AT_ONCE)):
-                row, query = np.divmod(pairs, len(self.vectors))
+        n_words, stride = len(self.items[item]), self.settings.latent.stride
+        yield item, 0, False
+        if n_words >= self.settings.min_excerpt_words:
+            for start in range(0, max(n_words - 2 * stride, 0) + 1, stride):
+                yield item, start, True
+
+    def _target(self, item: int, start: int, is_excerpt: bool) -> _Target:
+        if not is_excerpt:
+            return _Target(self._whole(self.items[item]), item)
+        stride = self.settings.latent.stride
+        run = self.items.part(item, start, 3 * stride - 1)
+        probe = Probe(run, self._rarity(run), self.settings.min_excerpt_words, 4 * stride)
+        return _Target(probe, item, start, is_excerpt=True)
+
+    def candidates(
+        self, passages: Passages, first: int, filed: Filing
+    ) -> Iterator[tuple[int, int, float]]:
+        """Passages from ``first`` on, item passages that are close to them, and their cosines."""
+        for rows, queries, cosines in self.filing.close_pairs(filed, self.settings.min_cosine):
+            for at in range(0, len(rows), _PAIRS_AT_ONCE):
+                row, query, cosine = (a[at : at + _PAIRS_AT_ONCE] for a in (rows, queries, cosines))
                 present = self.terms[query][:, None, :] == passages.terms(first + row)[:, :, None]
                 overlap = (self.term_shares[query] * present.any(axis=1)).sum(axis=1)
                 kept = overlap >= self.settings.min_overlap
-                yield from zip(first + row[kept], query[kept], cosines[pairs[kept]].tolist())
+                yield from zip(first + row[kept], query[kept], cosine[kept].tolist())
+
+    def _is_reordered(self, wanted: list[int], around: list[int]) -> bool:
+        triples, limits = _triples(wanted), self.settings
+        is_long = len(triples) >= limits.min_words_with_answer
+        return is_long and len(triples & _triples(around)) >= limits.min_lcs * len(triples)
 
     def _align(self, document: np.ndarray, position: int, item: int) -> _Alignment:
         """Compare a whole item with the document's words from about ``position`` on."""
-        wanted, answer, limits = self.items[item], self.answers[item], self.settings
+        wanted, limits = self.items[item], self.settings
+        answer = self.answers[item] or wanted[-limits.closing_words :]
         around = _stretch(document, position, len(wanted) + len(answer), self._slack(len(wanted)))
         in_order, answer_found = lcs_length(wanted, around), _holds_run(around, answer)
         share = in_order / len(wanted)
@@ -213,14 +271,16 @@ class _ItemIndex:
         needed = limits.min_lcs_with_answer if backed else limits.min_lcs
         is_telling = (
             in_order >= limits.min_words_with_answer
-            or _weight_share(wanted, self.rarities[item], around) >= limits.min_lcs
+            or _weight_share(wanted, self._rarity(wanted), around) >= limits.min_lcs
         )
+        if share < needed and self._is_reordered(wanted, around):
+            return _Alignment(share, answer_found, is_leak=True, is_telling=True)
         return _Alignment(share, answer_found, share >= needed, is_telling)
 
     def _is_excerpt(self, document: np.ndarray, position: int, query: int) -> bool:
         """Whether one item passage stands in the document from about ``position`` on."""
         stride, start = self.settings.latent.stride, self.passages.start[query]
-        wanted = self.items[self.passages.owner[query]][start : start + 2 * stride]
+        wanted = self.items.part(self.passages.owner[query], start, 2 * stride)
         around = _stretch(document, position, len(wanted), stride)
         return lcs_length(wanted, around) >= self.settings.min_excerpt_words
 
@@ -246,10 +306,12 @@ class _ItemIndex:
                 return stop, end
         return None
 
-    def _looked_up(self, words: Words, best: dict) -> Iterator[tuple[int, int, tuple]]:
+    def _looked_up(
+        self, words: Words, best: dict, space: LatentSpace
+    ) -> Iterator[tuple[int, int, tuple]]:
         """The rows, items and matches that the word index finds and that may add to ``best``."""
         for number, row, start, stop in self.word_index.regions(words):
-            target = self.targets[number]
+            target = self._target(*self.targets[number].tolist())
             if (known := best.get((row, target.item))) and (target.is_excerpt or known[0] == 1):
                 continue
             document = words.hashes[words.offsets[row] : words.offsets[row + 1]]
@@ -261,14 +323,15 @@ class _ItemIndex:
             share, answer_found, is_leak, _ = self._align(document, position, target.item)
             if is_leak or target.is_excerpt:
                 runs = target.probe.words[:n_words], region[:end][-n_words:]
-                cosine = self.space.cosine(*map(self._terms_of, runs))
+                cosine = space.cosine(*map(self._terms_of, runs))
                 yield row, target.item, (share, answer_found, cosine, max(position, 0))
 
-    def search(self, chunk: pa.RecordBatch) -> list[tuple]:
-        """The best alignment of each item that leaked into each document of a chunk."""
-        words, aligned, best = Words.normalised(chunk["text"]), {}, {}
-        passages = Passages(words, self.settings.latent)
-        for passage, query, cosine in self.candidates(passages):
+    def leaks(
+        self, words: Words, passages: Passages, candidates: list[tuple], space: LatentSpace
+    ) -> list[tuple]:
+        """The best alignment of each item that leaked into each row of a chunk."""
+        aligned, best = {}, {}
+        for passage, query, cosine in candidates:
             row, item = passages.owner[passage], self.passages.owner[query]
             position = int(passages.start[passage] - self.passages.start[query])
             document = words.hashes[words.offsets[row] : words.offsets[row + 1]]
@@ -279,63 +342,119 @@ class _ItemIndex:
             if is_leak and is_telling or self._is_excerpt(document, passages.start[passage], query):
                 match = (share, answer_found, cosine, max(position, 0))
                 best[row, item] = max(match, best.get((row, item), match))
-        for row, item, match in self._looked_up(words, best):
+        for row, item, match in self._looked_up(words, best, space):
             if match[0] > best.get((row, item), (0,))[0]:
                 best[row, item] = match
         return [
-            (chunk["doc_id"][row].as_py(), self.ids[item], position, cosine, share, answer_found)
+            (row, self.ids[item].as_py(), position, cosine, share, answer_found)
             for (row, item), (share, answer_found, cosine, position) in best.items()
         ]
 
 
-def _item_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[pa.Table]:
-    """The distinct items that have a word, dealt by hash into blocks and collected one by one."""
-    answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
-    items = benchmark.select(
-        F.col("item_id").cast("long"), "text", answer.cast("string").alias("answer")
-    )
-    items = items.where(F.col("text").rlike(r"[\p{L}\p{N}&&[^\x80-\xBF]]"))
-    n_chars = items.agg(F.sum(F.length(F.concat_ws("", "text", "answer")))).first()[0] or 0
-    n_blocks = math.ceil(n_chars / block_chars)
-    for block in range(n_blocks):
-        in_block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block
-        if len(table := items.where(in_block).distinct().toArrow()):
-            yield table.sort_by([("item_id", "ascending"), ("text", "ascending")])
-
-
-def _search(texts: DataFrame, index: _ItemIndex) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(index)
+def _search_chunk(
+    chunk: pa.RecordBatch, model: _Model, indexes: list[_ItemIndex], settings: LeakSettings
+) -> Iterator[tuple]:
+    """The leaks of all blocks of items. The documents are cut and projected only once."""
+    words = Words.normalised(chunk["text"])
+    passages, candidates = Passages(words, settings.latent), [[] for _ in indexes]
+    for first in range(0, len(passages), _PASSAGES_AT_ONCE):
+        some = range(len(passages))[first : first + _PASSAGES_AT_ONCE]
+        filed = model.cells.file(model.space.embed_all(passages, some), settings.n_probes)
+        for index, found in zip(indexes, candidates):
+            found += index.candidates(passages, first, filed)
+    for index, found in zip(indexes, candidates):
+        for row, *leak in index.leaks(words, passages, found, model.space):
+            yield chunk["doc_id"][row].as_py(), *leak
+
+
+def _scan(
+    batches: Iterator[pa.RecordBatch], shared: list[SharedArrays], settings: LeakSettings
+) -> Iterator[pa.RecordBatch]:
+    model, *indexes = (arrays.open() for arrays in shared)
     types = [pa.int64()] * 3 + [pa.float64()] * 2 + [pa.bool_()]
     names = [column.split()[0] for column in _LEAKS.split(",")]
+    for chunk in chunks(batches):
+        if leaks := list(_search_chunk(chunk, model, indexes, settings)):
+            yield pa.record_batch(list(map(pa.array, zip(*leaks), types)), names)
+
+
+class LeakSearch:
+    """The search of ``docs`` for a ``benchmark`` of ``item_id``, ``text`` and optionally ``answer``.
+
+    Texts of any length are searched whole. Those that are null or have no word match nothing,
+    repeated items count once, null ids are passed on, other columns are ignored, and an empty table
+    on either side gives no rows.
+    """
+
+    def __init__(
+        self, docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()
+    ):
+        self._texts, self._settings = docs.select(F.col("doc_id").cast("long"), "text"), settings
+        self._weights = term_weights(self._texts, settings.latent)
+        answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
+        self._items = benchmark.select(
+            F.col("item_id").cast("long"), "text", answer.cast("string").alias("answer")
+        )
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            if leaks := shared.value.search(chunk):
-                yield pa.record_batch(list(map(pa.array, zip(*leaks), types)), names)
+    def common_items(self) -> DataFrame:
+        """The items that are not searched for, because any text might hold their words."""
+        is_common = partial(_too_common, weights=self._weights, settings=self._settings)
+        return self._items.distinct().mapInArrow(
+            lambda batches: (chunk.filter(is_common(chunk["text"])) for chunk in chunks(batches)),
+            self._items.schema,
+        )
 
-    found = settled(texts.mapInArrow(search, _LEAKS))
-    shared.destroy()
-    return found
+    def leaks(self) -> DataFrame:
+        """One row per row of ``docs`` and item that it holds: whole, reordered or as an excerpt.
+
+        It has both ids, the approximate word ``position`` of the item, the latent ``cosine`` there,
+        the ``lcs_share`` of its words that appear in order, and ``answer_found``.
+        """
+        spark, settings = self._texts.sparkSession, self._settings
+        n_chars = self._items.agg(F.sum(F.length(F.concat_ws("", "text", "answer")))).first()[0]
+        n_blocks = math.ceil((n_chars or 0) / settings.block_chars)
+        blocks = self._blocks(n_blocks)
+        if (first := next(blocks, None)) is None:
+            return spark.createDataFrame([], _LEAKS)
+        model = self._fit(first, n_blocks)
+        indexes = (_ItemIndex(b, model, self._weights, settings) for b in chain([first], blocks))
+        shared_model, shared = SharedArrays(spark, model), (SharedArrays(spark, i) for i in indexes)
+
+        def scans() -> Iterator[DataFrame]:
+            while some := list(islice(shared, -(-settings.scan_chars // settings.block_chars))):
+                scan = partial(_scan, shared=[shared_model, *some], settings=settings)
+                yield self._texts.mapInArrow(scan, _LEAKS)
+
+        return settled_in_turn(scans())
+
+    def _blocks(self, n_blocks: int) -> Iterator[pa.Table]:
+        """The distinct items worth a search, dealt by hash into blocks and collected one by one."""
+        dealt = self._items.withColumn("block", F.pmod(F.xxhash64("*"), F.lit(max(n_blocks, 1))))
+        if n_blocks > 1:
+            dealt = settled(dealt.repartitionByRange(n_blocks, "block"))
+        for block in range(n_blocks):
+            items = dealt.where(F.col("block") == block).distinct().toArrow()
+            is_common = _too_common(items["text"].combine_chunks(), self._weights, self._settings)
+            if is_common.any():
+                log.warning("%d benchmark items are too common to search for", is_common.sum())
+            if len(items := items.filter(pa.array(~is_common))):
+                yield items.sort_by([(name, "ascending") for name in items.column_names])
+
+    def _fit(self, items: pa.Table, n_blocks: int) -> _Model:
+        """Fit the space and its cells. Dealt by hash, one block of items is a sample of them all."""
+        latent = self._settings.latent
+        passages = Passages(Words.normalised(items["text"].combine_chunks()), latent)
+        sample = sample_passages(self._texts, latent)
+        space = fit_space(sample, passages.terms(), self._weights, latent)
+        n_passages = n_blocks * len(passages)
+        return _Model(space, Cells.fit(space.embed_all(passages), n_passages, self._settings.n_probes))
 
 
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()
 ) -> DataFrame:
-    """One row per row of ``docs`` and item of ``benchmark`` that it holds, whole or as an excerpt.
-
-    ``benchmark`` has ``item_id``, ``text`` and optionally ``answer``. The result has both ids, the
-    approximate word ``position`` of the item, the latent ``cosine`` there, the ``lcs_share`` of
-    its words that appear in order, and ``answer_found``. Texts that are null or have no word match
-    nothing, repeated items count once, null ids are passed on, other columns are ignored, and an
-    empty table on either side gives no rows.
-    """
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    weights, sample = term_weights(texts, settings.latent), sample_passages(texts, settings.latent)
-    found = [
-        _search(texts, _ItemIndex(items, sample, weights, settings))
-        for items in _item_blocks(benchmark, settings.block_chars)
-    ]
-    return reduce(DataFrame.union, found or [docs.sparkSession.createDataFrame([], _LEAKS)])
+    """The ``leaks`` of a ``LeakSearch``."""
+    return LeakSearch(docs, benchmark, settings).leaks()
 
 
 def contamination(docs: DataFrame, leaks: DataFrame) -> DataFrame:

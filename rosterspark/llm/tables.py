@@ -8,8 +8,8 @@ SCHEMAS = {
     "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
     # Judgements of some of the documents, each 0 or 1.
     "labels": "doc_id BIGINT, quality INT, toxic INT",
-    # Evaluation items that must stay out of the training data.
-    "benchmark": "item_id BIGINT, text STRING",
+    # Evaluation items that must stay out of the training data. The answers may be left out.
+    "benchmark": "item_id BIGINT, text STRING, answer STRING",
     "pages": "page_id BIGINT, url STRING, html STRING",
     "embeddings": "vec_id BIGINT, embedding ARRAY<FLOAT>, label INT",
     # One row per turn.

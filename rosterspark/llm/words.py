@@ -21,6 +21,10 @@ LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 _SPACE = ord(" ")
 _BLANK_PUNCTUATION = bytes(b if b > 127 or chr(b).isalnum() else _SPACE for b in range(256))
 
+# Scripts that are written without spaces, and the punctuation that goes with them.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+_WIDE_PUNCTUATION = r"[\x{3000}-\x{3003}\x{3008}-\x{301F}\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}]"
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers one to one."""
@@ -98,7 +102,10 @@ class Words:
 
     @classmethod
     def normalised(cls, texts: pa.Array) -> "Words":
-        """Lower-case words, split at punctuation as well."""
+        """Lower-case words, split at punctuation too. Without spaces, each character is a word."""
+        if pc.any(pc.match_substring_regex(texts, _UNSPACED)).as_py():
+            texts = pc.replace_substring_regex(texts, _WIDE_PUNCTUATION, " ")
+            texts = pc.replace_substring_regex(texts, _UNSPACED + r"\p{M}*", r" \0 ")
         data, bounds = _terminated_bytes(pc.utf8_lower(texts))
         data = np.frombuffer(bytearray(data).translate(_BLANK_PUNCTUATION), np.uint8)
         # In UTF-8, Latin-1 punctuation begins with C2 and general punctuation with E2 80.

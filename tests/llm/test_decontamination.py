@@ -8,8 +8,9 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rosterspark.llm import latent
+from rosterspark.llm import latent, queries
 from rosterspark.llm.decontamination import (
+    LeakSearch,
     LeakSettings,
     contamination,
     drop_contaminated,
@@ -17,8 +18,9 @@ from rosterspark.llm.decontamination import (
     lcs_length,
 )
 from rosterspark.llm.tables import read_table
+from rosterspark.llm.vector_cells import Cells
 from rosterspark.llm.words import Words
-from tests.llm.support import edited, prose, table
+from tests.llm.support import corpus_folder, edited, prose, table
 
 LETTERS = st.lists(st.integers(0, 3), max_size=70)
 
@@ -148,6 +150,85 @@ def test_an_excerpt_is_a_leak_wherever_it_starts(spark):
     assert Counter(len(quotes[leak.doc_id]) for leak in leaks) == {23: 37, 28: 32}
 
 
+def within_prose(rng: random.Random, text: str) -> str:
+    return f"{prose(rng, rng.randint(0, 60))} {text} {prose(rng, rng.randint(0, 60))}"
+
+
+def test_recall_against_all_pairs_with_many_blocks_in_as_many_scans_as_with_one(spark):
+    rng = random.Random(22)
+    items = [prose(rng, rng.choice([15, 30, 60])) for _ in range(500)]
+    items += [edited(rng, item, 2) for item in items[:100]]
+    quotes = (rng.choice(items) for _ in range(250))
+    texts = [within_prose(rng, edited(rng, q, rng.randint(0, len(q.split()) // 2))) for q in quotes]
+    shares = {
+        (doc_id, item_id): lcs_length(item.split(), text.split()) / len(item.split())
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+    }
+    true = {pair for pair, share in shares.items() if share >= LeakSettings.min_lcs}
+
+    def is_compact(doc_id: int, item_id: int) -> bool:
+        words, item = texts[doc_id].split(), items[item_id].split()
+        windows = (words[at : at + 3 * len(item) // 2] for at in range(len(words)))
+        return any(lcs_length(item, some) / len(item) >= LeakSettings.min_lcs for some in windows)
+
+    docs, rows_read = table(spark, "documents", list(enumerate(texts))), []
+    for limits in (LeakSettings(), LeakSettings(block_chars=25_000, n_probes=4)):
+        meter = spark.sparkContext.accumulator(0)
+        metered = docs.mapInArrow(lambda bs: (meter.add(len(b)) or b for b in bs), docs.schema)
+        leaks = find_leaks(metered, table(spark, "benchmark", list(enumerate(items))), limits)
+        found = {leak[:2] for leak in leaks.collect()}
+        assert len(true) > 150 and len(found & true) >= 0.95 * len(true)
+        assert not any(is_compact(*missed) for missed in true - found)
+        assert all(shares[pair] >= 0.38 for pair in found)
+        rows_read.append(meter.value)
+    assert rows_read[0] == rows_read[1]
+
+
+def test_cells_find_nearly_all_close_vectors_among_a_tenth_of_them():
+    rng = np.random.default_rng(0)
+    stored = rng.standard_normal((16_000, 128), np.float32)
+    asking = stored[:1000] + 0.9 * rng.standard_normal((1000, 128), np.float32)
+    stored, asking = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in (stored, asking))
+    cells = Cells.fit(stored, len(stored), LeakSettings.n_probes)
+    close = cells.file(stored).close_pairs(cells.file(asking, LeakSettings.n_probes), 0.6)
+    found = {pair for rows, columns, _ in close for pair in zip(rows, columns)}
+    true = set(zip(*np.nonzero(asking @ stored.T >= 0.6)))
+    assert len(cells.centres) > 10 * LeakSettings.n_probes
+    assert found <= true and len(found) >= 0.9 * len(true)
+
+
+def test_items_whose_parts_are_reordered_are_leaks(spark):
+    rng = random.Random(23)
+    items = [prose(rng, rng.choice([24, 36, 60])).split() for _ in range(200)]
+    thirds = ([item[k * len(item) // 3 :][: len(item) // 3] for k in (2, 1, 0)] for item in items)
+    texts = [within_prose(rng, " ".join(sum(parts, []))) for parts in thirds]
+    benchmark = table(spark, "benchmark", [(n, " ".join(item)) for n, item in enumerate(items)])
+    leaks = find_leaks(table(spark, "documents", list(enumerate(texts))), benchmark).collect()
+    assert all(leak.doc_id == leak.item_id for leak in leaks) and len(leaks) >= 190
+
+
+def test_common_items_are_reported_and_flag_nothing_and_unspaced_ones_are_found(spark):
+    # A made-up question in Chinese, and running text around it.
+    rng, question = random.Random(24), "一列火车每小时行驶八十公里，三小时后它走了多远？"
+    texts = [prose(rng, 80) for _ in range(100)]
+    texts += [f"老师在课堂上提问{question}同学们纷纷举手回答。", "今天的火车晚点了三小时，旅客们都很着急。"]
+    items = [(1, "The"), (2, "it is in the"), (3, question), (4, None)]
+    search = LeakSearch(table(spark, "documents", list(enumerate(texts))), table(spark, "benchmark", items))
+    assert [leak[:2] for leak in search.leaks().collect()] == [(100, 3)]
+    assert sorted(row.item_id for row in search.common_items().collect()) == [1, 2, 4]
+
+
+def test_the_query_uses_the_answers_of_its_benchmark(spark, tmp_path):
+    rng = random.Random(25)
+    question = prose(rng, 40)
+    loose = edited(rng, question, 17)
+    rows = [(1, within_prose(rng, f"{loose} forty two")), (2, within_prose(rng, loose))]
+    folder = corpus_folder(tmp_path, documents=rows, benchmark=[(7, question, "Forty-two")])
+    found = queries.benchmark_leaks(spark, folder).select("doc_id", "item_ids")
+    assert dict(found.collect()) == {1: "7", 2: ""}
+
+
 def test_the_randomised_svd_captures_nearly_as_much_as_the_exact_one(spark):
     rng, small = random.Random(6), latent.LatentSettings(n_terms=512, rank=16, passes=3)
     texts = [prose(rng, 32) for _ in range(200)]
