@@ -4,7 +4,8 @@ The suffix tree of a corpus fits no machine, so it is built as many subtrees (Ma
 
 1. Prefixes of the suffixes are counted, and a prefix that too many suffixes share is lengthened
    word by word. The resulting prefixes, of varying length, are packed into memory-sized groups.
-2. Suffixes are shuffled to their group, which builds its subtree from the words themselves.
+2. Suffixes are shuffled to their group, which builds its subtree from the words themselves. A group
+   that proves too large hands its suffixes on to another shuffle, by a longer prefix.
 3. The deep internal nodes of each subtree give repeats. Per document, they join up to maximal ones.
 
 The trees are sparse. Each window of words is represented by the suffix that begins at its
@@ -18,12 +19,14 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from rosterspark.llm.scaling import settled, shuffle_partitions
 from rosterspark.llm.suffix_tree import fold_copies, later_repeats
@@ -31,7 +34,14 @@ from rosterspark.llm.words import Words, chunk_slices, chunks, mix, offsets_of,
 from rosterspark.session import ship_library
 
 _LEAVES = "group BIGINT, doc_id BIGINT, start INT, n_words INT, anchor INT, words BINARY"
-_STRETCH = ["doc_id", "start", "n_words"]
+# Repeated stretches with the size of the subtree that found them, and leaves that were handed on.
+_OUTCOME = pa.schema(
+    {
+        "doc_id": pa.int64(),
+        **dict.fromkeys(("start", "n_words", "subtree_leaves", "anchor"), pa.int32()),
+        "words": pa.binary(),
+    }
+)
 _CUT = "text STRING, n_words BIGINT, n_removed BIGINT, repeats ARRAY<STRUCT<start: INT, end: INT>>"
 
 # Hashing evens out only many small parts: so many prefixes fill a group, and so many groups a task.
@@ -45,10 +55,10 @@ _COUNT_STEPS = 16
 class TreeLayout:
     """How the work is divided. None of these settings changes the result.
 
-    ``group_size`` is the number of suffixes per subtree, at about 2 KB of memory each. At most
-    ``max_prefixes`` crowded prefixes of each length are broadcast, at 8 bytes each; so a prefix is
-    never split below that share of all suffixes. Groups are built in ``waves``, each of which reads
-    the corpus once and releases its shuffle files before the next begins.
+    ``group_size`` is the number of suffixes per subtree, at about 2 KB of memory each; a group of more
+    than twice that is split again. At most ``max_prefixes`` crowded prefixes of each length are
+    broadcast, at 8 bytes each, and less crowded ones are left to that second split. Groups are built
+    in ``waves``, each of which reads the corpus once and releases its shuffle files before the next.
     """
 
     seed: int = 5
@@ -147,7 +157,7 @@ def _place_suffixes(words: Words, window: int, plan: PrefixPlan) -> tuple[np.nda
 def _emit_leaves(
     batches: Iterator[pa.RecordBatch], window: int, plan: Broadcast, wave: int, waves: int
 ) -> Iterator[pa.RecordBatch]:
-    """The leaves of one wave's groups. Copies within a chunk need no tree, and go to any group."""
+    """The leaves of one wave's groups."""
     for chunk in chunks(batches):
         words = Words.of(chunk["text"])
         placed = _place_suffixes(words, window, plan.value)
@@ -163,38 +173,104 @@ def _emit_leaves(
             "anchor": pa.array(anchor - first, pa.int32()),
             "words": pa.array([text[cut] for cut in cuts], pa.binary()),
         }
-        distinct, copies = fold_copies(pa.record_batch(leaves))
-        place = mix(copies["doc_id"].to_numpy()) ^ mix(copies["start"].to_numpy())
-        copies = copies.set_column(0, "group", pa.array(place % plan.value.n_groups, pa.int64()))
-        yield distinct
-        yield copies.set_column(5, "words", pa.nulls(len(copies), pa.binary()))
+        yield from _folded(pa.record_batch(leaves), plan.value.n_groups)
 
 
-def _search_groups(leaves: DataFrame, window: int, seed: int) -> DataFrame:
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
-        for batch in batches:
-            yield batch.filter(batch["words"].is_null()).select(_STRETCH)
-            distinct, copies = fold_copies(pa.concat_batches([*held, batch.drop_null()]))
-            held = [distinct]
-            yield copies.select(_STRETCH)
-        yield later_repeats(held[0], window, seed)
+def _folded(leaves: pa.RecordBatch, n_groups: int) -> Iterator[pa.RecordBatch]:
+    """Distinct leaves, and their copies without words. Those need no tree, and go to any group."""
+    distinct, copies = fold_copies(leaves)
+    place = mix(copies["doc_id"].to_numpy()) ^ mix(copies["start"].to_numpy())
+    copies = copies.set_column(0, "group", pa.array(place % n_groups, pa.int64()))
+    yield distinct
+    yield copies.set_column(5, "words", pa.nulls(len(copies), pa.binary()))
+
+
+def _regroup(
+    batches: Iterator[pa.RecordBatch], length: int, window: int, n_groups: int
+) -> Iterator[pa.RecordBatch]:
+    """Place leaves by a prefix of this length. For a whole window, each becomes a leaf of its own."""
+    for leaves in (batch[rows] for batch in batches for rows in chunk_slices(batch["words"])):
+        words = Words.of(leaves["words"])
+        anchor = words.offsets[:-1] + leaves["anchor"].to_numpy()
+        if length == window:
+            anchor, (text, bounds) = np.flatnonzero(words.remaining >= window), words.spaced()
+            owner = words.owner[anchor]
+            start = leaves["start"].to_numpy()[owner] + anchor - words.offsets[owner]
+            cuts = map(slice, bounds[anchor].tolist(), bounds[anchor + window].tolist())
+            numbers = (start, np.full(len(owner), window), np.zeros_like(owner))
+            columns = [leaves["doc_id"].take(owner), *numbers, [text[cut] for cut in cuts]]
+            leaves = pa.record_batch(columns, leaves.schema)
+        group = pa.array(mix(words.ngrams(length, anchor)) % n_groups, pa.int64())
+        placed = pa.record_batch([group, *leaves.columns], ["group", *leaves.column_names])
+        yield from _folded(placed, n_groups)
+
+
+def _as_outcome(rows: pa.RecordBatch) -> pa.RecordBatch:
+    known = dict(zip(rows.column_names, rows.columns))
+    return pa.record_batch([known.get(f.name, pa.nulls(len(rows), f.type)) for f in _OUTCOME], _OUTCOME)
+
+
+def _search_groups(leaves: DataFrame, window: int, seed: int, capacity: float) -> DataFrame:
+    """Search the groups of up to ``capacity`` distinct leaves, and hand on those of the others."""
 
-    return leaves.groupBy("group").applyInArrow(search, "doc_id BIGINT, start INT, n_words INT")
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n_unfolded = [], 0
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                yield _as_outcome(batch.filter(batch["words"].is_null()))
+                held.append(batch.drop_null())
+                n_unfolded += len(held[-1])
+            if batch is None or n_unfolded > capacity:
+                distinct, copies = fold_copies(pa.concat_batches(held))
+                held, n_unfolded = [distinct], 0
+                yield _as_outcome(copies.drop_columns("words"))
+                if len(distinct) > capacity:
+                    yield from map(_as_outcome, chain(held, batches))
+                    return
+        found = later_repeats(held[0], window, seed)
+        size = pa.array(np.full(len(found), len(held[0]), np.int32))
+        yield _as_outcome(found.append_column("subtree_leaves", size))
+
+    return settled(leaves.groupBy("group").applyInArrow(search, from_arrow_schema(_OUTCOME)))
+
+
+def _search_wave(
+    leaves: DataFrame, window: int, seed: int, layout: TreeLayout
+) -> Iterator[DataFrame]:
+    """Search the groups as planned, then oversized ones by whole seeds, and last by whole windows.
+
+    Leaves that can repeat each other agree in these prefixes, so they stay together. Distinct windows
+    spread evenly, so the last split leaves no group oversized.
+    """
+    outcome = _search_groups(leaves, window, seed, 2 * layout.group_size)
+    for length in sorted({seed, window}):
+        handed_on = outcome.where("words IS NOT NULL").drop("subtree_leaves")
+        n_new = F.col("n_words") - window + 1 if length == window else F.lit(1)
+        if not (n_leaves := handed_on.agg(F.sum(n_new)).first()[0]):
+            break
+        yield outcome.where("words IS NULL")
+        n_groups = max(math.ceil(n_leaves / layout.group_size), shuffle_partitions(leaves.sparkSession))
+        regroup = partial(_regroup, length=length, window=window, n_groups=n_groups)
+        capacity = math.inf if length == window else 2 * layout.group_size
+        outcome = _search_groups(handed_on.mapInArrow(regroup, _LEAVES), window, seed, capacity)
+    yield outcome
 
 
 def repeated_stretches(
     docs: DataFrame, window: int = 20, layout: TreeLayout = TreeLayout()
 ) -> DataFrame:
-    """``(doc_id, start, n_words)`` stretches, overlapping, that cover just the repeated windows."""
+    """``(doc_id, start, n_words)`` stretches, overlapping, that cover just the repeated windows.
+
+    ``subtree_leaves`` is the size of the subtree that found one; null for a copy of a whole leaf.
+    """
     texts = docs.select(F.col("doc_id").cast("long"), "text").dropna()
     seed = min(layout.seed, window)
     plan = docs.sparkSession.sparkContext.broadcast(plan_prefixes(texts, window, seed, layout))
     found = []
     for wave in range(layout.waves):
         emit = partial(_emit_leaves, window=window, plan=plan, wave=wave, waves=layout.waves)
-        found.append(settled(_search_groups(texts.mapInArrow(emit, _LEAVES), window, seed)))
-    return reduce(DataFrame.union, found)
+        found += _search_wave(texts.mapInArrow(emit, _LEAVES), window, seed, layout)
+    return reduce(DataFrame.union, found).drop("anchor", "words")
 
 
 def _cut_chunk(texts: pa.Array, stretches: pa.ListArray) -> pa.StructArray:
@@ -243,7 +319,8 @@ def remove_repeats(
 
     A null, empty or short text comes back unchanged, as does a row without ``doc_id``, which has no
     place in the order. Rows with one ``doc_id`` are one document: they do not repeat each other,
-    and all lose the same positions. An empty table gives an empty result.
+    and all lose the same positions. A very long text is read whole, by one task. An empty table gives
+    an empty result.
     """
     stretches = (
         repeated_stretches(docs, window, layout)

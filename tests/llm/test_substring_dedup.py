@@ -5,7 +5,12 @@ import pyarrow as pa
 import pytest
 
 from rosterspark.llm import queries
-from rosterspark.llm.substring_dedup import TreeLayout, plan_prefixes, remove_repeats
+from rosterspark.llm.substring_dedup import (
+    TreeLayout,
+    plan_prefixes,
+    remove_repeats,
+    repeated_stretches,
+)
 from rosterspark.llm.suffix_tree import SuffixTree
 from rosterspark.llm.words import Words
 from tests.llm.support import corpus_folder, digest, edited, prose, table, words_of
@@ -55,6 +60,21 @@ def test_any_layout_gives_the_brute_force_result(spark, window, layout):
         assert all(a.end < b.start for a, b in zip(row.repeats, row.repeats[1:]))
 
 
+def test_subtrees_stay_small_even_if_hardly_any_prefix_is_known_to_be_crowded(spark):
+    rng = random.Random(2)
+    phrase = prose(rng, 12)
+    rows = corpus() + [(n, f"{prose(rng, 9)} {phrase} {prose(rng, 9)}") for n in range(600, 1600)]
+    rows += [(n, f"{rows[-1][1]} again {n}") for n in range(1600, 1603)]
+    layout = TreeLayout(group_size=100, max_prefixes=1, waves=1)
+    stretches = repeated_stretches(table(spark, "documents", rows), 20, layout).collect()
+    assert 50 < max(row.subtree_leaves or 0 for row in stretches) <= 200
+    removed = {(row.doc_id, row.start + k) for row in stretches for k in range(row.n_words)}
+    assert kept_words(rows, 20) == {
+        doc_id: [word for at, word in enumerate(words_of(text)) if (doc_id, at) not in removed]
+        for doc_id, text in rows
+    }
+
+
 def test_the_query_digests_the_kept_words(spark, tmp_path):
     rows = corpus()
     kept, sizes = kept_words(rows, 20), {doc_id: len(words_of(text)) for doc_id, text in rows}
