@@ -128,6 +128,7 @@ def read_back_digests(formatted: DataFrame, template: ChatTemplate = ChatTemplat
         template.read(F.col("text")).alias("turns"),
         template.read_loss_text(F.col("text"), F.col("loss_spans")).alias("loss"),
         F.length("text").cast("long").alias("formatted_chars"),
+        "n_unread_records",
     )
     lines = F.transform(
         "turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit(""))
@@ -139,4 +140,5 @@ def read_back_digests(formatted: DataFrame, template: ChatTemplate = ChatTemplat
         F.length("loss").cast("long").alias("loss_chars"),
         F.sha2("loss", 256).alias("loss_sha256"),
         "formatted_chars",
+        "n_unread_records",
     )

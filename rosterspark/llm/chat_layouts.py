@@ -1,21 +1,21 @@
 """Turn prompt, instruction and message records of mixed layouts into canonical turns.
 
-A record's nested field paths are hashed into a fingerprint, which selects the declarative mapping
-that reads it. Only paths that some layout knows go into the hash, so metadata fields make no
-difference. Records are ``VARIANT`` values: use ``try_parse_json`` on JSON text or
+A record's nested field paths are hashed into fingerprints, which select the declarative mapping that
+reads it. Each layout's fingerprint is taken over its own required paths, so other fields make no
+difference, and of several layouts that fit, the one that finds most values is chosen.
+Records are ``VARIANT`` values: use ``try_parse_json`` on JSON text or
 ``to_variant_object`` on columns.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+import re
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from hashlib import sha256
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterspark.functions.lists import elements, record
-from rosterspark.llm.expressions import let, text_or_empty
+from rosterspark.llm.expressions import fenced, let, text_or_empty
 
 
 @dataclass(frozen=True)
@@ -23,8 +23,8 @@ class Turns:
     """Where turns stand in a record. In a path, ``a.b`` is a field of ``a`` and ``a[]`` a list.
 
     There is one turn per object at ``each``, or else one for the record itself. Its text comes from
-    the first of the ``text`` paths that has any, followed by that at ``appendix`` after a blank
-    line. Its role is fixed, or read from ``role_at`` and renamed by ``aliases``. An ``optional``
+    the first of the ``text`` paths that has any, followed by those at ``appendices``, each after a
+    blank line. Its role is fixed, or read from ``role_at`` and renamed by ``aliases``. An ``optional``
     turn is left out if it has no text.
     """
 
@@ -32,7 +32,7 @@ class Turns:
     role: str | None = None
     role_at: str | None = None
     each: str | None = None
-    appendix: str | None = None
+    appendices: tuple[str, ...] = ()
     aliases: Mapping[str, str] = field(default_factory=dict)
     optional: bool = False
 
@@ -50,10 +50,10 @@ class Layout:
     turns: tuple[Turns, ...]
     position_at: str | None = None
 
-    def fingerprints(self) -> Iterator[str]:
-        for n_present in range(len(self.optional) + 1):
-            for present in combinations(self.optional, n_present):
-                yield sha256(",".join(sorted(self.required + present)).encode()).hexdigest()
+    def fingerprint(self, paths: Column | None = None) -> Column:
+        """The hash of the layout's required paths, or of those that are among a record's ``paths``."""
+        required = F.lit(list(self.required))
+        return F.xxhash64(required if paths is None else F.array_intersect(required, paths))
 
 
 _SYSTEM = Turns(("system",), role="system", optional=True)
@@ -90,10 +90,10 @@ LAYOUTS = (
     Layout(
         name="instruction",
         required=("instruction", "output"),
-        optional=("input", "system", "text"),
+        optional=("input", "system"),
         turns=(
             _SYSTEM,
-            Turns(("instruction",), role="user", appendix="input"),
+            Turns(("instruction",), role="user", appendices=("input",)),
             Turns(("output",), role="assistant"),
         ),
     ),
@@ -101,10 +101,10 @@ LAYOUTS = (
         Layout(
             name=f"{asked}_{answered}",
             required=(asked, answered),
-            optional=("system", "context"),
+            optional=("system", "input", "context"),
             turns=(
                 _SYSTEM,
-                Turns((asked,), role="user", appendix="context"),
+                Turns((asked,), role="user", appendices=("input", "context")),
                 Turns((answered,), role="assistant"),
             ),
         )
@@ -137,11 +137,24 @@ def field_paths(node: Column, depth: int) -> Column:
     return elements(F.flatten(F.transform(entries, paths_through)))
 
 
-def fingerprint(node: Column, layouts: Sequence[Layout] = LAYOUTS) -> Column:
-    """The hash of those of a record's field paths that any of the layouts mentions."""
-    known = sorted({path for layout in layouts for path in layout.required + layout.optional})
-    paths = field_paths(node, depth=max(path.count(".") for path in known) + 1)
-    return F.sha2(F.array_join(F.sort_array(F.array_intersect(paths, F.lit(known))), ","), 256)
+def _best_fit(node: Column, layouts: Sequence[Layout]) -> Column:
+    """The ``layout`` and ``fingerprint`` of the fitting layout with most values; null if none fits."""
+
+    def n_values(layout: Layout) -> Column:
+        fields = (re.match(r"[^.\[]+", path)[0] for path in layout.required + layout.optional)
+        values = (F.try_variant_get(node, f"$.{name}", "variant") for name in fields)
+        return sum((value.isNotNull() & ~F.is_variant_null(value)).cast("int") for value in values)
+
+    def fits(paths: Column) -> Column:
+        def fit(number: int, layout: Layout) -> Column:
+            named = {"layout": F.lit(layout.name), "fingerprint": layout.fingerprint()}
+            ranked = record(n_values=n_values(layout), earliness=F.lit(-number), **named)
+            return F.when(layout.fingerprint(paths) == layout.fingerprint(), ranked)
+
+        return F.array(*(fit(*numbered) for numbered in enumerate(layouts)))
+
+    depth = max(path.count(".") for layout in layouts for path in layout.required) + 1
+    return F.array_max(let(field_paths(node, depth), fits))
 
 
 def _values(node: Column, path: str, kind: str) -> Column:
@@ -165,8 +178,8 @@ def _text_at(node: Column, path: str) -> Column:
 def _read_turns(root: Column, source: Turns) -> Column:
     def turn(node: Column) -> Column:
         text = F.coalesce(*(_text_at(node, path) for path in source.text), F.lit(""))
-        if source.appendix:
-            appendix = F.regexp_replace(_text_at(node, source.appendix), r"(?s)\A(?=.)", "\n\n")
+        for path in source.appendices:
+            appendix = F.regexp_replace(_text_at(node, path), r"(?s)\A(?=.)", "\n\n")
             text = F.concat_ws("", text, appendix)
         role = F.lit(source.role) if source.role else text_or_empty(_text_at(node, source.role_at))
         return record(role=let(role, renamed), text=text)
@@ -184,12 +197,9 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     """``(conv_id, fingerprint, layout, position, turns)`` for each ``(conv_id, record)`` row.
 
     ``turns`` lists ``(role, text)``, with null roles and texts as empty strings. A null record, or
-    one that fits no layout, has a null ``layout`` and no turns. If two layouts fit, the first wins.
+    one that fits no layout, has a null ``layout`` and no turns. If two fit equally, the first wins.
     """
     root, chosen = F.col("record"), F.col("layout")
-    selection = (
-        F.when(F.col("fingerprint").isin(*one.fingerprints()), one.name) for one in layouts
-    )
     turns = (
         F.when(chosen == one.name, F.concat(*(_read_turns(root, source) for source in one.turns)))
         for one in layouts
@@ -200,8 +210,8 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
         if one.position_at
     )
     return (
-        records.select("conv_id", "record", fingerprint(root, layouts).alias("fingerprint"))
-        .withColumn("layout", F.coalesce(*selection))
+        records.select("conv_id", "record", fenced(_best_fit(root, layouts)).alias("fit"))
+        .select("conv_id", "record", "fit.fingerprint", "fit.layout")
         .withColumn("position", F.coalesce(*positions, F.lit(None).cast("bigint")))
         .withColumn("turns", F.coalesce(*turns, F.array()))
         .drop("record")

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterspark.llm.chat_format import format_conversations, read_back_digests, turn_records
 from rosterspark.llm.decontamination import contamination, find_leaks
 from rosterspark.llm.digests import id_digests
 from rosterspark.llm.expressions import text_or_empty
@@ -56,6 +57,11 @@ def common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Digests of each conversation of a table of turns, read back from its text and loss mask."""
+    return read_back_digests(format_conversations(turn_records(turns)))
+
+
 def trie_summary(trie: PrefixTrie) -> DataFrame:
     """The nodes of a trie, each with a digest of the conversations that end there."""
     ends = id_digests(trie.ends(), "prefix", "conv_id", "ends_sha256")

@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from rosterspark.llm import queries
 from rosterspark.llm.chat_format import (
     ChatTemplate,
     format_conversations,
@@ -13,7 +14,9 @@ from rosterspark.llm.chat_format import (
     turn_records,
 )
 from rosterspark.llm.chat_layouts import canonical_turns
+from rosterspark.llm.tables import read_table
 from tests.llm.support import digest, table
+from tests.support import physical_plan, read_rows
 
 EXCHANGE = [("user", "Hi"), ("assistant", "Hello")]
 
@@ -60,6 +63,19 @@ def test_each_layout_is_told_by_its_fingerprint(spark):
             [("system", "Be brief"), *EXCHANGE],
         ),
         ({"question": "Hi", "answer": "Hello"}, "question_answer", EXCHANGE),
+        (
+            {"instruction": "Add", "input": "1 2", "response": "3"},
+            "instruction_response",
+            [("user", "Add\n\n1 2"), ("assistant", "3")],
+        ),
+        ({"prompt": "Hi", "completion": "Hello", "text": "Hi Hello"}, "prompt_completion", EXCHANGE),
+        ({"messages": listed("role", "content", EXCHANGE), "text": "Hi"}, "messages", EXCHANGE),
+        ({"question": "Hi", "answer": "Hello", "role": "quiz"}, "question_answer", EXCHANGE),
+        (
+            {"role": None, "text": None, "turn": None, "prompt": "Hi", "response": "Hello"},
+            "prompt_response",
+            EXCHANGE,
+        ),
         ({"prompt": "Hi"}, None, []),
         ([1, 2], None, []),
     ]
@@ -135,3 +151,14 @@ def test_the_written_form_and_an_empty_table(spark):
 def test_markers_that_could_be_forged_are_refused():
     with pytest.raises(ValueError, match="inside a marker"):
         ChatTemplate(opening="###")
+
+
+def test_the_sample_conversations_read_back_as_given_and_without_python(spark, medium_dir):
+    lines = {}
+    for row in sorted(read_rows(medium_dir, "conversations"), key=lambda row: row["turn"]):
+        lines[row["conv_id"]] = lines.get(row["conv_id"], "") + f"{row['role']}\n{row['text']}\n"
+    result = queries.chat_digests(read_table(spark, medium_dir, "conversations"))
+    assert not any(step in physical_plan(result) for step in ("Python", "Arrow", "RDD"))
+    assert {row.conv_id: (row.turns_sha256, row.n_unread_records) for row in result.collect()} == {
+        conv_id: (digest(text), 0) for conv_id, text in lines.items()
+    }
