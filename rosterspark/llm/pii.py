@@ -85,6 +85,8 @@ class Recognizer:
 
 
 _MAILBOX = "[A-Za-z0-9._%+-]"
+_CARD_WORDS = "card|credit|debit|visa|mastercard|amex|carte|karte|tarjeta"
+_NUMBER_WORDS = "isbn|order|serial|tracking"
 _PHONE_WORDS = "phone|telephone|tel|call|mobile|cell|fax|téléphone|telefon|teléfono"
 
 # The countries whose international bank account numbers have each length.
@@ -113,6 +115,10 @@ _IBAN_ACCOUNT = "|".join(
     + ["(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"]
 )
 
+# A card number in its usual groups, and the expiry date and security code that may follow it.
+_GROUPED_CARD = r"[3-6](?<!\d\d)\d{3}(?:(?:[ -]?\d{4}){3}|[ -]?\d{6}[ -]?\d{5})(?!\d)"
+_CARD_DETAILS = r"(?: \d\d/\d{2,4}\b)?(?: \d{3,4}\b(?![ -]\d{4}))?"
+
 RECOGNIZERS = (
     Recognizer(
         kind="email",
@@ -137,8 +143,8 @@ RECOGNIZERS = (
         pattern=r"[0-9](?:[\x20-]?[0-9])++",
         hint="0-9",
         score=0.7,
-        supporting="card|credit|debit|visa|mastercard|amex|carte|karte|tarjeta",
-        contrary="isbn|order|serial|tracking",
+        supporting=_CARD_WORDS,
+        contrary=_NUMBER_WORDS,
         confirm=passes_luhn,
         certain=True,
     ),
@@ -151,6 +157,16 @@ RECOGNIZERS = (
         confirm=_has_phone_length,
         certain=True,
     ),
+    # Other digits next to a card number hide it from the pattern above, which takes them all as one.
+    Recognizer(
+        kind="card_details",
+        pattern=rf"{_GROUPED_CARD}(?:(?=[ -]\d)|(?<=\d[ -][\d -]{{19}}|\d[ -]\d{{16}})){_CARD_DETAILS}",
+        hint="0-9",
+        score=0.5,
+        supporting=_CARD_WORDS,
+        contrary=_NUMBER_WORDS,
+        confirm=lambda match: passes_luhn(F.regexp_extract(match, _GROUPED_CARD, 0)),
+    ),
     Recognizer(
         kind="iban",
         pattern=rf"[A-Z](?<!\w\w)[A-Z][0-9]{{2}}(?:{_IBAN_ACCOUNT})\b",
@@ -190,6 +206,14 @@ RECOGNIZERS = (
         score=0.8,
         supporting="key|access|credentials?",
     ),
+    Recognizer(
+        kind="credentials",
+        pattern=r"B(?:earer|asic) [\w~+/-]{8}(?:\.?[\w~+/-])*+=*+",
+        hint="B",
+        score=0.3,
+        supporting="authorization|auth|bearer",
+        confirm=lambda match: match.rlike(" .+[0-9A-Z]"),
+    ),
     Recognizer(
         kind="secret",
         pattern=r"""(?<=[=:] ?["']?)[A-Za-z0-9][\w+/!@#$%^&*-]{7,}+""",
@@ -294,7 +318,7 @@ def redacted(text: Column, spans: Column) -> Column:
 def find_personal_data(
     docs: DataFrame, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = 0.5
 ) -> DataFrame:
-    """``docs`` with the ``spans`` of each ``text``."""
+    """``docs`` with the ``spans`` of each ``text``, in place of any column of that name."""
     return docs.withColumn("spans", fenced(personal_spans(F.col("text"), recognizers, min_score)))
 
 
