@@ -22,11 +22,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from rosterspark.functions.lists import record
-from rosterspark.llm.expressions import WORD, all_matches, let, text_or_empty
+from rosterspark.llm.expressions import WORD, all_matches, let, running_sums, text_or_empty
 from rosterspark.llm.scaling import settled, shuffle_partitions
 from rosterspark.operators import ordered
 
 _SHUFFLE_STEPS = 48
+# A source's draws are added up over so many shards in one window.
+_WINDOW_SHARDS = 16_384
 # Weights are summed as decimals, so that the order of adding them makes no difference.
 _EXACT_WEIGHT = "decimal(38, 22)"
 
@@ -36,7 +38,7 @@ class MixSettings:
     """The mix holds ``volume`` times the corpus, and no source more than ``max_epochs`` times.
 
     A token is a match of ``token_pattern``, a block has ``block_tokens`` of them, and a shard has
-    ``shard_blocks`` blocks.
+    ``shard_blocks`` blocks. Within a block, ``separator`` stands between two documents.
     """
 
     volume: float = 1.0
@@ -44,6 +46,7 @@ class MixSettings:
     block_tokens: int = 1024
     shard_blocks: int = 1024
     token_pattern: str = WORD
+    separator: str = "\n\n"
     seed: int = 0
 
 
@@ -181,12 +184,14 @@ class SourceMix:
     def _slots(self) -> DataFrame:
         """The slots. Spark takes them for as few as their counts, so broadcasts are ruled out."""
         length, seed = self._settings.block_tokens, F.lit(self._settings.seed)
-        in_source = Window.partitionBy("source_key").orderBy("shard")
         in_shard = Window.partitionBy("shard")
+        counts = self._shard_counts().selectExpr(
+            "*", "true AS _is_cut", f"shard DIV {_WINDOW_SHARDS} AS _block"
+        )
+        drawn_before = ordered.sum_before(F.col("count"))
         draws = (
-            self._shard_counts()
+            ordered.with_measures(settled(counts), ["source_key"], ["shard"], first_draw=drawn_before)
             .join(self._sources, "source_key")
-            .withColumn("first_draw", _sum_before("count", in_source))
             .withColumn("first_slot", _sum_before("count", in_shard.orderBy("source_key")))
             .withColumn("shard_size", F.sum("count").over(in_shard))
             .repartition(shuffle_partitions(self._spark))
@@ -273,37 +278,60 @@ class SourceMix:
         )
 
     def blocks(self) -> DataFrame:
-        """The slots, with the ``doc_ids`` in each and its ``text``: the tokens joined by spaces."""
+        """The slots, with the ``text`` of each, its ``doc_ids`` and the ``pieces`` that it is made of.
 
-        def cut(tokens: Column) -> Column:
-            def with_text(piece: Column) -> Column:
-                own = F.slice(tokens, piece["first"].cast("int") + 1, piece["n"].cast("int"))
-                return piece.withField("text", F.array_join(own, " "))
+        A piece says which tokens of a document (``first_token``, ``n_tokens``) stand where in the
+        text (``start`` and ``end``, in code points). Each token keeps the white space before it, so
+        a document's pieces add up to its text as far as its last token.
+        """
+        separator = self._settings.separator
 
-            return F.transform(self._pieces(), with_text)
+        def spaced_tokens(text: Column) -> Column:
+            return all_matches(text, rf"\G(?s:.)*?(?:{self._settings.token_pattern})")
+
+        def joined(tokens: Column, first: Column, n: Column) -> Column:
+            return F.array_join(F.slice(tokens, first.cast("int") + 1, n.cast("int")), "")
+
+        def cut(tokens: Column) -> Column:
+            return F.transform(
+                self._pieces(), lambda p: p.withField("text", joined(tokens, p["first"], p["n"]))
+            )
 
         def within_slot(piece: Column) -> Column:
-            room = (F.col("n_tokens") - piece["at"]).cast("int")
-            shortened = F.call_function("substring_index", piece["text"], F.lit(" "), room)
-            return F.when(piece["n"] > room, shortened).otherwise(piece["text"])
+            room = F.col("n_tokens") - piece["at"]
+            text = joined(spaced_tokens(piece["text"]), F.lit(0), room)
+            shortened = piece.withField("n", room).withField("text", text)
+            return F.when(piece["n"] > room, shortened).otherwise(piece)
+
+        def placed(piece: Column, next_start: Column) -> Column:
+            end = next_start - len(separator)
+            return record(
+                doc_id=piece["doc_id"],
+                first_token=piece["first"],
+                n_tokens=piece["n"],
+                start=end - F.length(piece["text"]),
+                end=end,
+            )
 
+        in_order = F.sort_array(F.collect_list(F.struct("at", "n", "first", "doc_id", "text")))
         packed = (
             self._laid_out(self._rows)
-            .select("source_key", "doc_id", F.inline(let(self._tokens(), cut)))
+            .select("source_key", "doc_id", F.inline(let(spaced_tokens(text_or_empty("text")), cut)))
             .where("n > 0")
             .repartition("source_key", "block")
             .groupBy("source_key", "block")
-            .agg(
-                F.sort_array(F.collect_list(F.struct("at", "n", "doc_id", "text"))).alias("pieces")
-            )
+            .agg(in_order.alias("pieces"))
         )
         used = F.filter("pieces", lambda piece: piece["at"] < F.col("n_tokens"))
+        lengths = F.transform("pieces.text", lambda text: F.length(text) + len(separator))
         return (
             self._slots()
             .join(packed, ["source_key", "block"])
+            .withColumn("pieces", F.transform(used, within_slot))
             .select(
                 *("shard", "slot", "source", "epoch", "block", "n_tokens"),
-                used["doc_id"].alias("doc_ids"),
-                F.array_join(F.transform(used, within_slot), " ").alias("text"),
+                F.col("pieces.doc_id").alias("doc_ids"),
+                F.zip_with("pieces", running_sums(lengths), placed).alias("pieces"),
+                F.array_join("pieces.text", separator).alias("text"),
             )
         )

@@ -74,14 +74,14 @@ def test_every_source_meets_its_target_and_no_document_exceeds_its_epochs(rows,
 
 def test_the_blocks_hold_exactly_the_taken_tokens_in_full_shards(mix, taken):
     blocks = mix.blocks().collect()
-    tokens = Counter(token for block in blocks for token in block.text.split(" "))
+    tokens = Counter(token for block in blocks for token in block.text.split())
     assert max(tokens.values()) == 2
     per_document = Counter(int(token.split(":")[0]) for token in tokens.elements())
     assert per_document == Counter({row.doc_id: row.taken for row in taken})
     assert sorted(block.shard * 32 + block.slot for block in blocks) == list(range(len(blocks)))
     assert sum(block.n_tokens < 8 for block in blocks) <= 2 * len(SOURCES)
     for block in blocks:
-        owners = [int(token.split(":")[0]) for token in block.text.split(" ")]
+        owners = [int(token.split(":")[0]) for token in block.text.split()]
         assert (len(owners), list(dict.fromkeys(owners))) == (block.n_tokens, block.doc_ids)
 
     hot = Counter(block.shard for block in blocks if block.source == "hot")
@@ -90,6 +90,25 @@ def test_the_blocks_hold_exactly_the_taken_tokens_in_full_shards(mix, taken):
     assert 0.4 < spread / (32 * share * (1 - share)) < 2
 
 
+def test_pieces_mark_each_document_in_its_block_and_keep_its_white_space(spark):
+    rng = random.Random(27)
+    texts = [
+        "".join(rng.choice([" ", "\n", "\n\n  ", "\t"]) + f"😀{n}:{k}" for k in range(n))
+        for n in range(1, 30)
+    ]
+    docs = table(spark, "documents", list(enumerate(texts)))
+    parts = {}
+    for block in SourceMix(docs, cyclic_weights(docs, [1]), SETTINGS).blocks().collect():
+        own = [block.text[piece.start : piece.end] for piece in block.pieces]
+        assert SETTINGS.separator.join(own) == block.text
+        for piece, text in zip(block.pieces, own):
+            tokens = words_of(texts[piece.doc_id])[piece.first_token :][: piece.n_tokens]
+            assert words_of(text) == tokens
+            if block.epoch == 0:
+                parts[piece.doc_id, piece.first_token] = text
+    assert "".join(parts[place] for place in sorted(parts)) == "".join(texts)
+
+
 def test_a_rerun_on_other_partitions_agrees(spark, rows, taken):
     docs = table(spark, "documents", rows[::-1]).repartition(7)
     assert (

@@ -1,6 +1,7 @@
 """The pipeline and the queries as a whole. The address and the insult are made up for the tests."""
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -56,6 +57,18 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert sum(len(block.text.split()) for block in blocks) == pytest.approx(1.5 * n_words, abs=2)
 
 
+def test_a_stage_frees_the_result_before_it_but_never_the_input(spark, tmp_path, monkeypatch):
+    read = []
+
+    def stage(_, docs, folder):
+        read.append(Path(docs.inputFiles()[0].removeprefix("file://")))
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", stage)] * 3)
+    assert corpus_pipeline.run(spark, corpus_folder(tmp_path, documents=[(1, "a")])).count() == 1
+    assert [file.exists() for file in read] == [True, False, False]
+
+
 def test_operators_chain_without_being_stored_in_between(spark):
     rules = QualityRules(NgramModel.constant(True), NgramModel.constant(False))
     page = "<article><p>one two three four five six seven eight nine someone@mail.test"
@@ -74,6 +87,11 @@ def test_operators_chain_without_being_stored_in_between(spark):
         queries.source_mix,
         queries.page_texts,
         queries.repeated_passages,
+        queries.personal_data,
+        queries.benchmark_leaks,
+        queries.near_duplicates,
+        queries.quality_verdicts,
+        queries.common_lines,
     ],
 )
 def test_empty_tables_give_empty_results(spark, tmp_path, query):

@@ -157,6 +157,40 @@ def test_sites_decide_doubtful_documents_and_sparse_ones_are_shrunk(spark):
     assert all((row.p_quality > 0.5) == (row.evidence > 0) for row in result if row.evidence)
 
 
+def test_posteriors_equal_a_plain_computation(spark):
+    rng, rows = random.Random(28), []
+    for host, path in [(f"h{h}", f"p{p}") for h in range(8) for p in range(3)] + [("", "")]:
+        level = len(host) and int(host[1]) / 2 - 2 + rng.gauss(0, 1.5)
+        rows += [(host, path, rng.gauss(level, 3)) for _ in range(rng.choice([1, 5, 40]))]
+    p_text = [1 / (1 + np.exp(-evidence) * 0.3 / 0.7) for *_, evidence in rows]
+
+    def members(site: tuple) -> list[float]:
+        return [p for row, p in zip(rows, p_text) if row[: len(site)] == site]
+
+    def strength(depth: int) -> float:
+        excess = scale = 0
+        for site in {row[:depth] for row in rows}:
+            own, parent = members(site), members(site[:-1])
+            by_chance = np.mean(parent) * (1 - np.mean(parent)) * (1 - len(own) / len(parent))
+            excess += len(own) * (np.mean(own) - np.mean(parent)) ** 2 - by_chance
+            scale += by_chance * (len(own) - 1)
+        return scale / excess - 1
+
+    strengths, expected = {depth: strength(depth) for depth in (1, 2)}, []
+    assert all(site_quality.MIN_STRENGTH < s < site_quality.MAX_STRENGTH for s in strengths.values())
+    for row, own in zip(rows, p_text):
+        rate = np.mean(p_text)
+        for depth, weight in strengths.items():
+            site = members(row[:depth])
+            rate = (sum(site) - own + weight * rate) / (len(site) - 1 + weight)
+        expected.append(1 / (1 + np.exp(-row[2]) * (1 - rate) / rate))
+
+    numbered = [(n, host or None, path or None, e) for n, (host, path, e) in enumerate(rows)]
+    scored = spark.createDataFrame(numbered, "doc_id INT, host STRING, path STRING, evidence DOUBLE")
+    found = site_quality.site_posteriors(scored, base_rate=0.7).orderBy("doc_id").collect()
+    assert [row.p_quality for row in found] == pytest.approx(expected)
+
+
 def test_the_prior_strength_is_recovered_from_simulated_sites(spark):
     rng = np.random.default_rng(10)
     n = rng.integers(5, 200, 2000)
