@@ -2,7 +2,8 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder. All
 but the last return the same columns. Null and short texts go in the first stage and repeated rows
-in the second; otherwise odd rows fare as each operator says. An empty table stays empty throughout.
+in the second; otherwise odd rows fare as each operator says. Every stage reads texts of any length
+whole, and an empty table stays empty throughout.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,12 +24,12 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group of exact and near copies."""
+    """Keep the lowest id of each group of exact and near copies, however long or large."""
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
+    """Drop the documents that hold a benchmark item, wherever in a long text it stands."""
     return drop_contaminated(docs, find_leaks(docs, read_table(spark, sf_dir, "benchmark")))
 
 
@@ -52,8 +53,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, writing each result to the shared folder for the next."""
+    """Apply the stages to ``documents``. Each result stays in the shared folder until the next."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = settled(stage(spark, docs, sf_dir))
+        docs = settled(stage(spark, docs, sf_dir), replacing=docs)
     return docs
