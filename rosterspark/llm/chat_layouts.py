@@ -1,10 +1,9 @@
 """Turn prompt, instruction and message records of mixed layouts into canonical turns.
 
-A record's nested field paths are hashed into fingerprints, which select the declarative mapping that
-reads it. Each layout's fingerprint is taken over its own required paths, so other fields make no
-difference, and of several layouts that fit, the one that finds most values is chosen.
-Records are ``VARIANT`` values: use ``try_parse_json`` on JSON text or
-``to_variant_object`` on columns.
+A record's nested field paths are hashed into fingerprints, which select the declarative mapping
+that reads it. Each layout's fingerprint is taken over its own required paths, so other fields make
+no difference, and of several layouts that fit, the one that finds most values is chosen. Records
+are ``VARIANT`` values: use ``try_parse_json`` on JSON text or ``to_variant_object`` on columns.
 """
 
 import re
@@ -24,8 +23,8 @@ class Turns:
 
     There is one turn per object at ``each``, or else one for the record itself. Its text comes from
     the first of the ``text`` paths that has any, followed by those at ``appendices``, each after a
-    blank line. Its role is fixed, or read from ``role_at`` and renamed by ``aliases``. An ``optional``
-    turn is left out if it has no text.
+    blank line. Its role is fixed, or read from ``role_at`` and renamed by ``aliases``. An
+    ``optional`` turn is left out if it has no text.
     """
 
     text: tuple[str, ...]
@@ -51,7 +50,7 @@ class Layout:
     position_at: str | None = None
 
     def fingerprint(self, paths: Column | None = None) -> Column:
-        """The hash of the layout's required paths, or of those that are among a record's ``paths``."""
+        """The hash of the layout's required paths, or of those among a record's ``paths``."""
         required = F.lit(list(self.required))
         return F.xxhash64(required if paths is None else F.array_intersect(required, paths))
 
@@ -138,7 +137,7 @@ def field_paths(node: Column, depth: int) -> Column:
 
 
 def _best_fit(node: Column, layouts: Sequence[Layout]) -> Column:
-    """The ``layout`` and ``fingerprint`` of the fitting layout with most values; null if none fits."""
+    """The ``layout`` and ``fingerprint`` of the fit with most values; null if there is none."""
 
     def n_values(layout: Layout) -> Column:
         fields = (re.match(r"[^.\[]+", path)[0] for path in layout.required + layout.optional)

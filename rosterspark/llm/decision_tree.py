@@ -43,7 +43,10 @@ def _best_cut(ranks: np.ndarray, labels: np.ndarray, trend: int) -> tuple[float,
 
 
 def grow_tree(
-    features: Mapping[str, np.ndarray], labels: np.ndarray, trends: Mapping[str, int], max_depth: int
+    features: Mapping[str, np.ndarray],
+    labels: np.ndarray,
+    trends: Mapping[str, int],
+    max_depth: int,
 ) -> Split | bool:
     """Split greedily on whatever helps most, then prune by cost and complexity (Breiman, 1984)."""
     ranked = {name: np.unique(v.round(2), return_inverse=True) for name, v in features.items()}
@@ -54,7 +57,10 @@ def grow_tree(
         as_leaf = majority, (own != majority).sum() + LEAF_COST
         if depth == max_depth or as_leaf[1] <= 2 * LEAF_COST:
             return as_leaf
-        cuts = {n: _best_cut(ranks[rows], own, trends.get(n, 0)) for n, (_, ranks) in ranked.items()}
+        cuts = {
+            name: _best_cut(ranks[rows], own, trends.get(name, 0))
+            for name, (_, ranks) in ranked.items()
+        }
         name = max(cuts, key=lambda candidate: cuts[candidate][0])
         (levels, ranks), (purity, below, above) = ranked[name], cuts[name]
         if purity == -np.inf:

@@ -2,13 +2,13 @@
 
 1. Documents and items are cut into overlapping passages of lower-case words and projected into a
    latent space that a randomised SVD fits to their TF-IDF vectors.
-2. The items' passages are clustered into cells. Every passage of every document is compared by cosine
-   with those in its nearest cells, where it is read. A close pair is a candidate if the two also
-   share enough of the item passage's weighted words.
+2. The items' passages are clustered into cells. Every passage of every document is compared by
+   cosine with those in its nearest cells, where it is read. A close pair is a candidate if the two
+   also share enough of the item passage's weighted words.
 3. The whole item is aligned with the document around each candidate. It has leaked if their longest
-   common subsequence is long, if it is fairly long and the item's answer stands there too, or if the
-   item's parts stand there in another order. Failing that, the candidate passage is aligned on its
-   own, which finds excerpts of long items.
+   common subsequence is long, if it is fairly long and the item's answer stands there too, or if
+   the item's parts stand there in another order. Failing that, the candidate passage is aligned on
+   its own, which finds excerpts of long items.
 4. In a passage's vector the surrounding words can drown a short item, the more so the more items
    share the space. So every item is also looked up by its rarest words and aligned with windows
    that fit its own length, and so is every passage-long stretch of a longer item, wherever it
@@ -379,7 +379,7 @@ def _scan(
 
 
 class LeakSearch:
-    """The search of ``docs`` for a ``benchmark`` of ``item_id``, ``text`` and optionally ``answer``.
+    """The search of ``docs`` for a ``benchmark`` of ``item_id``, ``text`` and maybe ``answer``.
 
     Texts of any length are searched whole. Those that are null or have no word match nothing,
     repeated items count once, null ids are passed on, other columns are ignored, and an empty table
@@ -441,13 +441,13 @@ class LeakSearch:
                 yield items.sort_by([(name, "ascending") for name in items.column_names])
 
     def _fit(self, items: pa.Table, n_blocks: int) -> _Model:
-        """Fit the space and its cells. Dealt by hash, one block of items is a sample of them all."""
+        """Fit the space and its cells. Dealt by hash, one block is a sample of all items."""
         latent = self._settings.latent
         passages = Passages(Words.normalised(items["text"].combine_chunks()), latent)
         sample = sample_passages(self._texts, latent)
         space = fit_space(sample, passages.terms(), self._weights, latent)
-        n_passages = n_blocks * len(passages)
-        return _Model(space, Cells.fit(space.embed_all(passages), n_passages, self._settings.n_probes))
+        vectors = space.embed_all(passages)
+        return _Model(space, Cells.fit(vectors, n_blocks * len(vectors), self._settings.n_probes))
 
 
 def find_leaks(

@@ -3,8 +3,8 @@
 Embeddings are rounded down to integers, so that scores are exact and the same on every machine, and
 are stored with the mean and deviation of their segments. Anchors are taken a block at a time and
 meet every block of rows in a task of its own, where the summaries spare most pairs exact scoring
-(see ``segment_bounds``). A task passes on only its best few rows per anchor. Blocks are dealt by id,
-so a common label or vector makes none of them large, and nothing is broadcast or collected.
+(see ``segment_bounds``). A task passes on only its best few rows per anchor. Blocks are dealt by
+id, so a common label or vector makes none of them large, and nothing is broadcast or collected.
 """
 
 import math
@@ -145,7 +145,7 @@ class _SegmentIndex:
         return self.rows.where(F.col("is_anchor") & (dealt == block))
 
     def search(self, anchors: DataFrame, k: int, same_label: bool) -> DataFrame:
-        """``(anchor_id, band, vec_id, score, rank)`` for stored rows with lists ``low`` and ``high``."""
+        """``(anchor_id, band, vec_id, score, rank)`` for anchors with ``low`` and ``high``."""
         n_blocks, shape = self._n_blocks, self._shape
         rows = self.rows.withColumn("block", F.pmod(F.hash("vec_id"), F.lit(n_blocks)))
         visits = anchors.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))

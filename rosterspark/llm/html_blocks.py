@@ -37,13 +37,13 @@ _CONTROLS = frozenset("button input select".split())
 # How clearly a tag or a name calls its element furniture. The tree learns what each grade is worth.
 _TAG_CLAIMS = dict.fromkeys("aside dialog footer menu nav".split(), 1.0) | {"form": 0.8}
 _WHOLE_NAME_CLAIM, _PARTIAL_NAME_CLAIM = 0.9, 0.3
-# Parts of class names, ids and roles: those that suggest page furniture, those that suggest the main
-# column, those that go with either, and those that make a name describe something else.
+# Parts of class names, ids and roles: those that suggest page furniture, those that suggest the
+# main column, those that go with either, and those that make a name describe something else.
 _FURNITURE_NAMES = frozenset(
     """ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies discussion footer masthead menu modal nav navbar
-    navigation newsletter notice pagination popup promo related replies reply responses share sidebar
-    social sponsor sponsored subscribe widget""".split()
+    complementary consent contentinfo cookie cookies discussion footer masthead menu modal nav
+    navbar navigation newsletter notice pagination popup promo related replies reply responses share
+    sidebar social sponsor sponsored subscribe widget""".split()
 )
 _COLUMN_NAMES = frozenset("article content entry main post story".split())
 _FILLER_NAMES = _COLUMN_NAMES | frozenset(
@@ -78,7 +78,7 @@ class Block(NamedTuple):
     furniture_claim: float
     suspicion: float
     controls_per_word: float
-    # The share of the page in elements that are called main column, and of that, in the nearest one.
+    # The share of the page in elements called main column, and of that, in the nearest one.
     all_columns_share: float
     column_share: float
     # 1 if that element holds a headline, and -1 if only another such element does.

@@ -30,8 +30,8 @@ _FEATURES = {name: f"block.{name}" for name in _MEASURES} | {
 }
 
 # The features of which more can only speak for a block, and those of which more speaks against it.
-_FOR = """n_words sibling_words sibling_share enclosing_share likeness container_headline column_share
-    column_headline"""
+_FOR = """n_words sibling_words sibling_share enclosing_share likeness container_headline
+    column_share column_headline"""
 _AGAINST = "link_density sibling_link_density furniture_claim suspicion controls_per_word"
 _TRENDS = dict.fromkeys(_FOR.split(), 1) | dict.fromkeys(_AGAINST.split(), -1)
 

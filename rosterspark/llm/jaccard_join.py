@@ -11,9 +11,9 @@
    ``near_copies``, which copies no text, so only a circle's outsiders go through its tiles.
 
 A text of fewer than ``n`` words is a single n-gram, and a very long one is read whole and fills a
-block alone. Null and blank texts, and rows without ``doc_id``, are similar to nothing. Rows with one
-``doc_id`` are one document, whose text is the one with the lowest hash. Other columns play no part,
-and an empty table gives an empty result.
+block alone. Null and blank texts, and rows without ``doc_id``, are similar to nothing. Rows with
+one ``doc_id`` are one document, whose text is the one with the lowest hash. Other columns play no
+part, and an empty table gives an empty result.
 """
 
 import math
@@ -46,8 +46,8 @@ class JaccardSettings:
     """Documents are linked if their sets of ``n``-grams have a similarity of ``threshold`` or more.
 
     A pair exactly at the threshold is found with probability ``recall``, and closer pairs more
-    surely still. A block holds up to ``block_ngrams`` n-grams, of at most ``block_docs`` documents or
-    ``block_shapes`` differences from a pivot; these three only divide the work.
+    surely still. A block holds up to ``block_ngrams`` n-grams, of at most ``block_docs`` documents
+    or ``block_shapes`` differences from a pivot; these three only divide the work.
     """
 
     n: int = 5

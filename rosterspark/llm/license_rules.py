@@ -68,7 +68,7 @@ _NAMES |= {
     for version in ("3.0", "4.0")
 }
 
-# Each known sentence's identifier, with its wordings. A wording may stop short of the sentence's end.
+# Each known sentence's identifier, with its wordings. A wording may be just its beginning.
 SENTENCES = {
     "reserved": (
         "All rights reserved.",
@@ -188,7 +188,10 @@ RULES = (
         Rule(f"{short}-{version}", "copyleft", sentences.format(f"{short}-{version}"))
         for short, _, versions in _GNU
         for version in versions
-        for sentences in ("reserved? free_software? {}_grant", "reserved? {}_title ...verbatim_copies")
+        for sentences in (
+            "reserved? free_software? {}_grant",
+            "reserved? {}_title ...verbatim_copies",
+        )
     ),
     *(Rule(license, category, f"reserved? {license}_notice") for license, category in _NAMES),
     Rule("All-Rights-Reserved", "proprietary", "reserved"),

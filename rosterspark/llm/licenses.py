@@ -17,7 +17,7 @@ from rosterspark.functions.lists import elements, record
 from rosterspark.llm.expressions import all_matches, fenced, let
 from rosterspark.llm.license_rules import CATEGORIES, RULES, SENTENCES, Rule
 
-# This many unknown words, such as list numbers or a name, may stand between the sentences of a rule.
+# This many unknown words, such as a name, may stand between the sentences of a rule.
 MAX_GAP = 25
 
 _SPDX_TAG = "spdx-license-identifier:"
@@ -185,11 +185,11 @@ def scan_licenses(
     """``docs`` with the ``licenses`` of each whole ``text``, most restrictive first.
 
     ``license`` and ``category`` are those of the most restrictive one that a user must keep: of an
-    SPDX expression with ``OR`` and no ``AND``, only the mildest counts. ``sentences`` shows the known
-    sentences that were found. A null or empty text has no licences, and nulls in those two columns,
-    and a very long one takes linear time. Rows are independent, so repeated rows get the same result
-    and an empty table stays empty. Columns with one of those four names are replaced, and all others
-    pass through, null or not.
+    SPDX expression with ``OR`` and no ``AND``, only the mildest counts. ``sentences`` shows the
+    known sentences that were found. A null or empty text has no licences, and nulls in those two
+    columns, and a very long one takes linear time. Rows are independent, so repeated rows get the
+    same result and an empty table stays empty. Columns with one of those four names are replaced,
+    and all others pass through, null or not.
     """
     scanned = docs.withColumn("sentences", fenced(sentence_sequence(F.col("text"), sentences)))
     named = scanned.withColumn("licenses", fenced(_verdict(F.col("sentences"), rules)))

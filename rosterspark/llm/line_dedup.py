@@ -86,7 +86,7 @@ def _list_suspects(
 
 
 def suspected_lines(docs: DataFrame, settings: LineSettings = LineSettings()) -> DataFrame:
-    """One row per text and ``key`` that may occur in another too, with the numbers of its ``lines``."""
+    """One row per text and ``key`` that may occur elsewhere, with its numbered ``lines``."""
     spark = docs.sparkSession
     ship_library(spark)
     texts = docs.select(F.col("doc_id").cast("long"), "text").dropna()

@@ -2,9 +2,9 @@
 
 Elements are dealt into blocks. A task ranks the runs of neighbours that it finds in its block, and
 each run becomes one element of a shorter list. The caller's blocks serve for the first step. In the
-later ones an element goes to the block of itself or of its successor, whichever draws the lower lot,
-which joins a third of all neighbours. So the list shrinks geometrically until it is one run, and the
-work is linear in its length. Positions are then handed back down, step by step.
+later ones an element goes to the block of itself or of its successor, whichever draws the lower
+lot, which joins a third of all neighbours. So the list shrinks geometrically until it is one run,
+and the work is linear in its length. Positions are then handed back down, step by step.
 """
 
 import math

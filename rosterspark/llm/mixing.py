@@ -10,8 +10,8 @@
 
 The mix is planned on sizes alone, and texts move only if the blocks themselves are asked for.
 Nothing is random but by hash, so reruns and retried tasks agree. A source's documents are never in
-one window: running totals go over buckets, and within them. The table of sources is ranked in blocks
-too, so every web host may be a source of its own.
+one window: running totals go over buckets, and within them. The table of sources is ranked in
+blocks too, so every web host may be a source of its own.
 """
 
 import math
@@ -188,9 +188,9 @@ class SourceMix:
         counts = self._shard_counts().selectExpr(
             "*", "true AS _is_cut", f"shard DIV {_WINDOW_SHARDS} AS _block"
         )
-        drawn_before = ordered.sum_before(F.col("count"))
+        drawn = ordered.sum_before(F.col("count"))
         draws = (
-            ordered.with_measures(settled(counts), ["source_key"], ["shard"], first_draw=drawn_before)
+            ordered.with_measures(settled(counts), ["source_key"], ["shard"], first_draw=drawn)
             .join(self._sources, "source_key")
             .withColumn("first_slot", _sum_before("count", in_shard.orderBy("source_key")))
             .withColumn("shard_size", F.sum("count").over(in_shard))
@@ -278,16 +278,16 @@ class SourceMix:
         )
 
     def blocks(self) -> DataFrame:
-        """The slots, with the ``text`` of each, its ``doc_ids`` and the ``pieces`` that it is made of.
+        """The slots, each with its ``text``, its ``doc_ids`` and the ``pieces`` of its text.
 
         A piece says which tokens of a document (``first_token``, ``n_tokens``) stand where in the
         text (``start`` and ``end``, in code points). Each token keeps the white space before it, so
         a document's pieces add up to its text as far as its last token.
         """
-        separator = self._settings.separator
+        separator, token = self._settings.separator, self._settings.token_pattern
 
         def spaced_tokens(text: Column) -> Column:
-            return all_matches(text, rf"\G(?s:.)*?(?:{self._settings.token_pattern})")
+            return all_matches(text, rf"\G(?s:.)*?(?:{token})")
 
         def joined(tokens: Column, first: Column, n: Column) -> Column:
             return F.array_join(F.slice(tokens, first.cast("int") + 1, n.cast("int")), "")
@@ -313,10 +313,11 @@ class SourceMix:
                 end=end,
             )
 
+        pieces = let(spaced_tokens(text_or_empty("text")), cut)
         in_order = F.sort_array(F.collect_list(F.struct("at", "n", "first", "doc_id", "text")))
         packed = (
             self._laid_out(self._rows)
-            .select("source_key", "doc_id", F.inline(let(spaced_tokens(text_or_empty("text")), cut)))
+            .select("source_key", "doc_id", F.inline(pieces))
             .where("n > 0")
             .repartition("source_key", "block")
             .groupBy("source_key", "block")

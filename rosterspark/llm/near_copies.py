@@ -4,7 +4,8 @@ A family's pivot is the set of n-grams that most of its members hold. Each membe
 difference from the pivot: the n-grams that it lacks, and the extra ones that some other member has
 too. Two members then share the pivot, less what either lacks, plus what their differences share.
 
-1. Members of equal size and difference, as pages filled in from one template are, fold into a shape.
+1. Members of equal size and difference, as pages filled in from one template are, fold into a
+   shape.
 2. That sum reaches the threshold just if the shapes' two costs add up to no more than what their
    differences share. Shapes are cut into blocks by cost, and most pairs of blocks are settled as
    wholly linked or wholly unlinked by their least and greatest costs.
@@ -68,8 +69,9 @@ def _coded(members: DataFrame, n: int) -> DataFrame:
             F.min("doc_id_min").alias("doc_id"), F.sum("doc_id_count").alias("holders")
         )
     )
-    private = ngrams.where("holders = 1").groupBy("doc_id").agg(F.array_agg("ngram").alias("private"))
-    shared, sizes = ngrams.where("holders > 1"), members.groupBy("family").count()
+    unique, shared = ngrams.where("holders = 1"), ngrams.where("holders > 1")
+    private = unique.groupBy("doc_id").agg(F.array_agg("ngram").alias("private"))
+    sizes = members.groupBy("family").count()
     families = settled(shared.groupBy("family").agg(F.count("*").alias("n")).join(sizes, "family"))
     # A pivot is at most twice as large as its family's average member.
     common = join_groups(shared, families, ["family"], "n", "ngram").where("2 * holders > count")
@@ -151,7 +153,7 @@ def _verify_blocks(shapes: pa.Table, threshold: float) -> pa.Table:
     shared = shared_counts(differences, left, right)
     shared += (n_pivot - lacking)[left, None]
     shared -= lacking[right]
-    linked = np.array([s / (own + size[right] - s) >= threshold for s, own in zip(shared, size[left])])
+    linked = shared / (size[left, None] + size[right] - shared) >= threshold
 
     to_right = np.einsum("ij,j->i", linked, weight[right])
     to_left = np.einsum("ij,i->j", linked, weight[left]) * (block.min() < block.max())
@@ -167,12 +169,14 @@ def _shape_forest(shapes: DataFrame, threshold: float) -> DataFrame:
     """The links of each shape, where a shape that links to itself counts all its own weight."""
     pairs = settled(_block_pairs(shapes))
     # Whatever is surely linked to any block is so to the cheapest, which connects them all.
-    sure = pairs.where("is_sure").groupBy("family", "block").agg(
-        F.min_by("other.doc_id", "other.block").alias("root"), F.sum("other.weight").alias("n_links")
-    )
-    tiles = pairs.where("NOT is_sure").selectExpr(
-        "family", "block", "least(block, other.block) AS low", "greatest(block, other.block) AS high"
+    cheapest = F.min_by("other.doc_id", "other.block")
+    sure = (
+        pairs.where("is_sure")
+        .groupBy("family", "block")
+        .agg(cheapest.alias("root"), F.sum("other.weight").alias("n_links"))
     )
+    tile = ("least(block, other.block) AS low", "greatest(block, other.block) AS high")
+    tiles = pairs.where("NOT is_sure").selectExpr("family", "block", *tile)
     verified = (
         shapes.drop("shape", "n_members", "n_different", "links_itself", "cost")
         .join(tiles, ["family", "block"])
@@ -186,7 +190,7 @@ def _shape_forest(shapes: DataFrame, threshold: float) -> DataFrame:
 def family_forest(
     members: DataFrame, n: int, threshold: float, block_shapes: int, block_ngrams: int
 ) -> DataFrame:
-    """``(doc_id, root, n_links)`` rows for stored ``(family, doc_id, copies, n_ngrams, text)`` ones.
+    """``(doc_id, root, n_links)`` for stored ``(family, doc_id, copies, n_ngrams, text)`` rows.
 
     The rows connect just the members that links within their family connect, and a member's
     ``n_links`` add up to the copies of the other members that it is linked to.

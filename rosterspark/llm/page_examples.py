@@ -35,7 +35,7 @@ _PASSAGES = (
 )
 # Articles so short that only their headline tells them from what stands around them.
 _BRIEFS = ("<h1>¶$line</h1><p>¶$line</p>", "<h1>¶$label</h1><p>¶$any</p>")
-# Parts that belong to an article although they have a container, or a misleading name, of their own.
+# Parts that belong to an article despite a container of their own, or a misleading name.
 _BOXED_PASSAGES = (
     "<div class=callout><p>¶$text</p></div>",
     "<div><h3>¶$label</h3><p>¶$text</p><p>¶$any</p></div>",

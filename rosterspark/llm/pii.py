@@ -117,6 +117,7 @@ _IBAN_ACCOUNT = "|".join(
 
 # A card number in its usual groups, and the expiry date and security code that may follow it.
 _GROUPED_CARD = r"[3-6](?<!\d\d)\d{3}(?:(?:[ -]?\d{4}){3}|[ -]?\d{6}[ -]?\d{5})(?!\d)"
+_BESIDE_DIGITS = r"(?:(?=[ -]\d)|(?<=\d[ -][\d -]{19}|\d[ -]\d{16}))"
 _CARD_DETAILS = r"(?: \d\d/\d{2,4}\b)?(?: \d{3,4}\b(?![ -]\d{4}))?"
 
 RECOGNIZERS = (
@@ -157,10 +158,10 @@ RECOGNIZERS = (
         confirm=_has_phone_length,
         certain=True,
     ),
-    # Other digits next to a card number hide it from the pattern above, which takes them all as one.
+    # Digits next to a card number hide it from the certain kind, which takes them all as one.
     Recognizer(
         kind="card_details",
-        pattern=rf"{_GROUPED_CARD}(?:(?=[ -]\d)|(?<=\d[ -][\d -]{{19}}|\d[ -]\d{{16}})){_CARD_DETAILS}",
+        pattern=_GROUPED_CARD + _BESIDE_DIGITS + _CARD_DETAILS,
         hint="0-9",
         score=0.5,
         supporting=_CARD_WORDS,

@@ -1,9 +1,10 @@
 """The trie of conversations that begin alike, and the tokens that sharing their prefixes saves.
 
-A node stands for a sequence of turns. It is known by a 128-bit hash of them, so no text is shuffled.
-Sums over subtrees come from an Euler tour (Tarjan and Vishkin, 1985): every node has an arc that
-enters it and one that leaves it, each arc knows the next, and once that list is ranked, a subtree is
-the stretch between its top's two arcs. The number of steps does not depend on the trie's depth.
+A node stands for a sequence of turns. It is known by a 128-bit hash of them, so no text is
+shuffled. Sums over subtrees come from an Euler tour (Tarjan and Vishkin, 1985): every node has an
+arc that enters it and one that leaves it, each arc knows the next, and once that list is ranked, a
+subtree is the stretch between its top's two arcs. The number of steps does not depend on the trie's
+depth.
 
 No task holds all children of a node, all members of a node or all turns of a long conversation.
 """
@@ -120,10 +121,10 @@ class PrefixTrie:
     ``conversations`` may list more ``conv_id`` values; those without turns are members of the root
     only. A block holds about ``block_arcs`` arcs at most, which does not change the result.
 
-    Turns follow each other by ``turn``, nulls first, and then by role and the SHA-256 of their text.
-    A repeated row is one more turn. A null role or text is empty, texts of any length are read whole,
-    and rows without ``conv_id`` are left out. Other columns play no part. Without conversations there
-    are no nodes, not even a root.
+    Turns follow each other by ``turn``, nulls first, and then by role and the SHA-256 of their
+    text. A repeated row is one more turn. A null role or text is empty, texts of any length are
+    read whole, and rows without ``conv_id`` are left out. Other columns play no part. Without
+    conversations there are no nodes, not even a root.
     """
 
     def __init__(
@@ -172,7 +173,7 @@ class PrefixTrie:
         )
 
     def _subtree_sums(self, arcs: DataFrame, n_arcs: int, n_blocks: int) -> DataFrame:
-        """Per node ``id``, the running sums of the tour where it is left, less those on entering."""
+        """Per node ``id``, the tour's running sums on leaving it, less those on entering."""
         weights = ("n_leaves", "saved_tokens")
         tour = arcs.join(rank_list(arcs, n_blocks, self._block_arcs), "id").selectExpr(
             "id",

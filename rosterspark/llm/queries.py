@@ -47,7 +47,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many lines each document loses to the newest that shares them, and a digest of the rest."""
+    """The lines that each document loses to the last that holds them, and a digest of the rest."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return remove_common_lines(docs, LineSettings(keep="last")).select(
         "doc_id",

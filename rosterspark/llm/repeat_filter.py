@@ -1,10 +1,10 @@
 """Tell which of very many hashes may occur twice, with a pair of Bloom filters in shards.
 
 A hash that the once-seen filter already holds goes into the twice-seen one. Only the second filter
-is kept: it holds every repeated hash and a few others, at a quarter of a byte per hash counted. Each
-shard of the pair is filled by one task, to which the others send four bytes per hash, as in the
-distributed filter of Sanders, Schlag and Müller (2013). All bits of a hash lie in one 64-bit cell,
-so the filter can be asked by a join as well as in memory.
+is kept: it holds every repeated hash and a few others, at a quarter of a byte per hash counted.
+Each shard of the pair is filled by one task, to which the others send four bytes per hash, as in
+the distributed filter of Sanders, Schlag and Müller (2013). All bits of a hash lie in one 64-bit
+cell, so the filter can be asked by a join as well as in memory.
 """
 
 import math

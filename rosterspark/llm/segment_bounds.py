@@ -1,9 +1,9 @@
 """Exact top-k inner products that skip the pairs which segment summaries rule out.
 
-Cut two vectors into segments of ``n`` components. On each segment their inner product is ``n`` times
-the product of their means plus ``n`` times their covariance, and the covariance is at most the
-product of their deviations either way. Summed over the segments, that brackets the score. Shorter
-segments cost more and bracket it more tightly, so a pair is tried on long ones first.
+Cut two vectors into segments of ``n`` components. On each segment their inner product is ``n``
+times the product of their means plus ``n`` times their covariance, and the covariance is at most
+the product of their deviations either way. Summed over the segments, that brackets the score.
+Shorter segments cost more and bracket it more tightly, so a pair is tried on long ones first.
 """
 
 from collections import Counter
@@ -50,7 +50,7 @@ def summarise(vectors: np.ndarray, lengths: Sequence[int]) -> tuple[np.ndarray,
 
 
 class Vectors(NamedTuple):
-    """Labelled integer vectors, and per level their summaries times the root of a segment's size."""
+    """Labelled integer vectors, and each level's summaries times the root of their sizes."""
 
     ids: np.ndarray
     labels: np.ndarray
@@ -78,7 +78,7 @@ class Vectors(NamedTuple):
 
 
 def _products(left: np.ndarray, right: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    """Inner products of the pairs of rows that are numbered ``left row * len(right) + right row``."""
+    """Inner products of the pairs of rows numbered ``left row * len(right) + right row``."""
     if left.dtype.kind == "f" and len(pairs) > _DENSE_SHARE * len(left) * len(right):
         return (left @ right.T).take(pairs)
     return np.einsum("ij,ij->i", left[pairs // len(right)], right[pairs % len(right)])
@@ -134,7 +134,7 @@ class BandSearch:
         }
 
     def _unsettled(self, rows: Vectors) -> np.ndarray:
-        """The pairs with fitting labels whose bounds still reach into a band at the finest level."""
+        """The pairs with fitting labels whose finest bounds still reach into a band."""
         anchors, is_open = self._anchors, self._low <= self._high
         low = np.where(is_open, self._low, np.inf).min(axis=1)
         high = np.where(is_open, self._high, -np.inf).max(axis=1)

@@ -121,8 +121,9 @@ def classify_quality(
     """One row per row of ``docs``, with its site, the probabilities and whether it is ``kept``.
 
     Toxicity is a matter of the text alone, and no site makes up for it. A null text is scored as an
-    empty one, and a very long one whole. Null hosts or paths form one unnamed site, and repeated rows
-    each count towards their site. ``doc_id`` may be null, other columns are ignored, and an empty table gives no rows.
+    empty one, and a very long one whole. Null hosts or paths form one unnamed site, and repeated
+    rows each count towards their site. ``doc_id`` may be null, other columns are ignored, and an
+    empty table gives no rows.
     """
 
     def score_chunk(texts: pa.Array) -> pa.StructArray:

@@ -55,10 +55,11 @@ _COUNT_STEPS = 16
 class TreeLayout:
     """How the work is divided. None of these settings changes the result.
 
-    ``group_size`` is the number of suffixes per subtree, at about 2 KB of memory each; a group of more
-    than twice that is split again. At most ``max_prefixes`` crowded prefixes of each length are
-    broadcast, at 8 bytes each, and less crowded ones are left to that second split. Groups are built
-    in ``waves``, each of which reads the corpus once and releases its shuffle files before the next.
+    ``group_size`` is the number of suffixes per subtree, at about 2 KB of memory each; a group of
+    more than twice that is split again. At most ``max_prefixes`` crowded prefixes of each length
+    are broadcast, at 8 bytes each, and less crowded ones are left to that second split. Groups are
+    built in ``waves``, each of which reads the corpus once and releases its shuffle files before
+    the next.
     """
 
     seed: int = 5
@@ -188,7 +189,7 @@ def _folded(leaves: pa.RecordBatch, n_groups: int) -> Iterator[pa.RecordBatch]:
 def _regroup(
     batches: Iterator[pa.RecordBatch], length: int, window: int, n_groups: int
 ) -> Iterator[pa.RecordBatch]:
-    """Place leaves by a prefix of this length. For a whole window, each becomes a leaf of its own."""
+    """Place leaves by a prefix of this length. Whole windows become leaves of their own."""
     for leaves in (batch[rows] for batch in batches for rows in chunk_slices(batch["words"])):
         words = Words.of(leaves["words"])
         anchor = words.offsets[:-1] + leaves["anchor"].to_numpy()
@@ -207,7 +208,8 @@ def _regroup(
 
 def _as_outcome(rows: pa.RecordBatch) -> pa.RecordBatch:
     known = dict(zip(rows.column_names, rows.columns))
-    return pa.record_batch([known.get(f.name, pa.nulls(len(rows), f.type)) for f in _OUTCOME], _OUTCOME)
+    columns = [known.get(field.name, pa.nulls(len(rows), field.type)) for field in _OUTCOME]
+    return pa.record_batch(columns, _OUTCOME)
 
 
 def _search_groups(leaves: DataFrame, window: int, seed: int, capacity: float) -> DataFrame:
@@ -239,9 +241,10 @@ def _search_wave(
 ) -> Iterator[DataFrame]:
     """Search the groups as planned, then oversized ones by whole seeds, and last by whole windows.
 
-    Leaves that can repeat each other agree in these prefixes, so they stay together. Distinct windows
-    spread evenly, so the last split leaves no group oversized.
+    Leaves that can repeat each other agree in these prefixes, so they stay together. Distinct
+    windows spread evenly, so the last split leaves no group oversized.
     """
+    n_tasks = shuffle_partitions(leaves.sparkSession)
     outcome = _search_groups(leaves, window, seed, 2 * layout.group_size)
     for length in sorted({seed, window}):
         handed_on = outcome.where("words IS NOT NULL").drop("subtree_leaves")
@@ -249,7 +252,7 @@ def _search_wave(
         if not (n_leaves := handed_on.agg(F.sum(n_new)).first()[0]):
             break
         yield outcome.where("words IS NULL")
-        n_groups = max(math.ceil(n_leaves / layout.group_size), shuffle_partitions(leaves.sparkSession))
+        n_groups = max(math.ceil(n_leaves / layout.group_size), n_tasks)
         regroup = partial(_regroup, length=length, window=window, n_groups=n_groups)
         capacity = math.inf if length == window else 2 * layout.group_size
         outcome = _search_groups(handed_on.mapInArrow(regroup, _LEAVES), window, seed, capacity)
@@ -319,8 +322,8 @@ def remove_repeats(
 
     A null, empty or short text comes back unchanged, as does a row without ``doc_id``, which has no
     place in the order. Rows with one ``doc_id`` are one document: they do not repeat each other,
-    and all lose the same positions. A very long text is read whole, by one task. An empty table gives
-    an empty result.
+    and all lose the same positions. A very long text is read whole, by one task. An empty table
+    gives an empty result.
     """
     stretches = (
         repeated_stretches(docs, window, layout)

@@ -68,7 +68,7 @@ def test_each_layout_is_told_by_its_fingerprint(spark):
             "instruction_response",
             [("user", "Add\n\n1 2"), ("assistant", "3")],
         ),
-        ({"prompt": "Hi", "completion": "Hello", "text": "Hi Hello"}, "prompt_completion", EXCHANGE),
+        ({"prompt": "Hi", "completion": "Hello", "text": "Hi"}, "prompt_completion", EXCHANGE),
         ({"messages": listed("role", "content", EXCHANGE), "text": "Hi"}, "messages", EXCHANGE),
         ({"question": "Hi", "answer": "Hello", "role": "quiz"}, "question_answer", EXCHANGE),
         (

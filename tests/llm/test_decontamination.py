@@ -214,7 +214,8 @@ def test_common_items_are_reported_and_flag_nothing_and_unspaced_ones_are_found(
     texts = [prose(rng, 80) for _ in range(100)]
     texts += [f"老师在课堂上提问{question}同学们纷纷举手回答。", "今天的火车晚点了三小时，旅客们都很着急。"]
     items = [(1, "The"), (2, "it is in the"), (3, question), (4, None)]
-    search = LeakSearch(table(spark, "documents", list(enumerate(texts))), table(spark, "benchmark", items))
+    docs = table(spark, "documents", list(enumerate(texts)))
+    search = LeakSearch(docs, table(spark, "benchmark", items))
     assert [leak[:2] for leak in search.leaks().collect()] == [(100, 3)]
     assert sorted(row.item_id for row in search.common_items().collect()) == [1, 2, 4]
 

@@ -112,7 +112,8 @@ def misleading_pages(n_words: int) -> list[tuple[str, str]]:
     """Pages whose markup points away from the article, each with its main text."""
     rng = random.Random(n_words)
     first, second, third, remark = (prose(rng, n) for n in (n_words, n_words, n_words, 18))
-    story, text = f"<h1>High tide</h1><p>{first}</p><p>{second}</p>", f"High tide\n{first}\n{second}"
+    story = f"<h1>High tide</h1><p>{first}</p><p>{second}</p>"
+    text = f"High tide\n{first}\n{second}"
     section = f"<section id=social-impact><h2>Effects</h2><p>{third}</p></section>"
     reply = f"<article><p>{remark}</p></article>"
     return [

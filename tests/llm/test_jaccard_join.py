@@ -58,7 +58,8 @@ def test_links_of_large_families_of_near_copies_equal_brute_force(spark):
     rows = list(zip(rng.sample(range(5000), len(texts)), texts))
     links = brute_force_links(rows)
     class_of, n_links = brute_force_classes(rows, links), Counter(n for pair in links for n in pair)
-    join = JaccardJoin(table(spark, "documents", rows), JaccardSettings(block_docs=16, block_shapes=24))
+    settings = JaccardSettings(block_docs=16, block_shapes=24)
+    join = JaccardJoin(table(spark, "documents", rows), settings)
     assert sorted(map(tuple, join.links().collect())) == [
         (doc_id, class_of[doc_id], n_links[doc_id]) for doc_id in sorted(class_of)
     ]

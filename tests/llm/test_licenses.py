@@ -92,7 +92,7 @@ def licenses(spark, texts: list) -> list[list[str]]:
 
 
 def test_every_rule_is_found_from_its_own_sentences(spark):
-    texts = [as_comment(*rule.sentences.replace("?", "").replace("...", "").split()) for rule in RULES]
+    texts = [as_comment(*(step.strip(".?") for step in rule.sentences.split())) for rule in RULES]
     assert licenses(spark, texts) == [[rule.license] for rule in RULES]
 
 

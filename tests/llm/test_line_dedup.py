@@ -55,7 +55,7 @@ def test_results_equal_a_plain_count_of_all_lines(spark, settings):
     pool = [prose(rng, rng.randint(1, 7)) for _ in range(500)] + [NOTICE] * 100 + [""] * 30
     disguises = (str, str, str.upper, " {}\r".format, "\v{}\t".format, "\xa0{}".format)
     rows = [
-        (i, "\n".join(rng.choice(disguises)(line) for line in rng.choices(pool, k=rng.randrange(9))))
+        (i, "\n".join(rng.choice(disguises)(line) for line in rng.choices(pool, k=i % 9)))
         for i in range(-20, 300)
     ]
     assert_like_plain_count(spark, rows, settings)
@@ -75,7 +75,7 @@ def test_odd_rows_have_defined_results(spark, way):
 
 @pytest.mark.parametrize("way", [{}, {"max_broadcast_bytes": 0}])
 def test_hardly_any_unique_line_is_suspected(spark, way):
-    rows = [(i, f"only in document number {i}\nshared by the ten of {i // 10}") for i in range(9000)]
+    rows = [(i, f"only in the document {i}\nshared by the ten of {i // 10}") for i in range(9000)]
     suspects = suspected_lines(table(spark, "documents", rows), LineSettings(**way))
     kinds = Counter(bytes(row.key).split()[0] for row in suspects.collect())
     assert kinds[b"shared"] == 9000 and kinds[b"only"] < 180
