@@ -14,7 +14,7 @@ from rosterspark.catalog import QUERIES, STREAMS
 from rosterspark.jobs import ingest, intake, monthly, publishing, redesign, review, site
 from rosterspark.operators.rendering import HTML, Layout
 from rosterspark.session import build_session
-from rosterspark.sources.folders import read_schedule_folder
+from rosterspark.sources.folders import ScheduleFolder, read_schedule_folder
 from rosterspark.sources.store import Store, Table
 from rosterspark.sources.tables import Tables
 from rosterspark.streaming.feed import Feed
@@ -63,19 +63,22 @@ def _layout(args: argparse.Namespace) -> Layout | None:
     return replace(HTML, page=Path(args.template).read_text(encoding="utf-8"))
 
 
-def _fail_on_withheld(saves: DataFrame, withheld: DataFrame, reason: str = "error_code") -> None:
-    own = withheld.join(saves, "save_id", "left_semi")
-    if n_withheld := own.count():
-        own.select("source_file", reason).show(SHOWN_ROWS, truncate=False)
+def _fail_on(withheld: DataFrame, *shown: str) -> None:
+    if n_withheld := withheld.count():
+        withheld.select(*shown).show(SHOWN_ROWS, truncate=False)
         raise ValueError(f"{n_withheld} file(s) withheld")
 
 
+def _fail_on_withheld(saves: DataFrame, withheld: DataFrame, reason: str = "error_code") -> None:
+    _fail_on(withheld.join(saves, "save_id", "left_semi"), "source_file", reason)
+
+
 def load(args: argparse.Namespace) -> None:
-    """Load JSON documents into a typed table. Fails, after loading the rest, if one is broken."""
+    """Load new and changed JSON documents into a table. Fails, after the rest, if one is broken."""
     spark = build_session()
-    saves, store = _saves(spark, args), Store(spark, args.output)
-    ingest.load_saves(saves, store)
-    _fail_on_withheld(saves, store.read(intake.REJECTED_SAVES))
+    folder = ScheduleFolder(spark, args.input, args.team, args.ignore)
+    files = ingest.load_folder(folder, Store(spark, args.output))
+    _fail_on(files.where("error_code IS NOT NULL"), "source_file", "error_code")
 
 
 def locate(args: argparse.Namespace) -> None:
@@ -118,6 +121,15 @@ def publish(args: argparse.Namespace) -> None:
     _fail_on_withheld(saves, store.read(intake.REJECTED_SAVES))
 
 
+def status(args: argparse.Namespace) -> None:
+    """Print what releasing the valid JSON documents would change on a site, field by field."""
+    pending = site.pending_changes(_saves(build_session(), args), args.site)
+    for month in pending.where("action != 'untouched'").sort("team_id", "period").toLocalIterator():
+        print(f"{month.team_id} {month.period:%Y-%m}: {month.action}")
+        for change in month.changes:
+            print(f"  {change.path}: {change.old_value!r} -> {change.new_value!r}")
+
+
 def release(args: argparse.Namespace) -> None:
     """Release JSON documents to a site with a message. Fails, after the rest, if one is broken."""
     if not args.message:
@@ -134,10 +146,7 @@ def release_design(args: argparse.Namespace) -> None:
     store, template = Store(build_session(), args.output), _layout(args).page
     n_files = redesign.release_design(template, args.message, store, args.site)
     print(f"{n_files:,} files written to {args.site}")
-    invalid = store.read(redesign.INVALID_DOCUMENTS)
-    if n_invalid := invalid.count():
-        invalid.select("path", "error_code").show(SHOWN_ROWS, truncate=False)
-        raise ValueError(f"{n_invalid} document(s) kept their old pages")
+    _fail_on(store.read(redesign.INVALID_DOCUMENTS), "path", "error_code")
 
 
 def follow(args: argparse.Namespace) -> None:
@@ -210,6 +219,9 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--rebuild", action="store_true", help="render unchanged files again")
     options.add_argument("--site", help="folder in which to keep the pages as HTML files")
 
+    options = document_command("status", status, stores=False)
+    options.add_argument("--site", required=True, help="folder of released documents and pages")
+
     options = document_command("release", release)
     options.add_argument("--message", required=True, help="what this release changes")
     options.add_argument("--site", required=True, help="folder of documents and pages to update")

@@ -73,9 +73,9 @@ def _read_token(state: Column, token: Column) -> Column:
 def syntax_fault(text: Column) -> Column:
     """``(line, col, detail)`` of a text's first fault; null if it is exactly one JSON object.
 
-    The fault lies just past the longest leading run of whole tokens and white space that could begin
-    an object, so a broken string is blamed at its opening quote. A trailing comma is blamed itself.
-    Both numbers count from 1, and ``col`` in code points. LF, CRLF and CR each end a line.
+    The fault lies just past the longest leading run of whole tokens and white space that could
+    begin an object, so a broken string is blamed at its opening quote. A trailing comma is blamed
+    itself. Both numbers count from 1, and ``col`` in code points. LF, CRLF and CR each end a line.
     """
 
     def describe(state: Column) -> Column:

@@ -5,17 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterspark.functions.dates import month_of
 from rosterspark.functions.lists import count_of, first_that_applies
 from rosterspark.jobs.intake import REJECTED_SAVES, newer_documents, parse_for_loading, quarantine
 from rosterspark.model import ROLES, SAVE_ORDER, SECTIONS, TEAM_MONTH, Role
 from rosterspark.operators import flatten, nesting, validation
-from rosterspark.operators.keyed import latest, per_key, stack
+from rosterspark.operators.keyed import having, join_on, latest, per_key, stack
 from rosterspark.operators.parsing import valid_saves, with_sections
 from rosterspark.session import checkpoint
-from rosterspark.sources.store import Store, Table
+from rosterspark.sources.folders import ScheduleFolder
+from rosterspark.sources.store import Change, Store, Table
 from rosterspark.sources.tables import Tables
 
 SCHEDULES = Table("schedules", ["save_id"], month="period")
+# Each state of a file that has been loaded, with the save that it became.
+LOADED_FILES = Table("loaded_files", ["source_file", "state"], month="saved_in")
 ARCHIVE = Table("archive", TEAM_MONTH, month="period")
 
 SOUND_DOCUMENTS = Table("sound_documents", month="period")
@@ -29,15 +33,37 @@ SERVICES, SLOTS, STANDBY, NOTES, LOADS = (
 )
 
 
+def _loading(parsed: DataFrame, store: Store) -> list[Change]:
+    new = store.unseen(SCHEDULES, valid_saves(parsed).drop("body", "error_code"))
+    typed = with_sections(new.dropDuplicates(["save_id"]))
+    return [SCHEDULES.append(typed), quarantine(parsed, store)]
+
+
 def load_saves(saves: DataFrame, store: Store) -> None:
     """Add each new save to ``schedules`` if it is valid, and to ``rejected_saves`` if not.
 
     Here, as in every job, ``saves`` is the ``schedule_files`` table or a ``read_schedule_folder``.
     """
-    parsed = checkpoint(parse_for_loading(saves))
-    new = store.unseen(SCHEDULES, valid_saves(parsed).drop("body", "error_code"))
-    typed = with_sections(new.dropDuplicates(["save_id"]))
-    store.commit(SCHEDULES.append(typed), quarantine(parsed, store))
+    store.commit(*_loading(checkpoint(parse_for_loading(saves)), store))
+
+
+def load_folder(folder: ScheduleFolder, store: Store) -> DataFrame:
+    """Like ``load_saves``, but opens only the files whose size, time or team is new to the store.
+
+    Returns every file now in the folder with its ``save_id``, its ``error_code`` or ``period``, and
+    the commit that it was ``loaded_by``. A file that could not be read is tried again each time.
+    """
+    key, state = LOADED_FILES.key, F.xxhash64("n_bytes", "saved_at", "team_id")
+    fresh = files = folder.files().withColumns({"state": state, "saved_in": month_of("saved_at")})
+    if LOADED_FILES in store:
+        known = store.read_near(LOADED_FILES, files).where("NOT error_code <=> 'unreadable'")
+        fresh = checkpoint(join_on(files, known, key, "left_anti"))
+    parsed = checkpoint(parse_for_loading(folder.read(fresh)))
+    loaded_by = F.lit(store.version + 1).alias("loaded_by")
+    outcomes = parsed.select("source_file", "save_id", "error_code", "period", loaded_by)
+    loaded = join_on(fresh, outcomes, ["source_file"])
+    store.commit(*_loading(parsed, store), LOADED_FILES.upsert(loaded))
+    return having(store.read_near(LOADED_FILES, files), files, key).drop("state", "saved_in")
 
 
 def read_schedules(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

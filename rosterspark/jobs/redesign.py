@@ -34,8 +34,8 @@ LOCATED_TITLE = HTML.page.replace("<title>{title}", "<title>{title}, {location}"
 def site_pages(site: Folder) -> DataFrame:
     """The ``(team_id, period, kind, path)`` of each page that a site's documents call for.
 
-    ``kind`` is ``month`` or ``home``, and ``n_bytes`` the size of the document. A home page shows the
-    month on the team's home note, or if that is gone, the document that was written last.
+    ``kind`` is ``month`` or ``home``, and ``n_bytes`` the size of the document. A home page shows
+    the month on the team's home note, or if that is gone, the document that was written last.
     """
     month = F.regexp_extract("path", r"^[^/]*/(\d{4}-\d\d)/", 1)
     documents = site.files().withColumns(
@@ -112,7 +112,7 @@ def release_redesign(
     template: str = LOCATED_TITLE,
     message: str = "Show the location in the title",
 ) -> DataFrame:
-    """Release the saves to the store's ``site`` folder, redesign it, and show every page's change."""
+    """Release the saves to the store's ``site`` folder, redesign it, and show every page."""
     store = Store(spark, output)
     folder = f"{store.root}/site"
     site = Folder(spark, folder)

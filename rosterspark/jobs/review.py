@@ -85,8 +85,8 @@ def review_saves(
     """Store every finding with its file and ``path`` in the document, and a verdict per save.
 
     A save is ``blocked`` by an error, ``ready`` without any finding, and otherwise up for
-    ``review``. A syntax error also has its ``line`` and ``col``. The staffing rules are checked only
-    if there are ``rule_tables``.
+    ``review``. A syntax error also has its ``line`` and ``col``. The staffing rules are checked
+    only if there are ``rule_tables``.
     """
     parsed = checkpoint(parse_for_loading(saves).dropDuplicates(["save_id"]))
     documents = with_sections(valid_saves(parsed).select(*_FILE, "document"))

@@ -22,13 +22,14 @@ from rosterspark.functions.documents import title
 from rosterspark.functions.lists import first_that_applies
 from rosterspark.jobs.intake import SECOND_RUN_FROM, split_by_arrival
 from rosterspark.model import ROLES, SAVE_ORDER, TEAM_MONTH, Role
+from rosterspark.operators.changes import with_changes
 from rosterspark.operators.history import with_digest
 from rosterspark.operators.keyed import having, join_on, lacking, latest, per_key
-from rosterspark.operators.parsing import parse_saves, with_sections
+from rosterspark.operators.parsing import parse_saves, valid_saves, with_sections
 from rosterspark.operators.rendering import HTML, Layout, page
 from rosterspark.session import checkpoint
 from rosterspark.sources.files import Folder, dealt_by_count
-from rosterspark.sources.folders import month_file, team_file
+from rosterspark.sources.folders import body_of, month_file, team_file
 from rosterspark.sources.store import Extent, Store, Table
 from rosterspark.sources.tables import Tables
 
@@ -146,6 +147,33 @@ def release_to_site(
     return n_files
 
 
+def pending_changes(saves: DataFrame, folder: str) -> DataFrame:
+    """What releasing each team-month's latest valid save would do to a site. Nothing is written.
+
+    A month would be ``created``, ``updated``, or ``untouched`` since its document is the same. An
+    update lists its ``changes``, of which there are none if only the layout of the file differs.
+    """
+    site, parsed = Folder(saves.sparkSession, folder), checkpoint(valid_saves(parse_saves(saves)))
+    edits = with_digest(parsed).selectExpr(*TEAM_MONTH, *SAVE_ORDER, "digest", "document AS new")
+    newest = dealt_by_count(latest(edits, TEAM_MONTH, SAVE_ORDER), parsed.count())
+    on_site = newest.withColumn("content", site.content(month_file(DOCUMENT)))
+    action = first_that_applies(
+        created=F.isnull("content"),
+        untouched=F.sha2("content", 256) == F.col("digest"),
+        otherwise="updated",
+    )
+    bodies = on_site.withColumns({"action": action, "body": body_of(F.col("content"))})
+    versions = parse_saves(bodies.withColumnRenamed("period", "filed")).selectExpr(
+        "team_id",
+        "filed AS period",
+        "save_id",
+        "action",
+        "document AS old",
+        "if(action = 'created', NULL, new) AS new",
+    )
+    return with_changes(versions)
+
+
 def site_contents(store: Store, folder: str, since_version: int = 0) -> DataFrame:
     """The site's months, with what has happened to each since a version of the store.
 

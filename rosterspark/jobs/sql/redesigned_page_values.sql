@@ -2,7 +2,8 @@
 -- uses: valid_saves
 WITH months AS (
     SELECT * FROM valid_saves WHERE message <> ''
-    QUALIFY row_number() OVER (PARTITION BY team_id, period ORDER BY saved_at DESC, save_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY team_id, period ORDER BY saved_at DESC, save_id DESC) = 1
 ), pages AS (
     SELECT *, 'month' AS kind FROM months
     UNION ALL

@@ -18,8 +18,9 @@ from rosterspark.model import ROLES, TOTALS, VACANT, Role
 class Layout:
     """The templates of a report, with ``{name}`` placeholders and doubled literal braces.
 
-    The defaults use every placeholder there is. ``{style}`` stands for the ``style`` template where
-    an element has a style (a Sunday, a highlighted role, a tier) and for nothing elsewhere.
+    The defaults use every placeholder there is, except that a page may also show its title in
+    parts, as ``{month}`` and ``{year}``. ``{style}`` stands for the ``style`` template where an
+    element has a style (a Sunday, a highlighted role, a tier) and for nothing elsewhere.
     """
 
     page: str = files(__package__).joinpath("page.html").read_text(encoding="utf-8")
@@ -127,6 +128,8 @@ def _page(layout: Layout, roles: tuple[Role, ...]) -> Column:
     return fill(
         layout.page,
         title=_text(layout, doc.title()),
+        month=_text(layout, F.col("meta.mes")),
+        year=_number(F.col("meta.anio")),
         motto=_text(layout, F.col("meta.verso")),
         **{name: _number(F.col(f"meta.stats.{key}")) for name, key in TOTALS.items()},
         services=join_each("dias", lambda s: _service(layout, roles, s), layout.between_services),

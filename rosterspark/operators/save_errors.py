@@ -61,11 +61,12 @@ def _errors() -> Column:
 def located_errors(saves: DataFrame) -> DataFrame:
     """One ``(path, code, line, col, detail)`` row per error of rows with ``team_id`` and ``body``.
 
-    A body that is not exactly one strict JSON object is ``malformed_json`` as a whole, at a line and
-    column. In any other, every field that is a missing ``required_field``, has a ``wrong_type`` or
-    names an ``invalid_period`` is listed by its path, such as ``dias[0].asignados.cam1``. Nothing
-    inside a faulty value is listed, and no other error hides one. A file may also be ``unreadable``
-    or have ``no_team``. Valid saves give no rows, but it is cheaper to leave them out beforehand.
+    A body that is not exactly one strict JSON object is ``malformed_json`` as a whole, at a line
+    and column. In any other, every field that is a missing ``required_field``, has a ``wrong_type``
+    or names an ``invalid_period`` is listed by its path, such as ``dias[0].asignados.cam1``.
+    Nothing inside a faulty value is listed, and no other error hides one. A file may also be
+    ``unreadable`` or have ``no_team``. Valid saves give no rows, but it is cheaper to leave them
+    out beforehand.
     """
     strict_json.keep_last_repeated_key(saves.sparkSession)
     body = F.col("body")

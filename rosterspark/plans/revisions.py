@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterspark.operators import history
+from rosterspark.operators import changes, history
 from rosterspark.operators.parsing import parse_saves
 from rosterspark.sources.tables import Tables
 
@@ -12,6 +12,11 @@ def slot_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.slot_history(parse_saves(Tables(spark, data_dir).saves()))
 
 
+def document_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field that a save changed in its month's document, with the old and the new value."""
+    return changes.document_changes(parse_saves(Tables(spark, data_dir).saves()))
+
+
 def draft_publication_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shifts on which the planning sheet and the saved document disagree."""
     tables = Tables(spark, data_dir)

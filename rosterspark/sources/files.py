@@ -41,7 +41,7 @@ _LISTED_AT_ONCE = 10_000
 
 
 def batches_by_weight(n_bytes: np.ndarray, batch_bytes: int) -> Iterator[slice]:
-    """Cut files into runs that weigh at most ``batch_bytes``. A heavier file is a run of its own."""
+    """Cut files into runs that weigh at most ``batch_bytes``. A heavier file runs alone."""
     ends, start = np.cumsum(np.append(0, n_bytes + OPEN_COST_BYTES)), 0
     while start < len(n_bytes):
         stop = max(int(np.searchsorted(ends, ends[start] + batch_bytes, "right")) - 1, start + 1)

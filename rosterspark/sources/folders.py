@@ -51,6 +51,54 @@ def _has_part_like(path: Column, patterns: Sequence[str]) -> Column:
     return path.rlike(f"(^|/)({names})(/|$)")
 
 
+class ScheduleFolder:
+    """A folder in which every file is a document, whatever its name or size.
+
+    Only files and directories named like ``ignore`` or ``BOOKKEEPING_FILES`` are left out; ``*`` is
+    a wildcard. The team is ``team_id``, or else the nearest ``team_id=`` directory above the file,
+    or else null. A file is saved when it was last modified.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, team_id: str | None = None, ignore: Sequence[str] = ()
+    ):
+        self._folder, self._team_id = Folder(spark, path), team_id
+        self._ignored = [*BOOKKEEPING_FILES, *ignore]
+
+    def files(self) -> DataFrame:
+        """``(path, n_bytes, team_id, source_file, saved_at)`` of each file. None is opened."""
+        root = F.lit(unquote(self._folder.location.uri))
+        uri = F.concat_ws("/", root, F.nullif("path", F.lit("")))
+        epoch = F.expr("TIMESTAMP_NTZ '1970-01-01'")
+        wanted = self._folder.files().where(~_has_part_like(F.col("path"), self._ignored))
+        return wanted.select(
+            "path",
+            "n_bytes",
+            F.coalesce(F.lit(self._team_id), team_of(uri)).alias("team_id"),
+            uri.alias("source_file"),
+            F.timestamp_add("MICROSECOND", "modified_micros", epoch).alias("saved_at"),
+        )
+
+    def read(self, files: DataFrame, message: str | None = None) -> DataFrame:
+        """Some of the ``files`` as rows of ``schedule_files``, each read whole.
+
+        ``save_id`` is a hash of a file's path, time and content. Only a file that cannot be read
+        has a null body. The files are read once, now, so later edits do not change the result.
+        """
+        read = dealt_by_size(files).withColumn("content", self._folder.content("path", "n_bytes"))
+        return checkpoint(
+            read.select(
+                F.xxhash64("source_file", "saved_at", "content", "team_id").alias("save_id"),
+                "team_id",
+                "source_file",
+                "saved_at",
+                F.col("saved_at").alias("received_at"),
+                F.lit(message).cast("string").alias("message"),
+                body_of(F.col("content")).alias("body"),
+            )
+        )
+
+
 def read_schedule_folder(
     spark: SparkSession,
     folder: str,
@@ -58,34 +106,9 @@ def read_schedule_folder(
     message: str | None = None,
     ignore: Sequence[str] = (),
 ) -> DataFrame:
-    """Every file below ``folder``, whatever its name, as a row of ``schedule_files``.
-
-    Only files and directories named like ``ignore`` or ``BOOKKEEPING_FILES`` are left out; ``*`` is
-    a wildcard. The team is ``team_id``, or else the nearest ``team_id=`` directory above the file,
-    or else null. A file is saved when it was last modified, and its ``save_id`` is a hash of its
-    path, time and content. Every file is read whole, whatever its size; only one that cannot be read
-    has a null body. The files are read once, now, so later edits do not change the result.
-    """
-    source = Folder(spark, folder)
-    files = source.files().where(~_has_part_like(F.col("path"), [*BOOKKEEPING_FILES, *ignore]))
-    uri = F.concat_ws("/", F.lit(unquote(source.location.uri)), F.nullif("path", F.lit("")))
-    files = dealt_by_size(files).select(
-        "modified_micros", uri.alias("uri"), source.content("path", "n_bytes").alias("content")
-    )
-    team = F.coalesce(F.lit(team_id), team_of(F.col("uri")))
-    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01'")
-    saved_at = F.timestamp_add("MICROSECOND", "modified_micros", epoch)
-    return checkpoint(
-        files.select(
-            F.xxhash64("uri", "modified_micros", "content", team).alias("save_id"),
-            team.alias("team_id"),
-            F.col("uri").alias("source_file"),
-            saved_at.alias("saved_at"),
-            saved_at.alias("received_at"),
-            F.lit(message).cast("string").alias("message"),
-            body_of(F.col("content")).alias("body"),
-        )
-    )
+    """Every file of a ``ScheduleFolder`` as a row of ``schedule_files``."""
+    source = ScheduleFolder(spark, folder, team_id, ignore)
+    return source.read(source.files(), message)
 
 
 def write_new_folder(rows: DataFrame, folder: str, path: Column, text: Column) -> int:

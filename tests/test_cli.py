@@ -118,8 +118,31 @@ def test_locate_prints_every_error_with_its_file_and_place(spark, tmp_path, caps
     ]
 
 
+def test_status_shows_what_a_release_would_change_and_writes_nothing(spark, tmp_path, capsys):
+    months = {name: document(mes=name) for name in ("abril", "mayo", "junio")}
+    files, site = team_files(tmp_path / "in", **months), tmp_path / "www"
+    places = ["--input", files, "--site", site]
+    assert cli("release", *places, "--output", tmp_path / "db", "--message", "m") == 0
+    crew = {"obs": "Cora", "cam1": "Beto", "cam2": "Ana"}
+    day = {"tipo": "domingo", "fecha": "03", "asignados": crew}
+    team_files(files, mayo=document(mes="mayo", dias=[day]), julio=document(mes="julio"))
+    team_files(files, junio=document(mes="junio", anio="2026", unknown=1))
+    before, _ = file_times(tmp_path), capsys.readouterr()
+    assert cli("status", *places) == 0
+    assert capsys.readouterr().out.splitlines() == [
+        "media 2026-05: updated",
+        "  dias[0].asignados.obs: 'Ana' -> 'Cora'",
+        "  dias[0].asignados.cam2: None -> 'Ana'",
+        "  dias[0].disponibles[0]: 'Cora' -> None",
+        "media 2026-06: updated",
+        "media 2026-07: created",
+    ]
+    assert file_times(tmp_path) == before
+
+
 def test_redesign_needs_a_message_and_a_template_that_can_be_filled(spark, tmp_path):
-    files, site, template = team_files(tmp_path / "in", may=document()), tmp_path / "www", tmp_path / "t"
+    files = team_files(tmp_path / "in", may=document())
+    site, template = tmp_path / "www", tmp_path / "page.html"
     places = ["--output", tmp_path / "db", "--site", site]
     assert cli("release", "--input", files, *places, "--message", "Mayo") == 0
     home = site / "team_id=media/index.html"

@@ -15,7 +15,7 @@ from rosterspark.model import SECTIONS
 from rosterspark.operators import nesting
 from rosterspark.operators.parsing import parse_saves, with_sections
 from rosterspark.sources import files as file_access
-from rosterspark.sources.folders import read_schedule_folder
+from rosterspark.sources.folders import ScheduleFolder, read_schedule_folder
 from tests.support import bag, document
 
 GOOD = json.dumps(document(), ensure_ascii=False, indent=2)
@@ -65,7 +65,8 @@ def test_the_team_may_be_given_instead(spark, tmp_path):
 def test_files_of_any_size_are_read_whole(spark, store, tmp_path):
     folder, padding = tmp_path / "team_id=media", " " * (17 << 20)
     long_note = json.dumps(document(notas=[{"label": "Larga", "texto": "x" * (17 << 20)}]))
-    bodies = {"padded": padding + GOOD, "note": long_note, "broken": GOOD + padding + "x", "small": GOOD}
+    bodies = {"padded": padding + GOOD, "note": long_note, "small": GOOD}
+    bodies["broken"] = GOOD + padding + "x"
     folder.mkdir()
     for name, body in bodies.items():
         (folder / name).write_text(body, encoding="utf-8")
@@ -76,6 +77,25 @@ def test_files_of_any_size_are_read_whole(spark, store, tmp_path):
     assert (rejected.error_code, rejected.body == bodies["broken"]) == ("malformed_json", True)
 
 
+def test_loading_again_opens_only_new_changed_and_unreadable_files(spark, store, tmp_path):
+    folder = tmp_path / "team_id=media"
+
+    def load() -> dict[str, tuple]:
+        files = ingest.load_folder(ScheduleFolder(spark, folder), store).collect()
+        return {file.path: (file.loaded_by, file.error_code) for file in files}
+
+    folder.mkdir()
+    for name, body in {"same": GOOD, "mended": "{", "broken": ""}.items():
+        (folder / name).write_text(body, encoding="utf-8")
+    (folder / "link").symlink_to(tmp_path / "nowhere")
+    first = {"same": (1, None), "broken": (1, "malformed_json")}
+    assert load() == first | {"mended": (1, "malformed_json"), "link": (1, "unreadable")}
+    for name in ("mended", "new"):
+        (folder / name).write_text(GOOD, encoding="utf-8")
+    assert load() == first | {"mended": (2, None), "new": (2, None), "link": (2, "unreadable")}
+    assert store.read(ingest.SCHEDULES).count() == store.read(intake.REJECTED_SAVES).count() == 3
+
+
 def test_a_file_that_cannot_be_read_is_reported_as_such(spark, tmp_path):
     (tmp_path / "gone.json").symlink_to(tmp_path / "nowhere")
     [save] = parse_saves(read_schedule_folder(spark, tmp_path, team_id="media")).collect()
@@ -86,8 +106,8 @@ def test_tasks_and_batches_are_cut_by_bytes_and_by_the_number_of_files(spark):
     size = "if(id % 500 = 0, 60000000L, id % 3000) AS n_bytes"
     files = spark.range(30_000).selectExpr("string(id) AS path", size)
     weight = F.sum(F.col("n_bytes") + file_access.OPEN_COST_BYTES)
-    tasks = file_access.dealt_by_size(files).groupBy(F.spark_partition_id()).agg(weight, F.count("*"))
-    _, weights, counts = zip(*tasks.collect())
+    tasks = file_access.dealt_by_size(files).groupBy(F.spark_partition_id())
+    _, weights, counts = zip(*tasks.agg(weight, F.count("*")).collect())
     assert sum(counts) == 30_000 and max(weights) < file_access.TASK_BYTES + 61_000_000
 
     sizes = np.array([0, 0, 0, 0, 10**9, 0, 40_000, 0])

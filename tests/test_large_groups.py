@@ -77,6 +77,7 @@ def test_a_join_to_an_aggregate_has_its_hot_key_split(spark, skewed):
         "ranked_loads",
         "standby_pool",
         "slot_history",
+        "document_changes",
         "release_updates",
         "availability_at_assignment",
     ],

@@ -6,7 +6,7 @@ from rosterspark.jobs import redesign, site
 from rosterspark.sources.store import Store
 from tests.support import bag, document, file_times, save, table
 
-TEMPLATE = "<title>{title}</title>{{new}} {motto}"
+TEMPLATE = "<title>{month} {year}</title>{{new}} {motto}"
 MAY, JUNE, HOME = "team_id=team/2026-05", "team_id=team/2026-06", "team_id=team"
 OTHER = "team_id=a%2Fb%20c"
 

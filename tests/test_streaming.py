@@ -122,7 +122,8 @@ def test_a_late_save_joins_two_sessions_across_the_end_of_a_month(store, tmp_pat
     follow_saves(store, tmp_path, {n: at[n] for n in at if n != 50})
     assert set(bag(saves.stored_sessions(store), "last_save_id")) == {(20,), (110,), (141,)}
     follow_saves(store, tmp_path, {50: at[50]})
-    assert bag(saves.stored_sessions(store), "n_saves", "last_save_id") == {(5, 110): 1, (1, 141): 1}
+    sessions = bag(saves.stored_sessions(store), "n_saves", "last_save_id")
+    assert sessions == {(5, 110): 1, (1, 141): 1}
 
 
 def test_a_batch_of_saves_reads_as_much_of_a_long_history_as_of_a_short_one(spark, tmp_path):
