@@ -68,6 +68,7 @@ class _Member(NamedTuple):
     doc_id: int
     block: int
     copies: int
+    class_id: int
     due_bands: list[int]
     bands: np.ndarray
     ngrams: np.ndarray
@@ -102,7 +103,7 @@ def _sign(batches: Iterator[pa.RecordBatch], n: int, banding: Banding) -> Iterat
 def _members(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[_Member]:
     for chunk in chunks(batches):
         tiles = zip(*(chunk[name].to_pylist() for name in _TILE))
-        values = (chunk[name].to_pylist() for name in ("doc_id", "block", "copies", "due_bands"))
+        values = (chunk[name].to_pylist() for name in _Member._fields[1:-2])
         bands = chunk["bands"].flatten().to_numpy().reshape(len(chunk), -1).copy()
         yield from map(_Member, tiles, *values, bands, ngram_sets(chunk["text"], n))
 
@@ -110,13 +111,14 @@ def _members(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[_Member]:
 def _verify_tile(members: list[_Member], threshold: float) -> _Links | None:
     _, low_block, high_block = members[0].tile
     _, *columns, due_bands, bands, ngrams = zip(*members)
-    doc_id, block, copies, bands = map(np.array, (*columns, bands))
+    doc_id, block, copies, class_id, bands = map(np.array, (*columns, bands))
     is_due_band = np.zeros(bands.shape, bool)
     for flags, own in zip(is_due_band, due_bands):
         flags[own] = True
     left, right = np.flatnonzero(block == low_block), np.flatnonzero(block == high_block)
     shared = bands[left, None, :] == bands[None, right, :]
     due = shared.any(axis=2) & is_due_band[left[:, None], shared.argmax(axis=2)]
+    due &= class_id[left, None] != class_id[right]
     if low_block == high_block:
         due &= left[:, None] < right
     if not due.any():
@@ -245,7 +247,7 @@ class JaccardJoin:
         seats = self._open_seats()
         first_tiles = seats.withColumn("n_open_blocks", F.lit(1))
         classes = settled(_named_classes(self._verified(first_tiles, _as_forest, FOREST)))
-        unfinished = seats.where("n_blocks > 1").drop("block", "n_blocks", "n_open_blocks")
+        unfinished = seats.where("n_blocks > 1").select(self._seats.columns)
         if not unfinished.isEmpty():
             second_tiles = self._dealt(self._with_outsiders_open(unfinished, classes))
             later = self._verified(second_tiles, _as_forest, FOREST).select("doc_id", "root")
@@ -282,7 +284,8 @@ class JaccardJoin:
         return settled(seats)
 
     def _open_seats(self) -> DataFrame:
-        return settled(self._dealt(self._seats.withColumn("is_open", F.lit(True))))
+        seats = self._seats.selectExpr("*", "doc_id AS class_id", "true AS is_open")
+        return settled(self._dealt(seats))
 
     def _forest(self) -> DataFrame:
         """``(doc_id, root, n_links)`` rows that connect each class and add up to all links."""
@@ -304,13 +307,14 @@ class JaccardJoin:
 
     @staticmethod
     def _with_outsiders_open(seats: DataFrame, classes: DataFrame) -> DataFrame:
+        """Close the seats of each circle's largest class. Members of one class are not compared."""
         known = seats.join(classes, "doc_id", "left")
         known = settled(known.withColumn("class_id", F.coalesce("class_id", "doc_id")))
         largest = F.max(F.struct("count", "class_id"))["class_id"].alias("largest")
         sizes = known.groupBy("circle", "class_id").count()
         circles = sizes.groupBy("circle").agg(largest, F.sum("count").alias("size"))
         compared = join_groups(known, circles, ["circle"], "size", "doc_id")
-        return settled(compared.select(*seats.columns, F.expr("class_id != largest AS is_open")))
+        return settled(compared.select(*known.columns, F.expr("class_id != largest AS is_open")))
 
     def _dealt(self, seats: DataFrame) -> DataFrame:
         """Deal each circle into blocks, those of its open seats first. Closed ones never meet.
@@ -341,13 +345,13 @@ class JaccardJoin:
     def _verified(self, seats: DataFrame, report: Callable, schema: str) -> DataFrame:
         """Send each seat's text to its block's tiles that have an open side, and verify them."""
         n_tiles = F.expr("if(block < n_open_blocks, n_blocks, n_open_blocks) AS n_tiles")
-        listed = seats.groupBy("doc_id").agg(
+        listed = seats.groupBy("doc_id", "class_id").agg(
             F.collect_list(F.struct("circle", "due_bands", "block", n_tiles)).alias("seats")
         )
         tiles = (
             settled(self._representatives().join(listed, "doc_id"))
             .join(self._texts, ["doc_id", "text_hash"])
-            .selectExpr("doc_id", "copies", "bands", "text", "inline(seats)")
+            .selectExpr("doc_id", "copies", "class_id", "bands", "text", "inline(seats)")
             .withColumn("other", F.expr("explode(sequence(0, n_tiles - 1))"))
             .withColumn("low_block", F.least("block", "other"))
             .withColumn("high_block", F.greatest("block", "other"))

@@ -19,7 +19,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterspark.llm.minhash import ngram_sets, shared_counts
@@ -118,10 +118,14 @@ def _block_pairs(shapes: DataFrame) -> DataFrame:
         F.sum("weight").alias("weight"),
         F.min("doc_id").alias("doc_id"),
     )
-    own, other = (blocks.select("family", F.struct("*").alias(side)) for side in ("own", "other"))
+    last = F.max("block").over(Window.partitionBy("family")).alias("last")
+    others = blocks.select("family", "block", F.struct("*").alias("other"))
     most_shared = "least(own.n_different, other.n_different)"
     return (
-        own.join(other, "family")
+        blocks.select("family", F.struct("*").alias("own"), last)
+        .repartition(shuffle_partitions(shapes.sparkSession))
+        .withColumn("block", F.expr("explode(sequence(0, last))"))
+        .join(others, ["family", "block"])
         .where(f"own.cheapest + other.cheapest <= {most_shared} + {_MARGIN}")
         .selectExpr(
             "family", "own.block", "other", f"own.dearest + other.dearest < -{_MARGIN} AS is_sure"

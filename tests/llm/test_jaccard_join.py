@@ -4,6 +4,7 @@ from itertools import combinations
 
 import pytest
 
+from rosterspark.llm import jaccard_join
 from rosterspark.llm.jaccard_join import JaccardJoin, JaccardSettings, drop_near_duplicates
 from rosterspark.llm.minhash import Banding
 from tests.llm.support import edited, prose, table, words_of
@@ -46,7 +47,15 @@ def brute_force_classes(rows: list[tuple], links: dict) -> dict[int, int]:
     return class_of
 
 
-def test_links_of_large_families_of_near_copies_equal_brute_force(spark):
+def arbitrary_families(seats, large):
+    """Two families that share every circle, and a third of the documents in neither."""
+    members = seats.select("doc_id").distinct().where("doc_id % 3 > 0")
+    return members.selectExpr("doc_id", "min(doc_id) OVER (PARTITION BY doc_id % 3) AS class_id")
+
+
+@pytest.mark.parametrize("families", [jaccard_join._families, arbitrary_families])
+def test_links_of_large_families_of_near_copies_equal_brute_force(spark, monkeypatch, families):
+    monkeypatch.setattr(jaccard_join, "_families", families)
     rng = random.Random(4)
     base, form, passage = prose(rng, 160), prose(rng, 90), prose(rng, 60)
     cousin = edited(rng, base, 3)
