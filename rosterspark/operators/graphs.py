@@ -4,17 +4,19 @@ Every step is written out, so plans stay short and a lost executor costs one ste
 """
 
 import math
+from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterspark.operators.keyed import having, join_on, lacking, per_key
 from rosterspark.session import restaged, staged
 
-# PageRank solves a graph within one task up to this many edges, and by joins beyond.
+# A graph is solved within one task up to this many edges, and by joins beyond.
 TASK_EDGES = 250_000
 
 
@@ -77,13 +79,33 @@ def follow_chains(links: DataFrame) -> DataFrame:
     )
 
 
+def _components_in_task(edges: DataFrame) -> DataFrame:
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parent = {}
+
+        def root(node: object) -> object:
+            while parent.setdefault(node, node) != node:
+                parent[node] = parent[parent[node]]
+                node = parent[node]
+            return node
+
+        for batch in batches:
+            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+                parent[root(a)] = root(b)
+        columns = (pa.array(nodes, batch["a"].type) for nodes in ([*parent], [*map(root, parent)]))
+        yield pa.record_batch(list(columns), ["a", "b"])
+
+    return edges.coalesce(1).mapInArrow(solve, edges.schema).toDF("node", "component")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for both ends of undirected ``(a, b)`` edges; labels are arbitrary.
 
     In each step every node moves to the first of itself and its neighbours, and the edges are
     redrawn between the places moved to. Steps alternate between the order of the ids, which folds
     a star around a low id at once, and a hashed order, which shrinks any graph, even one long
-    chain, by a constant share (randomised contraction; Bögeholz, Brand and Todor, 2020).
+    chain, by a constant share (randomised contraction; Bögeholz, Brand and Todor, 2020). Once no
+    more than ``TASK_EDGES`` are left, one task finishes them.
     """
     moves = []
     edges = staged(edges)
@@ -101,9 +123,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
             .distinct(),
         )
-        if edges.isEmpty():
+        if (n_edges := edges.count()) <= TASK_EDGES:
             break
-    labels = moves.pop()
+    labels = _components_in_task(edges) if n_edges else moves.pop()
     for move in reversed(moves):
         labels = move.join(labels.toDF("component", "final"), "component", "left").selectExpr(
             "node", "coalesce(final, component) AS component"

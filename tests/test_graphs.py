@@ -1,6 +1,8 @@
 import random
 from collections import defaultdict
 
+import pytest
+
 from rosterspark.operators import graphs
 from tests.support import bag
 
@@ -25,7 +27,9 @@ def test_chains_of_any_length_and_shape_are_followed(spark):
     assert bag(chains) == {(node, *walk(links, node)): 1 for node in links}
 
 
-def test_components_join_up_along_long_chains_and_around_hubs(spark):
+@pytest.mark.parametrize("task_edges", [0, 100, graphs.TASK_EDGES])
+def test_components_join_up_along_long_chains_and_around_hubs(spark, monkeypatch, task_edges):
+    monkeypatch.setattr(graphs, "TASK_EDGES", task_edges)
     shuffled = random.Random(3).sample(range(1_000, 1_300), 300)
     edges = [(n, n + 1) for n in range(299)] + list(zip(shuffled, shuffled[1:]))
     edges += [(2_150, n) for n in range(2_000, 2_300)] + [(3_000, 3_001), (3_001, 3_000)]
