@@ -7,7 +7,7 @@
 4. Due pairs are verified on their full n-gram sets. A large circle is cut into blocks, and each
    pair of blocks is a tile of its own, so no task holds a whole circle. To form classes, a tile
    reports link counts and a spanning forest rather than its pairs.
-5. To count links, the members of large circles form families. Pairs within a family are left to
+5. To count links, the members of crowded buckets form families. Pairs within a family are left to
    ``near_copies``, which copies no text, so only a circle's outsiders go through its tiles.
 
 A text of fewer than ``n`` words is a single n-gram, and a very long one is read whole and fills a
@@ -39,6 +39,8 @@ from rosterspark.session import ship_library
 _SIGNATURES = "doc_id BIGINT, text_hash BIGINT, digest BINARY, n_ngrams BIGINT, bands ARRAY<BIGINT>"
 _TILE = ("circle", "low_block", "high_block")
 _OUTPUT_ROWS = 10_000
+# A bucket is crowded if fewer than so many like it fit into a block.
+_CROWDS_PER_BLOCK = 8
 
 
 @dataclass(frozen=True)
@@ -149,7 +151,7 @@ def _verify(
 ) -> Iterator[pa.RecordBatch]:
     pending, n_pending = [], 0
     for _, members in groupby(_members(batches, settings.n), key=lambda member: member.tile):
-        links = _verify_tile(list({m.doc_id: m for m in members}.values()), settings.threshold)
+        links = _verify_tile(list(members), settings.threshold)
         if links and len(links.left):
             pending.append(pa.record_batch(report(links)))
             n_pending += len(pending[-1])
@@ -171,30 +173,28 @@ def _named_classes(edges: DataFrame) -> DataFrame:
     return named.selectExpr("node AS doc_id", "class_id")
 
 
-def _families(seats: DataFrame, large: DataFrame) -> DataFrame:
-    """``(doc_id, class_id)``: one family for each member of the ``large`` circles.
+def _with_classes(seats: DataFrame, classes: DataFrame) -> DataFrame:
+    """Put the seats into these ``(doc_id, class_id)`` classes, whose members are not compared."""
+    known = seats.drop("class_id").join(classes, "doc_id", "left")
+    return settled(known.withColumn("class_id", F.coalesce("class_id", "doc_id")))
 
-    A member's home is its largest circle, and its family is the commonest home in that circle. So
-    near copies that miss their group's largest circle by chance still join the others. A family is
-    named by its lowest member.
+
+def _in_families(seated: DataFrame) -> DataFrame:
+    """The documents with a seat from a crowded bucket, with their ``family`` and its size.
+
+    A document's home is the lowest circle of such seats, and its family is the lowest home among
+    the members of that circle. So near copies that miss the lowest circle by chance still join it.
     """
-    seated = settled(join_groups(seats.drop("due_bands"), large, ["circle"], "count", "doc_id"))
-    homes = seated.groupBy("doc_id").agg(F.max(F.struct("count", "circle"))["circle"].alias("home"))
-    votes = seated.join(homes, "doc_id").groupBy("circle", "home").agg(
-        F.count("*").alias("size"), F.min("doc_id").alias("lowest")
-    )
-    at_home = F.col("circle") == F.col("home")
-    circles = votes.groupBy("circle").agg(
-        F.max(F.struct("size", "home"))["home"].alias("commonest"),
-        *(F.max(F.when(at_home, F.col(name))).alias(name) for name in ("size", "lowest")),
-    )
-    named = circles.dropna().select(
-        F.col("circle").alias("home"),
-        "size",
-        F.min("lowest").over(Window.partitionBy("commonest")).alias("class_id"),
+    circles = F.filter("seats", lambda seat: seat["is_crowded"])["circle"]
+    members = seated.withColumn("home", F.array_min(circles)).dropna(subset="home")
+    homes = (
+        members.select(F.col("home").alias("own"), F.explode(circles).alias("home"))
+        .groupBy("home")
+        .agg(F.min("own").alias("family"), F.expr("count_if(own = home) AS size"))
+        .where("size > 0")
+        .withColumn("family_size", F.sum("size").over(Window.partitionBy("family")))
     )
-    members = join_groups(homes, settled(named), ["home"], "size", "doc_id")
-    return members.select("doc_id", "class_id")
+    return join_groups(members, settled(homes), ["home"], "size", "doc_id")
 
 
 class JaccardJoin:
@@ -210,10 +210,11 @@ class JaccardJoin:
         version = F.row_number().over(Window.partitionBy("doc_id").orderBy("text_hash"))
         signed = self._texts.mapInArrow(sign, _SIGNATURES).withColumn("version", version)
         self._signed = settled(signed.where("version = 1").drop("version"))
-        self._sets = settled(
-            self._signed.groupBy("digest").agg(
-                F.min("doc_id").alias("representative"), F.count("*").alias("copies")
-            )
+        lowest = F.min(F.struct("doc_id", "text_hash", "n_ngrams", "bands")).alias("lowest")
+        sets = self._signed.groupBy("digest").agg(lowest, F.count("*").alias("copies"))
+        self._representatives = settled(sets.select("digest", "copies", "lowest.*"))
+        self._sets = self._representatives.selectExpr(
+            "digest", "doc_id AS representative", "copies"
         )
 
     def membership(self) -> DataFrame:
@@ -223,7 +224,7 @@ class JaccardJoin:
     def pairs(self) -> DataFrame:
         """``(left_id, right_id, jaccard)`` for every two linked representatives, lower id first."""
         schema = "left_id BIGINT, right_id BIGINT, jaccard DOUBLE"
-        return self._verified(self._open_seats(), _as_pairs, schema)
+        return self._verified(self._dealt(self._seats()), _as_pairs, schema)
 
     def links(self) -> DataFrame:
         """``(doc_id, class_id, n_links)`` for every input row.
@@ -244,12 +245,12 @@ class JaccardJoin:
         near copies in linear time. Only the members that are then outside the circle's largest
         class are compared with all the others.
         """
-        seats = self._open_seats()
+        seats = settled(self._dealt(self._seats()))
         first_tiles = seats.withColumn("n_open_blocks", F.lit(1))
         classes = settled(_named_classes(self._verified(first_tiles, _as_forest, FOREST)))
-        unfinished = seats.where("n_blocks > 1").select(self._seats.columns)
+        unfinished = seats.where("n_blocks > 1").select(self._seats().columns)
         if not unfinished.isEmpty():
-            second_tiles = self._dealt(self._with_outsiders_open(unfinished, classes))
+            second_tiles = self._dealt(_with_classes(unfinished, classes))
             later = self._verified(second_tiles, _as_forest, FOREST).select("doc_id", "root")
             classes = _named_classes(later.union(classes))
         return self._for_every_row(classes).select("doc_id", "class_id")
@@ -264,94 +265,98 @@ class JaccardJoin:
         rows = self._docs.select("doc_id").join(found, "doc_id", "left")
         return rows.withColumn("class_id", F.coalesce("class_id", "representative", "doc_id"))
 
-    def _representatives(self) -> DataFrame:
-        sets = self._sets.selectExpr("representative AS doc_id", "copies")
-        return self._signed.drop("digest").join(sets, "doc_id")
-
     @cached_property
-    def _seats(self) -> DataFrame:
-        """One row per representative and circle, with the bands whose buckets put it there."""
+    def _seated(self) -> DataFrame:
+        """The representatives that share a bucket, with their text and a list of ``seats``.
+
+        A seat names a circle, and the bands whose buckets put the document there.
+        """
         bands = F.posexplode("bands").alias("band", "bucket")
-        entries = self._representatives().select("doc_id", "n_ngrams", bands)
+        entries = self._representatives.select("doc_id", bands)
         buckets = entries.groupBy("bucket").agg(
             F.min("doc_id").alias("circle"), F.count("*").alias("size")
         )
+        is_crowded = F.max("size") > self._settings.block_docs / _CROWDS_PER_BLOCK
         seats = (
             join_groups(entries, settled(buckets.where("size > 1")), ["bucket"], "size", "doc_id")
-            .groupBy("doc_id", "n_ngrams", "circle")
-            .agg(F.collect_list("band").alias("due_bands"))
+            .repartition("doc_id")
+            .groupBy("doc_id", "circle")
+            .agg(F.collect_list("band").alias("due_bands"), is_crowded.alias("is_crowded"))
+            .groupBy("doc_id")
+            .agg(F.collect_list(F.struct("circle", "due_bands", "is_crowded")).alias("seats"))
         )
-        return settled(seats)
+        listed = settled(self._representatives.drop("digest").join(seats, "doc_id"))
+        version = ["doc_id", "text_hash"]
+        return settled(listed.join(self._texts, version).dropDuplicates(version))
 
-    def _open_seats(self) -> DataFrame:
-        seats = self._seats.selectExpr("*", "doc_id AS class_id", "true AS is_open")
-        return settled(self._dealt(seats))
+    def _seats(self) -> DataFrame:
+        """One row per seat, with each document in a class of its own."""
+        return self._seated.selectExpr("doc_id", "doc_id AS class_id", "n_ngrams", "inline(seats)")
 
     def _forest(self) -> DataFrame:
         """``(doc_id, root, n_links)`` rows that connect each class and add up to all links."""
-        limits, seats = self._settings, self._seats
-        large = settled(seats.groupBy("circle").count().where(F.col("count") > limits.block_docs))
-        if large.isEmpty():
-            return self._verified(self._open_seats(), _as_forest, FOREST)
-        families = settled(_families(seats, large))
-        members = (
-            settled(self._representatives().drop("bands").join(families, "doc_id"))
-            .join(self._texts, ["doc_id", "text_hash"])
-            .selectExpr("class_id AS family", "doc_id", "copies", "n_ngrams", "text")
-        )
+        limits, seats = self._settings, self._seats()
+        if seats.where("is_crowded").isEmpty():
+            return self._verified(self._dealt(seats), _as_forest, FOREST)
+        columns = ("family", "family_size", "doc_id", "copies", "n_ngrams", "text")
+        members = settled(_in_families(self._seated).select(*columns))
         within = family_forest(
-            settled(members), limits.n, limits.threshold, limits.block_shapes, limits.block_ngrams
+            members, limits.n, limits.threshold, limits.block_shapes, limits.block_ngrams
         )
-        outsiders = self._dealt(self._with_outsiders_open(seats, families))
-        return within.union(self._verified(outsiders, _as_forest, FOREST))
-
-    @staticmethod
-    def _with_outsiders_open(seats: DataFrame, classes: DataFrame) -> DataFrame:
-        """Close the seats of each circle's largest class. Members of one class are not compared."""
-        known = seats.join(classes, "doc_id", "left")
-        known = settled(known.withColumn("class_id", F.coalesce("class_id", "doc_id")))
-        largest = F.max(F.struct("count", "class_id"))["class_id"].alias("largest")
-        sizes = known.groupBy("circle", "class_id").count()
-        circles = sizes.groupBy("circle").agg(largest, F.sum("count").alias("size"))
-        compared = join_groups(known, circles, ["circle"], "size", "doc_id")
-        return settled(compared.select(*known.columns, F.expr("class_id != largest AS is_open")))
+        seats = _with_classes(seats, members.selectExpr("doc_id", "family AS class_id"))
+        return within.union(self._verified(self._dealt(seats), _as_forest, FOREST))
 
     def _dealt(self, seats: DataFrame) -> DataFrame:
-        """Deal each circle into blocks, those of its open seats first. Closed ones never meet.
+        """Deal each circle of several classes into blocks, those of its open seats first.
 
-        Blocks stay at a quarter of their full size until a circle has a tile for every task.
+        In a circle that needs several blocks, the seats of the largest class are closed: they never
+        meet. Blocks stay at a quarter of their full size until a circle has a tile for every task.
         """
         limits = self._settings
         enough = math.isqrt(2 * shuffle_partitions(seats.sparkSession))
 
-        def n_blocks_of(chosen: Column) -> Column:
-            n_docs, n_ngrams = F.count_if(chosen), F.sum(F.when(chosen, F.col("n_ngrams")))
+        def n_blocks(n_docs: Column, n_ngrams: Column) -> Column:
             fill = F.greatest(n_docs / limits.block_docs, n_ngrams / limits.block_ngrams)
             return F.least(F.ceil(F.greatest(fill, F.least(4 * fill, F.lit(enough)))), n_docs)
 
-        is_open = F.col("is_open")
-        circles = seats.groupBy("circle").agg(
-            F.count("*").alias("size"),
-            n_blocks_of(is_open).alias("n_open_blocks"),
-            (n_blocks_of(is_open) + n_blocks_of(~is_open)).alias("n_blocks"),
+        whole, largest = (F.col("size"), F.col("weight")), (F.col("top.size"), F.col("top.weight"))
+        closes = (n_blocks(*whole) > 1) & (F.col("top.size") > 1)
+        closed = [F.when(closes, amount).otherwise(0) for amount in largest]
+        n_open_blocks = n_blocks(whole[0] - closed[0], whole[1] - closed[1])
+        circles = (
+            seats.groupBy("circle", "class_id")
+            .agg(F.count("*").alias("size"), F.sum("n_ngrams").alias("weight"))
+            .groupBy("circle")
+            .agg(
+                F.max(F.struct("size", "weight", "class_id")).alias("top"),
+                *(F.sum(name).alias(name) for name in ("size", "weight")),
+            )
+            .where("size > top.size")
+            .select(
+                "circle",
+                "size",
+                F.when(closes, F.col("top.class_id")).alias("closed_class"),
+                n_open_blocks.alias("n_open_blocks"),
+                (n_open_blocks + n_blocks(*closed)).alias("n_blocks"),
+            )
         )
         block = F.expr(
-            """if(is_open, pmod(xxhash64(doc_id), n_open_blocks),
-                  n_open_blocks + pmod(xxhash64(doc_id), n_blocks - n_open_blocks))"""
+            """if(class_id = closed_class,
+                  n_open_blocks + pmod(xxhash64(doc_id), n_blocks - n_open_blocks),
+                  pmod(xxhash64(doc_id), n_open_blocks))"""
         )
-        sized = join_groups(seats, circles, ["circle"], "size", "doc_id")
-        return sized.where("n_open_blocks > 0").withColumn("block", block).drop("size", "is_open")
+        sized = join_groups(seats, settled(circles), ["circle"], "size", "doc_id")
+        return sized.withColumn("block", block)
 
     def _verified(self, seats: DataFrame, report: Callable, schema: str) -> DataFrame:
         """Send each seat's text to its block's tiles that have an open side, and verify them."""
         n_tiles = F.expr("if(block < n_open_blocks, n_blocks, n_open_blocks) AS n_tiles")
-        listed = seats.groupBy("doc_id", "class_id").agg(
-            F.collect_list(F.struct("circle", "due_bands", "block", n_tiles)).alias("seats")
-        )
+        seat = F.struct("circle", "class_id", "due_bands", "block", "n_blocks", n_tiles)
+        listed = seats.groupBy("doc_id").agg(F.collect_list(seat).alias("seats"))
         tiles = (
-            settled(self._representatives().join(listed, "doc_id"))
-            .join(self._texts, ["doc_id", "text_hash"])
-            .selectExpr("doc_id", "copies", "class_id", "bands", "text", "inline(seats)")
+            self._seated.drop("seats")
+            .join(listed, "doc_id")
+            .selectExpr("doc_id", "copies", "bands", "text", "inline(seats)")
             .withColumn("other", F.expr("explode(sequence(0, n_tiles - 1))"))
             .withColumn("low_block", F.least("block", "other"))
             .withColumn("high_block", F.greatest("block", "other"))
@@ -360,7 +365,8 @@ class JaccardJoin:
         verify = partial(_verify, settings=self._settings, report=report)
         # A circle's tiles go to the tasks in turn. Hashing them would pile several on one task.
         n_tasks = shuffle_partitions(seats.sparkSession)
-        turn = F.expr("hash(circle) + high_block * (high_block + 1) DIV 2 + low_block")
+        tile_number = F.expr("low_block * (2 * n_blocks - low_block - 1) DIV 2 + high_block")
+        turn = F.hash("circle") + tile_number
         dealt = tiles.repartitionById(n_tasks, F.pmod(turn, F.lit(n_tasks)).cast("int"))
         return dealt.sortWithinPartitions(*_TILE).mapInArrow(verify, schema)
 

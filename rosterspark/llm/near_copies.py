@@ -1,6 +1,6 @@
 """Count the links within large families of near copies, without comparing their texts pair by pair.
 
-A family's pivot is the set of n-grams that most of its members hold. Each member is coded as its
+A family's pivot is the set of n-grams that most of a few members hold. Each member is coded as its
 difference from the pivot: the n-grams that it lacks, and the extra ones that some other member has
 too. Two members then share the pivot, less what either lacks, plus what their differences share.
 
@@ -11,7 +11,7 @@ too. Two members then share the pivot, less what either lacks, plus what their d
    wholly linked or wholly unlinked by their least and greatest costs.
 3. The remaining pairs of blocks are verified on their differences, a few integers per shape.
 
-Texts are read twice and never copied, and the result is that of verifying every pair of the family.
+No text is copied, and whatever the pivot, the result is that of verifying all the family's pairs.
 """
 
 from collections.abc import Iterator
@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rosterspark.functions.lists import elements
 from rosterspark.llm.minhash import ngram_sets, shared_counts
 from rosterspark.llm.scaling import join_groups, settled, shuffle_partitions
 from rosterspark.llm.words import chunks
@@ -29,62 +30,62 @@ from rosterspark.operators.ordered import BLOCK, split_large_groups, sum_before,
 
 FOREST = "doc_id BIGINT, root BIGINT, n_links BIGINT"
 
+_PIVOT_VOTERS = 15
 # Costs are fractions, so a pair of blocks this close to a bound is verified rather than settled.
 _MARGIN = 1e-6
 
 
-def _count_ngrams(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches):
-        sets = ngram_sets(chunk["text"], n)
-        owner = np.repeat(np.arange(len(sets)), list(map(len, sets)))
-        held = pa.table(chunk.select(["family", "doc_id"]).take(owner))
-        held = held.append_column("ngram", pa.array(np.concatenate(sets).view(np.int64)))
-        per_ngram = held.group_by(["family", "ngram"], use_threads=False)
-        yield from per_ngram.aggregate([("doc_id", "min"), ("doc_id", "count")]).to_batches()
+def _pivot(voters: pa.Table, n: int) -> pa.Table:
+    held = np.concatenate(ngram_sets(voters["text"].combine_chunks(), n)).view(np.int64)
+    ngrams, n_holders = np.unique(held, return_counts=True)
+    pivot = pa.array([ngrams[2 * n_holders > len(voters)]])
+    return voters.select(["family", "family_size"])[:1].append_column("pivot", pivot)
 
 
 def _subtract_pivot(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
-        differences, n_lacking = [], []
-        sets = (ngrams.view(np.int64) for ngrams in ngram_sets(chunk["text"], n))
-        for own, *lists in zip(sets, chunk["pivot"], chunk["private"]):
-            pivot, private = (listed.values.to_numpy() for listed in lists)
-            lacking = np.setdiff1d(pivot, own, assume_unique=True)
-            extra = np.setdiff1d(own, np.append(pivot, private), assume_unique=True)
-            differences.append(np.sort(np.append(lacking, extra)).tobytes())
-            n_lacking.append(len(lacking))
-        coded = chunk.select(["family", "doc_id", "copies", "n_ngrams", "n_pivot"])
-        coded = coded.append_column("n_lacking", pa.array(n_lacking))
-        yield coded.append_column("difference", pa.array(differences))
-
-
-def _coded(members: DataFrame, n: int) -> DataFrame:
-    """The members with their ``difference`` in place of their text."""
-    counts = members.mapInArrow(
-        partial(_count_ngrams, n=n),
-        "family BIGINT, ngram BIGINT, doc_id_min BIGINT, doc_id_count BIGINT",
+        sets = [ngrams.view(np.int64) for ngrams in ngram_sets(chunk["text"], n)]
+        pivots = [pivot.values.to_numpy() for pivot in chunk["pivot"]]
+        without = partial(np.setdiff1d, assume_unique=True)
+        yield (
+            chunk.select(["family", "doc_id", "copies", "n_ngrams"])
+            .append_column("lacking", pa.array(map(without, pivots, sets)))
+            .append_column("extra", pa.array(map(without, sets, pivots)))
+        )
+
+
+def _coded(members: DataFrame, n: int, threshold: float) -> DataFrame:
+    """The members with a ``difference`` for their text, unless too much of it is theirs alone."""
+    lot = F.row_number().over(Window.partitionBy("family").orderBy(F.xxhash64("doc_id")))
+    voters = members.withColumn("lot", lot).where(F.col("lot") <= _PIVOT_VOTERS)
+    pivots = voters.groupBy("family").applyInArrow(
+        lambda own: _pivot(own, n), "family BIGINT, family_size BIGINT, pivot ARRAY<BIGINT>"
     )
-    ngrams = settled(
-        counts.groupBy("family", "ngram").agg(
-            F.min("doc_id_min").alias("doc_id"), F.sum("doc_id_count").alias("holders")
+    members = members.drop("family_size")
+    compared = settled(
+        join_groups(members, settled(pivots), ["family"], "family_size", "doc_id").mapInArrow(
+            partial(_subtract_pivot, n=n),
+            """family BIGINT, doc_id BIGINT, copies BIGINT, n_ngrams BIGINT,
+               lacking ARRAY<BIGINT>, extra ARRAY<BIGINT>""",
         )
     )
-    unique, shared = ngrams.where("holders = 1"), ngrams.where("holders > 1")
-    private = unique.groupBy("doc_id").agg(F.array_agg("ngram").alias("private"))
-    sizes = members.groupBy("family").count()
-    families = settled(shared.groupBy("family").agg(F.count("*").alias("n")).join(sizes, "family"))
-    # A pivot is at most twice as large as its family's average member.
-    common = join_groups(shared, families, ["family"], "n", "ngram").where("2 * holders > count")
-    pivots = common.groupBy("family").agg(F.array_agg("ngram").alias("pivot"))
-    pivots = settled(sizes.join(pivots, "family", "left"))
+    private = (
+        compared.select("family", "doc_id", F.explode("extra").alias("ngram"))
+        .groupBy("family", "ngram")
+        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_holders"))
+        .where("n_holders = 1")
+        .groupBy("doc_id")
+        .agg(F.collect_list("ngram").alias("private"))
+    )
     return (
-        join_groups(members.join(private, "doc_id", "left"), pivots, ["family"], "count", "doc_id")
-        .withColumns({name: F.coalesce(name, F.array()) for name in ("pivot", "private")})
-        .withColumn("n_pivot", F.size("pivot"))
-        .mapInArrow(
-            partial(_subtract_pivot, n=n),
-            """family BIGINT, doc_id BIGINT, copies BIGINT, n_ngrams BIGINT, n_pivot INT,
-               n_lacking BIGINT, difference BINARY""",
+        compared.join(private, "doc_id", "left")
+        .withColumn("private", elements("private"))
+        .where(F.expr("(n_ngrams - size(private)) / n_ngrams") >= threshold)
+        .selectExpr(
+            *("family", "doc_id", "copies", "n_ngrams"),
+            "n_ngrams + size(lacking) - size(extra) AS n_pivot",
+            "size(lacking) AS n_lacking",
+            "sort_array(lacking || array_except(extra, private)) AS difference",
         )
     )
 
@@ -92,7 +93,7 @@ def _coded(members: DataFrame, n: int) -> DataFrame:
 def _shapes(coded: DataFrame, threshold: float, block_shapes: int, block_ngrams: int) -> DataFrame:
     """One row per ``shape``, named by its lowest ``doc_id``, with its ``cost`` and ``block``."""
     alike = coded.drop("doc_id", "copies").columns
-    n_different = F.expr("length(difference) DIV 8")
+    n_different = F.size("difference")
     among_own = F.expr("n_pivot - 2 * n_lacking") + n_different
     shapes = coded.groupBy(*alike).agg(
         F.min("doc_id").alias("doc_id"),
@@ -150,10 +151,11 @@ def _roots(linked: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 def _verify_blocks(shapes: pa.Table, threshold: float) -> pa.Table:
     """The forest of the links between the shapes of two blocks, or within one."""
+    shapes = shapes.sort_by("doc_id")
     names = ("block", "doc_id", "weight", "n_ngrams", "n_lacking", "n_pivot")
     block, ids, weight, size, lacking, n_pivot = (shapes[name].to_numpy() for name in names)
     left, right = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
-    differences = [np.frombuffer(packed, np.int64) for packed in shapes["difference"].to_pylist()]
+    differences = [difference.values.to_numpy() for difference in shapes["difference"]]
     shared = shared_counts(differences, left, right)
     shared += (n_pivot - lacking)[left, None]
     shared -= lacking[right]
@@ -194,18 +196,20 @@ def _shape_forest(shapes: DataFrame, threshold: float) -> DataFrame:
 def family_forest(
     members: DataFrame, n: int, threshold: float, block_shapes: int, block_ngrams: int
 ) -> DataFrame:
-    """``(doc_id, root, n_links)`` for stored ``(family, doc_id, copies, n_ngrams, text)`` rows.
+    """``(doc_id, root, n_links)`` rows that connect the members as their family's links do.
 
-    The rows connect just the members that links within their family connect, and a member's
-    ``n_links`` add up to the copies of the other members that it is linked to.
+    ``members`` is stored, with ``family``, ``family_size``, ``doc_id``, ``copies``, ``n_ngrams``
+    and ``text``. A member's ``n_links`` add up to the copies of the others that it is linked to.
     """
-    shape = F.unhex(F.sha2(F.concat_ws(" ", "family", "n_ngrams", F.base64("difference")), 256))
-    coded = settled(_coded(members, n).withColumn("shape", shape))
+    spelled = F.struct("family", "n_ngrams", "difference").cast("string")
+    coded = settled(_coded(members, n, threshold).withColumn("shape", F.sha2(spelled, 256)))
     shapes = settled(_shapes(coded, threshold, block_shapes, block_ngrams))
     forest = settled(_shape_forest(shapes, threshold))
-    totals = forest.groupBy("doc_id").agg(F.sum("n_links").alias("total"))
+    totals = forest.groupBy("doc_id").agg(
+        F.min("root").alias("root"), F.sum("n_links").alias("total")
+    )
     linked = shapes.join(totals, "doc_id").selectExpr(
-        "shape", "doc_id AS root", "n_members", "links_itself", "total"
+        "shape", "root", "n_members", "links_itself", "total"
     )
     per_member = join_groups(coded, settled(linked), ["shape"], "n_members", "doc_id").selectExpr(
         "doc_id", "root", "total - if(links_itself, copies, 0) AS n_links"

@@ -47,15 +47,16 @@ def brute_force_classes(rows: list[tuple], links: dict) -> dict[int, int]:
     return class_of
 
 
-def arbitrary_families(seats, large):
+def arbitrary_families(seated):
     """Two families that share every circle, and a third of the documents in neither."""
-    members = seats.select("doc_id").distinct().where("doc_id % 3 > 0")
-    return members.selectExpr("doc_id", "min(doc_id) OVER (PARTITION BY doc_id % 3) AS class_id")
+    own = "OVER (PARTITION BY doc_id % 3)"
+    members = seated.where("doc_id % 3 > 0")
+    return members.selectExpr("*", f"min(doc_id) {own} AS family", f"count(*) {own} AS family_size")
 
 
-@pytest.mark.parametrize("families", [jaccard_join._families, arbitrary_families])
+@pytest.mark.parametrize("families", [jaccard_join._in_families, arbitrary_families])
 def test_links_of_large_families_of_near_copies_equal_brute_force(spark, monkeypatch, families):
-    monkeypatch.setattr(jaccard_join, "_families", families)
+    monkeypatch.setattr(jaccard_join, "_in_families", families)
     rng = random.Random(4)
     base, form, passage = prose(rng, 160), prose(rng, 90), prose(rng, 60)
     cousin = edited(rng, base, 3)
