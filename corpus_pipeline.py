@@ -6,6 +6,8 @@ in the second; otherwise odd rows fare as each operator says. Every stage reads
 whole, and an empty table stays empty throughout.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +16,9 @@ from rosterspark.llm.jaccard_join import drop_near_duplicates
 from rosterspark.llm.pii import redact_personal_data
 from rosterspark.llm.quality_rules import QualityRules
 from rosterspark.llm.queries import standard_mix
-from rosterspark.llm.scaling import settled
+from rosterspark.llm.scaling import released_shuffles
 from rosterspark.llm.tables import read_table
+from rosterspark.session import staged_alone
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,8 +56,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result stays in the shared folder until the next."""
+    """Apply the stages to ``documents``. The shared folder keeps only the last finished result."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = settled(stage(spark, docs, sf_dir), replacing=docs)
+    with released_shuffles(spark):
+        for _, stage in STAGES:
+            docs = staged_alone(docs, partial(stage, spark, sf_dir=sf_dir))
     return docs

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 from weakref import WeakKeyDictionary, WeakSet
 from zipfile import ZipFile
@@ -27,6 +28,8 @@ DEFAULT_SETTINGS = {
 _contexts_with_library = WeakSet()
 # The scratch folder that was made for each staged table.
 _staging_folders = WeakKeyDictionary()
+# The scratch folders of the tables that the innermost ``staged_alone`` has staged so far.
+_working_folders: ContextVar[list[str]] = ContextVar("working_folders")
 
 
 def build_session(
@@ -91,6 +94,7 @@ def staged(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
+    _working_folders.get([]).append(folder)
     rows.write.parquet(f"{folder}/rows")
     stored = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
     _staging_folders[stored] = folder
@@ -105,6 +109,20 @@ def restaged(superseded: DataFrame, rows: DataFrame) -> DataFrame:
     return stored
 
 
+def staged_alone(superseded: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``restaged`` for the result of a step, which also frees the tables that the step staged."""
+    made = []
+    outer = _working_folders.set(made)
+    try:
+        rows = step(superseded)
+    finally:
+        _working_folders.reset(outer)
+    stored = restaged(superseded, rows)
+    for folder in made:
+        Location(rows.sparkSession, folder).remove_temporary()
+    return stored
+
+
 def side_by_side(spark: SparkSession, action: Callable, arguments: Sequence) -> list:
     """Run a Spark action once per argument, all at the same time, and return the results."""
     with ThreadPoolExecutor(len(arguments)) as pool:
