@@ -6,7 +6,7 @@ from contextlib import AbstractContextManager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterspark.session import restaged, scratch_folder, staged, with_settings
+from rosterspark.session import scratch_folder, staged, with_settings
 
 # No salted key holds more than one part in this many of all rows.
 _SALT_SHARES = 4096
@@ -22,13 +22,10 @@ def released_shuffles(spark: SparkSession) -> AbstractContextManager:
     return with_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
 
 
-def settled(rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
-    """Write ``rows`` to the shared folder, and release the shuffles that led to them.
-
-    If they are ``replacing`` an earlier result of this function, its files are then removed.
-    """
+def settled(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to the shared folder, and release the shuffles that led to them."""
     with released_shuffles(rows.sparkSession):
-        return staged(rows) if replacing is None else restaged(replacing, rows)
+        return staged(rows)
 
 
 def settled_in_turn(parts: Iterable[DataFrame]) -> DataFrame:

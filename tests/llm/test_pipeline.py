@@ -57,16 +57,17 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert sum(len(block.text.split()) for block in blocks) == pytest.approx(1.5 * n_words, abs=2)
 
 
-def test_a_stage_frees_the_result_before_it_but_never_the_input(spark, tmp_path, monkeypatch):
+def test_a_finished_stage_frees_what_it_read_but_never_the_input(spark, tmp_path, monkeypatch):
     read = []
 
-    def stage(_, docs, folder):
-        read.append(Path(docs.inputFiles()[0].removeprefix("file://")))
-        return docs
+    def stage(_, docs, sf_dir):
+        copy = settled(docs)
+        read.extend(Path(rows.inputFiles()[0].removeprefix("file://")) for rows in (docs, copy))
+        return copy
 
-    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", stage)] * 3)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", stage)] * 2)
     assert corpus_pipeline.run(spark, corpus_folder(tmp_path, documents=[(1, "a")])).count() == 1
-    assert [file.exists() for file in read] == [True, False, False]
+    assert [file.exists() for file in read] == [True, False, False, False]
 
 
 def test_operators_chain_without_being_stored_in_between(spark):
