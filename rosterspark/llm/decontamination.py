@@ -23,7 +23,7 @@ import logging
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, lru_cache, partial
 from itertools import chain, islice
 from typing import NamedTuple
 
@@ -54,7 +54,8 @@ _LEAKS = """
     doc_id BIGINT, item_id BIGINT, position BIGINT, cosine DOUBLE, lcs_share DOUBLE,
     answer_found BOOLEAN"""
 _PASSAGES_AT_ONCE = 16_384
-_PAIRS_AT_ONCE = 8_192
+_PAIRS_AT_ONCE = 2_048
+_TARGETS_AT_HAND = 512
 
 
 @dataclass(frozen=True)
@@ -96,16 +97,34 @@ class LeakSettings:
     latent: LatentSettings = LatentSettings()
 
 
-def lcs_length(first: list, second: list) -> int:
-    """The length of the longest common subsequence, on bit vectors (Crochemore et al., 2001)."""
-    places = {}
+def _lcs_with(first: list) -> Callable[[list], int]:
+    """``lcs_length`` with one side prepared for many others."""
+    places, all_bits = {}, (1 << len(first)) - 1
     for position, word in enumerate(first):
         places[word] = places.get(word, 0) | 1 << position
-    row = all_bits = (1 << len(first)) - 1
-    for word in filter(places.__contains__, second):
-        matched = row & places[word]
-        row = ((row + matched) | (row - matched)) & all_bits
-    return len(first) - row.bit_count()
+
+    def length(second: list) -> int:
+        row = all_bits
+        for place in filter(None, map(places.get, second)):
+            matched = row & place
+            row = ((row + matched) | (row - matched)) & all_bits
+        return len(first) - row.bit_count()
+
+    return length
+
+
+def lcs_length(first: list, second: list) -> int:
+    """The length of the longest common subsequence, on bit vectors (Crochemore et al., 2001)."""
+    return _lcs_with(first)(second)
+
+
+def _held_by(terms: np.ndarray, holders: np.ndarray) -> np.ndarray:
+    """Mark the terms of each row that the same row of ``holders`` has too."""
+    narrow = np.min_scalar_type(max(terms.max(), holders.max()))
+    columns, held = terms.T.astype(narrow, order="C"), np.zeros(terms.T.shape, bool)
+    for column in holders.T.astype(narrow, order="C"):
+        held |= columns == column
+    return held.T
 
 
 def _best_window(score: Callable[[list], int], words: list, span: int, needed: int) -> int | None:
@@ -181,9 +200,10 @@ class _Target(NamedTuple):
     """A probe for an item's words from ``start`` on."""
 
     probe: Probe
+    lcs_length: Callable[[list], int]
     item: int
-    start: int = 0
-    is_excerpt: bool = False
+    start: int
+    is_excerpt: bool
 
 
 class _Model(NamedTuple):
@@ -207,7 +227,7 @@ class _ItemIndex:
         self.term_shares = squares / squares.sum(axis=1, keepdims=True)
         self.filing = model.cells.file(model.space.embed_all(self.passages))
         self.targets = np.array([t for item in range(len(items)) for t in self._targets(item)])
-        self.word_index = WordIndex([self._target(*t).probe for t in self.targets.tolist()])
+        self.word_index = WordIndex([self._probe(*about) for about in self.targets.tolist()])
 
     def _terms_of(self, words: list[int]) -> np.ndarray:
         return hashed_terms(np.array(words, np.uint64), self.settings.latent)
@@ -235,13 +255,23 @@ class _ItemIndex:
             for start in range(0, max(n_words - 2 * stride, 0) + 1, stride):
                 yield item, start, True
 
-    def _target(self, item: int, start: int, is_excerpt: bool) -> _Target:
+    def _probe(self, item: int, start: int, is_excerpt: bool) -> Probe:
         if not is_excerpt:
-            return _Target(self._whole(self.items[item]), item)
+            return self._whole(self.items[item])
         stride = self.settings.latent.stride
         run = self.items.part(item, start, 3 * stride - 1)
-        probe = Probe(run, self._rarity(run), self.settings.min_excerpt_words, 4 * stride)
-        return _Target(probe, item, start, is_excerpt=True)
+        return Probe(run, self._rarity(run), self.settings.min_excerpt_words, 4 * stride)
+
+    @cached_property
+    def _target(self) -> Callable[[int], _Target]:
+        """Targets by their number. A task keeps those at hand that it has used last."""
+
+        def unpack(number: int) -> _Target:
+            about = self.targets[number].tolist()
+            probe = self._probe(*about)
+            return _Target(probe, _lcs_with(probe.words), *about)
+
+        return lru_cache(_TARGETS_AT_HAND)(unpack)
 
     def candidates(
         self, passages: Passages, first: int, filed: Filing
@@ -250,8 +280,8 @@ class _ItemIndex:
         for rows, queries, cosines in self.filing.close_pairs(filed, self.settings.min_cosine):
             for at in range(0, len(rows), _PAIRS_AT_ONCE):
                 row, query, cosine = (a[at : at + _PAIRS_AT_ONCE] for a in (rows, queries, cosines))
-                present = self.terms[query][:, None, :] == passages.terms(first + row)[:, :, None]
-                overlap = (self.term_shares[query] * present.any(axis=1)).sum(axis=1)
+                present = _held_by(self.terms[query], passages.terms(first + row))
+                overlap = (self.term_shares[query] * present).sum(axis=1)
                 kept = overlap >= self.settings.min_overlap
                 yield from zip(first + row[kept], query[kept], cosine[kept].tolist())
 
@@ -284,9 +314,9 @@ class _ItemIndex:
         around = _stretch(document, position, len(wanted), stride)
         return lcs_length(wanted, around) >= self.settings.min_excerpt_words
 
-    def _in_order(self, probe: Probe, window: list[int]) -> int:
+    def _in_order(self, target: _Target, window: list[int]) -> int:
         """How many of a probe's words a window has in order. A few common ones count as none."""
-        in_order, limits = lcs_length(probe.words, window), self.settings
+        probe, in_order, limits = target.probe, target.lcs_length(window), self.settings
         is_short = probe.needed <= in_order < limits.min_words_with_answer
         if is_short and _weight_share(probe.words, probe.rarity, window) < limits.min_overlap:
             return 0
@@ -295,7 +325,7 @@ class _ItemIndex:
     def _locate(self, target: _Target, region: list[int]) -> tuple[int, int] | None:
         """Where a match ends among the probe's words and among the region's, if there is one."""
         probe, length = target.probe, 2 * self.settings.latent.stride
-        end = _best_window(partial(self._in_order, probe), region, probe.span, probe.needed)
+        end = _best_window(partial(self._in_order, target), region, probe.span, probe.needed)
         if end is None:
             return None
         if not target.is_excerpt:
@@ -311,7 +341,7 @@ class _ItemIndex:
     ) -> Iterator[tuple[int, int, tuple]]:
         """The rows, items and matches that the word index finds and that may add to ``best``."""
         for number, row, start, stop in self.word_index.regions(words):
-            target = self._target(*self.targets[number].tolist())
+            target = self._target(number)
             if (known := best.get((row, target.item))) and (target.is_excerpt or known[0] == 1):
                 continue
             document = words.hashes[words.offsets[row] : words.offsets[row + 1]]

@@ -8,7 +8,7 @@ import numpy as np
 
 _MAX_CELLS, _MIN_CELL_VECTORS = 1024, 64
 _K_MEANS_STEPS = 6
-_PRODUCTS_AT_ONCE = 1 << 20
+_PRODUCTS_AT_ONCE = 1 << 18
 
 
 def _strips(rows: np.ndarray, n_columns: int) -> list[np.ndarray]:
