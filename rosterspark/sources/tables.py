@@ -55,7 +55,7 @@ SCHEMAS = {
 }
 
 # Spark does not split a scan into pieces smaller than this.
-_SMALLEST_SPLIT_BYTES = 4 << 20
+SMALLEST_SPLIT_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -80,4 +80,4 @@ class Tables:
         saves = self["schedule_files"]
         cores = self.spark.sparkContext.defaultParallelism
         size = Location(self.spark, self.path("schedule_files")).size()
-        return saves.repartition(cores) if size < cores * _SMALLEST_SPLIT_BYTES else saves
+        return saves.repartition(cores) if size < cores * SMALLEST_SPLIT_BYTES else saves
