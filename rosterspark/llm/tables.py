@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterspark.sources.tables import Tables
+from rosterspark.sources.location import Location
+from rosterspark.sources.tables import SMALLEST_SPLIT_BYTES, Tables
 
 SCHEMAS = {
     "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
@@ -18,5 +19,13 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<name>.parquet``, a file or a folder, from ``data_dir``."""
-    return spark.read.schema(SCHEMAS[name]).parquet(Tables(spark, data_dir).path(name))
+    """Read ``<name>.parquet``, a file or a folder, from ``data_dir``.
+
+    A single file of a few megabytes holds seconds of work, but no split for every core. Only such a
+    file is dealt out; any other table is worked on where it is read.
+    """
+    source = Location(spark, Tables(spark, data_dir).path(name))
+    rows = spark.read.schema(SCHEMAS[name]).parquet(source.path)
+    cores = spark.sparkContext.defaultParallelism
+    is_lumpy = source.is_file() and 1 <= source.size() / SMALLEST_SPLIT_BYTES < cores
+    return rows.repartition(cores) if is_lumpy else rows
