@@ -31,6 +31,7 @@ from rosterspark.session import ship_library
 
 # A task compares so many anchors with so many rows at once, which fits the processor's cache.
 _STEP_ANCHORS, _STEP_ROWS = 128, 512
+_STEP_COMPONENTS = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -69,12 +70,13 @@ def _matrix(lists: pa.Array | pa.ChunkedArray, width: int, fill: int = 0) -> np.
 def _with_summaries(
     batches: Iterator[pa.RecordBatch], width: int, lengths: list[int]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        summaries = summarise(_matrix(batch["vector"], width), lengths)
+    step = _STEP_COMPONENTS // width + 1
+    for rows in (batch.slice(at, step) for batch in batches for at in range(0, len(batch), step)):
+        summaries = summarise(_matrix(rows["vector"], width), lengths)
         for name, summary in zip(("means", "deviations"), summaries):
             starts = np.arange(len(summary) + 1, dtype=np.int32) * summary.shape[1]
-            batch = batch.append_column(name, pa.ListArray.from_arrays(starts, summary.ravel()))
-        yield batch
+            rows = rows.append_column(name, pa.ListArray.from_arrays(starts, summary.ravel()))
+        yield rows
 
 
 def _search_block(
@@ -94,16 +96,18 @@ def _search_block(
         )
 
     rows = vectors(block.filter(block["low"].is_null()).sort_by("vec_id"))
-    anchors = block.filter(block["low"].is_valid())
+    anchors = block.filter(block["low"].is_valid()).sort_by("label")
     nothing = np.zeros(0, np.int64)
     found = [pa.table(dict.fromkeys(("anchor_id", "band", "vec_id", "score"), nothing))]
     for first in range(0, len(anchors), _STEP_ANCHORS):
         some = anchors.slice(first, _STEP_ANCHORS)
         n_bands = pc.max(pc.list_value_length(some["low"])).as_py()
         low, high = _matrix(some["low"], n_bands, fill=1), _matrix(some["high"], n_bands)
-        search = BandSearch(vectors(some), low, high, k, same_label)
-        for start in range(0, len(rows.ids), _STEP_ROWS):
-            search.offer(rows.part(slice(start, start + _STEP_ROWS)))
+        asking = vectors(some)
+        search = BandSearch(asking, low, high, k, same_label)
+        wanted = rows.part(np.isin(rows.labels, asking.labels)) if same_label else rows
+        for start in range(0, len(wanted.ids), _STEP_ROWS):
+            search.offer(wanted.part(slice(start, start + _STEP_ROWS)))
         found.append(pa.table(search.found()))
     return pa.concat_tables(found)
 
@@ -130,10 +134,12 @@ class _SegmentIndex:
         spark = vectors.sparkSession
         ship_library(spark)
         n_rows, n_anchors, width = vectors.selectExpr(
-            "count(*)", "count_if(is_anchor)", "greatest(max(size(vector)), 1)"
+            "count(*)", "count_if(is_anchor)", "greatest(max(if(is_anchor, size(vector), 0)), 1)"
         ).first()
         self._shape = {"width": width, "lengths": segment_lengths(width, settings.fan_out)}
-        summary = F.lit(None).cast("array<double>")
+        # What lies beyond the longest anchor adds to no score.
+        vectors = vectors.withColumn("vector", F.slice("vector", 1, width))
+        summary = F.lit(None).cast("array<float>")
         schema = vectors.withColumns({"means": summary, "deviations": summary}).schema
         self.rows = settled(vectors.mapInArrow(partial(_with_summaries, **self._shape), schema))
         block_rows = max(settings.block_components // width, 1)

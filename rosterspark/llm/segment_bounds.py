@@ -7,7 +7,8 @@ Shorter segments cost more and bracket it more tightly, so a pair is tried on lo
 """
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -17,13 +18,16 @@ from rosterspark.llm.words import offsets_of, run_starts
 # No score is larger than this, if no vector's squared length is.
 MAX_SCORE = 2**62
 
-# Each bound is widened by this share of the product of the lengths, far more than rounding costs.
-_SLACK = 1e-9
+# Each bound is widened by this share of the product of the lengths, more than rounding can cost.
+_SLACK = 1e-6
 # Doubles hold all integers up to here, so a fast matrix product of them is exact.
 _EXACT_IN_DOUBLES = 2**52
 # From this share of all pairs on, multiplying them all is cheaper than picking those in question.
 _DENSE_SHARE = 1 / 32
 
+# Pairs are given as the numbers of their anchors and of their rows, or as this, for a whole matrix.
+ALL_PAIRS = (np.s_[:, None], np.s_[:])
+
 
 def segment_lengths(width: int, fan_out: int) -> list[int]:
     """The length of a segment at each level, longest first and ending with two."""
@@ -46,7 +50,7 @@ def summarise(vectors: np.ndarray, lengths: Sequence[int]) -> tuple[np.ndarray,
         means.append(np.add.reduceat(values, starts, axis=1) / sizes)
         centred = values - np.repeat(means[-1], sizes, axis=1)
         deviations.append(np.sqrt(np.add.reduceat(centred**2, starts, axis=1) / sizes))
-    return np.hstack(means), np.hstack(deviations)
+    return np.hstack(means, dtype=np.float32), np.hstack(deviations, dtype=np.float32)
 
 
 class Vectors(NamedTuple):
@@ -72,28 +76,41 @@ class Vectors(NamedTuple):
         levels = zip(*(np.hsplit(summary * weights, cuts) for summary in summaries))
         return cls(ids, labels, values, np.linalg.norm(values, axis=1), list(levels))
 
-    def part(self, rows: slice) -> "Vectors":
+    def part(self, rows: slice | np.ndarray) -> "Vectors":
         *arrays, levels = self
         return Vectors(*(a[rows] for a in arrays), [(m[rows], d[rows]) for m, d in levels])
 
 
-def _products(left: np.ndarray, right: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    """Inner products of the pairs of rows numbered ``left row * len(right) + right row``."""
-    if left.dtype.kind == "f" and len(pairs) > _DENSE_SHARE * len(left) * len(right):
-        return (left @ right.T).take(pairs)
-    return np.einsum("ij,ij->i", left[pairs // len(right)], right[pairs % len(right)])
+def _products(left: np.ndarray, right: np.ndarray, pairs: tuple) -> np.ndarray:
+    if pairs is ALL_PAIRS:
+        return left @ right.T
+    return np.einsum("ij,ij->i", left[pairs[0]], right[pairs[1]])
+
+
+def _narrow(is_live: np.ndarray, test: Callable[[tuple], np.ndarray]) -> None:
+    """Strike the pairs that fail a test from a matrix of anchors by rows."""
+    if np.count_nonzero(is_live) > _DENSE_SHARE * is_live.size:
+        is_live &= test(ALL_PAIRS)
+    else:
+        pairs = np.nonzero(is_live)
+        is_live[pairs] = test(pairs)
 
 
 def score_bounds(
-    anchors: Vectors, rows: Vectors, pairs: np.ndarray, level: int
+    anchors: Vectors, rows: Vectors, pairs: tuple, level: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The least and the greatest score that each pair can have, going by one level's summaries."""
+    """The least and the greatest score that each pair can have, going by one level's summaries.
+
+    After the last level, both are the exact score.
+    """
+    if level == len(rows.levels):
+        return (_exact_scores(anchors, rows, pairs),) * 2
     centre, spread = map(_products, anchors.levels[level], rows.levels[level], (pairs, pairs))
     spread += _SLACK * anchors.norms.max() * rows.norms.max()
     return centre - spread, centre + spread
 
 
-def _exact_scores(anchors: Vectors, rows: Vectors, pairs: np.ndarray) -> np.ndarray:
+def _exact_scores(anchors: Vectors, rows: Vectors, pairs: tuple) -> np.ndarray:
     small = anchors.norms.max() * rows.norms.max() < _EXACT_IN_DOUBLES
     left, right = (v.values.astype(np.float64 if small else np.int64) for v in (anchors, rows))
     return _products(left, right, pairs).astype(np.int64)
@@ -116,9 +133,7 @@ class BandSearch:
         self.n_pairs = Counter()
 
     def offer(self, rows: Vectors) -> None:
-        pairs = self._unsettled(rows)
-        self.n_pairs[len(rows.levels)] += len(pairs)
-        anchor, row = np.divmod(pairs, len(rows.ids))
+        anchor, row = pairs = self._within_reach(rows)
         scores = _exact_scores(self._anchors, rows, pairs)
         inside = (self._low[anchor] <= scores[:, None]) & (scores[:, None] <= self._high[anchor])
         hit, band = np.nonzero(inside)
@@ -133,19 +148,22 @@ class BandSearch:
             "score": self._scores,
         }
 
-    def _unsettled(self, rows: Vectors) -> np.ndarray:
-        """The pairs with fitting labels whose finest bounds still reach into a band."""
+    def _within_reach(self, rows: Vectors) -> tuple:
+        """The pairs with fitting labels whose bounds reach the anchor's bands at every level."""
         anchors, is_open = self._anchors, self._low <= self._high
-        low = np.where(is_open, self._low, np.inf).min(axis=1)
-        high = np.where(is_open, self._high, -np.inf).max(axis=1)
-        fits = (anchors.labels[:, None] == rows.labels) == self._same_label
-        pairs = np.flatnonzero(fits & (anchors.ids[:, None] != rows.ids))
-        for level in range(len(rows.levels)):
-            self.n_pairs[level] += len(pairs)
+        low = np.where(is_open, self._low, MAX_SCORE).min(axis=1)
+        high = np.where(is_open, self._high, -MAX_SCORE).max(axis=1)
+
+        def reaches(level: int, pairs: tuple) -> np.ndarray:
             least, greatest = score_bounds(anchors, rows, pairs, level)
-            anchor = pairs // len(rows.ids)
-            pairs = pairs[(greatest >= low[anchor]) & (least <= high[anchor])]
-        return pairs
+            return (greatest >= low[pairs[0]]) & (least <= high[pairs[0]])
+
+        is_live = (anchors.labels[:, None] == rows.labels) == self._same_label
+        is_live &= anchors.ids[:, None] != rows.ids
+        for level in range(len(rows.levels) + 1):
+            self.n_pairs[level] += np.count_nonzero(is_live)
+            _narrow(is_live, partial(reaches, level))
+        return np.nonzero(is_live)
 
     def _keep_best(self, *hits: np.ndarray) -> None:
         """Merge new hits into the lists. A full list lifts its band's low end above its last."""

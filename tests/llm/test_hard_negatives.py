@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rosterspark.llm.hard_negatives import MiningSettings, mine_hard_negatives
 from rosterspark.llm.segment_bounds import (
+    ALL_PAIRS,
     MAX_SCORE,
     BandSearch,
     Vectors,
@@ -66,6 +67,7 @@ def test_odd_rows_have_defined_results(spark):
     rows = [(i, rng.choices([-1, 0, 0.5, 1], k=rng.randrange(4)), i % 3) for i in range(90)]
     rows += [(100, None, 1), (102, [1.0], None), (104, [1.0, None], 1), (None, [1.0], 1)]
     rows += [(106, [math.nan], 1), (108, [-math.inf], 1), (110, [1.0], 7), rows[4], (6, [-2.0], 0)]
+    rows += [(111, [0.5] * 200_000, 1)]
     # Scores beyond what a double holds exactly.
     rows += [(200 + i, [4e6 - 6e5 * i, 1 / 256, i / 256], 8 + i // 2) for i in range(5)]
     overflowing = [(300, [3e38, 1.0], 1)]
@@ -80,12 +82,12 @@ def test_no_rows_no_anchors_or_no_positives_give_no_triples(spark, rows):
 @pytest.mark.parametrize("width", [1, 2, 7, 64, 100])
 def test_bounds_hold_every_score_and_tighten_level_by_level(width):
     values = np.random.default_rng(width).integers(-300, 300, (40, width))
-    vectors, pairs = as_vectors(values, np.zeros(40)), np.arange(40 * 40)
-    scores, gap = (values @ values.T).ravel(), np.inf
+    vectors = as_vectors(values, np.zeros(40))
+    scores, gap = values @ values.T, np.inf
     for level in range(len(vectors.levels)):
-        least, greatest = score_bounds(vectors, vectors, pairs, level)
+        least, greatest = score_bounds(vectors, vectors, ALL_PAIRS, level)
         assert (least <= scores).all() and (scores <= greatest).all()
-        assert (greatest - least <= gap + 1e-3).all()
+        assert (greatest - least <= gap + 1).all()
         gap = greatest - least
 
 
