@@ -270,12 +270,17 @@ def personal_spans(
     text: Column, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = 0.5
 ) -> Column:
     """The ``(kind, start, end, score)`` spans of a text, by recognizer and then by start."""
+    hints = sorted({recognizer.hint for recognizer in recognizers})
 
     def search(bound: Column) -> Column:
-        found = [
-            F.when(bound.rlike(f"[{r.hint}]"), _scored(bound, r, min_score)) for r in recognizers
-        ]
-        return F.flatten(F.array_compact(F.array(*found)))
+        def where_hinted(holds: Column) -> Column:
+            found = (
+                F.when(holds[hints.index(recognizer.hint)], _scored(bound, recognizer, min_score))
+                for recognizer in recognizers
+            )
+            return F.flatten(F.array_compact(F.array(*found)))
+
+        return let(F.array(*(bound.rlike(f"[{hint}]") for hint in hints)), where_hinted)
 
     return let(text, search).cast(_SPANS)
 
