@@ -19,7 +19,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -212,23 +212,29 @@ def _as_outcome(rows: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch(columns, _OUTCOME)
 
 
-def _search_groups(leaves: DataFrame, window: int, seed: int, capacity: float) -> DataFrame:
-    """Search the groups of up to ``capacity`` distinct leaves, and hand on those of the others."""
+def _in_lots(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.RecordBatch]:
+    """Batches joined up to about so many rows."""
+    while lot := list(islice(batches, 1)):
+        while sum(map(len, lot)) < n_rows and (more := list(islice(batches, 1))):
+            lot += more
+        yield pa.concat_batches(lot)
+
+
+def _search_groups(
+    leaves: DataFrame, window: int, seed: int, capacity: int, is_last: bool = False
+) -> DataFrame:
+    """Search each group, or hand it on if it has over ``capacity`` distinct leaves."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, n_unfolded = [], 0
-        for batch in chain(batches, [None]):
-            if batch is not None:
-                yield _as_outcome(batch.filter(batch["words"].is_null()))
-                held.append(batch.drop_null())
-                n_unfolded += len(held[-1])
-            if batch is None or n_unfolded > capacity:
-                distinct, copies = fold_copies(pa.concat_batches(held))
-                held, n_unfolded = [distinct], 0
-                yield _as_outcome(copies.drop_columns("words"))
-                if len(distinct) > capacity:
-                    yield from map(_as_outcome, chain(held, batches))
-                    return
+        held, lots = [], _in_lots(iter(batches), capacity)
+        for lot in lots:
+            yield _as_outcome(lot.filter(lot["words"].is_null()))
+            distinct, copies = fold_copies(pa.concat_batches([*held, lot.drop_null()]))
+            held = [distinct]
+            yield _as_outcome(copies.drop_columns("words"))
+            if len(distinct) > capacity and not is_last:
+                yield from map(_as_outcome, chain(held, lots))
+                return
         found = later_repeats(held[0], window, seed)
         size = pa.array(np.full(len(found), len(held[0]), np.int32))
         yield _as_outcome(found.append_column("subtree_leaves", size))
@@ -244,8 +250,8 @@ def _search_wave(
     Leaves that can repeat each other agree in these prefixes, so they stay together. Distinct
     windows spread evenly, so the last split leaves no group oversized.
     """
-    n_tasks = shuffle_partitions(leaves.sparkSession)
-    outcome = _search_groups(leaves, window, seed, 2 * layout.group_size)
+    n_tasks, capacity = shuffle_partitions(leaves.sparkSession), 2 * layout.group_size
+    outcome = _search_groups(leaves, window, seed, capacity)
     for length in sorted({seed, window}):
         handed_on = outcome.where("words IS NOT NULL").drop("subtree_leaves")
         n_new = F.col("n_words") - window + 1 if length == window else F.lit(1)
@@ -254,8 +260,8 @@ def _search_wave(
         yield outcome.where("words IS NULL")
         n_groups = max(math.ceil(n_leaves / layout.group_size), n_tasks)
         regroup = partial(_regroup, length=length, window=window, n_groups=n_groups)
-        capacity = math.inf if length == window else 2 * layout.group_size
-        outcome = _search_groups(handed_on.mapInArrow(regroup, _LEAVES), window, seed, capacity)
+        regrouped = handed_on.mapInArrow(regroup, _LEAVES)
+        outcome = _search_groups(regrouped, window, seed, capacity, is_last=length == window)
     yield outcome
 
 
