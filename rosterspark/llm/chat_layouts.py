@@ -148,7 +148,8 @@ def _best_fit(node: Column, layouts: Sequence[Layout]) -> Column:
         def fit(number: int, layout: Layout) -> Column:
             named = {"layout": F.lit(layout.name), "fingerprint": layout.fingerprint()}
             ranked = record(n_values=n_values(layout), earliness=F.lit(-number), **named)
-            return F.when(layout.fingerprint(paths) == layout.fingerprint(), ranked)
+            may_fit = F.array_contains(paths, layout.required[0])
+            return F.when(may_fit & (layout.fingerprint(paths) == layout.fingerprint()), ranked)
 
         return F.array(*(fit(*numbered) for numbered in enumerate(layouts)))
 
