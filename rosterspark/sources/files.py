@@ -91,12 +91,17 @@ class Disk:
         return f"{self._root}/{path}" if path else self._root
 
     def _children(self, folder: str) -> Iterator[FileInfo]:
-        # Arrow hands over a folder's whole listing at once; a mounted disk can do better.
-        if isinstance(self._system, LocalFileSystem):
-            with os.scandir(folder) as children:
-                yield from (self._system.get_file_info(child.path) for child in children)
-        else:
-            yield from self._system.get_file_info(FileSelector(folder))
+        """A locked folder, or a name that is not UTF-8, is listed as a file that cannot be read."""
+        try:
+            # Arrow hands over a folder's whole listing at once; a mounted disk can do better.
+            if isinstance(self._system, LocalFileSystem):
+                with os.scandir(folder.encode()) as children:
+                    paths = (child.path.decode(errors="backslashreplace") for child in children)
+                    yield from map(self._system.get_file_info, paths)
+            else:
+                yield from self._system.get_file_info(FileSelector(folder))
+        except PermissionError:
+            yield FileInfo(folder, FileType.File)
 
 
 def overlapped(action: Callable, *arguments: list) -> list:

@@ -96,10 +96,22 @@ def test_loading_again_opens_only_new_changed_and_unreadable_files(spark, store,
     assert store.read(ingest.SCHEDULES).count() == store.read(intake.REJECTED_SAVES).count() == 3
 
 
-def test_a_file_that_cannot_be_read_is_reported_as_such(spark, tmp_path):
+def test_files_that_cannot_be_read_are_reported_and_stop_no_other(spark, tmp_path):
     (tmp_path / "gone.json").symlink_to(tmp_path / "nowhere")
-    [save] = parse_saves(read_schedule_folder(spark, tmp_path, team_id="media")).collect()
-    assert (save.error_code, save.body) == ("unreadable", None)
+    for name in ("good.json", os.fsdecode("año.json".encode("latin-1"))):
+        (tmp_path / name).write_text(GOOD, encoding="utf-8")
+    saves = parse_saves(read_schedule_folder(spark, tmp_path, team_id="media"))
+    assert bag(saves, "error_code", "body") == {("unreadable", None): 2, (None, GOOD): 1}
+
+
+def test_a_locked_folder_is_listed_as_a_file(tmp_path, monkeypatch):
+    def refuse(path):
+        raise PermissionError(path)
+
+    (tmp_path / "locked").mkdir()
+    monkeypatch.setattr(os, "scandir", refuse)
+    [entry] = file_access.Disk(tmp_path.as_uri()).entries("locked")
+    assert (entry["path"], entry["is_folder"]) == ("locked", False)
 
 
 def test_tasks_and_batches_are_cut_by_bytes_and_by_the_number_of_files(spark):
