@@ -1,17 +1,17 @@
 """Proposing a month's whole roster from availability and the staffing rules."""
 
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from itertools import groupby, zip_longest
+from collections import Counter
+from collections.abc import Sequence
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterspark.functions.documents import role_keys
-from rosterspark.functions.lists import first_that_applies, record
+from rosterspark.functions.lists import record
 from rosterspark.model import BLOCKING_DEPARTMENTS, PERSON, ROLES, Role
 from rosterspark.operators import facts, seating
 from rosterspark.operators.keyed import having, per_key
@@ -20,11 +20,11 @@ from rosterspark.operators.sites import with_person_site, with_service_site
 # Tasks carry the seating code with them, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(seating)
 
-_SERVICE = ("service_id", "team_id", "period", "service_date")
+_SERVICE = ("service_id", "team_id", "period", "service_date", "site_id")
 _SITE = ("team_id", "site")
 _STAFFED = """
-    service_id BIGINT, team_id STRING, period DATE, service_date DATE,
-    crew ARRAY<STRUCT<person: STRING, conditional: BOOLEAN>>"""
+    service_id BIGINT, team_id STRING, period DATE, service_date DATE, site_id BIGINT,
+    crew ARRAY<STRUCT<person: STRING, conditional: BOOLEAN>>, n_filled BIGINT"""
 
 
 def _volunteers(
@@ -43,7 +43,7 @@ def _volunteers(
     free = facts.day_facts(answers, busy=clashes).where("available AND NOT busy")
     months = per_key(
         facts.with_month(free), [*PERSON, "month"], dates=F.collect_list("service_date")
-    ).withColumn("lot", F.xxhash64("person", "month"))
+    ).withColumn("lot", F.xxhash64("person"))
     days = F.transform(F.filter("dates", lambda day: ~facts.is_away(day)), F.unix_date)
     allowed = F.array_except(F.lit(role_keys(roles)), "barred")
     by_lot = F.transform(allowed, lambda role: record(lot=F.xxhash64("lot", role), role=role))
@@ -55,31 +55,30 @@ def _volunteers(
 
 
 def _staff_sites(services: DataFrame, volunteers: DataFrame, keys: list[str]) -> DataFrame:
-    """Each dated service with its ``crew`` in role order. A task staffs a site month by month."""
+    """Each dated service with its ``crew`` in role order, and its date's ``n_filled``."""
     crew_type = pa.list_(pa.struct({"person": pa.string(), "conditional": pa.bool_()}))
 
-    def staff_month(days: list[int], offers: list[dict], last_duty: dict) -> Iterator[list]:
-        n_services = {day: len(list(same)) for day, same in groupby(days)}
-        people = [
-            seating.Volunteer(o["days"], o["roles"], o["conditional"], last_duty[o["person"]])
-            for o in offers
-        ]
-        seats = {day: dict.fromkeys(keys, n) for day, n in n_services.items()}
-        for n, picks in zip(n_services.values(), seating.staff_month(seats, people)):
-            for _, *crew in zip_longest(range(n), *picks):
-                yield [None if pick is None else offers[pick] for pick in crew]
-        last_duty |= {o["person"]: max(who.duties) for o, who in zip(offers, people) if who.duties}
+    def people_of(offers: pa.Table) -> dict[seating.Volunteer, dict]:
+        offers = offers.sort_by([("lot", "ascending"), ("person", "ascending")])
+        rows, people = offers.select(["person", "days", "roles", "conditional"]).to_pylist(), {}
+        for _, (first, *others) in groupby(rows, itemgetter("person")):
+            days = sorted(day for month in (first, *others) for day in month["days"])
+            people[seating.Volunteer(days, first["roles"], first["conditional"])] = first
+        return people
 
     def staff_site(own_services: pa.Table, own_offers: pa.Table) -> pa.Table:
         own_services = own_services.sort_by([("day", "ascending"), ("service_id", "ascending")])
-        own_offers = own_offers.sort_by([("lot", "ascending"), ("person", "ascending")])
-        described = own_offers.select(["person", "days", "roles", "conditional"])
-        crews, last_duty = [], defaultdict(lambda: seating.NEVER)
-        for month in own_services["month"].unique():
-            days = own_services["day"].filter(pc.equal(own_services["month"], month))
-            offers = described.filter(pc.equal(own_offers["month"], month))
-            crews += staff_month(days.to_pylist(), offers.to_pylist(), last_duty)
-        return own_services.select(_SERVICE).append_column("crew", pa.array(crews, crew_type))
+        days, periods = (own_services[name].to_pylist() for name in ("day", "period"))
+        slots = [[seating.Slot(*when, role) for role in keys] for when in zip(days, periods)]
+        people = people_of(own_offers)
+        seating.staff(slots, list(people))
+        crews = [[people.get(slot.holder) for slot in service] for service in slots]
+        n_filled = Counter(slot.day for service in slots for slot in service if slot.holder)
+        return (
+            own_services.select(_SERVICE)
+            .append_column("crew", pa.array(crews, crew_type))
+            .append_column("n_filled", pa.array([n_filled[day] for day in days], pa.int64()))
+        )
 
     by_site = services.groupBy(*_SITE).cogroup(volunteers.groupBy(*_SITE))
     return by_site.applyInArrow(staff_site, _STAFFED)
@@ -97,15 +96,15 @@ def balanced_roster_proposal(
     roles: Sequence[Role] = ROLES,
     departments: Sequence[str] = BLOCKING_DEPARTMENTS,
 ) -> DataFrame:
-    """One row per service and role, with the proposed ``person`` and a ``status``.
+    """One row per service and role, with the proposed ``person``, who is null if there is none.
 
     A person is proposed only at their own site, and only if their latest answer is a yes, they are
     trained for the role, they are not away, and no department that blocks or must confirm their
-    shifts has them that day. Nobody gets two slots on one date. Within that, as many slots are
-    filled as can be, and shifts go to those who have fewest in the month and have rested longest,
-    also across month ends, in the role they have held least. The status is ``proposed``,
-    ``to_confirm`` with another department, ``unfilled``, or ``undated`` for a service without a
-    date.
+    shifts has them that day. Nobody gets two slots on one date, and undated services stay vacant.
+    ``n_filled`` counts the filled slots of the site and date, and no roster could fill more. No
+    slot could go to someone idle that day who has at least two shifts fewer in the service's period.
+    Where that leaves a choice, people get rest between duties, also across month ends, and changing
+    roles. ``to_confirm`` marks the shifts that another department must agree to.
 
     Spark works out who is free, and each site, which is small, is then staffed in memory. A team
     with many sites is thus spread over many tasks, and planned in the same way as any other.
@@ -122,17 +121,18 @@ def balanced_roster_proposal(
         with_person_site(free, member_sites).select("*", site), dated, [*_SITE, "month"]
     )
 
-    undated = services.where("service_date IS NULL").select(*_SERVICE)
+    undated = planned.where("day IS NULL").select(*_SERVICE)
     slots = (
         _staff_sites(dated, needed, keys)
         .unionByName(undated, allowMissingColumns=True)
         .select("*", F.posexplode(F.lit(keys)).alias("role_pos", "role"))
         .withColumn("holder", F.get("crew", "role_pos"))
     )
-    status = first_that_applies(
-        undated=F.isnull("service_date"),
-        unfilled=F.isnull("holder"),
-        to_confirm=F.col("holder.conditional"),
-        otherwise="proposed",
+    return slots.selectExpr(
+        "service_id",
+        "role",
+        *_SERVICE[1:],
+        "holder.person",
+        "holder.conditional IS TRUE AS to_confirm",
+        "coalesce(n_filled, 0) AS n_filled",
     )
-    return slots.select(*_SERVICE, "role", "holder.person", status.alias("status"))

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from rosterspark.operators import workload
-from rosterspark.operators.seating import Volunteer, staff_month
+from rosterspark.operators.seating import Slot, Volunteer, staff
 from rosterspark.plans import staffing, substitutes
 from rosterspark.session import with_settings
 from rosterspark.sources.tables import Tables
@@ -46,7 +46,7 @@ def checked_proposal(spark, data_dir) -> tuple[int, int]:
     """Assert every rule, and return how many slots were filled and how many could be."""
     rows = staffing.balanced_roster_proposal(spark, data_dir).collect()
     services = read_rows(data_dir, "draft_services")
-    slots = {(service["service_id"], role): 1 for service in services for role in ROLE_KEYS}
+    slots = {(row["service_id"], role): 1 for row in services for role in ROLE_KEYS}
     assert Counter((row.service_id, row.role) for row in rows) == slots
 
     allowed = {tuple(slot): conditional for *slot, conditional in bag(run_sql(data_dir, ALLOWED))}
@@ -55,12 +55,13 @@ def checked_proposal(spark, data_dir) -> tuple[int, int]:
     listings = sorted(read_rows(data_dir, "member_sites"), key=lambda row: row["listing_id"])
     person_site = {(row["team_id"], row["person"]): row["site_id"] for row in listings}
     for row in rows:
+        assert row.site_id == service_site[row.service_id]
         if row.person is None:
-            assert row.status == ("unfilled" if row.service_date else "undated")
+            assert row.to_confirm is False
         else:
-            conditional = allowed[row.team_id, row.service_date, row.person, row.role]
-            assert row.status == ("to_confirm" if conditional else "proposed")
-            assert person_site.get((row.team_id, row.person)) == service_site[row.service_id]
+            assert row.person != ""
+            assert row.to_confirm is allowed[row.team_id, row.service_date, row.person, row.role]
+            assert person_site.get((row.team_id, row.person)) == row.site_id
     duties = Counter((row.team_id, row.service_date, row.person) for row in rows if row.person)
     assert max(duties.values()) == 1
 
@@ -70,7 +71,20 @@ def checked_proposal(spark, data_dir) -> tuple[int, int]:
     seats = Counter(
         (s["team_id"], service_site[s["service_id"]], s["service_date"]) for s in services
     )
-    return len(duties), sum(most_fillable(list(free[day].values()), n) for day, n in seats.items())
+    fillable = {day: most_fillable(list(free[day].values()), n) for day, n in seats.items()}
+    shifts = Counter((row.team_id, row.period, row.person) for row in rows if row.person)
+    for row in rows:
+        day = (row.team_id, row.site_id, row.service_date)
+        assert row.n_filled == fillable[day]
+        for other, roles in free[day].items():
+            if row.role in roles and (row.team_id, row.service_date, other) not in duties:
+                held, spared = (shifts[row.team_id, row.period, who] for who in (row.person, other))
+                assert row.person and held - spared < 2
+    return len(duties), sum(fillable.values())
+
+
+def service(day: int, period: str = "May") -> list[Slot]:
+    return [Slot(day, period, role) for role in ROLE_KEYS]
 
 
 def test_the_proposal_keeps_the_rules_and_fills_all_it_can(spark, messy_dir, medium_dir):
@@ -81,7 +95,7 @@ def test_the_proposal_keeps_the_rules_and_fills_all_it_can(spark, messy_dir, med
 
 def test_month_ends_get_no_more_back_to_back_duties_than_other_dates(spark, medium_dir):
     crews = defaultdict(lambda: defaultdict(set))
-    for row in staffing.balanced_roster_proposal(spark, medium_dir).dropna().collect():
+    for row in staffing.balanced_roster_proposal(spark, medium_dir).dropna(subset="person").collect():
         crews[row.team_id][row.service_date].add(row.person)
     shifts, back_to_back = Counter(), Counter()
     for days in crews.values():
@@ -106,10 +120,12 @@ def test_the_proposal_is_fairer_than_the_typed_roster_and_reproducible(spark, sm
 def test_equal_volunteers_get_equal_shifts_with_rest_and_changing_roles():
     days = [3, 7, 10, 14, 17, 21, 24, 28, 31]
     volunteers = [Volunteer(days, ROLE_KEYS, False) for _ in range(15)]
-    staff_month(dict.fromkeys(days, dict.fromkeys(ROLE_KEYS, 1)), volunteers)
+    services = list(map(service, days))
+    staff(services, volunteers)
     for volunteer in volunteers:
-        served = sorted(volunteer.duties)
-        assert len(served) == 3 and len(set(volunteer.duties.values())) > 1
+        held = [slot for slots in services for slot in slots if slot.holder is volunteer]
+        served = [slot.day for slot in held]
+        assert len(served) == len({slot.role for slot in held}) == 3
         assert all(later - day >= 7 for day, later in zip(served, served[1:]))
 
 
@@ -120,10 +136,45 @@ PEOPLE = st.lists(st.lists(st.sampled_from(ROLE_KEYS), unique=True), max_size=32
 @given(people=PEOPLE, n_services=st.integers(1, 4))
 def test_a_day_is_staffed_with_a_maximum_matching(people, n_services):
     volunteers = [Volunteer([1], roles, False) for roles in people]
-    [crews] = staff_month({1: dict.fromkeys(ROLE_KEYS, n_services)}, volunteers)
-    assert len(set().union(*crews)) == sum(map(len, crews)) == most_fillable(people, n_services)
-    for role, crew in zip(ROLE_KEYS, crews):
-        assert all(role in people[pick] for pick in crew) and len(crew) <= n_services
+    services = [service(1) for _ in range(n_services)]
+    staff(services, volunteers)
+    filled = [slot for slots in services for slot in slots if slot.holder]
+    assert len({slot.holder for slot in filled}) == len(filled) == most_fillable(people, n_services)
+    assert all(slot.role in slot.holder.roles for slot in filled)
+
+
+DAYS = st.integers(1, 8)
+OFFERS = st.tuples(st.sets(DAYS), st.sets(st.sampled_from(ROLE_KEYS)), st.booleans())
+
+
+@settings(database=None, deadline=None, max_examples=300)
+@given(
+    offers=st.lists(OFFERS, max_size=20),
+    dates=st.lists(st.tuples(DAYS, st.sampled_from(["May", "June"])), max_size=12),
+)
+def test_loads_are_even_in_each_period_also_where_periods_share_dates(offers, dates):
+    volunteers = [Volunteer(sorted(days), sorted(roles), flag) for days, roles, flag in offers]
+    services = [service(*when) for when in dates]
+    staff(services, volunteers)
+    filled = [slot for slots in services for slot in slots if slot.holder]
+    serving = {(slot.holder, slot.day) for slot in filled}
+    shifts = Counter((slot.holder, slot.period) for slot in filled)
+    for day, n_services in Counter(day for day, _ in dates).items():
+        free = [volunteer.roles for volunteer in volunteers if day in volunteer.days]
+        assert sum(on == day for _, on in serving) == most_fillable(free, n_services)
+    assert len(serving) == len(filled)
+    for slot in filled:
+        takers = [v for v in volunteers if slot.day in v.days and slot.role in v.roles]
+        assert slot.holder in takers
+        for idle in (v for v in takers if (v, slot.day) not in serving):
+            assert shifts[slot.holder, slot.period] - shifts[idle, slot.period] < 2
+
+
+def test_a_lone_volunteer_goes_through_all_roles():
+    days = [3, 7, 10, 14, 17]
+    services = list(map(service, days))
+    staff(services, [Volunteer(days, ROLE_KEYS, False)])
+    assert {slot.role for slots in services for slot in slots if slot.holder} == set(ROLE_KEYS)
 
 
 def test_vacancies_go_to_distinct_spare_people_who_may_take_them(spark, messy_dir):
