@@ -70,6 +70,54 @@ REAL_TEXTS = {
     The Initial Developer of the Original Code is Acme Looms. Portions created by
     Acme Looms and by the weavers who work there are Copyright (C) 1999. All Rights
     Reserved.""": "MPL-1.1",
+    """Copyright (C) 2012 Acme Looms. All Rights Reserved.
+
+    Permission is hereby granted, free of charge, to any person obtaining a
+    copy of this software and associated documentation files (the
+    "Software"), to deal in the Software without restriction, including
+    without limitation the rights to use, copy, modify, merge, publish,
+    distribute, distribute with modifications, sublicense, and/or sell
+    copies of the Software, and to permit persons to whom the Software is fur-
+    nished to do so, subject to the following conditions:
+
+    The above copyright notice and this permission notice shall be included""": "MIT",
+    """Permission is hereby granted, free of charge, to any person obtaining a copy of this
+    software and associated documentation files (the "Software"), to deal in the Software
+    without restriction, including without limitation the rights to use, copy, modify,
+    merge, publish, distribute, sublicense, and/or sell copies of the Software, and to
+    permit persons to whom the Software is furnished to do so.
+
+    THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND""": "MIT-0",
+    """Permission to use, copy, modify, and/or distribute this
+    software for any purpose with or without fee is hereby granted.
+
+    THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES""": "0BSD",
+    """Permission to use, copy, modify, distribute, and sell this software and its
+    documentation for any purpose is hereby granted without fee, provided that
+    the above copyright notice appear in all copies and that both that
+    copyright notice and this permission notice appear in supporting
+    documentation.
+
+    The above copyright notice and this permission notice shall be included""": "MIT-open-group",
+    """The "Artistic License"
+
+    Preamble
+
+    The intent of this document is to state the conditions under which a
+    Package may be copied, such that the Copyright Holder maintains some
+    semblance of artistic control""": "Artistic-1.0",
+    """Eclipse Public License - v 2.0
+
+    THE ACCOMPANYING PROGRAM IS PROVIDED UNDER THE TERMS OF THIS ECLIPSE
+    PUBLIC LICENSE ("AGREEMENT").""": "EPL-2.0",
+    """COMMON DEVELOPMENT AND DISTRIBUTION LICENSE (CDDL) Version 1.1
+
+    1. Definitions.""": "CDDL-1.1",
+    """By exercising the Licensed Rights (defined below), You accept and agree
+    to be bound by the terms and conditions of this Creative Commons
+    Attribution-NonCommercial-ShareAlike 4.0 International Public License
+    ("Public License").""": "CC-BY-NC-SA-4.0",
+    "This Font Software is licensed under the SIL Open Font License, Version 1.1.": "OFL-1.1",
     "This project is licensed under the MIT License - see the LICENSE file for details.": "MIT",
     "Copyright 2020 Acme, all rights reserved.": "All-Rights-Reserved",
     "Copyright (c) 2020 Acme All Rights Reserved": "All-Rights-Reserved",
