@@ -80,8 +80,10 @@ def _staff_sites(services: DataFrame, volunteers: DataFrame, keys: list[str]) ->
             .append_column("n_filled", pa.array([n_filled[day] for day in days], pa.int64()))
         )
 
-    by_site = services.groupBy(*_SITE).cogroup(volunteers.groupBy(*_SITE))
-    return by_site.applyInArrow(staff_site, _STAFFED)
+    # A site is few bytes but much work, so Spark must not merge these tasks by their size.
+    n_tasks = int(services.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sites, offers = (r.repartition(n_tasks, *_SITE).groupBy(*_SITE) for r in (services, volunteers))
+    return sites.cogroup(offers).applyInArrow(staff_site, _STAFFED)
 
 
 def balanced_roster_proposal(
@@ -102,7 +104,7 @@ def balanced_roster_proposal(
     trained for the role, they are not away, and no department that blocks or must confirm their
     shifts has them that day. Nobody gets two slots on one date, and undated services stay vacant.
     ``n_filled`` counts the filled slots of the site and date, and no roster could fill more. No
-    slot could go to someone idle that day who has at least two shifts fewer in the service's period.
+    slot could go to someone idle that day with at least two shifts fewer in the service's period.
     Where that leaves a choice, people get rest between duties, also across month ends, and changing
     roles. ``to_confirm`` marks the shifts that another department must agree to.
 

@@ -95,7 +95,8 @@ def test_the_proposal_keeps_the_rules_and_fills_all_it_can(spark, messy_dir, med
 
 def test_month_ends_get_no_more_back_to_back_duties_than_other_dates(spark, medium_dir):
     crews = defaultdict(lambda: defaultdict(set))
-    for row in staffing.balanced_roster_proposal(spark, medium_dir).dropna(subset="person").collect():
+    proposed = staffing.balanced_roster_proposal(spark, medium_dir)
+    for row in proposed.dropna(subset="person").collect():
         crews[row.team_id][row.service_date].add(row.person)
     shifts, back_to_back = Counter(), Counter()
     for days in crews.values():
