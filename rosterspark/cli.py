@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterspark.catalog import QUERIES, STREAMS
-from rosterspark.jobs import ingest, intake, monthly, publishing, redesign, review, site
+from rosterspark.jobs import audit, ingest, intake, monthly, publishing, redesign, review, site
 from rosterspark.operators.rendering import HTML, Layout
 from rosterspark.session import build_session
 from rosterspark.sources.folders import ScheduleFolder, read_schedule_folder
@@ -149,6 +149,17 @@ def release_design(args: argparse.Namespace) -> None:
     _fail_on(store.read(redesign.INVALID_DOCUMENTS), "path", "error_code")
 
 
+def verify(args: argparse.Namespace) -> None:
+    """Print every file of a site that is not as it was released. Fails if there is any."""
+    store = Store(build_session(), args.output)
+    audit.audit_site(store, args.site, layout=_layout(args))
+    findings = store.read(audit.SITE_FINDINGS)
+    for finding in findings.orderBy("path").toLocalIterator():
+        print(f"{finding.path}: {finding.status}")
+    if n_findings := findings.count():
+        raise ValueError(f"{n_findings} file(s) not as released")
+
+
 def follow(args: argparse.Namespace) -> None:
     """Run a streaming job on the files arriving in a folder of tables."""
     spark = build_session()
@@ -233,6 +244,11 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--message", required=True, help="what this release changes")
     options.add_argument("--output", required=True, help="store to record the release in")
 
+    options = command("verify", verify)
+    options.add_argument("--site", required=True, help="folder of released documents and pages")
+    options.add_argument("--output", required=True, help="store that the site was released through")
+    options.add_argument("--template", help="page template; default: that of the last redesign")
+
     options = command("follow", follow)
     options.add_argument("name", choices=STREAMS, metavar="NAME")
     options.add_argument("--input", required=True, help="folder of input tables")

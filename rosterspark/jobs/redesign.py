@@ -31,17 +31,22 @@ INVALID_DOCUMENTS = Table("invalid_site_documents")
 LOCATED_TITLE = HTML.page.replace("<title>{title}", "<title>{title}, {location}")
 
 
+def site_documents(site: Folder) -> DataFrame:
+    """The rows of ``Folder.files`` that are documents, with their ``team_id`` and ``period``."""
+    month = F.regexp_extract("path", r"^[^/]*/(\d{4}-\d\d)/", 1)
+    files = site.files().withColumns(
+        {"team_id": team_of(F.col("path")), "period": F.try_to_date(month, "yyyy-MM")}
+    )
+    return files.dropna().where(F.col("path") == month_file(DOCUMENT))
+
+
 def site_pages(site: Folder) -> DataFrame:
     """The ``(team_id, period, kind, path)`` of each page that a site's documents call for.
 
     ``kind`` is ``month`` or ``home``, and ``n_bytes`` the size of the document. A home page shows
     the month on the team's home note, or if that is gone, the document that was written last.
     """
-    month = F.regexp_extract("path", r"^[^/]*/(\d{4}-\d\d)/", 1)
-    documents = site.files().withColumns(
-        {"team_id": team_of(F.col("path")), "period": F.try_to_date(month, "yyyy-MM")}
-    )
-    documents = documents.dropna().where(F.col("path") == month_file(DOCUMENT))
+    documents = site_documents(site)
     oldest_first = F.sort_array(F.collect_list(F.struct("modified_micros", "period", "n_bytes")))
     teams = dealt_by_count(per_key(documents, ["team_id"], months=oldest_first), documents.count())
     noted = F.filter("months", lambda month: month["period"] == F.col("noted.period"))
