@@ -14,7 +14,15 @@ from rosterspark.functions.documents import role_keys
 from rosterspark.functions.lists import elements
 from rosterspark.model import BLOCKING_DEPARTMENTS, PERSON, PERSON_DAY, PERSON_ROLE, ROLES, Role
 from rosterspark.operators.intervals import absence_spells
-from rosterspark.operators.keyed import join_on, look_up, lookup_table, per_key, stack
+from rosterspark.operators.keyed import (
+    in_ranges,
+    join_on,
+    key_hash,
+    look_up,
+    lookup_table,
+    per_key,
+    stack,
+)
 
 
 def named(rows: DataFrame) -> DataFrame:
@@ -44,6 +52,17 @@ def ranked_answers(answers: DataFrame) -> DataFrame:
     return dated(answers).selectExpr("*", "struct(answered_at, answer_id, available) AS answer")
 
 
+def per_person_day(rows: DataFrame, /, **aggregates: Column) -> DataFrame:
+    """One row per person and date, with its ``month``, laid out for storing.
+
+    A team's rows come out near each other and a person's side by side, which keeps files and later
+    shuffles small.
+    """
+    days = in_ranges(rows, PERSON_DAY).groupBy(key_hash(PERSON), *PERSON_DAY)
+    days = days.agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+    return with_month(days).select(*PERSON_DAY, "month", *aggregates)
+
+
 def latest_answers(answers: DataFrame) -> DataFrame:
     """Each person's last word on each date: ``answered_at``, ``answer_id`` and ``available``."""
     last = per_key(ranked_answers(answers), PERSON_DAY, answer=F.max("answer"))

@@ -9,6 +9,7 @@ execution splits an oversized join partition only when both sides come straight
 not when one side reuses the partitioning of an aggregate.
 """
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -20,11 +21,28 @@ _HASH = "_key_hash"
 # The most keys that are ever broadcast, at eight bytes each.
 MAX_BROADCAST_KEYS = 2_000_000
 
+# About how many rows a task gets where the number of tasks follows the number of rows.
+TASK_ROWS = 500_000
+
 
 def key_hash(keys: Sequence[str]) -> Column:
     return F.expr(f"hash({', '.join(f'`{key}`' for key in keys)})")
 
 
+def _n_tasks(rows: DataFrame) -> int:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil(rows.count() / TASK_ROWS), cores)
+
+
+def in_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal rows out by ranges of their key, after which grouping by it needs no other shuffle.
+
+    Neighbouring keys stay together, so they compress well, and a large team is still cut into
+    several tasks. ``rows`` are counted and sampled first, so they should be cheap to read.
+    """
+    return rows.repartitionByRange(_n_tasks(rows), *keys)
+
+
 def lookup_table(rows: DataFrame, keys: Sequence[str], /, **aggregates: Column) -> DataFrame:
     """``per_key`` for use in ``look_up``. It keeps the hash that its rows are partitioned by."""
     named = (aggregate.alias(name) for name, aggregate in aggregates.items())

@@ -155,13 +155,22 @@ class Store:
         """
         if table not in self:
             return rows.limit(0)
-        extent, sizes = extent or Extent(rows, table.month), self._entry(table.name)["folders"]
-        is_small = sum(sizes[folder] for folder in filter(extent.touches, sizes)) <= SMALL_BYTES
+        extent = extent or Extent(rows, table.month)
+        return self._current(table, extent.touches, self._near(table, rows, by, extent))
 
-        def near_batch(scan: DataFrame) -> DataFrame:
-            return scan if is_small else narrowed(scan, rows, by or table.key, extent.n_rows)
+    def versions_near(
+        self, table: Table, rows: DataFrame, extent: Extent | None = None
+    ) -> DataFrame:
+        """``read_near`` together with the rows that were replaced since, which takes no shuffle.
 
-        return self._current(table, extent.touches, near_batch)
+        It serves values that only ever grow, whose current version is the greatest. Rows with a
+        null in their key match nothing and are left out.
+        """
+        if table not in self:
+            return rows.limit(0)
+        extent = extent or Extent(rows, table.month)
+        scan = self._scan(table, list(filter(extent.touches, self._entry(table.name)["folders"])))
+        return self._near(table, rows, (), extent)(scan.dropna(subset=list(table.key)))
 
     def unseen(self, table: Table, rows: DataFrame, extent: Extent | None = None) -> DataFrame:
         """Those of ``rows`` whose key is not stored yet."""
@@ -225,6 +234,15 @@ class Store:
             partitions = [] if written.isEmpty() else [""]
         return {f"{run}/{partition}": (target / partition).size() for partition in partitions}
 
+    def _near(
+        self, table: Table, rows: DataFrame, by: Sequence[str], extent: Extent
+    ) -> Callable[[DataFrame], DataFrame]:
+        """What filters a scan of the table by the keys of ``rows``, if that is worth while."""
+        sizes = self._entry(table.name)["folders"]
+        if sum(sizes[folder] for folder in filter(extent.touches, sizes)) <= SMALL_BYTES:
+            return lambda scan: scan
+        return lambda scan: narrowed(scan, rows, by or table.key, extent.n_rows)
+
     def _current(
         self, table: Table, wanted: Callable[[str], bool], narrow: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rosterspark.functions.dates import month_of
 from rosterspark.model import PERSON_DAY, ROLES, TEAM_DAY
-from rosterspark.operators.facts import ranked_answers, with_month
-from rosterspark.operators.keyed import join_on, per_key
-from rosterspark.session import checkpoint
+from rosterspark.operators.facts import per_person_day, ranked_answers, with_month
+from rosterspark.operators.keyed import stack
+from rosterspark.session import checkpoint, restaged
 from rosterspark.sources.store import Change, Extent, Store, Table
 from rosterspark.streaming.counters import add_counts
 from rosterspark.streaming.feed import Feed, replay
@@ -30,15 +30,21 @@ def follow_headcounts(feed: Feed, store: Store) -> StreamingQuery:
     """Count people by their standing answer for each team and date.
 
     An answer that supersedes the stored one adds one to its own count and takes one from the
-    other's, so a batch never has to recount the people who did not answer in it.
+    other's, so a batch never has to recount the people who did not answer in it. New and stored
+    answers meet in a single shuffle.
     """
+    moved = None
 
     def changes(answers: DataFrame) -> list[Change]:
-        key, extent = STANDING_ANSWERS.address, Extent(answers, "month")
-        arrived = per_key(answers, key, answer=F.max("answer"))
-        stored = store.read_near(STANDING_ANSWERS, answers, extent=extent)
-        compared = join_on(arrived, stored.withColumnRenamed("answer", "old"), key, "left")
-        moved = checkpoint(compared.where("old IS NULL OR answer > old"))
+        nonlocal moved
+        extent = Extent(answers, "month")
+        stored = store.versions_near(STANDING_ANSWERS, answers, extent)
+        compared = per_person_day(
+            stack(answers, stored.withColumnRenamed("answer", "old")),
+            answer=F.max("answer"),
+            old=F.max("old"),
+        )
+        moved = restaged(moved or answers, compared.where("old IS NULL OR answer > old"))
         deltas = {
             name: F.count_if(F.expr(f"answer.available IS {value}"))
             - F.count_if(F.expr(f"old IS NOT NULL AND old.available IS {value}"))

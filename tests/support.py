@@ -1,8 +1,10 @@
 """Building small tables and comparing results."""
 
 import json
+import uuid
 from collections import Counter
-from datetime import datetime, timedelta
+from collections.abc import Callable
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import duckdb
@@ -70,6 +72,35 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
+    """Run an action, and return the metrics of each of its stages."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(group)
+    try:
+        action()
+    finally:
+        context.removeJobTag(group)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return [core.statusStore().lastStageAttempt(stage) for stage in stages]
+
+
+def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, action))
+
+
+def survey_round(number: int, n_people: int) -> list[dict]:
+    """One made-up answer per person for the same date. Odd rounds say yes, and later ones win."""
+    moment = datetime(2026, 4, 1) + timedelta(hours=number)
+    shared = {"team_id": "team", "service_date": date(2026, 5, 3), "available": number % 2 == 1}
+    shared |= {"answered_at": moment, "received_at": moment}
+    return [
+        {"answer_id": number * n_people + n, "person": f"P{n}", **shared} for n in range(n_people)
+    ]
+
+
 def file_times(folder: Path) -> dict[str, int]:
     """When each file below a folder was last written."""
     files = (path for path in folder.rglob("*") if path.is_file())

@@ -18,8 +18,10 @@ from tests.support import (
     bag,
     physical_plan,
     read_rows,
+    rows_shuffled,
     save,
     stated,
+    survey_round,
     write_table,
 )
 
@@ -88,6 +90,22 @@ def test_a_replay_takes_several_batches_and_sets_late_answers_aside(spark, messy
     assert_same_rows(store.read(answers.LATE_ANSWERS), late.toArrow())
 
 
+def test_revised_answers_are_shuffled_once_to_update_the_headcounts(spark, store, tmp_path):
+    def follow(number):
+        file = tmp_path / f"survey_answers.parquet/{number}.parquet"
+        write_table(file, "survey_answers", survey_round(number, 500))
+        answers.follow_headcounts(Feed(Tables(spark, tmp_path)), store).awaitTermination()
+
+    follow(1)
+    follow(2)
+    with with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        # Two stored rounds and the new one, and the new one again to be written by month.
+        assert 2_000 <= rows_shuffled(spark, lambda: follow(3)) < 2_100
+    follow(0)
+    assert bag(answers.headcounts(store), "n_yes", "n_no", "n_blank") == {(500, 0, 0): 1}
+    assert bag(store.read(answers.STANDING_ANSWERS), "answer.available") == {(True,): 500}
+
+
 def test_a_batch_with_many_lookups_is_still_read_once(messy, store):
     stream = alerts.follow_commitment_conflicts(Replay(messy, n_batches=2), store)
     stream.awaitTermination()
