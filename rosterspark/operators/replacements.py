@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from rosterspark.functions.lists import first_that_applies
 from rosterspark.functions.text import is_named
-from rosterspark.model import NOTICE_ORDER, PERSON_DAY, PERSON_ROLE, TEAM_DAY
+from rosterspark.model import NOTICE_ORDER, PERSON, PERSON_DAY, PERSON_ROLE, TEAM_DAY
 from rosterspark.operators import graphs
 from rosterspark.operators.facts import dated, named
-from rosterspark.operators.keyed import flagged, having, join_on, lacking, per_key
+from rosterspark.operators.keyed import flagged, having, join_on, lacking, per_key, stack
 from rosterspark.operators.rules import SHIFT
 from rosterspark.session import checkpoint
 
@@ -69,19 +69,40 @@ def cover_options(entries: DataFrame, services: DataFrame, restrictions: DataFra
 
     They must be trained for the role, and have no shift in that service or in the team that day,
     which rules out the holder too. A name that is listed twice keeps its first position.
+
+    Each listed name is checked once per service. Names are paired with the service's shifts last,
+    so the pairs are never shuffled.
     """
-    crews = named(entries).groupBy("service_id").agg(F.collect_set("person").alias("crew"))
-    candidates = (
-        _with_standby(dated(entries), services)
-        .join(crews, "service_id")
-        .withColumn("candidate", F.explode(F.array_except("standby", "crew")))
-        .where("candidate != ''")
-        .selectExpr(
-            *SHIFT, "int(array_position(standby, candidate) - 1) AS standby_pos", "candidate"
-        )
+    crews = named(entries).groupBy("service_id")
+    crews = crews.agg(
+        F.collect_set("person").alias("crew"), F.collect_set(F.struct(*TEAM_DAY)).alias("days")
+    )
+    listed = (
+        _with_standby(crews, services)
+        .selectExpr("service_id", "standby", "crew", "inline(days)")
+        .withColumn("person", F.explode(F.array_except("standby", "crew")))
+        .withColumn("standby_pos", F.expr("int(array_position(standby, person) - 1)"))
+    )
+    # The calendar and the roles bound a person's two lists.
+    people = per_key(
+        stack(dated(entries).select(*PERSON_DAY), restrictions.select(*PERSON_ROLE)),
+        PERSON,
+        busy=F.collect_set("service_date"),
+        barred=F.collect_set("role"),
+    )
+    free = (
+        join_on(dated(listed), people, PERSON, "left")
+        .where("array_contains(busy, service_date) IS NOT TRUE")
+        .withColumn("day", F.struct(*TEAM_DAY))
+        .selectExpr("service_id", "day", "standby_pos", "person AS candidate", "barred")
+    )
+    return (
+        dated(entries)
+        .join(free, "service_id")
+        .where("team_id <=> day.team_id AND service_date = day.service_date")
+        .where("array_contains(barred, role) IS NOT TRUE")
+        .select(*SHIFT, "standby_pos", "candidate")
     )
-    free = lacking(candidates, _about(entries, "candidate"), [*TEAM_DAY, "candidate"])
-    return _trained(free, restrictions)
 
 
 def dropout_alerts(

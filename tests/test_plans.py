@@ -1,8 +1,25 @@
 """The shape of plans that matter at scale."""
 
+from datetime import date
+
+from rosterspark.operators.replacements import cover_options
 from rosterspark.plans import staffing
-from tests.support import physical_plan
+from rosterspark.session import with_settings
+from tests.support import physical_plan, rows_shuffled, table
 
 
 def test_the_answers_are_shuffled_once_to_look_up_availability(spark, messy_dir):
     assert physical_plan(staffing.unavailable_assignments(spark, messy_dir)).count("Exchange") == 2
+
+
+def test_pairs_of_shifts_and_standby_names_are_never_shuffled(spark):
+    day = {"service_id": 1, "team_id": "team", "service_date": date(2026, 5, 3)}
+    shifts = [{"entry_id": n, "role": f"R{n}", "person": f"P{n}", **day} for n in range(20)]
+    options = cover_options(
+        table(spark, "shift_entries", shifts),
+        table(spark, "draft_services", [{"standby": [f"S{n}" for n in range(50)], **day}]),
+        table(spark, "restrictions", [{"team_id": "team", "person": "S0", "role": "R0"}]),
+    )
+    with with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert rows_shuffled(spark, options.collect) < 200
+    assert options.count() == 20 * 50 - 1
