@@ -9,8 +9,19 @@ from pyspark.sql import functions as F
 from rosterspark.jobs import ingest, intake, monthly, publishing, releases, rosters
 from rosterspark.operators import totals
 from rosterspark.operators.parsing import parse_saves, with_sections
+from rosterspark.session import with_settings
 from rosterspark.sources.store import Store
-from tests.support import assert_same_rows, bag, document, save, stated, stored_contents, table
+from tests.support import (
+    assert_same_rows,
+    bag,
+    document,
+    rows_shuffled,
+    save,
+    stated,
+    stored_contents,
+    survey_round,
+    table,
+)
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -115,6 +126,20 @@ def test_rejected_answers_are_kept_once_with_their_reason(messy, store):
     assert counted + len(rejected) == answers.distinct().count()
 
 
+def test_a_load_of_answers_shuffles_each_stored_row_once(spark, store):
+    def load(*rounds):
+        rows = [answer for number in rounds for answer in survey_round(number, 500)]
+        rosters.load_answers(table(spark, "survey_answers", rows), store)
+
+    load(1, 1)
+    load(1, 2)
+    with with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        # Two stored rounds; the new one three times, and twice as bare ids.
+        assert rows_shuffled(spark, lambda: load(3)) < 3_600
+    load(0, 2)
+    assert bag(store.read(rosters.AVAILABILITY), "available", "n_answers") == {(True, 4): 500}
+
+
 def test_a_notice_waits_for_its_shift_and_an_older_one_never_wins(spark, store):
     day = {"team_id": "team", "service_date": date(2026, 5, 3)}
 
