@@ -43,10 +43,20 @@ def in_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartitionByRange(_n_tasks(rows), *keys)
 
 
-def lookup_table(rows: DataFrame, keys: Sequence[str], /, **aggregates: Column) -> DataFrame:
-    """``per_key`` for use in ``look_up``. It keeps the hash that its rows are partitioned by."""
+def _aggregated(hashed: DataFrame, keys: Sequence[str], aggregates: dict[str, Column]) -> DataFrame:
     named = (aggregate.alias(name) for name, aggregate in aggregates.items())
-    return rows.withColumn(_HASH, key_hash(keys)).groupBy(_HASH, *keys).agg(*named)
+    return hashed.groupBy(_HASH, *keys).agg(*named)
+
+
+def lookup_table(rows: DataFrame, keys: Sequence[str], /, **aggregates: Column) -> DataFrame:
+    """One row per key, for keys that seldom repeat. It keeps the hash that ``look_up`` joins on.
+
+    Combining such rows before the shuffle saves little, and has each task hold a whole split of the
+    input, however many rows that is. So they are counted, and shuffled first into as many tasks as
+    ``TASK_ROWS`` calls for.
+    """
+    hashed = rows.withColumn(_HASH, key_hash(keys))
+    return _aggregated(hashed.repartition(_n_tasks(rows), _HASH, *keys), keys, aggregates)
 
 
 def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -59,7 +69,7 @@ def per_key(rows: DataFrame, keys: Sequence[str], /, **aggregates: Column) -> Da
     """One row per key with the named aggregates, combined on the map side before the shuffle."""
     if not aggregates:
         return rows.select(key_hash(keys).alias(_HASH), *keys).distinct().drop(_HASH)
-    return lookup_table(rows, keys, **aggregates).drop(_HASH)
+    return _aggregated(rows.withColumn(_HASH, key_hash(keys)), keys, aggregates).drop(_HASH)
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

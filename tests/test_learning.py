@@ -15,7 +15,7 @@ from rosterspark.plans import predictions
 from rosterspark.plans.predictions import CUTOFF
 from rosterspark.sources.tables import Tables
 from rosterspark.statements import statement
-from tests.support import assert_same_rows, bag, run_sql, stated, table
+from tests.support import assert_same_rows, bag, run_sql, stages_of, stated, survey_round, table
 
 
 @pytest.fixture
@@ -149,3 +149,15 @@ def test_models_fall_back_when_there_is_nothing_to_learn_from(messy):
     assert volunteer_segments(answers, min_answers=99).isEmpty()
     alike = volunteer_segments(answers.withColumn("available", F.lit(True)), min_answers=1)
     assert set(bag(alike, "segment")) == {(0,)}
+
+
+def test_more_answers_make_more_tasks_rather_than_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr("rosterspark.operators.keyed.TASK_ROWS", 200, raising=False)
+    answers = table(spark, "survey_answers", survey_round(1, 4_000))
+    shift = {"entry_id": 1, "team_id": "team", "person": "P0", "service_date": date(2026, 5, 3)}
+    entries, notices = table(spark, "shift_entries", [shift]), table(spark, "dropouts", [])
+    stages = stages_of(spark, lambda: dropout_risk(entries, notices, answers, CUTOFF).collect())
+    rows_per_task = [stage.shuffleReadRecords() / max(stage.numTasks(), 1) for stage in stages]
+    assert 100 < max(rows_per_task) <= 200
+    [scan] = [stage for stage in stages if stage.shuffleWriteRecords() >= 4_000]
+    assert scan.peakExecutionMemory() == 0
