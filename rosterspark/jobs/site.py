@@ -27,7 +27,7 @@ from rosterspark.operators.history import with_digest
 from rosterspark.operators.keyed import having, join_on, lacking, latest, per_key
 from rosterspark.operators.parsing import parse_saves, valid_saves, with_sections
 from rosterspark.operators.rendering import HTML, Layout, page
-from rosterspark.session import checkpoint
+from rosterspark.session import checkpoint, staged
 from rosterspark.sources.files import Folder, dealt_by_count
 from rosterspark.sources.folders import body_of, month_file, team_file
 from rosterspark.sources.store import Extent, Store, Table
@@ -66,9 +66,27 @@ def digest_on_site(site: Folder) -> Column:
     return F.sha2(site.content(month_file(DOCUMENT)), 256)
 
 
+def _screened(saves: DataFrame) -> DataFrame:
+    """The saves with the ``reason`` to refuse each, if any, and a ``row_id`` to tell copies apart.
+
+    They are staged by column, so only the step that writes the files reads the bodies again.
+    """
+    reason = F.coalesce("error_code", F.expr("if(message != '', NULL, 'no_message')"))
+    return staged(
+        with_sections(with_digest(parse_saves(saves))).select(
+            *_RELEASE,
+            "source_file",
+            "body",
+            title().alias("title"),
+            reason.alias("reason"),
+            F.monotonically_increasing_id().alias("row_id"),
+        )
+    )
+
+
 def _due(releasable: DataFrame, extent: Extent, store: Store, site: Folder) -> DataFrame:
     """Each team-month's latest save, unless its body is both on the site and on record."""
-    newest = latest(releasable.select(*_RELEASE, "body", "document"), TEAM_MONTH, SAVE_ORDER)
+    newest = latest(releasable.select(*_RELEASE, "title", "row_id"), TEAM_MONTH, SAVE_ORDER)
     recorded = store.read_near(SITE_PAGES, releasable, extent=extent)
     recorded = recorded.selectExpr(*TEAM_MONTH, "digest AS recorded")
     return (
@@ -78,6 +96,16 @@ def _due(releasable: DataFrame, extent: Extent, store: Store, site: Folder) -> D
     )
 
 
+def _write_months(saves: DataFrame, due: DataFrame, html: Column, site: Folder) -> int:
+    """Write the page and document of the valid saves that are due. A page is made in passing."""
+    if not (n_due := due.count()):
+        return 0
+    bodies = dealt_by_count(saves.select("row_id", *TEAM_MONTH, "body"), n_due, "row_id")
+    bodies = bodies.join(due.select("row_id").hint("shuffle_hash"), "row_id")
+    documents = with_sections(bodies.withColumn("document", F.parse_json("body")))
+    return site.write(documents, (month_file(PAGE), html), (month_file(DOCUMENT), F.col("body")))
+
+
 def _new_homes(written: DataFrame, n_written: int, store: Store, site: Folder) -> DataFrame:
     """``(team_id, home)`` for the teams that got a page: the latest save among all their pages.
 
@@ -117,25 +145,22 @@ def release_to_site(
     Without a ``layout``, pages get the ``current_design``.
     """
     site, html = Folder(store.spark, folder), page(roles, layout or current_design(store))
-    reason = F.coalesce("error_code", F.expr("if(message != '', NULL, 'no_message')"))
-    parsed = checkpoint(with_digest(parse_saves(saves)).withColumn("reason", reason))
+    parsed = _screened(saves)
     releasable = parsed.where("reason IS NULL")
     extent = Extent(releasable, "period")
     due = checkpoint(
-        with_sections(_due(releasable, extent, store, site)).select(
+        _due(releasable, extent, store, site).select(
             *_RELEASE,
-            title().alias("title"),
+            "title",
             F.lit(store.version + 1).alias("written_by"),
             F.isnull("recorded").alias("is_first"),
-            "body",
-            html.alias("html"),
+            "row_id",
         )
     )
-    files = ((month_file(PAGE), F.col("html")), (month_file(DOCUMENT), F.col("body")))
-    n_files = site.write(due, *files)
+    n_files = _write_months(releasable, due, html, site)
     n_files += _write_homes(_new_homes(due, extent.n_rows, store, site), site)
 
-    releases = due.drop("body", "html")
+    releases = due.drop("row_id")
     refused = parsed.where("reason IS NOT NULL").select(
         "save_id", "team_id", "source_file", "reason", month_of("saved_at").alias("saved_in")
     )

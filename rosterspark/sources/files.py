@@ -5,12 +5,13 @@ choose the names of their files. So these tasks reach the file system through Ar
 of files is ever collected.
 
 A file weighs its bytes plus a fixed cost for opening it. Tasks, and the batches within a task, are
-cut by that weight, so neither many small files nor a few large ones overload them. A task works on
-several files at once, because on an object store most of the time goes by in waiting.
+cut by that weight, so neither many small files nor a few large ones overload them. Where most of
+the time goes by in waiting, as on an object store, a task works on several files at once.
 """
 
 import math
 import os
+import time
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -33,6 +34,9 @@ TASK_BYTES = 128 << 20
 BATCH_BYTES = 16 << 20
 FILES_AT_ONCE = 16
 
+# A file system is slow once so many calls in a row have each taken this long.
+_SLOW_CALLS, _SLOW_SECONDS = 8, 0.002
+
 # No value in Spark can be longer than this.
 _LONGEST_VALUE = 2**31 - 16
 
@@ -54,6 +58,22 @@ class Disk:
 
     def __init__(self, uri: str):
         self._system, self._root = FileSystem.from_uri(uri)
+        self._n_slow_calls = 0
+
+    def each(self, action: Callable, *arguments: list) -> list:
+        """``map`` for work on files, which is ``overlapped`` once the file system proves slow.
+
+        On a fast one, switching between threads costs several times as much as the calls do.
+        """
+        results = []
+        for values in zip(*arguments):
+            if self._n_slow_calls >= _SLOW_CALLS:
+                return results + overlapped(action, *(a[len(results) :] for a in arguments))
+            start = time.perf_counter()
+            results.append(action(*values))
+            is_slow = time.perf_counter() - start >= _SLOW_SECONDS
+            self._n_slow_calls = self._n_slow_calls + 1 if is_slow else 0
+        return results
 
     def entries(self, path: str) -> Iterator[dict]:
         """What a folder holds, or the file itself if it is one."""
@@ -117,7 +137,7 @@ def _list(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatc
         listings = (disk.entries(path) for batch in batches for path in batch["path"].to_pylist())
         while some := list(islice(listings, FILES_AT_ONCE)):
             # It is a listing's first entry that has to wait for the file system.
-            yield from filter(None, overlapped(lambda listing: next(listing, None), some))
+            yield from filter(None, disk.each(lambda listing: next(listing, None), some))
             yield from (entry for listing in some for entry in listing)
 
     found = entries()
@@ -132,7 +152,7 @@ def _write(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBat
         return sum(map(disk.write, paths_and_texts[::2], paths_and_texts[1::2]))
 
     for batch in batches:
-        written = overlapped(write_row, *(column.to_pylist() for column in batch.columns))
+        written = disk.each(write_row, *(column.to_pylist() for column in batch.columns))
         yield pa.record_batch({"files": [sum(written)]})
 
 
@@ -140,9 +160,12 @@ def _n_tasks(spark: SparkSession, weight: int) -> int:
     return max(math.ceil(weight / TASK_BYTES), spark.sparkContext.defaultParallelism)
 
 
-def dealt_by_count(rows: DataFrame, n_files: int) -> DataFrame:
-    """Rows that stand for so many small files, spread evenly over as many tasks as those need."""
-    return rows.repartition(_n_tasks(rows.sparkSession, n_files * OPEN_COST_BYTES))
+def dealt_by_count(rows: DataFrame, n_files: int, *keys: str) -> DataFrame:
+    """Rows that stand for so many small files, spread evenly over as many tasks as those need.
+
+    If they are dealt by unique ``keys``, a join on those need not shuffle them again.
+    """
+    return rows.repartition(_n_tasks(rows.sparkSession, n_files * OPEN_COST_BYTES), *keys)
 
 
 def dealt_by_size(files: DataFrame) -> DataFrame:
@@ -190,7 +213,7 @@ class Folder:
             disk = Disk(uri)
             for paths, sizes in batches:
                 for run in batches_by_weight(sizes.to_numpy(), batch_bytes):
-                    yield pa.array(overlapped(disk.read, paths[run].to_pylist()), pa.binary())
+                    yield pa.array(disk.each(disk.read, paths[run].to_pylist()), pa.binary())
 
         size = F.lit(0) if n_bytes is None else F.zeroifnull(n_bytes)
         return F.arrow_udf(read, "binary").asNondeterministic()(path, size.cast("long"))

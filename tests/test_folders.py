@@ -3,7 +3,9 @@
 import json
 import os
 from datetime import datetime
-from threading import Barrier
+from itertools import count
+from threading import Barrier, get_ident
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -141,6 +143,15 @@ def test_a_task_waits_for_several_files_at_once():
     assert sorted(arrivals) == list(range(together.parties))
 
 
+@pytest.mark.parametrize(("seconds", "n_in_turn"), [(0.0001, 100), (0.02, 8)])
+def test_files_go_to_threads_only_where_calls_are_slow(tmp_path, monkeypatch, seconds, n_in_turn):
+    clock = count(step=seconds)
+    monkeypatch.setattr(file_access, "time", SimpleNamespace(perf_counter=lambda: next(clock)))
+    done = file_access.Disk(tmp_path.as_uri()).each(lambda n: (n, get_ident()), list(range(100)))
+    numbers, threads = zip(*done)
+    assert numbers == tuple(range(100)) and threads.count(get_ident()) == n_in_turn
+
+
 def drafted(tables):
     staffed = nesting.staffed_services(tables["draft_services"], tables["shift_entries"])
     return nesting.nest_drafts(tables["roster_drafts"], staffed)

@@ -1,10 +1,12 @@
 """Changing the design of a site. All saves and damaged files here are made up."""
 
+import random
+
 import pytest
 
 from rosterspark.jobs import redesign, site
 from rosterspark.sources.store import Store
-from tests.support import bag, document, file_times, save, table
+from tests.support import bag, document, file_times, save, stages_of, table
 
 TEMPLATE = "<title>{month} {year}</title>{{new}} {motto}"
 MAY, JUNE, HOME = "team_id=team/2026-05", "team_id=team/2026-06", "team_id=team"
@@ -72,3 +74,12 @@ def test_nothing_is_written_without_a_message_or_a_usable_template(store, folder
     with pytest.raises(FileNotFoundError):
         redesign.release_design(TEMPLATE, "m", store, tmp_path / "nowhere")
     assert file_times(tmp_path) == before
+
+
+def test_the_documents_of_a_site_are_shuffled_once(spark, store, tmp_path):
+    mottos = [random.Random(n).randbytes(20_000).hex() for n in range(10)]
+    saves = [save(n, document(verso=motto), team_id=str(n)) for n, motto in enumerate(mottos)]
+    saves, folder = table(spark, "schedule_files", saves), tmp_path / "site"
+    stages = stages_of(spark, lambda: site.release_to_site(saves, store, folder))
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < 1.5 * sum(map(len, mottos))
+    assert all(motto in pages(folder)[f"team_id={n}"] for n, motto in enumerate(mottos))
