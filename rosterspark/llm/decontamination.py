@@ -38,8 +38,8 @@ from rosterspark.llm.latent import (
     Passages,
     distinct_terms,
     fit_space,
+    hashed_corpus,
     hashed_terms,
-    sample_passages,
     term_weights,
 )
 from rosterspark.llm.scaling import settled, settled_in_turn
@@ -420,7 +420,8 @@ class LeakSearch:
         self, docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()
     ):
         self._texts, self._settings = docs.select(F.col("doc_id").cast("long"), "text"), settings
-        self._weights = term_weights(self._texts, settings.latent)
+        self._hashed = hashed_corpus(self._texts, settings.latent)
+        self._weights = term_weights(self._hashed, settings.latent)
         answer = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
         self._items = benchmark.select(
             F.col("item_id").cast("long"), "text", answer.cast("string").alias("answer")
@@ -428,9 +429,12 @@ class LeakSearch:
 
     def common_items(self) -> DataFrame:
         """The items that are not searched for, because any text might hold their words."""
+        return self._distinct_items(common=True)
+
+    def _distinct_items(self, common: bool) -> DataFrame:
         is_common = partial(_too_common, weights=self._weights, settings=self._settings)
         return self._items.distinct().mapInArrow(
-            lambda batches: (chunk.filter(is_common(chunk["text"])) for chunk in chunks(batches)),
+            lambda batches: (c.filter(is_common(c["text"]) == common) for c in chunks(batches)),
             self._items.schema,
         )
 
@@ -471,11 +475,10 @@ class LeakSearch:
                 yield items.sort_by([(name, "ascending") for name in items.column_names])
 
     def _fit(self, items: pa.Table, n_blocks: int) -> _Model:
-        """Fit the space and its cells. Dealt by hash, one block is a sample of all items."""
+        """Fit the space to all documents and items, and the centres of its cells to one block."""
         latent = self._settings.latent
         passages = Passages(Words.normalised(items["text"].combine_chunks()), latent)
-        sample = sample_passages(self._texts, latent)
-        space = fit_space(sample, passages.terms(), self._weights, latent)
+        space = fit_space(self._hashed, self._distinct_items(common=False), self._weights, latent)
         vectors = space.embed_all(passages)
         return _Model(space, Cells.fit(vectors, n_blocks * len(vectors), self._settings.n_probes))
 

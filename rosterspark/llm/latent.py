@@ -9,14 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterspark.llm.scaling import released_shuffles, settled
-from rosterspark.llm.words import Words, chunks, mix, offsets_of, unrolled
+from rosterspark.llm.words import Words, chunk_slices, chunks, offsets_of, unrolled
 from rosterspark.session import ship_library
 
 # A sum over all tasks is cut into this many slabs, which are added up side by side.
 _SLABS = 64
 _EXTRA_DIRECTIONS = 8
 _PASSAGES_AT_ONCE = 512
-_PASSAGES_PER_TASK = 8_192
+_HALVES_PER_SUM = 24_576
+_WORDS_AT_ONCE = 1_024
 
 
 @dataclass(frozen=True)
@@ -24,14 +25,13 @@ class LatentSettings:
     """A passage begins every ``stride`` words and is twice that long.
 
     Words are hashed to ``n_terms`` terms, whose weights are counted over the whole corpus. The
-    ``rank`` directions are fitted in ``passes`` passes over at most ``sample_passages`` passages.
+    ``rank`` directions are fitted in ``passes`` passes over all of its passages.
     """
 
     stride: int = 16
     n_terms: int = 1 << 14
     rank: int = 128
     passes: int = 2
-    sample_passages: int = 16_000
 
 
 def hashed_terms(hashes: np.ndarray, settings: LatentSettings) -> np.ndarray:
@@ -130,85 +130,146 @@ def _sum_over_tasks(
     return np.frombuffer(b"".join(slabs.sort_by("slab")["values"].to_pylist()), dtype)
 
 
+def _hashed(texts: DataFrame, settings: LatentSettings) -> DataFrame:
+    """The terms of each text that has any, as the bytes of its ``halves``."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            if len(passages := Passages(Words.normalised(chunk["text"]), settings)):
+                halves = passages.halves.astype(np.min_scalar_type(settings.n_terms - 1))
+                parts = np.split(halves, passages.first[passages.start == 0][1:])
+                yield pa.record_batch({"halves": [part.tobytes() for part in parts]})
+
+    if texts.columns == ["halves"]:
+        return texts
+    return texts.select("text").mapInArrow(cut, "halves BINARY")
+
+
+def hashed_corpus(docs: DataFrame, settings: LatentSettings) -> DataFrame:
+    """The texts stored as terms. ``term_weights`` and ``fit_space`` read these much faster."""
+    ship_library(docs.sparkSession)
+    return settled(_hashed(docs, settings))
+
+
+def _unpacked(
+    batches: Iterator[pa.RecordBatch], settings: LatentSettings
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The halves of each chunk of hashed texts, and whether a passage begins at each of them."""
+    term = np.min_scalar_type(settings.n_terms - 1)
+    half_bytes = settings.stride * term.itemsize
+    for batch in batches:
+        for rows in chunk_slices(batch["halves"], _HALVES_PER_SUM * half_bytes * 3 // 4):
+            texts = batch["halves"][rows].to_pylist()
+            halves = np.frombuffer(b"".join(texts), term).reshape(-1, settings.stride)
+            begins = np.ones(len(halves), bool)
+            begins[np.cumsum(list(map(len, texts))) // half_bytes - 1] = False
+            yield halves, begins
+
+
 def term_weights(docs: DataFrame, settings: LatentSettings) -> np.ndarray:
     """Every term's smoothed inverse frequency among all half passages of the corpus."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         counts, n_halves = np.zeros(settings.n_terms, np.int64), 0
-        for chunk in chunks(batches):
-            halves = Passages(Words.normalised(chunk["text"]), settings).halves
-            counts += np.bincount(distinct_terms(halves).ravel(), minlength=settings.n_terms)
+        for halves, _ in _unpacked(batches, settings):
+            terms = distinct_terms(halves.astype(np.int32))
+            counts += np.bincount(terms.ravel(), minlength=settings.n_terms)
             n_halves += len(halves)
         counts[0] = n_halves
         return counts
 
-    counts = np.resize(_sum_over_tasks(docs.select("text"), count, np.int64), settings.n_terms)
+    counts = np.resize(_sum_over_tasks(_hashed(docs, settings), count, np.int64), settings.n_terms)
     weights = np.log((counts[0] + 2) / (counts + 1)).astype(np.float32)
     weights[0] = 0
     return weights
 
 
-def sample_passages(docs: DataFrame, settings: LatentSettings) -> DataFrame:
-    """The ``terms`` of one passage from each of a bounded number of documents, drawn by hash."""
-
-    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            passages = Passages(Words.normalised(chunk["text"]), settings)
-            owner, first, count = np.unique(passages.owner, return_index=True, return_counts=True)
-            luck = chunk["luck"].to_numpy()[owner]
-            terms = passages.terms(first + (mix(luck) >> 1).view(np.int64) % count)
-            yield pa.record_batch(
-                {"luck": luck, "terms": pa.array(list(terms), pa.list_(pa.int32()))}
-            )
-
-    ship_library(docs.sparkSession)
-    share = settings.sample_passages / max(docs.count(), 1)
-    lottery = docs.select(F.shiftrightunsigned(F.xxhash64("doc_id"), 12).alias("luck"), "text")
-    drawn = lottery.where(F.col("luck") < share * 2.0**52).mapInArrow(
-        draw, "luck BIGINT, terms ARRAY<INT>"
-    )
-    return settled(drawn.orderBy("luck", "terms").limit(settings.sample_passages).select("terms"))
-
+def _squared_lengths(terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Of each row's TF-IDF vector. A term's repeats add 1, 3, 5, ... times its squared weight."""
+    terms = np.sort(terms.astype(np.int32), axis=1).T.copy()
+    factors = np.ones(terms.shape, np.float32)
+    for at in range(1, len(terms)):
+        factors[at] += (terms[at] == terms[at - 1]) * (factors[at - 1] + 1)
+    return np.einsum("ij,ij->j", (weights**2).take(terms), factors)
+
+
+def _add_to_rows(table: np.ndarray, terms: np.ndarray, values: np.ndarray) -> None:
+    """Add each row of ``values`` to the rows of ``table`` that the same row of ``terms`` names."""
+    sources = np.argsort(terms.ravel(), kind="stable") // terms.shape[1]
+    counts = np.bincount(terms.ravel())
+    first, present = offsets_of(counts), np.argsort(counts)[-np.count_nonzero(counts) :]
+    # Terms that are equally frequent form a rectangle, which is summed for many of them at once.
+    for alike in np.split(present, np.flatnonzero(np.diff(counts[present])) + 1):
+        count = counts[alike[0]]
+        rectangle = sources[first[alike] + np.arange(count)[:, None]]
+        ones, step = np.ones(count, values.dtype), max(_WORDS_AT_ONCE // count, 1)
+        for at in range(0, len(alike), step):
+            total = ones @ values.take(rectangle[:, at : at + step], axis=0).reshape(count, -1)
+            table[alike[at : at + step]] += total.reshape(-1, table.shape[1])
+
+
+def _scores(
+    halves: np.ndarray, begins: np.ndarray, weights: np.ndarray, table: np.ndarray
+) -> np.ndarray:
+    """For each of a run of halves, the sum of the scores of the run's passages that it is in.
 
-def _gram_product(rows: DataFrame, weights: np.ndarray, directions: np.ndarray) -> np.ndarray:
-    """``AᵀA`` times ``directions``, where ``A`` holds the rows' TF-IDF vectors of length √mass."""
-    shared = rows.sparkSession.sparkContext.broadcast(directions * weights[:, None])
+    A passage's score is the sum of its terms' rows of ``table``, divided by its squared length.
+    """
+    squares = _squared_lengths(np.hstack([halves[:-1], halves[1:]]), weights)
+    factors = begins[:-1] / np.maximum(squares, 1e-12)
+    scores, step = np.zeros((len(halves), table.shape[1]), np.float32), _PASSAGES_AT_ONCE // 2
+    for at in range(0, len(factors), step):
+        sums = _sum_rows(table, halves[at : at + step + 1])
+        own = (sums[:-1] + sums[1:]) * factors[at : at + step, None]
+        scores[at : at + len(own)] += own
+        scores[at + 1 : at + 1 + len(own)] += own
+    return scores
+
+
+def _gram_product(
+    texts: DataFrame, weights: np.ndarray, directions: np.ndarray, settings: LatentSettings
+) -> np.ndarray:
+    """``AᵀA / n`` times ``directions``, for the unit TF-IDF vectors ``A`` of all ``n`` passages."""
+    context = texts.sparkSession.sparkContext
+    shared = context.broadcast(np.ascontiguousarray(directions * weights[:, None]))
 
     def accumulate(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        product = np.zeros(shared.value.shape[::-1])
+        product, n_passages = np.zeros(shared.value.shape), 0
         for batch in batches:
-            terms = batch["terms"].flatten().to_numpy().reshape(len(batch), -1).astype(np.int64)
-            frequency = (terms[:, :, None] == terms[:, None, :]).sum(axis=2)
-            squared_length = np.maximum((weights[terms] ** 2 * frequency).sum(axis=1), 1e-12)
-            scores = _sum_rows(shared.value, terms).T * (batch["mass"].to_numpy() / squared_length)
-            for total, score in zip(product, scores):
-                total += np.bincount(terms.ravel(), np.repeat(score, terms.shape[1]), len(total))
-        return product.T * weights[:, None]
-
-    product = _sum_over_tasks(rows, accumulate, np.float32).reshape(directions.shape)
+            part = np.zeros_like(shared.value)
+            for halves, begins in _unpacked([batch], settings):
+                n_passages += begins.sum()
+                for start in range(0, len(halves) - 1, _HALVES_PER_SUM):
+                    run = slice(start, start + _HALVES_PER_SUM + 1)
+                    scores = _scores(halves[run], begins[run], weights, shared.value)
+                    _add_to_rows(part, halves[run], scores)
+            product += part
+        # The padding term has no weight, so its row is free to carry the count.
+        product[0] = n_passages
+        return product
+
+    # Each task hands on a whole matrix, so there are no more tasks than cores.
+    hashed = _hashed(texts, settings).coalesce(context.defaultParallelism)
+    product = _sum_over_tasks(hashed, accumulate, np.float32)
     shared.destroy()
-    return product
+    product = np.resize(product, directions.shape)
+    return product * weights[:, None] / max(product[0, 0], 1)
 
 
 def fit_space(
-    sample: DataFrame, queries: np.ndarray, weights: np.ndarray, settings: LatentSettings
+    docs: DataFrame, queries: DataFrame, weights: np.ndarray, settings: LatentSettings
 ) -> LatentSpace:
-    """The leading singular directions of corpus and query passages (Halko et al., 2011).
+    """The leading singular directions of every passage of both tables (Halko et al., 2011).
 
     Random directions are multiplied through the passages and made orthonormal again, once per pass.
-    The query passages together weigh as much as the sample, so that the space tells them apart even
+    The query passages together weigh as much as the corpus, so that the space tells them apart even
     where their words are rare in the corpus.
     """
-    n_sampled = sample.count()
-    query_rows = sample.sparkSession.createDataFrame(pa.table({"terms": list(queries)}))
-    rows = sample.withColumn("mass", F.lit(1 / max(n_sampled, 1)))
-    rows = rows.union(query_rows.withColumn("mass", F.lit(1 / len(queries))))
-    rows = rows.repartition(-(-(n_sampled + len(queries)) // _PASSAGES_PER_TASK))
-
     shape = (settings.n_terms, settings.rank + _EXTRA_DIRECTIONS)
     directions = np.random.default_rng(0).standard_normal(shape, np.float32)
     for _ in range(settings.passes):
-        image = _gram_product(rows, weights, directions).astype(np.float64)
+        parts = (_gram_product(texts, weights, directions, settings) for texts in (docs, queries))
+        image = sum(part.astype(np.float64) for part in parts)
         squares, rotation = np.linalg.eigh(image.T @ image)
         leading = np.flatnonzero(squares > 1e-10 * squares[-1])[::-1]
         directions = (image @ (rotation[:, leading] / np.sqrt(squares[leading]))).astype(np.float32)

@@ -236,10 +236,29 @@ def test_the_randomised_svd_captures_nearly_as_much_as_the_exact_one(spark):
     docs = table(spark, "documents", list(enumerate(texts)))
     terms = latent.Passages(Words.normalised(pa.array(texts)), small).terms()
     weights = latent.term_weights(docs, small)
-    space = latent.fit_space(latent.sample_passages(docs, small), terms, weights, small)
+    space = latent.fit_space(docs, docs, weights, small)
 
     matrix = np.stack([np.bincount(row, minlength=512) * weights for row in terms])
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
     best = (np.linalg.svd(matrix, compute_uv=False)[:16] ** 2).sum()
     captured = ((matrix @ (space.term_vectors / np.maximum(weights, 1e-9)[:, None])) ** 2).sum()
     assert 0.9 * best <= captured <= 1.001 * best
+
+
+def test_the_space_is_that_of_every_passage_of_documents_and_queries(spark):
+    rng, small = random.Random(7), latent.LatentSettings(n_terms=24, rank=16, passes=3)
+    corpus = [prose(rng, n_words) for n_words in (70_000, 3, 40, 500)] + [None, "", "echo " * 90]
+    wanted = [prose(rng, n_words) for n_words in (20, 100)]
+    docs, items = (table(spark, "documents", list(enumerate(t))) for t in (corpus, wanted))
+    weights = latent.term_weights(docs, small)
+    space = latent.fit_space(docs, items, weights, small)
+
+    def gram(texts):
+        terms = latent.Passages(Words.normalised(pa.array(texts)), small).terms()
+        matrix = np.stack([np.bincount(row, minlength=24) * weights for row in terms])[:, 1:]
+        matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+        return matrix.T @ matrix / len(matrix)
+
+    exact = np.linalg.eigh(gram(corpus) + gram(wanted))[1][:, -16:]
+    found = space.term_vectors[1:] / weights[1:, None]
+    assert np.allclose(found @ found.T, exact @ exact.T, atol=1e-3)
