@@ -1,7 +1,8 @@
 """A latent semantic space for passages: hashed TF-IDF and a distributed randomised SVD."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterspark.llm.scaling import released_shuffles, settled
+from rosterspark.llm.shared_arrays import SharedMatrix
 from rosterspark.llm.words import Words, chunk_slices, chunks, offsets_of, unrolled
 from rosterspark.session import ship_library
 
@@ -80,9 +82,22 @@ def _sum_rows(table: np.ndarray, terms: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LatentSpace:
-    """``term_vectors`` holds each term's weight times its row of the right singular vectors."""
+    """The first ``rank`` of the right singular vectors that ``directions`` reads as columns.
 
-    term_vectors: np.ndarray
+    A space is pickled without its vectors, which each task reads for itself.
+    """
+
+    directions: Callable[[], np.ndarray]
+    weights: np.ndarray
+    rank: int
+
+    def __reduce__(self) -> tuple:
+        return LatentSpace, (self.directions, self.weights, self.rank)
+
+    @cached_property
+    def term_vectors(self) -> np.ndarray:
+        """Each term's weight times its row of the singular vectors."""
+        return self.directions()[:, : self.rank] * self.weights[:, None]
 
     def embed(self, passages: Passages, which: slice = slice(None)) -> np.ndarray:
         """Unit vectors for a run of passages. Each half is projected once and serves two."""
@@ -106,28 +121,38 @@ class LatentSpace:
 
 
 def _sum_over_tasks(
-    rows: DataFrame, accumulate: Callable[[Iterator[pa.RecordBatch]], np.ndarray], dtype: type
-) -> np.ndarray:
-    """Add up one array of fixed size from every task. Only the flat total is collected."""
+    parts: Sequence[DataFrame],
+    accumulate: Callable[[Iterator[pa.RecordBatch]], np.ndarray],
+    dtype: type,
+) -> DataFrame:
+    """For each part, add up one array of fixed size from every task. The sums come in slabs."""
 
-    def slab_row(slab: int, values: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch({"slab": [slab], "values": [values.tobytes()]})
+    def slab_row(part: int, slab: int, values: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({"part": [part], "slab": [slab], "values": [values.tobytes()]})
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch], part: int) -> Iterator[pa.RecordBatch]:
         slabs = np.array_split(accumulate(batches).astype(dtype).ravel(), _SLABS)
-        yield from map(slab_row, range(_SLABS), slabs)
+        yield from map(partial(slab_row, part), range(_SLABS), slabs)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = 0
         for batch in batches:
-            total += sum(np.frombuffer(part.as_buffer(), dtype) for part in batch["values"])
-        yield slab_row(batch["slab"][0].as_py(), total)
+            total += sum(np.frombuffer(own.as_buffer(), dtype) for own in batch["values"])
+        yield slab_row(batch["part"][0].as_py(), batch["slab"][0].as_py(), total)
+
+    ship_library(parts[0].sparkSession)
+    schema = "part BIGINT, slab BIGINT, values BINARY"
+    slabs = (rows.mapInArrow(partial(cut, part=part), schema) for part, rows in enumerate(parts))
+    return reduce(DataFrame.union, slabs).groupBy("part", "slab").applyInArrow(add, schema)
 
-    ship_library(rows.sparkSession)
-    schema = "slab BIGINT, values BINARY"
-    with released_shuffles(rows.sparkSession):
-        slabs = rows.mapInArrow(cut, schema).groupBy("slab").applyInArrow(add, schema).toArrow()
-    return np.frombuffer(b"".join(slabs.sort_by("slab")["values"].to_pylist()), dtype)
+
+def _totals(sums: Iterable[pa.RecordBatch], dtype: type) -> Iterator[np.ndarray]:
+    """The slabs of each part put together into one flat array. A part without tasks has none."""
+    parts = {}
+    for batch in sums:
+        for row in batch.to_pylist():
+            parts.setdefault(row["part"], [b""] * _SLABS)[row["slab"]] = row["values"]
+    return (np.frombuffer(b"".join(parts.pop(part)), dtype) for part in sorted(parts))
 
 
 def _hashed(texts: DataFrame, settings: LatentSettings) -> DataFrame:
@@ -178,7 +203,9 @@ def term_weights(docs: DataFrame, settings: LatentSettings) -> np.ndarray:
         counts[0] = n_halves
         return counts
 
-    counts = np.resize(_sum_over_tasks(_hashed(docs, settings), count, np.int64), settings.n_terms)
+    with released_shuffles(docs.sparkSession):
+        sums = _sum_over_tasks([_hashed(docs, settings)], count, np.int64).toArrow()
+    counts = sum(_totals(sums.to_batches(), np.int64), np.zeros(settings.n_terms, np.int64))
     weights = np.log((counts[0] + 2) / (counts + 1)).astype(np.float32)
     weights[0] = 0
     return weights
@@ -226,34 +253,53 @@ def _scores(
     return scores
 
 
-def _gram_product(
-    texts: DataFrame, weights: np.ndarray, directions: np.ndarray, settings: LatentSettings
-) -> np.ndarray:
-    """``AᵀA / n`` times ``directions``, for the unit TF-IDF vectors ``A`` of all ``n`` passages."""
-    context = texts.sparkSession.sparkContext
-    shared = context.broadcast(np.ascontiguousarray(directions * weights[:, None]))
+def _gram_products(
+    parts: Sequence[DataFrame],
+    weights: np.ndarray,
+    directions: Callable[[], np.ndarray],
+    settings: LatentSettings,
+) -> DataFrame:
+    """Slabs of ``AᵀA`` times the directions, for the unit TF-IDF vectors ``A`` of each part.
+
+    The rows are yet to be multiplied by their terms' weights, and the first counts the passages.
+    """
 
     def accumulate(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        product, n_passages = np.zeros(shared.value.shape), 0
+        table = directions() * weights[:, None]
+        product, n_passages = np.zeros(table.shape), 0
         for batch in batches:
-            part = np.zeros_like(shared.value)
+            part = np.zeros_like(table)
             for halves, begins in _unpacked([batch], settings):
                 n_passages += begins.sum()
                 for start in range(0, len(halves) - 1, _HALVES_PER_SUM):
                     run = slice(start, start + _HALVES_PER_SUM + 1)
-                    scores = _scores(halves[run], begins[run], weights, shared.value)
+                    scores = _scores(halves[run], begins[run], weights, table)
                     _add_to_rows(part, halves[run], scores)
             product += part
         # The padding term has no weight, so its row is free to carry the count.
         product[0] = n_passages
         return product
 
-    # Each task hands on a whole matrix, so there are no more tasks than cores.
-    hashed = _hashed(texts, settings).coalesce(context.defaultParallelism)
-    product = _sum_over_tasks(hashed, accumulate, np.float32)
-    shared.destroy()
-    product = np.resize(product, directions.shape)
-    return product * weights[:, None] / max(product[0, 0], 1)
+    # Each task hands on a whole matrix, so a part has no more tasks than there are cores.
+    cores = parts[0].sparkSession.sparkContext.defaultParallelism
+    hashed = [_hashed(texts, settings).coalesce(cores) for texts in parts]
+    return _sum_over_tasks(hashed, accumulate, np.float32)
+
+
+def _random_directions(settings: LatentSettings) -> np.ndarray:
+    shape = (settings.n_terms, settings.rank + _EXTRA_DIRECTIONS)
+    return np.random.default_rng(0).standard_normal(shape, np.float32)
+
+
+def _orthonormal(products: Iterator[pa.RecordBatch], weights: np.ndarray) -> np.ndarray:
+    """The directions that ``_gram_products`` span, leading ones first. All parts weigh the same."""
+    image = 0
+    for total in _totals(products, np.float32):
+        mean = total.reshape(len(weights), -1) * weights[:, None] / max(total[0], 1)
+        image += mean.astype(np.float64)
+    squares, rotation = np.linalg.eigh(image.T @ image)
+    leading = np.flatnonzero(squares > 1e-10 * squares[-1])[::-1]
+    return (image @ (rotation[:, leading] / np.sqrt(squares[leading]))).astype(np.float32)
 
 
 def fit_space(
@@ -264,13 +310,11 @@ def fit_space(
     Random directions are multiplied through the passages and made orthonormal again, once per pass.
     The query passages together weigh as much as the corpus, so that the space tells them apart even
     where their words are rare in the corpus.
+
+    The matrices have a row per term, however large the corpus, and are fitted on the executors.
     """
-    shape = (settings.n_terms, settings.rank + _EXTRA_DIRECTIONS)
-    directions = np.random.default_rng(0).standard_normal(shape, np.float32)
+    directions = partial(_random_directions, settings)
     for _ in range(settings.passes):
-        parts = (_gram_product(texts, weights, directions, settings) for texts in (docs, queries))
-        image = sum(part.astype(np.float64) for part in parts)
-        squares, rotation = np.linalg.eigh(image.T @ image)
-        leading = np.flatnonzero(squares > 1e-10 * squares[-1])[::-1]
-        directions = (image @ (rotation[:, leading] / np.sqrt(squares[leading]))).astype(np.float32)
-    return LatentSpace(directions[:, : settings.rank] * weights[:, None])
+        products = _gram_products((docs, queries), weights, directions, settings)
+        directions = SharedMatrix(products, partial(_orthonormal, weights=weights)).open
+    return LatentSpace(directions, weights, settings.rank)

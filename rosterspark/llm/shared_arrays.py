@@ -3,14 +3,20 @@
 import mmap
 import pickle
 import uuid
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark import SparkFiles
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from rosterspark.llm.scaling import released_shuffles
 from rosterspark.session import scratch_folder
 from rosterspark.sources.location import Location
 
 _ALIGNMENT = 64
+_ROWS_AT_ONCE = 1_024
 
 
 class SharedArrays:
@@ -37,3 +43,32 @@ class SharedArrays:
             content = memoryview(mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ))
         head, *buffers = (content[part] for part in self._parts)
         return pickle.loads(head, buffers=buffers)
+
+
+class SharedMatrix:
+    """A float32 matrix that one task makes from ``rows`` of bounded size, for all tasks to read.
+
+    It travels as a file, so it is neither collected nor broadcast.
+    """
+
+    def __init__(self, rows: DataFrame, make: Callable[[Iterator[pa.RecordBatch]], np.ndarray]):
+        def matrix_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            matrix = np.asarray(make(batches), np.float32)
+            for at in range(0, len(matrix), _ROWS_AT_ONCE):
+                some = matrix[at : at + _ROWS_AT_ONCE]
+                yield pa.record_batch({"values": [row.tobytes() for row in some]})
+
+        spark = rows.sparkSession
+        # Executors that start later fetch every added file, so it must outlast staged tables.
+        folder = Location(spark, scratch_folder(spark)) / "matrix"
+        with released_shuffles(spark):
+            rows.repartition(1).mapInArrow(matrix_rows, "values BINARY").write.parquet(folder.path)
+        (self._name,) = (name for name in folder.names() if name.endswith(".parquet"))
+        spark.sparkContext.addFile((folder / self._name).uri)
+
+    def open(self) -> np.ndarray:
+        """A copy of the matrix."""
+        with pq.ParquetFile(SparkFiles.get(self._name), memory_map=True) as file:
+            batches = file.iter_batches(_ROWS_AT_ONCE, use_threads=False)
+            runs = [np.frombuffer(b"".join(b["values"].to_pylist()), np.float32) for b in batches]
+            return np.concatenate(runs).reshape(file.metadata.num_rows, -1)

@@ -2,6 +2,9 @@
 
 from pyspark.sql import SparkSession
 
+# Bytes reach the JVM as text, of which both sides hold several copies, so they go in pieces.
+_BYTES_AT_ONCE = 1 << 16
+
 
 class Location:
     """A file or folder, addressed through Hadoop so that HDFS and object stores work too."""
@@ -45,9 +48,11 @@ class Location:
 
     def create(self, content: str | bytes) -> None:
         """Write a new file. Fails if it exists."""
+        data = content.encode() if isinstance(content, str) else content
         stream = self._fs.create(self._path, False)
         try:
-            stream.write(content.encode() if isinstance(content, str) else content)
+            for at in range(0, len(data), _BYTES_AT_ONCE):
+                stream.write(data[at : at + _BYTES_AT_ONCE])
         finally:
             stream.close()
 

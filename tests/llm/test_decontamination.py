@@ -1,3 +1,4 @@
+import pickle
 import random
 import re
 from collections import Counter
@@ -21,6 +22,7 @@ from rosterspark.llm.tables import read_table
 from rosterspark.llm.vector_cells import Cells
 from rosterspark.llm.words import Words
 from tests.llm.support import corpus_folder, edited, prose, table
+from tests.support import stages_of
 
 LETTERS = st.lists(st.integers(0, 3), max_size=70)
 
@@ -262,3 +264,22 @@ def test_the_space_is_that_of_every_passage_of_documents_and_queries(spark):
     exact = np.linalg.eigh(gram(corpus) + gram(wanted))[1][:, -16:]
     found = space.term_vectors[1:] / weights[1:, None]
     assert np.allclose(found @ found.T, exact @ exact.T, atol=1e-3)
+
+
+def test_the_space_is_fitted_and_handed_on_without_collecting_or_sending_it(spark, monkeypatch):
+    rng, usual = random.Random(8), latent.LatentSettings()
+    docs = table(spark, "documents", [(n, prose(rng, 300)) for n in range(100)])
+    weights, spaces, broadcasts = latent.term_weights(docs, usual), [], []
+    broadcast = spark.sparkContext.broadcast
+    monkeypatch.setattr(
+        spark.sparkContext, "broadcast", lambda value: broadcasts.append(1) or broadcast(value)
+    )
+    stages = stages_of(spark, lambda: spaces.append(latent.fit_space(docs, docs, weights, usual)))
+
+    vectors = spaces[0].term_vectors
+    handed_on = pickle.dumps(spaces[0])
+    assert vectors.shape == (usual.n_terms, usual.rank)
+    assert sum(stage.resultSize() for stage in stages) < vectors.nbytes / 10
+    assert not broadcasts
+    assert len(handed_on) < vectors.nbytes / 10
+    assert np.array_equal(pickle.loads(handed_on).term_vectors, vectors)

@@ -4,12 +4,14 @@ import json
 import uuid
 from collections import Counter
 from collections.abc import Callable
+from contextlib import suppress
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -82,9 +84,17 @@ def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
         context.removeJobTag(group)
     core = context._jsc.sc()
     core.listenerBus().waitUntilEmpty()
-    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(group))
-    stages = {stage for job in jobs for stage in job.stageIds}
-    return [core.statusStore().lastStageAttempt(stage) for stage in stages]
+    history, stages = core.statusStore(), {}
+    for job in core.statusTracker().getJobIdsForTag(group):
+        own = {}
+        for stage in context.statusTracker().getJobInfo(job).stageIds:
+            # A long session forgets skipped stages, however recent. None that ran may be missing.
+            with suppress(Py4JJavaError):
+                own[stage] = history.lastStageAttempt(stage)
+        n_run = sum(stage.status().toString() == "COMPLETE" for stage in own.values())
+        assert n_run >= history.job(job).numCompletedStages()
+        stages |= own
+    return list(stages.values())
 
 
 def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:

@@ -1,3 +1,5 @@
+import random
+import tracemalloc
 from types import SimpleNamespace
 
 import pytest
@@ -49,3 +51,15 @@ def test_a_loop_frees_only_the_steps_that_it_staged(spark, messy):
     assert not any(Location(spark, file).exists() for file in files)
     Location(spark, messy.path("restrictions")).remove_temporary()
     assert not messy["restrictions"].isEmpty()
+
+
+def test_a_large_file_is_written_whole_without_copies_of_it_in_memory(spark, tmp_path):
+    content, file = random.Random(1).randbytes(4_000_001), tmp_path / "large"
+    tracemalloc.start()
+    try:
+        Location(spark, file).create(content)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert file.read_bytes() == content
+    assert peak < len(content) / 4
